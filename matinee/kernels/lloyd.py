@@ -1,0 +1,53 @@
+"""The steps of k-means on a batch of weighted points."""
+
+import numpy as np
+
+MAX_WARM_UP_STEPS = 100
+WARM_UP_TOLERANCE = 1e-5
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmin((centres**2).sum(axis=1) / 2 - points @ centres.T, axis=1)
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From every point to one centre, or from each point to a centre of its own."""
+    gaps = points - centres
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
+def cluster_totals(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    """Per cluster, the weighted sum of its points, and its weight in a last column. Totals of batches add up."""
+    membership = np.zeros((k, len(points)))
+    membership[labels, np.arange(len(points))] = weights
+    return np.column_stack([membership @ points, np.bincount(labels, weights, k)])
+
+
+def cluster_means(totals: np.ndarray, spare_points: np.ndarray) -> np.ndarray:
+    """The next centres. A cluster that has run empty starts again at the spare point farthest from all others."""
+    filled = totals[:, -1] > 0
+    centres = totals[:, :-1] / np.where(filled, totals[:, -1], 1)[:, None]
+    if not filled.all():
+        nearest = centres[filled][nearest_centres(spare_points, centres[filled])]
+        centres[~filled] = spare_points[np.argsort(-squared_distances(spare_points, nearest))[: (~filled).sum()]]
+    return centres
+
+
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ centres for at least `k` distinct points, moved until they settle on those points."""
+    centres = [points[random.choice(len(points), p=weights / weights.sum())]]
+    distances = squared_distances(points, centres[0])
+    while len(centres) < k:
+        drawn = points[random.choice(len(points), 2 + int(np.log(k)), p=weights * distances / (weights @ distances))]
+        outcomes = np.array([np.minimum(distances, squared_distances(points, point)) for point in drawn])
+        winner = np.argmin(outcomes @ weights)
+        centres.append(drawn[winner])
+        distances = outcomes[winner]
+
+    centres, negligible = np.array(centres), WARM_UP_TOLERANCE * (weights @ distances)
+    for _ in range(MAX_WARM_UP_STEPS):
+        totals = cluster_totals(points, weights, nearest_centres(points, centres), k)
+        previous, centres = centres, cluster_means(totals, points)
+        if totals[:, -1].all() and totals[:, -1] @ squared_distances(centres, previous) <= negligible:
+            break
+    return centres

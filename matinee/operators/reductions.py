@@ -1,0 +1,64 @@
+"""Sizing numerical tasks, and adding up the small arrays that they produce."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+STRIP_SCHEMA = "strip bigint, cells binary"
+CELLS_PER_STRIP = 1 << 15
+# Beyond this many cells in all partial sums together, a shuffle adds them up before they are fetched.
+MAX_FETCHED_CELLS = 1 << 24
+
+
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """A task per core, but fewer if each would get under `least_per_task`, and more if over `most_per_task`."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
+    return max(1, worthwhile, math.ceil(work / most_per_task))
+
+
+def sum_over_batches(
+    frame: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    n_tasks: int | None = None,
+) -> np.ndarray:
+    """An array of a fixed shape, summed over a frame: `add(total, batch)` adds one batch's share to `total`.
+
+    `n_tasks` is the frame's number of partitions, if the caller knows it.
+    """
+    size = math.prod(shape)
+    starts = range(0, size, CELLS_PER_STRIP)
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            add(total.reshape(shape), batch)
+        yield _strips({start: total[start : start + CELLS_PER_STRIP] for start in starts})
+
+    strips = frame.mapInArrow(partial_sum, STRIP_SCHEMA)
+    if n_tasks is None or n_tasks * size > MAX_FETCHED_CELLS:
+        strips = strips.repartition("strip").mapInArrow(_merge_strips, STRIP_SCHEMA)
+    total = np.zeros(size)
+    for start, cells in _added(strips.toArrow().to_batches()).items():
+        total[start : start + CELLS_PER_STRIP] = cells
+    return total.reshape(shape)
+
+
+def _merge_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _strips(_added(batches))
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    sums = {}
+    for batch in batches:
+        for start, cells in zip(batch["strip"].to_pylist(), batch["cells"]):
+            sums[start] = sums.get(start, 0) + np.frombuffer(cells.as_buffer())
+    return sums
+
+
+def _strips(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    cells = pa.array([strip.tobytes() for strip in sums.values()], pa.binary())
+    return pa.record_batch({"strip": pa.array(list(sums), pa.int64()), "cells": cells})
