@@ -1,0 +1,110 @@
+"""Exactly-once output for `foreachBatch`, on plain files.
+
+A micro-batch publishes what it changes in all tables as one release. Spark may replay the last batch after a stop;
+the release's batch id shows whether it has been applied already.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from matinee.operators.ranking import top_per_group
+from matinee.sources.releases import NotPublishedError, new_release, open_release, release_folders
+
+BEFORE_FIRST_BATCH = -1
+# Once this many batches of upserts have piled up, the next one rewrites its table, which keeps reads short.
+MAX_UPSERT_BATCHES = 32
+
+
+class LiveTables:
+    """The tables of one stream, as of its last finished batch."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._root = spark, f"{folder}/tables"
+        self._releases = list(filter(None, (open_release(spark, run) for run in release_folders(spark, self._root))))
+
+    @property
+    def batch_id(self) -> int | None:
+        return self._releases[-1].facts["batch_id"] if self._releases else None
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        parts = [release for release in self._releases if name in release.tables]
+        if not parts:
+            raise NotPublishedError(f"No batch has written {name} under {self._root} yet.")
+        layout = parts[-1].facts[name]
+        paths = [part.path(name) for part in parts[-layout["n_parts"] :]]
+        return _newest(self.spark.read.schema(parts[-1].schema(name)).parquet(*paths), layout["key"] if paths[1:] else None)
+
+    def apply(self, batch_id: int, change: Callable[["LiveTables"], None]) -> None:
+        """Publish all that `change` replaces, appends and upserts, or nothing if it fails."""
+        release = new_release(self.spark, self._root)
+        release.facts["batch_id"] = batch_id
+        self._releases.append(release)
+        try:
+            change(self)
+            release.publish()
+        except BaseException:
+            self._releases.pop()
+            raise
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make these the table's only rows. Like `append`, it returns them as stored."""
+        return self._write(name, rows, None, 1)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._write(name, rows, None, self._n_parts(name) + 1)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store rows that take the place of any with the same key."""
+        n_parts = self._n_parts(name)
+        if n_parts >= MAX_UPSERT_BATCHES:
+            rows, n_parts = rows.unionByName(self.read(name).join(rows, list(key), "left_anti")), 0
+        self._write(name, rows, list(key), n_parts + 1)
+
+    def _n_parts(self, name: str) -> int:
+        return next((release.facts[name]["n_parts"] for release in self._releases[::-1] if name in release.tables), 0)
+
+    def _write(self, name: str, rows: DataFrame, key: list[str] | None, n_parts: int) -> DataFrame:
+        release = self._releases[-1]
+        release.facts[name] = {"key": key, "n_parts": n_parts}
+        return release.write(name, rows.selectExpr("*", f"{self.batch_id}L AS _batch_id")).drop("_batch_id")
+
+
+def maintain(
+    stream: DataFrame,
+    folder: str,
+    update: Callable[[DataFrame, LiveTables], None],
+    initialise: Callable[[LiveTables], None] | None = None,
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that calls `update(batch, tables)` exactly once per micro-batch, after `initialise` on first use.
+
+    It runs every `interval`, such as '1 minute'. Without one it works off what has arrived, and stops.
+    """
+    tables = LiveTables(stream.sparkSession, folder)
+    if initialise is not None and tables.batch_id is None:
+        tables.apply(BEFORE_FIRST_BATCH, initialise)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if tables.batch_id is not None and batch_id < tables.batch_id:
+            raise RuntimeError(f"The tables under {folder} are ahead of the stream's checkpoint, which must be restored.")
+        if batch_id == tables.batch_id:
+            # The output is there already, but the stream's own state advances only if the batch is consumed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            # Stored first, the batch is computed once, and read back in a session where adaptive execution is on.
+            tables.apply(batch_id, lambda live: update(live.replace("arrivals", batch), live))
+
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+
+
+def _newest(rows: DataFrame, key: list[str] | None) -> DataFrame:
+    if key is not None:
+        rows = top_per_group(rows, key, [F.desc("_batch_id")], 1, rank="_age")
+    return rows.drop("_batch_id", "_age")
