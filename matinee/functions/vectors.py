@@ -1,9 +1,32 @@
 """Arithmetic on array<double> columns."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matinee.kernels.arrays import to_lists, to_matrix
+
 
 def dot(left: str, right: str) -> Column:
     """The dot product of two equally long arrays, given as SQL expressions. Null if either is null."""
     return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)")
+
+
+def leading_dots(left: str, right: str, lengths: Sequence[int | None]) -> Column:
+    """An array with the dot product of the first entries for each of the lengths, None meaning all; 0 for a null.
+
+    Spark interprets `dot` entry by entry. For vectors of a hundred entries, Arrow batches are several times faster.
+    """
+
+    @F.arrow_udf("array<double>")
+    def multiply(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        present = np.asarray(lefts.is_valid()) & np.asarray(rights.is_valid())
+        terms = to_matrix(lefts.filter(present)) * to_matrix(rights.filter(present))
+        dots = np.zeros((len(present), len(lengths)))
+        dots[present] = np.column_stack([terms[:, :length].sum(axis=1) for length in lengths])
+        return to_lists(dots)
+
+    return multiply(left, right)

@@ -12,6 +12,10 @@ EXCLUDED = -1.0
 COLUMN_STEP = 2.0**-20
 
 
+def slices(rows: pa.RecordBatch | pa.Table, size: int) -> list:
+    return [rows.slice(first, size) for first in range(0, len(rows), size)]
+
+
 def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the values of a list column. A null list is empty."""
     lengths = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))

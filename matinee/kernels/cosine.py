@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import EXCLUDED, best_columns, locate, to_lists, unnest
+from matinee.kernels.arrays import EXCLUDED, best_columns, locate, slices, to_lists, unnest
 from matinee.kernels.sparse import SparseRows
 
 # A term in this share of the movies, such as a genre, is cheaper in a dense product than through its postings.
@@ -30,18 +30,18 @@ class CosineBlock:
         self.dense[dense.entry_rows(), dense.columns] = dense.values
 
     def nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
-        """(seed_movie_id, movie_ids, scores): each seed's `n` most similar movies other than itself, best first."""
+        """(seed_movie_id, movie_ids, scores): each seed's `n` most similar other movies that meet its `threshold`."""
         step = max(1, SCORES_PER_STEP // len(self.ids))
-        return pa.concat_tables(self._nearest(seeds.slice(first, step), n) for first in range(0, len(seeds), step))
+        return pa.concat_tables(self._nearest(part, n) for part in slices(seeds, step)).combine_chunks()
 
     def _nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
-        seed_ids = np.asarray(seeds["seed_movie_id"])
+        seed_ids = np.asarray(seeds["movie_id"])
         scores = self._similarities(seeds)
         itself = locate(self.ids, seed_ids)
         scores[itself >= 0, itself[itself >= 0]] = EXCLUDED
         columns = best_columns(scores, n)
         best = np.take_along_axis(scores, columns, axis=1)
-        found = best != EXCLUDED
+        found = best >= np.asarray(seeds["threshold"])[:, None]
         return pa.table(
             {"seed_movie_id": seed_ids, "movie_ids": to_lists(self.ids[columns], found), "scores": to_lists(best, found)}
         )

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from matinee.functions.ratings import MAX_RATING, MIN_RATING
-from matinee.kernels.arrays import EXCLUDED, best_columns, locate, ranking_keys, to_lists, to_matrix, unnest
+from matinee.kernels.arrays import EXCLUDED, best_columns, locate, ranking_keys, slices, to_lists, to_matrix, unnest
 
 USERS_PER_STEP = 256
 MOVIES_PER_STEP = 1024
@@ -35,9 +35,7 @@ class FactorBlock:
 
     def best_unrated(self, users: pa.RecordBatch | pa.Table) -> pa.Table:
         """(user_id, movie_ids, scores), best first, for (user_id, user_mean, factors, rated) rows."""
-        return pa.concat_tables(
-            self._best_unrated(users.slice(first, USERS_PER_STEP)) for first in range(0, len(users), USERS_PER_STEP)
-        )
+        return pa.concat_tables(map(self._best_unrated, slices(users, USERS_PER_STEP))).combine_chunks()
 
     def _best_unrated(self, users: pa.RecordBatch | pa.Table) -> pa.Table:
         means, vectors = np.asarray(users["user_mean"]), to_matrix(users["factors"])

@@ -37,10 +37,10 @@ class SparseRows(NamedTuple):
         entries = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)
         return SparseRows(offsets, self.columns[entries], self.values[entries])
 
-    def times(self, dense: np.ndarray) -> np.ndarray:
+    def times(self, dense: np.ndarray, add_to: np.ndarray | None = None) -> np.ndarray:
         """The product with a dense matrix. Rows of equal length are multiplied together as a stack."""
         lengths = self.lengths()
-        product = np.zeros((len(lengths), dense.shape[1]))
+        product = np.zeros((len(lengths), dense.shape[1])) if add_to is None else add_to
         by_length = np.argsort(lengths)
         distinct, starts = np.unique(lengths[by_length], return_index=True)
         for length, rows in zip(distinct, np.split(by_length, starts[1:])):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from matinee.operators.documents import movie_documents
 from matinee.operators.neighbours import SEED, approximate_neighbours, exact_neighbours
-from matinee.operators.tfidf import VOCABULARY_SIZE, fit_vocabulary, term_weights, tfidf_vectors
+from matinee.operators.tasks import spread
+from matinee.operators.tfidf import VOCABULARY_SIZE, fit_vocabulary, term_weights, tfidf_vectors, tokenise
 from matinee.sources.releases import Release, require_release
 from matinee.sources.scratch import materialise
 
@@ -26,10 +27,10 @@ class ContentModel:
 
     @classmethod
     def fit_into(cls, release: Release, documents: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "ContentModel":
-        """Fit the rows of `movie_documents`, writing each of the model's tables to the release as it is ready."""
-        vocabulary = release.write("vocabulary", fit_vocabulary(documents, vocabulary_size))
-        vectors = tfidf_vectors(documents.select("movie_id", "title", "genres", "document"), vocabulary)
-        return cls(release.write("movies", vectors), vocabulary)
+        """Fit checkpointed `movie_documents`, writing each of the model's tables to the release as it is ready."""
+        tokenised = tokenise(spread(documents.select("movie_id", "title", "genres", "document"), "movie_id"))
+        vocabulary = release.write("vocabulary", fit_vocabulary(tokenised, vocabulary_size))
+        return cls(release.write("movies", tfidf_vectors(tokenised, vocabulary)), vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContentModel":
@@ -48,12 +49,12 @@ class ContentModel:
         return _rounded(exact_neighbours(chosen, self.movies, n))
 
     def approximate_neighbours(self, n: int) -> DataFrame:
-        """Nearly the `n` nearest movies of every movie, in time linear in the catalogue."""
-        return _rounded(approximate_neighbours(self.movies, self.movies, n))
+        """Nearly the `n` nearest movies of every movie, each compared with a small part of the catalogue."""
+        return _rounded(approximate_neighbours(self.movies, n))
 
     def neighbours_of_new(self, new_movies: DataFrame, n: int) -> DataFrame:
         """The `n` nearest known movies of (movie_id, title, genres) rows that the model was not fitted on."""
-        vectors = materialise(tfidf_vectors(materialise(movie_documents(new_movies)), self.vocabulary))
+        vectors = materialise(tfidf_vectors(materialise(tokenise(movie_documents(new_movies))), self.vocabulary))
         return _rounded(exact_neighbours(vectors, self.movies, n))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.hashing import DEFAULT_SEED
 from matinee.functions.ratings import clip_to_scale
-from matinee.functions.vectors import dot
+from matinee.functions.vectors import leading_dots
 from matinee.operators.interactions import (
     MIN_MOVIE_RATINGS,
     MIN_USER_RATINGS,
@@ -24,6 +24,7 @@ from matinee.operators.interactions import (
 from matinee.operators.products import tiled, weighted_sums
 from matinee.operators.retrieval import best_unrated
 from matinee.operators.svd import truncated_svd
+from matinee.operators.tasks import spread
 from matinee.session import concurrently
 from matinee.sources.releases import Release, require_release
 from matinee.sources.scratch import materialise
@@ -60,7 +61,8 @@ class FactorSettings:
 
     def split(self, ratings: DataFrame) -> Split:
         """Filter the ratings by support, then split them."""
-        kept = min_support_filter(ratings.select(*PAIR, "rating"), self.min_user_ratings, self.min_movie_ratings)
+        rows = spread(ratings.select(*PAIR, "rating"), *PAIR)
+        kept = min_support_filter(rows, self.min_user_ratings, self.min_movie_ratings, counted=ratings)
         return Split(materialise(train_test_split(kept, self.test_share, self.seed)))
 
 
@@ -83,15 +85,9 @@ class FactorModel:
     @classmethod
     def fit(cls, train: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED) -> "FactorModel":
         """Decompose the ratings. Save or checkpoint the result if it is to be read more than once."""
-        means = user_means(train)
-        cells = mean_centre(train, means).selectExpr(*PAIR, "centred AS value")
-        sigma, user_vectors, movie_vectors = truncated_svd(cells, rank, seed=seed)
+        sigma, users, movies = truncated_svd(train, rank, seed=seed)
         spectrum = {"factor": pa.array(range(1, len(sigma) + 1), pa.int32()), "sigma": pa.array(sigma, pa.float64())}
-        return cls(
-            means.withColumnRenamed("n_ratings", "n_train").join(user_vectors, "user_id"),
-            train.groupBy("movie_id").agg(F.count("*").alias("n_train")).join(movie_vectors, "movie_id"),
-            train.sparkSession.createDataFrame(pa.table(spectrum)).coalesce(1),
-        )
+        return cls(users, movies, train.sparkSession.createDataFrame(pa.table(spectrum)).coalesce(1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
@@ -114,19 +110,17 @@ class FactorModel:
 
     def reconstruct(self, pairs: DataFrame) -> DataFrame:
         """The (user_id, movie_id) pairs that the model knows, with the user's mean plus their cell, unclipped."""
-        known = self._with_vectors(pairs).where("known")
-        return known.select(*pairs.columns, _cell("user_factors", "movie_factors").alias("reconstructed"))
+        known = self._with_cells(pairs, [None]).where("known")
+        return known.selectExpr(*pairs.columns, "user_mean + cells[0] AS reconstructed")
 
     def predict(self, pairs: DataFrame, fallback: float = FALLBACK_RATING) -> DataFrame:
         """Add `known` and the `predicted` rating to (user_id, movie_id) pairs."""
-        predicted = _prediction("user_factors", "movie_factors", fallback)
-        return self._with_vectors(pairs).select(*pairs.columns, "known", predicted)
+        return self._with_cells(pairs, [None]).select(*pairs.columns, "known", _prediction("cells[0]", fallback))
 
     def predict_at_ranks(self, pairs: DataFrame, ranks: Sequence[int], fallback: float = FALLBACK_RATING) -> DataFrame:
         """`predict` once per value of `n_factors`. The best model of a lower rank is the leading part of this one."""
-        predicted = _prediction("slice(user_factors, 1, n_factors)", "slice(movie_factors, 1, n_factors)", fallback)
-        per_rank = self._with_vectors(pairs).withColumn("n_factors", F.explode(F.lit(list(ranks))))
-        return per_rank.select(*pairs.columns, "n_factors", predicted)
+        per_rank = self._with_cells(pairs, ranks).select("*", F.posexplode(F.lit(list(ranks))).alias("at", "n_factors"))
+        return per_rank.select(*pairs.columns, "n_factors", _prediction("cells[at]", fallback))
 
     def best_unrated(self, rated: DataFrame, n: int, users: DataFrame | None = None, slack: float = 0.0) -> DataFrame:
         """(user_id, movie_ids, scores) lists for those of `users` that the model knows; by default for all."""
@@ -148,17 +142,16 @@ class FactorModel:
         everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return self.spectrum.withColumn("cumulative_share", F.sum("sigma").over(so_far) / F.sum("sigma").over(everything))
 
-    def _with_vectors(self, pairs: DataFrame) -> DataFrame:
+    def _with_cells(self, pairs: DataFrame, ranks: Sequence[int | None]) -> DataFrame:
+        users = self.users.selectExpr("user_id", "user_mean", "factors AS user_factors")
+        movies = self.movies.selectExpr("movie_id", "n_train AS movie_ratings", "factors AS movie_factors")
         return (
-            pairs.join(self.users.selectExpr("user_id", "user_mean", "factors AS user_factors"), "user_id", "left")
-            .join(self.movies.selectExpr("movie_id", "factors AS movie_factors"), "movie_id", "left")
-            .selectExpr("*", "user_factors IS NOT NULL AND movie_factors IS NOT NULL AS known")
+            pairs.join(users, "user_id", "left")
+            .join(movies, "movie_id", "left")
+            .selectExpr("*", "user_mean IS NOT NULL AND movie_ratings IS NOT NULL AS known")
+            .withColumn("cells", leading_dots("user_factors", "movie_factors", ranks))
         )
 
 
-def _cell(user_factors: str, movie_factors: str) -> Column:
-    return F.col("user_mean") + dot(user_factors, movie_factors)
-
-
-def _prediction(user_factors: str, movie_factors: str, fallback: float) -> Column:
-    return F.when(F.col("known"), clip_to_scale(_cell(user_factors, movie_factors))).otherwise(fallback).alias("predicted")
+def _prediction(cell: str, fallback: float) -> Column:
+    return F.when(F.col("known"), clip_to_scale(F.expr(f"user_mean + {cell}"))).otherwise(fallback).alias("predicted")

@@ -16,6 +16,7 @@ from matinee.operators.joins import lookup, stack, with_totals
 from matinee.operators.neighbours import SEED
 from matinee.operators.popularity import most_popular
 from matinee.operators.routing import LIST_LENGTH, require_list_length, user_routes
+from matinee.operators.tasks import spread
 from matinee.session import concurrently
 from matinee.sources.scratch import materialise
 
@@ -25,7 +26,8 @@ CANDIDATES_PER_SOURCE = 200
 
 def ratings_of(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """The (user_id, movie_id, rating) rows of the given users, computed once."""
-    return materialise(lookup(ratings.select(*PAIR, "rating"), users.select("user_id"), "user_id", "left_semi"))
+    rows = spread(ratings.select(*PAIR, "rating"), *PAIR)
+    return materialise(lookup(rows, users.select("user_id"), "user_id", "left_semi"))
 
 
 def favourites(ratings: DataFrame, n: int = 1) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matinee.functions.columns import best_first
 from matinee.operators.joins import lookup
@@ -21,12 +23,13 @@ def list_schema(key: str) -> str:
 
 
 def search_blocks(
-    visitors: DataFrame, members: DataFrame, key: str, search: Callable[[pa.Table, pa.Table], pa.Table]
+    visitors: DataFrame, members: DataFrame, key: str, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """A list for every row of `visitors`, from `search(visitors, members)` on the members of the same `block`.
+    """The results of `search(visitors, members)` for every `block` that has both.
 
-    A block with many visitors is copied into lanes that share them, so a popular block does not make a large task.
+    A block with many visitors is copied into lanes that share them by `key`, so a popular block makes no large task.
     """
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     lanes = visitors.groupBy("block").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_LANE}) AS n_lanes"))
     queued = lookup(visitors, lanes, "block").withColumn("lane", F.expr(f"pmod(xxhash64({key}), n_lanes)"))
     copies = lookup(members, lanes, "block").selectExpr(
@@ -35,7 +38,7 @@ def search_blocks(
         *(f"{name} AS {name}" for name in members.drop("block").columns),
     )
     meetings = queued.groupBy("block", "lane").cogroup(copies.groupBy("member_block", "member_lane"))
-    return meetings.applyInArrow(search, list_schema(key))
+    return meetings.applyInArrow(lambda left, right: search(left, right) if len(left) and len(right) else nothing, schema)
 
 
 def merge_lists(lists: DataFrame, key: str, n: int) -> DataFrame:

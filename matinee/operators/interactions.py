@@ -18,6 +18,8 @@ PAIR = ["user_id", "movie_id"]
 MIN_USER_RATINGS = 20
 MIN_MOVIE_RATINGS = 10
 TEST_SHARE = 0.2
+# Equal ratings give exactly that rating, without summation error.
+USER_MEAN = "IF(min(rating) = max(rating), min(rating), avg(rating)) AS user_mean"
 
 
 class InteractionMatrix(NamedTuple):
@@ -29,13 +31,16 @@ class InteractionMatrix(NamedTuple):
 
 
 def min_support_filter(
-    ratings: DataFrame, min_user_ratings: int = MIN_USER_RATINGS, min_movie_ratings: int = MIN_MOVIE_RATINGS
+    ratings: DataFrame,
+    min_user_ratings: int = MIN_USER_RATINGS,
+    min_movie_ratings: int = MIN_MOVIE_RATINGS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """The ratings whose user and movie both have enough ratings in the unfiltered table."""
-    kept = ratings
+    """The ratings whose user and movie both have enough rows in `counted`, by default the unfiltered ratings."""
+    kept, counted = ratings, ratings if counted is None else counted
     for key, minimum in (("user_id", min_user_ratings), ("movie_id", min_movie_ratings)):
         if minimum > 1:
-            supported = ratings.groupBy(key).count().where(f"count >= {minimum}").select(key)
+            supported = counted.groupBy(key).count().where(f"count >= {minimum}").select(key)
             kept = lookup(kept, supported, key, "left_semi")
     return kept.select(*ratings.columns)
 
@@ -81,10 +86,8 @@ def leave_n_out(
 
 
 def user_means(ratings: DataFrame) -> DataFrame:
-    """(user_id, n_ratings, user_mean). Equal ratings give exactly that rating, without summation error."""
-    return ratings.groupBy("user_id").agg(
-        *exprs("count(*) AS n_ratings", "IF(min(rating) = max(rating), min(rating), avg(rating)) AS user_mean")
-    )
+    """(user_id, n_ratings, user_mean)."""
+    return ratings.groupBy("user_id").agg(*exprs("count(*) AS n_ratings", USER_MEAN))
 
 
 def mean_centre(ratings: DataFrame, means: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matinee.functions.hashing import DEFAULT_SEED
 from matinee.kernels.arrays import to_matrix
 from matinee.kernels.lloyd import cluster_means, cluster_totals, nearest_centres, squared_distances, starting_centres
-from matinee.operators.reductions import sum_over_batches
+from matinee.operators.tasks import sum_over_batches
 from matinee.sources.scratch import materialise
 
 STARTS = 10

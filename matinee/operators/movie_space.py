@@ -1,8 +1,8 @@
 """The matrix products that the singular value decomposition is built from.
 
-A is the sparse user-movie matrix and always stays in Spark. A *block* is a dense matrix with one row per movie.
-Blocks of a catalogue within `MAX_BROADCAST_CELLS` are arrays that are broadcast, so a pass over A needs no shuffle.
-Blocks of a larger catalogue are tables that are joined to tiles of A.
+A is the sparse matrix of ratings less their user's mean, and always stays in Spark. A *block* is a dense matrix with
+one row per movie. Blocks within `MAX_BROADCAST_CELLS` are arrays that are broadcast, so a pass over A needs no
+shuffle of ratings. Blocks of a larger catalogue are tables that are joined to tiles of A.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,38 +16,37 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs
 from matinee.kernels.arrays import to_lists, to_matrix, unnest
 from matinee.kernels.sparse import SparseRows
+from matinee.operators.interactions import PAIR, USER_MEAN, mean_centre, user_means
 from matinee.operators.products import tiled, weighted_sums
-from matinee.operators.reductions import sum_over_batches, task_count
+from matinee.operators.tasks import sum_over_batches, task_count
 from matinee.sources.scratch import materialise
 
 MAX_BROADCAST_CELLS = 1 << 24
 RATINGS_PER_TASK = (10_000, 20_000_000)
-USER_VECTORS = "user_id bigint, factors array<double>"
-MOVIE_VECTORS = "movie_id bigint, factors array<double>"
 
 
 class BroadcastSpace:
     """Blocks are arrays. A user's row of A is gathered into one record, which the size of the catalogue bounds."""
 
-    def __init__(self, cells: DataFrame, movies: pa.Table):
-        self.spark = cells.sparkSession
+    def __init__(self, ratings: DataFrame, movies: pa.Table):
+        self.spark = ratings.sparkSession
         movies = movies.sort_by("movie_id")
-        self.ids, self.energy = np.asarray(movies["movie_id"]), np.asarray(movies["energy"])
-        self.n_tasks = task_count(self.spark, int(np.sum(np.asarray(movies["n_cells"]))), *RATINGS_PER_TASK)
+        self.ids, self.counts = np.asarray(movies["movie_id"]), np.asarray(movies["n_train"])
+        self.n_tasks = task_count(self.spark, int(self.counts.sum()), *RATINGS_PER_TASK)
         self.rows = materialise(
-            cells.repartition(self.n_tasks, "user_id")
+            ratings.repartition(self.n_tasks, "user_id")
             .groupBy("user_id")
-            .agg(F.expr("collect_list(struct(movie_id, value)) AS cells"))
-            .selectExpr("user_id", "cells.movie_id AS movie_ids", "cells.value AS values")
+            .agg(*exprs("count(*) AS n_train", USER_MEAN, "collect_list(struct(movie_id, rating)) AS cells"))
+            .selectExpr("* EXCEPT (cells)", "cells.movie_id AS movie_ids", "cells.rating AS ratings")
         )
 
     def start(self, width: int, seed: int) -> np.ndarray:
-        """A random block that leans towards the movies whose columns are longest; all of a tiny space at once."""
+        """A random block that leans towards the most rated movies; for a tiny catalogue, the whole space at once."""
         if len(self.ids) <= 4 * width:
             return np.eye(len(self.ids))
-        spread = np.sqrt(self.energy / (self.energy.sum() or 1.0)) / 4
+        spread = np.sqrt(self.counts / self.counts.sum()) / 4
         block = np.random.default_rng(seed).standard_normal((len(self.ids), width)) * spread[:, None]
-        block[np.argsort(-self.energy.round(6), kind="stable")[:width], np.arange(width)] += 1
+        block[np.argsort(-self.counts, kind="stable")[:width], np.arange(width)] += 1
         return block
 
     def gram_product(self, block: np.ndarray) -> np.ndarray:
@@ -56,8 +55,8 @@ class BroadcastSpace:
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
             ids, vectors = shared.value
-            rows = _sparse_rows(batch, ids)
-            total += rows.transposed(len(ids)).times(rows.times(vectors))
+            rows = _centred_rows(batch, ids)
+            rows.transposed(len(ids)).times(rows.times(vectors), add_to=total)
 
         product = sum_over_batches(self.rows, add, block.shape, self.n_tasks)
         shared.destroy()
@@ -72,29 +71,27 @@ class BroadcastSpace:
         edges = np.cumsum([block.shape[1] for block in blocks])[:-1]
         return sum(block @ part for block, part in zip(blocks, np.split(weights, edges)))
 
-    def movie_vectors(self, block: np.ndarray) -> DataFrame:
-        """The block as (movie_id, factors)."""
-        shared = self.spark.sparkContext.broadcast((self.ids, block))
+    def vectors(self, block: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        """A times the block as (user_id, n_train, user_mean, factors), and the block as (movie_id, n_train, factors)."""
+        shared = self.spark.sparkContext.broadcast((self.ids, self.counts, block))
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
+        def of_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, _, vectors = shared.value
             for batch in batches:
-                positions = np.asarray(batch["id"])
-                yield pa.record_batch({"movie_id": ids[positions], "factors": to_lists(vectors[positions])})
-
-        return self.spark.range(len(self.ids), numPartitions=1 + block.size // 2**20).mapInArrow(fetch, MOVIE_VECTORS)
-
-    def user_vectors(self, block: np.ndarray) -> DataFrame:
-        """A times the block, as (user_id, factors)."""
-        shared = self.spark.sparkContext.broadcast((self.ids, block))
+                factors = to_lists(_centred_rows(batch, ids).times(vectors))
+                yield batch.select(["user_id", "n_train", "user_mean"]).append_column("factors", factors)
 
-        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
+        def of_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, counts, vectors = shared.value
             for batch in batches:
-                factors = to_lists(_sparse_rows(batch, ids).times(vectors))
-                yield pa.record_batch({"user_id": batch["user_id"], "factors": factors})
+                at = np.asarray(batch["id"])
+                yield pa.record_batch({"movie_id": ids[at], "n_train": counts[at], "factors": to_lists(vectors[at])})
 
-        return self.rows.mapInArrow(project, USER_VECTORS)
+        positions = self.spark.range(len(self.ids), numPartitions=1 + block.size // 2**20)
+        return (
+            self.rows.mapInArrow(of_users, "user_id bigint, n_train bigint, user_mean double, factors array<double>"),
+            positions.mapInArrow(of_movies, "movie_id bigint, n_train bigint, factors array<double>"),
+        )
 
 
 class TableBlock:
@@ -107,15 +104,17 @@ class TableBlock:
 class PartitionedSpace:
     """The operations of `BroadcastSpace` on blocks that are tables. Only width-by-width matrices leave Spark."""
 
-    def __init__(self, cells: DataFrame, movies: DataFrame):
-        self.tiles, self.movies = tiled(cells), movies
+    def __init__(self, ratings: DataFrame, movies: DataFrame):
+        self.users = materialise(user_means(ratings).withColumnRenamed("n_ratings", "n_train"))
+        self.movies = materialise(movies)
+        self.tiles = tiled(mean_centre(ratings, self.users).selectExpr(*PAIR, "centred AS value"))
 
     def start(self, width: int, seed: int) -> TableBlock:
-        draws = f"transform(sequence(1, {width}), i -> sqrt(energy) * xxhash64({seed}, movie_id, i) / pow(2, 63))"
+        draws = f"transform(sequence(1, {width}), i -> sqrt(n_train) * xxhash64({seed}, movie_id, i) / pow(2, 63))"
         return TableBlock(self.movies.selectExpr("movie_id", f"{draws} AS factors"), width)
 
     def gram_product(self, block: TableBlock) -> TableBlock:
-        return TableBlock(weighted_sums(self.tiles, self.user_vectors(block), "user_id", "movie_id"), block.width)
+        return TableBlock(weighted_sums(self.tiles, self._product(block), "user_id", "movie_id"), block.width)
 
     def inner(self, blocks: Sequence[TableBlock]) -> np.ndarray:
         width = blocks[-1].width
@@ -132,14 +131,16 @@ class PartitionedSpace:
                 factors = to_lists(to_matrix(batch["factors"]) @ weights)
                 yield pa.record_batch({"movie_id": batch["movie_id"], "factors": factors})
 
-        return TableBlock(_side_by_side(blocks).mapInArrow(multiply, MOVIE_VECTORS), weights.shape[1])
+        vectors = _side_by_side(blocks).mapInArrow(multiply, "movie_id bigint, factors array<double>")
+        return TableBlock(vectors, weights.shape[1])
 
-    def movie_vectors(self, block: TableBlock) -> DataFrame:
-        return block.vectors
-
-    def user_vectors(self, block: TableBlock) -> DataFrame:
+    def vectors(self, block: TableBlock) -> tuple[DataFrame, DataFrame]:
+        movies = self.movies.join(block.vectors, "movie_id")
         if not block.width:
-            return self.tiles.select("user_id").distinct().withColumn("factors", F.array().cast("array<double>"))
+            return self.users.withColumn("factors", F.array().cast("array<double>")), movies
+        return self.users.join(self._product(block), "user_id"), movies
+
+    def _product(self, block: TableBlock) -> DataFrame:
         return weighted_sums(self.tiles, block.vectors, "movie_id", "user_id")
 
 
@@ -147,17 +148,18 @@ MovieSpace = BroadcastSpace | PartitionedSpace
 Block = np.ndarray | TableBlock
 
 
-def movie_space(cells: DataFrame, width: int) -> MovieSpace:
-    """The cheaper space that can hold blocks of this width for the movies of the (user_id, movie_id, value) cells."""
-    movies = cells.groupBy("movie_id").agg(*exprs("count(*) AS n_cells", "sum(value * value) AS energy"))
+def movie_space(ratings: DataFrame, width: int) -> MovieSpace:
+    """The cheaper space that can hold blocks of this width for the rated movies."""
+    movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_train"))
     max_movies = MAX_BROADCAST_CELLS // width
     fetched = movies.limit(max_movies + 1).toArrow()
-    return BroadcastSpace(cells, fetched) if len(fetched) <= max_movies else PartitionedSpace(cells, movies)
+    return BroadcastSpace(ratings, fetched) if len(fetched) <= max_movies else PartitionedSpace(ratings, movies)
 
 
-def _sparse_rows(batch: pa.RecordBatch, ids: np.ndarray) -> SparseRows:
+def _centred_rows(batch: pa.RecordBatch, ids: np.ndarray) -> SparseRows:
     offsets, movie_ids = unnest(batch["movie_ids"])
-    return SparseRows(offsets, np.searchsorted(ids, movie_ids), unnest(batch["values"])[1])
+    centred = unnest(batch["ratings"])[1] - np.repeat(np.asarray(batch["user_mean"]), np.diff(offsets))
+    return SparseRows(offsets, np.searchsorted(ids, movie_ids), centred)
 
 
 def _side_by_side(blocks: Sequence[TableBlock]) -> DataFrame:

@@ -4,6 +4,7 @@
 lists: best first, ties to the lower id, without the seed itself, and filled up with similarities of 0.
 """
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,119 +12,164 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.kernels.cosine import CosineBlock
-from matinee.operators.blocks import list_schema, merge_lists, search_blocks
+from matinee.operators.blocks import list_rows, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import lookup, stack
-from matinee.operators.ranking import top_overall, top_per_group, with_position
-from matinee.operators.reductions import task_count
+from matinee.operators.ranking import top_overall, top_per_group, with_position, with_running_count
+from matinee.operators.tasks import task_count
+from matinee.session import concurrently
 from matinee.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 SEED = "seed_movie_id"
+VECTOR = ("movie_id", "term_ids", "weights")
 
 MAX_BROADCAST_MOVIES = 100_000
 MAX_BROADCAST_WEIGHTS = 8_000_000
 PAIRS_PER_TASK = (2_000_000, 2_000_000_000)
 
-POSTINGS_PER_BLOCK = 1024
+# A block holds 2 ** BLOCK_BITS movies.
+BLOCK_BITS = 11
+FILLER_BLOCK = -1
+
 STRONG_TERMS = 8
+# A movie's most frequent terms, mostly its genres, order it among the movies that are filed under one term.
+LIKENESS_TERMS = 4
+MIN_SPAN_BITS = 8
+PROBE_SEEDS = 512
+TARGET_RECALL = 0.95
+
 REACH_BANDS = 64
 # Wider than the precision of ranking, so that a movie which only ties with the last of a list is still found.
 THRESHOLD_MARGIN = 2e-9
-FILLER_BLOCK = -1
 
 
 def exact_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
-    """The `n` nearest catalogue movies of every seed."""
+    """The `n` nearest catalogue movies of every seed. A catalogue is broadcast if it is measured to be small."""
+    seeds, catalogue = seeds.select(*VECTOR), catalogue.select(*VECTOR)
     sizes = catalogue.selectExpr("count(*) AS n_movies", "sum(size(term_ids)) AS n_weights")
-    n_movies, n_weights, n_seeds = sizes.withColumn("n_seeds", seeds.selectExpr("count(*)").scalar()).first()
+    n_movies, n_weights = sizes.first()
     if not 0 < n_movies <= MAX_BROADCAST_MOVIES or n_weights > MAX_BROADCAST_WEIGHTS:
-        return _partitioned_neighbours(seeds, catalogue, n)
+        return _partitioned_neighbours(materialise(seeds), _without_surplus_copies(catalogue, n), n)
 
-    shared = seeds.sparkSession.sparkContext.broadcast(_vectors(catalogue).toArrow())
+    shared = seeds.sparkSession.sparkContext.broadcast(catalogue.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = CosineBlock(shared.value)
         for batch in batches:
             yield from block.nearest(batch, n).to_batches()
 
-    n_tasks = task_count(seeds.sparkSession, n_seeds * n_movies, *PAIRS_PER_TASK)
-    return _vectors(seeds, SEED).repartition(n_tasks, SEED).mapInArrow(search, list_schema(SEED))
+    n_tasks = task_count(seeds.sparkSession, n_movies * n_movies, *PAIRS_PER_TASK)
+    return seeds.selectExpr("*", "0D AS threshold").repartition(n_tasks, "movie_id").mapInArrow(search, list_schema(SEED))
 
 
-def approximate_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
-    """Nearly the `n` nearest catalogue movies of every seed, with their true cosines, in time linear in both.
+def approximate_neighbours(catalogue: DataFrame, n: int, recall: float = TARGET_RECALL) -> DataFrame:
+    """For every catalogue movie `n` others with their true cosines, about `recall` of which are among its nearest.
 
-    Seeds and movies are filed under their strongest terms. The files are sorted so that like lies next to like and
-    cut into blocks, and a seed is compared with the movies of the blocks that it falls into.
+    Movies are filed under their strongest terms, in an order that puts like next to like, and each is compared with
+    the others in the same spans of that file. The spans are the shortest that find `recall` of the exact neighbours
+    of a few hundred probe movies, so the quality holds as the catalogue grows.
     """
-    filed = stack(
-        [_filings(catalogue).withColumn("is_seed", F.lit(False)), _filings(seeds).withColumn("is_seed", F.lit(True))]
-    )
-    order = ["term_id", "likeness", F.desc("weight"), "movie_id", "is_seed"]
-    placed = with_position(filed, order, "position").selectExpr(
-        f"position div {2 * POSTINGS_PER_BLOCK} AS block", "movie_id", "is_seed"
+    catalogue = catalogue.select(*VECTOR)
+    candidates = _without_surplus_copies(catalogue, n)
+    probes = top_overall(catalogue, [F.xxhash64("movie_id"), "movie_id"], PROBE_SEEDS)
+    places, truth = concurrently(
+        catalogue.sparkSession,
+        lambda: _file_places(catalogue, candidates),
+        lambda: materialise(list_rows(exact_neighbours(probes, candidates, n), SEED, "score")),
     )
-    members, visits = placed.where("NOT is_seed").drop("is_seed"), placed.where("is_seed").drop("is_seed")
-    return _search(seeds, visits.join(members, "block", "left_semi"), catalogue, members, n)
+    span_bits = max(MIN_SPAN_BITS, _span_bits_for(recall, places, truth))
+    log.info("Spans of %d movies reach a recall of %.2f on the probes.", 2**span_bits, recall)
+    return _search_spans(catalogue, candidates, places, span_bits, n)
+
+
+def _without_surplus_copies(catalogue: DataFrame, n: int) -> DataFrame:
+    """Movies with the same vector tie, so only the lowest ids among them can ever be listed."""
+    return materialise(top_per_group(catalogue, ["term_ids", "weights"], ["movie_id"], n + 1).drop("rank"))
 
 
-def _filings(vectors: DataFrame) -> DataFrame:
+def _file_places(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(movie_id, is_seed, place). Candidates take up places; a seed only points at the place where it would belong."""
     strongest = f"slice(sort_array(arrays_zip(weights, term_ids), false), 1, {STRONG_TERMS})"
-    return vectors.selectExpr(
-        "movie_id", "slice(term_ids, 1, 4) AS likeness", f"inline({strongest}) AS (weight, term_id)"
+    filed = stack(
+        vectors.selectExpr(
+            "movie_id",
+            f"{is_seed} AS is_seed",
+            f"{int(not is_seed)} AS room",
+            f"slice(term_ids, 1, {LIKENESS_TERMS}) AS likeness",
+            f"inline({strongest}) AS (weight, term_id)",
+        )
+        for vectors, is_seed in ((candidates, False), (seeds, True))
+    )
+    counted = with_running_count(filed, ["term_id", "likeness", F.desc("weight"), "movie_id", "is_seed"], "room", "n")
+    return materialise(counted.selectExpr("movie_id", "is_seed", "greatest(n - 1, 0) AS place"))
+
+
+def _span_bits_for(recall: float, places: DataFrame, truth: DataFrame) -> int:
+    """Two places lie in one span of 2 ** bits if they differ in their low bits only."""
+    seed_places = places.where("is_seed").selectExpr(f"movie_id AS {SEED}", "place AS seed_place")
+    pairs = truth.where("score > 0").join(seed_places, SEED).join(places.where("NOT is_seed"), "movie_id")
+    needed = pairs.groupBy(SEED, "movie_id").agg(F.expr("min(length(bin(place ^ seed_place))) AS bits"))
+    return needed.selectExpr(f"coalesce(ceil(percentile(bits, {recall})), 0)").first()[0]
+
+
+def _search_spans(seeds: DataFrame, candidates: DataFrame, places: DataFrame, span_bits: int, n: int) -> DataFrame:
+    block_size = 2 ** min(span_bits, BLOCK_BITS)
+    blocks_per_span = 2**span_bits // block_size
+    members = places.where("NOT is_seed").selectExpr(f"place div {block_size} AS block", "movie_id")
+    first = f"place div {2**span_bits} * {blocks_per_span}"
+    visits = places.where("is_seed").selectExpr(
+        f"explode(sequence({first}, {first} + {blocks_per_span - 1})) AS block", "movie_id"
     )
+    return _search(seeds.selectExpr("*", "0D AS threshold"), visits, candidates, members, n)
 
 
-def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
+def _partitioned_neighbours(seeds: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
     """Exact lists for a catalogue of any size.
 
-    The approximate lists give each seed a threshold that its true neighbours reach. Call a vector's *reach* at a
-    term its length over that term and all more frequent ones. Two vectors' cosine is at most the product of their
-    reaches at the rarest term they share. So each term's movies are sorted by reach and cut into blocks, and a seed
-    goes down a term's blocks only while that product can meet its threshold. Of the long files of frequent terms,
-    such as genres, it sees the top or nothing.
+    An approximate list gives each seed a threshold that its true neighbours meet. Call a vector's *reach* at a term
+    its length over that term and all more frequent ones. Two vectors' cosine is at most the product of their reaches
+    at the rarest term they share. So each term's movies are sorted by reach and cut into blocks, and a seed goes
+    down a term's blocks only while that product can meet its threshold. Of the long files of frequent terms, such as
+    genres, it sees the top or nothing.
     """
-    # Copies tie, so only the lowest ids among them can ever be listed.
-    catalogue = materialise(top_per_group(_vectors(catalogue), ["term_ids", "weights"], ["movie_id"], n + 1))
-    seeds = materialise(_vectors(seeds))
-    thresholds = approximate_neighbours(seeds, catalogue, n).selectExpr(
-        f"{SEED} AS movie_id", f"coalesce(get(scores, {n - 1}), 0) - {THRESHOLD_MARGIN} AS threshold"
+    rough = _search_spans(seeds, candidates, _file_places(seeds, candidates), BLOCK_BITS, n)
+    thresholds = rough.selectExpr(
+        f"{SEED} AS movie_id", f"greatest(get(scores, {n - 1}) - {THRESHOLD_MARGIN}, 0) AS threshold"
     )
+    seeds = materialise(seeds.join(thresholds, "movie_id"))
 
-    postings = with_position(_reaches(catalogue), ["term_id", F.desc("reach"), "movie_id"], "position").selectExpr(
-        f"position div {POSTINGS_PER_BLOCK} AS block", "movie_id", "term_id", "reach"
+    postings = with_position(_reaches(candidates), ["term_id", F.desc("reach"), "movie_id"], "position").selectExpr(
+        f"position div {2**BLOCK_BITS} AS block", "movie_id", "term_id", "reach"
     )
     bands = postings.groupBy("term_id", F.ceil(F.col("reach") * REACH_BANDS)).agg(
         F.max("reach").alias("band_reach"), F.min("block").alias("first_block"), F.max("block").alias("last_block")
     )
-    probes = _reaches(seeds).join(thresholds, "movie_id").where("reach >= threshold")
     visits = (
-        lookup(probes, bands, "term_id")
+        lookup(_reaches(seeds).where("reach >= threshold"), bands, "term_id")
         .where("reach * band_reach >= threshold")
         .selectExpr("explode(sequence(first_block, last_block)) AS block", "movie_id")
     )
-    return _search(seeds, visits, catalogue, postings.select("block", "movie_id"), n)
+    return _search(seeds, visits, candidates, postings.select("block", "movie_id"), n)
 
 
 def _reaches(vectors: DataFrame) -> DataFrame:
-    cells = vectors.selectExpr("movie_id", "inline(arrays_zip(term_ids, weights)) AS (term_id, weight)")
+    cells = vectors.selectExpr("* EXCEPT (term_ids, weights)", "inline(arrays_zip(term_ids, weights)) AS (term_id, weight)")
     so_far = Window.partitionBy("movie_id").orderBy("term_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cells.select("movie_id", "term_id", F.sqrt(F.expr("sum(weight * weight)").over(so_far)).alias("reach"))
+    return cells.withColumn("reach", F.sqrt(F.expr("sum(weight * weight)").over(so_far))).drop("weight")
 
 
-def _search(seeds: DataFrame, visits: DataFrame, catalogue: DataFrame, members: DataFrame, n: int) -> DataFrame:
+def _search(seeds: DataFrame, visits: DataFrame, candidates: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """Merge what each seed finds in its (block, movie_id) `visits`, and among the lowest ids, which fill a list."""
     filler = f"{FILLER_BLOCK}L AS block", "movie_id"
-    lowest_ids = top_overall(catalogue.select("movie_id"), ["movie_id"], n + 1)
-    visits = materialise(stack([visits, seeds.selectExpr(*filler)]).distinct())
+    lowest_ids = top_overall(candidates.select("movie_id"), ["movie_id"], n + 1)
+    visits = materialise(stack([visits, seeds.where("threshold = 0").selectExpr(*filler)]).distinct())
     members = stack([members, lowest_ids.selectExpr(*filler)]).distinct()
     lists = search_blocks(
-        visits.join(_vectors(seeds), "movie_id").withColumnRenamed("movie_id", SEED),
-        members.join(_vectors(catalogue), "movie_id"),
-        SEED,
+        visits.join(seeds, "movie_id"),
+        members.join(candidates, "movie_id"),
+        "movie_id",
         lambda visitors, movies: CosineBlock(movies).nearest(visitors, n),
+        list_schema(SEED),
     )
     return merge_lists(lists, SEED, n)
-
-
-def _vectors(frame: DataFrame, key: str = "movie_id") -> DataFrame:
-    return frame.selectExpr(f"movie_id AS {key}", "term_ids", "weights")

@@ -67,6 +67,7 @@ def _partitioned_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFr
             members.select("block", "movie_id", "factors"),
             "user_id",
             lambda batch, block: FactorBlock(block, n, slack).best_unrated(batch),
+            list_schema("user_id"),
         )
 
     first_lists = materialise(visit(users.selectExpr("*", "0L AS block")))

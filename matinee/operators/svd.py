@@ -1,4 +1,4 @@
-"""Truncated singular value decomposition of a sparse user-movie matrix A whose empty cells are zeros.
+"""Truncated singular value decomposition of the matrix A of ratings less their user's mean, with zeros in its gaps.
 
 The right singular vectors are the leading eigenvectors of A'A, found by block Lanczos iteration with thick restarts.
 Each step is one Spark pass over the ratings that multiplies a whole block of vectors, so about six passes do the
@@ -26,20 +26,20 @@ NEGLIGIBLE_LENGTH = 2e-7
 
 
 class Decomposition(NamedTuple):
-    """`sigma` descends. `users` holds (user_id, factors) of U times sigma, `movies` (movie_id, factors) of V."""
+    """`sigma` descends. The `factors` of `users` are the rows of U times sigma, those of `movies` the rows of V."""
 
     sigma: list[float]
     users: DataFrame
     movies: DataFrame
 
 
-def truncated_svd(cells: DataFrame, rank: int, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED) -> Decomposition:
-    """Decompose (user_id, movie_id, value) cells. There are fewer than `rank` factors only if A's own rank is lower.
+def truncated_svd(ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED) -> Decomposition:
+    """Decompose the centred ratings. There are fewer than `rank` factors only if A's own rank is lower.
 
     It stops once every factor v with eigenvalue e has |A'Av - ev| within `tolerance` times e.
     """
     width = rank + EXTRA_COLUMNS
-    space = movie_space(cells, width)
+    space = movie_space(ratings, width)
     start = space.start(width, seed)
     basis = [_orthonormal_rest(space, [], start, space.inner([start]))]
     projected = np.zeros((0, 0))
@@ -60,7 +60,7 @@ def truncated_svd(cells: DataFrame, rank: int, tolerance: float = TOLERANCE, see
             kept = np.count_nonzero(values[:rank] > NEGLIGIBLE_SIGMA**2 * largest)
             log.info("Found %d factors in %d passes over the ratings.", kept, n_passes)
             factors = space.combine(basis, rotation[:, :kept])
-            return Decomposition(np.sqrt(values[:kept]).tolist(), space.user_vectors(factors), space.movie_vectors(factors))
+            return Decomposition(np.sqrt(values[:kept]).tolist(), *space.vectors(factors))
 
         following = _orthonormal_rest(space, basis, image, products)
         if len(basis) == MAX_BASIS_BLOCKS:

@@ -19,6 +19,16 @@ def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_tas
     return max(1, worthwhile, math.ceil(work / most_per_task))
 
 
+def spread(stored: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scanned or checkpointed frame, ahead of work that is heavy for its size.
+
+    Ranges of the keys keep a small group together and split a hot one. A frame that has enough partitions already,
+    as any large one does, is not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartitionByRange(cores, *keys)
+
+
 def sum_over_batches(
     frame: DataFrame,
     add: Callable[[np.ndarray, pa.RecordBatch], None],

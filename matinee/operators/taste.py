@@ -11,8 +11,9 @@ from matinee.functions.columns import best_first, exprs, nested_literal
 from matinee.functions.text import NO_GENRES, split_genres
 from matinee.functions.vectors import dot
 from matinee.kernels.arrays import ranking_keys, to_matrix
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import with_totals
-from matinee.operators.reductions import sum_over_batches
+from matinee.operators.tasks import spread, sum_over_batches
 from matinee.sources.scratch import materialise
 
 # Genres are the dimensions of every profile, so their number has to stay that of a feature list.
@@ -53,7 +54,8 @@ class Tastes:
             "movie_id", F.explode(split_genres("genres")).alias("genre")
         )
         rated = materialise(
-            ratings.join(genres, "movie_id")
+            spread(ratings.select(*PAIR, "rating"), *PAIR)
+            .join(genres, "movie_id")
             .groupBy("user_id", "genre")
             .agg(F.expr("struct(count(*) AS n_ratings, avg(rating) AS mean_rating) AS taste"))
             .groupBy("user_id")

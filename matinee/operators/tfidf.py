@@ -1,6 +1,6 @@
 """TF-IDF vectors of words and word pairs: sublinear counts, smoothed rarity, unit length."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
@@ -11,47 +11,48 @@ from matinee.operators.ranking import top_overall
 VOCABULARY_SIZE = 8000
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
-    """(movie_id, term, term_count) for every word and word pair of the lower-case documents."""
-    return (
-        documents.select("movie_id", tokens("document").alias("words"))
-        .select("movie_id", F.explode(words_and_pairs("words")).alias("term"))
-        .groupBy("movie_id", "term")
-        .agg(F.count("*").alias("term_count"))
-    )
+def tokenise(documents: DataFrame) -> DataFrame:
+    """Replace each lower-case `document` by `terms`, the array of its words and word pairs with all repeats."""
+    with_words = documents.withColumn("words", tokens("document"))
+    return with_words.withColumn("terms", words_and_pairs("words")).drop("document", "words")
 
 
-def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def fit_vocabulary(tokenised: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """(term_id, term, term_count, doc_count, idf) for the `size` most frequent terms. Id 0 is the most frequent."""
-    totals = term_counts(documents).groupBy("term").agg(*exprs("sum(term_count) AS term_count", "count(*) AS doc_count"))
+    # Listing a document's distinct terms after all of its terms lets one aggregation count both.
+    listed = tokenised.selectExpr("size(terms) AS n_terms", "terms").selectExpr(
+        "n_terms", "posexplode(concat(terms, array_distinct(terms))) AS (place, term)"
+    )
+    totals = listed.groupBy("term").agg(
+        *exprs("count_if(place < n_terms) AS term_count", "count_if(place >= n_terms) AS doc_count")
+    )
     chosen = top_overall(totals, [F.desc("term_count"), "term"], size)
-    return with_totals(chosen, documents.selectExpr("count(*) AS n_documents")).selectExpr(
+    return with_totals(chosen, tokenised.selectExpr("count(*) AS n_documents")).selectExpr(
         "rank - 1 AS term_id", "term", "term_count", "doc_count", "ln((1 + n_documents) / (1 + doc_count)) + 1 AS idf"
     )
 
 
-def tfidf_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace each `document` by (term_ids, term_counts, weights), parallel arrays in term id order.
+def tfidf_vectors(tokenised: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace each movie's `terms` by (term_ids, term_counts, weights), parallel arrays in term id order.
 
-    A vector is no longer than the vocabulary. A document without any vocabulary term has empty arrays.
+    A vector is no longer than the vocabulary. A movie without any vocabulary term has empty arrays.
     """
-    # Summing in term order gives equal documents identical weights, down to the last bit.
-    whole_movie = Window.partitionBy("movie_id").orderBy("term_id").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    vectors = (
-        term_counts(documents)
+    cells = (
+        # A plain `explode` would add a check for empty arrays, which tokenises every document again.
+        tokenised.selectExpr("movie_id", "explode_outer(terms) AS term")
         .join(vocabulary.select("term", "term_id", "idf"), "term")
-        .selectExpr("movie_id", "term_id", "term_count", "(1 + ln(term_count)) * idf AS raw")
-        .withColumn("weight", F.col("raw") / F.sqrt(F.expr("sum(raw * raw)").over(whole_movie)))
+        .groupBy("movie_id", "term_id")
+        .agg(*exprs("count(*) AS term_count", "(1 + ln(count(*))) * max(idf) AS raw"))
         .groupBy("movie_id")
-        .agg(F.expr("sort_array(collect_list(struct(term_id, term_count, weight))) AS terms"))
+        .agg(F.expr("sort_array(collect_list(struct(term_id, term_count, raw))) AS cells"))
+        # Summing in term order gives equal documents identical weights, down to the last bit.
+        .selectExpr("*", "sqrt(aggregate(cells.raw, 0D, (total, raw) -> total + raw * raw)) AS length")
     )
-    return documents.join(vectors, "movie_id", "left").selectExpr(
-        "* EXCEPT (document, terms)",
-        "coalesce(terms.term_id, array()) AS term_ids",
-        "coalesce(terms.term_count, array()) AS term_counts",
-        "coalesce(terms.weight, array()) AS weights",
+    return tokenised.join(cells, "movie_id", "left").selectExpr(
+        "* EXCEPT (terms, cells, length)",
+        "coalesce(cells.term_id, array()) AS term_ids",
+        "coalesce(cells.term_count, array()) AS term_counts",
+        "coalesce(transform(cells.raw, raw -> raw / length), array()) AS weights",
     )
 
 

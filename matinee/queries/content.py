@@ -7,7 +7,7 @@ from matinee.operators.blocks import list_rows
 from matinee.operators.merges import upsert_catalogue
 from matinee.operators.neighbours import SEED
 from matinee.operators.routing import LIST_LENGTH
-from matinee.operators.tfidf import fit_vocabulary
+from matinee.operators.tfidf import fit_vocabulary, tokenise
 from matinee.plans.training import catalogue_documents
 from matinee.queries.ingest import UPSERT_CATALOGUE_SQL
 from matinee.queries.profiling import WHITE_SPACE_SQL
@@ -90,7 +90,7 @@ GROUP BY ALL"""
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8,000 most frequent words and word pairs of the documents, weighed by rarity."""
-    return fit_vocabulary(catalogue_documents(Tables(spark, data_dir))).drop("term_id")
+    return fit_vocabulary(tokenise(materialise(movie_documents(spark, data_dir)))).drop("term_id")
 
 
 TFIDF_VOCABULARY_SQL = f"""
@@ -135,7 +135,7 @@ SIMILAR_MOVIES_SQL = f"SELECT seed_movie_id, rank, movie_id, similarity FROM ({C
 
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten most similar movies of every movie, in time linear in the catalogue."""
+    """Nearly the ten most similar movies of every movie, each compared with a small part of the catalogue."""
     return list_rows(saved_content_model(Tables(spark, data_dir)).approximate_neighbours(LIST_LENGTH), SEED, "similarity")
 
 

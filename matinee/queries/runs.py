@@ -44,8 +44,8 @@ def saved_factor_model(tables: Tables) -> FactorModel:
     return FactorModel.load(tables.spark, f"{saved_models(tables, FACTORS)}/{FACTORS}")
 
 
-def drain(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs) -> LiveTables:
-    """Run a streaming job over everything that has arrived, and return its tables."""
-    folder = scratch_folder(spark, start.__name__)
-    start(*inputs, folder).awaitTermination()
-    return LiveTables(spark, folder)
+def drain(job: Callable[..., StreamingQuery], tables: Tables, *arguments: str) -> LiveTables:
+    """Run a streaming job over everything that has arrived, and return what it has stored."""
+    folder = scratch_folder(tables.spark, job.__name__)
+    job(tables, *arguments, folder).awaitTermination()
+    return LiveTables(tables.spark, folder)

@@ -19,19 +19,14 @@ from matinee.sources.files import Files
 MANIFEST = "_MANIFEST.json"
 RELEASE_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
-# CSV follows RFC 4180 and keeps padding; JSON keeps null fields. Values that do not parse are read back as null.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
+# CSV follows RFC 4180 and keeps padding; JSON keeps null fields.
+CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+WRITE_OPTIONS = {
+    "csv": {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "json": {"ignoreNullFields": "false"},
 }
+# An empty field is null either way. Naming another null marker keeps a quoted empty text from becoming null too.
+READ_OPTIONS = {"csv": {**CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}}
 
 
 class NotPublishedError(FileNotFoundError):
@@ -56,11 +51,12 @@ class Release:
     def read(self, name: str) -> DataFrame:
         """A table of this release, with the schema that it was written with."""
         file_format = self.tables[name]["format"]
-        return self.spark.read.load(self.path(name), file_format, self.schema(name), **FORMAT_OPTIONS[file_format])
+        options = READ_OPTIONS.get(file_format, {})
+        return self.spark.read.load(self.path(name), file_format, self.schema(name), **options)
 
     def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as stored, so that later steps do not compute it again."""
-        frame.write.save(self.path(name), file_format, **FORMAT_OPTIONS[file_format])
+        frame.write.save(self.path(name), file_format, **WRITE_OPTIONS.get(file_format, {}))
         self.tables[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
         return self.read(name)
 

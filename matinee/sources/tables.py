@@ -27,7 +27,8 @@ SCHEMAS = {
 class Tables:
     """A folder that holds each input table as `<name>.parquet`, a single file or a folder of files.
 
-    `tables["ratings"]` reads one. A frame passed by keyword stands in for the stored table of that name.
+    `tables["ratings"]` reads one. A frame passed by keyword stands in for the stored table of that name, which is how
+    a job is fed from a catalog table or, with a streaming frame, from a message queue.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame):
@@ -53,6 +54,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the files that it holds now, then those that are added to it."""
+        if name in self._stand_ins:
+            return self._stand_ins[name]
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

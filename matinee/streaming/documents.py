@@ -4,30 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.documents import clean_catalogue, distinct_tags, with_document, with_genome_text
+from matinee.sources.tables import Tables
 from matinee.streaming.live_tables import LiveTables, maintain
 
 
-def track_documents(
-    user_tags: DataFrame,
-    movies: DataFrame,
-    genome_scores: DataFrame | None,
-    genome_tags: DataFrame | None,
-    folder: str,
-    interval: str | None = None,
-) -> StreamingQuery:
+def track_documents(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep `documents` current. Only a tag that is new for its movie reaches a batch, and only that movie is redone."""
 
-    def store(described: DataFrame, tags: DataFrame | None, tables: LiveTables) -> None:
-        tables.upsert("documents", with_document(described, tags).select("movie_id", "n_tags", "document"), ["movie_id"])
+    def store(described: DataFrame, tags: DataFrame | None, live: LiveTables) -> None:
+        live.upsert("documents", with_document(described, tags).select("movie_id", "n_tags", "document"), ["movie_id"])
 
-    def initialise(tables: LiveTables) -> None:
-        catalogue = with_genome_text(clean_catalogue(movies), genome_scores, genome_tags)
-        store(tables.replace("catalogue", catalogue), None, tables)
+    def initialise(live: LiveTables) -> None:
+        genome = tables.get("genome_scores"), tables.get("genome_tags")
+        catalogue = with_genome_text(clean_catalogue(tables["movies"]), *genome)
+        store(live.replace("catalogue", catalogue), None, live)
 
-    def update(new_tags: DataFrame, tables: LiveTables) -> None:
-        tables.append("tags", new_tags)
+    def update(new_tags: DataFrame, live: LiveTables) -> None:
+        live.append("tags", new_tags)
         touched = new_tags.select("movie_id").distinct()
-        described, tags = (tables.read(name).join(touched, "movie_id", "left_semi") for name in ("catalogue", "tags"))
-        store(described, tags, tables)
+        described, tags = (live.read(name).join(touched, "movie_id", "left_semi") for name in ("catalogue", "tags"))
+        store(described, tags, live)
 
-    return maintain(distinct_tags(user_tags), folder, update, initialise, interval)
+    return maintain(distinct_tags(tables.stream("user_tags")), folder, update, initialise, interval)

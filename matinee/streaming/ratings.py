@@ -13,26 +13,28 @@ from matinee.operators.popularity import weighted_scores
 from matinee.operators.profiling import movie_totals
 from matinee.operators.routing import route
 from matinee.sources.scratch import materialise
+from matinee.sources.tables import Tables
 from matinee.streaming.live_tables import LiveTables, maintain
 
 RATING_VERSION = (*PAIR, "rating", "ts", "event_id")
 
 
-def ingest_ratings(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def ingest_ratings(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Store each event once: in `events` if it is valid, otherwise in `quarantine` with its status."""
-    checked = check_events(feed.dropDuplicates(["event_id"])).withColumn("rated_on", utc_date("ts"))
+    events = tables.stream("rating_feed").dropDuplicates(["event_id"])
+    checked = check_events(events).withColumn("rated_on", utc_date("ts"))
 
-    def update(batch: DataFrame, tables: LiveTables) -> None:
-        tables.append("events", batch.where(f"status = '{EVENT_OK}'"))
-        tables.append("quarantine", batch.where(f"status != '{EVENT_OK}'"))
+    def update(batch: DataFrame, live: LiveTables) -> None:
+        live.append("events", batch.where(f"status = '{EVENT_OK}'"))
+        live.append("quarantine", batch.where(f"status != '{EVENT_OK}'"))
 
     return maintain(checked, folder, update, interval=interval)
 
 
-def track_monthly_activity(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def track_monthly_activity(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep `months` current. An event counts for the month in which the user rated, and as late if it came after."""
     months = (
-        valid_events(feed)
+        valid_events(tables.stream("rating_feed"))
         .dropDuplicates(["event_id"])
         .withColumns({"month": month_start(utc_date("ts")), "received": month_start(F.col("received_at").cast("date"))})
         .groupBy("month")
@@ -40,67 +42,67 @@ def track_monthly_activity(feed: DataFrame, folder: str, interval: str | None =
         .select(month_label("month").alias("year_month"), "n_events", "mean_rating", "n_late")
     )
 
-    def update(changed: DataFrame, tables: LiveTables) -> None:
-        tables.upsert("months", changed, ["year_month"])
+    def update(changed: DataFrame, live: LiveTables) -> None:
+        live.upsert("months", changed, ["year_month"])
 
     return maintain(months, folder, update, interval=interval, output_mode="update")
 
 
-def track_popularity(
-    feed: DataFrame, ratings: DataFrame, movies: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
+def track_popularity(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the popularity `scores` current as ratings are added to `ratings` and changed.
 
     `ratings` is never copied or rewritten. `newer_ratings` holds the pairs that the feed has overtaken, and a batch
     adjusts the per-movie `totals` by the difference that it makes. `current_ratings` shows the whole table.
     """
+    feed, ratings, movies = tables.stream("rating_feed"), tables["ratings"], tables["movies"]
 
-    def publish(totals: DataFrame, tables: LiveTables) -> None:
-        tables.replace("scores", weighted_scores(tables.replace("totals", totals), movies).drop("title", "genres"))
+    def publish(totals: DataFrame, live: LiveTables) -> None:
+        live.replace("scores", weighted_scores(live.replace("totals", totals), movies).drop("title", "genres"))
 
-    def initialise(tables: LiveTables) -> None:
-        tables.upsert("newer_ratings", ratings.limit(0).selectExpr(*PAIR, "rating", "ts", "0L AS event_id"), PAIR)
-        publish(movie_totals(ratings), tables)
+    def initialise(live: LiveTables) -> None:
+        live.upsert("newer_ratings", ratings.limit(0).selectExpr(*PAIR, "rating", "ts", "0L AS event_id"), PAIR)
+        publish(movie_totals(ratings), live)
 
-    def update(events: DataFrame, tables: LiveTables) -> None:
-        known = stack([ratings, tables.read("newer_ratings")]).join(events, PAIR, "left_semi")
+    def update(events: DataFrame, live: LiveTables) -> None:
+        known = stack([ratings, live.read("newer_ratings")]).join(events, PAIR, "left_semi")
         before = materialise(newest_per_pair(known))
         after = materialise(newest_per_pair(stack([before, events])))
-        tables.upsert("newer_ratings", after.where("event_id IS NOT NULL").select(*RATING_VERSION), PAIR)
+        live.upsert("newer_ratings", after.where("event_id IS NOT NULL").select(*RATING_VERSION), PAIR)
 
         withdrawn = before.selectExpr("movie_id", "-1L AS vote_count", "-rating AS rating_sum")
         cast = after.selectExpr("movie_id", "1L AS vote_count", "rating AS rating_sum")
-        totals = stack([tables.read("totals"), withdrawn, cast]).groupBy("movie_id")
-        publish(totals.agg(*exprs("sum(vote_count) AS vote_count", "sum(rating_sum) AS rating_sum")), tables)
+        totals = stack([live.read("totals"), withdrawn, cast]).groupBy("movie_id")
+        publish(totals.agg(*exprs("sum(vote_count) AS vote_count", "sum(rating_sum) AS rating_sum")), live)
 
     return maintain(valid_events(feed).select(*RATING_VERSION), folder, update, initialise, interval)
 
 
-def current_ratings(ratings: DataFrame, tables: LiveTables) -> DataFrame:
+def current_ratings(ratings: DataFrame, live: LiveTables) -> DataFrame:
     """One rating per user and movie, as `track_popularity` has them now."""
-    newer = tables.read("newer_ratings").drop("event_id")
+    newer = live.read("newer_ratings").drop("event_id")
     return ratings.join(newer, PAIR, "left_anti").unionByName(newer)
 
 
-def track_route_changes(feed: DataFrame, ratings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def track_route_changes(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep `route_changes` current: the users whose new ratings have moved them on from their route in `ratings`."""
+    feed, ratings = tables.stream("rating_feed"), tables["ratings"]
 
-    def initialise(tables: LiveTables) -> None:
+    def initialise(live: LiveTables) -> None:
         counts = ratings.groupBy("user_id").agg(*exprs("count(*) AS n_before", "count(*) AS n_after"))
-        tables.upsert("counts", counts, ["user_id"])
+        live.upsert("counts", counts, ["user_id"])
 
-    def update(pairs: DataFrame, tables: LiveTables) -> None:
+    def update(pairs: DataFrame, live: LiveTables) -> None:
         # A semi-join first, so that a small batch is looked up in the ratings and they are not shuffled.
         rated_before = ratings.join(pairs, PAIR, "left_semi")
         added = pairs.join(rated_before, PAIR, "left_anti").groupBy("user_id").agg(F.count("*").alias("n_added"))
-        stored = tables.read("counts").join(pairs, "user_id", "left_semi")
+        stored = live.read("counts").join(pairs, "user_id", "left_semi")
         counts = materialise(
             added.join(stored, "user_id", "left").selectExpr(
                 "user_id", "coalesce(n_before, 0) AS n_before", "coalesce(n_after, 0) + n_added AS n_after"
             )
         )
         routes = counts.withColumns({"route_before": route("n_before"), "route_after": route("n_after")})
-        tables.upsert("counts", counts, ["user_id"])
-        tables.upsert("route_changes", routes.where("route_before != route_after"), ["user_id"])
+        live.upsert("counts", counts, ["user_id"])
+        live.upsert("route_changes", routes.where("route_before != route_after"), ["user_id"])
 
     return maintain(valid_events(feed).select(*PAIR).distinct(), folder, update, initialise, interval)
