@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.operators import hybrid
-from matinee.operators.blocks import list_rows
+from matinee.operators.blocks import list_rows, list_schema
 from matinee.operators.hybrid import CONTENT_WEIGHT
 from matinee.operators.interactions import PAIR, best_rated
 from matinee.operators.joins import lookup, stack, with_totals
@@ -70,11 +70,35 @@ def collaborative_lists(
     return best.join(movies, "movie_id").select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
 
+def hybrid_sources(
+    users: DataFrame, ratings: DataFrame, movies: DataFrame, content: ContentModel, factors: FactorModel | None
+) -> hybrid.Sources:
+    """The neighbours of each user's best-rated movies and, given a factor model, their highest predictions."""
+    spark = users.sparkSession
+    clean = content.movies.selectExpr("movie_id", "true AS is_clean")
+    theirs, catalogue = concurrently(
+        spark,
+        lambda: ratings_of(users, ratings),
+        lambda: materialise(movies.select("movie_id").join(clean, "movie_id", "full").fillna({"is_clean": False})),
+    )
+
+    def content_side() -> tuple[DataFrame, DataFrame]:
+        chosen = favourites(theirs, SEEDS_PER_USER)
+        return chosen, materialise(content.neighbours(CANDIDATES_PER_SOURCE, chosen))
+
+    def collaborative_side() -> DataFrame:
+        if factors is None:
+            return spark.createDataFrame([], list_schema("user_id")).limit(0)
+        return factors.best_unrated(theirs, CANDIDATES_PER_SOURCE, users)
+
+    (seeds, neighbours), predictions = concurrently(spark, content_side, collaborative_side)
+    return hybrid.Sources(seeds, theirs, neighbours, predictions, catalogue)
+
+
 def content_candidates(users: DataFrame, ratings: DataFrame, content: ContentModel) -> DataFrame:
-    """The content side of the hybrid: the unrated neighbours of each user's best-rated movies."""
-    theirs = ratings_of(users, ratings)
-    seeds = favourites(theirs, SEEDS_PER_USER)
-    return hybrid.content_candidates(seeds, content.neighbours(CANDIDATES_PER_SOURCE, seeds), theirs)
+    """(user_id, movie_id, n_seeds, content_raw): the content side of the hybrid on its own."""
+    sources = hybrid_sources(users, ratings, content.movies, content, factors=None)
+    return hybrid.candidates(sources).select(*PAIR, "n_seeds", "content_raw")
 
 
 @dataclass(frozen=True)
@@ -88,27 +112,16 @@ class Recommender:
 
     def blended_candidates(self, users: DataFrame, alpha: float = CONTENT_WEIGHT) -> DataFrame:
         """All hybrid candidates of the users with every intermediate score, to see why a list came out as it did."""
-        content, predicted = concurrently(
-            users.sparkSession,
-            lambda: content_candidates(users, self.ratings, self.content),
-            lambda: collaborative_lists(self.factors, self.ratings, self.movies, CANDIDATES_PER_SOURCE, users),
-        )
-        return hybrid.blend(content, predicted, alpha)
+        scored = hybrid.candidates(hybrid_sources(users, self.ratings, self.movies, self.content, self.factors))
+        scores = "content_raw", "cf_raw", "content_score", "cf_score", "hybrid_score"
+        return hybrid.blend(scored, alpha).select(*PAIR, "in_both", *scores)
 
     def hybrid_lists(
         self, users: DataFrame, n: int = LIST_LENGTH, alphas: Sequence[float] = (CONTENT_WEIGHT,)
     ) -> DataFrame:
         """Each user's `n` best blended movies per content weight. A user without candidates has no rows."""
-        theirs = ratings_of(users, self.ratings)
-        seeds = favourites(theirs, SEEDS_PER_USER)
-        clean = self.content.movies.selectExpr("movie_id", "true AS is_clean")
-        catalogue = self.movies.select("movie_id").join(clean, "movie_id", "full").fillna({"is_clean": False})
-        neighbours, predictions = concurrently(
-            users.sparkSession,
-            lambda: self.content.neighbours(CANDIDATES_PER_SOURCE, seeds),
-            lambda: self.factors.best_unrated(theirs, CANDIDATES_PER_SOURCE, users),
-        )
-        return hybrid.blended_lists(seeds, neighbours, predictions, theirs, catalogue, n, alphas)
+        sources = hybrid_sources(users, self.ratings, self.movies, self.content, self.factors)
+        return hybrid.blended_lists(sources, n, alphas)
 
     def recommend(self, users: DataFrame, n: int = LIST_LENGTH, alpha: float = CONTENT_WEIGHT) -> DataFrame:
         """`n` movies for every user by the route that their number of ratings allows.

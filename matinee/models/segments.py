@@ -26,9 +26,8 @@ class SegmentModel:
     @classmethod
     def fit(cls, tastes: Tastes, n_segments: int = N_SEGMENTS, seed: int = DEFAULT_SEED) -> "SegmentModel":
         """Cluster the tastes. Segments are numbered by their smallest user id, which the fit's luck cannot change."""
-        points = tastes.points()
-        centres = fit_kmeans(points, [n_segments], seed=seed)[n_segments].centres
-        founders = dict(assign_to_centres(points, centres).groupBy("segment").min("user_id").collect())
+        centres = fit_kmeans(tastes.points, [n_segments], seed=seed)[n_segments].centres
+        founders = dict(assign_to_centres(tastes.points, centres).groupBy("segment").min("user_id").collect())
         return cls(tastes.scale, centres[sorted(founders, key=founders.get)])
 
     @classmethod
@@ -55,7 +54,7 @@ class SegmentModel:
 
     def assign(self, tastes: Tastes) -> DataFrame:
         """(user_id, segment, sq_distance) for every user with a taste profile, scaled as in training."""
-        return assign_to_centres(tastes.points(self.scale), self.centres)
+        return assign_to_centres(tastes.points_on(self.scale), self.centres)
 
     def assign_users(self, users: DataFrame, tastes: Tastes) -> DataFrame:
         """(user_id, has_profile, segment, sq_distance) for the given users; segment -1 without a profile."""

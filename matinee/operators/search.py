@@ -11,6 +11,8 @@ from matinee.functions.columns import exprs
 from matinee.functions.text import search_form, words_and_pairs
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
+from matinee.operators.tasks import spread
+from matinee.session import concurrently
 from matinee.sources.scratch import materialise
 
 # A substring query is cut into fragments of the largest of these lengths that fits it.
@@ -71,10 +73,11 @@ def _phrase_matches(asked: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _containing(asked: DataFrame, needle_fragments: Column, titles: DataFrame, text_fragments: Column) -> DataFrame:
     """Each distinct `needle` of `asked` beside every row of `titles` whose `text` contains it."""
     # Fragments carry a short key instead of their text, so a long text is not shuffled once per fragment.
-    needles = materialise(asked.select("needle").distinct().withColumn("needle_key", F.sha2("needle", 256)))
-    titles = materialise(titles)
+    keyed = asked.select("needle").distinct().withColumn("needle_key", F.sha2("needle", 256))
+    needles, titles = concurrently(asked.sparkSession, lambda: materialise(keyed), lambda: materialise(titles))
     wanted = needles.select("needle_key", F.explode(F.array_distinct(needle_fragments)).alias("fragment"))
-    offered = titles.select("movie_id", F.explode(F.array_distinct(text_fragments)).alias("fragment"))
+    held = spread(titles, "movie_id").select("movie_id", F.explode(F.array_distinct(text_fragments)).alias("fragment"))
+    offered = materialise(lookup(held, wanted.select("fragment").distinct(), "fragment", "left_semi"))
 
     frequencies = offered.groupBy("fragment").agg(F.count("*").alias("n_titles"))
     rated = lookup(wanted, frequencies, "fragment", "left")

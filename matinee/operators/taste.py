@@ -1,6 +1,7 @@
 """Taste profiles: each user's mean rating per genre, as rows or as a point in genre space."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +80,19 @@ class Tastes:
             )
         )
 
-    def points(self, scale: GenreScale | None = None) -> DataFrame:
-        """(user_id, point): the z values as an array, on the users' own scale or on one that a model was trained on."""
-        value = "coalesce(genres[axis.genre].mean_rating, axis.gap)"
-        z = f"IF(abs({value} - axis.genre_mean) < {NOISE}, 0D, ({value} - axis.genre_mean) / nvl(nullif(axis.genre_std, 0), 1))"
-        axes = (scale or self.scale).as_array(gaps_from=self.scale)
+    @cached_property
+    def points(self) -> DataFrame:
+        """(user_id, point): each user's z values as an array, computed once."""
+        return materialise(self._points_on(self.scale))
+
+    def points_on(self, scale: GenreScale) -> DataFrame:
+        """`points` on the scale that a model was trained on. Gaps are still filled from the present users."""
+        return self.points if scale == self.scale else self._points_on(scale)
+
+    def _points_on(self, scale: GenreScale) -> DataFrame:
+        offset = "(coalesce(genres[axis.genre].mean_rating, axis.gap) - axis.genre_mean)"
+        z = f"IF(abs({offset}) < {NOISE}, 0D, {offset} / IF(axis.genre_std = 0, 1, axis.genre_std))"
+        axes = scale.as_array(gaps_from=self.scale)
         return self.rated.withColumn("axes", axes).selectExpr("user_id", f"transform(axes, axis -> {z}) AS point")
 
 
@@ -118,7 +127,7 @@ def taste_projection(tastes: Tastes, n_components: int = 2) -> DataFrame:
 
     A direction is oriented so that its largest entry is positive. One without any variance gives 0.
     """
-    points, n_genres = tastes.points(), len(tastes.scale.genres)
+    points, n_genres = tastes.points, len(tastes.scale.genres)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         block = to_matrix(batch["point"])

@@ -55,7 +55,7 @@ def segment_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread within segments for 2 to 10 segments, to choose their number."""
     tastes = _tastes(spark, data_dir)
     n_users = tastes.rated.count()
-    curve = [(k, n_users, fit.inertia) for k, fit in fit_kmeans(tastes.points(), ELBOW_RANGE).items()]
+    curve = [(k, n_users, fit.inertia) for k, fit in fit_kmeans(tastes.points, ELBOW_RANGE).items()]
     return spark.createDataFrame(curve, "n_segments int, n_users bigint, inertia double")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels import inner_product
 from matinee.models.factors import FactorModel
+from matinee.models.recommenders import hybrid_sources
 from matinee.operators import blocks, hybrid, kmeans, movie_space, neighbours, products, retrieval, svd, tasks
 from matinee.operators.blocks import list_rows
 from matinee.operators.neighbours import SEED
@@ -137,12 +138,14 @@ def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blo
     assert list_rows(lists, SEED, "similarity").count() == 1800
 
 
-def test_blending_as_rows_equals_blending_within_tasks(spark, data_dir, monkeypatch):
+def test_blending_by_joins_equals_blending_within_tasks(spark, data_dir, monkeypatch):
     tables = Tables(spark, data_dir)
-    recommender = load_recommender(tables, saved_models(tables, CONTENT, FACTORS))
-    within_tasks = fetch(recommender.hybrid_lists(tables["audience"], 7, [0, 0.3, 1]))
+    models = load_recommender(tables, saved_models(tables, CONTENT, FACTORS))
+    sources = hybrid_sources(tables["audience"], models.ratings, models.movies, models.content, models.factors)
+    candidates, lists = fetch(hybrid.candidates(sources)), fetch(hybrid.blended_lists(sources, 7, [0, 0.3, 1]))
     monkeypatch.setattr(hybrid, "MAX_BROADCAST_NEIGHBOURS", 0)
-    assert_same_rows(recommender.hybrid_lists(tables["audience"], 7, [0, 0.3, 1]), within_tasks)
+    assert_same_rows(hybrid.candidates(sources), candidates)
+    assert_same_rows(hybrid.blended_lists(sources, 7, [0, 0.3, 1]), lists)
 
 
 def test_kmeans_converges_on_all_points_from_a_small_warm_up(spark, monkeypatch):
