@@ -18,7 +18,7 @@ from matinee.operators.hybrid import CONTENT_WEIGHT
 from matinee.operators.popularity import PRIOR_QUANTILE
 from matinee.operators.routing import LIST_LENGTH
 from matinee.operators.tfidf import VOCABULARY_SIZE
-from matinee.plans import evaluation, exploration, ingest, refresh, serving, training
+from matinee.plans import dashboard, evaluation, exploration, ingest, refresh, serving, training
 from matinee.session import build_session
 from matinee.sources.tables import Tables
 from matinee.streaming import documents, ratings, service
@@ -43,9 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matinee", description="Movie recommendation analytics as Spark jobs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
 
-    def add(name: str, job: Callable, *options: str, settings=None, inputs: Callable = lambda tables: [tables]) -> None:
+    def add(name: str, job: Callable, *options: str, settings=None, reads_tables: bool = True) -> None:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.add_argument("--data", required=True, help="folder with the input tables")
+        command.add_argument("--data", required=True, help="folder with the input")
         command.add_argument("--out", required=True, help="folder to publish under")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -53,9 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(_flag(option), **OPTIONS[option])
         for setting in fields(settings) if settings else ():
             command.add_argument(_flag(setting.name), type=setting.type, default=getattr(settings, setting.name))
-        command.set_defaults(job=job, options=options, settings=settings, inputs=inputs)
+        command.set_defaults(job=job, options=options, settings=settings, reads_tables=reads_tables)
 
-    add("load-csv", ingest.load_delivery, inputs=lambda tables: [tables.spark, tables.folder])
+    add("load-csv", ingest.load_delivery, reads_tables=False)
     add("merge-ratings", ingest.merge_ratings)
     add("merge-catalogue", ingest.merge_catalogue)
     add("explore", exploration.explore, "strict")
@@ -73,9 +73,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("export-responses", serving.export_responses)
     add("write-prompts", serving.write_prompts, "template")
     add("write-explanations", serving.write_explanations, "template")
+    add("compose-pages", serving.compose_pages, "models", "n")
     add("compare-models", evaluation.compare_models, settings=EVALUATION)
     add("offline-experiment", evaluation.run_offline_experiment, "rank", "seed")
     add("measure-diversity", evaluation.measure_diversity, settings=EVALUATION)
+    add("build-dashboard", dashboard.build_dashboard, reads_tables=False)
     add("refresh", refresh.refresh)
 
     add("stream-ingest", ratings.ingest_ratings, "interval")
@@ -102,7 +104,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parameters["settings"] = type(arguments.settings)(*(given[field.name] for field in fields(arguments.settings)))
 
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
-    result = arguments.job(*arguments.inputs(Tables(spark, arguments.data)), folder=arguments.out, **parameters)
+    inputs = [Tables(spark, arguments.data)] if arguments.reads_tables else [spark, arguments.data]
+    result = arguments.job(*inputs, folder=arguments.out, **parameters)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from matinee.operators.retrieval import best_unrated
 from matinee.operators.svd import truncated_svd
 from matinee.operators.tasks import spread
 from matinee.session import concurrently
+from matinee.sources.literals import small_frame
 from matinee.sources.releases import Release, require_release
 from matinee.sources.scratch import materialise
 
@@ -86,8 +86,7 @@ class FactorModel:
     def fit(cls, train: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED) -> "FactorModel":
         """Decompose the ratings. Save or checkpoint the result if it is to be read more than once."""
         sigma, users, movies = truncated_svd(train, rank, seed=seed)
-        spectrum = {"factor": pa.array(range(1, len(sigma) + 1), pa.int32()), "sigma": pa.array(sigma, pa.float64())}
-        return cls(users, movies, train.sparkSession.createDataFrame(pa.table(spectrum)).coalesce(1))
+        return cls(users, movies, small_frame(train.sparkSession, "factor int, sigma double", enumerate(sigma, 1)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":

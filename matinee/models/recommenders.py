@@ -18,6 +18,7 @@ from matinee.operators.popularity import most_popular
 from matinee.operators.routing import LIST_LENGTH, require_list_length, user_routes
 from matinee.operators.tasks import spread
 from matinee.session import concurrently
+from matinee.sources.literals import small_frame
 from matinee.sources.scratch import materialise
 
 SEEDS_PER_USER = 10
@@ -88,7 +89,7 @@ def hybrid_sources(
 
     def collaborative_side() -> DataFrame:
         if factors is None:
-            return spark.createDataFrame([], list_schema("user_id")).limit(0)
+            return small_frame(spark, list_schema("user_id"))
         return factors.best_unrated(theirs, CANDIDATES_PER_SOURCE, users)
 
     (seeds, neighbours), predictions = concurrently(spark, content_side, collaborative_side)

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.kernels.arrays import to_lists, to_matrix
+from matinee.kernels.arrays import to_matrix
 from matinee.operators.kmeans import assign_to_centres, fit_kmeans
 from matinee.operators.taste import GenreScale, Tastes
+from matinee.sources.literals import small_frame
 from matinee.sources.releases import Release, latest_release
 
 N_SEGMENTS = 5
@@ -41,15 +41,10 @@ class SegmentModel:
         return cls(GenreScale(scaling["genre"], scaling["genre_mean"], scaling["genre_std"]), centres)
 
     def save(self, release: Release) -> None:
-        scaling = {
-            "genre": pa.array(self.scale.genres, pa.string()),
-            "genre_mean": np.array(self.scale.means),
-            "genre_std": np.array(self.scale.deviations),
-        }
-        centres = {"segment": np.arange(len(self.centres), dtype=np.int32), "centre": to_lists(self.centres)}
+        scaling = zip(self.scale.genres, self.scale.means, self.scale.deviations)
         release.write_all(
-            scaling=release.spark.createDataFrame(pa.table(scaling)).coalesce(1),
-            centres=release.spark.createDataFrame(pa.table(centres)).coalesce(1),
+            scaling=small_frame(release.spark, "genre string, genre_mean double, genre_std double", scaling),
+            centres=small_frame(release.spark, "segment int, centre array<double>", enumerate(self.centres)),
         )
 
     def assign(self, tastes: Tastes) -> DataFrame:

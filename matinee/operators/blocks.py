@@ -8,12 +8,11 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from matinee.functions.columns import best_first
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
+from matinee.sources.literals import arrow_table
 
 VISITORS_PER_LANE = 20_000
 
@@ -29,7 +28,7 @@ def search_blocks(
 
     A block with many visitors is copied into lanes that share them by `key`, so a popular block makes no large task.
     """
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    nothing = arrow_table(schema)
     lanes = visitors.groupBy("block").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_LANE}) AS n_lanes"))
     queued = lookup(visitors, lanes, "block").withColumn("lane", F.expr(f"pmod(xxhash64({key}), n_lanes)"))
     copies = lookup(members, lanes, "block").selectExpr(

@@ -4,7 +4,6 @@
 """
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +11,14 @@ from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.recommenders import Recommender, collaborative_lists
 from matinee.models.requests import search_results, similar_to_seed, with_seed_movie
-from matinee.operators.cards import SCORES, nest_responses
+from matinee.operators.cards import SCORES, as_cards, dress_cards, nest_responses
 from matinee.operators.display_log import CARD, distinct_cards
 from matinee.operators.documents import clean_catalogue
 from matinee.operators.explanations import PROMPT_TEMPLATE, build_prompts, explain_cards, generate_replies
 from matinee.operators.hybrid import CONTENT_WEIGHT
 from matinee.operators.interactions import PAIR
 from matinee.operators.routing import LIST_LENGTH, check_requests, rater_routes, require_list_length
-from matinee.sources.language_model import configured_writer
+from matinee.sources.language_model import Writer, configured_writer
 from matinee.sources.releases import Release, latest_release, new_release
 from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
@@ -112,18 +111,32 @@ def write_prompts(tables: Tables, folder: str, template: str = PROMPT_TEMPLATE)
 
 
 def write_explanations(
-    tables: Tables, folder: str, template: str = PROMPT_TEMPLATE, writer: Callable[[str], str] | None = None
+    tables: Tables, folder: str, template: str = PROMPT_TEMPLATE, writer: Writer | None = None
 ) -> Release:
     """Publish `explanations`: each prompt's raw reply, which is null if the call failed, and the sentence to show.
 
     `writer` defaults to the one that the session's settings name.
     """
     writer = writer or configured_writer(tables.spark)
-    replied = generate_replies(_prompts(tables, template), writer, getattr(writer, "calls_per_task", 1))
+    replied = generate_replies(_prompts(tables, template), writer, writer.calls_per_task)
     explained = explain_cards(replied, tables["movies"])
     release = new_release(tables.spark, folder)
     release.write("explanations", explained.select(*CARD, "reply_text", "origin", "explanation"))
-    return release.publish(template=template, writer=getattr(writer, "name", "custom"))
+    return release.publish(template=template, writer=writer.name)
+
+
+def compose_pages(
+    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, writer: Writer | None = None
+) -> Release:
+    """Publish the audience's recommendations as finished `cards`, with poster id, display score and explanation."""
+    writer, movies = writer or configured_writer(tables.spark), tables["movies"]
+    cards = materialise(as_cards(load_recommender(tables, models).recommend(tables["audience"], n)))
+    replies = generate_replies(build_prompts(cards, tables["ratings"], movies), writer, writer.calls_per_task)
+    explained = explain_cards(cards.join(replies.select(*CARD, "reply_text"), CARD, "left"), movies)
+    shown = "user_id", "slot", "model_used", "movie_id", "title", "tmdb_id", "display_score", "origin", "explanation"
+    release = new_release(tables.spark, folder)
+    release.write("cards", dress_cards(explained, movies, tables["movie_links"]).select(*shown))
+    return release.publish(n=n, writer=writer.name)
 
 
 def _prompts(tables: Tables, template: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.models.recommenders import seeded_lists
 from matinee.operators import search
 from matinee.operators.documents import clean_catalogue
+from matinee.operators.neighbours import SEED
 from matinee.plans.serving import CONTENT, answer_searches, answer_title_requests
-from matinee.queries.content import CATALOGUE_NEIGHBOURS_SQL, CLEAN_CATALOGUE_SQL
-from matinee.queries.runs import run_job, serve
+from matinee.queries.content import CATALOGUE_NEIGHBOURS_SQL, CLEAN_CATALOGUE_SQL, SIMILAR_MOVIES_SQL
+from matinee.queries.runs import run_job, saved_content_model, serve
+from matinee.session import concurrently
+from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
 
 # Reads a column named `text`.
@@ -79,5 +83,21 @@ JOIN (SELECT * FROM ({CATALOGUE_NEIGHBOURS_SQL}) WHERE rank <= 100) USING (seed_
 WHERE endpoint = 'movie' AND coalesce(n, 10) <= 100 AND rank <= coalesce(n, 10)"""
 
 
+def recommend_by_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every typed title, the ten movies most like its best substring match, which also serves unfinished words."""
+    content, matches = concurrently(
+        spark, lambda: saved_content_model(Tables(spark, data_dir)), lambda: title_resolve_substring(spark, data_dir)
+    )
+    seeds = materialise(matches.selectExpr("query_text", f"movie_id AS {SEED}"))
+    neighbours = seeded_lists(seeds, content).join(content.movies, "movie_id")
+    return neighbours.select("query_text", "rank", SEED, "movie_id", "title", "genres", "similarity")
+
+
+RECOMMEND_BY_SUBSTRING_SQL = f"""
+SELECT query_text, rank, seed_movie_id, movie_id, title, genres, similarity
+FROM (SELECT query_text, movie_id AS seed_movie_id FROM ({TITLE_RESOLVE_SUBSTRING_SQL}))
+JOIN ({SIMILAR_MOVIES_SQL}) USING (seed_movie_id) JOIN movies USING (movie_id)"""
+
+
 def _typed_titles(tables: Tables) -> DataFrame:
     return tables["api_requests"].where("endpoint = 'movie' AND query_text != ''").select("query_text").distinct()

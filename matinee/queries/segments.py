@@ -11,6 +11,7 @@ from matinee.operators.taste import Tastes
 from matinee.plans.training import train_segment_model
 from matinee.queries.runs import run_job
 from matinee.session import concurrently
+from matinee.sources.literals import small_frame
 from matinee.sources.scratch import materialise, scratch_folder
 from matinee.sources.tables import Tables
 
@@ -56,7 +57,7 @@ def segment_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     tastes = _tastes(spark, data_dir)
     n_users = tastes.rated.count()
     curve = [(k, n_users, fit.inertia) for k, fit in fit_kmeans(tastes.points, ELBOW_RANGE).items()]
-    return spark.createDataFrame(curve, "n_segments int, n_users bigint, inertia double")
+    return small_frame(spark, "n_segments int, n_users bigint, inertia double", curve)
 
 
 def describe_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,10 @@
 
 import json
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileState(NamedTuple):
-    path: str
-    size: int
-    modified: int
-
-
 class Files:
     """Hadoop's file system API, with the session's credentials and settings."""
 
@@ -31,11 +24,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def state(self, path: str) -> FileState:
+    def fingerprint(self, path: str) -> str:
         """Total size and modification time of a file or folder, to tell later whether it has changed."""
         system, location = self._resolve(path)
         size = system.getContentSummary(location).getLength()
-        return FileState(path, size, system.getFileStatus(location).getModificationTime())
+        return f"{size} bytes, modified at {system.getFileStatus(location).getModificationTime()}"
 
     def read_json(self, path: str) -> dict:
         system, location = self._resolve(path)

@@ -1,10 +1,11 @@
-"""Writers of explanations: callables from a prompt to a reply, which raise when they fail."""
+"""Who writes the explanations."""
 
 import json
 import os
 import re
 import urllib.request
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,15 @@ MODEL_SETTING = "spark.matinee.chat.model"
 KEY_VARIABLE_SETTING = "spark.matinee.chat.keyVariable"
 
 
+class Writer(Protocol):
+    """Turns a prompt into a reply, or raises. A task keeps up to `calls_per_task` calls under way at once."""
+
+    name: str
+    calls_per_task: int
+
+    def __call__(self, prompt: str) -> str: ...
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A hosted model behind a chat-completions URL.
@@ -51,7 +61,7 @@ class DryRunWriter:
         return f"Its {flavour} should sit well beside the movies you already love."
 
 
-def configured_writer(spark: SparkSession) -> ChatEndpoint | DryRunWriter:
+def configured_writer(spark: SparkSession) -> Writer:
     """The endpoint that the session's settings name, or the dry run if they name none."""
     url = spark.conf.get(URL_SETTING, None)
     if url is None:

@@ -1,8 +1,13 @@
 """The input tables and their declared schemas."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.files import Files, FileState
+from matinee.sources.files import Files
+
+# A backlog is worked off in micro-batches of this size, not all at once.
+BATCH_BYTES_PER_CORE = 64 << 20
 
 # `ts` is UTC epoch seconds; timestamp_ntz columns hold UTC.
 SCHEMAS = {
@@ -52,20 +57,23 @@ class Tables:
         """The same tables with some of them replaced."""
         return Tables(self.spark, self.folder, **{**self._stand_ins, **stand_ins})
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream: the files that it holds now, then those that are added to it."""
         if name in self._stand_ins:
             return self._stand_ins[name]
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         # The file source refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def states(self, *names: str) -> list[FileState]:
-        """What is stored for those of the named tables that exist."""
+    def fingerprint(self, *names: str) -> dict[str, str]:
+        """Something that differs once one of the named tables may have changed, as a stand-in always may."""
         files = Files(self.spark)
-        return [files.state(self._path(name)) for name in names if files.exists(self._path(name))]
+        return {
+            self._path(name): uuid.uuid4().hex if name in self._stand_ins else files.fingerprint(self._path(name))
+            for name in names
+            if name in self
+        }
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

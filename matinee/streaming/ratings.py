@@ -63,7 +63,8 @@ def track_popularity(tables: Tables, folder: str, interval: str | None = None) -
         live.upsert("newer_ratings", ratings.limit(0).selectExpr(*PAIR, "rating", "ts", "0L AS event_id"), PAIR)
         publish(movie_totals(ratings), live)
 
-    def update(events: DataFrame, live: LiveTables) -> None:
+    def update(batch: DataFrame, live: LiveTables) -> None:
+        events = newest_per_pair(batch)
         known = stack([ratings, live.read("newer_ratings")]).join(events, PAIR, "left_semi")
         before = materialise(newest_per_pair(known))
         after = materialise(newest_per_pair(stack([before, events])))
@@ -95,7 +96,7 @@ def track_route_changes(tables: Tables, folder: str, interval: str | None = None
         # A semi-join first, so that a small batch is looked up in the ratings and they are not shuffled.
         rated_before = ratings.join(pairs, PAIR, "left_semi")
         added = pairs.join(rated_before, PAIR, "left_anti").groupBy("user_id").agg(F.count("*").alias("n_added"))
-        stored = live.read("counts").join(pairs, "user_id", "left_semi")
+        stored = live.read("counts").join(pairs.select("user_id").distinct(), "user_id", "left_semi")
         counts = materialise(
             added.join(stored, "user_id", "left").selectExpr(
                 "user_id", "coalesce(n_before, 0) AS n_before", "coalesce(n_after, 0) + n_added AS n_after"
