@@ -26,10 +26,18 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix."""
-    values = np.asarray(pc.list_flatten(lists))
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists, or of vectors from `pack`, as a matrix."""
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        values = np.frombuffer(b"".join(vectors.to_pylist()))
+    else:
+        values = np.asarray(pc.list_flatten(vectors))
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of doubles as a binary column."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
 
 
 def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArray:

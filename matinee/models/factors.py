@@ -20,13 +20,12 @@ from matinee.operators.interactions import (
     train_test_split,
     user_means,
 )
-from matinee.operators.products import tiled, weighted_sums
+from matinee.operators.products import tiled, unpacked, weighted_sums
 from matinee.operators.retrieval import best_unrated
 from matinee.operators.svd import truncated_svd
 from matinee.operators.tasks import spread
-from matinee.session import concurrently
 from matinee.sources.literals import small_frame
-from matinee.sources.releases import Release, require_release
+from matinee.sources.releases import Release, require_release, scratch_release
 from matinee.sources.scratch import materialise
 
 RANK = 100
@@ -84,7 +83,7 @@ class FactorModel:
 
     @classmethod
     def fit(cls, train: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED) -> "FactorModel":
-        """Decompose the ratings. Save or checkpoint the result if it is to be read more than once."""
+        """Decompose the ratings. The vectors are computed when the model is saved, which should come next."""
         sigma, users, movies = truncated_svd(train, rank, seed=seed)
         return cls(users, movies, small_frame(train.sparkSession, "factor int, sigma double", enumerate(sigma, 1)))
 
@@ -97,15 +96,13 @@ class FactorModel:
         return cls(release.read("user_factors"), release.read("movie_factors"), release.read("spectrum"))
 
     def save(self, release: Release) -> "FactorModel":
-        """Write the model's tables and return the model as stored."""
+        """Write the model's tables and return the model as stored, so that Spark knows their true size in joins."""
         release.write_all(user_factors=self.users, movie_factors=self.movies, spectrum=self.spectrum)
         return self._read(release)
 
-    def checkpointed(self) -> "FactorModel":
-        """The model with its vectors computed once, for use within one job."""
-        spark = self.users.sparkSession
-        users, movies = concurrently(spark, lambda: materialise(self.users), lambda: materialise(self.movies))
-        return FactorModel(users, movies, self.spectrum)
+    def stored(self) -> "FactorModel":
+        """The model saved in the shared scratch folder, for use within one job."""
+        return self.save(scratch_release(self.users.sparkSession, "factors"))
 
     def reconstruct(self, pairs: DataFrame) -> DataFrame:
         """The (user_id, movie_id) pairs that the model knows, with the user's mean plus their cell, unclipped."""
@@ -131,9 +128,9 @@ class FactorModel:
         usable = materialise(ratings.join(self.users, "user_id", "left_anti").join(self.movies, "movie_id", "left_semi"))
         means = user_means(usable).where(f"n_ratings >= {min_ratings}")
         cells = mean_centre(usable, means).selectExpr(*PAIR, "centred AS value")
-        vectors = weighted_sums(tiled(cells), self.movies, "movie_id", "user_id")
+        vectors = unpacked(weighted_sums(tiled(cells), self.movies, "movie_id", "user_id"), "user_id")
         users = means.withColumnRenamed("n_ratings", "n_train").join(vectors, "user_id")
-        return FactorModel(materialise(users), self.movies, self.spectrum)
+        return FactorModel(scratch_release(ratings.sparkSession, "fold-in").write("users", users), self.movies, self.spectrum)
 
     def cumulative_spectrum(self) -> DataFrame:
         """`spectrum` with the share of the summed singular values that the factors up to each one make up."""

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
-from matinee.kernels.arrays import to_lists, to_matrix, unnest
+from matinee.kernels.arrays import pack, to_lists, to_matrix, unnest
 from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR, USER_MEAN, mean_centre, user_means
-from matinee.operators.products import tiled, weighted_sums
-from matinee.operators.tasks import sum_over_batches, task_count
+from matinee.operators.products import tiled, unpacked, weighted_sums
+from matinee.operators.tasks import spread, sum_over_batches, task_count
 from matinee.sources.scratch import materialise
 
 MAX_BROADCAST_CELLS = 1 << 24
 RATINGS_PER_TASK = (10_000, 20_000_000)
+PACKED_BLOCK = "movie_id bigint, factors binary"
 
 
 class BroadcastSpace:
@@ -44,8 +45,8 @@ class BroadcastSpace:
         """A random block that leans towards the most rated movies; for a tiny catalogue, the whole space at once."""
         if len(self.ids) <= 4 * width:
             return np.eye(len(self.ids))
-        spread = np.sqrt(self.counts / self.counts.sum()) / 4
-        block = np.random.default_rng(seed).standard_normal((len(self.ids), width)) * spread[:, None]
+        noise = np.sqrt(self.counts / self.counts.sum()) / 4
+        block = np.random.default_rng(seed).standard_normal((len(self.ids), width)) * noise[:, None]
         block[np.argsort(-self.counts, kind="stable")[:width], np.arange(width)] += 1
         return block
 
@@ -95,10 +96,11 @@ class BroadcastSpace:
 
 
 class TableBlock:
-    """A block as a checkpointed (movie_id, factors) table."""
+    """A block as a checkpointed (movie_id, packed factors) table."""
 
     def __init__(self, vectors: DataFrame, width: int):
-        self.vectors, self.width = materialise(vectors), width
+        # Spark's size estimate does not know how wide the vectors are, and would have them broadcast.
+        self.vectors, self.width = materialise(vectors).hint("merge"), width
 
 
 class PartitionedSpace:
@@ -110,8 +112,14 @@ class PartitionedSpace:
         self.tiles = tiled(mean_centre(ratings, self.users).selectExpr(*PAIR, "centred AS value"))
 
     def start(self, width: int, seed: int) -> TableBlock:
-        draws = f"transform(sequence(1, {width}), i -> sqrt(n_train) * xxhash64({seed}, movie_id, i) / pow(2, 63))"
-        return TableBlock(self.movies.selectExpr("movie_id", f"{draws} AS factors"), width)
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = np.asarray(batch["movie_id"]).astype(np.uint64)
+                block = np.array([np.random.default_rng([seed, movie_id]).standard_normal(width) for movie_id in ids])
+                block *= np.sqrt(np.asarray(batch["n_train"]))[:, None]
+                yield pa.record_batch({"movie_id": batch["movie_id"], "factors": pack(block)})
+
+        return TableBlock(spread(self.movies, "movie_id").mapInArrow(draw, PACKED_BLOCK), width)
 
     def gram_product(self, block: TableBlock) -> TableBlock:
         return TableBlock(weighted_sums(self.tiles, self._product(block), "user_id", "movie_id"), block.width)
@@ -128,17 +136,14 @@ class PartitionedSpace:
     def combine(self, blocks: Sequence[TableBlock], weights: np.ndarray) -> TableBlock:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                factors = to_lists(to_matrix(batch["factors"]) @ weights)
+                factors = pack(to_matrix(batch["factors"]) @ weights)
                 yield pa.record_batch({"movie_id": batch["movie_id"], "factors": factors})
 
-        vectors = _side_by_side(blocks).mapInArrow(multiply, "movie_id bigint, factors array<double>")
-        return TableBlock(vectors, weights.shape[1])
+        return TableBlock(_side_by_side(blocks).mapInArrow(multiply, PACKED_BLOCK), weights.shape[1])
 
     def vectors(self, block: TableBlock) -> tuple[DataFrame, DataFrame]:
-        movies = self.movies.join(block.vectors, "movie_id")
-        if not block.width:
-            return self.users.withColumn("factors", F.array().cast("array<double>")), movies
-        return self.users.join(self._product(block), "user_id"), movies
+        users = self.users.join(unpacked(self._product(block), "user_id"), "user_id")
+        return users, self.movies.join(unpacked(block.vectors, "movie_id"), "movie_id")
 
     def _product(self, block: TableBlock) -> DataFrame:
         return weighted_sums(self.tiles, block.vectors, "movie_id", "user_id")

@@ -1,18 +1,20 @@
-"""Products of a sparse user-movie matrix with tables of vectors, when neither side is small."""
+"""Products of a sparse user-movie matrix with tables of vectors, when neither side is small.
+
+Between Arrow steps a vector is *packed* into a binary value, which Spark moves as a whole and not entry by entry.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matinee.kernels.arrays import to_lists, to_matrix
+from matinee.kernels.arrays import pack, to_lists, to_matrix
 from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR
 from matinee.operators.ranking import with_position
 
-CELLS_PER_TILE = 250_000
+CELLS_PER_TILE = 100_000
 
 
 def tiled(cells: DataFrame) -> DataFrame:
@@ -22,23 +24,47 @@ def tiled(cells: DataFrame) -> DataFrame:
 
 
 def weighted_sums(tiles: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
-    """(target, factors): for each id of the `target` side, the sum of value times vector over its cells.
+    """(target, packed factors): for each id of the `target` side, the sum of value times vector over its cells.
 
     `vectors` holds (source, factors) for every id of the other side. A vector is shuffled once per tile that needs
     it, not once per cell, and each tile sends back one partial sum per target.
     """
+    schema = f"{target} bigint, factors binary"
 
     def multiply(cells: pa.Table, needed: pa.Table) -> pa.Table:
-        needed = needed.sort_by(source)
-        targets, rows = np.unique(np.asarray(cells[target]), return_inverse=True)
-        columns = np.searchsorted(np.asarray(needed[source]), np.asarray(cells[source]))
-        matrix = SparseRows.from_entries(rows, columns, np.asarray(cells["value"]), len(targets))
-        return pa.table({target: targets, "factors": to_lists(matrix.times(to_matrix(needed["factors"])))})
+        ids = np.asarray(needed[source])
+        order = np.argsort(ids)
+        columns = order[np.searchsorted(ids[order], np.asarray(cells[source]))]
+        sums = _sums_by_key(np.asarray(cells[target]), columns, np.asarray(cells["value"]), to_matrix(needed["factors"]))
+        return pa.table(sums, [target, "factors"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last id of a batch may go on in the next, so its sum is held back.
+        held_back = []
+        for batch in batches:
+            rows = pa.concat_batches([*held_back, batch.cast(held_back[0].schema) if held_back else batch])
+            sums = _sums_by_key(np.asarray(rows[target]), np.arange(len(rows)), np.ones(len(rows)), to_matrix(rows["factors"]))
+            totals = pa.record_batch(sums, [target, "factors"])
+            held_back = [totals.slice(len(totals) - 1)]
+            yield totals.slice(0, len(totals) - 1)
+        yield from held_back
 
     needs = tiles.selectExpr("tile AS for_tile", f"{source} AS {source}").distinct()
-    deliveries = needs.join(vectors.select(source, "factors"), source)
-    partial_sums = tiles.groupBy("tile").cogroup(deliveries.groupBy("for_tile")).applyInArrow(
-        multiply, f"{target} bigint, factors array<double>"
-    )
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("factors"))))
-    return partial_sums.groupBy(target).agg(total.alias("factors"))
+    deliveries = needs.join(vectors.select(source, "factors").hint("merge"), source)
+    partial_sums = tiles.groupBy("tile").cogroup(deliveries.groupBy("for_tile")).applyInArrow(multiply, schema)
+    return partial_sums.repartition(target).sortWithinPartitions(target).mapInArrow(add_up, schema)
+
+
+def unpacked(vectors: DataFrame, key: str) -> DataFrame:
+    """(key, packed factors) as (key, array of factors)."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({key: batch[key], "factors": to_lists(to_matrix(batch["factors"]))})
+
+    return vectors.mapInArrow(unpack, f"{key} bigint, factors array<double>").hint("merge")
+
+
+def _sums_by_key(keys: np.ndarray, columns: np.ndarray, values: np.ndarray, vectors: np.ndarray) -> list:
+    distinct, rows = np.unique(keys, return_inverse=True)
+    return [distinct, pack(SparseRows.from_entries(rows, columns, values, len(distinct)).times(vectors))]

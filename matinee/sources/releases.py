@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from matinee.session import concurrently
 from matinee.sources.files import Files
+from matinee.sources.scratch import scratch_folder
 
 MANIFEST = "_MANIFEST.json"
 RELEASE_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
@@ -83,6 +84,11 @@ def new_release(spark: SparkSession, root: str) -> Release:
     return Release(spark, f"{root}/v{number:010d}-{uuid.uuid4().hex[:8]}")
 
 
+def scratch_release(spark: SparkSession, label: str) -> Release:
+    """A place in the shared folder for tables that one job needs and nobody else will read."""
+    return Release(spark, scratch_folder(spark, label))
+
+
 def open_release(spark: SparkSession, folder: str) -> Release | None:
     """The release in a run's folder, or None if that run did not finish."""
     files, manifest = Files(spark), f"{folder}/{MANIFEST}"
