@@ -19,7 +19,7 @@ from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR, USER_MEAN, mean_centre, user_means
 from matinee.operators.products import tiled, unpacked, weighted_sums
 from matinee.operators.tasks import spread, sum_over_batches, task_count
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import checkpoint, materialise
 
 MAX_BROADCAST_CELLS = 1 << 24
 RATINGS_PER_TASK = (10_000, 20_000_000)
@@ -34,7 +34,7 @@ class BroadcastSpace:
         movies = movies.sort_by("movie_id")
         self.ids, self.counts = np.asarray(movies["movie_id"]), np.asarray(movies["n_train"])
         self.n_tasks = task_count(self.spark, int(self.counts.sum()), *RATINGS_PER_TASK)
-        self.rows = materialise(
+        self.rows = checkpoint(
             ratings.repartition(self.n_tasks, "user_id")
             .groupBy("user_id")
             .agg(*exprs("count(*) AS n_train", USER_MEAN, "collect_list(struct(movie_id, rating)) AS cells"))
@@ -99,8 +99,7 @@ class TableBlock:
     """A block as a checkpointed (movie_id, packed factors) table."""
 
     def __init__(self, vectors: DataFrame, width: int):
-        # Spark's size estimate does not know how wide the vectors are, and would have them broadcast.
-        self.vectors, self.width = materialise(vectors).hint("merge"), width
+        self.vectors, self.width = checkpoint(vectors), width
 
 
 class PartitionedSpace:

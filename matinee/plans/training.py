@@ -100,8 +100,9 @@ def train_segment_model(tables: Tables, folder: str, n_segments: int = N_SEGMENT
 
 def score_popularity(tables: Tables, folder: str, prior_quantile: float = PRIOR_QUANTILE) -> Release:
     """Publish the `popularity` ranking as CSV, best first."""
+    ranking = popularity_ranking(tables["ratings"], tables["movies"], prior_quantile)
     release = new_release(tables.spark, folder)
-    release.write("popularity", popularity_ranking(tables["ratings"], tables["movies"], prior_quantile), "csv")
+    release.write("popularity", ranking.orderBy("rank"), "csv")
     return release.publish(prior_quantile=prior_quantile)
 
 

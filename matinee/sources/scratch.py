@@ -9,11 +9,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, for a result that is read several times or built up in a loop."""
+    """Compute a frame once and cut its lineage by writing it as a table.
+
+    Spark then plans with the table's true size. A small result is broadcast into a scan of the ratings, which saves
+    shuffling them, and one that has grown, as by `explode`, is not mistaken for small.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialise`, for a large step of a loop: Spark can clean it up later, and it is never broadcast."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    return frame.checkpoint().hint("merge")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
