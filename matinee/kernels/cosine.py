@@ -42,9 +42,8 @@ class CosineBlock:
         columns = best_columns(scores, n)
         best = np.take_along_axis(scores, columns, axis=1)
         found = best >= np.asarray(seeds["threshold"])[:, None]
-        return pa.table(
-            {"seed_movie_id": seed_ids, "movie_ids": to_lists(self.ids[columns], found), "scores": to_lists(best, found)}
-        )
+        lists = {"movie_ids": to_lists(self.ids[columns], found), "scores": to_lists(best, found)}
+        return pa.table({"seed_movie_id": seed_ids, **lists})
 
     def _similarities(self, seeds: pa.RecordBatch | pa.Table) -> np.ndarray:
         vectors = SparseRows(*unnest(seeds["term_ids"]), unnest(seeds["weights"])[1])

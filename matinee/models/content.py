@@ -27,7 +27,7 @@ class ContentModel:
 
     @classmethod
     def fit_into(cls, release: Release, documents: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "ContentModel":
-        """Fit checkpointed `movie_documents`, writing each of the model's tables to the release as it is ready."""
+        """Fit stored `movie_documents`, writing each of the model's tables to the release as it is ready."""
         tokenised = tokenise(spread(documents.select("movie_id", "title", "genres", "document"), "movie_id"))
         vocabulary = release.write("vocabulary", fit_vocabulary(tokenised, vocabulary_size))
         return cls(release.write("movies", tfidf_vectors(tokenised, vocabulary)), vocabulary)

@@ -125,18 +125,20 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame, min_ratings: int = 5) -> "FactorModel":
         """A model of the raters that this one does not know, made by projecting their rows onto its movie vectors."""
-        usable = materialise(ratings.join(self.users, "user_id", "left_anti").join(self.movies, "movie_id", "left_semi"))
+        newcomers = ratings.join(self.users, "user_id", "left_anti")
+        usable = materialise(newcomers.join(self.movies, "movie_id", "left_semi"))
         means = user_means(usable).where(f"n_ratings >= {min_ratings}")
         cells = mean_centre(usable, means).selectExpr(*PAIR, "centred AS value")
         vectors = unpacked(weighted_sums(tiled(cells), self.movies, "movie_id", "user_id"), "user_id")
         users = means.withColumnRenamed("n_ratings", "n_train").join(vectors, "user_id")
-        return FactorModel(scratch_release(ratings.sparkSession, "fold-in").write("users", users), self.movies, self.spectrum)
+        return FactorModel(materialise(users), self.movies, self.spectrum)
 
     def cumulative_spectrum(self) -> DataFrame:
         """`spectrum` with the share of the summed singular values that the factors up to each one make up."""
         so_far = Window.orderBy("factor").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.spectrum.withColumn("cumulative_share", F.sum("sigma").over(so_far) / F.sum("sigma").over(everything))
+        share = F.sum("sigma").over(so_far) / F.sum("sigma").over(everything)
+        return self.spectrum.withColumn("cumulative_share", share)
 
     def _with_cells(self, pairs: DataFrame, ranks: Sequence[int | None]) -> DataFrame:
         users = self.users.selectExpr("user_id", "user_mean", "factors AS user_factors")

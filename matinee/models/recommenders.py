@@ -47,20 +47,18 @@ def seeded_lists(seeds: DataFrame, content: ContentModel, n: int = LIST_LENGTH)
 
 
 def with_popular_list(users: DataFrame, ratings: DataFrame, movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Add (rank, movie_id, weighted_score) for the `n` most popular movies, the same for everybody."""
+    """Add (model_used, rank, movie_id, weighted_score) for the `n` most popular movies, the same for everybody."""
     popular = most_popular(ratings, movies, n).selectExpr("collect_list(struct(rank, movie_id, weighted_score)) AS top")
-    return with_totals(users, popular).selectExpr(*users.columns, "inline(top)")
+    return with_totals(users, popular).selectExpr(*users.columns, "'popularity' AS model_used", "inline(top)")
 
 
-def cold_start_lists(seeds: DataFrame, content: ContentModel, ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+def cold_start_lists(
+    seeds: DataFrame, content: ContentModel, ratings: DataFrame, movies: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
     """The neighbours of each user's one seed; the popular list if the content model does not know the seed."""
     stranded = seeds.join(content.movies.selectExpr(f"movie_id AS {SEED}"), SEED, "left_anti")
-    return stack(
-        [
-            seeded_lists(seeds, content, n).withColumn("model_used", F.lit("content")),
-            with_popular_list(stranded, ratings, movies, n).withColumn("model_used", F.lit("popularity")),
-        ]
-    )
+    seeded = seeded_lists(seeds, content, n).withColumn("model_used", F.lit("content"))
+    return stack([seeded, with_popular_list(stranded, ratings, movies, n)])
 
 
 def collaborative_lists(
@@ -145,8 +143,8 @@ class Recommender:
                 ]
             )
         )
-        unserved = routes.join(personal.where("rank = 1"), "user_id", "left_anti")
-        popular = with_popular_list(unserved.selectExpr("user_id", "'popularity' AS model_used"), self.ratings, self.movies, n)
+        unserved = routes.join(personal.where("rank = 1"), "user_id", "left_anti").select("user_id")
+        popular = with_popular_list(unserved, self.ratings, self.movies, n)
         scores = "weighted_score", "content_score", "cf_score", "hybrid_score"
         return (
             stack([personal, popular])

@@ -55,5 +55,8 @@ class SegmentModel:
         """(user_id, has_profile, segment, sq_distance) for the given users; segment -1 without a profile."""
         theirs = Tastes(tastes.rated.join(users, "user_id", "left_semi"), tastes.scale)
         return users.join(self.assign(theirs), "user_id", "left").selectExpr(
-            "user_id", "segment IS NOT NULL AS has_profile", f"coalesce(segment, {NO_SEGMENT}) AS segment", "sq_distance"
+            "user_id",
+            "segment IS NOT NULL AS has_profile",
+            f"coalesce(segment, {NO_SEGMENT}) AS segment",
+            "sq_distance",
         )

@@ -29,6 +29,10 @@ def search_blocks(
     A block with many visitors is copied into lanes that share them by `key`, so a popular block makes no large task.
     """
     nothing = arrow_table(schema)
+
+    def meet(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return search(guests, hosts) if len(guests) and len(hosts) else nothing
+
     lanes = visitors.groupBy("block").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_LANE}) AS n_lanes"))
     queued = lookup(visitors, lanes, "block").withColumn("lane", F.expr(f"pmod(xxhash64({key}), n_lanes)"))
     copies = lookup(members, lanes, "block").selectExpr(
@@ -37,7 +41,7 @@ def search_blocks(
         *(f"{name} AS {name}" for name in members.drop("block").columns),
     )
     meetings = queued.groupBy("block", "lane").cogroup(copies.groupBy("member_block", "member_lane"))
-    return meetings.applyInArrow(lambda left, right: search(left, right) if len(left) and len(right) else nothing, schema)
+    return meetings.applyInArrow(meet, schema)
 
 
 def merge_lists(lists: DataFrame, key: str, n: int) -> DataFrame:

@@ -73,7 +73,7 @@ class BroadcastSpace:
         return sum(block @ part for block, part in zip(blocks, np.split(weights, edges)))
 
     def vectors(self, block: np.ndarray) -> tuple[DataFrame, DataFrame]:
-        """A times the block as (user_id, n_train, user_mean, factors), and the block as (movie_id, n_train, factors)."""
+        """A times the block, as (user_id, n_train, user_mean, factors); the block, as (movie_id, n_train, factors)."""
         shared = self.spark.sparkContext.broadcast((self.ids, self.counts, block))
 
         def of_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

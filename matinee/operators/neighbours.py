@@ -60,7 +60,8 @@ def exact_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFram
             yield from block.nearest(batch, n).to_batches()
 
     n_tasks = task_count(seeds.sparkSession, n_movies * n_movies, *PAIRS_PER_TASK)
-    return seeds.selectExpr("*", "0D AS threshold").repartition(n_tasks, "movie_id").mapInArrow(search, list_schema(SEED))
+    shares = seeds.selectExpr("*", "0D AS threshold").repartition(n_tasks, "movie_id")
+    return shares.mapInArrow(search, list_schema(SEED))
 
 
 def approximate_neighbours(catalogue: DataFrame, n: int, recall: float = TARGET_RECALL) -> DataFrame:
@@ -154,7 +155,8 @@ def _partitioned_neighbours(seeds: DataFrame, candidates: DataFrame, n: int) ->
 
 
 def _reaches(vectors: DataFrame) -> DataFrame:
-    cells = vectors.selectExpr("* EXCEPT (term_ids, weights)", "inline(arrays_zip(term_ids, weights)) AS (term_id, weight)")
+    unpacked = "inline(arrays_zip(term_ids, weights)) AS (term_id, weight)"
+    cells = vectors.selectExpr("* EXCEPT (term_ids, weights)", unpacked)
     so_far = Window.partitionBy("movie_id").orderBy("term_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return cells.withColumn("reach", F.sqrt(F.expr("sum(weight * weight)").over(so_far))).drop("weight")
 

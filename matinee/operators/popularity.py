@@ -70,7 +70,8 @@ def most_popular_unrated(users: DataFrame, ratings: DataFrame, ranking: DataFram
     size = max(n, MIN_PAGE_SIZE)
     places = ranking.selectExpr("movie_id", "rank - 1 AS place", "title", "genres", "weighted_score")
     rated = ratings.join(users, "user_id", "left_semi").join(places, "movie_id")
-    touched = rated.selectExpr("user_id", f"stack(2, place div {size}, place, place div {size} + 1, NULL) AS (page, place)")
+    own_and_next_page = f"stack(2, place div {size}, place, place div {size} + 1, NULL) AS (page, place)"
+    touched = rated.selectExpr("user_id", own_and_next_page)
     pages = (
         touched.unionByName(users.selectExpr("user_id", "0L AS page"), allowMissingColumns=True)
         .groupBy("user_id", "page")

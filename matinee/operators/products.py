@@ -35,7 +35,8 @@ def weighted_sums(tiles: DataFrame, vectors: DataFrame, source: str, target: str
         ids = np.asarray(needed[source])
         order = np.argsort(ids)
         columns = order[np.searchsorted(ids[order], np.asarray(cells[source]))]
-        sums = _sums_by_key(np.asarray(cells[target]), columns, np.asarray(cells["value"]), to_matrix(needed["factors"]))
+        targets, values = np.asarray(cells[target]), np.asarray(cells["value"])
+        sums = _sums_by_key(targets, columns, values, to_matrix(needed["factors"]))
         return pa.table(sums, [target, "factors"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +44,8 @@ def weighted_sums(tiles: DataFrame, vectors: DataFrame, source: str, target: str
         held_back = []
         for batch in batches:
             rows = pa.concat_batches([*held_back, batch.cast(held_back[0].schema) if held_back else batch])
-            sums = _sums_by_key(np.asarray(rows[target]), np.arange(len(rows)), np.ones(len(rows)), to_matrix(rows["factors"]))
+            parts = to_matrix(rows["factors"])
+            sums = _sums_by_key(np.asarray(rows[target]), np.arange(len(rows)), np.ones(len(rows)), parts)
             totals = pa.record_batch(sums, [target, "factors"])
             held_back = [totals.slice(len(totals) - 1)]
             yield totals.slice(0, len(totals) - 1)

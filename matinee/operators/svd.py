@@ -33,7 +33,9 @@ class Decomposition(NamedTuple):
     movies: DataFrame
 
 
-def truncated_svd(ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED) -> Decomposition:
+def truncated_svd(
+    ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
+) -> Decomposition:
     """Decompose the centred ratings. There are fewer than `rank` factors only if A's own rank is lower.
 
     It stops once every factor v with eigenvalue e has |A'Av - ev| within `tolerance` times e.

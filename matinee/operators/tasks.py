@@ -20,7 +20,7 @@ def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_tas
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scanned or checkpointed frame, ahead of work that is heavy for its size.
+    """Give every core a share of a stored table, ahead of work that is heavy for its size.
 
     Ranges of the keys keep a small group together and split a hot one. A frame that has enough partitions already,
     as any large one does, is not shuffled.

@@ -101,8 +101,10 @@ def _genre_scale(rated: DataFrame) -> GenreScale:
     per_genre = rated.selectExpr("explode(genres) AS (genre, taste)").groupBy("genre").agg(
         *exprs("avg(taste.mean_rating) AS mean", "var_pop(taste.mean_rating) * count(*) AS squares")
     )
-    figures = with_totals(per_genre, rated.selectExpr("count(*) AS n_users"))
-    rows = figures.selectExpr("genre", "mean", "sqrt(squares / n_users) AS deviation").orderBy("genre").take(MAX_GENRES + 1)
+    figures = with_totals(per_genre, rated.selectExpr("count(*) AS n_users")).selectExpr(
+        "genre", "mean", "sqrt(squares / n_users) AS deviation"
+    )
+    rows = figures.orderBy("genre").take(MAX_GENRES + 1)
     if len(rows) > MAX_GENRES:
         raise ValueError(f"The rated movies have over {MAX_GENRES} genres. Does the genres column hold free text?")
     deviations = [row.deviation if row.deviation >= NOISE else 0.0 for row in rows]

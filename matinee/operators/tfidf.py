@@ -61,4 +61,4 @@ def term_weights(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
     cells = vectors.selectExpr(
         "movie_id", "inline(arrays_zip(term_ids, term_counts, weights)) AS (term_id, term_count, weight)"
     )
-    return cells.join(vocabulary.select("term_id", "term"), "term_id").select("movie_id", "term", "term_count", "weight")
+    return cells.join(vocabulary.drop("term_count"), "term_id").select("movie_id", "term", "term_count", "weight")

@@ -56,7 +56,8 @@ def _write_rating_tables(release: Release, ratings: DataFrame) -> None:
 def _write_title_tables(release: Release, ratings: DataFrame, movies: DataFrame) -> None:
     titles = materialise(profiling.title_totals(ratings, movies))
     release.write_all(
-        most_rated_titles=profiling.most_rated_titles(titles), highest_rated_titles=profiling.highest_rated_titles(titles)
+        most_rated_titles=profiling.most_rated_titles(titles),
+        highest_rated_titles=profiling.highest_rated_titles(titles),
     )
 
 

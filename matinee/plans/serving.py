@@ -38,7 +38,8 @@ def load_recommender(tables: Tables, models: str) -> Recommender:
     """Load the content and factor models, which must exist, and log which models there are."""
     log.info("Models: %s.", model_status(tables.spark, models))
     content = ContentModel.load(tables.spark, f"{models}/{CONTENT}")
-    return Recommender(tables["ratings"], tables["movies"], content, FactorModel.load(tables.spark, f"{models}/{FACTORS}"))
+    factors = FactorModel.load(tables.spark, f"{models}/{FACTORS}")
+    return Recommender(tables["ratings"], tables["movies"], content, factors)
 
 
 def recommend_for_audience(

@@ -76,11 +76,11 @@ def train_factor_model(tables: Tables, folder: str, settings: FactorSettings = S
 def train_observed_model(
     tables: Tables, folder: str, settings: ObservedSettings = ObservedSettings(), data: FactorSettings = SERVING
 ) -> Release:
-    """Publish the observed-only challenger, fitted to the same train rows as the served model, and its `predictions`."""
+    """Publish the observed-only challenger, fitted to the served model's train rows, and its test `predictions`."""
     split = data.split(tables["ratings"])
     model = ObservedModel.fit(split.train, settings)
     release = new_release(tables.spark, folder)
-    concurrently(tables.spark, lambda: model.save(release), lambda: release.write("predictions", model.predict(split.test)))
+    release.write("predictions", model.save(release).predict(split.test))
     return release.publish(settings=asdict(settings), data=asdict(data))
 
 
@@ -119,10 +119,8 @@ def _matrix_shape(ratings: DataFrame) -> dict:
 
 
 def _write_matrix(release: Release, ratings: DataFrame) -> dict:
-    shape, _ = concurrently(
-        release.spark, lambda: _matrix_shape(ratings), lambda: release.write_all(**interaction_matrix(ratings)._asdict())
-    )
-    return shape
+    release.write_all(**interaction_matrix(ratings)._asdict())
+    return _matrix_shape(ratings)
 
 
 def _test_metrics(model: FactorModel, split: Split) -> DataFrame:

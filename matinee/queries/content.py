@@ -117,7 +117,8 @@ TRAIN_CONTENT_MODEL_SQL = f"WITH documents AS ({MOVIE_DOCUMENTS_SQL}) {TERM_WEIG
 RANKED_NEIGHBOURS_SQL = f"""
 SELECT seed_movie_id, movie_id, round_even(coalesce(cosine, 0), 4) AS similarity,
        row_number() OVER (PARTITION BY seed_movie_id ORDER BY round(coalesce(cosine, 0), 9) DESC, movie_id)::INT AS rank
-FROM (SELECT s.movie_id AS seed_movie_id, c.movie_id FROM seeds s JOIN ({CLEAN_CATALOGUE_SQL}) c ON s.movie_id != c.movie_id)
+FROM (SELECT s.movie_id AS seed_movie_id, c.movie_id
+      FROM seeds s JOIN ({CLEAN_CATALOGUE_SQL}) c ON s.movie_id != c.movie_id)
 LEFT JOIN (SELECT s.movie_id AS seed_movie_id, w.movie_id, sum(s.weight * w.weight) AS cosine
            FROM seed_weights s JOIN ({TRAIN_CONTENT_MODEL_SQL}) w USING (term) GROUP BY ALL)
 USING (seed_movie_id, movie_id)"""
@@ -131,12 +132,14 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_rows(saved_content_model(Tables(spark, data_dir)).neighbours(LIST_LENGTH), SEED, "similarity")
 
 
-SIMILAR_MOVIES_SQL = f"SELECT seed_movie_id, rank, movie_id, similarity FROM ({CATALOGUE_NEIGHBOURS_SQL}) WHERE rank <= 10"
+SIMILAR_MOVIES_SQL = f"""
+SELECT seed_movie_id, rank, movie_id, similarity FROM ({CATALOGUE_NEIGHBOURS_SQL}) WHERE rank <= 10"""
 
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten most similar movies of every movie, each compared with a small part of the catalogue."""
-    return list_rows(saved_content_model(Tables(spark, data_dir)).approximate_neighbours(LIST_LENGTH), SEED, "similarity")
+    model = saved_content_model(Tables(spark, data_dir))
+    return list_rows(model.approximate_neighbours(LIST_LENGTH), SEED, "similarity")
 
 
 def new_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +154,7 @@ def new_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 NEW_MOVIE_NEIGHBOURS_SQL = f"""
 WITH inserted AS (SELECT * FROM ({UPSERT_CATALOGUE_SQL}) WHERE outcome = 'inserted'),
 seeds AS (WITH movies AS (SELECT * FROM inserted) {CLEAN_CATALOGUE_SQL}),
-documents AS (SELECT movie_id, repeat(genres_clean || ' ', 3) || title_tokens || ' ' || year_token AS document FROM seeds),
+documents AS (
+    SELECT movie_id, repeat(genres_clean || ' ', 3) || title_tokens || ' ' || year_token AS document FROM seeds),
 seed_weights AS ({TERM_WEIGHTS_SQL})
 SELECT seed_movie_id AS new_movie_id, rank, movie_id, similarity FROM ({RANKED_NEIGHBOURS_SQL}) WHERE rank <= 10"""

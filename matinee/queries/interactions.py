@@ -15,7 +15,8 @@ def min_support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MIN_SUPPORT_FILTER_SQL = """
-SELECT * FROM ratings QUALIFY count(*) OVER (PARTITION BY user_id) >= 20 AND count(*) OVER (PARTITION BY movie_id) >= 10"""
+SELECT * FROM ratings
+QUALIFY count(*) OVER (PARTITION BY user_id) >= 20 AND count(*) OVER (PARTITION BY movie_id) >= 10"""
 
 
 def stable_support_core(spark: SparkSession, data_dir: str) -> DataFrame:

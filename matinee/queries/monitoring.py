@@ -39,7 +39,8 @@ def served_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERVED_PRECISION_RECALL_SQL = """
 WITH pairs AS (
-    SELECT user_id, movie_id, rating, first(predicted_rating ORDER BY served_at DESC, list_id DESC, slot DESC) AS predicted
+    SELECT user_id, movie_id, rating,
+           first(predicted_rating ORDER BY served_at DESC, list_id DESC, slot DESC) AS predicted
     FROM served_cards JOIN ratings USING (user_id, movie_id) WHERE predicted_rating IS NOT NULL GROUP BY ALL)
 SELECT user_id, count(*) AS n_predicted, count(*) FILTER (rating >= 4) AS n_liked,
        count(*) FILTER (rating >= 4 AND rank <= 10)::INT AS hits, hits / 10 AS precision_at_10,

@@ -60,7 +60,8 @@ SELECT count(*) AS n_ratings, avg(rating) AS mean_rating, median(rating) AS medi
 FROM ratings"""
 
 TITLE_TOTALS_SQL = """
-SELECT title, count(*) AS n_ratings, avg(rating) AS avg_rating FROM ratings JOIN movies USING (movie_id) GROUP BY title"""
+SELECT title, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ratings JOIN movies USING (movie_id) GROUP BY title"""
 
 
 def most_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def most_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_RATED_TITLES_SQL = f"""
-SELECT row_number() OVER (ORDER BY n_ratings DESC, title)::INT AS rank, * FROM ({TITLE_TOTALS_SQL}) QUALIFY rank <= 20"""
+SELECT row_number() OVER (ORDER BY n_ratings DESC, title)::INT AS rank, *
+FROM ({TITLE_TOTALS_SQL}) QUALIFY rank <= 20"""
 
 
 def highest_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.models.content import ContentModel

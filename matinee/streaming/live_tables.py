@@ -36,7 +36,10 @@ class LiveTables:
             raise NotPublishedError(f"No batch has written {name} under {self._root} yet.")
         layout = parts[-1].facts[name]
         paths = [part.path(name) for part in parts[-layout["n_parts"] :]]
-        return _newest(self.spark.read.schema(parts[-1].schema(name)).parquet(*paths), layout["key"] if paths[1:] else None)
+        rows = self.spark.read.schema(parts[-1].schema(name)).parquet(*paths)
+        if layout["key"] is not None and len(paths) > 1:
+            rows = top_per_group(rows, layout["key"], [F.desc("_batch_id")], 1, rank="_age")
+        return rows.drop("_batch_id", "_age")
 
     def apply(self, batch_id: int, change: Callable[["LiveTables"], None]) -> None:
         """Publish all that `change` replaces, appends and upserts, or nothing if it fails."""
@@ -91,7 +94,7 @@ def maintain(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if tables.batch_id is not None and batch_id < tables.batch_id:
-            raise RuntimeError(f"The tables under {folder} are ahead of the stream's checkpoint, which must be restored.")
+            raise RuntimeError(f"The tables under {folder} are ahead of the stream's checkpoint. Was it removed?")
         if batch_id == tables.batch_id:
             # The output is there already, but the stream's own state advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
@@ -102,9 +105,3 @@ def maintain(
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
-
-
-def _newest(rows: DataFrame, key: list[str] | None) -> DataFrame:
-    if key is not None:
-        rows = top_per_group(rows, key, [F.desc("_batch_id")], 1, rank="_age")
-    return rows.drop("_batch_id", "_age")

@@ -58,7 +58,8 @@ class DenseFactors:
         return self.top_of_row(self.cells[self.users[user]], rated, n) if user in self.users else {}
 
     def top_of_row(self, row: np.ndarray, rated, n: int) -> dict[int, float]:
-        scores = {movie: score for movie, score in zip(self.movies, np.clip(row, 0.5, 5).tolist()) if movie not in rated}
+        clipped = np.clip(row, 0.5, 5).tolist()
+        scores = {movie: score for movie, score in zip(self.movies, clipped) if movie not in rated}
         return {movie: scores[movie] for movie in best(scores, n)}
 
 
@@ -101,7 +102,8 @@ def student_p(t: float, degrees: int) -> float:
 def t_test(a: np.ndarray, b: np.ndarray) -> dict:
     figures = {"n_a": len(a), "n_b": len(b)}
     for name, figure in (("mean", np.mean), ("std", np.std)):
-        figures |= {f"{name}_{arm}": figure(scores) if len(scores) else math.nan for arm, scores in (("a", a), ("b", b))}
+        for arm, scores in (("a", a), ("b", b)):
+            figures[f"{name}_{arm}"] = figure(scores) if len(scores) else math.nan
     delta, t, p = figures["mean_b"] - figures["mean_a"], math.nan, math.nan
     if len(a) and len(b) and np.ptp(a) + np.ptp(b) > 0:
         degrees = len(a) + len(b) - 2
@@ -150,7 +152,8 @@ class Expected:
 
     def popular(self, ratings: str = "FROM ratings") -> dict[int, float]:
         """Weighted scores, best first."""
-        rows = self.sql(f"WITH chosen AS ({ratings}) FROM (WITH ratings AS (FROM chosen) FROM ({POPULARITY_SCORES_SQL}))")
+        scores = f"WITH ratings AS (FROM chosen) FROM ({POPULARITY_SCORES_SQL})"
+        rows = self.sql(f"WITH chosen AS ({ratings}) FROM ({scores})")
         return rows.sort_values("rank").set_index("movie_id").weighted_score.to_dict()
 
     @cached_property
@@ -183,7 +186,11 @@ class Expected:
     def hybrid_list(self, candidates: dict[str, np.ndarray], n: int = 10, alpha: float = 0.5) -> list[tuple]:
         """(movie_id, content_score, cf_score, hybrid_score), best first."""
         rows = zip(*(candidates[name].tolist() for name in ("movie_id", "content_score", "cf_score")))
-        scored = {movie: (one, other, alpha * one + (1 - alpha) * other) for movie, one, other in rows if movie in self.clean}
+        scored = {
+            movie: (content, cf, alpha * content + (1 - alpha) * cf)
+            for movie, content, cf in rows
+            if movie in self.clean
+        }
         return [(movie, *scored[movie]) for movie in best({movie: row[2] for movie, row in scored.items()}, n)]
 
     def routed_lists(self, lengths: dict[int, int]) -> pd.DataFrame:
@@ -195,7 +202,8 @@ class Expected:
                 blended = self.hybrid_list(self.candidates(user, rated, self.served_model), n)
                 cards = [("hybrid", movie, None, *scores) for movie, *scores in blended]
             elif rated:
-                cards = [("content", movie, None, score, None, None) for movie, score in self.neighbours[best(rated, 1)[0]]]
+                similar = self.neighbours[best(rated, 1)[0]]
+                cards = [("content", movie, None, score, None, None) for movie, score in similar]
             cards = cards or [("popularity", movie, score, None, None, None) for movie, score in popular]
             rows += [(user, rank, *card) for rank, card in enumerate(cards[:n], 1)]
         columns = "user_id rank model_used movie_id weighted_score content_score cf_score hybrid_score"

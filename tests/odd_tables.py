@@ -1,4 +1,4 @@
-"""Small tables that hold every corner case we know of. All names, tags and replies in them are made up for the tests."""
+"""Small tables that hold every corner case we know of. All names, tags and replies are made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -73,6 +73,7 @@ def write_odd_tables(folder: Path) -> str:
     movie_ids = [movie[0] for movie in movies] + [UNLISTED_MOVIE]
     ratings = _ratings(draw, movie_ids)
     user_ids = sorted({rating[0] for rating in ratings})
+    lines = [(name, text) for name, texts in ODD_LINES.items() for text in texts]
     return write_tables(
         folder,
         movies=movies,
@@ -86,9 +87,7 @@ def write_odd_tables(folder: Path) -> str:
             for movie_id in (2, 4, 6, 11, 21, 22, UNLISTED_MOVIE)
             for tag_id in range(1, 18)
         ],
-        csv_lines=[
-            (line_id, *line) for line_id, line in enumerate((name, text) for name in ODD_LINES for text in ODD_LINES[name])
-        ],
+        csv_lines=[(line_id, *line) for line_id, line in enumerate(lines)],
         rating_feed=_feed(draw, ratings, user_ids, movie_ids),
         audience=[(user_id,) for user_id in sorted({*user_ids[::2], 200, 201, BULK_USER, 9000, 9002})],
         api_requests=_requests(draw, user_ids),
@@ -112,7 +111,8 @@ def _ratings(draw: random.Random, movie_ids: list[int]) -> list[tuple]:
 
 
 def _feed(draw: random.Random, ratings: list[tuple], user_ids: list[int], movie_ids: list[int]) -> list[tuple]:
-    events = [(user, movie, 1.5, ts + draw.choice([-1, 0, 1])) for user, movie, _, ts in draw.choices(ratings[:30], k=40)]
+    changed = draw.choices(ratings[:30], k=40)
+    events = [(user, movie, 1.5, ts + draw.choice([-1, 0, 1])) for user, movie, _, ts in changed]
     events += [
         (
             draw.choice([*user_ids[30:50], 9000, 9000, 9001, None]),
@@ -128,7 +128,12 @@ def _feed(draw: random.Random, ratings: list[tuple], user_ids: list[int], movie_
 
 def _requests(draw: random.Random, user_ids: list[int]) -> list[tuple]:
     lengths = [None, None, 1, 3, 20, 21, 100, 101, 0, -1]
-    calls = [(kind, None, query, n) for kind in ("movie", "search") for query in ODD_QUERIES for n in (None, draw.choice(lengths))]
+    calls = [
+        (kind, None, query, n)
+        for kind in ("movie", "search")
+        for query in ODD_QUERIES
+        for n in (None, draw.choice(lengths))
+    ]
     calls += [("user", user_id, None, draw.choice(lengths)) for user_id in [*user_ids[::3], None, 9000]]
     calls += [("user", user_id, None, None) for user_id in (200, 201, BULK_USER)]
     calls += [(kind, None, None, n) for kind in ("popular", "Popular") for n in lengths]
@@ -138,7 +143,7 @@ def _requests(draw: random.Random, user_ids: list[int]) -> list[tuple]:
 
 def _cards(draw: random.Random, user_ids: list[int], movie_ids: list[int]) -> list[tuple]:
     replies = [None, None, "", '""', f' "Fits." {NO_BREAK_SPACE}', "'\"Inner quotes stay.\"'", "\"' padded '\"\n"]
-    trials = [(None, None), ("one", "A"), ("one", "B"), ("one", "A"), ("one", "B"), ("one", "a"), ("lonely", "B"), (None, "A")]
+    trials = [(None, None), *[("one", "A"), ("one", "B")] * 2, ("one", "a"), ("lonely", "B"), (None, "A")]
     rows = []
     for list_id in range(BIG, BIG + 60):
         served_at = draw.choice([datetime(2023, 1, 31, 23, 59, 59), datetime(2023, 2, 1)])

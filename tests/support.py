@@ -27,7 +27,9 @@ def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples as a table. `schema` is 'name type, ...' or the name of an input table."""
     columns = [column.split() for column in SCHEMAS.get(schema, schema).split(",")]
     rows = list(rows)
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    return pa.table(
+        {name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)}
+    )
 
 
 def frame(spark, schema: str, rows) -> DataFrame:

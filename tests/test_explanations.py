@@ -36,7 +36,8 @@ def test_failed_calls_leave_null_and_equal_prompts_are_sent_once(spark, tmp_path
     replies = generate_replies(prompts, writer, first_pause=0)
     for _ in range(2):
         assert rows_of(replies, "id", "reply_text") == [(0, "FINE"), (1, "FINE"), (2, "FLAKY"), (3, None), (4, None)]
-    assert {path.name: len(path.read_text()) for path in tmp_path.iterdir()} == {"fine": 1, "flaky": 2, "down": 3, "odd": 3}
+    n_calls = {path.name: len(path.read_text()) for path in tmp_path.iterdir()}
+    assert n_calls == {"fine": 1, "flaky": 2, "down": 3, "odd": 3}
 
 
 def test_without_an_endpoint_the_job_is_a_labelled_dry_run(spark, odd_dir):

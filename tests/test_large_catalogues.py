@@ -33,7 +33,8 @@ def planted_ratings(n_users: int, n_movies: int) -> pd.DataFrame:
 
 
 def assert_matches_dense_decomposition(spark, ratings: pd.DataFrame, rank: int) -> None:
-    exact, model = DenseFactors(ratings, rank), FactorModel.fit(ratings_frame(spark, ratings.itertuples(index=False)), rank)
+    exact = DenseFactors(ratings, rank)
+    model = FactorModel.fit(ratings_frame(spark, ratings.itertuples(index=False)), rank)
     users, movies = fetch(model.users).sort_values("user_id"), fetch(model.movies).sort_values("movie_id")
     right = np.stack(movies.factors)
     np.testing.assert_allclose(fetch(model.spectrum).sigma, exact.sigma, rtol=1e-4)
@@ -115,7 +116,8 @@ def test_new_movies_find_their_neighbours_in_term_blocks(spark, data_dir, expect
 
 def assert_nearly_the_best_neighbours(lists, expected) -> None:
     ranked = expected.sql(content.CATALOGUE_NEIGHBOURS_SQL)
-    exact, found = ranked[ranked["rank"] <= 10], fetch(lists).merge(ranked, on=[SEED, "movie_id"], suffixes=("", "_exact"))
+    exact = ranked[ranked["rank"] <= 10]
+    found = fetch(lists).merge(ranked, on=[SEED, "movie_id"], suffixes=("", "_exact"))
     assert len(found.drop_duplicates([SEED, "movie_id"])) == len(exact)
     np.testing.assert_allclose(found.similarity, found.similarity_exact, atol=1e-9)
     assert found.sort_values("rank").groupby(SEED).rank_exact.is_monotonic_increasing.all()
@@ -134,7 +136,8 @@ def test_approximate_neighbours_widen_spans_that_are_too_short(spark, data_dir,
 def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blocks):
     movies = frame(spark, "movies", [(movie_id, "Same (2000)", "Drama") for movie_id in range(600)])
     lists = saved_content_model(Tables(spark, tmp_path, movies=movies)).neighbours(3)
-    assert rows_of(lists) == [(seed, [movie for movie in range(4) if movie != seed][:3], [1.0] * 3) for seed in range(600)]
+    lowest_others = [[movie for movie in range(4) if movie != seed][:3] for seed in range(600)]
+    assert rows_of(lists) == [(seed, movies, [1.0] * 3) for seed, movies in enumerate(lowest_others)]
     assert list_rows(lists, SEED, "similarity").count() == 1800
 
 
@@ -164,7 +167,8 @@ def test_kmeans_with_fewer_distinct_points_than_centres(spark):
 
 def test_a_user_who_rated_nearly_everything_gets_the_best_of_the_rest(spark):
     gaps = [63, 64, 320, 699]
-    ratings = ratings_frame(spark, [(user, movie, 3) for movie in range(700) for user in (1, 2) if user == 1 or movie not in gaps])
+    everything = [(1, movie, 3) for movie in range(700)]
+    ratings = ratings_frame(spark, everything + [(2, movie, 3) for movie in range(700) if movie not in gaps])
     ranking = popularity_ranking(ratings, frame(spark, "movies", [(movie, "Title", "Drama") for movie in range(700)]))
     lists = most_popular_unrated(frame(spark, "audience", [(1,), (2,)]), ratings, ranking)
     assert rows_of(lists, "user_id", "rank", "movie_id") == [(2, rank, movie) for rank, movie in enumerate(gaps, 1)]
