@@ -18,8 +18,10 @@ from matinee.operators.hybrid import CONTENT_WEIGHT
 from matinee.operators.popularity import PRIOR_QUANTILE
 from matinee.operators.routing import LIST_LENGTH
 from matinee.operators.tfidf import VOCABULARY_SIZE
-from matinee.plans import dashboard, evaluation, exploration, ingest, refresh, serving, training
+from matinee.plans import dashboard, evaluation, exploration, ingest, presentation, refresh, serving, training
+from matinee.queries import all_queries
 from matinee.session import build_session
+from matinee.sources.releases import Release, publish
 from matinee.sources.tables import Tables
 from matinee.streaming import documents, ratings, service
 
@@ -28,6 +30,9 @@ OPTIONS = {
     "models": {"required": True, "help": "folder that holds the saved content and factor models"},
     "n": {"type": int, "default": LIST_LENGTH, "help": "movies per list, 1 to 100"},
     "alpha": {"type": float, "default": CONTENT_WEIGHT, "help": "weight of the content side of the hybrid"},
+    "slack": {"type": float, "default": 0.0, "help": "stars by which a skipped movie may beat the last one listed"},
+    "approximate": {"action": "store_true", "help": "compare each movie with a small part of the catalogue only"},
+    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
     "strict": {"action": "store_true", "help": "stop if a rating is off the scale"},
     "vocabulary_size": {"type": int, "default": VOCABULARY_SIZE},
     "prior_quantile": {"type": float, "default": PRIOR_QUANTILE},
@@ -39,6 +44,11 @@ OPTIONS = {
 }
 
 
+def publish_query(tables: Tables, folder: str, name: str) -> Release:
+    """Publish the `result` of one of the ready-made queries."""
+    return publish(folder, {"result": all_queries()[name](tables.spark, tables.folder)}, query=name)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matinee", description="Movie recommendation analytics as Spark jobs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
@@ -58,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-csv", ingest.load_delivery, reads_tables=False)
     add("merge-ratings", ingest.merge_ratings)
     add("merge-catalogue", ingest.merge_catalogue)
+    add("check", exploration.check_tables, "strict")
     add("explore", exploration.explore, "strict")
     add("encode-ratings", training.encode_ratings)
     add("score-popularity", training.score_popularity, "prior_quantile")
@@ -67,18 +78,24 @@ def build_parser() -> argparse.ArgumentParser:
     add("train-segments", training.train_segment_model, "n_segments", "seed")
     add("recommend", serving.recommend_for_audience, "models", "n", "alpha")
     add("recommend-hybrid", serving.recommend_hybrid, "models", "n", "alpha")
-    add("recommend-collaborative", serving.recommend_collaborative, "models", "n")
+    add("recommend-collaborative", serving.recommend_collaborative, "models", "n", "slack")
+    add("recommend-newcomers", serving.recommend_to_newcomers, "models", "n")
+    add("recommend-popular", serving.recommend_popular, "n")
+    add("similar-movies", serving.list_similar_movies, "models", "n", "approximate")
+    add("place-new-movies", serving.place_new_movies, "models", "n")
+    add("segment-audience", serving.segment_audience, "models")
     add("answer-titles", serving.answer_title_requests, "models")
     add("answer-searches", serving.answer_searches)
-    add("export-responses", serving.export_responses)
-    add("write-prompts", serving.write_prompts, "template")
-    add("write-explanations", serving.write_explanations, "template")
-    add("compose-pages", serving.compose_pages, "models", "n")
+    add("export-responses", presentation.export_responses)
+    add("write-prompts", presentation.write_prompts, "template")
+    add("write-explanations", presentation.write_explanations, "template")
+    add("compose-pages", presentation.compose_pages, "models", "n")
     add("compare-models", evaluation.compare_models, settings=EVALUATION)
     add("offline-experiment", evaluation.run_offline_experiment, "rank", "seed")
     add("measure-diversity", evaluation.measure_diversity, settings=EVALUATION)
     add("build-dashboard", dashboard.build_dashboard, reads_tables=False)
     add("refresh", refresh.refresh)
+    add("query", publish_query, "name")
 
     add("stream-ingest", ratings.ingest_ratings, "interval")
     add("stream-months", ratings.track_monthly_activity, "interval")
@@ -90,22 +107,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A batch job prints where it has published and what it has to report."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("matinee").setLevel(logging.INFO)
-
+def job_parameters(arguments: argparse.Namespace) -> dict:
+    """The keyword arguments that a command's options amount to."""
     given = vars(arguments)
     parameters = {option: given[option] for option in arguments.options}
     if "template" in parameters:
         parameters["template"] = arguments.template.read_text("utf-8") if arguments.template else PROMPT_TEMPLATE
     if arguments.settings:
         parameters["settings"] = type(arguments.settings)(*(given[field.name] for field in fields(arguments.settings)))
+    return parameters
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. A batch job prints where it has published and what it has to report."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("matinee").setLevel(logging.INFO)
 
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
     inputs = [Tables(spark, arguments.data)] if arguments.reads_tables else [spark, arguments.data]
-    result = arguments.job(*inputs, folder=arguments.out, **parameters)
+    result = arguments.job(*inputs, folder=arguments.out, **job_parameters(arguments))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

@@ -60,9 +60,8 @@ class FactorSettings:
 
     def split(self, ratings: DataFrame) -> Split:
         """Filter the ratings by support, then split them."""
-        rows = spread(ratings.select(*PAIR, "rating"), *PAIR)
-        kept = min_support_filter(rows, self.min_user_ratings, self.min_movie_ratings, counted=ratings)
-        return Split(materialise(train_test_split(kept, self.test_share, self.seed)))
+        kept = min_support_filter(ratings.select(*PAIR, "rating"), self.min_user_ratings, self.min_movie_ratings)
+        return Split(materialise(train_test_split(spread(kept, *PAIR), self.test_share, self.seed)))
 
 
 # The served model learns from well-supported users and movies; evaluations use every rating.

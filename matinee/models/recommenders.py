@@ -62,10 +62,15 @@ def cold_start_lists(
 
 
 def collaborative_lists(
-    factors: FactorModel, rated: DataFrame, movies: DataFrame, n: int = LIST_LENGTH, users: DataFrame | None = None
+    factors: FactorModel,
+    rated: DataFrame,
+    movies: DataFrame,
+    n: int = LIST_LENGTH,
+    users: DataFrame | None = None,
+    slack: float = 0.0,
 ) -> DataFrame:
     """Each user's `n` highest predictions outside `rated`. A movie missing from `movies` leaves a gap in `rank`."""
-    best = list_rows(factors.best_unrated(rated, n, users), "user_id", "predicted_rating")
+    best = list_rows(factors.best_unrated(rated, n, users, slack), "user_id", "predicted_rating")
     return best.join(movies, "movie_id").select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
 

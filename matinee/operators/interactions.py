@@ -1,6 +1,7 @@
 """Preparing ratings for modelling: support filters, splits and the user-movie matrix."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from matinee.functions.ratings import LIKED_RATING, is_liked
 from matinee.operators.joins import lookup, with_totals
 from matinee.operators.profiling import activity_counts
 from matinee.operators.ranking import top_overall, top_per_group, with_position
+from matinee.session import concurrently
 from matinee.sources.scratch import materialise
 
 PAIR = ["user_id", "movie_id"]
@@ -31,17 +33,18 @@ class InteractionMatrix(NamedTuple):
 
 
 def min_support_filter(
-    ratings: DataFrame,
-    min_user_ratings: int = MIN_USER_RATINGS,
-    min_movie_ratings: int = MIN_MOVIE_RATINGS,
-    counted: DataFrame | None = None,
+    ratings: DataFrame, min_user_ratings: int = MIN_USER_RATINGS, min_movie_ratings: int = MIN_MOVIE_RATINGS
 ) -> DataFrame:
-    """The ratings whose user and movie both have enough rows in `counted`, by default the unfiltered ratings."""
-    kept, counted = ratings, ratings if counted is None else counted
-    for key, minimum in (("user_id", min_user_ratings), ("movie_id", min_movie_ratings)):
-        if minimum > 1:
-            supported = counted.groupBy(key).count().where(f"count >= {minimum}").select(key)
-            kept = lookup(kept, supported, key, "left_semi")
+    """The ratings whose user and movie both have enough ratings in the unfiltered table."""
+
+    def supported(key: str, minimum: int) -> DataFrame:
+        return materialise(ratings.groupBy(key).count().where(f"count >= {minimum}").select(key))
+
+    minimums = {"user_id": min_user_ratings, "movie_id": min_movie_ratings}
+    counting = [partial(supported, key, minimum) for key, minimum in minimums.items() if minimum > 1]
+    kept = ratings
+    for ids in concurrently(ratings.sparkSession, *counting):
+        kept = kept.join(ids, ids.columns, "left_semi")
     return kept.select(*ratings.columns)
 
 

@@ -17,8 +17,8 @@ from matinee.operators.movie_space import Block, MovieSpace, movie_space
 log = logging.getLogger(__name__)
 
 TOLERANCE = 1e-3
-EXTRA_COLUMNS = 60
-MAX_BASIS_BLOCKS = 6
+EXTRA_COLUMNS = 28
+MAX_BASIS_BLOCKS = 8
 MAX_PASSES = 300
 # Working on A'A halves the digits: below these shares of the largest value, rounding noise is all there is.
 NEGLIGIBLE_SIGMA = 1e-6

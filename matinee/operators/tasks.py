@@ -7,6 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.sources.files import Files
+
+# Spark does not cut a file into pieces smaller than this.
+SMALL_INPUT_BYTES_PER_CORE = 4 << 20
+
 STRIP_SCHEMA = "strip bigint, cells binary"
 CELLS_PER_STRIP = 1 << 15
 # Beyond this many cells in all partial sums together, a shuffle adds them up before they are fetched.
@@ -19,14 +24,16 @@ def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_tas
     return max(1, worthwhile, math.ceil(work / most_per_task))
 
 
-def spread(stored: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a stored table, ahead of work that is heavy for its size.
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a frame that is read from a few small files, ahead of work that is heavy for its size.
 
-    Ranges of the keys keep a small group together and split a hot one. A frame that has enough partitions already,
-    as any large one does, is not shuffled.
+    Ranges of the keys keep a small group together and split a hot one. Larger input is not shuffled.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartitionByRange(cores, *keys)
+    spark = frame.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, frame.inputFiles()
+    if not 0 < len(paths) < cores or sum(map(Files(spark).size, paths)) >= cores * SMALL_INPUT_BYTES_PER_CORE:
+        return frame
+    return frame.repartitionByRange(cores, *keys)
 
 
 def sum_over_batches(

@@ -1,4 +1,4 @@
-"""The exploratory report: a first look at an export before anything is modelled."""
+"""A first look at an export before anything is modelled."""
 
 import logging
 from functools import partial
@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from matinee.functions.text import NO_GENRES
 from matinee.operators import profiling
 from matinee.operators.joins import with_totals
-from matinee.operators.quality import require_ratings_on_scale, table_profile
+from matinee.operators.quality import domain_checks, require_ratings_on_scale, table_profile
 from matinee.session import concurrently
-from matinee.sources.releases import Release, new_release
+from matinee.sources.releases import Release, new_release, publish
 from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+PROFILED_TABLES = ("ratings", "movies", "user_tags", "movie_links", "rating_feed")
 OPTIONAL_TABLES = ("user_tags", "movie_links")
 N_TOP_GENRES = 3
 
 
+def check_tables(tables: Tables, folder: str, strict: bool = False) -> Release:
+    """Publish the `profile` of the source tables and the feed, and the `checks` of their values and movie ids."""
+    sources = {name: tables[name] for name in PROFILED_TABLES}
+    return publish(folder, {"profile": table_profile(sources), "checks": domain_checks(**sources, strict=strict)})
+
+
 def explore(tables: Tables, folder: str, strict: bool = False) -> Release:
     """Publish a quality report, the tables behind the usual charts, and one row of `headline` figures.
 

@@ -1,25 +1,28 @@
-"""Serving jobs: from saved models and a table of users, requests or cards to published answers. Nothing is refitted.
+"""Serving jobs: from saved models and a table of users, movies or requests to published answers.
 
-`models` is a folder in which the training jobs have published under `content`, `factors` and `segments`.
+Nothing is refitted. `models` is a folder in which the training jobs have published under `content`, `factors` and
+`segments`.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.recommenders import Recommender, collaborative_lists
 from matinee.models.requests import search_results, similar_to_seed, with_seed_movie
-from matinee.operators.cards import SCORES, as_cards, dress_cards, nest_responses
-from matinee.operators.display_log import CARD, distinct_cards
+from matinee.models.segments import SegmentModel
+from matinee.operators.blocks import list_rows
 from matinee.operators.documents import clean_catalogue
-from matinee.operators.explanations import PROMPT_TEMPLATE, build_prompts, explain_cards, generate_replies
 from matinee.operators.hybrid import CONTENT_WEIGHT
-from matinee.operators.interactions import PAIR
+from matinee.operators.merges import merge_rating_feed, upsert_catalogue
+from matinee.operators.neighbours import SEED
+from matinee.operators.popularity import most_popular_unrated, popularity_ranking
 from matinee.operators.routing import LIST_LENGTH, check_requests, rater_routes, require_list_length
-from matinee.sources.language_model import Writer, configured_writer
-from matinee.sources.releases import Release, latest_release, new_release
+from matinee.operators.taste import Tastes
+from matinee.sources.csv_delivery import accepted_records, parse_file
+from matinee.sources.releases import NotPublishedError, Release, latest_release, publish
 from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
 
@@ -34,12 +37,18 @@ def model_status(spark: SparkSession, models: str) -> dict[str, str | None]:
     return {name: release and release.folder for name, release in releases.items()}
 
 
+def load_content(tables: Tables, models: str) -> ContentModel:
+    return ContentModel.load(tables.spark, f"{models}/{CONTENT}")
+
+
+def load_factors(tables: Tables, models: str) -> FactorModel:
+    return FactorModel.load(tables.spark, f"{models}/{FACTORS}")
+
+
 def load_recommender(tables: Tables, models: str) -> Recommender:
     """Load the content and factor models, which must exist, and log which models there are."""
     log.info("Models: %s.", model_status(tables.spark, models))
-    content = ContentModel.load(tables.spark, f"{models}/{CONTENT}")
-    factors = FactorModel.load(tables.spark, f"{models}/{FACTORS}")
-    return Recommender(tables["ratings"], tables["movies"], content, factors)
+    return Recommender(tables["ratings"], tables["movies"], load_content(tables, models), load_factors(tables, models))
 
 
 def recommend_for_audience(
@@ -48,8 +57,8 @@ def recommend_for_audience(
     """Publish `recommendations` for every user of the audience, by the popularity, content or hybrid route."""
     require_list_length(n)
     status = model_status(tables.spark, models)
-    recommendations = load_recommender(tables, models).recommend(tables["audience"], n, alpha)
-    return _publish(folder, recommendations, n=n, alpha=alpha, models=status)
+    lists = load_recommender(tables, models).recommend(tables["audience"], n, alpha)
+    return publish(folder, {"recommendations": lists}, n=n, alpha=alpha, models=status)
 
 
 def recommend_hybrid(
@@ -59,93 +68,76 @@ def recommend_hybrid(
     require_list_length(n)
     users = rater_routes(tables["ratings"]).where("route = 'hybrid'").select("user_id")
     lists = load_recommender(tables, models).hybrid_lists(users, n, [alpha])
-    return _publish(folder, lists.drop("alpha"), n=n, alpha=alpha)
+    return publish(folder, {"recommendations": lists.drop("alpha")}, n=n, alpha=alpha)
 
 
-def recommend_collaborative(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
+def recommend_collaborative(
+    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, slack: float = 0.0
+) -> Release:
     """Publish the highest predicted unrated movies of every user of the factor model as `recommendations`."""
     require_list_length(n)
-    factors = FactorModel.load(tables.spark, f"{models}/{FACTORS}")
-    return _publish(folder, collaborative_lists(factors, tables["ratings"], tables["movies"], n), n=n)
+    lists = collaborative_lists(load_factors(tables, models), tables["ratings"], tables["movies"], n, slack=slack)
+    return publish(folder, {"recommendations": lists}, n=n, slack=slack)
 
 
-def answer_title_requests(tables: Tables, models: str, folder: str) -> Release:
-    """Publish `answers` to the requests for similar movies, and the invalid and unmatched ones as `refused`."""
-    content = ContentModel.load(tables.spark, f"{models}/{CONTENT}")
-    requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'movie'")))
-    seeded = with_seed_movie(requests.where("reason IS NULL"), content)
-    release = new_release(tables.spark, folder)
-    release.write_all(
-        answers=similar_to_seed(seeded, content),
-        refused=requests.unionByName(seeded.select(*requests.columns)).where("reason IS NOT NULL"),
+def recommend_to_newcomers(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
+    """Publish collaborative `recommendations` for audience users whom the factor model has never seen."""
+    require_list_length(n)
+    theirs = tables["ratings"].join(tables["audience"], "user_id", "left_semi")
+    newcomers = load_factors(tables, models).fold_in(theirs)
+    lists = (
+        list_rows(newcomers.best_unrated(theirs, n), "user_id", "predicted_rating")
+        .join(newcomers.users, "user_id")
+        .select("user_id", "rank", "user_mean", "movie_id", "predicted_rating")
     )
-    return release.publish()
+    return publish(folder, {"recommendations": lists}, n=n)
 
 
-def answer_searches(tables: Tables, folder: str) -> Release:
-    """Publish `answers` to the title searches, and the invalid ones as `refused`."""
-    requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'search'")))
-    release = new_release(tables.spark, folder)
-    release.write_all(
-        answers=search_results(requests.where("reason IS NULL"), clean_catalogue(tables["movies"])),
-        refused=requests.where("reason IS NOT NULL"),
-    )
-    return release.publish()
+def recommend_popular(tables: Tables, folder: str, n: int = LIST_LENGTH) -> Release:
+    """Publish the most popular movies that each audience user has not rated as `recommendations`."""
+    require_list_length(n)
+    ranking = popularity_ranking(tables["ratings"], tables["movies"])
+    lists = most_popular_unrated(tables["audience"], tables["ratings"], ranking, n)
+    return publish(folder, {"recommendations": lists}, n=n)
 
 
-def export_responses(tables: Tables, folder: str) -> Release:
-    """Publish the displayed lists as nested JSON `responses`, and the cards without a catalogue movie as `left_out`."""
-    cards, movies = distinct_cards(tables["served_cards"], *PAIR, "model_used", *SCORES), tables["movies"]
-    unlisted = distinct_cards(tables["served_cards"].join(movies, "movie_id", "left_anti"), "movie_id")
-    release = new_release(tables.spark, folder)
-    release.write("responses", nest_responses(cards, movies), "json")
-    n_left_out = release.write("left_out", unlisted).count()
-    log.info("Left out %d cards whose movie is not in the catalogue.", n_left_out)
-    return release.publish(n_left_out=n_left_out)
+def list_similar_movies(
+    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, approximate: bool = False
+) -> Release:
+    """Publish the `neighbours` of every movie of the content model."""
+    content = load_content(tables, models)
+    lists = content.approximate_neighbours(n) if approximate else content.neighbours(n)
+    return publish(folder, {"neighbours": list_rows(lists, SEED, "similarity")}, n=n, approximate=approximate)
 
 
-def write_prompts(tables: Tables, folder: str, template: str = PROMPT_TEMPLATE) -> Release:
-    """Publish the `prompts` that ask a language model why each displayed movie fits its user."""
-    release = new_release(tables.spark, folder)
-    release.write("prompts", _prompts(tables, template).drop(*PAIR, "model_used"))
-    return release.publish(template=template)
+def place_new_movies(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
+    """Publish the known `neighbours` of each movie that the delivery adds to the catalogue."""
+    delivered = accepted_records(parse_file(tables["csv_lines"], "movies.csv"), "movies.csv")
+    new_movies = upsert_catalogue(tables["movies"], delivered).where("outcome = 'inserted'")
+    rows = list_rows(load_content(tables, models).neighbours_of_new(new_movies, n), SEED, "similarity")
+    return publish(folder, {"neighbours": rows.withColumnRenamed(SEED, "new_movie_id")}, n=n)
 
 
-def write_explanations(
-    tables: Tables, folder: str, template: str = PROMPT_TEMPLATE, writer: Writer | None = None
-) -> Release:
-    """Publish `explanations`: each prompt's raw reply, which is null if the call failed, and the sentence to show.
+def segment_audience(tables: Tables, models: str, folder: str) -> Release:
+    """Publish the `segments` that the audience falls into once the feed's ratings count."""
+    model = SegmentModel.load(tables.spark, f"{models}/{SEGMENTS}")
+    if model is None:
+        raise NotPublishedError(f"No segment model has been published under {models}/{SEGMENTS}.")
+    tastes = Tastes.measure(merge_rating_feed(tables["ratings"], tables["rating_feed"]), tables["movies"])
+    return publish(folder, {"segments": model.assign_users(tables["audience"], tastes)})
 
-    `writer` defaults to the one that the session's settings name.
-    """
-    writer = writer or configured_writer(tables.spark)
-    replied = generate_replies(_prompts(tables, template), writer, writer.calls_per_task)
-    explained = explain_cards(replied, tables["movies"])
-    release = new_release(tables.spark, folder)
-    release.write("explanations", explained.select(*CARD, "reply_text", "origin", "explanation"))
-    return release.publish(template=template, writer=writer.name)
 
+def answer_title_requests(tables: Tables, models: str, folder: str) -> Release:
+    """Publish `answers` to the requests for similar movies, and the invalid and unmatched ones as `refused`."""
+    content = load_content(tables, models)
+    requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'movie'")))
+    seeded = with_seed_movie(requests.where("reason IS NULL"), content)
+    refused = requests.unionByName(seeded.select(*requests.columns)).where("reason IS NOT NULL")
+    return publish(folder, {"answers": similar_to_seed(seeded, content), "refused": refused})
 
-def compose_pages(
-    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, writer: Writer | None = None
-) -> Release:
-    """Publish the audience's recommendations as finished `cards`, with poster id, display score and explanation."""
-    writer, movies = writer or configured_writer(tables.spark), tables["movies"]
-    cards = materialise(as_cards(load_recommender(tables, models).recommend(tables["audience"], n)))
-    replies = generate_replies(build_prompts(cards, tables["ratings"], movies), writer, writer.calls_per_task)
-    explained = explain_cards(cards.join(replies.select(*CARD, "reply_text"), CARD, "left"), movies)
-    shown = "user_id", "slot", "model_used", "movie_id", "title", "tmdb_id", "display_score", "origin", "explanation"
-    release = new_release(tables.spark, folder)
-    release.write("cards", dress_cards(explained, movies, tables["movie_links"]).select(*shown))
-    return release.publish(n=n, writer=writer.name)
-
-
-def _prompts(tables: Tables, template: str) -> DataFrame:
-    cards = distinct_cards(tables["served_cards"], *PAIR, "model_used")
-    return build_prompts(cards, tables["ratings"], tables["movies"], template)
-
-
-def _publish(folder: str, recommendations: DataFrame, **facts) -> Release:
-    release = new_release(recommendations.sparkSession, folder)
-    release.write("recommendations", recommendations)
-    return release.publish(**facts)
+
+def answer_searches(tables: Tables, folder: str) -> Release:
+    """Publish `answers` to the title searches, and the invalid ones as `refused`."""
+    requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'search'")))
+    answers = search_results(requests.where("reason IS NULL"), clean_catalogue(tables["movies"]))
+    return publish(folder, {"answers": answers, "refused": requests.where("reason IS NOT NULL")})

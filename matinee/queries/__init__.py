@@ -4,3 +4,21 @@ A query stands alone. If it needs a job or a saved model, it runs or trains it i
 `spark.checkpoint.dir`. Where SQL can state the result, a `..._SQL` constant beside the query does so in DuckDB's
 dialect, over views named after the input tables.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"] and not name.startswith("_")
+    }

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import documents
 from matinee.operators.blocks import list_rows
-from matinee.operators.merges import upsert_catalogue
 from matinee.operators.neighbours import SEED
 from matinee.operators.routing import LIST_LENGTH
 from matinee.operators.tfidf import fit_vocabulary, tokenise
+from matinee.plans.serving import CONTENT, place_new_movies
 from matinee.plans.training import catalogue_documents
 from matinee.queries.ingest import UPSERT_CATALOGUE_SQL
 from matinee.queries.profiling import WHITE_SPACE_SQL
-from matinee.queries.runs import saved_content_model
-from matinee.sources.csv_delivery import accepted_records, parse_lines
+from matinee.queries.runs import saved_content_model, serve
 from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
 
@@ -144,11 +143,7 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten known movies nearest to each newly delivered one, from the saved model and without retraining it."""
-    tables = Tables(spark, data_dir)
-    lines = materialise(parse_lines(tables["csv_lines"].where("file_name = 'movies.csv'")))
-    new_movies = upsert_catalogue(tables["movies"], accepted_records(lines, "movies.csv")).where("outcome = 'inserted'")
-    lists = saved_content_model(tables).neighbours_of_new(new_movies, LIST_LENGTH)
-    return list_rows(lists, SEED, "similarity").withColumnRenamed(SEED, "new_movie_id")
+    return serve(place_new_movies, Tables(spark, data_dir), CONTENT).read("neighbours")
 
 
 NEW_MOVIE_NEIGHBOURS_SQL = f"""

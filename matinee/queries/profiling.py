@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.functions.text import WHITE_SPACE_CODES
 from matinee.operators import profiling, quality
-from matinee.plans.exploration import explore
+from matinee.plans.exploration import PROFILED_TABLES, explore
 from matinee.queries.runs import run_job
 from matinee.sources.tables import Tables
 
-PROFILED_TABLES = ("ratings", "movies", "user_tags", "movie_links", "rating_feed")
 WHITE_SPACE_SQL = " || ".join(f"chr({code})" for code in WHITE_SPACE_CODES)
 
 

@@ -1,19 +1,26 @@
 """Running jobs for a single query, in folders of their own."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
-from matinee.plans.serving import CONTENT, FACTORS
-from matinee.plans.training import train_content_model, train_factor_model
+from matinee.plans.serving import CONTENT, FACTORS, SEGMENTS, load_content, load_factors
+from matinee.plans.training import train_content_model, train_factor_model, train_segment_model
 from matinee.session import concurrently
 from matinee.sources.releases import Release
 from matinee.sources.scratch import scratch_folder
 from matinee.sources.tables import Tables
 from matinee.streaming.live_tables import LiveTables
 
+TRAINERS = {
+    CONTENT: train_content_model,
+    FACTORS: partial(train_factor_model, audit=False),
+    SEGMENTS: train_segment_model,
+}
+
 
 def run_job(job: Callable[[Tables, str], Release], tables: Tables) -> Release:
     return job(tables, scratch_folder(tables.spark, job.__name__))
@@ -27,20 +34,16 @@ def serve(job: Callable[[Tables, str, str], Release], tables: Tables, *models: s
 def saved_models(tables: Tables, *names: str) -> str:
     """A models folder in which the named models have just been published."""
     folder = scratch_folder(tables.spark, "models")
-    trainers = {
-        CONTENT: lambda: train_content_model(tables, f"{folder}/{CONTENT}"),
-        FACTORS: lambda: train_factor_model(tables, f"{folder}/{FACTORS}", audit=False),
-    }
-    concurrently(tables.spark, *(trainers[name] for name in names))
+    concurrently(tables.spark, *(partial(TRAINERS[name], tables, f"{folder}/{name}") for name in names))
     return folder
 
 
 def saved_content_model(tables: Tables) -> ContentModel:
-    return ContentModel.load(tables.spark, f"{saved_models(tables, CONTENT)}/{CONTENT}")
+    return load_content(tables, saved_models(tables, CONTENT))
 
 
 def saved_factor_model(tables: Tables) -> FactorModel:
-    return FactorModel.load(tables.spark, f"{saved_models(tables, FACTORS)}/{FACTORS}")
+    return load_factors(tables, saved_models(tables, FACTORS))
 
 
 def drain(job: Callable[..., StreamingQuery], tables: Tables, *arguments: str) -> LiveTables:

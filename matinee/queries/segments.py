@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.models.segments import SegmentModel
 from matinee.operators import taste
 from matinee.operators.kmeans import fit_kmeans
-from matinee.operators.merges import merge_rating_feed
 from matinee.operators.popularity import most_popular_within
 from matinee.operators.taste import Tastes
+from matinee.plans.serving import SEGMENTS, segment_audience
 from matinee.plans.training import train_segment_model
-from matinee.queries.runs import run_job
-from matinee.session import concurrently
+from matinee.queries.runs import run_job, serve
 from matinee.sources.literals import small_frame
-from matinee.sources.scratch import materialise, scratch_folder
+from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
 
 ELBOW_RANGE = range(2, 11)
@@ -76,13 +75,7 @@ def segment_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved segment that each audience user falls into once the feed's ratings count, without refitting."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "segments")
-    _, current = concurrently(
-        spark,
-        lambda: train_segment_model(tables, folder),
-        lambda: Tastes.measure(merge_rating_feed(tables["ratings"], tables["rating_feed"]), tables["movies"]),
-    )
-    return SegmentModel.load(spark, folder).assign_users(tables["audience"], current)
+    return serve(segment_audience, Tables(spark, data_dir), SEGMENTS).read("segments")
 
 
 def taste_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import on_scale
 from matinee.operators.ranking import with_position
 from matinee.sources.files import Files
+from matinee.sources.literals import small_frame
+from matinee.sources.scratch import materialise
 from matinee.sources.tables import SCHEMAS
 
 
@@ -55,7 +57,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The known UTF-8 files of a folder as (line_id, file_name, line_text), with ids that rise in file order."""
     present = [f"{folder}/{name}" for name in Files(spark).names_in(folder) if name in LAYOUTS]
     if not present:
-        return spark.createDataFrame([], SCHEMAS["csv_lines"])
+        return small_frame(spark, SCHEMAS["csv_lines"])
     lines = spark.read.text(present).selectExpr(
         "_metadata.file_name",
         "_metadata.file_block_start AS block",
@@ -80,6 +82,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_file(lines: DataFrame, file_name: str) -> DataFrame:
+    """`parse_lines` for one file, computed once."""
+    return materialise(parse_lines(lines.where(F.col("file_name") == file_name)))
+
+
 def accepted_records(parsed: DataFrame, file_name: str) -> DataFrame:
     """The accepted lines of one file, as line_id and that file's fields."""
     in_file = parsed.where(F.col("accepted") & (F.col("file_name") == file_name))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, uri: str) -> int:
+        """The bytes in a file as `DataFrame.inputFiles` names it."""
+        system, location = self._resolve(unquote(uri))
+        return system.getFileStatus(location).getLen()
+
     def fingerprint(self, path: str) -> str:
         """Total size and modification time of a file or folder, to tell later whether it has changed."""
         system, location = self._resolve(path)

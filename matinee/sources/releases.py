@@ -7,6 +7,7 @@ readable, and nothing is ever overwritten or deleted.
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -77,13 +78,21 @@ def release_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{name}" for name in Files(spark).names_in(root) if RELEASE_NAME.fullmatch(name)]
 
 
-def new_release(spark: SparkSession, root: str) -> Release:
-    """Begin a release under `root`. Readers do not see it until it is published."""
-    earlier = release_folders(spark, root)
-    number = int(RELEASE_NAME.fullmatch(earlier[-1].rpartition("/")[2])[1]) + 1 if earlier else 1
+def new_release(spark: SparkSession, root: str, number: int | None = None) -> Release:
+    """Begin a release under `root`, by default numbered after all others. Readers see it once it is published."""
+    if number is None:
+        earlier = release_folders(spark, root)
+        number = int(RELEASE_NAME.fullmatch(earlier[-1].rpartition("/")[2])[1]) + 1 if earlier else 1
     return Release(spark, f"{root}/v{number:010d}-{uuid.uuid4().hex[:8]}")
 
 
+def publish(root: str, tables: Mapping[str, DataFrame], **facts) -> Release:
+    """Write independent Parquet tables as a new release under `root`, and publish it."""
+    release = new_release(next(iter(tables.values())).sparkSession, root)
+    release.write_all(**tables)
+    return release.publish(**facts)
+
+
 def scratch_release(spark: SparkSession, label: str) -> Release:
     """A place in the shared folder for tables that one job needs and nobody else will read."""
     return Release(spark, scratch_folder(spark, label))

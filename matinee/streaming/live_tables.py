@@ -43,7 +43,7 @@ class LiveTables:
 
     def apply(self, batch_id: int, change: Callable[["LiveTables"], None]) -> None:
         """Publish all that `change` replaces, appends and upserts, or nothing if it fails."""
-        release = new_release(self.spark, self._root)
+        release = new_release(self.spark, self._root, number=batch_id - BEFORE_FIRST_BATCH)
         release.facts["batch_id"] = batch_id
         self._releases.append(release)
         try:
