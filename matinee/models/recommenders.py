@@ -27,8 +27,8 @@ CANDIDATES_PER_SOURCE = 200
 
 def ratings_of(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """The (user_id, movie_id, rating) rows of the given users, computed once."""
-    rows = spread(ratings.select(*PAIR, "rating"), *PAIR)
-    return materialise(lookup(rows, users.select("user_id"), "user_id", "left_semi"))
+    theirs = lookup(ratings.select(*PAIR, "rating"), users.select("user_id"), "user_id", "left_semi")
+    return materialise(spread(theirs, *PAIR))
 
 
 def favourites(ratings: DataFrame, n: int = 1) -> DataFrame:
@@ -43,7 +43,7 @@ def usable_seeds(seeds: DataFrame, content: ContentModel) -> DataFrame:
 
 def seeded_lists(seeds: DataFrame, content: ContentModel, n: int = LIST_LENGTH) -> DataFrame:
     """Add (rank, movie_id, similarity) for the `n` neighbours of each row's seed. Rated movies are not removed."""
-    return lookup(seeds, list_rows(content.neighbours(n, seeds), SEED, "similarity"), SEED)
+    return list_rows(seeds.join(materialise(content.neighbours(n, seeds)), SEED), "similarity")
 
 
 def with_popular_list(users: DataFrame, ratings: DataFrame, movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -70,7 +70,7 @@ def collaborative_lists(
     slack: float = 0.0,
 ) -> DataFrame:
     """Each user's `n` highest predictions outside `rated`. A movie missing from `movies` leaves a gap in `rank`."""
-    best = list_rows(factors.best_unrated(rated, n, users, slack), "user_id", "predicted_rating")
+    best = list_rows(factors.best_unrated(rated, n, users, slack), "predicted_rating")
     return best.join(movies, "movie_id").select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import best_first
-from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.sources.literals import arrow_table
+from matinee.sources.scratch import materialise
 
 VISITORS_PER_LANE = 20_000
 
@@ -21,23 +21,33 @@ def list_schema(key: str) -> str:
     return f"{key} bigint, movie_ids array<bigint>, scores array<double>"
 
 
+def lanes_for(visits: DataFrame) -> DataFrame:
+    """(block, n_lanes): how many tasks share the visitors of each block, so that a popular one makes no large task."""
+    return materialise(visits.groupBy("block").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_LANE}) AS n_lanes")))
+
+
 def search_blocks(
-    visitors: DataFrame, members: DataFrame, key: str, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    visitors: DataFrame,
+    members: DataFrame,
+    lanes: DataFrame,
+    key: str,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """The results of `search(visitors, members)` for every `block` that has both.
 
-    A block with many visitors is copied into lanes that share them by `key`, so a popular block makes no large task.
+    Each of a block's lanes gets a copy of its members, and a share of its visitors by their `key`.
     """
     nothing = arrow_table(schema)
 
     def meet(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         return search(guests, hosts) if len(guests) and len(hosts) else nothing
 
-    lanes = visitors.groupBy("block").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_LANE}) AS n_lanes"))
-    queued = lookup(visitors, lanes, "block").withColumn("lane", F.expr(f"pmod(xxhash64({key}), n_lanes)"))
-    copies = lookup(members, lanes, "block").selectExpr(
+    queued = visitors.join(lanes, "block").withColumn("lane", F.expr(f"pmod(xxhash64({key}), n_lanes)"))
+    copies = members.join(lanes, "block").selectExpr(
         "block AS member_block",
         "explode(sequence(0L, n_lanes - 1)) AS member_lane",
+        # Both sides may come from one table. An alias makes a column the members' own, as `cogroup` requires.
         *(f"{name} AS {name}" for name in members.drop("block").columns),
     )
     meetings = queued.groupBy("block", "lane").cogroup(copies.groupBy("member_block", "member_lane"))
@@ -46,7 +56,7 @@ def search_blocks(
 
 def merge_lists(lists: DataFrame, key: str, n: int) -> DataFrame:
     """One list per key with the `n` best distinct movies of all its lists."""
-    found = list_rows(lists, key, "score").groupBy(key, "movie_id").agg(F.max("score").alias("score"))
+    found = list_rows(lists, "score").groupBy(key, "movie_id").agg(F.max("score").alias("score"))
     return (
         top_per_group(found, [key], best_first("score"), n)
         .groupBy(key)
@@ -55,8 +65,9 @@ def merge_lists(lists: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
-def list_rows(lists: DataFrame, key: str, score: str) -> DataFrame:
-    """Lists as (key, rank, movie_id, score) rows."""
-    return lists.selectExpr(key, "posexplode(arrays_zip(movie_ids, scores)) AS (place, entry)").selectExpr(
-        key, "place + 1 AS rank", "entry.movie_ids AS movie_id", f"entry.scores AS {score}"
+def list_rows(lists: DataFrame, score: str) -> DataFrame:
+    """One row per entry of a list: the list's other columns, then (rank, movie_id, score)."""
+    others = lists.drop("movie_ids", "scores").columns
+    return lists.selectExpr(*others, "posexplode(arrays_zip(movie_ids, scores)) AS (place, entry)").selectExpr(
+        *others, "place + 1 AS rank", "entry.movie_ids AS movie_id", f"entry.scores AS {score}"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.kernels.cosine import CosineBlock
-from matinee.operators.blocks import list_rows, list_schema, merge_lists, search_blocks
+from matinee.operators.blocks import lanes_for, list_rows, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import lookup, stack
 from matinee.operators.ranking import top_overall, top_per_group, with_position, with_running_count
 from matinee.operators.tasks import task_count
@@ -77,7 +77,7 @@ def approximate_neighbours(catalogue: DataFrame, n: int, recall: float = TARGET_
     places, truth = concurrently(
         catalogue.sparkSession,
         lambda: _file_places(catalogue, candidates),
-        lambda: materialise(list_rows(exact_neighbours(probes, candidates, n), SEED, "score")),
+        lambda: materialise(list_rows(exact_neighbours(probes, candidates, n), "score")),
     )
     span_bits = max(MIN_SPAN_BITS, _span_bits_for(recall, places, truth))
     log.info("Spans of %d movies reach a recall of %.2f on the probes.", 2**span_bits, recall)
@@ -170,6 +170,7 @@ def _search(seeds: DataFrame, visits: DataFrame, candidates: DataFrame, members:
     lists = search_blocks(
         visits.join(seeds, "movie_id"),
         members.join(candidates, "movie_id"),
+        lanes_for(visits),
         "movie_id",
         lambda visitors, movies: CosineBlock(movies).nearest(visitors, n),
         list_schema(SEED),

@@ -51,6 +51,7 @@ def weighted_sums(tiles: DataFrame, vectors: DataFrame, source: str, target: str
             yield totals.slice(0, len(totals) - 1)
         yield from held_back
 
+    # The aliases tell these columns from the tiles' own, as `cogroup` requires.
     needs = tiles.selectExpr("tile AS for_tile", f"{source} AS {source}").distinct()
     deliveries = needs.join(vectors.select(source, "factors").hint("merge"), source)
     partial_sums = tiles.groupBy("tile").cogroup(deliveries.groupBy("for_tile")).applyInArrow(multiply, schema)

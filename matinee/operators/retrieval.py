@@ -15,7 +15,7 @@ from matinee.functions.columns import exprs, ranking_key
 from matinee.functions.ratings import clip_to_scale
 from matinee.functions.vectors import dot
 from matinee.kernels.inner_product import LENGTH_MARGIN, FactorBlock, tie_breakers
-from matinee.operators.blocks import list_schema, merge_lists, search_blocks
+from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import with_totals
 from matinee.operators.ranking import top_overall, with_position
 from matinee.sources.scratch import materialise
@@ -55,22 +55,24 @@ def _partitioned_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFr
     Blocks are judged in tiers of 1, 2, 4... so that their bounds fit in one small array.
     """
     members = _blocks_by_length(movies, n)
-    rated_lists = (
+    rated_lists = materialise(
         rated.join(members.select("movie_id", "block"), "movie_id")
         .groupBy("user_id", "block")
         .agg(F.collect_list("movie_id").alias("rated"))
     )
 
-    def visit(visitors: DataFrame) -> DataFrame:
+    def visit(visits: DataFrame) -> DataFrame:
+        visits = materialise(visits)
         return search_blocks(
-            visitors.join(rated_lists, ["user_id", "block"], "left"),
+            visits.join(users, "user_id").join(rated_lists, ["user_id", "block"], "left"),
             members.select("block", "movie_id", "factors"),
+            lanes_for(visits),
             "user_id",
             lambda batch, block: FactorBlock(block, n, slack).best_unrated(batch),
             list_schema("user_id"),
         )
 
-    first_lists = materialise(visit(users.selectExpr("*", "0L AS block")))
+    first_lists = materialise(visit(users.selectExpr("0L AS block", "user_id")))
     to_beat = first_lists.selectExpr(
         "user_id", f"get(scores, {n - 1}) AS last_score", f"get(movie_ids, {n - 1}) AS last_id"
     )
@@ -86,7 +88,7 @@ def _partitioned_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFr
         .selectExpr("* EXCEPT (tiers)", "inline(tiers)")
         .withColumn("ceiling", clip_to_scale(F.expr("user_mean + length * longest")) - slack)
         .where(F.isnull("last_score") | (gain > 0) | ((gain == 0) & F.expr("lowest_id < last_id")))
-        .selectExpr(*users.columns, "explode(sequence(low, high)) AS block")
+        .selectExpr("explode(sequence(low, high)) AS block", "user_id")
     )
     return merge_lists(first_lists.unionByName(visit(visitors)), "user_id", n)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,18 @@ def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_tas
     return max(1, worthwhile, math.ceil(work / most_per_task))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *key: str, in_ranges: bool = False) -> DataFrame:
     """Give every core a share of a frame that is read from a few small files, ahead of work that is heavy for its size.
 
-    Ranges of the keys keep a small group together and split a hot one. Larger input is not shuffled.
+    The key should tell rows apart. Its ranges cost a sampling pass, but keep a small group of rows together while
+    splitting a hot one. Larger input has enough partitions as it is, and is not shuffled.
     """
     spark = frame.sparkSession
     cores, paths = spark.sparkContext.defaultParallelism, frame.inputFiles()
-    if not 0 < len(paths) < cores or sum(map(Files(spark).size, paths)) >= cores * SMALL_INPUT_BYTES_PER_CORE:
+    bytes_so_far = accumulate(map(Files(spark).size, paths))
+    if not 0 < len(paths) < cores or any(total >= cores * SMALL_INPUT_BYTES_PER_CORE for total in bytes_so_far):
         return frame
-    return frame.repartitionByRange(cores, *keys)
+    return frame.repartitionByRange(cores, *key) if in_ranges else frame.repartition(cores, *key)
 
 
 def sum_over_batches(

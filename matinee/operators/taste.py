@@ -55,7 +55,7 @@ class Tastes:
             "movie_id", F.explode(split_genres("genres")).alias("genre")
         )
         rated = materialise(
-            spread(ratings.select(*PAIR, "rating"), *PAIR)
+            spread(ratings.select(*PAIR, "rating"), *PAIR, in_ranges=True)
             .join(genres, "movie_id")
             .groupBy("user_id", "genre")
             .agg(F.expr("struct(count(*) AS n_ratings, avg(rating) AS mean_rating) AS taste"))

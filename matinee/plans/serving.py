@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
-from matinee.models.recommenders import Recommender, collaborative_lists
+from matinee.models.recommenders import Recommender, collaborative_lists, ratings_of
 from matinee.models.requests import search_results, similar_to_seed, with_seed_movie
 from matinee.models.segments import SegmentModel
 from matinee.operators.blocks import list_rows
@@ -83,10 +83,10 @@ def recommend_collaborative(
 def recommend_to_newcomers(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
     """Publish collaborative `recommendations` for audience users whom the factor model has never seen."""
     require_list_length(n)
-    theirs = tables["ratings"].join(tables["audience"], "user_id", "left_semi")
+    theirs = ratings_of(tables["audience"], tables["ratings"])
     newcomers = load_factors(tables, models).fold_in(theirs)
     lists = (
-        list_rows(newcomers.best_unrated(theirs, n), "user_id", "predicted_rating")
+        list_rows(newcomers.best_unrated(theirs, n), "predicted_rating")
         .join(newcomers.users, "user_id")
         .select("user_id", "rank", "user_mean", "movie_id", "predicted_rating")
     )
@@ -107,14 +107,14 @@ def list_similar_movies(
     """Publish the `neighbours` of every movie of the content model."""
     content = load_content(tables, models)
     lists = content.approximate_neighbours(n) if approximate else content.neighbours(n)
-    return publish(folder, {"neighbours": list_rows(lists, SEED, "similarity")}, n=n, approximate=approximate)
+    return publish(folder, {"neighbours": list_rows(lists, "similarity")}, n=n, approximate=approximate)
 
 
 def place_new_movies(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
     """Publish the known `neighbours` of each movie that the delivery adds to the catalogue."""
     delivered = accepted_records(parse_file(tables["csv_lines"], "movies.csv"), "movies.csv")
     new_movies = upsert_catalogue(tables["movies"], delivered).where("outcome = 'inserted'")
-    rows = list_rows(load_content(tables, models).neighbours_of_new(new_movies, n), SEED, "similarity")
+    rows = list_rows(load_content(tables, models).neighbours_of_new(new_movies, n), "similarity")
     return publish(folder, {"neighbours": rows.withColumnRenamed(SEED, "new_movie_id")}, n=n)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import documents
 from matinee.operators.blocks import list_rows
-from matinee.operators.neighbours import SEED
 from matinee.operators.routing import LIST_LENGTH
 from matinee.operators.tfidf import fit_vocabulary, tokenise
 from matinee.plans.serving import CONTENT, place_new_movies
@@ -128,7 +127,7 @@ WITH seeds AS ({CLEAN_CATALOGUE_SQL}), seed_weights AS ({TRAIN_CONTENT_MODEL_SQL
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar movies of every movie in the clean catalogue."""
-    return list_rows(saved_content_model(Tables(spark, data_dir)).neighbours(LIST_LENGTH), SEED, "similarity")
+    return list_rows(saved_content_model(Tables(spark, data_dir)).neighbours(LIST_LENGTH), "similarity")
 
 
 SIMILAR_MOVIES_SQL = f"""
@@ -138,7 +137,7 @@ SELECT seed_movie_id, rank, movie_id, similarity FROM ({CATALOGUE_NEIGHBOURS_SQL
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten most similar movies of every movie, each compared with a small part of the catalogue."""
     model = saved_content_model(Tables(spark, data_dir))
-    return list_rows(model.approximate_neighbours(LIST_LENGTH), SEED, "similarity")
+    return list_rows(model.approximate_neighbours(LIST_LENGTH), "similarity")
 
 
 def new_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

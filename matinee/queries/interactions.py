@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import interactions
 from matinee.operators.interactions import PAIR
+from matinee.operators.tasks import spread
 from matinee.plans.training import encode_ratings
 from matinee.queries.runs import run_job
 from matinee.sources.tables import Tables
@@ -26,7 +27,7 @@ def stable_support_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable split into about 80% train and 20% test."""
-    return interactions.train_test_split(Tables(spark, data_dir)["ratings"])
+    return interactions.train_test_split(spread(Tables(spark, data_dir)["ratings"], *PAIR))
 
 
 TRAIN_TEST_SPLIT_SQL = """

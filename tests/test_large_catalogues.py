@@ -138,7 +138,7 @@ def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blo
     lists = saved_content_model(Tables(spark, tmp_path, movies=movies)).neighbours(3)
     lowest_others = [[movie for movie in range(4) if movie != seed][:3] for seed in range(600)]
     assert rows_of(lists) == [(seed, movies, [1.0] * 3) for seed, movies in enumerate(lowest_others)]
-    assert list_rows(lists, SEED, "similarity").count() == 1800
+    assert list_rows(lists, "similarity").count() == 1800
 
 
 def test_blending_by_joins_equals_blending_within_tasks(spark, data_dir, monkeypatch):
@@ -149,6 +149,8 @@ def test_blending_by_joins_equals_blending_within_tasks(spark, data_dir, monkeyp
     monkeypatch.setattr(hybrid, "MAX_BROADCAST_NEIGHBOURS", 0)
     assert_same_rows(hybrid.candidates(sources), candidates)
     assert_same_rows(hybrid.blended_lists(sources, 7, [0, 0.3, 1]), lists)
+    with pytest.raises(ValueError, match="content weight"):
+        hybrid.blended_lists(sources, 7, [1.5])
 
 
 def test_kmeans_converges_on_all_points_from_a_small_warm_up(spark, monkeypatch):

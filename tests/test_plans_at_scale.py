@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from matinee.operators import interactions, popularity
+from matinee.operators.cards import as_cards, dress_cards
 from matinee.queries import monitoring
 from matinee.queries.content import genome_top_tags
 from matinee.sources.scratch import checkpoint, materialise, scratch_folder, shared_folder
@@ -50,6 +51,12 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(skewed_ratings, fi
     assert "skew=true" in final_plan(operator(skewed_ratings))
 
 
+def test_a_hot_movie_is_split_when_cards_are_dressed(spark, skewed_ratings, final_plan):
+    cards = as_cards(skewed_ratings.selectExpr("*", "1 AS rank", "'hybrid' AS model_used"))
+    movies = spark.range(-1, 100).selectExpr("id AS movie_id", "string(id) AS title", "id AS tmdb_id")
+    assert "skew=true" in final_plan(dress_cards(cards, movies, movies))
+
+
 def test_top_n_per_user_is_cut_before_the_shuffle(skewed_ratings, final_plan):
     assert "row_number(), 5, Partial" in final_plan(interactions.best_rated(skewed_ratings, 5))
 
