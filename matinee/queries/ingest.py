@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.ingest import load_delivery, merge_catalogue, merge_ratings
-from matinee.plans.refresh import refresh
 from matinee.queries.runs import run_job
-from matinee.sources.literals import small_frame
 from matinee.sources.scratch import scratch_folder
 from matinee.sources.tables import Tables
 
@@ -77,9 +75,3 @@ SELECT user_id, movie_id, rating, ts,
             ELSE 'inserted' END AS outcome
 FROM (SELECT * FROM ratings UNION ALL BY NAME {VALID_EVENTS_SQL})
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST) = 1"""
-
-
-def refresh_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed, retrain everything, publish recommendations, and return the size of each artefact."""
-    counts = run_job(refresh, Tables(spark, data_dir)).facts["row_counts"]
-    return small_frame(spark, "artefact string, n_rows bigint", counts.items())
