@@ -13,6 +13,7 @@ COLUMN_STEP = 2.0**-20
 
 
 def slices(rows: pa.RecordBatch | pa.Table, size: int) -> list:
+    """The rows in consecutive parts of at most `size`."""
     return [rows.slice(first, size) for first in range(0, len(rows), size)]
 
 
@@ -23,6 +24,7 @@ def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of the runs with these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

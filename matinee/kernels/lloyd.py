@@ -7,6 +7,7 @@ WARM_UP_TOLERANCE = 1e-5
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre. A point's own length is the same for all, so it is left out."""
     return np.argmin((centres**2).sum(axis=1) / 2 - points @ centres.T, axis=1)
 
 

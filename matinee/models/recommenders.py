@@ -15,7 +15,8 @@ from matinee.operators.interactions import PAIR, best_rated
 from matinee.operators.joins import lookup, stack, with_totals
 from matinee.operators.neighbours import SEED
 from matinee.operators.popularity import most_popular
-from matinee.operators.routing import LIST_LENGTH, require_list_length, user_routes
+from matinee.operators.ranking import top_per_group
+from matinee.operators.routing import HYBRID_MIN_RATINGS, LIST_LENGTH, require_list_length, user_routes
 from matinee.operators.tasks import spread
 from matinee.session import concurrently
 from matinee.sources.literals import small_frame
@@ -53,12 +54,24 @@ def with_popular_list(users: DataFrame, ratings: DataFrame, movies: DataFrame, n
 
 
 def cold_start_lists(
-    seeds: DataFrame, content: ContentModel, ratings: DataFrame, movies: DataFrame, n: int = LIST_LENGTH
+    seeds: DataFrame,
+    content: ContentModel,
+    ratings: DataFrame,
+    movies: DataFrame,
+    n: int = LIST_LENGTH,
+    exclude_seen: bool = False,
 ) -> DataFrame:
-    """The neighbours of each user's one seed; the popular list if the content model does not know the seed."""
+    """For users of the content route, the neighbours of their one seed; the popular list if the seed is unusable.
+
+    With `exclude_seen`, neighbours that the user has rated make room for the next ones.
+    """
+    if exclude_seen:
+        unseen = seeded_lists(seeds, content, n + HYBRID_MIN_RATINGS).join(ratings, PAIR, "left_anti")
+        seeded = top_per_group(unseen, ["user_id"], ["rank"], n)
+    else:
+        seeded = seeded_lists(seeds, content, n)
     stranded = seeds.join(content.movies.selectExpr(f"movie_id AS {SEED}"), SEED, "left_anti")
-    seeded = seeded_lists(seeds, content, n).withColumn("model_used", F.lit("content"))
-    return stack([seeded, with_popular_list(stranded, ratings, movies, n)])
+    return stack([seeded.withColumn("model_used", F.lit("content")), with_popular_list(stranded, ratings, movies, n)])
 
 
 def collaborative_lists(

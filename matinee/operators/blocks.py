@@ -18,6 +18,7 @@ VISITORS_PER_LANE = 20_000
 
 
 def list_schema(key: str) -> str:
+    """The schema of lists that belong to the given key column."""
     return f"{key} bigint, movie_ids array<bigint>, scores array<double>"
 
 

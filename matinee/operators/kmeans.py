@@ -1,16 +1,17 @@
 """K-means with many starts and many values of k in the same passes over the data.
 
-Fitting them one after another would take thousands of passes. Here every start warms up in a task of its own on a
+Fitting them one after another would take thousands of passes. Here the starts warm up side by side in tasks, on a
 fixed-size weighted draw of the points. Then the best starts of every k advance together over all points, one Spark
 pass per Lloyd step, until hardly any point changes its cluster.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import DEFAULT_SEED
@@ -37,6 +38,8 @@ class Clustering:
 
 @dataclass
 class _Run:
+    """One start. `centres` are to be tried next; `measured` is the last set whose inertia is known."""
+
     k: int
     centres: np.ndarray
     measured: Clustering | None = None
@@ -51,15 +54,15 @@ def fit_kmeans(
     exact = F.expr("transform(point, z -> rint(z * 1e9) / 1e9)")
     weighted = materialise(points.groupBy(exact.alias("point")).agg(F.expr("double(count(*)) AS weight")))
     drawn, weights = _draw(weighted, seed)
-    results = {k: Clustering(drawn, 0.0) for k in ks if k >= len(drawn)}
+    trivial = {k: Clustering(drawn, 0.0) for k in ks if k >= len(drawn)}
 
-    runs = _warm_up(weighted, drawn, weights, [k for k in ks if k not in results for _ in range(starts)], seed)
+    runs = _warm_up(points.sparkSession, drawn, weights, [k for k in ks if k not in trivial], starts, seed)
     n_tasks = weighted.rdd.getNumPartitions()
     while running := [run for run in runs if not run.converged]:
         _advance(weighted, n_tasks, running, drawn)
-        runs.sort(key=lambda run: run.measured.inertia)
-        runs = [run for k in ks for run in [run for run in runs if run.k == k][:FINALISTS]]
-    return {k: results.get(k) or next(run.measured for run in runs if run.k == k) for k in ks}
+        runs = _best_per_k(runs, FINALISTS)
+    fitted = trivial | {run.k: run.measured for run in _best_per_k(runs, 1)}
+    return {k: fitted[k] for k in ks}
 
 
 def assign_to_centres(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -92,24 +95,28 @@ def _draw(weighted: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return to_matrix(table["point"]), weights
 
 
-def _warm_up(weighted: DataFrame, drawn: np.ndarray, weights: np.ndarray, ks: list[int], seed: int) -> list[_Run]:
-    """One run for each entry of `ks`."""
-    spark = weighted.sparkSession
+def _warm_up(
+    spark: SparkSession, drawn: np.ndarray, weights: np.ndarray, ks: list[int], starts: int, seed: int
+) -> list[_Run]:
     shared = spark.sparkContext.broadcast((drawn, weights))
-    n_tasks = max(1, min(len(ks), spark.sparkContext.defaultParallelism))
+    trials = list(product(ks, range(starts)))
+    n_tasks = max(1, min(len(trials), spark.sparkContext.defaultParallelism))
 
     def warm_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            for number in range(task, len(ks), n_tasks):
-                k = ks[number]
-                random = np.random.default_rng([seed, k, number - ks.index(k)])
-                centres = starting_centres(*shared.value, k, random)
-                yield pa.record_batch({"number": [number], "centres": [centres.tolist()]})
-
-    tasks = spark.range(n_tasks, numPartitions=n_tasks)
-    rows = tasks.mapInArrow(warm_up, "number bigint, centres array<array<double>>").collect()
+        for batch in batches:
+            for k, start in trials[batch["id"][0].as_py() :: n_tasks]:
+                centres = starting_centres(*shared.value, k, np.random.default_rng([seed, k, start]))
+                yield pa.record_batch({"k": [k], "start": [start], "centres": [centres.tolist()]})
+
+    task_numbers = spark.range(n_tasks, numPartitions=n_tasks)
+    rows = task_numbers.mapInArrow(warm_up, "k bigint, start bigint, centres array<array<double>>").collect()
     shared.destroy()
-    return [_Run(ks[number], np.array(centres)) for number, centres in sorted(rows)]
+    return [_Run(k, np.array(centres)) for k, _, centres in sorted(rows)]
+
+
+def _best_per_k(runs: list[_Run], n: int) -> list[_Run]:
+    ordered = sorted(runs, key=lambda run: (run.k, run.measured.inertia))
+    return [run for _, rivals in groupby(ordered, key=lambda run: run.k) for run in islice(rivals, n)]
 
 
 def _advance(weighted: DataFrame, n_tasks: int, runs: list[_Run], spare_points: np.ndarray) -> None:

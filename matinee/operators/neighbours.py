@@ -115,6 +115,7 @@ def _span_bits_for(recall: float, places: DataFrame, truth: DataFrame) -> int:
 
 
 def _search_spans(seeds: DataFrame, candidates: DataFrame, places: DataFrame, span_bits: int, n: int) -> DataFrame:
+    """Compare each seed with the candidates in its spans, however many blocks a span takes."""
     block_size = 2 ** min(span_bits, BLOCK_BITS)
     blocks_per_span = 2**span_bits // block_size
     members = places.where("NOT is_seed").selectExpr(f"place div {block_size} AS block", "movie_id")
@@ -155,6 +156,7 @@ def _partitioned_neighbours(seeds: DataFrame, candidates: DataFrame, n: int) ->
 
 
 def _reaches(vectors: DataFrame) -> DataFrame:
+    """One row per movie and term, with the vector's reach there. Lower term ids are the more frequent terms."""
     unpacked = "inline(arrays_zip(term_ids, weights)) AS (term_id, weight)"
     cells = vectors.selectExpr("* EXCEPT (term_ids, weights)", unpacked)
     so_far = Window.partitionBy("movie_id").orderBy("term_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -34,6 +34,7 @@ def user_routes(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def require_list_length(n: int) -> None:
+    """Refuse a list length that the service does not offer."""
     if not 1 <= n <= MAX_LIST_LENGTH:
         raise ValueError(f"A list must have 1 to {MAX_LIST_LENGTH} movies, not {n}.")
 

@@ -88,6 +88,7 @@ def _orthonormal_rest(space: MovieSpace, basis: list[Block], block: Block, produ
 
 
 def _orthonormalising_weights(products: np.ndarray) -> np.ndarray:
+    """The combination of basis and block that leaves the block's new directions, orthonormal and without noise."""
     overlap, rest = _split(products)
     squares, directions = np.linalg.eigh(rest)
     scale = np.linalg.eigvalsh(products[len(overlap) :]).max(initial=0.0)

@@ -58,6 +58,7 @@ class LiveTables:
         return self._write(name, rows, None, 1)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to the table."""
         return self._write(name, rows, None, self._n_parts(name) + 1)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
