@@ -44,6 +44,7 @@ def sum_over_batches(
     add: Callable[[np.ndarray, pa.RecordBatch], None],
     shape: tuple[int, ...],
     n_tasks: int | None = None,
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """An array of a fixed shape, summed over a frame: `add(total, batch)` adds one batch's share to `total`.
 
@@ -53,29 +54,28 @@ def sum_over_batches(
     starts = range(0, size, CELLS_PER_STRIP)
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
+        total = np.zeros(size, dtype)
         for batch in batches:
             add(total.reshape(shape), batch)
         yield _strips({start: total[start : start + CELLS_PER_STRIP] for start in starts})
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _strips(_added(batches, dtype))
+
     strips = frame.mapInArrow(partial_sum, STRIP_SCHEMA)
     if n_tasks is None or n_tasks * size > MAX_FETCHED_CELLS:
-        strips = strips.repartition("strip").mapInArrow(_merge_strips, STRIP_SCHEMA)
-    total = np.zeros(size)
-    for start, cells in _added(strips.toArrow().to_batches()).items():
+        strips = strips.repartition("strip").mapInArrow(merge, STRIP_SCHEMA)
+    total = np.zeros(size, dtype)
+    for start, cells in _added(strips.toArrow().to_batches(), dtype).items():
         total[start : start + CELLS_PER_STRIP] = cells
     return total.reshape(shape)
 
 
-def _merge_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _strips(_added(batches))
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+def _added(batches: Iterator[pa.RecordBatch], dtype: type) -> dict[int, np.ndarray]:
     sums = {}
     for batch in batches:
         for start, cells in zip(batch["strip"].to_pylist(), batch["cells"]):
-            sums[start] = sums.get(start, 0) + np.frombuffer(cells.as_buffer())
+            sums[start] = sums.get(start, 0) + np.frombuffer(cells.as_buffer(), dtype)
     return sums
 
 

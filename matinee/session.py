@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,5 +31,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps side by side, so that one's Spark jobs use the cores that another's leave idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,7 +1,9 @@
-"""The few file operations that DataFrames lack, on whichever file system a path names. Nothing here deletes."""
+"""The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -56,6 +58,17 @@ class Files:
         if system.exists(location) or not system.rename(unfinished, location):
             raise FileExistsError(path)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a fresh name, and remove it when the block ends. The library deletes nothing else."""
+        path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, location = self._resolve(path)
+        system.mkdirs(location)
+        try:
+            yield path
+        finally:
+            system.delete(location, True)
+
     def _resolve(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location

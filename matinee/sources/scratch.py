@@ -2,10 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -28,9 +36,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint().hint("merge")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch space of a block: shuffle files after each step, and the tables that it wrote at its end.
+
+    The block is given a function like `materialise` for results that have to outlive it.
+    """
+    outside = copy_context()
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder, _switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+        token = _temporary_folder.set(folder)
+        try:
+            yield lambda frame: outside.copy().run(materialise, frame)
+        finally:
+            _temporary_folder.reset(token)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +66,16 @@ def shared_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """A setting that the session has already made, either way, is left alone."""
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(setting)
