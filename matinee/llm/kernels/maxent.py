@@ -29,7 +29,7 @@ TEMPLATES = (
     ("output", (3,)),
 )
 BEFORE_TEXT = GOLDEN
-TOKENS_PER_STEP = 1 << 11
+TOKENS_PER_STEP = 1 << 12
 RUNNING_TOTAL = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
