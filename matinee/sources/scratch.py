@@ -3,9 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import NamedTuple
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import Files
@@ -13,7 +16,13 @@ from matinee.sources.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanups: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -29,31 +38,50 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like `materialise`, for a large step of a loop: Spark can clean it up later, and it is never broadcast."""
+    """Like `materialise`, for a frame whose partitions and row order have to stay as they are."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint().hint("merge")
+    return frame.checkpoint()
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Free the scratch space of a block: shuffle files after each step, and the tables that it wrote at its end.
+    """Free the scratch space of a block: shuffle files after each step, and its tables and broadcasts at its end.
 
     The block is given a function like `materialise` for results that have to outlive it.
     """
     outside = copy_context()
-    with Files(spark).temporary_folder(shared_folder(spark)) as folder, _switched_on(spark, SHUFFLE_CLEANUP_SETTING):
-        token = _temporary_folder.set(folder)
-        try:
-            yield lambda frame: outside.copy().run(materialise, frame)
-        finally:
-            _temporary_folder.reset(token)
+    with ExitStack() as cleanups:
+        folder = cleanups.enter_context(Files(spark).temporary_folder(shared_folder(spark)))
+        cleanups.enter_context(_switched_on(spark, SHUFFLE_CLEANUP_SETTING))
+        cleanups.callback(_scope.reset, _scope.set(_Scope(folder, cleanups)))
+        yield lambda frame: outside.copy().run(materialise, frame)
+
+
+def frees_scratch(job: Callable) -> Callable:
+    """Run a job, which takes `Tables` first and publishes all that it has to keep, within `temporary_tables`."""
+
+    @wraps(job)
+    def run(tables, *arguments, **options):
+        with temporary_tables(tables.spark):
+            return job(tables, *arguments, **options)
+
+    return run
+
+
+def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of a checked size, until the end of the enclosing `temporary_tables` block if there is one."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.cleanups.callback(shared.destroy)
+    return shared
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.folder if scope else shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
