@@ -11,6 +11,10 @@ EXCLUDED = -1.0
 # A ranking key of a score below 8 takes 33 of a double's 53 bits, which leaves 20 for the column number.
 COLUMN_STEP = 2.0**-20
 
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = 0x9E3779B97F4A7C15
+MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def slices(rows: pa.RecordBatch | pa.Table, size: int) -> list:
     """The rows in consecutive parts of at most `size`."""
@@ -57,6 +61,21 @@ def locate(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[positions] == wanted, positions, -1)
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    values = (values ^ (values >> 30)) * MULTIPLIERS[0]
+    values ^= values >> 27
+    values *= MULTIPLIERS[1]
+    values ^= values >> 31
+    return values
+
+
+def hashed_noise(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """A row of random numbers with mean 0 and variance 1 for each id, which depends on the id and the seed alone."""
+    states = mix(mix(ids.astype(np.uint64)) + seed % 2**64)[:, None] + np.arange(1, width + 1, dtype=np.uint64) * GOLDEN
+    return mix(states).view(np.int64) * (np.sqrt(3) / 2**63)
+
+
 def ranking_keys(scores: np.ndarray) -> np.ndarray:
     """Scores in the precision at which they are compared."""
     keys = scores * 10.0**RANKING_DECIMALS

@@ -1,5 +1,6 @@
 """A batch of sparse rows."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +39,23 @@ class SparseRows(NamedTuple):
         return SparseRows(offsets, self.columns[entries], self.values[entries])
 
     def times(self, dense: np.ndarray, add_to: np.ndarray | None = None) -> np.ndarray:
-        """The product with a dense matrix. Rows of equal length are multiplied together as a stack."""
+        """The product with a dense matrix."""
+        product = np.zeros((len(self.offsets) - 1, dense.shape[1])) if add_to is None else add_to
+        for rows, entries in self._stacks():
+            product[rows] += (self.values[entries][:, None, :] @ dense[self.columns[entries]])[:, 0]
+        return product
+
+    def gram_matrices(self, dense: np.ndarray) -> np.ndarray:
+        """For each row, the summed outer products of the rows of `dense` that its columns name."""
+        grams = np.zeros((len(self.offsets) - 1, dense.shape[1], dense.shape[1]))
+        for rows, entries in self._stacks():
+            gathered = dense[self.columns[entries]]
+            grams[rows] += gathered.transpose(0, 2, 1) @ gathered
+        return grams
+
+    def _stacks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows of equal length at a time, with a matrix of their entries' positions. Long rows come in parts."""
         lengths = self.lengths()
-        product = np.zeros((len(lengths), dense.shape[1])) if add_to is None else add_to
         by_length = np.argsort(lengths)
         distinct, starts = np.unique(lengths[by_length], return_index=True)
         for length, rows in zip(distinct, np.split(by_length, starts[1:])):
@@ -49,6 +64,4 @@ class SparseRows(NamedTuple):
                 height = GATHER_SIZE // len(span)
                 for top in range(0, len(rows), height):
                     stack = rows[top : top + height]
-                    entries = self.offsets[stack, None] + span
-                    product[stack] += (self.values[entries][:, None, :] @ dense[self.columns[entries]])[:, 0]
-        return product
+                    yield stack, self.offsets[stack, None] + span

@@ -2,10 +2,12 @@
 
 A is the sparse matrix of ratings less their user's mean, and always stays in Spark. A *block* is a dense matrix with
 one row per movie. Blocks within `MAX_BROADCAST_CELLS` are arrays that are broadcast, so a pass over A needs no
-shuffle of ratings. Blocks of a larger catalogue are tables that are joined to tiles of A.
+shuffle. Blocks of a larger catalogue are tables whose rows travel to tiles of A. Both kinds start from the same block
+and take the same steps, so they differ only in where the numbers are kept.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -14,41 +16,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
-from matinee.kernels.arrays import pack, to_lists, to_matrix, unnest
+from matinee.kernels.arrays import hashed_noise, pack, to_lists, to_matrix, unnest
 from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR, USER_MEAN, mean_centre, user_means
-from matinee.operators.products import tiled, unpacked, weighted_sums
+from matinee.operators.products import Tiles, packed_schema, stored_vectors, unpacked
+from matinee.operators.ranking import top_overall
 from matinee.operators.tasks import spread, sum_over_batches, task_count
-from matinee.sources.scratch import checkpoint, materialise
+from matinee.sources.scratch import materialise, scratch_broadcast
 
-MAX_BROADCAST_CELLS = 1 << 24
+MAX_BROADCAST_CELLS = 1 << 23
 RATINGS_PER_TASK = (10_000, 20_000_000)
-PACKED_BLOCK = "movie_id bigint, factors binary"
+PACKED_BLOCK = packed_schema("movie_id")
 
 
-class BroadcastSpace:
+class ArraySpace:
+    """What can be done with blocks that are arrays without a pass over the data."""
+
+    def inner(self, blocks: Sequence[np.ndarray]) -> np.ndarray:
+        """The dot products of all columns of the blocks with the columns of the last one."""
+        return np.vstack([block.T @ blocks[-1] for block in blocks])
+
+    def combine(self, blocks: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
+        """The blocks, side by side, times a small matrix."""
+        edges = np.cumsum([block.shape[1] for block in blocks])[:-1]
+        return sum(block @ part for block, part in zip(blocks, np.split(weights, edges)))
+
+
+class BroadcastSpace(ArraySpace):
     """Blocks are arrays. A user's row of A is gathered into one record, which the size of the catalogue bounds."""
 
     def __init__(self, ratings: DataFrame, movies: pa.Table):
         self.spark = ratings.sparkSession
         movies = movies.sort_by("movie_id")
         self.ids, self.counts = np.asarray(movies["movie_id"]), np.asarray(movies["n_train"])
-        self.n_tasks = task_count(self.spark, int(self.counts.sum()), *RATINGS_PER_TASK)
-        self.rows = checkpoint(
-            ratings.repartition(self.n_tasks, "user_id")
+        self.rows = materialise(
+            ratings.repartition(task_count(self.spark, int(self.counts.sum()), *RATINGS_PER_TASK), "user_id")
             .groupBy("user_id")
             .agg(*exprs("count(*) AS n_train", USER_MEAN, "collect_list(struct(movie_id, rating)) AS cells"))
             .selectExpr("* EXCEPT (cells)", "cells.movie_id AS movie_ids", "cells.rating AS ratings")
         )
+        self.n_tasks = self.rows.rdd.getNumPartitions()
 
     def start(self, width: int, seed: int) -> np.ndarray:
-        """A random block that leans towards the most rated movies; for a tiny catalogue, the whole space at once."""
-        if len(self.ids) <= 4 * width:
-            return np.eye(len(self.ids))
-        noise = np.sqrt(self.counts / self.counts.sum()) / 4
-        block = np.random.default_rng(seed).standard_normal((len(self.ids), width)) * noise[:, None]
-        block[np.argsort(-self.counts, kind="stable")[:width], np.arange(width)] += 1
-        return block
+        """A random block that leans towards the most rated movies."""
+        places = np.argsort(np.argsort(-self.counts, kind="stable"))
+        return _start_rows(self.ids, self.counts / max(self.counts.sum(), 1), places, width, seed)
 
     def gram_product(self, block: np.ndarray) -> np.ndarray:
         """A'A times the block."""
@@ -63,18 +75,9 @@ class BroadcastSpace:
         shared.destroy()
         return product
 
-    def inner(self, blocks: Sequence[np.ndarray]) -> np.ndarray:
-        """The dot products of all columns of the blocks with the columns of the last one."""
-        return np.vstack([block.T @ blocks[-1] for block in blocks])
-
-    def combine(self, blocks: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
-        """The blocks, side by side, times a small matrix."""
-        edges = np.cumsum([block.shape[1] for block in blocks])[:-1]
-        return sum(block @ part for block, part in zip(blocks, np.split(weights, edges)))
-
     def vectors(self, block: np.ndarray) -> tuple[DataFrame, DataFrame]:
         """A times the block, as (user_id, n_train, user_mean, factors); the block, as (movie_id, n_train, factors)."""
-        shared = self.spark.sparkContext.broadcast((self.ids, self.counts, block))
+        shared = scratch_broadcast(self.spark, (self.ids, self.counts, block))
 
         def of_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, _, vectors = shared.value
@@ -96,10 +99,10 @@ class BroadcastSpace:
 
 
 class TableBlock:
-    """A block as a checkpointed (movie_id, packed factors) table."""
+    """A block as a stored (movie_id, packed factors) table."""
 
     def __init__(self, vectors: DataFrame, width: int):
-        self.vectors, self.width = checkpoint(vectors), width
+        self.vectors, self.width = stored_vectors(vectors), width
 
 
 class PartitionedSpace:
@@ -108,20 +111,23 @@ class PartitionedSpace:
     def __init__(self, ratings: DataFrame, movies: DataFrame):
         self.users = materialise(user_means(ratings).withColumnRenamed("n_ratings", "n_train"))
         self.movies = materialise(movies)
-        self.tiles = tiled(mean_centre(ratings, self.users).selectExpr(*PAIR, "centred AS value"))
+        self.tiles = Tiles(mean_centre(ratings, self.users).selectExpr(*PAIR, "centred AS value"))
 
     def start(self, width: int, seed: int) -> TableBlock:
+        total = self.movies.selectExpr("sum(n_train)").first()[0]
+
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = np.asarray(batch["movie_id"]).astype(np.uint64)
-                block = np.array([np.random.default_rng([seed, movie_id]).standard_normal(width) for movie_id in ids])
-                block *= np.sqrt(np.asarray(batch["n_train"]))[:, None]
-                yield pa.record_batch({"movie_id": batch["movie_id"], "factors": pack(block)})
+                ids, counts, ranks = map(np.asarray, batch.columns)
+                block = _start_rows(ids, counts / total, ranks - 1, width, seed)
+                yield pa.record_batch({"movie_id": ids, "factors": pack(block)})
 
-        return TableBlock(spread(self.movies, "movie_id").mapInArrow(draw, PACKED_BLOCK), width)
+        most_rated = top_overall(self.movies, [F.desc("n_train"), "movie_id"], width).drop("n_train")
+        ranked = spread(self.movies, "movie_id").join(most_rated, "movie_id", "left").fillna({"rank": width + 1})
+        return TableBlock(ranked.mapInArrow(draw, PACKED_BLOCK), width)
 
     def gram_product(self, block: TableBlock) -> TableBlock:
-        return TableBlock(weighted_sums(self.tiles, self._product(block), "user_id", "movie_id"), block.width)
+        return TableBlock(self.tiles.weighted_sums(self._product(block), "user_id"), block.width)
 
     def inner(self, blocks: Sequence[TableBlock]) -> np.ndarray:
         width = blocks[-1].width
@@ -145,19 +151,30 @@ class PartitionedSpace:
         return users, self.movies.join(unpacked(block.vectors, "movie_id"), "movie_id")
 
     def _product(self, block: TableBlock) -> DataFrame:
-        return weighted_sums(self.tiles, block.vectors, "movie_id", "user_id")
+        return self.tiles.weighted_sums(block.vectors, "movie_id")
 
 
-MovieSpace = BroadcastSpace | PartitionedSpace
+Space = ArraySpace | PartitionedSpace
 Block = np.ndarray | TableBlock
 
 
-def movie_space(ratings: DataFrame, width: int) -> MovieSpace:
+@contextmanager
+def movie_space(ratings: DataFrame, width: int) -> Iterator[BroadcastSpace | PartitionedSpace]:
     """The cheaper space that can hold blocks of this width for the rated movies."""
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_train"))
     max_movies = MAX_BROADCAST_CELLS // width
     fetched = movies.limit(max_movies + 1).toArrow()
-    return BroadcastSpace(ratings, fetched) if len(fetched) <= max_movies else PartitionedSpace(ratings, movies)
+    if len(fetched) <= max_movies:
+        yield BroadcastSpace(ratings, fetched)
+    else:
+        space = PartitionedSpace(ratings, movies)
+        with space.tiles.pinned():
+            yield space
+
+
+def _start_rows(ids: np.ndarray, shares: np.ndarray, places: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Noise by each movie's share of the ratings, and a 1 in the column of its place among the most rated."""
+    return hashed_noise(ids, width, seed) * np.sqrt(shares)[:, None] / 4 + (places[:, None] == np.arange(width))
 
 
 def _centred_rows(batch: pa.RecordBatch, ids: np.ndarray) -> SparseRows:

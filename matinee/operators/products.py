@@ -3,59 +3,120 @@
 Between Arrow steps a vector is *packed* into a binary value, which Spark moves as a whole and not entry by entry.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matinee.kernels.arrays import pack, to_lists, to_matrix
+from matinee.kernels.arrays import pack, to_lists, to_matrix, unnest
 from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR
 from matinee.operators.ranking import with_position
+from matinee.operators.tasks import task_count
+from matinee.sources.scratch import materialise, temporary_tables
 
 CELLS_PER_TILE = 100_000
+TILES_PER_TASK = (1, 100)
+OTHER_SIDE = dict(zip(PAIR, reversed(PAIR)))
 
 
-def tiled(cells: DataFrame) -> DataFrame:
-    """Cut (user_id, movie_id, value) cells into equally full tiles. A very active user simply spans several."""
-    numbered = with_position(cells.select(*PAIR, "value"), PAIR, "position")
-    return numbered.selectExpr(f"position div {CELLS_PER_TILE} AS tile", *PAIR, "value")
+class Tiles:
+    """(user_id, movie_id, value) cells in the order of one side, cut into equally full tiles of one stored row each.
 
-
-def weighted_sums(tiles: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
-    """(target, packed factors): for each id of the `target` side, the sum of value times vector over its cells.
-
-    `vectors` holds (source, factors) for every id of the other side. A vector is shuffled once per tile that needs
-    it, not once per cell, and each tile sends back one partial sum per target.
+    A very active user, or a very popular movie, simply spans several tiles.
     """
-    schema = f"{target} bigint, factors binary"
 
-    def multiply(cells: pa.Table, needed: pa.Table) -> pa.Table:
-        ids = np.asarray(needed[source])
-        order = np.argsort(ids)
-        columns = order[np.searchsorted(ids[order], np.asarray(cells[source]))]
-        targets, values = np.asarray(cells[target]), np.asarray(cells["value"])
-        sums = _sums_by_key(targets, columns, values, to_matrix(needed["factors"]))
-        return pa.table(sums, [target, "factors"])
+    def __init__(self, cells: DataFrame, ordered_by: str = "user_id"):
+        with temporary_tables(cells.sparkSession) as keep:
+            stored = keep(
+                with_position(cells.select(*PAIR, "value"), [ordered_by, OTHER_SIDE[ordered_by]], "position")
+                .groupBy(F.expr(f"position div {CELLS_PER_TILE} AS tile"))
+                .agg(F.collect_list(F.struct(*PAIR, "value")).alias("cells"))
+                .selectExpr("tile", *(f"cells.{name} AS {name}s" for name in (*PAIR, "value")))
+            )
+        # Spark would shuffle a single partition again, but it keeps two or more as they are.
+        self._n_tasks = max(2, task_count(cells.sparkSession, stored.count(), *TILES_PER_TASK))
+        self._rows = stored.repartition(self._n_tasks, "tile")
+        self._needs = {
+            side: stored.selectExpr("tile AS for_tile", f"explode(array_distinct({side}s)) AS {side}").repartition(
+                self._n_tasks, side
+            )
+            for side in PAIR
+        }
+
+    @contextmanager
+    def pinned(self) -> Iterator["Tiles"]:
+        """Keep the tiles, and the lists of the vectors that they need, in place, so that a loop moves only vectors."""
+        frames = [frame.persist() for frame in (self._rows, *self._needs.values())]
+        try:
+            yield self
+        finally:
+            for frame in frames:
+                frame.unpersist()
+
+    def apply(
+        self,
+        kernel: Callable[[np.ndarray, SparseRows, np.ndarray], pa.Table],
+        vectors: DataFrame,
+        source: str,
+        schema: str,
+    ) -> DataFrame:
+        """The results of `kernel(ids, rows, matrix)` for each tile.
+
+        `vectors` holds (source, factors) for every id of one side. `rows` has a row for each of the tile's `ids` of the
+        other side, whose columns point into `matrix`. A vector is shuffled once per tile that needs it, not per cell.
+        """
+
+        def meet(tile: pa.Table, needed: pa.Table) -> pa.Table:
+            sources, targets, values = (unnest(tile[f"{name}s"])[1] for name in (source, OTHER_SIDE[source], "value"))
+            needed = needed.sort_by(source)
+            (ids, rows), columns = np.unique(targets, return_inverse=True), np.searchsorted(needed[source], sources)
+            return kernel(ids, SparseRows.from_entries(rows, columns, values, len(ids)), to_matrix(needed["factors"]))
+
+        offered = vectors.select(source, "factors").repartition(self._n_tasks, source).hint("merge")
+        deliveries = self._needs[source].join(offered, source).repartition(self._n_tasks, "for_tile")
+        return self._rows.groupBy("tile").cogroup(deliveries.groupBy("for_tile")).applyInArrow(meet, schema)
+
+    def weighted_sums(self, vectors: DataFrame, source: str) -> DataFrame:
+        """For each id of the other side, the sum of value times vector over its cells, as packed `factors`."""
+        target = OTHER_SIDE[source]
+
+        def multiply(ids: np.ndarray, rows: SparseRows, matrix: np.ndarray) -> pa.Table:
+            return pa.table({target: ids, "factors": pack(rows.times(matrix))})
+
+        return added_up(self.apply(multiply, vectors, source, packed_schema(target)), target)
+
+
+def packed_schema(key: str) -> str:
+    return f"{key} bigint, factors binary"
+
+
+def added_up(parts: DataFrame, key: str, finish: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
+    """(key, packed factors) with the sum of each key's parts, or with what `finish` makes of a matrix of such sums."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last id of a batch may go on in the next, so its sum is held back.
-        held_back = []
+        held_ids = held_sums = None
         for batch in batches:
-            rows = pa.concat_batches([*held_back, batch.cast(held_back[0].schema) if held_back else batch])
-            parts = to_matrix(rows["factors"])
-            sums = _sums_by_key(np.asarray(rows[target]), np.arange(len(rows)), np.ones(len(rows)), parts)
-            totals = pa.record_batch(sums, [target, "factors"])
-            held_back = [totals.slice(len(totals) - 1)]
-            yield totals.slice(0, len(totals) - 1)
-        yield from held_back
+            keys, vectors = np.asarray(batch[key]), to_matrix(batch["factors"])
+            if held_ids is not None:
+                keys, vectors = np.concatenate([held_ids, keys]), np.concatenate([held_sums, vectors])
+            ids, starts = np.unique(keys, return_index=True)
+            sums = SparseRows(np.append(starts, len(keys)), np.arange(len(keys)), np.ones(len(keys))).times(vectors)
+            held_ids, held_sums = ids[-1:], sums[-1:]
+            yield pa.record_batch({key: ids[:-1], "factors": pack(finish(sums[:-1]))})
+        if held_ids is not None:
+            yield pa.record_batch({key: held_ids, "factors": pack(finish(held_sums))})
+
+    return parts.repartition(key).sortWithinPartitions(key).mapInArrow(add_up, packed_schema(key))
 
-    # The aliases tell these columns from the tiles' own, as `cogroup` requires.
-    needs = tiles.selectExpr("tile AS for_tile", f"{source} AS {source}").distinct()
-    deliveries = needs.join(vectors.select(source, "factors").hint("merge"), source)
-    partial_sums = tiles.groupBy("tile").cogroup(deliveries.groupBy("for_tile")).applyInArrow(multiply, schema)
-    return partial_sums.repartition(target).sortWithinPartitions(target).mapInArrow(add_up, schema)
+
+def stored_vectors(vectors: DataFrame) -> DataFrame:
+    """`materialise` for a step of a loop. Its rows are wide, so it is never broadcast."""
+    return materialise(vectors).hint("merge")
 
 
 def unpacked(vectors: DataFrame, key: str) -> DataFrame:
@@ -66,8 +127,3 @@ def unpacked(vectors: DataFrame, key: str) -> DataFrame:
             yield pa.record_batch({key: batch[key], "factors": to_lists(to_matrix(batch["factors"]))})
 
     return vectors.mapInArrow(unpack, f"{key} bigint, factors array<double>").hint("merge")
-
-
-def _sums_by_key(keys: np.ndarray, columns: np.ndarray, values: np.ndarray, vectors: np.ndarray) -> list:
-    distinct, rows = np.unique(keys, return_inverse=True)
-    return [distinct, pack(SparseRows.from_entries(rows, columns, values, len(distinct)).times(vectors))]

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.operators.movie_space import Block, MovieSpace, movie_space
+from matinee.operators.movie_space import Block, Space, movie_space
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,18 @@ class Decomposition(NamedTuple):
 def truncated_svd(
     ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
 ) -> Decomposition:
-    """Decompose the centred ratings. There are fewer than `rank` factors only if A's own rank is lower.
+    """Decompose the centred ratings. There are fewer than `rank` factors only if A's own rank is lower."""
+    with movie_space(ratings, rank + EXTRA_COLUMNS) as space:
+        values, factors = leading_eigenvectors(space, rank, tolerance, seed)
+        return Decomposition(np.sqrt(values).tolist(), *space.vectors(factors))
 
-    It stops once every factor v with eigenvalue e has |A'Av - ev| within `tolerance` times e.
+
+def leading_eigenvectors(space: Space, rank: int, tolerance: float, seed: int) -> tuple[np.ndarray, Block]:
+    """The `rank` largest eigenvalues of the space's `gram_product`, less any that are 0, and a block of their vectors.
+
+    It stops once every vector v with eigenvalue e has |A'Av - ev| within `tolerance` times e.
     """
     width = rank + EXTRA_COLUMNS
-    space = movie_space(ratings, width)
     start = space.start(width, seed)
     basis = [_orthonormal_rest(space, [], start, space.inner([start]))]
     projected = np.zeros((0, 0))
@@ -58,11 +64,11 @@ def truncated_svd(
         # Only the newest block's image reaches outside the basis, so its share of a factor gives the residual.
         newest = rotation[len(projected) - len(rest) :, :rank]
         residuals = np.sqrt(np.maximum(((rest @ newest) * newest).sum(axis=0), 0))
-        if np.all(residuals <= tolerance * values[:rank] + 2 * NEGLIGIBLE_LENGTH * largest):
+        allowed = tolerance * values[:rank] + min(tolerance, 2 * NEGLIGIBLE_LENGTH) * largest
+        if np.all(residuals <= allowed) or not _orthonormalising_weights(products).size:
             kept = np.count_nonzero(values[:rank] > NEGLIGIBLE_SIGMA**2 * largest)
-            log.info("Found %d factors in %d passes over the ratings.", kept, n_passes)
-            factors = space.combine(basis, rotation[:, :kept])
-            return Decomposition(np.sqrt(values[:kept]).tolist(), *space.vectors(factors))
+            log.info("Found %d factors in %d passes over the data.", kept, n_passes)
+            return values[:kept], space.combine(basis, rotation[:, :kept])
 
         following = _orthonormal_rest(space, basis, image, products)
         if len(basis) == MAX_BASIS_BLOCKS:
@@ -81,7 +87,7 @@ def _bordered(symmetric: np.ndarray, new_columns: np.ndarray) -> np.ndarray:
     return np.block([[symmetric, new_columns[: len(symmetric)]], [new_columns.T]])
 
 
-def _orthonormal_rest(space: MovieSpace, basis: list[Block], block: Block, products: np.ndarray) -> Block:
+def _orthonormal_rest(space: Space, basis: list[Block], block: Block, products: np.ndarray) -> Block:
     """Orthonormal columns for what the block adds to the basis. The second sweep removes the error of the first."""
     rough = space.combine([*basis, block], _orthonormalising_weights(products))
     return space.combine([*basis, rough], _orthonormalising_weights(space.inner([*basis, rough])))
