@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.functions.hashing import DEFAULT_SEED
 from matinee.kernels.arrays import to_matrix
 from matinee.operators.kmeans import assign_to_centres, fit_kmeans
-from matinee.operators.taste import GenreScale, Tastes
+from matinee.operators.taste import Tastes
 from matinee.sources.literals import small_frame
 from matinee.sources.releases import Release, latest_release
 
@@ -18,15 +18,15 @@ NO_SEGMENT = -1
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """Row i of `centres` is segment i, with one entry per genre of `scale`."""
+    """Row i of `centres` is segment i, with one entry per axis of the `scale` of the tastes that it was fitted to."""
 
-    scale: GenreScale
+    scale: DataFrame
     centres: np.ndarray
 
     @classmethod
     def fit(cls, tastes: Tastes, n_segments: int = N_SEGMENTS, seed: int = DEFAULT_SEED) -> "SegmentModel":
         """Cluster the tastes. Segments are numbered by their smallest user id, which the fit's luck cannot change."""
-        centres = fit_kmeans(tastes.points, [n_segments], seed=seed)[n_segments].centres
+        centres = fit_kmeans(tastes.points, tastes.n_genres, [n_segments], seed=seed)[n_segments].centres
         founders = dict(assign_to_centres(tastes.points, centres).groupBy("segment").min("user_id").collect())
         return cls(tastes.scale, centres[sorted(founders, key=founders.get)])
 
@@ -36,20 +36,18 @@ class SegmentModel:
         release = latest_release(spark, folder)
         if release is None:
             return None
-        scaling = release.read("scaling").toArrow().sort_by("genre").to_pydict()
-        centres = to_matrix(release.read("centres").toArrow().sort_by("segment")["centre"])
-        return cls(GenreScale(scaling["genre"], scaling["genre_mean"], scaling["genre_std"]), centres)
+        return cls(release.read("scaling"), to_matrix(release.read("centres").toArrow().sort_by("segment")["centre"]))
 
     def save(self, release: Release) -> None:
-        scaling = zip(self.scale.genres, self.scale.means, self.scale.deviations)
-        release.write_all(
-            scaling=small_frame(release.spark, "genre string, genre_mean double, genre_std double", scaling),
-            centres=small_frame(release.spark, "segment int, centre array<double>", enumerate(self.centres)),
-        )
+        centres = small_frame(release.spark, "segment int, centre array<double>", enumerate(self.centres))
+        release.write_all(scaling=self.scale, centres=centres)
 
     def assign(self, tastes: Tastes) -> DataFrame:
         """(user_id, segment, sq_distance) for every user with a taste profile, scaled as in training."""
-        return assign_to_centres(tastes.points_on(self.scale), self.centres)
+        if tastes.scale is self.scale:
+            return assign_to_centres(tastes.points, self.centres)
+        # Gaps are filled from the present users. Moving the centres by that shift keeps the points sparse.
+        return assign_to_centres(tastes.points_on(self.scale), self.centres - tastes.mean_point_on(self.scale))
 
     def assign_users(self, users: DataFrame, tastes: Tastes) -> DataFrame:
         """(user_id, has_profile, segment, sq_distance) for the given users; segment -1 without a profile."""

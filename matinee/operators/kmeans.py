@@ -1,143 +1,100 @@
-"""K-means with many starts and many values of k in the same passes over the data.
+"""K-means on sparse (user_id, axes, values) points: the best of several independent MLlib fits, run side by side."""
 
-Fitting them one after another would take thousands of passes. Here the starts warm up side by side in tasks, on a
-fixed-size weighted draw of the points. Then the best starts of every k advance together over all points, one Spark
-pass per Lloyd step, until hardly any point changes its cluster.
-"""
-
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby, islice, product
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.kernels.arrays import to_matrix
-from matinee.kernels.lloyd import cluster_means, cluster_totals, nearest_centres, squared_distances, starting_centres
-from matinee.operators.tasks import sum_over_batches
-from matinee.sources.scratch import materialise
+from matinee.kernels.arrays import unnest
+from matinee.kernels.sparse import SparseRows
+from matinee.session import concurrently
+from matinee.sources.scratch import checkpoint
 
 STARTS = 10
-FINALISTS = 3
-WARM_UP_POINTS = 16_384
-# A run has converged when a further step moves no more than this share of the points, and of the inertia.
-MAX_MOVED_SHARE = 0.005
-MAX_INERTIA_GAIN = 0.001
+# A start has converged when no centre moves further than this many deviations.
+TOLERANCE = 0.003
+SEEDING_ROUNDS = 4
+NO_STEP_LIMIT = 2**31 - 1
+POINTS_PER_TASK = 100_000
 
 
-@dataclass(frozen=True)
-class Clustering:
+class Clustering(NamedTuple):
     """Centres, and the summed squared distance of all points to their nearest one."""
 
     centres: np.ndarray
     inertia: float
 
 
-@dataclass
-class _Run:
-    """One start. `centres` are to be tried next; `measured` is the last set whose inertia is known."""
+def fit_kmeans(
+    points: DataFrame,
+    n_axes: int,
+    ks: Sequence[int],
+    starts: int = STARTS,
+    tolerance: float = TOLERANCE,
+    seed: int = DEFAULT_SEED,
+) -> dict[int, Clustering]:
+    """The best clustering for each k, with fewer centres if there are fewer distinct points.
 
-    k: int
-    centres: np.ndarray
-    measured: Clustering | None = None
-    converged: bool = False
+    Every start is seeded from all points by k-means||, and carried on over all points until it has converged.
+    """
+    n_points = points.count()
+    if not n_points:
+        return dict.fromkeys(ks, Clustering(np.zeros((0, n_axes)), 0.0))
+    features = _as_vectors(points, n_axes, math.ceil(n_points / POINTS_PER_TASK))
 
+    def fit(k: int, start: int) -> Clustering:
+        means = KMeans(k=k, initSteps=SEEDING_ROUNDS, tol=tolerance, maxIter=NO_STEP_LIMIT, seed=seed * starts + start)
+        model = means.fit(features)
+        return Clustering(np.array(model.clusterCenters()), model.summary.trainingCost)
 
-def fit_kmeans(
-    points: DataFrame, ks: Sequence[int], starts: int = STARTS, seed: int = DEFAULT_SEED
-) -> dict[int, Clustering]:
-    """The best clustering of the standardised `point` column for each k, with fewer centres if it has fewer values."""
-    # Copies become weights. Cutting off the last digits makes copies of what only summation order sets apart.
-    exact = F.expr("transform(point, z -> rint(z * 1e9) / 1e9)")
-    weighted = materialise(points.groupBy(exact.alias("point")).agg(F.expr("double(count(*)) AS weight")))
-    drawn, weights = _draw(weighted, seed)
-    trivial = {k: Clustering(drawn, 0.0) for k in ks if k >= len(drawn)}
-
-    runs = _warm_up(points.sparkSession, drawn, weights, [k for k in ks if k not in trivial], starts, seed)
-    n_tasks = weighted.rdd.getNumPartitions()
-    while running := [run for run in runs if not run.converged]:
-        _advance(weighted, n_tasks, running, drawn)
-        runs = _best_per_k(runs, FINALISTS)
-    fitted = trivial | {run.k: run.measured for run in _best_per_k(runs, 1)}
-    return {k: fitted[k] for k in ks}
+    def best_fit(k: int) -> Clustering:
+        fits = concurrently(points.sparkSession, *(partial(fit, k, start) for start in range(starts)))
+        return min(fits, key=lambda clustering: np.float32(clustering.inertia))
+
+    return {k: best_fit(k) for k in ks}
 
 
 def assign_to_centres(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """(user_id, segment, sq_distance): the nearest centre of each (user_id, point), ties to the lower number."""
+    """(user_id, segment, sq_distance): the nearest centre of each point, ties to the lower number."""
+    by_axis, centre_squares = np.ascontiguousarray(centres.T), (centres**2).sum(axis=1)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = to_matrix(batch["point"])
-            distances = np.array([squared_distances(block, centre) for centre in centres])
-            nearest = {"segment": distances.argmin(axis=0).astype(np.int32), "sq_distance": distances.min(axis=0)}
-            yield pa.record_batch({"user_id": batch["user_id"], **nearest})
-
-    return points.mapInArrow(assign, "user_id bigint, segment int, sq_distance double")
-
-
-def _draw(weighted: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Priority sampling. Common and outlying points are likelier to be drawn, and their weights make up for that."""
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, transform(point, z -> rint(z * 1e5))), 11) + 1) / pow(2, 53)"
-    importance = "weight * (1 + aggregate(point, 0D, (total, z) -> total + z * z) / size(point))"
-    table = (
-        weighted.selectExpr("*", f"{importance} AS importance")
-        .selectExpr("*", f"importance / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"), "point")
-        .limit(WARM_UP_POINTS + 1)
-        .toArrow()
-    )
-    cutoff = table["priority"][WARM_UP_POINTS].as_py() if len(table) > WARM_UP_POINTS else 0.0
-    table = table.slice(0, WARM_UP_POINTS)
-    weights = np.asarray(table["weight"]) * np.maximum(1, cutoff / np.asarray(table["importance"]))
-    return to_matrix(table["point"]), weights
-
-
-def _warm_up(
-    spark: SparkSession, drawn: np.ndarray, weights: np.ndarray, ks: list[int], starts: int, seed: int
-) -> list[_Run]:
-    shared = spark.sparkContext.broadcast((drawn, weights))
-    trials = list(product(ks, range(starts)))
-    n_tasks = max(1, min(len(trials), spark.sparkContext.defaultParallelism))
-
-    def warm_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearest(rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        own_squares = np.bincount(rows.entry_rows(), rows.values**2, len(rows.offsets) - 1)
+        rest = centre_squares - 2 * rows.times(by_axis)
+        return rest.argmin(axis=1).astype(np.int32), np.maximum(own_squares + rest.min(axis=1), 0)
+
+    return per_point(points, nearest, "segment int, sq_distance double")
+
+
+def per_point(points: DataFrame, compute: Callable[[SparseRows], Iterable[np.ndarray]], schema: str) -> DataFrame:
+    """`user_id`, and the columns of `schema` as they are computed from batches of points."""
+    columns = StructType.fromDDL(f"user_id bigint, {schema}")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, start in trials[batch["id"][0].as_py() :: n_tasks]:
-                centres = starting_centres(*shared.value, k, np.random.default_rng([seed, k, start]))
-                yield pa.record_batch({"k": [k], "start": [start], "centres": [centres.tolist()]})
-
-    task_numbers = spark.range(n_tasks, numPartitions=n_tasks)
-    rows = task_numbers.mapInArrow(warm_up, "k bigint, start bigint, centres array<array<double>>").collect()
-    shared.destroy()
-    return [_Run(k, np.array(centres)) for k, _, centres in sorted(rows)]
-
-
-def _best_per_k(runs: list[_Run], n: int) -> list[_Run]:
-    ordered = sorted(runs, key=lambda run: (run.k, run.measured.inertia))
-    return [run for _, rivals in groupby(ordered, key=lambda run: run.k) for run in islice(rivals, n)]
-
-
-def _advance(weighted: DataFrame, n_tasks: int, runs: list[_Run], spare_points: np.ndarray) -> None:
-    """One Lloyd step of all runs. A run's last row of totals holds its inertia and the weight that has moved."""
-    steps = [(run.centres, run.measured.centres if run.measured else None) for run in runs]
-
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        block, weights = to_matrix(batch["point"]), np.asarray(batch["weight"])
-        for totals, (centres, previous) in zip(total, steps):
-            labels = nearest_centres(block, centres)
-            totals[: len(centres)] += cluster_totals(block, weights, labels, len(centres))
-            totals[-1, 0] += weights @ squared_distances(block, centres[labels])
-            if previous is not None:
-                totals[-1, 1] += weights @ (labels != nearest_centres(block, previous))
-
-    shape = (len(runs), max(run.k for run in runs) + 1, spare_points.shape[1] + 1)
-    for run, totals in zip(runs, sum_over_batches(weighted, add, shape, n_tasks)):
-        (inertia, moved), clusters = totals[-1, :2], totals[: run.k]
-        run.converged = run.measured is not None and (
-            moved <= MAX_MOVED_SHARE * clusters[:, -1].sum()
-            and run.measured.inertia <= inertia * (1 + MAX_INERTIA_GAIN)
-        )
-        if not run.converged:
-            run.measured, run.centres = Clustering(run.centres, float(inertia)), cluster_means(clusters, spare_points)
+            yield pa.record_batch([batch["user_id"], *compute(point_rows(batch))], columns.names)
+
+    return points.mapInArrow(apply, columns)
+
+
+def point_rows(batch: pa.RecordBatch) -> SparseRows:
+    return SparseRows(*unnest(batch["axes"]), unnest(batch["values"])[1])
+
+
+def _as_vectors(points: DataFrame, n_axes: int, n_tasks: int) -> DataFrame:
+    """MLlib draws by partition and row order, so both are fixed here, and the last digits of each sum are cut off."""
+    values = "transform(values, z -> rint(z * 1e9) / 1e9)"
+    fields = F.expr(f"struct(struct(0 AS type, {n_axes} AS size, axes AS indices, {values} AS values) AS features)")
+    # SQL has no constructor for a sparse vector, but it can parse one.
+    parsed = F.from_json(F.to_json(fields), StructType().add("features", VectorUDT()))
+    ordered = points.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
+    return checkpoint(ordered.select(parsed["features"].alias("features")))

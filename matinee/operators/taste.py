@@ -1,52 +1,46 @@
-"""Taste profiles: each user's mean rating per genre, as rows or as a point in genre space."""
+"""Taste profiles: each user's mean rating per genre, as rows or as a sparse point in genre space.
+
+Genres are whatever the catalogue holds, however many. A user costs only as much as the genres that they have rated.
+"""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.columns import best_first, exprs, nested_literal
+from matinee.functions.columns import best_first, exprs
+from matinee.functions.hashing import DEFAULT_SEED
 from matinee.functions.text import NO_GENRES, split_genres
-from matinee.functions.vectors import dot
-from matinee.kernels.arrays import ranking_keys, to_matrix
+from matinee.kernels.arrays import hashed_noise, ranking_keys
 from matinee.operators.interactions import PAIR
 from matinee.operators.joins import with_totals
+from matinee.operators.kmeans import per_point, point_rows
+from matinee.operators.movie_space import ArraySpace
+from matinee.operators.ranking import with_position
+from matinee.operators.svd import leading_eigenvectors
 from matinee.operators.tasks import spread, sum_over_batches
 from matinee.sources.scratch import materialise
 
-# Genres are the dimensions of every profile, so their number has to stay that of a feature list.
-MAX_GENRES = 2000
 # Means and deviations closer than this are equal; the gap is summation error.
 NOISE = 1e-9
+DIRECTION_TOLERANCE = 1e-10
 
-
-@dataclass(frozen=True)
-class GenreScale:
-    """Genres in code point order, with the mean and the population deviation of all profiles in each."""
-
-    genres: list[str]
-    means: list[float]
-    deviations: list[float]
-
-    def as_array(self, gaps_from: "GenreScale | None" = None) -> Column:
-        """A constant array with a struct per genre. `gap` is what stands in for a user who has not rated it."""
-        gaps = dict(zip(gaps_from.genres, gaps_from.means)) if gaps_from else {}
-        entries = [
-            {"genre": genre, "genre_mean": mean, "genre_std": deviation, "gap": gaps.get(genre, mean)}
-            for genre, mean, deviation in zip(self.genres, self.means, self.deviations)
-        ]
-        return nested_literal(entries, "array<struct<genre string, genre_mean double, genre_std double, gap double>>")
+Z = f"IF(abs(mean_rating - genre_mean) < {NOISE}, 0D, (mean_rating - genre_mean) / IF(genre_std = 0, 1, genre_std))"
 
 
 @dataclass(frozen=True)
 class Tastes:
-    """`rated` is (user_id, genres), a map from each genre that the user has rated to (n_ratings, mean_rating)."""
+    """`rated` is (user_id, genre, n_ratings, mean_rating), without rows for the genres that a user has not rated.
+
+    `scale` is (genre, genre_mean, genre_std, axis): the mean and the population deviation of all profiles in a genre,
+    and its number in code point order.
+    """
 
     rated: DataFrame
-    scale: GenreScale
+    scale: DataFrame
 
     @classmethod
     def measure(cls, ratings: DataFrame, movies: DataFrame) -> "Tastes":
@@ -58,90 +52,105 @@ class Tastes:
             spread(ratings.select(*PAIR, "rating"), *PAIR, in_ranges=True)
             .join(genres, "movie_id")
             .groupBy("user_id", "genre")
-            .agg(F.expr("struct(count(*) AS n_ratings, avg(rating) AS mean_rating) AS taste"))
-            .groupBy("user_id")
-            .agg(F.expr("map_from_entries(collect_list(struct(genre, taste))) AS genres"))
+            .agg(*exprs("count(*) AS n_ratings", "avg(rating) AS mean_rating"))
         )
         return cls(rated, _genre_scale(rated))
 
+    @cached_property
+    def n_genres(self) -> int:
+        return self.scale.count()
+
     def rows(self) -> DataFrame:
         """One row per user and genre. A gap takes the mean of the users who did rate the genre, so its `z` is 0."""
+        every_axis = f"explode(sequence(0L, {self.n_genres - 1})) AS axis"
         return (
-            self.rated.select("*", F.inline(self.scale.as_array()))
-            .selectExpr(
-                "* EXCEPT (genres, gap)",
-                "coalesce(genres[genre].n_ratings, 0) AS n_ratings",
-                "coalesce(genres[genre].mean_rating, gap) AS mean_rating",
-            )
-            .selectExpr(
-                "*",
-                f"""IF(genre_std = 0 OR abs(mean_rating - genre_mean) < {NOISE},
-                       0D, (mean_rating - genre_mean) / genre_std) AS z""",
-            )
+            self.rated.select("user_id")
+            .distinct()
+            .selectExpr("user_id", every_axis)
+            .join(self.scale, "axis")
+            .join(self.rated, ["user_id", "genre"], "left")
+            .withColumns({"n_ratings": F.zeroifnull("n_ratings"), "mean_rating": F.nvl("mean_rating", "genre_mean")})
+            .selectExpr("*", f"IF(genre_std = 0, 0D, {Z}) AS z")
         )
 
     @cached_property
     def points(self) -> DataFrame:
-        """(user_id, point): each user's z values as an array, computed once."""
-        return materialise(self._points_on(self.scale))
+        """(user_id, axes, values): each user's z values other than 0, computed once."""
+        return materialise(self.points_on(self.scale))
 
-    def points_on(self, scale: GenreScale) -> DataFrame:
-        """`points` on the scale that a model was trained on. Gaps are still filled from the present users."""
-        return self.points if scale == self.scale else self._points_on(scale)
+    def points_on(self, scale: DataFrame) -> DataFrame:
+        """`points` along the axes and in the units of another scale, still measured from the present means."""
+        units = self.scale.select("genre", "genre_mean").join(scale.drop("genre_mean"), "genre")
+        return (
+            self.rated.join(units.hint("rebalance"), "genre", "left")
+            .selectExpr("user_id", "int(axis) AS axis", f"{Z} AS z")
+            .groupBy("user_id")
+            .agg(F.expr("sort_array(collect_list(struct(axis, z)) FILTER (WHERE z != 0)) AS cells"))
+            .selectExpr("user_id", "cells.axis AS axes", "cells.z AS values")
+        )
 
-    def _points_on(self, scale: GenreScale) -> DataFrame:
-        offset = "(coalesce(genres[axis.genre].mean_rating, axis.gap) - axis.genre_mean)"
-        z = f"IF(abs({offset}) < {NOISE}, 0D, {offset} / IF(axis.genre_std = 0, 1, axis.genre_std))"
-        axes = scale.as_array(gaps_from=self.scale)
-        return self.rated.withColumn("axes", axes).selectExpr("user_id", f"transform(axes, axis -> {z}) AS point")
+    def mean_point_on(self, scale: DataFrame) -> np.ndarray:
+        """Where the present means, which fill all gaps, lie on another scale."""
+        means = scale.join(self.scale.selectExpr("genre", "genre_mean AS mean_rating"), "genre", "left")
+        return np.asarray(means.selectExpr("axis", f"coalesce({Z}, 0) AS z").toArrow().sort_by("axis")["z"])
 
 
-def _genre_scale(rated: DataFrame) -> GenreScale:
+def _genre_scale(rated: DataFrame) -> DataFrame:
     # Gaps sit exactly on the mean, so they count as users but add nothing to the squares.
-    per_genre = rated.selectExpr("explode(genres) AS (genre, taste)").groupBy("genre").agg(
-        *exprs("avg(taste.mean_rating) AS mean", "var_pop(taste.mean_rating) * count(*) AS squares")
+    per_genre = rated.groupBy("genre").agg(
+        *exprs("avg(mean_rating) AS genre_mean", "var_pop(mean_rating) * count(*) AS squares")
     )
-    figures = with_totals(per_genre, rated.selectExpr("count(*) AS n_users")).selectExpr(
-        "genre", "mean", "sqrt(squares / n_users) AS deviation"
+    deviation = "sqrt(squares / n_users)"
+    figures = with_totals(per_genre, rated.selectExpr("count(DISTINCT user_id) AS n_users")).selectExpr(
+        "genre", "genre_mean", f"IF({deviation} < {NOISE}, 0D, {deviation}) AS genre_std"
     )
-    rows = figures.orderBy("genre").take(MAX_GENRES + 1)
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"The rated movies have over {MAX_GENRES} genres. Does the genres column hold free text?")
-    deviations = [row.deviation if row.deviation >= NOISE else 0.0 for row in rows]
-    return GenreScale([row.genre for row in rows], [row.mean for row in rows], deviations)
+    return with_position(figures, ["genre"], "axis")
 
 
 def describe_segments(tastes: Tastes, segments: DataFrame, n_leading: int = 3) -> DataFrame:
     """Per segment and genre, how far the segment's mean rating lies above everybody's, ranked within the segment."""
-    members = Tastes(tastes.rated.join(segments.select("user_id", "segment"), "user_id"), tastes.scale)
-    return (
-        members.rows()
+    sums = (
+        tastes.rated.join(segments.select("user_id", "segment"), "user_id")
         .groupBy("segment", "genre")
-        .agg(*exprs("count(*) AS n_users", "avg(mean_rating) AS segment_mean", "max(genre_mean) AS overall_mean"))
-        .selectExpr("*", "segment_mean - overall_mean AS delta")
+        .agg(*exprs("count(*) AS n_raters", "avg(mean_rating) AS raters_mean"))
+    )
+    sizes = segments.groupBy("segment").count().selectExpr("collect_list(struct(segment, count AS n_users)) AS sizes")
+    return (
+        with_totals(tastes.scale, sizes)
+        .selectExpr("genre", "genre_mean AS overall_mean", "inline(sizes)")
+        .join(sums, ["segment", "genre"], "left")
+        .selectExpr("*", "coalesce((raters_mean - overall_mean) * n_raters / n_users, 0) AS delta")
+        .selectExpr("segment", "genre", "n_users", "overall_mean + delta AS segment_mean", "overall_mean", "delta")
         .withColumn("rank", F.row_number().over(Window.partitionBy("segment").orderBy(*best_first("delta", "genre"))))
         .selectExpr("*", f"rank <= {n_leading} AS is_leading")
     )
 
 
+@dataclass(frozen=True)
+class _GenreSpace(ArraySpace):
+    """Blocks with a row per genre. The points are centred, so their Gram matrix is their covariance up to a factor."""
+
+    tastes: Tastes
+
+    def start(self, width: int, seed: int) -> np.ndarray:
+        return hashed_noise(np.arange(self.tastes.n_genres), width, seed)
+
+    def gram_product(self, block: np.ndarray) -> np.ndarray:
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            rows = point_rows(batch)
+            rows.transposed(len(block)).times(rows.times(block), add_to=total)
+
+        return sum_over_batches(self.tastes.points, add, block.shape)
+
+
 def taste_projection(tastes: Tastes, n_components: int = 2) -> DataFrame:
     """(user_id, pc1, pc2...): each point along the directions in which tastes differ most.
 
     A direction is oriented so that its largest entry is positive. One without any variance gives 0.
     """
-    points, n_genres = tastes.points, len(tastes.scale.genres)
-
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        block = to_matrix(batch["point"])
-        total += block.T @ block
-
-    # The points are centred already, so their Gram matrix is the covariance up to a factor.
-    variances, vectors = np.linalg.eigh(sum_over_batches(points.select("point"), add, (n_genres, n_genres)))
-    directions = np.zeros((n_components, n_genres))
-    for direction, variance, vector in zip(directions, variances[::-1], vectors.T[::-1]):
-        if variance > NOISE * variances[-1]:
-            direction[:] = vector * np.sign(vector[np.argmax(ranking_keys(np.abs(vector)))])
-
-    coordinates = [dot("point", f"directions[{index}]").alias(f"pc{index + 1}") for index in range(n_components)]
-    directed = points.withColumn("directions", nested_literal(directions.tolist(), "array<array<double>>"))
-    return directed.select("user_id", *coordinates)
+    directions = np.zeros((tastes.n_genres, n_components))
+    _, vectors = leading_eigenvectors(_GenreSpace(tastes), n_components, DIRECTION_TOLERANCE, DEFAULT_SEED)
+    for direction, vector in zip(directions.T, vectors.T):
+        direction[:] = vector * np.sign(vector[np.argmax(ranking_keys(np.abs(vector)))])
+    schema = ", ".join(f"pc{number + 1} double" for number in range(n_components))
+    return per_point(tastes.points, lambda rows: rows.times(directions).T, schema)

@@ -54,8 +54,8 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread within segments for 2 to 10 segments, to choose their number."""
     tastes = _tastes(spark, data_dir)
-    n_users = tastes.rated.count()
-    curve = [(k, n_users, fit.inertia) for k, fit in fit_kmeans(tastes.points, ELBOW_RANGE).items()]
+    n_users = tastes.points.count()
+    curve = [(k, n_users, fit.inertia) for k, fit in fit_kmeans(tastes.points, tastes.n_genres, ELBOW_RANGE).items()]
     return small_frame(spark, "n_segments int, n_users bigint, inertia double", curve)
 
 
