@@ -3,59 +3,106 @@
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import EXCLUDED, best_columns, locate, slices, to_lists, unnest
+from matinee.kernels.arrays import COLUMN_STEP, EXCLUDED, locate, offsets_of, ranking_keys, slices, to_lists, unnest
 from matinee.kernels.sparse import SparseRows
 
 # A term in this share of the movies, such as a genre, is cheaper in a dense product than through its postings.
 DENSE_TERM_SHARE = 0.05
 MAX_DENSE_TERMS = 128
-SCORES_PER_STEP = 1 << 20
 
+# A movie's most frequent terms, mostly its genres, put it beside movies that are like it.
+LIKENESS_TERMS = 6
+MOVIES_PER_CLUSTER = 128
+SEEDS_PER_STEP = 2048
+# Wider than the precision of ranking, so that a movie which only ties with the last of a list is still found.
+THRESHOLD_MARGIN = 2e-9
 
-class CosineBlock:
-    """A block of (movie_id, term_ids, weights) unit vectors, indexed by term."""
 
-    def __init__(self, movies: pa.Table):
-        movies = movies.sort_by("movie_id")
-        self.ids = np.asarray(movies["movie_id"])
-        offsets, term_ids = unnest(movies["term_ids"])
-        self.terms, columns = np.unique(term_ids, return_inverse=True)
-        self.postings = SparseRows(offsets, columns, unnest(movies["weights"])[1]).transposed(len(self.terms))
+class TermIndex:
+    """Sparse vectors, indexed by term."""
+
+    def __init__(self, vectors: SparseRows):
+        self.size = len(vectors.offsets) - 1
+        self.terms, columns = np.unique(vectors.columns, return_inverse=True)
+        self.postings = vectors._replace(columns=columns).transposed(len(self.terms))
 
         frequencies = self.postings.lengths()
-        common = np.argsort(-frequencies)[:MAX_DENSE_TERMS]
-        self.dense_terms = np.sort(common[frequencies[common] >= DENSE_TERM_SHARE * len(self.ids)])
+        common = np.argsort(-frequencies, kind="stable")[:MAX_DENSE_TERMS]
+        self.dense_terms = np.sort(common[frequencies[common] >= DENSE_TERM_SHARE * self.size])
         dense = self.postings.take(self.dense_terms)
-        self.dense = np.zeros((len(self.dense_terms), len(self.ids)))
+        self.dense = np.zeros((len(self.dense_terms), self.size))
         self.dense[dense.entry_rows(), dense.columns] = dense.values
 
-    def nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
-        """(seed_movie_id, movie_ids, scores): each seed's `n` most similar other movies that meet its `threshold`."""
-        step = max(1, SCORES_PER_STEP // len(self.ids))
-        return pa.concat_tables(self._nearest(part, n) for part in slices(seeds, step)).combine_chunks()
-
-    def _nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
-        seed_ids = np.asarray(seeds["movie_id"])
-        scores = self._similarities(seeds)
-        itself = locate(self.ids, seed_ids)
-        scores[itself >= 0, itself[itself >= 0]] = EXCLUDED
-        columns = best_columns(scores, n)
-        best = np.take_along_axis(scores, columns, axis=1)
-        found = best >= np.asarray(seeds["threshold"])[:, None]
-        lists = {"movie_ids": to_lists(self.ids[columns], found), "scores": to_lists(best, found)}
-        return pa.table({"seed_movie_id": seed_ids, **lists})
+    def highest_weights(self) -> np.ndarray:
+        return np.maximum.reduceat(self.postings.values, self.postings.offsets[:-1])
 
-    def _similarities(self, seeds: pa.RecordBatch | pa.Table) -> np.ndarray:
-        vectors = SparseRows(*unnest(seeds["term_ids"]), unnest(seeds["weights"])[1])
-        rows, weights, terms = vectors.entry_rows(), vectors.values, locate(self.terms, vectors.columns)
+    def products(self, seeds: SparseRows) -> np.ndarray:
+        """The dot product of each seed with each vector."""
+        rows, weights, terms = seeds.entry_rows(), seeds.values, locate(self.terms, seeds.columns)
         slots = locate(self.dense_terms, terms)
         is_dense, is_sparse = slots >= 0, (slots < 0) & (terms >= 0)
 
-        dense_part = np.zeros((len(seeds), len(self.dense_terms)))
+        dense_part = np.zeros((len(seeds.offsets) - 1, len(self.dense_terms)))
         dense_part[rows[is_dense], slots[is_dense]] = weights[is_dense]
         scores = dense_part @ self.dense
 
         hits = self.postings.take(terms[is_sparse])
         entry = np.flatnonzero(is_sparse)[hits.entry_rows()]
-        np.add.at(scores.reshape(-1), rows[entry] * len(self.ids) + hits.columns, weights[entry] * hits.values)
+        np.add.at(scores.reshape(-1), rows[entry] * self.size + hits.columns, weights[entry] * hits.values)
         return scores
+
+
+class CosineBlock:
+    """A block of (movie_id, term_ids, weights) unit vectors, in clusters of like movies.
+
+    A cluster's *envelope* has each term at its highest weight there, so a seed's product with it bounds its cosine with
+    all members. A seed opens its most promising clusters first, and then only those that could improve its list.
+    """
+
+    def __init__(self, movies: pa.Table):
+        movies = movies.sort_by("movie_id")
+        self.ids, vectors = np.asarray(movies["movie_id"]), _vectors(movies)
+        first_entries = np.minimum(vectors.offsets[:-1] + np.arange(LIKENESS_TERMS)[:, None], vectors.offsets[1:] - 1)
+        by_likeness = np.lexsort(np.append(vectors.columns, -1)[first_entries][::-1])
+        self.members = np.split(by_likeness, range(MOVIES_PER_CLUSTER, len(self.ids), MOVIES_PER_CLUSTER))
+        self.clusters = [TermIndex(vectors.take(members)) for members in self.members]
+        terms, weights = zip(*((cluster.terms, cluster.highest_weights()) for cluster in self.clusters))
+        self.envelopes = TermIndex(SparseRows(offsets_of(list(map(len, terms))), *map(np.concatenate, (terms, weights))))
+
+    def nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
+        """(seed_movie_id, movie_ids, scores): each seed's `n` most similar other movies that meet its `threshold`."""
+        return pa.concat_tables(self._nearest(part, n) for part in slices(seeds, SEEDS_PER_STEP)).combine_chunks()
+
+    def _nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
+        seed_ids, vectors, threshold = np.asarray(seeds["movie_id"]), _vectors(seeds), np.asarray(seeds["threshold"])
+        itself, bounds = locate(self.ids, seed_ids), self.envelopes.products(vectors) + THRESHOLD_MARGIN
+        is_promising = np.zeros(bounds.shape, bool)
+        np.put_along_axis(is_promising, np.argsort(-bounds, axis=1)[:, : 2 + n // MOVIES_PER_CLUSTER], True, axis=1)
+
+        best, scores, to_meet = np.zeros((len(seeds), n), np.int64), np.full((len(seeds), n), EXCLUDED), threshold.copy()
+        for is_due in (is_promising, ~is_promising):
+            for number in np.flatnonzero((is_due & (bounds >= to_meet[:, None])).any(axis=0)):
+                rows, members = np.flatnonzero(is_due[:, number] & (bounds[:, number] >= to_meet)), self.members[number]
+                cosines = self.clusters[number].products(vectors.take(rows))
+                cosines[members == itself[rows, None]] = EXCLUDED
+                improves = cosines.max(axis=1) + THRESHOLD_MARGIN >= to_meet[rows]
+                rows, cosines = rows[improves], cosines[improves]
+                rivals = np.hstack([best[rows], np.broadcast_to(members, cosines.shape)]), np.hstack([scores[rows], cosines])
+                winners = np.argpartition(_order_keys(*rivals), n - 1, axis=1)[:, :n]
+                best[rows], scores[rows] = (np.take_along_axis(part, winners, axis=1) for part in rivals)
+                to_meet[rows] = np.maximum(to_meet[rows], scores[rows].min(axis=1))
+
+        order = np.argsort(_order_keys(best, scores), axis=1)
+        best, scores = (np.take_along_axis(part, order, axis=1) for part in (best, scores))
+        found = scores >= threshold[:, None]
+        lists = {"movie_ids": to_lists(self.ids[best], found), "scores": to_lists(scores, found)}
+        return pa.table({"seed_movie_id": seed_ids, **lists})
+
+
+def _vectors(movies: pa.RecordBatch | pa.Table) -> SparseRows:
+    return SparseRows(*unnest(movies["term_ids"]), unnest(movies["weights"])[1])
+
+
+def _order_keys(movies: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Ascending from the best score, with ties going to the earlier movie."""
+    return movies * COLUMN_STEP - ranking_keys(scores)

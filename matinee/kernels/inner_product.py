@@ -10,26 +10,23 @@ USERS_PER_STEP = 256
 MOVIES_PER_STEP = 1024
 # Keeps a computed length from falling a hair short of a computed dot product.
 LENGTH_MARGIN = 1 + 1e-12
-
-
-def tie_breakers(n: int) -> int:
-    """How many of the lowest movie ids to score first. They settle the lists of users whose predictions all tie."""
-    return n + 32
+# This many of the lowest movie ids are scored first. They settle the lists of users whose predictions all tie.
+TIE_BREAKERS = 256
 
 
 class FactorBlock:
     """A block of (movie_id, factors), cut into steps from the longest vectors to the shortest.
 
     A prediction is at most the user's mean plus the product of both vectors' lengths, so a user skips every step
-    that cannot improve on the list they already have.
+    that cannot improve on the list they already have. Other columns of the movies come back as further lists.
     """
 
-    def __init__(self, movies: pa.Table, n: int, slack: float):
+    def __init__(self, movies: pa.Table, n: int):
         movies = movies.sort_by("movie_id")
-        self.n, self.slack = n, slack
+        self.n, self.details = n, movies.drop_columns(["movie_id", "factors"])
         self.ids, self.vectors = np.asarray(movies["movie_id"]), to_matrix(movies["factors"])
         self.lengths = np.linalg.norm(self.vectors, axis=1) * LENGTH_MARGIN
-        order = np.lexsort((-self.lengths, np.arange(len(self.ids)) >= tie_breakers(n)))
+        order = np.lexsort((-self.lengths, np.arange(len(self.ids)) >= TIE_BREAKERS))
         self.steps = [np.sort(order[at : at + MOVIES_PER_STEP]) for at in range(0, len(order), MOVIES_PER_STEP)]
         self.step_of = np.argsort(order) // MOVIES_PER_STEP
 
@@ -47,7 +44,7 @@ class FactorBlock:
         best = np.zeros((len(users), self.n), dtype=np.int64)
         best_scores = np.full((len(users), self.n), EXCLUDED)
         for number, step in enumerate(self.steps):
-            ceiling = np.clip(means + lengths * self.lengths[step].max(), MIN_RATING, MAX_RATING) - self.slack
+            ceiling = np.clip(means + lengths * self.lengths[step].max(), MIN_RATING, MAX_RATING)
             gain = ranking_keys(ceiling) - ranking_keys(best_scores[:, -1])
             is_open = (gain > 0) | ((gain == 0) & (step[0] < best[:, -1]))
             rows = np.flatnonzero(is_open)
@@ -68,6 +65,8 @@ class FactorBlock:
             )
         found = best_scores != EXCLUDED
         lists = {"movie_ids": to_lists(self.ids[best], found), "scores": to_lists(best_scores, found)}
+        for name, details in zip(self.details.column_names, self.details.columns):
+            lists[name] = pa.ListArray.from_arrays(lists["scores"].offsets, details.take(best[found]).combine_chunks())
         return pa.table({"user_id": users["user_id"], **lists})
 
     def _merge(self, movies: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,29 +13,48 @@ from matinee.sources.releases import Release, require_release
 from matinee.sources.scratch import materialise
 
 SIMILARITY_DECIMALS = 4
+SAVED_NEIGHBOURS = 200
 
 
 @dataclass(frozen=True)
 class ContentModel:
     """`movies` is (movie_id, title, genres, term_ids, term_counts, weights).
 
-    Neighbours come as (seed_movie_id, movie_ids, scores) lists whose similarities are rounded after ranking.
+    Neighbours come as (seed_movie_id, movie_ids, scores) lists whose similarities are rounded after ranking. Every
+    movie's first `n_saved` are searched once, in training, and kept in `saved_lists`, so serving only looks them up.
     """
 
     movies: DataFrame
     vocabulary: DataFrame
+    saved_lists: DataFrame | None = None
+    n_saved: int = 0
 
     @classmethod
-    def fit_into(cls, release: Release, documents: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "ContentModel":
+    def fit_into(
+        cls,
+        release: Release,
+        documents: DataFrame,
+        vocabulary_size: int = VOCABULARY_SIZE,
+        n_neighbours: int = SAVED_NEIGHBOURS,
+    ) -> "ContentModel":
         """Fit stored `movie_documents`, writing each of the model's tables to the release as it is ready."""
         tokenised = tokenise(spread(documents.select("movie_id", "title", "genres", "document"), "movie_id"))
         vocabulary = release.write("vocabulary", fit_vocabulary(tokenised, vocabulary_size))
-        return cls(release.write("movies", tfidf_vectors(tokenised, vocabulary)), vocabulary)
+        movies = release.write("movies", tfidf_vectors(tokenised, vocabulary))
+        if n_neighbours:
+            release.write("neighbours", _rounded(exact_neighbours(movies, movies, n_neighbours)))
+        release.facts["n_neighbours"] = n_neighbours
+        return cls._read(release)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContentModel":
-        release = require_release(spark, folder, "content model")
-        return cls(release.read("movies"), release.read("vocabulary"))
+        return cls._read(require_release(spark, folder, "content model"))
+
+    @classmethod
+    def _read(cls, release: Release) -> "ContentModel":
+        n_saved = release.facts.get("n_neighbours", 0)
+        lists = release.read("neighbours") if n_saved else None
+        return cls(release.read("movies"), release.read("vocabulary"), lists, n_saved)
 
     def weights(self) -> DataFrame:
         """(movie_id, term, term_count, weight)."""
@@ -43,10 +62,14 @@ class ContentModel:
 
     def neighbours(self, n: int, seeds: DataFrame | None = None) -> DataFrame:
         """The `n` nearest movies of every `seed_movie_id` in `seeds` that the model knows; by default of all."""
-        chosen = self.movies
-        if seeds is not None:
-            chosen = chosen.join(seeds.selectExpr(f"{SEED} AS movie_id").distinct(), "movie_id", "left_semi")
-        return _rounded(exact_neighbours(chosen, self.movies, n))
+
+        def chosen(frame: DataFrame, key: str) -> DataFrame:
+            wanted = None if seeds is None else seeds.selectExpr(f"{SEED} AS {key}").distinct()
+            return frame if wanted is None else frame.join(wanted, key, "left_semi")
+
+        if n > self.n_saved:
+            return materialise(_rounded(exact_neighbours(chosen(self.movies, "movie_id"), self.movies, n)))
+        return chosen(self.saved_lists, SEED).withColumns({name: F.slice(name, 1, n) for name in ("movie_ids", "scores")})
 
     def approximate_neighbours(self, n: int) -> DataFrame:
         """Nearly the `n` nearest movies of every movie, each compared with a small part of the catalogue."""

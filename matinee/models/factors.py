@@ -20,8 +20,8 @@ from matinee.operators.interactions import (
     train_test_split,
     user_means,
 )
-from matinee.operators.products import tiled, unpacked, weighted_sums
-from matinee.operators.retrieval import best_unrated
+from matinee.operators.products import Tiles, unpacked
+from matinee.operators.retrieval import MovieIndex, nearly_best_unrated
 from matinee.operators.svd import truncated_svd
 from matinee.operators.tasks import spread
 from matinee.sources.literals import small_frame
@@ -59,8 +59,11 @@ class FactorSettings:
     seed: int = DEFAULT_SEED
 
     def split(self, ratings: DataFrame) -> Split:
-        """Filter the ratings by support, then split them."""
-        kept = min_support_filter(ratings.select(*PAIR, "rating"), self.min_user_ratings, self.min_movie_ratings)
+        """Filter the ratings by support, then split them. The split is a hash, so only a filter's result is stored."""
+        ratings = ratings.select(*PAIR, "rating")
+        if max(self.min_user_ratings, self.min_movie_ratings) <= 1:
+            return Split(train_test_split(ratings, self.test_share, self.seed))
+        kept = min_support_filter(ratings, self.min_user_ratings, self.min_movie_ratings)
         return Split(materialise(train_test_split(spread(kept, *PAIR), self.test_share, self.seed)))
 
 
@@ -117,10 +120,15 @@ class FactorModel:
         per_rank = self._with_cells(pairs, ranks).select("*", F.posexplode(F.lit(list(ranks))).alias("at", "n_factors"))
         return per_rank.select(*pairs.columns, "n_factors", _prediction("cells[at]", fallback))
 
-    def best_unrated(self, rated: DataFrame, n: int, users: DataFrame | None = None, slack: float = 0.0) -> DataFrame:
+    def best_unrated(
+        self, rated: DataFrame, n: int, users: DataFrame | None = None, approximate: bool = False
+    ) -> DataFrame:
         """(user_id, movie_ids, scores) lists for those of `users` that the model knows; by default for all."""
         chosen = self.users if users is None else self.users.join(users, "user_id", "left_semi")
-        return best_unrated(chosen, self.movies, rated, n, slack)
+        movies = self.movies.select("movie_id", "factors")
+        if approximate:
+            return nearly_best_unrated(chosen, movies, rated, n)
+        return MovieIndex(movies).best_unrated(chosen, rated, n)
 
     def fold_in(self, ratings: DataFrame, min_ratings: int = 5) -> "FactorModel":
         """A model of the raters that this one does not know, made by projecting their rows onto its movie vectors."""
@@ -128,7 +136,7 @@ class FactorModel:
         usable = materialise(newcomers.join(self.movies, "movie_id", "left_semi"))
         means = user_means(usable).where(f"n_ratings >= {min_ratings}")
         cells = mean_centre(usable, means).selectExpr(*PAIR, "centred AS value")
-        vectors = unpacked(weighted_sums(tiled(cells), self.movies, "movie_id", "user_id"), "user_id")
+        vectors = unpacked(Tiles(cells).weighted_sums(self.movies, "movie_id"), "user_id")
         users = means.withColumnRenamed("n_ratings", "n_train").join(vectors, "user_id")
         return FactorModel(materialise(users), self.movies, self.spectrum)
 

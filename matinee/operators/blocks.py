@@ -42,6 +42,7 @@ def search_blocks(
     nothing = arrow_table(schema)
 
     def meet(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        hosts = hosts.drop_columns(["member_block", "member_lane"])
         return search(guests, hosts) if len(guests) and len(hosts) else nothing
 
     queued = visitors.join(lanes, "block").withColumn("lane", F.expr(f"pmod(xxhash64({key}), n_lanes)"))
@@ -56,13 +57,15 @@ def search_blocks(
 
 
 def merge_lists(lists: DataFrame, key: str, n: int) -> DataFrame:
-    """One list per key with the `n` best distinct movies of all its lists."""
-    found = list_rows(lists, "score").groupBy(key, "movie_id").agg(F.max("score").alias("score"))
+    """One list per key with the `n` best distinct movies of all its lists. Further list columns follow their movies."""
+    columns = lists.drop(key).columns
+    entries = lists.selectExpr(key, f"inline(arrays_zip({', '.join(columns)}))")
+    found = entries.groupBy(key, "movie_ids").agg(*(F.max(name).alias(name) for name in columns if name != "movie_ids"))
     return (
-        top_per_group(found, [key], best_first("score"), n)
+        top_per_group(found, [key], best_first("scores", "movie_ids"), n)
         .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(rank, movie_id, score))) AS best"))
-        .selectExpr(key, "best.movie_id AS movie_ids", "best.score AS scores")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", *columns))).alias("best"))
+        .select(key, *(f"best.{name}" for name in columns))
     )
 
 

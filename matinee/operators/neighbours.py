@@ -4,22 +4,20 @@
 lists: best first, ties to the lower id, without the seed itself, and filled up with similarities of 0.
 """
 
-import logging
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.kernels.cosine import CosineBlock
-from matinee.operators.blocks import lanes_for, list_rows, list_schema, merge_lists, search_blocks
-from matinee.operators.joins import lookup, stack
-from matinee.operators.ranking import top_overall, top_per_group, with_position, with_running_count
+from matinee.kernels.cosine import LIKENESS_TERMS, THRESHOLD_MARGIN, CosineBlock
+from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
+from matinee.operators.joins import lookup, stack, with_totals
+from matinee.operators.ranking import top_overall, top_per_group, with_position
 from matinee.operators.tasks import task_count
-from matinee.session import concurrently
-from matinee.sources.scratch import materialise
-
-log = logging.getLogger(__name__)
+from matinee.sources.literals import arrow_table
+from matinee.sources.scratch import materialise, scratch_broadcast
 
 SEED = "seed_movie_id"
 VECTOR = ("movie_id", "term_ids", "weights")
@@ -32,101 +30,79 @@ PAIRS_PER_TASK = (2_000_000, 2_000_000_000)
 BLOCK_BITS = 11
 FILLER_BLOCK = -1
 
-STRONG_TERMS = 8
-# A movie's most frequent terms, mostly its genres, order it among the movies that are filed under one term.
-LIKENESS_TERMS = 4
-MIN_SPAN_BITS = 8
-PROBE_SEEDS = 512
-TARGET_RECALL = 0.95
+STRONG_TERMS = 12
+SPAN_EFFORT = 8
+MIN_SPAN = 64
 
 REACH_BANDS = 64
-# Wider than the precision of ranking, so that a movie which only ties with the last of a list is still found.
-THRESHOLD_MARGIN = 2e-9
 
 
 def exact_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
-    """The `n` nearest catalogue movies of every seed. A catalogue is broadcast if it is measured to be small."""
+    """The `n` nearest catalogue movies of every seed, skipping the movies that an exact bound rules out.
+
+    A catalogue is broadcast as one block if it is measured to be small, and seeds travel to its blocks otherwise.
+    """
     seeds, catalogue = seeds.select(*VECTOR), catalogue.select(*VECTOR)
     sizes = catalogue.selectExpr("count(*) AS n_movies", "sum(size(term_ids)) AS n_weights")
-    n_movies, n_weights = sizes.first()
+    n_movies, n_weights, n_seeds = with_totals(sizes, seeds.selectExpr("count(*) AS n_seeds")).first()
     if not 0 < n_movies <= MAX_BROADCAST_MOVIES or n_weights > MAX_BROADCAST_WEIGHTS:
-        return _partitioned_neighbours(materialise(seeds), _without_surplus_copies(catalogue, n), n)
+        return _partitioned_neighbours(materialise(seeds), catalogue, n)
 
-    shared = seeds.sparkSession.sparkContext.broadcast(catalogue.toArrow())
+    shared = scratch_broadcast(seeds.sparkSession, catalogue.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = CosineBlock(shared.value)
         for batch in batches:
             yield from block.nearest(batch, n).to_batches()
 
-    n_tasks = task_count(seeds.sparkSession, n_movies * n_movies, *PAIRS_PER_TASK)
+    n_tasks = task_count(seeds.sparkSession, n_seeds * n_movies, *PAIRS_PER_TASK)
     shares = seeds.selectExpr("*", "0D AS threshold").repartition(n_tasks, "movie_id")
     return shares.mapInArrow(search, list_schema(SEED))
 
 
-def approximate_neighbours(catalogue: DataFrame, n: int, recall: float = TARGET_RECALL) -> DataFrame:
-    """For every catalogue movie `n` others with their true cosines, about `recall` of which are among its nearest.
+def approximate_neighbours(catalogue: DataFrame, n: int, effort: float = SPAN_EFFORT) -> DataFrame:
+    """For every catalogue movie `n` others with their true cosines, nearly all of which are among its nearest.
 
-    Movies are filed under their strongest terms, in an order that puts like next to like, and each is compared with
-    the others in the same spans of that file. The spans are the shortest that find `recall` of the exact neighbours
-    of a few hundred probe movies, so the quality holds as the catalogue grows.
+    Movies are filed under their strongest terms, in an order that puts like next to like, and each is compared only
+    with those in the same spans of that file. A span holds `effort` times the cube root of the number of movies. This
+    takes one sort and no broadcast, whatever the size of the catalogue.
     """
-    catalogue = catalogue.select(*VECTOR)
-    candidates = _without_surplus_copies(catalogue, n)
-    probes = top_overall(catalogue, [F.xxhash64("movie_id"), "movie_id"], PROBE_SEEDS)
-    places, truth = concurrently(
-        catalogue.sparkSession,
-        lambda: _file_places(catalogue, candidates),
-        lambda: materialise(list_rows(exact_neighbours(probes, candidates, n), "score")),
-    )
-    span_bits = max(MIN_SPAN_BITS, _span_bits_for(recall, places, truth))
-    log.info("Spans of %d movies reach a recall of %.2f on the probes.", 2**span_bits, recall)
-    return _search_spans(catalogue, candidates, places, span_bits, n)
+    movies = catalogue.selectExpr(*VECTOR, "true AS is_seed", "true AS is_candidate")
+    return _within_spans(movies, catalogue, n, effort)
 
 
-def _without_surplus_copies(catalogue: DataFrame, n: int) -> DataFrame:
-    """Movies with the same vector tie, so only the lowest ids among them can ever be listed."""
-    return materialise(top_per_group(catalogue, ["term_ids", "weights"], ["movie_id"], n + 1).drop("rank"))
+def _within_spans(movies: DataFrame, catalogue: DataFrame, n: int, effort: float) -> DataFrame:
+    """For each row that `is_seed`, the best of the candidates in its spans and of the lowest ids, which fill a list."""
+    span = max(MIN_SPAN, n, round(effort * catalogue.count() ** (1 / 3)))
+    fillers = catalogue.select(*VECTOR).orderBy("movie_id").limit(n + 1).toArrow()
+    nothing = arrow_table(list_schema(SEED))
 
+    def search(rows: pa.Table) -> pa.Table:
+        seeds, found = (rows.filter(rows[role]).select(VECTOR) for role in ("is_seed", "is_candidate"))
+        if not len(seeds) or not len(fillers):
+            return nothing
+        seeds, candidates = _each_once(seeds), _each_once(pa.concat_tables([found, fillers.cast(found.schema)]))
+        return CosineBlock(candidates).nearest(seeds.append_column("threshold", [np.zeros(len(seeds))]), n)
 
-def _file_places(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(movie_id, is_seed, place). Candidates take up places; a seed only points at the place where it would belong."""
     strongest = f"slice(sort_array(arrays_zip(weights, term_ids), false), 1, {STRONG_TERMS})"
-    filed = stack(
-        vectors.selectExpr(
-            "movie_id",
-            f"{is_seed} AS is_seed",
-            f"{int(not is_seed)} AS room",
-            f"slice(term_ids, 1, {LIKENESS_TERMS}) AS likeness",
-            f"inline({strongest}) AS (weight, term_id)",
-        )
-        for vectors, is_seed in ((candidates, False), (seeds, True))
-    )
-    counted = with_running_count(filed, ["term_id", "likeness", F.desc("weight"), "movie_id", "is_seed"], "room", "n")
-    return materialise(counted.selectExpr("movie_id", "is_seed", "greatest(n - 1, 0) AS place"))
-
-
-def _span_bits_for(recall: float, places: DataFrame, truth: DataFrame) -> int:
-    """Two places lie in one span of 2 ** bits if they differ in their low bits only."""
-    seed_places = places.where("is_seed").selectExpr(f"movie_id AS {SEED}", "place AS seed_place")
-    pairs = truth.where("score > 0").join(seed_places, SEED).join(places.where("NOT is_seed"), "movie_id")
-    needed = pairs.groupBy(SEED, "movie_id").agg(F.expr("min(length(bin(place ^ seed_place))) AS bits"))
-    return needed.selectExpr(f"coalesce(ceil(percentile(bits, {recall})), 0)").first()[0]
-
-
-def _search_spans(seeds: DataFrame, candidates: DataFrame, places: DataFrame, span_bits: int, n: int) -> DataFrame:
-    """Compare each seed with the candidates in its spans, however many blocks a span takes."""
-    block_size = 2 ** min(span_bits, BLOCK_BITS)
-    blocks_per_span = 2**span_bits // block_size
-    members = places.where("NOT is_seed").selectExpr(f"place div {block_size} AS block", "movie_id")
-    first = f"place div {2**span_bits} * {blocks_per_span}"
-    visits = places.where("is_seed").selectExpr(
-        f"explode(sequence({first}, {first} + {blocks_per_span - 1})) AS block", "movie_id"
+    filed = movies.selectExpr(
+        "*", f"slice(term_ids, 1, {LIKENESS_TERMS}) AS likeness", f"inline_outer({strongest}) AS (weight, term_id)"
     )
-    return _search(seeds.selectExpr("*", "0D AS threshold"), visits, candidates, members, n)
+    placed = with_position(filed, ["term_id", "likeness", F.desc("weight"), "movie_id", "is_seed"], "place")
+    spans = placed.selectExpr(*movies.columns, f"place div {span} AS span").groupBy("span")
+    return merge_lists(spans.applyInArrow(search, list_schema(SEED)), SEED, n)
 
 
-def _partitioned_neighbours(seeds: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
+def _each_once(movies: pa.Table) -> pa.Table:
+    return movies.take(np.unique(movies["movie_id"], return_index=True)[1])
+
+
+def _without_surplus_copies(catalogue: DataFrame, n: int) -> DataFrame:
+    """Movies with the same vector tie, so only the lowest ids among them can ever be listed."""
+    return materialise(top_per_group(catalogue, ["term_ids", "weights"], ["movie_id"], n + 1).drop("rank"))
+
+
+def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
     """Exact lists for a catalogue of any size.
 
     An approximate list gives each seed a threshold that its true neighbours meet. Call a vector's *reach* at a term
@@ -135,7 +111,9 @@ def _partitioned_neighbours(seeds: DataFrame, candidates: DataFrame, n: int) ->
     down a term's blocks only while that product can meet its threshold. Of the long files of frequent terms, such as
     genres, it sees the top or nothing.
     """
-    rough = _search_spans(seeds, candidates, _file_places(seeds, candidates), BLOCK_BITS, n)
+    both = stack([seeds.selectExpr("*", "true AS is_seed"), catalogue.selectExpr("*", "false AS is_seed")])
+    rough = _within_spans(both.selectExpr("*", "NOT is_seed AS is_candidate"), catalogue, n, 2 * SPAN_EFFORT)
+    candidates = _without_surplus_copies(catalogue, n)
     thresholds = rough.selectExpr(
         f"{SEED} AS movie_id", f"greatest(get(scores, {n - 1}) - {THRESHOLD_MARGIN}, 0) AS threshold"
     )

@@ -14,91 +14,127 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs, ranking_key
 from matinee.functions.ratings import clip_to_scale
 from matinee.functions.vectors import dot
-from matinee.kernels.inner_product import LENGTH_MARGIN, FactorBlock, tie_breakers
+from matinee.kernels.inner_product import LENGTH_MARGIN, TIE_BREAKERS, FactorBlock
 from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import with_totals
-from matinee.operators.ranking import top_overall, with_position
-from matinee.sources.scratch import materialise
+from matinee.operators.ranking import top_overall, top_per_group, with_position
+from matinee.session import concurrently
+from matinee.sources.scratch import materialise, scratch_broadcast
 
-MAX_BROADCAST_CELLS = 1 << 24
+MAX_BROADCAST_CELLS = 1 << 23
 MOVIES_PER_BLOCK = 1 << 15
+# For each place in a list, this many movies from either end of each factor are candidates of the approximate search.
+BUCKET_MOVIES_PER_PLACE = 2
 
 
-def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int, slack: float = 0.0) -> DataFrame:
-    """(user_id, movie_ids, scores) lists of clipped predictions, best first, ties to the lower movie id.
+class MovieIndex:
+    """The movie side, prepared once for any number of exact searches.
 
-    With a `slack` of 0 the lists are exact. Otherwise movies are skipped that could beat the last of a list by no
-    more than `slack` stars; the scores that are returned are still the model's own.
+    It is broadcast if it is measured to be small, and stored in blocks by length otherwise; the lists are the same.
+    Any columns besides `movie_id` and `factors` come back as further lists, which saves a join for each entry.
     """
-    users, movies = users.select("user_id", "user_mean", "factors"), movies.select("movie_id", "factors")
-    rated = rated.select("user_id", "movie_id")
-    n_cells = movies.selectExpr("coalesce(sum(size(factors) + 1), 0)").first()[0]
-    if not 0 < n_cells <= MAX_BROADCAST_CELLS:
-        return _partitioned_best_unrated(users, movies, rated, n, slack)
 
-    shared = users.sparkSession.sparkContext.broadcast(movies.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = FactorBlock(shared.value, n, slack)
-        for batch in batches:
-            yield from block.best_unrated(batch).to_batches()
+    def __init__(self, movies: DataFrame):
+        details = movies.drop("movie_id", "factors").dtypes
+        self._schema = ", ".join([list_schema("user_id"), *(f"{name} array<{kind}>" for name, kind in details)])
+        n_cells = movies.selectExpr("coalesce(sum(size(factors) + 1), 0)").first()[0]
+        is_small = 0 < n_cells <= MAX_BROADCAST_CELLS
+        self._shared = scratch_broadcast(movies.sparkSession, movies.toArrow()) if is_small else None
+        self._members = movies if is_small else _blocks_by_length(movies)
+
+    def best_unrated(self, users: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+        """(user_id, movie_ids, scores) lists of clipped predictions, best first, ties to the lower movie id."""
+        users, rated = users.select("user_id", "user_mean", "factors"), rated.select("user_id", "movie_id")
+        shared = self._shared
+        if shared is None:
+            return self._visit_blocks(users, rated, n)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = FactorBlock(shared.value, n)
+            for batch in batches:
+                yield from block.best_unrated(batch).to_batches()
+
+        # Keeping to the model's movies bounds each user's list by the size that has been checked.
+        relevant = rated.join(self._members.select("movie_id"), "movie_id", "left_semi")
+        rated_lists = relevant.groupBy("user_id").agg(F.collect_list("movie_id").alias("rated"))
+        return users.join(rated_lists, "user_id", "left").mapInArrow(search, self._schema)
+
+    def _visit_blocks(self, users: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+        """Every user visits the block of the longest vectors, and then only the blocks that could improve the result.
+
+        Blocks are judged in tiers of 1, 2, 4... so that their bounds fit in one small array.
+        """
+        rated_lists = materialise(
+            rated.join(self._members.select("movie_id", "block"), "movie_id")
+            .groupBy("user_id", "block")
+            .agg(F.collect_list("movie_id").alias("rated"))
+        )
 
-    # Keeping to the model's movies bounds each user's list by the size that was just checked.
-    relevant = rated.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
-    rated_lists = relevant.groupBy("user_id").agg(F.collect_list("movie_id").alias("rated"))
-    return users.join(rated_lists, "user_id", "left").mapInArrow(search, list_schema("user_id"))
+        def visit(visits: DataFrame) -> DataFrame:
+            visits = materialise(visits)
+            return search_blocks(
+                visits.join(users, "user_id").join(rated_lists, ["user_id", "block"], "left"),
+                self._members.drop("length"),
+                lanes_for(visits),
+                "user_id",
+                lambda batch, block: FactorBlock(block, n).best_unrated(batch),
+                self._schema,
+            )
+
+        first_lists = materialise(visit(users.selectExpr("0L AS block", "user_id")))
+        to_beat = first_lists.selectExpr(
+            "user_id", f"get(scores, {n - 1}) AS last_score", f"get(movie_ids, {n - 1}) AS last_id"
+        )
+        extent = "max(length) AS longest", "min(movie_id) AS lowest_id", "min(block) AS low", "max(block) AS high"
+        tiers = (
+            self._members.where("block > 0")
+            .groupBy(F.length(F.bin("block")))
+            .agg(*exprs(*extent))
+            .selectExpr("collect_list(struct(longest, lowest_id, low, high)) AS tiers")
+        )
+        gain = ranking_key("ceiling") - ranking_key("last_score")
+        visitors = (
+            with_totals(users.join(to_beat, "user_id").withColumn("length", F.sqrt(dot("factors", "factors"))), tiers)
+            .selectExpr("* EXCEPT (tiers)", "inline(tiers)")
+            .withColumn("ceiling", clip_to_scale(F.expr("user_mean + length * longest")))
+            .where(F.isnull("last_score") | (gain > 0) | ((gain == 0) & F.expr("lowest_id < last_id")))
+            .selectExpr("explode(sequence(low, high)) AS block", "user_id")
+        )
+        return merge_lists(first_lists.unionByName(visit(visitors)), "user_id", n)
 
 
-def _partitioned_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int, slack: float) -> DataFrame:
-    """Every user visits the block of the longest vectors, and then only those blocks that could improve the result.
+def nearly_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """Lists from the `likely_movies` alone, with exact scores, at a cost per user that the catalogue does not raise.
 
-    Blocks are judged in tiers of 1, 2, 4... so that their bounds fit in one small array.
+    The few users who have rated over a quarter of those movies get the exact search.
     """
-    members = _blocks_by_length(movies, n)
-    rated_lists = materialise(
-        rated.join(members.select("movie_id", "block"), "movie_id")
-        .groupBy("user_id", "block")
-        .agg(F.collect_list("movie_id").alias("rated"))
+    likely = materialise(likely_movies(movies, n))
+    counts = rated.join(likely, "movie_id", "left_semi").groupBy("user_id").count()
+    exhausting = with_totals(counts, likely.selectExpr("count(*) AS n_likely")).where("4 * count > n_likely")
+    voracious, few, everything = concurrently(
+        users.sparkSession, lambda: materialise(exhausting), lambda: MovieIndex(likely), lambda: MovieIndex(movies)
     )
+    theirs = (frame.join(voracious, "user_id", "left_semi") for frame in (users, rated))
+    others = users.join(voracious, "user_id", "left_anti")
+    return few.best_unrated(others, rated, n).unionByName(everything.best_unrated(*theirs, n))
 
-    def visit(visits: DataFrame) -> DataFrame:
-        visits = materialise(visits)
-        return search_blocks(
-            visits.join(users, "user_id").join(rated_lists, ["user_id", "block"], "left"),
-            members.select("block", "movie_id", "factors"),
-            lanes_for(visits),
-            "user_id",
-            lambda batch, block: FactorBlock(block, n, slack).best_unrated(batch),
-            list_schema("user_id"),
-        )
 
-    first_lists = materialise(visit(users.selectExpr("0L AS block", "user_id")))
-    to_beat = first_lists.selectExpr(
-        "user_id", f"get(scores, {n - 1}) AS last_score", f"get(movie_ids, {n - 1}) AS last_id"
-    )
-    tiers = (
-        members.where("block > 0")
-        .groupBy(F.length(F.bin("block")))
-        .agg(*exprs("max(length) AS longest", "min(movie_id) AS lowest_id", "min(block) AS low", "max(block) AS high"))
-        .selectExpr("collect_list(struct(longest, lowest_id, low, high)) AS tiers")
-    )
-    gain = ranking_key("ceiling") - ranking_key("last_score")
-    visitors = (
-        with_totals(users.join(to_beat, "user_id").withColumn("length", F.sqrt(dot("factors", "factors"))), tiers)
-        .selectExpr("* EXCEPT (tiers)", "inline(tiers)")
-        .withColumn("ceiling", clip_to_scale(F.expr("user_mean + length * longest")) - slack)
-        .where(F.isnull("last_score") | (gain > 0) | ((gain == 0) & F.expr("lowest_id < last_id")))
-        .selectExpr("explode(sequence(low, high)) AS block", "user_id")
-    )
-    return merge_lists(first_lists.unionByName(visit(visitors)), "user_id", n)
+def likely_movies(movies: DataFrame, n: int) -> DataFrame:
+    """The movies that can score high for somebody: a bucket from either end of each factor, and the lowest ids for ties."""
+    coordinates = movies.selectExpr("movie_id", "posexplode(factors) AS (factor, value)")
+    ends = coordinates.selectExpr("*", "value > 0 AS is_positive")
+    extreme_first = [F.desc(F.abs("value")), "movie_id"]
+    buckets = top_per_group(ends, ["factor", "is_positive"], extreme_first, n * BUCKET_MOVIES_PER_PLACE)
+    lowest_ids = top_overall(movies.select("movie_id"), ["movie_id"], 2 * n)
+    return movies.join(buckets.select("movie_id").union(lowest_ids.select("movie_id")), "movie_id", "left_semi")
 
 
-def _blocks_by_length(movies: DataFrame, n: int) -> DataFrame:
-    lowest_ids = top_overall(movies.select("movie_id"), ["movie_id"], tie_breakers(n))
+def _blocks_by_length(movies: DataFrame) -> DataFrame:
+    lowest_ids = top_overall(movies.select("movie_id"), ["movie_id"], TIE_BREAKERS)
     measured = with_totals(movies, lowest_ids.selectExpr("max(movie_id) AS last_tie_breaker")).select(
         *movies.columns,
         F.expr("movie_id > last_tie_breaker AS is_ordinary"),
         (F.sqrt(dot("factors", "factors")) * LENGTH_MARGIN).alias("length"),
     )
     numbered = with_position(measured, ["is_ordinary", F.desc("length"), "movie_id"], "position")
-    return numbered.selectExpr(f"position div {MOVIES_PER_BLOCK} AS block", "movie_id", "factors", "length")
+    return numbered.selectExpr(f"position div {MOVIES_PER_BLOCK} AS block", *movies.columns, "length")

@@ -5,21 +5,25 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.kernels import inner_product
+from matinee.kernels import cosine, inner_product
+from matinee.kernels.arrays import hashed_noise
 from matinee.models.factors import FactorModel
-from matinee.models.recommenders import hybrid_sources
-from matinee.operators import blocks, hybrid, kmeans, movie_space, neighbours, products, retrieval, svd, tasks
+from matinee.operators import blocks, kmeans, movie_space, neighbours, products, retrieval, svd, tasks
 from matinee.operators.blocks import list_rows
+from matinee.operators.least_squares import alternating_least_squares
 from matinee.operators.neighbours import SEED
 from matinee.operators.popularity import most_popular_unrated, popularity_ranking
 from matinee.operators.ranking import with_position, with_running_count
-from matinee.plans.serving import CONTENT, FACTORS, load_recommender
 from matinee.queries import content
-from matinee.queries.runs import saved_content_model, saved_models
+from matinee.queries.runs import saved_content_model
 from matinee.sources.tables import Tables
 from tests.brute_force import DenseFactors, best, best_inertia, distances_to, rms
 from tests.support import assert_same_rows, fetch, frame, ratings_frame, rows_of, settings
 
+MOVIE_VECTORS = "movie_id bigint, factors array<double>"
+USER_VECTORS = "user_id bigint, user_mean double, factors array<double>"
+PAIRS = "user_id bigint, movie_id bigint"
+
 
 def planted_ratings(n_users: int, n_movies: int) -> pd.DataFrame:
     """Four hidden tastes plus noise, with one user who rates everything and one movie that everybody rates."""
@@ -32,7 +36,8 @@ def planted_ratings(n_users: int, n_movies: int) -> pd.DataFrame:
     return pd.DataFrame({"user_id": users * 2**33, "movie_id": movies * 7 - 50, "rating": ratings})
 
 
-def assert_matches_dense_decomposition(spark, ratings: pd.DataFrame, rank: int) -> None:
+def assert_matches_dense_decomposition(spark, ratings: pd.DataFrame, rank: int) -> np.ndarray:
+    """Returns the fitted model's cells."""
     exact = DenseFactors(ratings, rank)
     model = FactorModel.fit(ratings_frame(spark, ratings.itertuples(index=False)), rank)
     users, movies = fetch(model.users).sort_values("user_id"), fetch(model.movies).sort_values("movie_id")
@@ -41,6 +46,7 @@ def assert_matches_dense_decomposition(spark, ratings: pd.DataFrame, rank: int)
     np.testing.assert_allclose(right.T @ right, np.eye(len(exact.sigma)), atol=1e-9)
     assert rms(users.user_mean.to_numpy()[:, None] + np.stack(users.factors) @ right.T - exact.cells) < 1e-3
     assert users.n_train.sum() == movies.n_train.sum() == len(ratings)
+    return np.stack(users.factors) @ right.T
 
 
 @pytest.mark.parametrize(("n_users", "rank"), [(1200, 100), (30, 100)], ids=["truncated", "rank-deficient"])
@@ -54,10 +60,32 @@ def test_decomposition_with_restarts_and_shuffled_sums(spark, monkeypatch):
     assert_matches_dense_decomposition(spark, planted_ratings(600, 700), 12)
 
 
-def test_decomposition_with_movie_vectors_in_tables(spark, monkeypatch):
+def test_decomposition_is_the_same_with_movie_vectors_in_tables(spark, monkeypatch):
+    ratings = planted_ratings(300, 250)
+    broadcast = assert_matches_dense_decomposition(spark, ratings, 4)
     monkeypatch.setattr(movie_space, "MAX_BROADCAST_CELLS", 0)
     monkeypatch.setattr(products, "CELLS_PER_TILE", 100)
-    assert_matches_dense_decomposition(spark, planted_ratings(300, 250), 4)
+    np.testing.assert_allclose(assert_matches_dense_decomposition(spark, ratings, 4), broadcast, rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize(("cells_per_tile", "gap_weight"), [(100_000, 0.0), (25, 0.0), (25, 0.1)])
+def test_least_squares_are_the_same_whether_or_not_hot_ids_are_split(spark, monkeypatch, cells_per_tile, gap_weight):
+    monkeypatch.setattr(products, "CELLS_PER_TILE", cells_per_tile)
+    ratings = planted_ratings(120, 80)
+    table = ratings.pivot(index="user_id", columns="movie_id", values="rating")
+    values, weights = table.fillna(0).to_numpy(), np.where(table.isna(), gap_weight, 1)
+
+    def ridge_fit(values: np.ndarray, weights: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        left = np.einsum("ij,jk,jl->ikl", weights, fixed, fixed) + 0.1 * weights.sum(axis=1)[:, None, None] * np.eye(3)
+        return np.linalg.solve(left, (values @ fixed)[..., None])[..., 0]
+
+    movies = hashed_noise(table.columns.to_numpy(), 3, 7) / 3**0.5
+    for _ in range(2):
+        users = ridge_fit(values, weights, movies)
+        movies = ridge_fit(values.T, weights.T, users)
+    cells = frame(spark, "user_id bigint, movie_id bigint, value double", ratings.itertuples(index=False))
+    for side, wanted in zip(alternating_least_squares(cells, 3, 0.1, 2, 7, gap_weight), (users, movies)):
+        np.testing.assert_allclose([factors for _, factors in rows_of(side)], wanted, rtol=0, atol=1e-9)
 
 
 @pytest.mark.parametrize("limit", [0, movie_space.MAX_BROADCAST_CELLS], ids=["tables", "broadcast"])
@@ -70,12 +98,13 @@ def test_ratings_without_variation_give_a_model_of_means(spark, monkeypatch, lim
 
 
 @pytest.mark.parametrize("limit", [0, retrieval.MAX_BROADCAST_CELLS], ids=["blocks", "broadcast"])
-@pytest.mark.parametrize("slack", [0.0, 0.05])
-def test_skipping_short_movie_vectors_loses_nothing(spark, monkeypatch, limit, slack):
+def test_skipping_short_movie_vectors_loses_nothing(spark, monkeypatch, limit):
     monkeypatch.setattr(retrieval, "MAX_BROADCAST_CELLS", limit)
     monkeypatch.setattr(retrieval, "MOVIES_PER_BLOCK", 60)
     monkeypatch.setattr(inner_product, "MOVIES_PER_STEP", 25)
     monkeypatch.setattr(blocks, "VISITORS_PER_LANE", 30)
+    for module in (retrieval, inner_product):
+        monkeypatch.setattr(module, "TIE_BREAKERS", 42)
     random = np.random.default_rng(2)
     movies = random.normal(size=(500, 3)) / (1 + random.permutation(500))[:, None] ** 0.7
     # Zero vectors tie everywhere; a mean of 5 ties at the top of the scale.
@@ -83,26 +112,41 @@ def test_skipping_short_movie_vectors_loses_nothing(spark, monkeypatch, limit, s
     means = random.choice([0.5, 3.0, 5.0], size=90)
     is_rated = random.random((90, 500)) < random.choice([0.0, 0.1, 0.99, 1.0], size=(90, 1))
 
-    lists = retrieval.best_unrated(
-        frame(spark, "user_id bigint, user_mean double, factors array<double>", zip(range(90), means, users)),
-        frame(spark, "movie_id bigint, factors array<double>", enumerate(movies)),
-        frame(spark, "user_id bigint, movie_id bigint", np.argwhere(is_rated)),
-        10,
-        slack,
+    catalogue = frame(spark, MOVIE_VECTORS, enumerate(movies)).selectExpr("*", "nullif(movie_id, 3) AS detail")
+    lists = retrieval.MovieIndex(catalogue).best_unrated(
+        frame(spark, USER_VECTORS, zip(range(90), means, users)), frame(spark, PAIRS, np.argwhere(is_rated)), 10
     )
-    found = {user: (movie_ids, scores) for user, movie_ids, scores in lists.collect()}
+    found = {user: rest for user, *rest in lists.collect()}
     for user, row in enumerate(np.clip(means[:, None] + users @ movies.T, 0.5, 5)):
-        exact = best({movie: row[movie] for movie in np.flatnonzero(~is_rated[user])}, 10)
-        movie_ids, scores = found.get(user, ([], []))
-        assert movie_ids == exact or (slack and np.all(row[movie_ids] >= row[exact] - slack))
-        assert scores == pytest.approx(row[movie_ids]) and not is_rated[user, movie_ids].any()
+        movie_ids, scores, details = found.get(user, ([], [], []))
+        assert movie_ids == best({movie: row[movie] for movie in np.flatnonzero(~is_rated[user])}, 10)
+        assert scores == pytest.approx(row[movie_ids])
+        assert details == [None if movie == 3 else movie for movie in movie_ids]
+
+
+@pytest.mark.parametrize("n_movies", [2_000, 40_000])
+def test_approximate_retrieval_scores_a_fixed_number_of_movies_per_user(spark, n_movies):
+    random = np.random.default_rng(5)
+    movies = random.normal(size=(n_movies, 10)) / (1 + random.permutation(n_movies))[:, None] ** 0.5
+    users, catalogue = random.normal(size=(100, 10)) / 3, frame(spark, MOVIE_VECTORS, enumerate(movies))
+    assert retrieval.likely_movies(catalogue, 10).count() <= 10 * 2 * 20 + 20
+
+    everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
+    all_but_three = frame(spark, PAIRS, ((0, movie) for movie in range(n_movies - 3)))
+    lists = rows_of(retrieval.nearly_best_unrated(everybody, catalogue, all_but_three, 10))
+    assert sorted(lists[0][1]) == list(range(n_movies - 3, n_movies))
+    predicted = np.clip(3 + users @ movies.T, 0.5, 5)
+    assert all(scores == pytest.approx(predicted[user, movie_ids]) for user, movie_ids, scores in lists)
+    assert np.mean([scores for *_, scores in lists[1:]] >= np.sort(predicted)[1:, [-10]] - 0.02) >= 0.95
 
 
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_BROADCAST_MOVIES", 0)
     monkeypatch.setattr(neighbours, "BLOCK_BITS", 4)
-    monkeypatch.setattr(neighbours, "MIN_SPAN_BITS", 2)
+    monkeypatch.setattr(neighbours, "MIN_SPAN", 16)
+    monkeypatch.setattr(neighbours, "SPAN_EFFORT", 1)
+    monkeypatch.setattr(cosine, "MOVIES_PER_CLUSTER", 5)
     monkeypatch.setattr(blocks, "VISITORS_PER_LANE", 100)
 
 
@@ -129,8 +173,27 @@ def test_approximate_neighbours(spark, data_dir, expected):
     assert_nearly_the_best_neighbours(content.approx_similar_movies(spark, data_dir), expected)
 
 
-def test_approximate_neighbours_widen_spans_that_are_too_short(spark, data_dir, expected, small_blocks):
-    assert_nearly_the_best_neighbours(content.approx_similar_movies(spark, data_dir), expected)
+def test_pairs_scored_grow_far_less_than_the_square_of_the_catalogue(spark, large_dir, monkeypatch):
+    whole = saved_content_model(Tables(spark, large_dir)).movies
+    scored, products = spark.sparkContext.accumulator(0), cosine.TermIndex.products
+
+    def counted_products(index: cosine.TermIndex, seeds) -> np.ndarray:
+        scores = products(index, seeds)
+        scored.add(scores.size)
+        return scores
+
+    def cost_and_scores(lists) -> tuple[int, np.ndarray]:
+        before, rows = scored.value, fetch(lists).sort_values(SEED)
+        return scored.value - before, np.stack(rows.scores)
+
+    monkeypatch.setattr(cosine.TermIndex, "products", counted_products)
+    costs = []
+    for catalogue in (whole.where("pmod(hash(movie_id), 8) = 0"), whole):
+        exact_cost, exact = cost_and_scores(neighbours.exact_neighbours(catalogue, catalogue, 10))
+        rough_cost, rough = cost_and_scores(neighbours.approximate_neighbours(catalogue, 10))
+        assert np.mean(rough >= exact[:, -1:] - 1e-4) >= 0.9 and rough.sum() >= 0.97 * exact.sum()
+        costs.append([exact_cost, rough_cost])
+    assert np.all(np.divide(costs[1], costs[0]) < 8**1.6)
 
 
 def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blocks):
@@ -141,29 +204,21 @@ def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blo
     assert list_rows(lists, "similarity").count() == 1800
 
 
-def test_blending_by_joins_equals_blending_within_tasks(spark, data_dir, monkeypatch):
-    tables = Tables(spark, data_dir)
-    models = load_recommender(tables, saved_models(tables, CONTENT, FACTORS))
-    sources = hybrid_sources(tables["audience"], models.ratings, models.movies, models.content, models.factors)
-    candidates, lists = fetch(hybrid.candidates(sources)), fetch(hybrid.blended_lists(sources, 7, [0, 0.3, 1]))
-    monkeypatch.setattr(hybrid, "MAX_BROADCAST_NEIGHBOURS", 0)
-    assert_same_rows(hybrid.candidates(sources), candidates)
-    assert_same_rows(hybrid.blended_lists(sources, 7, [0, 0.3, 1]), lists)
-    with pytest.raises(ValueError, match="content weight"):
-        hybrid.blended_lists(sources, 7, [1.5])
+def sparse_points(spark, points: np.ndarray):
+    rows = ((user, np.flatnonzero(point).tolist(), point[point != 0]) for user, point in enumerate(points))
+    return frame(spark, "user_id bigint, axes array<int>, values array<double>", rows)
 
 
-def test_kmeans_converges_on_all_points_from_a_small_warm_up(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "WARM_UP_POINTS", 200)
+def test_kmeans_on_many_distinct_points_is_as_good_as_ten_plain_runs(spark):
     random = np.random.default_rng(3)
-    points = np.vstack([random.standard_t(4, size=(4000, 6)), np.zeros((2000, 6))])
-    for k, fit in kmeans.fit_kmeans(frame(spark, "point array<double>", zip(points)), [3, 6]).items():
-        assert fit.inertia == pytest.approx(distances_to(points, fit.centres).min(axis=1).sum())
-        assert fit.inertia <= 1.03 * best_inertia(points, k)
+    points = np.vstack([random.standard_t(4, size=(20_000, 6)), np.zeros((10_000, 6))])
+    for k, fit in kmeans.fit_kmeans(sparse_points(spark, points), 6, [4]).items():
+        assert fit.inertia == pytest.approx(distances_to(points, fit.centres).min(axis=1).sum(), rel=1e-5)
+        assert fit.inertia == pytest.approx(best_inertia(points, k), rel=0.03)
 
 
 def test_kmeans_with_fewer_distinct_points_than_centres(spark):
-    fits = kmeans.fit_kmeans(frame(spark, "point array<double>", [([0.0],)] * 500 + [([1.0],), ([9.0],)]), [2, 3, 4])
+    fits = kmeans.fit_kmeans(sparse_points(spark, np.array([[0.0]] * 500 + [[1.0], [9.0]])), 1, [2, 3, 4])
     assert [(len(fit.centres), round(fit.inertia, 3)) for fit in fits.values()] == [(2, 0.998), (3, 0), (3, 0)]
 
 
