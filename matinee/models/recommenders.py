@@ -1,7 +1,8 @@
 """The recommenders. Each answers a whole table of users or requests in one Spark job."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,27 @@ from pyspark.sql import functions as F
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.operators import hybrid
-from matinee.operators.blocks import list_rows, list_schema
+from matinee.operators.blocks import list_rows
 from matinee.operators.hybrid import CONTENT_WEIGHT
 from matinee.operators.interactions import PAIR, best_rated
 from matinee.operators.joins import lookup, stack, with_totals
 from matinee.operators.neighbours import SEED
 from matinee.operators.popularity import most_popular
 from matinee.operators.ranking import top_per_group
-from matinee.operators.routing import HYBRID_MIN_RATINGS, LIST_LENGTH, require_list_length, user_routes
+from matinee.operators.retrieval import MovieIndex
+from matinee.operators.routing import (
+    HYBRID_MIN_RATINGS,
+    LIST_LENGTH,
+    MAX_LIST_LENGTH,
+    require_list_length,
+    user_routes,
+)
+from matinee.operators.search import Searchable, by_phrase
 from matinee.operators.tasks import spread
 from matinee.session import concurrently
+from matinee.sources.buckets import BucketedTable, Buckets
 from matinee.sources.literals import small_frame
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import materialise, scratch_folder
 
 SEEDS_PER_USER = 10
 CANDIDATES_PER_SOURCE = 200
@@ -42,15 +52,23 @@ def usable_seeds(seeds: DataFrame, content: ContentModel) -> DataFrame:
     return seeds.join(content.movies.selectExpr(f"movie_id AS {SEED}"), SEED, "left_semi")
 
 
-def seeded_lists(seeds: DataFrame, content: ContentModel, n: int = LIST_LENGTH) -> DataFrame:
-    """Add (rank, movie_id, similarity) for the `n` neighbours of each row's seed. Rated movies are not removed."""
-    return list_rows(seeds.join(materialise(content.neighbours(n, seeds)), SEED), "similarity")
+def seeded_lists(
+    seeds: DataFrame, content: ContentModel, n: int = LIST_LENGTH, seen: DataFrame | None = None
+) -> DataFrame:
+    """Add (rank, movie_id, similarity) for the `n` neighbours of each row's seed.
+
+    Rated movies stay, unless `seen` holds the few ratings of these users; then they make room for the next neighbours.
+    """
+    if seen is None:
+        return list_rows(lookup(seeds, content.neighbours(n, seeds), SEED), "similarity")
+    unseen = seeded_lists(seeds, content, n + HYBRID_MIN_RATINGS).join(seen, PAIR, "left_anti")
+    return top_per_group(unseen, ["user_id"], ["rank"], n)
 
 
-def with_popular_list(users: DataFrame, ratings: DataFrame, movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Add (model_used, rank, movie_id, weighted_score) for the `n` most popular movies, the same for everybody."""
-    popular = most_popular(ratings, movies, n).selectExpr("collect_list(struct(rank, movie_id, weighted_score)) AS top")
-    return with_totals(users, popular).selectExpr(*users.columns, "'popularity' AS model_used", "inline(top)")
+def with_popular_list(users: DataFrame, popular: DataFrame) -> DataFrame:
+    """Add (model_used, rank, movie_id, weighted_score) for each row of `most_popular`, the same for everybody."""
+    top = popular.selectExpr("collect_list(struct(rank, movie_id, weighted_score)) AS top")
+    return with_totals(users, top).selectExpr(*users.columns, "'popularity' AS model_used", "inline(top)")
 
 
 def cold_start_lists(
@@ -61,17 +79,11 @@ def cold_start_lists(
     n: int = LIST_LENGTH,
     exclude_seen: bool = False,
 ) -> DataFrame:
-    """For users of the content route, the neighbours of their one seed; the popular list if the seed is unusable.
-
-    With `exclude_seen`, neighbours that the user has rated make room for the next ones.
-    """
-    if exclude_seen:
-        unseen = seeded_lists(seeds, content, n + HYBRID_MIN_RATINGS).join(ratings, PAIR, "left_anti")
-        seeded = top_per_group(unseen, ["user_id"], ["rank"], n)
-    else:
-        seeded = seeded_lists(seeds, content, n)
+    """For users of the content route, the neighbours of their one seed; the popular list if the seed is unusable."""
+    seeded = seeded_lists(seeds, content, n, ratings if exclude_seen else None)
     stranded = seeds.join(content.movies.selectExpr(f"movie_id AS {SEED}"), SEED, "left_anti")
-    return stack([seeded.withColumn("model_used", F.lit("content")), with_popular_list(stranded, ratings, movies, n)])
+    popular = with_popular_list(stranded, most_popular(ratings, movies, n))
+    return stack([seeded.withColumn("model_used", F.lit("content")), popular])
 
 
 def collaborative_lists(
@@ -80,65 +92,99 @@ def collaborative_lists(
     movies: DataFrame,
     n: int = LIST_LENGTH,
     users: DataFrame | None = None,
-    slack: float = 0.0,
+    approximate: bool = False,
 ) -> DataFrame:
     """Each user's `n` highest predictions outside `rated`. A movie missing from `movies` leaves a gap in `rank`."""
-    best = list_rows(factors.best_unrated(rated, n, users, slack), "predicted_rating")
+    best = list_rows(factors.best_unrated(rated, n, users, approximate), "predicted_rating")
     return best.join(movies, "movie_id").select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
 
-def hybrid_sources(
-    users: DataFrame, ratings: DataFrame, movies: DataFrame, content: ContentModel, factors: FactorModel | None
-) -> hybrid.Sources:
-    """The neighbours of each user's best-rated movies and, given a factor model, their highest predictions."""
-    spark = users.sparkSession
-    clean = content.movies.selectExpr("movie_id", "true AS is_clean")
-    theirs, catalogue = concurrently(
-        spark,
-        lambda: ratings_of(users, ratings),
-        lambda: materialise(movies.select("movie_id").join(clean, "movie_id", "full").fillna({"is_clean": False})),
-    )
+def content_sources(theirs: DataFrame, content: ContentModel, n_candidates: int) -> hybrid.Sources:
+    """The neighbours of each user's best-rated movies, and no predictions."""
+    seeds, nothing = favourites(theirs, SEEDS_PER_USER), small_frame(theirs.sparkSession, hybrid.PREDICTION_SCHEMA)
+    return hybrid.Sources(seeds, theirs, content.neighbours(n_candidates, seeds), nothing)
 
-    def content_side() -> tuple[DataFrame, DataFrame]:
-        chosen = favourites(theirs, SEEDS_PER_USER)
-        return chosen, materialise(content.neighbours(CANDIDATES_PER_SOURCE, chosen))
 
-    def collaborative_side() -> DataFrame:
-        if factors is None:
-            return small_frame(spark, list_schema("user_id"))
-        return factors.best_unrated(theirs, CANDIDATES_PER_SOURCE, users)
+def content_candidates(
+    users: DataFrame, ratings: DataFrame, content: ContentModel, n_candidates: int = CANDIDATES_PER_SOURCE
+) -> DataFrame:
+    """(user_id, movie_id, n_seeds, content_raw): the content side of the hybrid on its own."""
+    sources = content_sources(ratings_of(users, ratings), content, n_candidates)
+    return hybrid.candidates(sources).select(*PAIR, "n_seeds", "content_raw")
 
-    (seeds, neighbours), predictions = concurrently(spark, content_side, collaborative_side)
-    return hybrid.Sources(seeds, theirs, neighbours, predictions, catalogue)
 
+@dataclass(frozen=True)
+class ListSettings:
+    """How personal lists are made.
 
-def content_candidates(users: DataFrame, ratings: DataFrame, content: ContentModel) -> DataFrame:
-    """(user_id, movie_id, n_seeds, content_raw): the content side of the hybrid on its own."""
-    sources = hybrid_sources(users, ratings, content.movies, content, factors=None)
-    return hybrid.candidates(sources).select(*PAIR, "n_seeds", "content_raw")
+    Each seed, and the factor model, propose `n_candidates` movies. The blended score of a movie that only one side
+    proposes is multiplied by `one_sided_factor`. With `exclude_seen`, the content route leaves out rated movies too.
+    """
+
+    n_candidates: int = CANDIDATES_PER_SOURCE
+    one_sided_factor: float = 1.0
+    exclude_seen: bool = False
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """Both models, with the ratings and the catalogue that they are to be applied to."""
+    """Both models, with the ratings and the catalogue that they are to be applied to.
+
+    What does not depend on who is asking is computed on first use, and then kept.
+    """
 
     ratings: DataFrame
     movies: DataFrame
     content: ContentModel
     factors: FactorModel
+    settings: ListSettings = ListSettings()
+    ratings_by_user: BucketedTable | None = None
+
+    def prepared(self) -> "Recommender":
+        """A recommender for many small batches, each of which then reads only its own users' buckets of the ratings."""
+        spark, ratings = self.ratings.sparkSession, self.ratings.select(*PAIR, "rating")
+        by_user = Buckets.sized_for(ratings, "user_id").write(ratings, scratch_folder(spark, "ratings"))
+        ready = replace(self, ratings_by_user=by_user)
+        concurrently(spark, lambda: ready.popular, lambda: ready.titles, lambda: ready.movie_index)
+        return ready
+
+    @cached_property
+    def popular(self) -> DataFrame:
+        """The longest list of `most_popular` that can be asked for."""
+        return materialise(most_popular(self.ratings, self.movies, MAX_LIST_LENGTH))
+
+    @cached_property
+    def titles(self) -> Searchable:
+        return by_phrase(self.content.movies).stored()
+
+    @cached_property
+    def movie_index(self) -> MovieIndex:
+        clean = self.content.movies.selectExpr("movie_id", "true AS is_clean")
+        catalogue = self.movies.select("movie_id").join(clean, "movie_id", "full").fillna({"is_clean": False})
+        vectors = self.factors.movies.select("movie_id", "factors")
+        return MovieIndex(materialise(vectors.join(catalogue, "movie_id", "left")))
 
     def blended_candidates(self, users: DataFrame, alpha: float = CONTENT_WEIGHT) -> DataFrame:
         """All hybrid candidates of the users with every intermediate score, to see why a list came out as it did."""
-        scored = hybrid.candidates(hybrid_sources(users, self.ratings, self.movies, self.content, self.factors))
+        scored = hybrid.candidates(self.sources(users, self._ratings_of(users)))
         scores = "content_raw", "cf_raw", "content_score", "cf_score", "hybrid_score"
-        return hybrid.blend(scored, alpha).select(*PAIR, "in_both", *scores)
+        return hybrid.blend(scored, alpha, self.settings.one_sided_factor).select(*PAIR, "in_both", *scores)
 
     def hybrid_lists(
         self, users: DataFrame, n: int = LIST_LENGTH, alphas: Sequence[float] = (CONTENT_WEIGHT,)
     ) -> DataFrame:
         """Each user's `n` best blended movies per content weight. A user without candidates has no rows."""
-        sources = hybrid_sources(users, self.ratings, self.movies, self.content, self.factors)
-        return hybrid.blended_lists(sources, n, alphas)
+        sources = self.sources(users, self._ratings_of(users))
+        return hybrid.blended_lists(sources, n, alphas, self.settings.one_sided_factor)
+
+    def sources(self, users: DataFrame, theirs: DataFrame) -> hybrid.Sources:
+        """The neighbours of the users' best-rated movies, and their highest predictions."""
+        n = self.settings.n_candidates
+        content_side, index = concurrently(
+            users.sparkSession, lambda: content_sources(theirs, self.content, n), lambda: self.movie_index
+        )
+        known = self.factors.users.join(users, "user_id", "left_semi")
+        return content_side._replace(predictions=index.best_unrated(known, theirs, n))
 
     def recommend(self, users: DataFrame, n: int = LIST_LENGTH, alpha: float = CONTENT_WEIGHT) -> DataFrame:
         """`n` movies for every user by the route that their number of ratings allows.
@@ -146,26 +192,34 @@ class Recommender:
         A user whom their route cannot serve gets the popular list. Scores that a route does not have are null.
         """
         require_list_length(n)
-        routes = materialise(user_routes(users, self.ratings))
-        light, regular = (routes.where(F.col("route") == route).select("user_id") for route in ("content", "hybrid"))
-        seeded, blended = concurrently(
-            users.sparkSession,
-            lambda: seeded_lists(favourites(ratings_of(light, self.ratings)), self.content, n),
-            lambda: self.hybrid_lists(regular, n, [alpha]),
-        )
-        personal = materialise(
-            stack(
-                [
-                    seeded.selectExpr(*PAIR, "rank", "'content' AS model_used", "similarity AS content_score"),
-                    blended.selectExpr("* EXCEPT (alpha)", "'hybrid' AS model_used"),
-                ]
-            )
+        users = users.select("user_id")
+        personal, popular = concurrently(
+            users.sparkSession, lambda: materialise(self._personal_lists(users, n, alpha)), lambda: self.popular
         )
-        unserved = routes.join(personal.where("rank = 1"), "user_id", "left_anti").select("user_id")
-        popular = with_popular_list(unserved, self.ratings, self.movies, n)
+        unserved = users.join(personal.where("rank = 1"), "user_id", "left_anti")
         scores = "weighted_score", "content_score", "cf_score", "hybrid_score"
         return (
-            stack([personal, popular])
+            stack([personal, with_popular_list(unserved, popular.where(f"rank <= {n}"))])
             .join(self.movies, "movie_id")
             .select("user_id", "rank", "model_used", "movie_id", "title", "genres", *scores)
         )
+
+    def _personal_lists(self, users: DataFrame, n: int, alpha: float) -> DataFrame:
+        theirs = self._ratings_of(users)
+        routes = materialise(user_routes(users, theirs))
+
+        def by_content() -> DataFrame:
+            few = theirs.join(routes.where("route = 'content'"), "user_id", "left_semi")
+            seeded = seeded_lists(favourites(few), self.content, n, few if self.settings.exclude_seen else None)
+            return seeded.selectExpr(*PAIR, "rank", "'content' AS model_used", "similarity AS content_score")
+
+        def by_hybrid() -> DataFrame:
+            regulars = routes.where("route = 'hybrid'")
+            sources = self.sources(regulars, theirs.join(regulars, "user_id", "left_semi"))
+            blended = hybrid.blended_lists(sources, n, [alpha], self.settings.one_sided_factor)
+            return blended.selectExpr("* EXCEPT (alpha)", "'hybrid' AS model_used")
+
+        return stack(concurrently(users.sparkSession, by_content, by_hybrid))
+
+    def _ratings_of(self, users: DataFrame) -> DataFrame:
+        return ratings_of(users, self.ratings if self.ratings_by_user is None else self.ratings_by_user.around(users))

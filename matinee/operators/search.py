@@ -4,6 +4,8 @@ A title can only contain a query if it contains every fragment of it. So each di
 that hold its rarest fragment, and only those are compared with the whole query.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,29 @@ from matinee.functions.text import search_form, words_and_pairs
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.operators.tasks import spread
-from matinee.session import concurrently
 from matinee.sources.scratch import materialise
 
 # A substring query is cut into fragments of the largest of these lengths that fits it.
 FRAGMENT_LENGTHS = "array(1, 2, 4, 8, 16)"
 
 
+class Searchable(NamedTuple):
+    """Stored `titles` with the `text` that is searched, and the (movie_id, fragment) rows that lead to them."""
+
+    titles: DataFrame
+    fragments: DataFrame
+
+    @classmethod
+    def of(cls, titles: DataFrame, fragments: Column) -> "Searchable":
+        titles = materialise(titles)
+        each = F.explode(F.array_distinct(fragments)).alias("fragment")
+        return cls(titles, spread(titles, "movie_id").select("movie_id", each))
+
+    def stored(self) -> "Searchable":
+        """The same with its fragments computed once, for many searches."""
+        return Searchable(self.titles, materialise(self.fragments))
+
+
 def title_index(catalogue: DataFrame) -> DataFrame:
     """One entry per search form of a title. Of movies that share one, such as remakes, the highest id answers."""
     return catalogue.groupBy(search_form("title").alias("norm_title")).agg(
@@ -31,17 +49,23 @@ def title_index(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def search_titles(queries: DataFrame, catalogue: DataFrame, n: int = 5) -> DataFrame:
+def by_phrase(catalogue: DataFrame) -> Searchable:
+    """The `title_index`, ready for `search_titles` and `resolve_titles`."""
+    titles = title_index(catalogue).select("movie_id", "first_movie_id", "title", _padded("norm_title").alias("text"))
+    return Searchable.of(titles, words_and_pairs("split(trim(text), ' ')"))
+
+
+def search_titles(queries: DataFrame, phrases: Searchable, n: int = 5) -> DataFrame:
     """Add (rank, movie_id, title) for the `n` shortest titles that hold `query_text` as a whole-word phrase."""
     asked = queries.withColumn("needle", _padded(search_form("query_text")))
-    best = top_per_group(_phrase_matches(asked, catalogue), ["needle"], [F.length("text"), "first_movie_id"], n)
+    best = top_per_group(_phrase_matches(asked, phrases), ["needle"], [F.length("text"), "first_movie_id"], n)
     return lookup(asked, best.select("needle", "rank", "movie_id", "title"), "needle").drop("needle")
 
 
-def resolve_titles(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
+def resolve_titles(queries: DataFrame, phrases: Searchable) -> DataFrame:
     """Add (movie_id, title, n_matches) for the best whole-word match of `query_text`: the shortest, so an equal one."""
     asked = queries.withColumn("needle", _padded(search_form("query_text")))
-    return _with_best_match(asked, _phrase_matches(asked, catalogue), "length(text), first_movie_id")
+    return _with_best_match(asked, _phrase_matches(asked, phrases), "length(text), first_movie_id")
 
 
 def resolve_titles_by_substring(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -55,7 +79,7 @@ def resolve_titles_by_substring(queries: DataFrame, catalogue: DataFrame) -> Dat
     side_by_side = f"regexp_extract_all(needle, concat('(?s).{{', {width}, '}}'), 0)"
     overlapping = f"""flatten(transform({FRAGMENT_LENGTHS},
         width -> regexp_extract_all(text, concat('(?s)(?=(.{{', width, '}})).'), 1)))"""
-    matches = _containing(asked, F.expr(side_by_side), titles, F.expr(overlapping))
+    matches = _containing(asked, F.expr(side_by_side), Searchable.of(titles, F.expr(overlapping)))
     return _with_best_match(asked, matches, "NOT startswith(text, needle), movie_id")
 
 
@@ -63,20 +87,16 @@ def _padded(words: Column | str) -> Column:
     return F.concat(F.lit(" "), words, F.lit(" "))
 
 
-def _phrase_matches(asked: DataFrame, catalogue: DataFrame) -> DataFrame:
-    titles = title_index(catalogue).select("movie_id", "first_movie_id", "title", _padded("norm_title").alias("text"))
-    return _containing(
-        asked, words_and_pairs("split(trim(needle), ' ')"), titles, words_and_pairs("split(trim(text), ' ')")
-    )
+def _phrase_matches(asked: DataFrame, phrases: Searchable) -> DataFrame:
+    return _containing(asked, words_and_pairs("split(trim(needle), ' ')"), phrases)
 
 
-def _containing(asked: DataFrame, needle_fragments: Column, titles: DataFrame, text_fragments: Column) -> DataFrame:
-    """Each distinct `needle` of `asked` beside every row of `titles` whose `text` contains it."""
+def _containing(asked: DataFrame, needle_fragments: Column, searchable: Searchable) -> DataFrame:
+    """Each distinct `needle` of `asked` beside every title whose `text` contains it."""
+    titles, held = searchable
     # Fragments carry a short key instead of their text, so a long text is not shuffled once per fragment.
-    keyed = asked.select("needle").distinct().withColumn("needle_key", F.sha2("needle", 256))
-    needles, titles = concurrently(asked.sparkSession, lambda: materialise(keyed), lambda: materialise(titles))
+    needles = materialise(asked.select("needle").distinct().withColumn("needle_key", F.sha2("needle", 256)))
     wanted = needles.select("needle_key", F.explode(F.array_distinct(needle_fragments)).alias("fragment"))
-    held = spread(titles, "movie_id").select("movie_id", F.explode(F.array_distinct(text_fragments)).alias("fragment"))
     offered = materialise(lookup(held, wanted.select("fragment").distinct(), "fragment", "left_semi"))
 
     frequencies = offered.groupBy("fragment").agg(F.count("*").alias("n_titles"))

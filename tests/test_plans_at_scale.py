@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether a job survives large and skewed input."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from matinee.operators import interactions, popularity
+from matinee.models.recommenders import favourites
+from matinee.operators import hybrid, interactions, popularity
 from matinee.operators.cards import as_cards, dress_cards
+from matinee.operators.products import Tiles
 from matinee.queries import monitoring
 from matinee.queries.content import genome_top_tags
-from matinee.sources.scratch import checkpoint, materialise, scratch_folder, shared_folder
+from matinee.session import concurrently
+from matinee.sources.scratch import checkpoint, materialise, scratch_folder, shared_folder, temporary_tables
 from tests.support import settings
 
 # Nothing counts as small, and a few kilobytes count as skew.
@@ -53,10 +58,40 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(skewed_ratings, fi
 
 def test_a_hot_movie_is_split_when_cards_are_dressed(spark, skewed_ratings, final_plan):
     cards = as_cards(skewed_ratings.selectExpr("*", "1 AS rank", "'hybrid' AS model_used"))
-    movies = spark.range(-1, 100).selectExpr("id AS movie_id", "string(id) AS title", "id AS tmdb_id")
+    movies = spark.range(-1, 100).selectExpr("id AS movie_id", "string(id) AS title", "'' AS genres", "id AS tmdb_id")
     assert "skew=true" in final_plan(dress_cards(cards, movies, movies))
 
 
+def test_blend_splits_a_hot_seed_thins_a_bulk_account_and_never_shuffles_candidates(
+    spark, skewed_ratings, final_plan, monkeypatch
+):
+    monkeypatch.setattr(hybrid, "USERS_PER_LANE", 200)
+    lists = "sequence(id + 1, id + 5) AS movie_ids", "array_repeat(0.5D, 5) AS scores"
+    neighbours = spark.range(-1, 20_000).selectExpr("id AS seed_movie_id", *lists)
+    predictions = spark.range(1, 100).selectExpr("id AS user_id", *lists, "array_repeat(true, 5) AS is_clean")
+    sources = hybrid.Sources(favourites(skewed_ratings, 10), skewed_ratings, neighbours, predictions)
+
+    per_task = [n for _, n in hybrid.lists_of_seeds(sources, 8).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+    assert hybrid.relevant_ratings(sources).where("user_id = 0").count() <= 10 * 5
+
+    plan = final_plan(hybrid.blended_lists(sources, 1, [0.5]))
+    after_unpacking, _, before = plan.partition("Generate posexplode")
+    assert "Exchange" not in after_unpacking and before.count("Generate explode(movie_ids") == 1
+
+
+def test_a_pass_over_pinned_tiles_moves_only_vectors(spark, skewed_ratings):
+    def shuffled_columns(node) -> set[str]:
+        own = {*node.schema().fieldNames()} if node.nodeName() == "Exchange" else set()
+        return own.union(*(shuffled_columns(node.children().apply(at)) for at in range(node.children().size())))
+
+    vectors = spark.range(-1, 20_000).selectExpr("id AS movie_id", "array(1D) AS factors")
+    with Tiles(skewed_ratings.withColumnRenamed("rating", "value")).pinned() as tiles:
+        assert tiles.weighted_sums(vectors, "movie_id").count() == 20_001
+        plan = tiles.weighted_sums(vectors, "movie_id")._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffled_columns(plan) == {"movie_id", "for_tile", "user_id", "factors"}
+
+
 def test_top_n_per_user_is_cut_before_the_shuffle(skewed_ratings, final_plan):
     assert "row_number(), 5, Partial" in final_plan(interactions.best_rated(skewed_ratings, 5))
 
@@ -81,6 +116,17 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert scratch_folder(spark, "work").startswith(f"{shared}/work-")
 
 
+def test_a_block_frees_its_own_scratch_and_nothing_else(spark):
+    earlier, shared = materialise(spark.range(1)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark) as keep:
+        (passing,) = concurrently(spark, lambda: materialise(spark.range(3)))
+        kept = keep(passing.union(earlier))
+        raise ZeroDivisionError
+    assert kept.count() == 4 and earlier.count() == 1
+    assert len(set(shared.iterdir()) ^ before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
