@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each starts a query that keeps `LiveTables` in a folder up to date.
 
 Nothing is ever too late for these jobs, so they set no watermark and their deduplication state keeps one key per
-event. On a cluster, hold that state in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+event. `matinee.session.RECOMMENDED_SETTINGS` holds that state in RocksDB.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.documents import clean_catalogue, distinct_tags, with_document, with_genome_text
+from matinee.sources.buckets import Buckets
 from matinee.sources.tables import Tables
 from matinee.streaming.live_tables import LiveTables, maintain
 
@@ -17,12 +18,10 @@ def track_documents(tables: Tables, folder: str, interval: str | None = None) ->
     def initialise(live: LiveTables) -> None:
         genome = tables.get("genome_scores"), tables.get("genome_tags")
         catalogue = with_genome_text(clean_catalogue(tables["movies"]), *genome)
-        store(live.replace("catalogue", catalogue), None, live)
+        store(live.replace("catalogue", catalogue, Buckets.sized_for(tables["movies"], "movie_id")), None, live)
 
     def update(new_tags: DataFrame, live: LiveTables) -> None:
-        live.append("tags", new_tags)
-        touched = new_tags.select("movie_id").distinct()
-        described, tags = (live.read(name).join(touched, "movie_id", "left_semi") for name in ("catalogue", "tags"))
-        store(described, tags, live)
+        live.append("tags", new_tags, live.buckets("catalogue"))
+        store(live.read("catalogue", keys=new_tags), live.read("tags", keys=new_tags), live)
 
     return maintain(distinct_tags(tables.stream("user_tags")), folder, update, initialise, interval)

@@ -1,7 +1,7 @@
 """Exactly-once output for `foreachBatch`, on plain files.
 
-A micro-batch publishes what it changes in all tables as one release. Spark may replay the last batch after a stop;
-the release's batch id shows whether it has been applied already.
+A micro-batch writes what it changes in all tables as one release, whose manifest names every part that is still in
+use. Spark may replay the last batch after a stop; the manifest's batch id shows whether it has been applied already.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,72 +9,99 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from matinee.operators.joins import stack
 from matinee.operators.ranking import top_per_group
-from matinee.sources.releases import NotPublishedError, new_release, open_release, release_folders
+from matinee.sources.buckets import BUCKET, Buckets, read_buckets
+from matinee.sources.releases import NotPublishedError, latest_release, new_release
+from matinee.sources.scratch import scratch_folder, temporary_tables
 
 BEFORE_FIRST_BATCH = -1
-# Once this many batches of upserts have piled up, the next one rewrites its table, which keeps reads short.
-MAX_UPSERT_BATCHES = 32
+# This many parts that hold equally many batches are merged into one, so a table's parts grow as a logarithm.
+PARTS_PER_MERGE = 8
 
 
 class LiveTables:
-    """The tables of one stream, as of its last finished batch."""
+    """The tables of one stream, as of its last finished batch. A table's first write decides its `buckets`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self._root = spark, f"{folder}/tables"
-        self._releases = list(filter(None, (open_release(spark, run) for run in release_folders(spark, self._root))))
+        self.spark, self._root, self._release = spark, f"{folder}/tables", None
+        latest = latest_release(spark, self._root)
+        self.batch_id, self._tables = (latest.facts["batch_id"], latest.facts["tables"]) if latest else (None, {})
 
-    @property
-    def batch_id(self) -> int | None:
-        return self._releases[-1].facts["batch_id"] if self._releases else None
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        parts = [release for release in self._releases if name in release.tables]
-        if not parts:
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. Of one with buckets, `keys` picks rows by the buckets' key and reads no others."""
+        if name not in self._tables:
             raise NotPublishedError(f"No batch has written {name} under {self._root} yet.")
-        layout = parts[-1].facts[name]
-        paths = [part.path(name) for part in parts[-layout["n_parts"] :]]
-        rows = self.spark.read.schema(parts[-1].schema(name)).parquet(*paths)
-        if layout["key"] is not None and len(paths) > 1:
-            rows = top_per_group(rows, layout["key"], [F.desc("_batch_id")], 1, rank="_age")
-        return rows.drop("_batch_id", "_age")
+        table = self._tables[name]
+        rows = self._stored_rows(table, list(table["parts"]))
+        if keys is not None:
+            buckets = self.buckets(name)
+            rows = rows.where(buckets.touched_by(keys)).join(keys.select(buckets.key).distinct(), buckets.key, "left_semi")
+        return (_newest(rows, table["key"]) if len(table["parts"]) > 1 else rows).drop("_batch_id", BUCKET)
+
+    def buckets(self, name: str) -> Buckets:
+        return Buckets(*self._tables[name]["buckets"])
+
+    def paths(self) -> list[str]:
+        """The folders that the tables consist of. Apart from the newest manifest, all else under `tables` can expire."""
+        return [f"{self._root}/{part}" for table in self._tables.values() for part in table["parts"]]
 
     def apply(self, batch_id: int, change: Callable[["LiveTables"], None]) -> None:
         """Publish all that `change` replaces, appends and upserts, or nothing if it fails."""
-        release = new_release(self.spark, self._root, number=batch_id - BEFORE_FIRST_BATCH)
-        release.facts["batch_id"] = batch_id
-        self._releases.append(release)
+        before = self.batch_id, self._tables
+        self.batch_id, self._tables = batch_id, dict(self._tables)
+        self._release = new_release(self.spark, self._root, number=batch_id - BEFORE_FIRST_BATCH)
         try:
             change(self)
-            release.publish()
+            self._release.facts.update(batch_id=batch_id, tables=self._tables)
+            self._release.publish()
         except BaseException:
-            self._releases.pop()
+            self.batch_id, self._tables = before
             raise
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these the table's only rows. Like `append`, it returns them as stored."""
-        return self._write(name, rows, None, 1)
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Make these the table's only rows, and return them as stored. Later changes never rewrite them."""
+        self._tables.pop(name, None)
+        self._write(name, rows, None, buckets, n_batches=0)
+        return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Add rows to the table."""
-        return self._write(name, rows, None, self._n_parts(name) + 1)
+        self._write(name, rows, None, buckets)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], buckets: Buckets | None = None) -> None:
         """Store rows that take the place of any with the same key."""
-        n_parts = self._n_parts(name)
-        if n_parts >= MAX_UPSERT_BATCHES:
-            rows, n_parts = rows.unionByName(self.read(name).join(rows, list(key), "left_anti")), 0
-        self._write(name, rows, list(key), n_parts + 1)
+        self._write(name, rows, list(key), buckets)
+
+    def _write(self, name: str, rows: DataFrame, key: list[str] | None, buckets: Buckets | None, n_batches: int = 1) -> None:
+        """`parts` maps each folder of a table to the number of batches that it holds."""
+        rows = rows.selectExpr("*", f"{self.batch_id}L AS _batch_id")
+        table = self._tables.get(name, {"schema": rows.schema.jsonValue(), "buckets": buckets, "parts": {}})
+        merged = []
+        while len(peers := [part for part, n in table["parts"].items() if n == n_batches]) >= PARTS_PER_MERGE - 1:
+            merged, n_batches = merged + peers, n_batches * PARTS_PER_MERGE
+        if merged:
+            rows = _newest(rows.unionByName(self._stored_rows(table, merged).drop(BUCKET)), key)
+
+        path = self._release.path(name)
+        if table["buckets"] is None:
+            rows.write.parquet(path)
+        else:
+            Buckets(*table["buckets"]).write(rows, path)
+        parts = {part: n for part, n in table["parts"].items() if part not in merged}
+        self._tables[name] = table | {"key": key, "parts": parts | {path.removeprefix(f"{self._root}/"): n_batches}}
+
+    def _stored_rows(self, table: dict, parts: list[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(table["schema"]), [f"{self._root}/{part}" for part in parts]
+        if table["buckets"] is None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return stack(read_buckets(self.spark, schema, path) for path in paths)
 
-    def _n_parts(self, name: str) -> int:
-        return next((release.facts[name]["n_parts"] for release in self._releases[::-1] if name in release.tables), 0)
 
-    def _write(self, name: str, rows: DataFrame, key: list[str] | None, n_parts: int) -> DataFrame:
-        release = self._releases[-1]
-        release.facts[name] = {"key": key, "n_parts": n_parts}
-        return release.write(name, rows.selectExpr("*", f"{self.batch_id}L AS _batch_id")).drop("_batch_id")
+def _newest(versions: DataFrame, key: list[str] | None) -> DataFrame:
+    return versions if key is None else top_per_group(versions, key, [F.desc("_batch_id")], 1, "_age").drop("_age")
 
 
 def maintain(
@@ -100,8 +127,11 @@ def maintain(
             # The output is there already, but the stream's own state advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            # Stored first, the batch is computed once, and read back in a session where adaptive execution is on.
-            tables.apply(batch_id, lambda live: update(live.replace("arrivals", batch), live))
+            with temporary_tables(tables.spark):
+                # Stored first, the batch is computed once, and read back in a session where adaptive execution is on.
+                path = scratch_folder(tables.spark, "arrivals")
+                batch.write.parquet(path)
+                tables.apply(batch_id, lambda live: update(live.spark.read.schema(batch.schema).parquet(path), live))
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")

@@ -12,6 +12,8 @@ from matinee.operators.merges import EVENT_OK, check_events, newest_per_pair, va
 from matinee.operators.popularity import weighted_scores
 from matinee.operators.profiling import movie_totals
 from matinee.operators.routing import route
+from matinee.session import concurrently
+from matinee.sources.buckets import Buckets
 from matinee.sources.scratch import materialise
 from matinee.sources.tables import Tables
 from matinee.streaming.live_tables import LiveTables, maintain
@@ -49,61 +51,70 @@ def track_monthly_activity(tables: Tables, folder: str, interval: str | None = N
 
 
 def track_popularity(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the popularity `scores` current as ratings are added to `ratings` and changed.
+    """Keep the current `ratings`, and the popularity `scores`, up to date as ratings are added and changed.
 
-    `ratings` is never copied or rewritten. `newer_ratings` holds the pairs that the feed has overtaken, and a batch
-    adjusts the per-movie `totals` by the difference that it makes. `current_ratings` shows the whole table.
+    The ratings are put in buckets once, at the first start. A batch reads only the buckets of its own pairs, and
+    adjusts the per-movie `totals` by the difference that it makes. All scores move with the overall mean, so they are
+    written anew from the totals.
     """
     feed, ratings, movies = tables.stream("rating_feed"), tables["ratings"], tables["movies"]
 
-    def publish(totals: DataFrame, live: LiveTables) -> None:
-        live.replace("scores", weighted_scores(live.replace("totals", totals), movies).drop("title", "genres"))
+    def publish_scores(live: LiveTables) -> None:
+        live.replace("scores", weighted_scores(live.read("totals"), movies).drop("title", "genres"))
 
     def initialise(live: LiveTables) -> None:
-        live.upsert("newer_ratings", ratings.limit(0).selectExpr(*PAIR, "rating", "ts", "0L AS event_id"), PAIR)
-        publish(movie_totals(ratings), live)
+        exported = ratings.selectExpr(*PAIR, "rating", "ts", "bigint(NULL) AS event_id")
+        concurrently(
+            live.spark,
+            lambda: live.replace("ratings", exported, Buckets.sized_for(ratings, *PAIR)),
+            lambda: live.replace("totals", movie_totals(ratings)),
+        )
+        publish_scores(live)
 
     def update(batch: DataFrame, live: LiveTables) -> None:
-        events = newest_per_pair(batch)
-        known = stack([ratings, live.read("newer_ratings")]).join(events, PAIR, "left_semi")
-        before = materialise(newest_per_pair(known))
-        after = materialise(newest_per_pair(stack([before, events])))
-        live.upsert("newer_ratings", after.where("event_id IS NOT NULL").select(*RATING_VERSION), PAIR)
-
+        before = materialise(live.read("ratings", keys=batch))
+        after = materialise(newest_per_pair(stack([before, batch])))
         withdrawn = before.selectExpr("movie_id", "-1L AS vote_count", "-rating AS rating_sum")
         cast = after.selectExpr("movie_id", "1L AS vote_count", "rating AS rating_sum")
-        totals = stack([live.read("totals"), withdrawn, cast]).groupBy("movie_id")
-        publish(totals.agg(*exprs("sum(vote_count) AS vote_count", "sum(rating_sum) AS rating_sum")), live)
+        totals = (
+            stack([live.read("totals").join(cast, "movie_id", "left_semi"), withdrawn, cast])
+            .groupBy("movie_id")
+            .agg(*exprs("sum(vote_count) AS vote_count", "sum(rating_sum) AS rating_sum"))
+        )
+        concurrently(
+            live.spark,
+            lambda: live.upsert("ratings", after.where("event_id IS NOT NULL"), PAIR),
+            lambda: live.upsert("totals", totals, ["movie_id"]),
+        )
+        publish_scores(live)
 
     return maintain(valid_events(feed).select(*RATING_VERSION), folder, update, initialise, interval)
 
 
-def current_ratings(ratings: DataFrame, live: LiveTables) -> DataFrame:
-    """One rating per user and movie, as `track_popularity` has them now."""
-    newer = live.read("newer_ratings").drop("event_id")
-    return ratings.join(newer, PAIR, "left_anti").unionByName(newer)
-
-
 def track_route_changes(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `route_changes` current: the users whose new ratings have moved them on from their route in `ratings`."""
+    """Keep `route_changes` current: the users whose new ratings have moved them on from their route in `ratings`.
+
+    A batch reads only its own buckets of the rated `pairs` and of the users' `counts`.
+    """
     feed, ratings = tables.stream("rating_feed"), tables["ratings"]
 
     def initialise(live: LiveTables) -> None:
         counts = ratings.groupBy("user_id").agg(*exprs("count(*) AS n_before", "count(*) AS n_after"))
-        live.upsert("counts", counts, ["user_id"])
+        by_pair = Buckets.sized_for(ratings, *PAIR)
+        live.replace("pairs", ratings.select(*PAIR), by_pair)
+        live.replace("counts", counts, by_pair._replace(key=["user_id"]))
 
-    def update(pairs: DataFrame, live: LiveTables) -> None:
-        # A semi-join first, so that a small batch is looked up in the ratings and they are not shuffled.
-        rated_before = ratings.join(pairs, PAIR, "left_semi")
-        added = pairs.join(rated_before, PAIR, "left_anti").groupBy("user_id").agg(F.count("*").alias("n_added"))
-        stored = live.read("counts").join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+    def update(batch: DataFrame, live: LiveTables) -> None:
+        new_pairs = materialise(batch.distinct().join(live.read("pairs", keys=batch), PAIR, "left_anti"))
+        added = new_pairs.groupBy("user_id").agg(F.count("*").alias("n_added"))
         counts = materialise(
-            added.join(stored, "user_id", "left").selectExpr(
+            added.join(live.read("counts", keys=new_pairs), "user_id", "left").selectExpr(
                 "user_id", "coalesce(n_before, 0) AS n_before", "coalesce(n_after, 0) + n_added AS n_after"
             )
         )
         routes = counts.withColumns({"route_before": route("n_before"), "route_after": route("n_after")})
+        live.append("pairs", new_pairs)
         live.upsert("counts", counts, ["user_id"])
         live.upsert("route_changes", routes.where("route_before != route_after"), ["user_id"])
 
-    return maintain(valid_events(feed).select(*PAIR).distinct(), folder, update, initialise, interval)
+    return maintain(valid_events(feed).select(*PAIR), folder, update, initialise, interval)
