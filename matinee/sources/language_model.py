@@ -2,7 +2,7 @@
 
 import json
 import os
-import re
+import urllib.error
 import urllib.request
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,6 +13,18 @@ URL_SETTING = "spark.matinee.chat.url"
 MODEL_SETTING = "spark.matinee.chat.model"
 KEY_VARIABLE_SETTING = "spark.matinee.chat.keyVariable"
 
+# HTTP statuses below 500 that are worth another attempt, and those that no other prompt would escape.
+PASSING_STATUSES = (408, 409, 429)
+ACCESS_STATUSES = (401, 403, 404)
+
+
+class RefusedError(Exception):
+    """The model will not answer this prompt, however often it is asked."""
+
+
+class NoAccessError(RefusedError):
+    """The model will not answer any prompt, as when the key is missing."""
+
 
 class Writer(Protocol):
     """Turns a prompt into a reply, or raises. A task keeps up to `calls_per_task` calls under way at once."""
@@ -41,29 +53,23 @@ class ChatEndpoint:
     def __call__(self, prompt: str) -> str:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
+            if self.key_variable not in os.environ:
+                raise NoAccessError(f"The environment variable {self.key_variable} is not set.")
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         body = {"model": self.name, "max_tokens": self.max_tokens, "messages": [{"role": "user", "content": prompt}]}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
-
-
-@dataclass(frozen=True)
-class DryRunWriter:
-    """Not a language model. It echoes the genres in the default prompt, to try the job without paying for calls."""
-
-    name: str = "dry-run"
-    calls_per_task: int = 1
-
-    def __call__(self, prompt: str) -> str:
-        genres = re.search(r"^Its genres: (.+)$", prompt, re.MULTILINE)
-        flavour = " and ".join(genres[1].split(", ")[:2]) if genres else "storytelling"
-        return f"Its {flavour} should sit well beside the movies you already love."
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except urllib.error.HTTPError as error:
+            if error.code >= 500 or error.code in PASSING_STATUSES:
+                raise
+            raise (NoAccessError if error.code in ACCESS_STATUSES else RefusedError)(str(error)) from error
 
 
-def configured_writer(spark: SparkSession) -> Writer:
-    """The endpoint that the session's settings name, or the dry run if they name none."""
+def configured_writer(spark: SparkSession) -> Writer | None:
+    """The endpoint that the session's settings name, if they name one."""
     url = spark.conf.get(URL_SETTING, None)
     if url is None:
-        return DryRunWriter()
+        return None
     return ChatEndpoint(url, spark.conf.get(MODEL_SETTING), spark.conf.get(KEY_VARIABLE_SETTING, None))

@@ -26,6 +26,7 @@ SCHEMAS = {
     "served_cards": """list_id bigint, slot int, served_at timestamp_ntz, user_id bigint, movie_id bigint,
         model_used string, experiment string, arm string, predicted_rating double, hybrid_score double,
         content_score double, cf_score double, weighted_score double, reply_text string""",
+    "model_replies": "call_id bigint, user_id bigint, movie_id bigint, reply_text string",
 }
 
 

@@ -3,15 +3,20 @@
 import io
 import json
 import urllib.request
+from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matinee.operators.explanations import build_prompts, generate_replies
 from matinee.queries import presentation
 from matinee.sources import language_model
+from matinee.sources.language_model import NoAccessError, RefusedError
 from tests.support import fetch, frame, ratings_frame, rows_of, settings
 
 CARDS = "user_id bigint, movie_id bigint, model_used string"
+PROMPTS = "id bigint, prompt string"
 
 
 def test_template_is_a_parameter(spark):
@@ -23,28 +28,91 @@ def test_template_is_a_parameter(spark):
         build_prompts(*inputs, template="{mood}")
 
 
-def test_failed_calls_leave_null_and_equal_prompts_are_sent_once(spark, tmp_path):
+def logging_writer(folder: Path):
+    """Notes every call in a file per prompt, and fails as the prompt says."""
+
     def writer(prompt: str):
-        with (tmp_path / prompt).open("a") as calls:
+        with (folder / prompt).open("a") as calls:
             calls.write(".")
             is_first_call = calls.tell() == 1
         if prompt == "down" or (prompt == "flaky" and is_first_call):
             raise TimeoutError
+        if prompt.startswith(("refused", "locked")):
+            raise RefusedError if prompt == "refused" else NoAccessError
         return {"not": "text"} if prompt == "odd" else prompt.upper()
 
-    prompts = frame(spark, "id bigint, prompt string", enumerate(["fine", "fine", "flaky", "down", "odd"]))
-    replies = generate_replies(prompts, writer, first_pause=0)
+    folder.mkdir()
+    writer.name, writer.calls_per_task = "made-up-model", 1
+    return writer
+
+
+def n_calls(folder: Path) -> dict[str, int]:
+    return {path.name: len(path.read_text()) for path in folder.iterdir()}
+
+
+def test_failed_calls_leave_null_and_equal_prompts_are_sent_once(spark, tmp_path, out):
+    prompts = frame(spark, PROMPTS, enumerate(["fine", "fine", "flaky", "down", "odd", "refused"]))
+    replies = generate_replies(prompts, logging_writer(tmp_path / "calls"), out, first_pause=0)
     for _ in range(2):
-        assert rows_of(replies, "id", "reply_text") == [(0, "FINE"), (1, "FINE"), (2, "FLAKY"), (3, None), (4, None)]
-    n_calls = {path.name: len(path.read_text()) for path in tmp_path.iterdir()}
-    assert n_calls == {"fine": 1, "flaky": 2, "down": 3, "odd": 3}
+        assert rows_of(replies, "id", "reply_text") == list(enumerate(["FINE", "FINE", "FLAKY", None, None, None]))
+    assert n_calls(tmp_path / "calls") == {"fine": 1, "flaky": 2, "down": 3, "odd": 3, "refused": 1}
+
+
+def test_a_task_stops_calling_once_it_is_locked_out(spark, tmp_path, out):
+    prompts = frame(spark, PROMPTS, [(number, f"locked {number}") for number in range(1000)])
+    assert generate_replies(prompts, logging_writer(tmp_path / "calls"), out).where("reply_text IS NULL").count() == 1000
+    assert sum(n_calls(tmp_path / "calls").values()) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_restart_repeats_no_finished_call(spark, tmp_path, out, monkeypatch):
+    prompts, writer = frame(spark, PROMPTS, enumerate("abcdefghijkl")), logging_writer(tmp_path / "calls")
+    write = DataFrameWriter.parquet
 
+    def stop_after_a_round(rows: DataFrameWriter, path: str) -> None:
+        write(rows, path)
+        if path == out:
+            raise OSError("stop staged by the test")
 
-def test_without_an_endpoint_the_job_is_a_labelled_dry_run(spark, odd_dir):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stop staged"):
+        patch.setattr(DataFrameWriter, "parquet", stop_after_a_round)
+        generate_replies(prompts, writer, out, calls_per_round=4)
+    assert 0 < len(n_calls(tmp_path / "calls")) < 12
+    assert rows_of(generate_replies(prompts, writer, out), "id", "reply_text") == list(enumerate("ABCDEFGHIJKL"))
+    assert set(n_calls(tmp_path / "calls").values()) == {1}
+
+
+def test_without_a_model_there_are_no_replies(spark, odd_dir):
     explanations = fetch(presentation.generate_explanations(spark, odd_dir))
     assert len(explanations) == presentation.explanation_prompts(spark, odd_dir).count()
-    assert set(explanations.writer) == {"dry-run"}
-    assert explanations.explanation.str.split().map(len).between(1, 24).all()
+    assert explanations.reply_text.isna().all() and set(explanations.origin) == {"fallback"}
+
+
+def test_a_models_replies_are_shown_and_its_failures_fall_back(spark, odd_dir, monkeypatch):
+    def writer(prompt: str) -> str:
+        if "Its genres: Drama" in prompt:
+            raise RefusedError
+        return ' "It fits." '
+
+    writer.name, writer.calls_per_task = "made-up-model", 4
+    monkeypatch.setattr("matinee.plans.presentation.configured_writer", lambda _: writer)
+    assert set(map(tuple, presentation.generate_explanations(spark, odd_dir).drop("list_id", "slot").collect())) == {
+        (' "It fits." ', "reply", "It fits."),
+        (None, "fallback", "Matches your interest in Drama films."),
+    }
+
+
+@pytest.mark.parametrize(
+    ("status", "error"), [(400, RefusedError), (401, NoAccessError), (429, HTTPError), (503, HTTPError)]
+)
+def test_only_passing_errors_are_worth_another_attempt(monkeypatch, status, error):
+    def fail(request, timeout):
+        raise HTTPError(request.full_url, status, "Failed", None, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", fail)
+    with pytest.raises(error):
+        language_model.ChatEndpoint("https://chat.invalid", "made-up-model")("Why?")
+    with pytest.raises(NoAccessError, match="ABSENT_KEY"):
+        language_model.ChatEndpoint("https://chat.invalid", "made-up-model", "ABSENT_KEY")("Why?")
 
 
 def test_configured_endpoint_gets_a_chat_request(spark, monkeypatch):
