@@ -10,8 +10,11 @@ from pathlib import Path
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions.hashing import DEFAULT_SEED
+from matinee.models.content import SAVED_NEIGHBOURS
+from matinee.models.engagement import EngagementSettings
 from matinee.models.factors import EVALUATION, RANK, SERVING
 from matinee.models.observed import ObservedSettings
+from matinee.models.recommenders import ListSettings
 from matinee.models.segments import N_SEGMENTS
 from matinee.operators.explanations import PROMPT_TEMPLATE
 from matinee.operators.hybrid import CONTENT_WEIGHT
@@ -30,11 +33,12 @@ OPTIONS = {
     "models": {"required": True, "help": "folder that holds the saved content and factor models"},
     "n": {"type": int, "default": LIST_LENGTH, "help": "movies per list, 1 to 100"},
     "alpha": {"type": float, "default": CONTENT_WEIGHT, "help": "weight of the content side of the hybrid"},
-    "slack": {"type": float, "default": 0.0, "help": "stars by which a skipped movie may beat the last one listed"},
-    "approximate": {"action": "store_true", "help": "compare each movie with a small part of the catalogue only"},
+    "approximate": {"action": "store_true", "help": "search a small part of the catalogue only"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
     "strict": {"action": "store_true", "help": "stop if a rating is off the scale"},
     "vocabulary_size": {"type": int, "default": VOCABULARY_SIZE},
+    "n_neighbours": {"type": int, "default": SAVED_NEIGHBOURS, "help": "neighbours to save per movie"},
+    "n_movies": {"type": int, "default": training.PIVOT_MOVIES},
     "prior_quantile": {"type": float, "default": PRIOR_QUANTILE},
     "n_segments": {"type": int, "default": N_SEGMENTS},
     "rank": {"type": int, "default": RANK},
@@ -62,7 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(_flag(option), **OPTIONS[option])
         for setting in fields(settings) if settings else ():
-            command.add_argument(_flag(setting.name), type=setting.type, default=getattr(settings, setting.name))
+            kind = {"action": "store_true"} if setting.type is bool else {"type": setting.type}
+            command.add_argument(_flag(setting.name), default=getattr(settings, setting.name), **kind)
         command.set_defaults(job=job, options=options, settings=settings, reads_tables=reads_tables)
 
     add("load-csv", ingest.load_delivery, reads_tables=False)
@@ -71,14 +76,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("check", exploration.check_tables, "strict")
     add("explore", exploration.explore, "strict")
     add("encode-ratings", training.encode_ratings)
+    add("pivot-ratings", training.write_rating_pivot, "n_movies")
     add("score-popularity", training.score_popularity, "prior_quantile")
-    add("train-content", training.train_content_model, "vocabulary_size")
+    add("train-content", training.train_content_model, "vocabulary_size", "n_neighbours")
     add("train-factors", training.train_factor_model, settings=SERVING)
     add("train-observed", training.train_observed_model, settings=ObservedSettings())
+    add("train-engagement", training.train_engagement_model, "n", settings=EngagementSettings())
     add("train-segments", training.train_segment_model, "n_segments", "seed")
-    add("recommend", serving.recommend_for_audience, "models", "n", "alpha")
-    add("recommend-hybrid", serving.recommend_hybrid, "models", "n", "alpha")
-    add("recommend-collaborative", serving.recommend_collaborative, "models", "n", "slack")
+    add("recommend", serving.recommend_for_audience, "models", "n", "alpha", settings=ListSettings())
+    add("recommend-hybrid", serving.recommend_hybrid, "models", "n", "alpha", settings=ListSettings())
+    add("recommend-collaborative", serving.recommend_collaborative, "models", "n", "approximate")
     add("recommend-newcomers", serving.recommend_to_newcomers, "models", "n")
     add("recommend-popular", serving.recommend_popular, "n")
     add("similar-movies", serving.list_similar_movies, "models", "n", "approximate")
@@ -87,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("answer-titles", serving.answer_title_requests, "models")
     add("answer-searches", serving.answer_searches)
     add("export-responses", presentation.export_responses)
+    add("export-answers", presentation.export_answers, "models")
     add("write-prompts", presentation.write_prompts, "template")
     add("write-explanations", presentation.write_explanations, "template")
     add("compose-pages", presentation.compose_pages, "models", "n")

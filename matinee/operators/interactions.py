@@ -123,8 +123,7 @@ def dense_core(ratings: DataFrame, n_users: int = 100, n_movies: int = 500) -> D
     """The ratings that the `n_users` most active users gave the `n_movies` most rated movies."""
     core = ratings
     for key, n in (("user_id", n_users), ("movie_id", n_movies)):
-        busiest = top_overall(ratings.groupBy(key).count(), [F.desc("count"), key], n).select(key)
-        core = core.join(F.broadcast(busiest), key, "left_semi")
+        core = core.join(F.broadcast(most_active(ratings, key, n)), key, "left_semi")
     return core.select(*ratings.columns)
 
 
@@ -137,9 +136,17 @@ def dense_core_cells(ratings: DataFrame, n_users: int = 100, n_movies: int = 500
 
 
 def pivot_ratings(ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
-    """A wide view for heat maps: a row per user who rated one of the given movies, a column per movie, 0 in gaps."""
-    chosen = ratings.where(F.col("movie_id").isin(list(movie_ids)))
-    return chosen.groupBy("user_id").pivot("movie_id", list(movie_ids)).avg("rating").fillna(0.0)
+    """A wide view: every user with `n_rated` of the given movies, and a column per movie, named by its id; 0 in gaps."""
+    names = list(map(str, movie_ids))
+    chosen = ratings.withColumn("movie_id", F.when(F.col("movie_id").isin(list(movie_ids)), F.col("movie_id")))
+    wide = chosen.groupBy("user_id").pivot("movie_id", list(movie_ids)).avg("rating")
+    n_rated = f"size(array_compact(array({', '.join(f'`{name}`' for name in names)}))) AS n_rated"
+    return wide.selectExpr("user_id", n_rated, *(f"coalesce(`{name}`, 0) AS `{name}`" for name in names))
+
+
+def most_active(ratings: DataFrame, key: str, n: int) -> DataFrame:
+    """The `n` values of `key` with the most ratings, ties to the lower one."""
+    return top_overall(ratings.groupBy(key).count(), [F.desc("count"), key], n).select(key)
 
 
 def best_rated(ratings: DataFrame, n: int) -> DataFrame:

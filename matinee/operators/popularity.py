@@ -61,14 +61,14 @@ def most_popular_within(ratings: DataFrame, movies: DataFrame, group: str, n: in
 
 
 def most_popular_unrated(users: DataFrame, ratings: DataFrame, ranking: DataFrame, n: int = 10) -> DataFrame:
-    """For each user, the first `n` movies of `popularity_ranking` that they have not rated.
+    """For each user, the first `n` movies of a (movie_id, rank) `ranking` that they have not rated, with its columns.
 
     The ranking is cut into pages of at least `n` places. A page that the user has not touched fills their list, so
     only the first page, touched pages and the page after each need a look. The work follows the number of ratings,
     not users times movies, and no group is larger than a page.
     """
     size = max(n, MIN_PAGE_SIZE)
-    places = ranking.selectExpr("movie_id", "rank - 1 AS place", "title", "genres", "weighted_score")
+    places = ranking.selectExpr("* EXCEPT (rank)", "rank - 1 AS place").drop("vote_count", "avg_rating")
     rated = ratings.join(users, "user_id", "left_semi").join(places, "movie_id")
     own_and_next_page = f"stack(2, place div {size}, place, place div {size} + 1, NULL) AS (page, place)"
     touched = rated.selectExpr("user_id", own_and_next_page)
@@ -83,5 +83,5 @@ def most_popular_unrated(users: DataFrame, ratings: DataFrame, ranking: DataFram
     return (
         top_per_group(free, ["user_id"], ["place"], n)
         .join(places, "place")
-        .select("user_id", "rank", "movie_id", "title", "genres", "weighted_score")
+        .select("user_id", "rank", *places.drop("place").columns)
     )

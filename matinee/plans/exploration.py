@@ -12,7 +12,7 @@ from matinee.operators.joins import with_totals
 from matinee.operators.quality import domain_checks, require_ratings_on_scale, table_profile
 from matinee.session import concurrently
 from matinee.sources.releases import Release, new_release, publish
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import frees_scratch, materialise
 from matinee.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -22,12 +22,14 @@ OPTIONAL_TABLES = ("user_tags", "movie_links")
 N_TOP_GENRES = 3
 
 
+@frees_scratch
 def check_tables(tables: Tables, folder: str, strict: bool = False) -> Release:
     """Publish the `profile` of the source tables and the feed, and the `checks` of their values and movie ids."""
     sources = {name: tables[name] for name in PROFILED_TABLES}
     return publish(folder, {"profile": table_profile(sources), "checks": domain_checks(**sources, strict=strict)})
 
 
+@frees_scratch
 def explore(tables: Tables, folder: str, strict: bool = False) -> Release:
     """Publish a quality report, the tables behind the usual charts, and one row of `headline` figures.
 

@@ -5,12 +5,13 @@ Nothing is refitted. `models` is a folder in which the training jobs have publis
 """
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
-from matinee.models.recommenders import Recommender, collaborative_lists, ratings_of
+from matinee.models.recommenders import ListSettings, Recommender, collaborative_lists, ratings_of
 from matinee.models.requests import search_results, similar_to_seed, with_seed_movie
 from matinee.models.segments import SegmentModel
 from matinee.operators.blocks import list_rows
@@ -20,10 +21,11 @@ from matinee.operators.merges import merge_rating_feed, upsert_catalogue
 from matinee.operators.neighbours import SEED
 from matinee.operators.popularity import most_popular_unrated, popularity_ranking
 from matinee.operators.routing import LIST_LENGTH, check_requests, rater_routes, require_list_length
+from matinee.operators.search import by_phrase
 from matinee.operators.taste import Tastes
 from matinee.sources.csv_delivery import accepted_records, parse_file
 from matinee.sources.releases import NotPublishedError, Release, latest_release, publish
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import frees_scratch, materialise
 from matinee.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -45,41 +47,57 @@ def load_factors(tables: Tables, models: str) -> FactorModel:
     return FactorModel.load(tables.spark, f"{models}/{FACTORS}")
 
 
-def load_recommender(tables: Tables, models: str) -> Recommender:
+def load_recommender(tables: Tables, models: str, settings: ListSettings = ListSettings()) -> Recommender:
     """Load the content and factor models, which must exist, and log which models there are."""
     log.info("Models: %s.", model_status(tables.spark, models))
-    return Recommender(tables["ratings"], tables["movies"], load_content(tables, models), load_factors(tables, models))
+    content, factors = load_content(tables, models), load_factors(tables, models)
+    return Recommender(tables["ratings"], tables["movies"], content, factors, settings)
 
 
+@frees_scratch
 def recommend_for_audience(
-    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, alpha: float = CONTENT_WEIGHT
+    tables: Tables,
+    models: str,
+    folder: str,
+    n: int = LIST_LENGTH,
+    alpha: float = CONTENT_WEIGHT,
+    settings: ListSettings = ListSettings(),
 ) -> Release:
     """Publish `recommendations` for every user of the audience, by the popularity, content or hybrid route."""
     require_list_length(n)
     status = model_status(tables.spark, models)
-    lists = load_recommender(tables, models).recommend(tables["audience"], n, alpha)
-    return publish(folder, {"recommendations": lists}, n=n, alpha=alpha, models=status)
+    lists = load_recommender(tables, models, settings).recommend(tables["audience"], n, alpha)
+    return publish(folder, {"recommendations": lists}, n=n, alpha=alpha, settings=asdict(settings), models=status)
 
 
+@frees_scratch
 def recommend_hybrid(
-    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, alpha: float = CONTENT_WEIGHT
+    tables: Tables,
+    models: str,
+    folder: str,
+    n: int = LIST_LENGTH,
+    alpha: float = CONTENT_WEIGHT,
+    settings: ListSettings = ListSettings(),
 ) -> Release:
     """Publish blended `recommendations` for everybody with enough ratings for the hybrid route."""
     require_list_length(n)
     users = rater_routes(tables["ratings"]).where("route = 'hybrid'").select("user_id")
-    lists = load_recommender(tables, models).hybrid_lists(users, n, [alpha])
-    return publish(folder, {"recommendations": lists.drop("alpha")}, n=n, alpha=alpha)
+    lists = load_recommender(tables, models, settings).hybrid_lists(users, n, [alpha])
+    return publish(folder, {"recommendations": lists.drop("alpha")}, n=n, alpha=alpha, settings=asdict(settings))
 
 
+@frees_scratch
 def recommend_collaborative(
-    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, slack: float = 0.0
+    tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, approximate: bool = False
 ) -> Release:
     """Publish the highest predicted unrated movies of every user of the factor model as `recommendations`."""
     require_list_length(n)
-    lists = collaborative_lists(load_factors(tables, models), tables["ratings"], tables["movies"], n, slack=slack)
-    return publish(folder, {"recommendations": lists}, n=n, slack=slack)
+    factors = load_factors(tables, models)
+    lists = collaborative_lists(factors, tables["ratings"], tables["movies"], n, approximate=approximate)
+    return publish(folder, {"recommendations": lists}, n=n, approximate=approximate)
 
 
+@frees_scratch
 def recommend_to_newcomers(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
     """Publish collaborative `recommendations` for audience users whom the factor model has never seen."""
     require_list_length(n)
@@ -93,6 +111,7 @@ def recommend_to_newcomers(tables: Tables, models: str, folder: str, n: int = LI
     return publish(folder, {"recommendations": lists}, n=n)
 
 
+@frees_scratch
 def recommend_popular(tables: Tables, folder: str, n: int = LIST_LENGTH) -> Release:
     """Publish the most popular movies that each audience user has not rated as `recommendations`."""
     require_list_length(n)
@@ -101,6 +120,7 @@ def recommend_popular(tables: Tables, folder: str, n: int = LIST_LENGTH) -> Rele
     return publish(folder, {"recommendations": lists}, n=n)
 
 
+@frees_scratch
 def list_similar_movies(
     tables: Tables, models: str, folder: str, n: int = LIST_LENGTH, approximate: bool = False
 ) -> Release:
@@ -110,6 +130,7 @@ def list_similar_movies(
     return publish(folder, {"neighbours": list_rows(lists, "similarity")}, n=n, approximate=approximate)
 
 
+@frees_scratch
 def place_new_movies(tables: Tables, models: str, folder: str, n: int = LIST_LENGTH) -> Release:
     """Publish the known `neighbours` of each movie that the delivery adds to the catalogue."""
     delivered = accepted_records(parse_file(tables["csv_lines"], "movies.csv"), "movies.csv")
@@ -118,6 +139,7 @@ def place_new_movies(tables: Tables, models: str, folder: str, n: int = LIST_LEN
     return publish(folder, {"neighbours": rows.withColumnRenamed(SEED, "new_movie_id")}, n=n)
 
 
+@frees_scratch
 def segment_audience(tables: Tables, models: str, folder: str) -> Release:
     """Publish the `segments` that the audience falls into once the feed's ratings count."""
     model = SegmentModel.load(tables.spark, f"{models}/{SEGMENTS}")
@@ -127,15 +149,17 @@ def segment_audience(tables: Tables, models: str, folder: str) -> Release:
     return publish(folder, {"segments": model.assign_users(tables["audience"], tastes)})
 
 
+@frees_scratch
 def answer_title_requests(tables: Tables, models: str, folder: str) -> Release:
     """Publish `answers` to the requests for similar movies, and the invalid and unmatched ones as `refused`."""
     content = load_content(tables, models)
     requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'movie'")))
-    seeded = with_seed_movie(requests.where("reason IS NULL"), content)
+    seeded = with_seed_movie(requests.where("reason IS NULL"), by_phrase(content.movies))
     refused = requests.unionByName(seeded.select(*requests.columns)).where("reason IS NOT NULL")
     return publish(folder, {"answers": similar_to_seed(seeded, content), "refused": refused})
 
 
+@frees_scratch
 def answer_searches(tables: Tables, folder: str) -> Release:
     """Publish `answers` to the title searches, and the invalid ones as `refused`."""
     requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'search'")))

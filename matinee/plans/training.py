@@ -7,26 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.models.content import ContentModel
+from matinee.models.content import SAVED_NEIGHBOURS, ContentModel
+from matinee.models.engagement import EngagementModel, EngagementSettings, engagements
 from matinee.models.factors import SERVING, FactorModel, FactorSettings, Split
 from matinee.models.observed import ObservedModel, ObservedSettings
 from matinee.models.segments import N_SEGMENTS, SegmentModel
 from matinee.operators.documents import movie_documents
-from matinee.operators.interactions import interaction_matrix
+from matinee.operators.interactions import PAIR, interaction_matrix, most_active, pivot_ratings, train_test_split
 from matinee.operators.joins import with_totals
 from matinee.operators.metrics import errors_against_baseline, overall_mean
-from matinee.operators.popularity import PRIOR_QUANTILE, popularity_ranking
+from matinee.operators.popularity import PRIOR_QUANTILE, most_popular_unrated, popularity_ranking
 from matinee.operators.profiling import activity_counts, matrix_sparsity
+from matinee.operators.ranking import with_position
+from matinee.operators.routing import LIST_LENGTH, require_list_length
+from matinee.operators.tasks import spread
 from matinee.operators.taste import Tastes, describe_segments
 from matinee.operators.tfidf import VOCABULARY_SIZE
 from matinee.session import concurrently
 from matinee.sources.releases import Release, new_release
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import frees_scratch, materialise
 from matinee.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 TEXT_TABLES = ("user_tags", "genome_scores", "genome_tags")
+PIVOT_MOVIES = 500
 
 
 def catalogue_documents(tables: Tables) -> DataFrame:
@@ -34,19 +39,23 @@ def catalogue_documents(tables: Tables) -> DataFrame:
     return movie_documents(tables["movies"], *(tables.get(name) for name in TEXT_TABLES))
 
 
-def train_content_model(tables: Tables, folder: str, vocabulary_size: int = VOCABULARY_SIZE) -> Release:
-    """Publish the content model, and the clean `catalogue` with its text columns as CSV for people to inspect."""
+@frees_scratch
+def train_content_model(
+    tables: Tables, folder: str, vocabulary_size: int = VOCABULARY_SIZE, n_neighbours: int = SAVED_NEIGHBOURS
+) -> Release:
+    """Publish the content model with each movie's nearest neighbours, and the clean `catalogue` as CSV to inspect."""
     documents = materialise(catalogue_documents(tables))
     release = new_release(tables.spark, folder)
     concurrently(
         tables.spark,
-        lambda: ContentModel.fit_into(release, documents, vocabulary_size),
+        lambda: ContentModel.fit_into(release, documents, vocabulary_size, n_neighbours),
         lambda: release.write("catalogue", documents, "csv"),
     )
     absent = [name for name in TEXT_TABLES if name not in tables]
     return release.publish(vocabulary_size=vocabulary_size, absent_tables=absent)
 
 
+@frees_scratch
 def train_factor_model(tables: Tables, folder: str, settings: FactorSettings = SERVING, audit: bool = True) -> Release:
     """Filter and split the ratings, and publish the collaborative model that is fitted to the train rows.
 
@@ -73,6 +82,7 @@ def train_factor_model(tables: Tables, folder: str, settings: FactorSettings = S
     return release.publish(settings=asdict(settings), before_filter=before, after_filter=after)
 
 
+@frees_scratch
 def train_observed_model(
     tables: Tables, folder: str, settings: ObservedSettings = ObservedSettings(), data: FactorSettings = SERVING
 ) -> Release:
@@ -84,6 +94,39 @@ def train_observed_model(
     return release.publish(settings=asdict(settings), data=asdict(data))
 
 
+@frees_scratch
+def train_engagement_model(
+    tables: Tables, folder: str, settings: EngagementSettings = EngagementSettings(), n: int = LIST_LENGTH
+) -> Release:
+    """Publish a model of who rates or tags what, every user's `recommendations`, and a `report` on held-out pairs.
+
+    The report sets the lists' hits beside those of a baseline, which gives everybody the most common movies that they
+    have not met.
+    """
+    require_list_length(n)
+    pairs = Split(materialise(train_test_split(engagements(tables["ratings"], tables.get("user_tags")))))
+    train, test = pairs.train, pairs.rows.where("split = 'test'").selectExpr(*PAIR, "true AS hit")
+    release = new_release(tables.spark, folder)
+
+    def personal() -> DataFrame:
+        ranked = EngagementModel.fit_into(release, train, settings).lists(train, n)
+        tested = ranked.join(test, PAIR, "left").fillna({"hit": False})
+        return release.write("recommendations", tested.select(*ranked.columns, "hit"))
+
+    def baseline() -> DataFrame:
+        ranking = with_position(train.groupBy("movie_id").count(), [F.desc("count"), "movie_id"], "rank", first=1)
+        return materialise(most_popular_unrated(train.select("user_id").distinct(), train, ranking, n).select(*PAIR))
+
+    lists, common = concurrently(tables.spark, personal, baseline)
+    report = with_totals(
+        lists.selectExpr("count(*) AS n_listed", "count_if(hit) AS hits"),
+        common.join(test, PAIR).selectExpr("count(*) AS baseline_hits"),
+        lists.join(common, PAIR, "left_anti").selectExpr("count(*) AS n_outside_baseline"),
+    )
+    return release.publish(settings=asdict(settings), n=n, **release.write("report", report, "json").first().asDict())
+
+
+@frees_scratch
 def train_segment_model(tables: Tables, folder: str, n_segments: int = N_SEGMENTS, seed: int = DEFAULT_SEED) -> Release:
     """Publish the segment model, each user's segment, and a `summary` of each segment's size and leading genres."""
     tastes = Tastes.measure(tables["ratings"], tables["movies"])
@@ -98,6 +141,7 @@ def train_segment_model(tables: Tables, folder: str, n_segments: int = N_SEGMENT
     return release.publish(n_segments=n_segments, seed=seed)
 
 
+@frees_scratch
 def score_popularity(tables: Tables, folder: str, prior_quantile: float = PRIOR_QUANTILE) -> Release:
     """Publish the `popularity` ranking as CSV, best first."""
     ranking = popularity_ranking(tables["ratings"], tables["movies"], prior_quantile)
@@ -106,6 +150,7 @@ def score_popularity(tables: Tables, folder: str, prior_quantile: float = PRIOR_
     return release.publish(prior_quantile=prior_quantile)
 
 
+@frees_scratch
 def encode_ratings(tables: Tables, folder: str) -> Release:
     """Publish all ratings as a sparse matrix with both id indexes; the facts hold its shape and density."""
     release = new_release(tables.spark, folder)
@@ -114,6 +159,17 @@ def encode_ratings(tables: Tables, folder: str) -> Release:
     return release.publish(**shape)
 
 
+@frees_scratch
+def write_rating_pivot(tables: Tables, folder: str, n_movies: int = PIVOT_MOVIES) -> Release:
+    """Publish every user's ratings of the most rated movies as a wide `pivot`; the facts hold its shape and density."""
+    ratings, release = tables["ratings"], new_release(tables.spark, folder)
+    movie_ids = sorted(movie_id for movie_id, in most_active(ratings, "movie_id", n_movies).collect())
+    wide = release.write("pivot", pivot_ratings(spread(ratings, "user_id"), movie_ids))
+    n_users, n_filled = wide.selectExpr("count(*)", "coalesce(sum(n_rated), 0)").first()
+    density = n_filled / max(n_users * len(movie_ids), 1)
+    return release.publish(n_users=n_users, n_movies=len(movie_ids), n_filled=n_filled, density=density)
+
+
 def _matrix_shape(ratings: DataFrame) -> dict:
     return matrix_sparsity(activity_counts(ratings)).first().asDict()
 

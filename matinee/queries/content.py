@@ -127,7 +127,7 @@ WITH seeds AS ({CLEAN_CATALOGUE_SQL}), seed_weights AS ({TRAIN_CONTENT_MODEL_SQL
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar movies of every movie in the clean catalogue."""
-    return list_rows(saved_content_model(Tables(spark, data_dir)).neighbours(LIST_LENGTH), "similarity")
+    return list_rows(saved_content_model(Tables(spark, data_dir), LIST_LENGTH).neighbours(LIST_LENGTH), "similarity")
 
 
 SIMILAR_MOVIES_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.operators import interactions
 from matinee.operators.interactions import PAIR
 from matinee.operators.tasks import spread
-from matinee.plans.training import encode_ratings
+from matinee.plans.training import encode_ratings, write_rating_pivot
 from matinee.queries.runs import run_job
 from matinee.sources.tables import Tables
 
@@ -110,3 +110,16 @@ USER_HISTORY_SQL = """
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id)::INT AS rank,
        movie_id, title, rating
 FROM ratings JOIN movies USING (movie_id) WHERE rating >= 4 QUALIFY rank <= 5"""
+
+
+def rating_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ratings of the 500 most rated movies, read back from the wide table as one array of cells."""
+    wide = run_job(write_rating_pivot, Tables(spark, data_dir)).read("pivot")
+    return wide.selectExpr("user_id", "n_rated", "CAST(array(* EXCEPT (user_id, n_rated)) AS array<double>) AS cells")
+
+
+RATING_PIVOT_SQL = """
+SELECT user_id, count(rating)::INT AS n_rated, list(coalesce(rating, 0) ORDER BY movie_id) AS cells
+FROM (SELECT * FROM (SELECT DISTINCT user_id FROM ratings),
+                    (SELECT movie_id FROM ratings GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 500))
+LEFT JOIN ratings USING (user_id, movie_id) GROUP BY user_id"""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
-from matinee.plans.serving import CONTENT, FACTORS, SEGMENTS, load_content, load_factors
+from matinee.plans.serving import CONTENT, FACTORS, SEGMENTS, load_factors
 from matinee.plans.training import train_content_model, train_factor_model, train_segment_model
 from matinee.session import concurrently
 from matinee.sources.releases import Release
@@ -38,8 +38,11 @@ def saved_models(tables: Tables, *names: str) -> str:
     return folder
 
 
-def saved_content_model(tables: Tables) -> ContentModel:
-    return load_content(tables, saved_models(tables, CONTENT))
+def saved_content_model(tables: Tables, n_neighbours: int = 0) -> ContentModel:
+    """A content model with as many saved neighbours per movie as the query is going to look up."""
+    folder = scratch_folder(tables.spark, CONTENT)
+    train_content_model(tables, folder, n_neighbours=n_neighbours)
+    return ContentModel.load(tables.spark, folder)
 
 
 def saved_factor_model(tables: Tables) -> FactorModel:

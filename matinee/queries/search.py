@@ -6,6 +6,7 @@ from matinee.models.recommenders import seeded_lists
 from matinee.operators import search
 from matinee.operators.documents import clean_catalogue
 from matinee.operators.neighbours import SEED
+from matinee.operators.routing import LIST_LENGTH
 from matinee.plans.serving import CONTENT, answer_searches, answer_title_requests
 from matinee.queries.content import CATALOGUE_NEIGHBOURS_SQL, CLEAN_CATALOGUE_SQL, SIMILAR_MOVIES_SQL
 from matinee.queries.runs import run_job, saved_content_model, serve
@@ -50,7 +51,7 @@ TYPED_TITLES_SQL = "SELECT DISTINCT query_text FROM api_requests WHERE endpoint
 def title_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one movie that each typed title means, by whole-word match."""
     tables = Tables(spark, data_dir)
-    return search.resolve_titles(_typed_titles(tables), clean_catalogue(tables["movies"]))
+    return search.resolve_titles(_typed_titles(tables), search.by_phrase(clean_catalogue(tables["movies"])))
 
 
 TITLE_RESOLVE_SQL = f"""
@@ -86,7 +87,9 @@ WHERE endpoint = 'movie' AND coalesce(n, 10) <= 100 AND rank <= coalesce(n, 10)"
 def recommend_by_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed title, the ten movies most like its best substring match, which also serves unfinished words."""
     content, matches = concurrently(
-        spark, lambda: saved_content_model(Tables(spark, data_dir)), lambda: title_resolve_substring(spark, data_dir)
+        spark,
+        lambda: saved_content_model(Tables(spark, data_dir), LIST_LENGTH),
+        lambda: title_resolve_substring(spark, data_dir),
     )
     seeds = materialise(matches.selectExpr("query_text", f"movie_id AS {SEED}"))
     neighbours = seeded_lists(seeds, content).join(content.movies, "movie_id")
