@@ -42,6 +42,7 @@ ODD_QUERIES = [
     None, "", " ", "?!", "ring", "RING (1999)", "  Ring,  road ", "road ring", "rin", "ing", "g", "Misérables", "les",
     "東京", "%", "a_b", ".*", "🍿 night", "two\nlines", "ring road " * 40, "the blue gear: part ii (1999)", "absent",
 ]
+ODD_REPLIES = [None, None, "", '""', f' "Fits." {NO_BREAK_SPACE}', "'\"Inner quotes stay.\"'", "\"' padded '\"\n"]
 # Deliberately broken lines among good ones.
 ODD_LINES = {
     "ratings.csv": [
@@ -92,6 +93,7 @@ def write_odd_tables(folder: Path) -> str:
         audience=[(user_id,) for user_id in sorted({*user_ids[::2], 200, 201, BULK_USER, 9000, 9002})],
         api_requests=_requests(draw, user_ids),
         served_cards=_cards(draw, user_ids, movie_ids),
+        model_replies=_calls(draw, user_ids, movie_ids),
     )
 
 
@@ -142,7 +144,6 @@ def _requests(draw: random.Random, user_ids: list[int]) -> list[tuple]:
 
 
 def _cards(draw: random.Random, user_ids: list[int], movie_ids: list[int]) -> list[tuple]:
-    replies = [None, None, "", '""', f' "Fits." {NO_BREAK_SPACE}', "'\"Inner quotes stay.\"'", "\"' padded '\"\n"]
     trials = [(None, None), *[("one", "A"), ("one", "B")] * 2, ("one", "a"), ("lonely", "B"), (None, "A")]
     rows = []
     for list_id in range(BIG, BIG + 60):
@@ -151,6 +152,12 @@ def _cards(draw: random.Random, user_ids: list[int], movie_ids: list[int]) -> li
         model = draw.choice(["popularity", "content", "collaborative", "hybrid", "Hybrid"])
         for slot in range(1, draw.choice([2, 4, 11, 14])):
             scores = [draw.choice([None, 0.0, value]) for value in (draw.choice([3.0, 4.25, 5.5]), 0.7, 1.5, 0.4, 3.9)]
-            movie_id = draw.choice(movie_ids)
-            rows.append((list_id, slot, served_at, user_id, movie_id, model, *trial, *scores, draw.choice(replies)))
+            movie_id, reply = draw.choice(movie_ids), draw.choice(ODD_REPLIES)
+            rows.append((list_id, slot, served_at, user_id, movie_id, model, *trial, *scores, reply))
     return rows + draw.sample(rows, 40)
+
+
+def _calls(draw: random.Random, user_ids: list[int], movie_ids: list[int]) -> list[tuple]:
+    callers = [*user_ids[:40], 9000, BULK_USER]
+    rows = [(n, draw.choice(callers), draw.choice(movie_ids), draw.choice(ODD_REPLIES)) for n in range(3000)]
+    return draw.sample(rows, len(rows)) + rows[:30]

@@ -17,6 +17,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<boolean>": pa.list_(pa.bool_()),
     "array<int>": pa.list_(pa.int32()),
     "array<bigint>": pa.list_(pa.int64()),
     "array<double>": pa.list_(pa.float64()),
