@@ -1,8 +1,10 @@
 """What all operators assume of documents: `doc_id bigint`, `text string`, and any other columns.
 
-A null text counts as an empty one. Other columns pass through untouched, unless an operator adds a column of the same
-name, which replaces them. Ids may be null or repeated. Rows rank by id, null last, and then by a hash of the text; rows
-that agree in both are one document that is listed several times, and they get the same result.
+- A null text counts as an empty one. A very long text is processed whole, by one task.
+- Ids may be null or repeated. Rows rank by id, null last, and ties go by a hash of the text.
+- Rows that agree in id and text are one document that is listed several times, and they get the same result.
+- Other columns, null or not, pass through untouched, unless an operator adds one of the same name, which replaces it.
+- An empty table gives an empty result with the usual columns.
 """
 
 from collections.abc import Callable, Iterator
@@ -79,7 +81,8 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     """
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
     others = [column.alias(f"c{number}") for number, column in enumerate(columns) if docs.columns[number] != "text"]
-    result = step(docs.select("doc_id", "text", F.struct(F.octet_length("text").alias("size"), *others).alias("others")))
+    packed = F.struct(F.octet_length("text").alias("size"), *others)
+    result = step(docs.select("doc_id", "text", packed.alias("others")))
     restored = {name: F.col(f"others.c{number}") for number, name in enumerate(docs.columns)} | {"text": F.col("text")}
     if "n_chars" in restored:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -94,7 +97,10 @@ def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[li
 
 
 def per_text(
-    kernel: Callable[[list[bytes]], pa.Array], data_type: str, batch_bytes: int = BATCH_BYTES, text: Column | str = "text"
+    kernel: Callable[[list[bytes]], pa.Array],
+    data_type: str,
+    batch_bytes: int = BATCH_BYTES,
+    text: Column | str = "text",
 ) -> Column:
     """The column that `kernel` computes from batches of UTF-8 texts, one value per text."""
 

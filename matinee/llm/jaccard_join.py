@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
-from matinee.kernels.arrays import offsets_of, unnest
+from matinee.kernels.arrays import mix, offsets_of, unnest
 from matinee.llm.components import connected_components
 from matinee.llm.documents import ROW, per_text, row_key, unused_name
 from matinee.llm.kernels.segments import list_column, reduce_each, struct_column
 from matinee.llm.kernels.set_groups import Group, from_column, summarise_links, to_column
-from matinee.llm.kernels.words import Words, mix, shingle_sets
+from matinee.llm.kernels.words import Words, shingle_sets
 from matinee.llm.spans import DIGEST
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
@@ -53,14 +53,16 @@ def link_similar(
     sets' intersection is at least `threshold` of their union, and `component_id` is the smallest id that links reach.
 
     A text without words, or a null, is linked with nothing. Repeated rows are linked like any copies, and a null id is
-    never the smallest. Other columns are ignored.
+    never the smallest. Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _linked_rows(docs, shingle_words, threshold, group_sets).select(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The document of lowest rank of each component of `link_similar`, once even if it is listed several times."""
     key, rank = [unused_name(docs, part) for part in ROW], unused_name(docs, "listing")
     surplus = _linked_rows(docs, shingle_words, threshold, GROUP_SETS).where("NOT is_first").select(*ROW).toDF(*key)

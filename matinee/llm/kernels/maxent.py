@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from matinee.kernels.arrays import GOLDEN, MULTIPLIERS, mix
 from matinee.llm.kernels.segments import owners, reduce_each
-from matinee.llm.kernels.words import GOLDEN, MULTIPLIERS, Words, mix
+from matinee.llm.kernels.words import Words
 
 WIDTH = 32
 N_OUTPUTS = WIDTH * WIDTH

@@ -3,15 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import offsets_of
+from matinee.kernels.arrays import GOLDEN, MULTIPLIERS, mix, offsets_of
 from matinee.llm.kernels.segments import binary_column, distinct_each, ranges, reduce_each
 
 SPACE = ord(" ")
-
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = 0x9E3779B97F4A7C15
-MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -67,22 +62,14 @@ class Words:
         return at_every_byte[starts] & LOW_BYTES.take(lengths, mode="clip")
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers, one to one."""
-    values = (values ^ (values >> 30)) * MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
-
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, variant: int = 0) -> np.ndarray:
     """A signed 64-bit hash of each run `hashes[start:end]`, at a cost that does not depend on its length.
 
     The variants 0 and 1 are independent, and make a 128-bit digest together.
     """
     base = MULTIPLIERS[variant]
-    powers, inverses = (np.full(len(hashes) + 1, factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 2**64)))
+    powers = np.full(len(hashes) + 1, base, np.uint64).cumprod()
+    inverses = np.full(len(hashes) + 1, pow(base, -1, 2**64), np.uint64).cumprod()
     totals = np.zeros(len(powers), np.uint64)
     np.cumsum(hashes * powers[:-1], out=totals[1:])
     return mix((totals[ends] - totals[starts]) * inverses[starts]).view(np.int64)

@@ -83,10 +83,11 @@ def train_language_model(
         vocabulary = keep(counted.groupBy("token").agg(F.sum("count").alias("count")))
         frequent = top_overall(vocabulary.where("length(token) > 0"), [F.desc("count"), "token"], N_OWN_OUTPUTS)
         boundaries = output_boundaries(frequent.select("token").toArrow()["token"].combine_chunks())
-        uses, kinds, ends = sum_over_batches(vocabulary, partial(_add_by_output, boundaries), (3, N_OUTPUTS), dtype=np.int64)
-        weights = np.zeros((len(TEMPLATES), 2**table_bits, WIDTH), np.float32)
+        by_output = sum_over_batches(vocabulary, partial(_add_by_output, boundaries), (3, N_OUTPUTS), dtype=np.int64)
+        _, uses, kinds = by_output
         masses = uses + SMOOTHING * (kinds + 1)
-        model = LanguageModel(vocabulary, int(ends.sum()), int(uses.sum()), int(kinds.sum()), boundaries, masses, weights)
+        weights = np.zeros((len(TEMPLATES), 2**table_bits, WIDTH), np.float32)
+        model = LanguageModel(vocabulary, *by_output.sum(axis=1).tolist(), boundaries, masses, weights)
 
         n_tasks = task_count(docs.sparkSession, model.n_tokens // max(steps, 1), *TOKENS_PER_TASK)
         evidence = np.zeros_like(weights)
@@ -106,8 +107,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BR
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of the smoothed counts alone.
     `n_known` tokens occurred in training. The most frequent tokens, up to `broadcast_bytes`, are looked up within
-    tasks, and all others by a join. A null or empty text is one end token. Each row is scored by itself, whatever its
-    id, and other columns are ignored.
+    tasks, and all others by a join. A null or empty text is one end token, and a long one counts whole. Each row is
+    scored by itself, even if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     least_count = _least_broadcast_count(model.vocabulary, broadcast_bytes)
     frequent = model.vocabulary.where(f"count >= {least_count}").toArrow().combine_chunks()
@@ -155,10 +156,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _add_by_output(boundaries: np.ndarray, totals: np.ndarray, entries: pa.RecordBatch) -> None:
-    """Add up all tokens, distinct tokens and end tokens."""
+    """Add up end tokens, all tokens and distinct tokens."""
     outputs, counts = outputs_of(spelling_keys(entries["token"]), boundaries), np.asarray(entries["count"])
     is_end = np.asarray(pc.binary_length(entries["token"])) == 0
-    for total, amounts in zip(totals, (counts, 1, counts * is_end)):
+    for total, amounts in zip(totals, (counts * is_end, counts, 1)):
         np.add.at(total, outputs, amounts)
 
 

@@ -56,7 +56,8 @@ def nearest_neighbours(
     with which `PROBE_QUERIES` of the queries find `recall` of their brute-force neighbours.
 
     Rows without an id, and vectors that are null or zero or hold a null or non-finite value, take no part. A repeated
-    id counts once, with its greatest vector. Shorter vectors are filled up with zeros. Other columns are ignored.
+    id counts once, with its greatest vector. Shorter vectors are filled up with zeros. Other columns are ignored, and
+    a query with fewer than `k` candidates gets them all, so empty tables give no rows.
     """
     if k < 1 or not 0 <= recall <= 1:
         raise ValueError(f"k must be positive and the recall between 0 and 1; got {k} and {recall}.")
@@ -98,7 +99,7 @@ def _visit_shards(
     n_queries: int,
     search: Callable[[Vectors, Vectors, Forest], Iterator[tuple]],
 ) -> DataFrame:
-    """Each query's `k` best rows among all that `search` yields for it. A task is one shard and one block of queries."""
+    """Each query's `k` best of all rows that `search` yields for it. A task is a shard and a block of queries."""
     n_cores = vectors.sparkSession.sparkContext.defaultParallelism
     fewest, most = QUERIES_PER_BLOCK[0], min(QUERIES_PER_BLOCK[1], math.ceil(SHARD_CELLS / width))
     n_blocks = max(1, math.ceil(n_queries / most), min(n_cores // n_shards, n_queries // fewest))
@@ -110,8 +111,8 @@ def _visit_shards(
             return nothing
         shard = _as_vectors(rows.filter(~is_query).sort_by("vec_id"), width)
         forest = plant(shard.matrix)
-        steps = slices(rows.filter(is_query), QUERIES_PER_STEP)
-        found = [np.broadcast_arrays(*best) for step in steps for best in search(_as_vectors(step, width), shard, forest)]
+        steps = (_as_vectors(step, width) for step in slices(rows.filter(is_query), QUERIES_PER_STEP))
+        found = [np.broadcast_arrays(*best) for step in steps for best in search(step, shard, forest)]
         return pa.table(list(map(np.concatenate, zip(*found))), nothing.schema)
 
     shard, block = f"pmod(xxhash64(vec_id), {n_shards})", f"pmod(xxhash64(vec_id), {n_blocks})"
@@ -136,7 +137,7 @@ def _search(queries: Vectors, shard: Vectors, forest: Forest, k: int, n_candidat
 
 
 def _efforts_for_exact(queries: Vectors, shard: Vectors, forest: Forest, k: int) -> Iterator[tuple]:
-    """Each query's best rows by brute force. Their effort is the least `n_candidates` with which `_search` finds them."""
+    """Each query's best rows by brute force. Their effort is the least `n_candidates` that finds them."""
     exact = [_best_rows(query_id, query, shard, np.arange(len(shard.ids)), k) for query_id, query in zip(*queries)]
     efforts = [np.ones(len(best), np.int64) for best, _ in exact]
 

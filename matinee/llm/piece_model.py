@@ -62,7 +62,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         "is neither BPE nor unigram": model.model_type not in (UNIGRAM, BPE),
         "maps characters": normaliser.get(CHARACTER_MAP) or denormaliser.get(CHARACTER_MAP),
         "removes spaces": normaliser.get(SQUEEZE_SPACES, True),
-        "does not begin a text with a space mark": not (normaliser.get(DUMMY_PREFIX, 1) and normaliser.get(MARK_SPACES, 1)),
+        "puts no space before a text": not normaliser.get(DUMMY_PREFIX, True),
+        "does not mark spaces": not normaliser.get(MARK_SPACES, True),
         "puts space marks last": trainer.get(SPACE_AS_SUFFIX),
         "has no byte fallback": not trainer.get(BYTE_FALLBACK),
         "has user-defined or unused pieces": set(model.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},

@@ -21,7 +21,7 @@ TOLERANCE = 0.002
 # A shard is sorted in parts, one to a task. Their sizes only have to be roughly alike.
 PART_BYTES = 128 << 20
 PART_TOLERANCE = 0.25
-MAX_PARTS = 1 << 17
+MAX_PARTS = 1 << 15
 
 PROBES_PER_ROUND = 1 << 12
 # Keys are compared as hexadecimal text.
@@ -38,7 +38,9 @@ def copies_together() -> Column:
     return _packed(F.xxhash64("text"), F.col("doc_id"))
 
 
-def shard_by_bytes(docs: DataFrame, n_shards: int, key: Column | None = None, tolerance: float = TOLERANCE) -> DataFrame:
+def shard_by_bytes(
+    docs: DataFrame, n_shards: int, key: Column | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Every document with its `size` (UTF-8 bytes plus 1), its `shard`, and its `slot` there, gapless from 0.
 
     Shards and slots follow `key`, a deterministic string or binary column that defaults to `shuffled_order()`. A cut
@@ -57,7 +59,8 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, key: Column | None = None, to
 
     n_parts = len(rows_before)
     per_shard = n_parts // n_shards
-    first_slots = nested_literal((rows_before - np.repeat(rows_before[::per_shard], per_shard)).tolist(), "array<bigint>")
+    before_shard = np.repeat(rows_before[::per_shard], per_shard)
+    first_slots = nested_literal((rows_before - before_shard).tolist(), "array<bigint>")
     sort_key, part = unused_name(docs, "sort_key"), unused_name(docs, "part")
     slot = F.get(first_slots, part) + F.row_number().over(Window.partitionBy(part).orderBy(sort_key)) - 1
     return (
@@ -107,7 +110,7 @@ def _histogram(weights: DataFrame, prefixes: list[str]) -> list[Row]:
 
     These are about `PROBES_PER_ROUND` rows at most, or 17 per prefix if that is more.
     """
-    digits = max(1, (PROBES_PER_ROUND // len(prefixes)).bit_length() - 1 >> 2)
+    digits = max(1, int(math.log2(PROBES_PER_ROUND / len(prefixes))) // 4)
     prefix = F.get(nested_literal(prefixes, "array<string>"), _count_up_to(F.col("key"), prefixes) - 1)
     return sorted(
         weights.withColumn("prefix", prefix)
@@ -122,9 +125,11 @@ def _count_up_to(key: Column, boundaries: list[str]) -> Column:
     """How many of the sorted boundaries are not above the key, by binary search."""
     table = nested_literal(boundaries, "array<string>")
     steps = nested_literal([1 << bit for bit in reversed(range(len(boundaries).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _packed(*numbers: Column) -> Column:

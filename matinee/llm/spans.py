@@ -52,8 +52,8 @@ def without_bytes(text: Column, spans: Column) -> Column:
 
     def kept(data: Column) -> Column:
         free = gaps(spans, F.lit(0), F.length(data))
-        parts = F.transform(free, lambda gap: F.substr(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"))
-        return F.array_join(parts, "")
+        parts = F.transform(free, lambda gap: F.substr(data, gap["start"] + 1, gap["end"] - gap["start"]))
+        return F.array_join(parts.cast("array<string>"), "")
 
     return F.when(F.size(spans) > 0, once(text.cast("binary"), kept)).otherwise(text)
 

@@ -12,7 +12,7 @@ LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sha", "té", "vo", "zü", "ber", "the", "ing"]
 
 # Working names of the operators, in both cases, and names that need quoting.
-CLASHING_COLUMNS = ["row_id", "ROW_MARK", "fields", "part", "sort_key", "listing", "found_so_far", "count", "a.b", "c`d"]
+CLASHING_COLUMNS = "row_id ROW_MARK fields part sort_key listing found_so_far others count a.b c`d".split()
 
 
 def documents(spark, rows):

@@ -53,7 +53,8 @@ def test_worked_example_and_odd_rows(spark, block_bytes):
         (None, "NO ID"),
     ]
     benchmark = frame(spark, ITEMS, [*items, (3, None), (4, "?!")])
-    rows = mark_contamination(with_clashing_columns(documents(spark, odd)), benchmark, block_bytes=block_bytes).collect()
+    docs = with_clashing_columns(documents(spark, odd))
+    rows = mark_contamination(docs, benchmark, block_bytes=block_bytes).collect()
     assert len(rows) == len(odd)
     assert {row.doc_id: (row.n_words, row.n_hit, len(row.hit_spans), row.item_ids) for row in rows} == {
         1: (23, 18, 1, ["10", "9"]),
@@ -71,9 +72,11 @@ def test_worked_example_and_odd_rows(spark, block_bytes):
 def test_overlapping_occurrences_are_cut_as_one_span(spark):
     docs, benchmark = documents(spark, ["É: one, TWO three four; é two three.", None]), [(1, "one two three four")]
     rows = cut_contamination(docs, frame(spark, ITEMS, benchmark), window_words=3).orderBy("doc_id").collect()
-    assert [(row.text, list(map(tuple, row.hit_spans))) for row in rows] == [("É: ; é two three.", [(4, 23)]), (None, [])]
+    assert [row.text for row in rows] == ["É: ; é two three.", None]
+    assert [row.hit_spans for row in rows] == [[(4, 23)], []]
 
 
 def test_empty_tables(spark):
-    assert rows_of(mark_contamination(documents(spark, ["a b"]), frame(spark, ITEMS, [])), "n_words", "n_hit") == [(2, 0)]
+    unmarked = mark_contamination(documents(spark, ["a b"]), frame(spark, ITEMS, []))
+    assert rows_of(unmarked, "n_words", "n_hit") == [(2, 0)]
     assert mark_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).collect() == []

@@ -21,7 +21,8 @@ def tokens(text: str | None) -> list[str]:
 def assert_counts_match(row, text, counts: Counter) -> None:
     total = counts.total() + 0.1 * (len(counts) + 1)
     assert (row.n_tokens, row.n_known) == (len(tokens(text)), sum(token in counts for token in tokens(text)))
-    assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.1) / total) for token in tokens(text)), 1e-9)
+    base_score = sum(math.log10((counts[token] + 0.1) / total) for token in tokens(text))
+    assert row.base_score == pytest.approx(base_score, rel=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,8 @@ def test_probabilities_of_all_texts_do_not_exceed_one(spark, model):
 def test_without_weights_the_softmaxes_give_the_counted_shares(model):
     words = Words([b"red plum"])
     contexts = Contexts(words, model.boundaries, unigram_biases(model.output_masses), np.zeros_like(model.weights))
-    shares = model.output_masses[[*outputs_of(words.heads().byteswap(), model.boundaries), 0]] / model.output_masses.sum()
+    outputs = [*outputs_of(words.heads().byteswap(), model.boundaries), 0]
+    shares = model.output_masses[outputs] / model.output_masses.sum()
     assert contexts.log_probabilities() == pytest.approx([np.log(shares).sum()], 1e-5)
 
 

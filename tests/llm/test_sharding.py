@@ -26,7 +26,8 @@ def test_query_places_every_text_once_without_python(spark, sample_dir):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     rows = result.collect()
     assert sorted((row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in rows) == [
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in sorted(texts.items())
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None)
+        for doc_id, text in sorted(texts.items())
     ]
     assert_balanced(rows, 16, max(row.size for row in rows))
 

@@ -81,7 +81,8 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     draw = random.Random(1)
     pool = [0, 1, 2, 259, 264, 28705, 28708, *(3 + byte for byte in "é▁😀 ".encode())]
     lists = [draw.choices(pool, k=draw.randint(0, 8)) for _ in range(2000)]
-    rows = by_id(decode(frame(spark, "doc_id bigint, token_ids array<int>", enumerate([*lists, None, [None, -1, 10**6]])), model))
+    encoded = frame(spark, "doc_id bigint, token_ids array<int>", enumerate([*lists, None, [None, -1, 10**6]]))
+    rows = by_id(decode(encoded, model))
     assert [rows[number].decoded_text for number in sorted(rows)] == [*map(library.decode, lists), "", " ⁇ " * 3]
 
 
@@ -104,7 +105,8 @@ def test_counts_under_a_unigram_model_file_match_the_library(spark, small_dir, m
     scores, path = log_probabilities(model), tmp_path / "unigram.model"
 
     def entry(piece: str, kind: int) -> bytes:
-        fields = b"\x0a%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", scores.get(piece, 0)), kind)
+        text, score = piece.encode(), struct.pack("<f", scores.get(piece, 0))
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(text), text, score, kind)
         return b"\x0a%c%s" % (len(fields), fields)
 
     # The same pieces, written as a unigram model with byte fallback that keeps all spaces.
