@@ -1,11 +1,11 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given. See `matinee.llm.documents` for how odd rows are treated.
+the last return the columns that they were given, whatever their names. Long texts count whole, a null id ranks last,
+and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.llm.decontamination import mark_contamination
 from matinee.llm.documents import keeping_columns, read_table
@@ -18,28 +18,43 @@ from matinee.sources.scratch import materialise, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the model rejects; without labels, all."""
+    """Learn quality from the labelled documents, and drop those that the model rejects.
+
+    A null text is judged as an empty one, and repeated rows alike. Without any label, no document is trusted.
+    """
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of three lines that occurred before, and drop the documents that this leaves blank."""
+    """Remove runs of three lines that occurred before, and drop the documents that this leaves blank.
+
+    Texts that were null or blank to begin with stay, and a repeated row is not a repeat of itself.
+    """
     return keeping_columns(docs, lambda texts: dedup_lines(texts).where(r"n_removed_lines = 0 OR text RLIKE '\\S'"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that are linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    Null and blank texts are linked with nothing and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark. They go whole, since an answer may stand beside the quotation."""
+    """Drop the documents that quote the benchmark. They go whole, since an answer may stand beside the quotation.
+
+    Null and blank texts quote nothing and stay, and repeated rows fare alike.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda texts: mark_contamination(texts, benchmark).where("n_hit = 0"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, token_ids, is_lossless), the last telling whether the ids decode to the very same text."""
+    """(doc_id, n_tokens, token_ids, is_lossless), the last telling whether the ids decode to the very same text.
+
+    A null or empty text has no ids, and repeated rows are each encoded. Other columns are left out.
+    """
     return encode_and_decode(docs.select("doc_id", "text"), load_piece_model()).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded_text = coalesce(text, '') AS is_lossless"
     )
