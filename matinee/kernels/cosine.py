@@ -67,7 +67,8 @@ class CosineBlock:
         self.members = np.split(by_likeness, range(MOVIES_PER_CLUSTER, len(self.ids), MOVIES_PER_CLUSTER))
         self.clusters = [TermIndex(vectors.take(members)) for members in self.members]
         terms, weights = zip(*((cluster.terms, cluster.highest_weights()) for cluster in self.clusters))
-        self.envelopes = TermIndex(SparseRows(offsets_of(list(map(len, terms))), *map(np.concatenate, (terms, weights))))
+        offsets = offsets_of(list(map(len, terms)))
+        self.envelopes = TermIndex(SparseRows(offsets, np.concatenate(terms), np.concatenate(weights)))
 
     def nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
         """(seed_movie_id, movie_ids, scores): each seed's `n` most similar other movies that meet its `threshold`."""
@@ -79,7 +80,8 @@ class CosineBlock:
         is_promising = np.zeros(bounds.shape, bool)
         np.put_along_axis(is_promising, np.argsort(-bounds, axis=1)[:, : 2 + n // MOVIES_PER_CLUSTER], True, axis=1)
 
-        best, scores, to_meet = np.zeros((len(seeds), n), np.int64), np.full((len(seeds), n), EXCLUDED), threshold.copy()
+        best, scores = np.zeros((len(seeds), n), np.int64), np.full((len(seeds), n), EXCLUDED)
+        to_meet = threshold.copy()
         for is_due in (is_promising, ~is_promising):
             for number in np.flatnonzero((is_due & (bounds >= to_meet[:, None])).any(axis=0)):
                 rows, members = np.flatnonzero(is_due[:, number] & (bounds[:, number] >= to_meet)), self.members[number]
@@ -87,7 +89,8 @@ class CosineBlock:
                 cosines[members == itself[rows, None]] = EXCLUDED
                 improves = cosines.max(axis=1) + THRESHOLD_MARGIN >= to_meet[rows]
                 rows, cosines = rows[improves], cosines[improves]
-                rivals = np.hstack([best[rows], np.broadcast_to(members, cosines.shape)]), np.hstack([scores[rows], cosines])
+                newcomers = np.broadcast_to(members, cosines.shape)
+                rivals = np.hstack([best[rows], newcomers]), np.hstack([scores[rows], cosines])
                 winners = np.argpartition(_order_keys(*rivals), n - 1, axis=1)[:, :n]
                 best[rows], scores[rows] = (np.take_along_axis(part, winners, axis=1) for part in rivals)
                 to_meet[rows] = np.maximum(to_meet[rows], scores[rows].min(axis=1))

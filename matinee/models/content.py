@@ -69,7 +69,8 @@ class ContentModel:
 
         if n > self.n_saved:
             return materialise(_rounded(exact_neighbours(chosen(self.movies, "movie_id"), self.movies, n)))
-        return chosen(self.saved_lists, SEED).withColumns({name: F.slice(name, 1, n) for name in ("movie_ids", "scores")})
+        shortened = {name: F.slice(name, 1, n) for name in ("movie_ids", "scores")}
+        return chosen(self.saved_lists, SEED).withColumns(shortened)
 
     def approximate_neighbours(self, n: int) -> DataFrame:
         """Nearly the `n` nearest movies of every movie, each compared with a small part of the catalogue."""

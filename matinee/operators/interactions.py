@@ -136,7 +136,7 @@ def dense_core_cells(ratings: DataFrame, n_users: int = 100, n_movies: int = 500
 
 
 def pivot_ratings(ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
-    """A wide view: every user with `n_rated` of the given movies, and a column per movie, named by its id; 0 in gaps."""
+    """Every user with `n_rated` of the given movies, and a column per movie that is named by its id; 0 in gaps."""
     names = list(map(str, movie_ids))
     chosen = ratings.withColumn("movie_id", F.when(F.col("movie_id").isin(list(movie_ids)), F.col("movie_id")))
     wide = chosen.groupBy("user_id").pivot("movie_id", list(movie_ids)).avg("rating")

@@ -120,7 +120,7 @@ def nearly_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n
 
 
 def likely_movies(movies: DataFrame, n: int) -> DataFrame:
-    """The movies that can score high for somebody: a bucket from either end of each factor, and the lowest ids for ties."""
+    """Movies that can score high: a bucket from either end of each factor, and the lowest ids to settle ties."""
     coordinates = movies.selectExpr("movie_id", "posexplode(factors) AS (factor, value)")
     ends = coordinates.selectExpr("*", "value > 0 AS is_positive")
     extreme_first = [F.desc(F.abs("value")), "movie_id"]

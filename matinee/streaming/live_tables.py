@@ -31,21 +31,22 @@ class LiveTables:
         self.batch_id, self._tables = (latest.facts["batch_id"], latest.facts["tables"]) if latest else (None, {})
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table. Of one with buckets, `keys` picks rows by the buckets' key and reads no others."""
+        """The current rows of a table. With `keys`, only those that match one on the key of the table's buckets."""
         if name not in self._tables:
             raise NotPublishedError(f"No batch has written {name} under {self._root} yet.")
         table = self._tables[name]
         rows = self._stored_rows(table, list(table["parts"]))
         if keys is not None:
             buckets = self.buckets(name)
-            rows = rows.where(buckets.touched_by(keys)).join(keys.select(buckets.key).distinct(), buckets.key, "left_semi")
+            wanted = keys.select(buckets.key).distinct()
+            rows = rows.where(buckets.touched_by(keys)).join(wanted, buckets.key, "left_semi")
         return (_newest(rows, table["key"]) if len(table["parts"]) > 1 else rows).drop("_batch_id", BUCKET)
 
     def buckets(self, name: str) -> Buckets:
         return Buckets(*self._tables[name]["buckets"])
 
     def paths(self) -> list[str]:
-        """The folders that the tables consist of. Apart from the newest manifest, all else under `tables` can expire."""
+        """The folders in use. Apart from the newest manifest, everything else under `tables` can expire."""
         return [f"{self._root}/{part}" for table in self._tables.values() for part in table["parts"]]
 
     def apply(self, batch_id: int, change: Callable[["LiveTables"], None]) -> None:
@@ -75,7 +76,9 @@ class LiveTables:
         """Store rows that take the place of any with the same key."""
         self._write(name, rows, list(key), buckets)
 
-    def _write(self, name: str, rows: DataFrame, key: list[str] | None, buckets: Buckets | None, n_batches: int = 1) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, key: list[str] | None, buckets: Buckets | None, n_batches: int = 1
+    ) -> None:
         """`parts` maps each folder of a table to the number of batches that it holds."""
         rows = rows.selectExpr("*", f"{self.batch_id}L AS _batch_id")
         table = self._tables.get(name, {"schema": rows.schema.jsonValue(), "buckets": buckets, "parts": {}})

@@ -60,7 +60,8 @@ def test_failed_calls_leave_null_and_equal_prompts_are_sent_once(spark, tmp_path
 
 def test_a_task_stops_calling_once_it_is_locked_out(spark, tmp_path, out):
     prompts = frame(spark, PROMPTS, [(number, f"locked {number}") for number in range(1000)])
-    assert generate_replies(prompts, logging_writer(tmp_path / "calls"), out).where("reply_text IS NULL").count() == 1000
+    replies = generate_replies(prompts, logging_writer(tmp_path / "calls"), out)
+    assert replies.where("reply_text IS NULL").count() == 1000
     assert sum(n_calls(tmp_path / "calls").values()) <= spark.sparkContext.defaultParallelism
 
 

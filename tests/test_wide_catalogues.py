@@ -66,9 +66,10 @@ def many_genres(tmp_path_factory) -> str:
     """Thirty movies with 70 genres of their own and one in common. User U gives movie U a 2 and the next one a 4."""
     genres = ["|".join(["All", *(f"Tag {movie}.{number}" for number in range(70))]) for movie in range(30)]
     ratings = [(user, (user + step) % 30, 2.0 + 2 * step, 0) for user in range(30) for step in (0, 1)]
+    ratings += [(30, movie, 5.0, 0) for movie in (1, 2, 4)] + [(31, movie, 1.0, 0) for movie in range(9, 14)]
     return write_tables(
         tmp_path_factory.mktemp("genres"),
-        ratings=ratings + [(30, movie, 5.0, 0) for movie in (1, 2, 4)] + [(31, movie, 1.0, 0) for movie in range(9, 14)],
+        ratings=ratings,
         movies=[(movie, "Title", names) for movie, names in enumerate(genres)],
         rating_feed=[],
         audience=[(user,) for user in range(33)],
