@@ -9,7 +9,7 @@ import pyarrow as pa
 from matinee.kernels.arrays import locate, offsets_of, unnest
 from matinee.llm.kernels.segments import list_column, owners, reduce_each
 
-COLUMNS_PER_PRODUCT = 1 << 12
+CELLS_PER_STRIP = 1 << 21
 UNLINKED = np.iinfo(np.int64).max
 
 
@@ -103,15 +103,16 @@ def _matches(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, thre
 
 def _overlaps(left: tuple, right: tuple, n_columns: int) -> np.ndarray:
     """The number of common tokens for each pair of members, as a matrix product in strips of columns."""
+    width = CELLS_PER_STRIP // max(left[0], right[0])
 
     def strip(first: int, height: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        ones = np.zeros((height, min(COLUMNS_PER_PRODUCT, n_columns - first)), np.float32)
-        inside = (columns >= first) & (columns < first + COLUMNS_PER_PRODUCT)
+        ones = np.zeros((height, min(width, n_columns - first)), np.float32)
+        inside = (columns >= first) & (columns < first + width)
         ones[rows[inside], columns[inside] - first] = 1
         return ones
 
     total = np.zeros((left[0], right[0]), np.int64)
-    for first in range(0, n_columns, COLUMNS_PER_PRODUCT):
+    for first in range(0, n_columns, width):
         ones = strip(first, *left)
         total += (ones @ (ones if right is left else strip(first, *right)).T).astype(np.int64)
     return total
