@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
@@ -35,6 +35,8 @@ from matinee.llm.kernels.segments import list_column, portions, reduce_each, str
 from matinee.llm.kernels.words import Words
 from matinee.operators.ranking import top_overall
 from matinee.operators.tasks import sum_over_batches, task_count
+from matinee.sources.literals import small_frame
+from matinee.sources.releases import Release, publish, require_release
 from matinee.sources.scratch import materialise, temporary_tables
 
 SMOOTHING = 0.1
@@ -68,6 +70,26 @@ class LanguageModel:
     output_masses: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        release = require_release(spark, folder, "language model")
+        facts, tables = release.facts, release.read("weights").toArrow().sort_by("template")["weights"]
+        weights = np.frombuffer(b"".join(tables.to_pylist()), np.float32).reshape(len(tables), -1, WIDTH)
+        outputs = np.array(facts["boundaries"], np.uint64), np.array(facts["output_masses"])
+        return cls(release.read("vocabulary"), *facts["sizes"], *outputs, weights)
+
+    def save(self, folder: str) -> Release:
+        """Publish the model as a new release under the folder."""
+        tables = enumerate(table.tobytes() for table in self.weights)
+        weights = small_frame(self.vocabulary.sparkSession, "template int, weights binary", tables)
+        return publish(
+            folder,
+            {"vocabulary": self.vocabulary, "weights": weights},
+            sizes=[self.n_texts, self.n_tokens, self.n_distinct],
+            boundaries=self.boundaries.tolist(),
+            output_masses=self.output_masses.tolist(),
+        )
+
 
 def train_language_model(
     docs: DataFrame, steps: int = STEPS, epochs: int = 1, table_bits: int = TABLE_BITS

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import to_lists, unnest
@@ -11,6 +11,7 @@ from matinee.llm.kernels.additive_model import AdditiveModel, fit_additive_model
 from matinee.llm.kernels.text_features import FEATURES, text_features
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_overall
+from matinee.sources.releases import Release, new_release, require_release
 
 MAX_EXAMPLES = 50_000
 THRESHOLD = 0.7
@@ -54,5 +55,20 @@ def drop_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = T
     return score_quality(docs, model, score).where(F.col(score) >= threshold).drop(score)
 
 
+def save_quality_model(spark: SparkSession, model: AdditiveModel, folder: str) -> Release:
+    """Publish the model as a new release, whose manifest shows each table of log odds under its features' names."""
+    return new_release(spark, folder).publish(
+        intercept=model.intercept,
+        bin_edges={name: edges.tolist() for name, edges in zip(FEATURES, model.edges)},
+        log_odds={" ".join(FEATURES[at] for at in term): table.tolist() for term, table in model.tables.items()},
+    )
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> AdditiveModel:
+    facts = require_release(spark, folder, "quality model").facts
+    tables = {tuple(map(FEATURES.index, term.split())): np.array(table) for term, table in facts["log_odds"].items()}
+    return AdditiveModel(facts["intercept"], [np.array(facts["bin_edges"][name]) for name in FEATURES], tables)
+
+
 def _measured(texts: list[bytes]) -> np.ndarray:
     return np.column_stack(list(text_features(texts).values()))

@@ -8,7 +8,7 @@ import pytest
 from matinee.llm import queries
 from matinee.llm.kernels.maxent import Contexts, outputs_of, unigram_biases
 from matinee.llm.kernels.words import Words
-from matinee.llm.language_model import score_texts, train_language_model
+from matinee.llm.language_model import LanguageModel, score_texts, train_language_model
 from tests.llm.support import by_id, documents, spaced_words, stored_texts, with_clashing_columns
 
 PATTERNS = ["red apple falls", "green pear hangs", "red pear falls", "green apple hangs"] * 200
@@ -64,6 +64,12 @@ def test_without_weights_the_softmaxes_give_the_counted_shares(model):
     assert contexts.log_probabilities() == pytest.approx([np.log(shares).sum()], 1e-5)
 
 
+def test_a_saved_model_scores_as_before(spark, model, out):
+    model.save(out)
+    docs = documents(spark, ["red apple hangs", "plum"])
+    assert by_id(score_texts(docs, LanguageModel.load(spark, out))) == by_id(score_texts(docs, model))
+
+
 def test_training_does_not_depend_on_partitioning(spark, model):
     again = train_language_model(documents(spark, PATTERNS).repartition(5), steps=4, table_bits=10)
     assert np.array_equal(again.weights, model.weights)
