@@ -21,7 +21,7 @@ from matinee.llm.kernels.segments import list_column, owners, ranges, struct_col
 from matinee.llm.kernels.words import AT_PUNCTUATION, Words, windows
 from matinee.llm.spans import SPANS, merged, total_length, without_bytes
 from matinee.operators.ranking import with_running_count
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import materialise, scratch_broadcast
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -51,7 +51,7 @@ def mark_contamination(
     so_far, latest = unused_name(docs, "found_so_far"), unused_name(docs, "found_now")
     marked = None
     for items in _blocks(benchmark, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(_phrases(items, window_words))
+        shared = scratch_broadcast(docs.sparkSession, _phrases(items, window_words))
         search = per_text(partial(_search_shard, shared=shared), FINDINGS, SHARD_BYTES)
         if marked is None:
             marked = docs.withColumn(so_far, search)

@@ -18,11 +18,12 @@ from matinee.llm.piece_model import load_piece_model
 from matinee.llm.quality import THRESHOLD, score_quality, train_quality_model
 from matinee.llm.sharding import copies_together, shard_by_bytes
 from matinee.llm.token_counts import count_tokens
+from matinee.operators.tasks import spread
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal bytes, with a checksum of the text that arrived there."""
-    return shard_by_bytes(_texts(spark, data_dir), 16, copies_together()).select(
+    return shard_by_bytes(read_table(spark, data_dir, "documents"), 16, copies_together()).select(
         "doc_id",
         "size",
         F.crc32(text_bytes()).alias("text_crc32"),
@@ -120,4 +121,4 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
