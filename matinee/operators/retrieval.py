@@ -17,14 +17,13 @@ from matinee.functions.vectors import dot
 from matinee.kernels.inner_product import LENGTH_MARGIN, TIE_BREAKERS, FactorBlock
 from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import with_totals
-from matinee.operators.ranking import top_overall, top_per_group, with_position
-from matinee.session import concurrently
+from matinee.operators.ranking import top_overall, with_position
 from matinee.sources.scratch import materialise, scratch_broadcast
 
 MAX_BROADCAST_CELLS = 1 << 23
 MOVIES_PER_BLOCK = 1 << 15
-# For each place in a list, this many movies from either end of each factor are candidates of the approximate search.
-BUCKET_MOVIES_PER_PLACE = 2
+# The approximate search takes its candidates from the exact lists of this many users.
+PROBE_USERS = 1024
 
 
 class MovieIndex:
@@ -104,29 +103,25 @@ class MovieIndex:
 
 
 def nearly_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    """Lists from the `likely_movies` alone, with exact scores, at a cost per user that the catalogue does not raise.
+    """Lists from a bounded set of likely movies, with exact scores, at a cost per user that no catalogue raises.
 
-    The few users who have rated over a quarter of those movies get the exact search.
+    A hash picks `PROBE_USERS` users, and each fills a bucket with their `2 * n` best movies. Other users' tastes come
+    from the same spread, so a movie in no bucket is rarely among their best. The few users who have rated over a
+    quarter of the likely movies get the exact search.
     """
-    likely = materialise(likely_movies(movies, n))
-    counts = rated.join(likely, "movie_id", "left_semi").groupBy("user_id").count()
-    exhausting = with_totals(counts, likely.selectExpr("count(*) AS n_likely")).where("4 * count > n_likely")
-    voracious, few, everything = concurrently(
-        users.sparkSession, lambda: materialise(exhausting), lambda: MovieIndex(likely), lambda: MovieIndex(movies)
-    )
-    theirs = (frame.join(voracious, "user_id", "left_semi") for frame in (users, rated))
-    others = users.join(voracious, "user_id", "left_anti")
-    return few.best_unrated(others, rated, n).unionByName(everything.best_unrated(*theirs, n))
+    everything = MovieIndex(movies)
 
+    def exact_lists(chosen: DataFrame, length: int) -> DataFrame:
+        theirs = (frame.join(chosen, "user_id", "left_semi") for frame in (users, rated))
+        return everything.best_unrated(*theirs, length)
 
-def likely_movies(movies: DataFrame, n: int) -> DataFrame:
-    """Movies that can score high: a bucket from either end of each factor, and the lowest ids to settle ties."""
-    coordinates = movies.selectExpr("movie_id", "posexplode(factors) AS (factor, value)")
-    ends = coordinates.selectExpr("*", "value > 0 AS is_positive")
-    extreme_first = [F.desc(F.abs("value")), "movie_id"]
-    buckets = top_per_group(ends, ["factor", "is_positive"], extreme_first, n * BUCKET_MOVIES_PER_PLACE)
-    lowest_ids = top_overall(movies.select("movie_id"), ["movie_id"], 2 * n)
-    return movies.join(buckets.select("movie_id").union(lowest_ids.select("movie_id")), "movie_id", "left_semi")
+    probes = top_overall(users.select("user_id"), [F.xxhash64("user_id"), "user_id"], PROBE_USERS)
+    buckets = exact_lists(probes, 2 * n).selectExpr("explode(movie_ids) AS movie_id")
+    likely = materialise(movies.join(buckets, "movie_id", "left_semi"))
+    counts = rated.join(likely, "movie_id", "left_semi").groupBy("user_id").count()
+    voracious = materialise(with_totals(counts, likely.selectExpr("count(*) AS n")).where("4 * count > n"))
+    others = users.join(voracious, "user_id", "left_anti")
+    return MovieIndex(likely).best_unrated(others, rated, n).unionByName(exact_lists(voracious, n))
 
 
 def _blocks_by_length(movies: DataFrame) -> DataFrame:

@@ -124,20 +124,22 @@ def test_skipping_short_movie_vectors_loses_nothing(spark, monkeypatch, limit):
         assert details == [None if movie == 3 else movie for movie in movie_ids]
 
 
-@pytest.mark.parametrize("n_movies", [2_000, 40_000])
-def test_approximate_retrieval_scores_a_fixed_number_of_movies_per_user(spark, n_movies):
-    random = np.random.default_rng(5)
-    movies = random.normal(size=(n_movies, 10)) / (1 + random.permutation(n_movies))[:, None] ** 0.5
-    users, catalogue = random.normal(size=(100, 10)) / 3, frame(spark, MOVIE_VECTORS, enumerate(movies))
-    assert retrieval.likely_movies(catalogue, 10).count() <= 10 * 2 * 20 + 20
-
-    everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
-    all_but_three = frame(spark, PAIRS, ((0, movie) for movie in range(n_movies - 3)))
-    lists = rows_of(retrieval.nearly_best_unrated(everybody, catalogue, all_but_three, 10))
-    assert sorted(lists[0][1]) == list(range(n_movies - 3, n_movies))
-    predicted = np.clip(3 + users @ movies.T, 0.5, 5)
-    assert all(scores == pytest.approx(predicted[user, movie_ids]) for user, movie_ids, scores in lists)
-    assert np.mean([scores for *_, scores in lists[1:]] >= np.sort(predicted)[1:, [-10]] - 0.02) >= 0.95
+def test_approximate_retrieval_scores_hardly_more_movies_in_a_twentyfold_catalogue(spark, monkeypatch):
+    sizes, index = [], retrieval.MovieIndex
+    monkeypatch.setattr(retrieval, "MovieIndex", lambda movies: sizes.append(movies.count()) or index(movies))
+    monkeypatch.setattr(retrieval, "PROBE_USERS", 30)
+    for n_movies in (2_000, 40_000):
+        random = np.random.default_rng(5)
+        movies = random.normal(size=(n_movies, 10)) / (1 + random.permutation(n_movies))[:, None] ** 0.5
+        users, catalogue = random.normal(size=(200, 10)) / 3, frame(spark, MOVIE_VECTORS, enumerate(movies))
+        everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
+        all_but_three = frame(spark, PAIRS, ((0, movie) for movie in range(n_movies - 3)))
+        lists = rows_of(retrieval.nearly_best_unrated(everybody, catalogue, all_but_three, 10))
+        assert sorted(lists[0][1]) == list(range(n_movies - 3, n_movies))
+        predicted = np.clip(3 + users @ movies.T, 0.5, 5)
+        assert all(scores == pytest.approx(predicted[user, movie_ids]) for user, movie_ids, scores in lists)
+        assert np.mean([scores for *_, scores in lists[1:]] >= np.sort(predicted)[1:, [-10]] - 0.02) >= 0.95
+    assert sizes[::2] == [2_000, 40_000] and sizes[3] < 1.5 * sizes[1] < 300
 
 
 @pytest.fixture

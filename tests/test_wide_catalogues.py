@@ -19,6 +19,9 @@ def many_movies(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("movies"),
         ratings=zip(users, movies, np.clip(np.round(2 * stars[users, movies]) / 2, 0.5, 5), users),
         movies=[(movie, f"Title ({1900 + movie % 97})", f"Kind{movie % 7}|Mood{movie % 11}") for movie in range(1200)],
+        user_tags=[],
+        genome_scores=[],
+        genome_tags=[],
     )
 
 
