@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.kernels.segments import portions
-from matinee.operators.joins import lookup
 
 ROW = ["row_id", "row_mark"]
 LAST_ID = 2**63 - 1
 
+MAX_BROADCAST_BYTES = 64 << 20
+# What a row of a few numbers takes in a join's hash table.
+FACT_BYTES = 128
+
 BATCH_BYTES = 1 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
@@ -67,11 +70,17 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def with_fact(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
-    """Add the column `name` of `facts`, which has at most one row per `ROW`; null where it has none."""
-    key = [unused_name(docs, part) for part in ROW]
-    keyed = docs.drop(name).withColumns(dict(zip(key, row_key())))
-    return lookup(keyed, facts.select(*ROW, name).toDF(*key, name), key, "left").drop(*key)
+def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left", extra_bytes: str = "0") -> DataFrame:
+    """Join stored `facts`, which have at most one row per `ROW`, to the documents.
+
+    Facts that are measured to be small are broadcast, so that no text moves; otherwise the documents are shuffled once.
+    `extra_bytes` is SQL for the size of a row's arrays.
+    """
+    key, names = [unused_name(docs, part) for part in ROW], facts.drop(*ROW).columns
+    n_bytes = facts.selectExpr(f"coalesce(sum({FACT_BYTES} + {extra_bytes}), 0)").first()[0]
+    renamed = facts.select(*ROW, *names).toDF(*key, *names)
+    keyed = docs.drop(*names).withColumns(dict(zip(key, row_key())))
+    return keyed.join(renamed.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge"), key, how).drop(*key)
 
 
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

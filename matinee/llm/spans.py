@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import ROW, with_fact
+from matinee.llm.documents import ROW, with_facts
 from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialise
 
 SPANS = "array<struct<start: int, end: int>>"
 DIGEST = ["digest_high", "digest_low"]
 BEYOND_ANY_END = 2**31 - 1
+SPAN_BYTES = 32
 
 
 def span(start: Column, end: Column) -> Column:
@@ -79,6 +80,6 @@ def spans_by_row(units: DataFrame) -> DataFrame:
 
 
 def with_removed_spans(docs: DataFrame, by_row: DataFrame) -> DataFrame:
-    """Add the result of `spans_by_row`; an empty array for a document that it does not name."""
-    marked = with_fact(docs, by_row, "removed_spans")
+    """Add the stored result of `spans_by_row`; an empty array for a document that it does not name."""
+    marked = with_facts(docs, by_row, extra_bytes=f"{SPAN_BYTES}L * size(removed_spans)")
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))

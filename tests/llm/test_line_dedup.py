@@ -29,7 +29,8 @@ def test_query_matches_brute_force(spark, sample_dir):
     assert any(n_removed for _, n_removed in wanted.values())
 
 
-def test_dense_repeats_match_brute_force(spark):
+def test_dense_repeats_match_brute_force_also_when_the_removals_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("matinee.llm.documents.MAX_BROADCAST_BYTES", 0)
     draw = random.Random(1)
     texts = ["\n".join(draw.choices([*"abcdefgh", "", " a\r"], k=draw.randint(0, 14))) for _ in range(200)]
     assert outcomes(dedup_lines(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
