@@ -11,7 +11,7 @@ from matinee.plans.serving import SEGMENTS, segment_audience
 from matinee.plans.training import train_segment_model
 from matinee.queries.runs import run_job, serve
 from matinee.sources.literals import small_frame
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import keeps_only_result, materialise
 from matinee.sources.tables import Tables
 
 ELBOW_RANGE = range(2, 11)
@@ -51,6 +51,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(train_segment_model, Tables(spark, data_dir)).read("segments")
 
 
+@keeps_only_result
 def segment_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread within segments for 2 to 10 segments, to choose their number."""
     tastes = _tastes(spark, data_dir)
@@ -59,12 +60,14 @@ def segment_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, "n_segments int, n_users bigint, inertia double", curve)
 
 
+@keeps_only_result
 def describe_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size, and how much more or less than everybody it likes each genre."""
     tastes = _tastes(spark, data_dir)
     return taste.describe_segments(tastes, SegmentModel.fit(tastes).assign(tastes))
 
 
+@keeps_only_result
 def segment_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular movies within each segment, for a cold start that knows a little about the user."""
     tables, tastes = Tables(spark, data_dir), _tastes(spark, data_dir)
@@ -78,6 +81,7 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve(segment_audience, Tables(spark, data_dir), SEGMENTS).read("segments")
 
 
+@keeps_only_result
 def taste_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's place on a two-dimensional map of taste."""
     return taste.taste_projection(_tastes(spark, data_dir))

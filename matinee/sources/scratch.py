@@ -70,6 +70,17 @@ def frees_scratch(job: Callable) -> Callable:
     return run
 
 
+def keeps_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a query, which takes a session first, within `temporary_tables`, and store what it returns."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_tables(spark) as keep:
+            return keep(query(spark, *arguments, **options))
+
+    return run
+
+
 def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of a checked size, until the end of the enclosing `temporary_tables` block if there is one."""
     shared = spark.sparkContext.broadcast(value)
