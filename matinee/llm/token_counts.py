@@ -1,29 +1,18 @@
 """Counting the tokens of documents under a unigram model, without producing the tokens.
 
-The distinct pre-tokens of a batch go into a trie, a level at a time. The best segmentation of a prefix does not depend
-on what follows it, so its score and token count are computed once per node, and a pre-token reads them off the node
-where it ends. Nothing is shuffled.
+The distinct pre-tokens of each batch share a trie, in which every common prefix is scored once. Nothing is shuffled.
 """
 
 import math
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.documents import per_text, with_fields
-from matinee.llm.kernels.pretokens import PairTable, neighbouring_characters, pretokenise, utf8_lengths
-from matinee.llm.kernels.segments import reduce_each, struct_column
+from matinee.llm.kernels.unigram import TokenCounter
 from matinee.llm.piece_model import UNIGRAM, PieceModel
 
 BATCH_BYTES = 4 << 20
-# As in SentencePiece, a character without a piece scores this much below the rarest piece.
-UNKNOWN_PENALTY = 10.0
-# Levels below this one would hold a node or two each, so longer pre-tokens are walked one by one.
-TRIE_DEPTH = 64
-NO_MATCH = -1
 
 
 def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -38,6 +27,15 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     return with_fields(docs, per_text(counter.count, counts, BATCH_BYTES, F.make_valid_utf8("text")))
 
 
+def token_totals(counted: DataFrame, *by: str) -> DataFrame:
+    """A corpus's token budget from `count_tokens`, as a whole or by columns such as source and language."""
+    return counted.groupBy(*by).agg(
+        F.count("*").alias("n_documents"),
+        F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"),
+        F.try_divide(F.sum(F.octet_length("text")), F.sum("n_tokens")).alias("bytes_per_token"),
+    )
+
+
 def log_probabilities(model: PieceModel) -> dict[str, float]:
     """The scores of a unigram model. A BPE model only lists its pieces by frequency, so Zipf's law stands in.
 
@@ -48,84 +46,3 @@ def log_probabilities(model: PieceModel) -> dict[str, float]:
         return {piece: model.scores[number] for piece, number in ids.items()}
     total = sum(1 / rank for rank in range(1, len(ids) + 1))
     return {piece: -math.log(rank * total) for rank, piece in enumerate(ids, 1)}
-
-
-class TokenCounter:
-    """Matches pieces character by character. A state is a prefix of some piece."""
-
-    def __init__(self, scores: dict[str, float]):
-        prefixes = list(dict.fromkeys(piece[:end] for piece in scores for end in range(1, len(piece) + 1)))
-        states = {prefix: state for state, prefix in enumerate([*prefixes, ""])}
-        self._start = states[""]
-        self._steps = PairTable((states[prefix[:-1]], ord(prefix[-1])) for prefix in prefixes)
-        self._by_prefix = {prefix: scores.get(prefix, -math.inf) for prefix in states}
-        self._scores = np.array(list(self._by_prefix.values()))
-        self._unknown = min(scores.values()) - UNKNOWN_PENALTY
-        self._neighbours = neighbouring_characters(scores)
-
-    def count(self, texts: list[bytes]) -> pa.Array:
-        words = pretokenise(texts, self._neighbours)
-        starts, lengths = words.part_offsets[:-1], np.diff(words.part_offsets)
-        scores, counts = self._through_trie(words.characters, starts, lengths)
-        for part in np.flatnonzero(lengths > TRIE_DEPTH):
-            spelling = words.characters[starts[part] : starts[part] + lengths[part]].tobytes().decode("utf-32-le")
-            scores[part], counts[part] = self._along_branch(spelling)
-
-        def by_text(values: np.ndarray) -> np.ndarray:
-            by_word = reduce_each(values, np.searchsorted(words.part_offsets, words.word_offsets))
-            return reduce_each(by_word[words.uses], words.text_offsets)
-
-        n_pretokens = np.diff(words.text_offsets)
-        return struct_column(n_pretokens=n_pretokens, n_tokens=by_text(counts), log_probability=by_text(scores))
-
-    def _through_trie(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The best score and its token count for each pre-token of at most `TRIE_DEPTH` characters."""
-        final_scores, final_counts = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
-        walking = np.flatnonzero(lengths <= TRIE_DEPTH)
-        node, scores, counts = np.zeros(len(walking), np.int64), np.zeros(1), np.zeros(1, np.int64)
-        # For each earlier level and node: the piece begun there, and the best score and count up to there.
-        matches, depth = [], 0
-        while len(walking):
-            node, edges = pd.factorize(node << 32 | characters[starts[walking] + depth])
-            parent, character = edges >> 32, edges & 0xFFFFFFFF
-            matches.append((np.full(len(scores), self._start), scores, counts))
-            scores, counts = scores[parent] + self._unknown, counts[parent] + utf8_lengths(character)
-            matches = [self._extend(match, parent, character, scores, counts) for match in reversed(matches)][::-1]
-            matches, depth = [match for match in matches if match is not None], depth + 1
-
-            ends_here = lengths[walking] == depth
-            done, terminal = walking[ends_here], node[ends_here]
-            final_scores[done], final_counts[done] = scores[terminal], counts[terminal]
-            walking, node = walking[~ends_here], node[~ends_here]
-        return final_scores, final_counts
-
-    def _extend(
-        self, match: tuple, parent: np.ndarray, character: np.ndarray, scores: np.ndarray, counts: np.ndarray
-    ) -> tuple | None:
-        """Carry a match down a level, and let the pieces that it completes improve the level's scores and counts."""
-        states, scores_before, counts_before = match
-        nodes = np.flatnonzero(states[parent] != NO_MATCH)
-        reached = self._steps.find(states[parent[nodes]], character[nodes])
-        nodes, reached = nodes[reached != NO_MATCH], reached[reached != NO_MATCH]
-        if not len(nodes):
-            return None
-        score, count = scores_before[parent[nodes]], counts_before[parent[nodes]]
-        offered = score + self._scores[reached]
-        wins = np.flatnonzero(offered >= scores[nodes])
-        scores[nodes[wins]], counts[nodes[wins]] = offered[wins], count[wins] + 1
-
-        carried = np.full(len(parent), NO_MATCH), np.empty_like(scores), np.empty_like(counts)
-        carried[0][nodes], carried[1][nodes], carried[2][nodes] = reached, score, count
-        return carried
-
-    def _along_branch(self, spelling: str) -> tuple[float, int]:
-        """The same recurrence for one long pre-token."""
-        score, count, matches = 0.0, 0, []
-        for character in spelling:
-            matches = [(prefix + character, *before) for prefix, *before in [("", score, count), *matches]]
-            matches = [match for match in matches if match[0] in self._by_prefix]
-            score, count = score + self._unknown, count + len(character.encode())
-            for prefix, score_before, count_before in matches:
-                if score_before + self._by_prefix[prefix] >= score:
-                    score, count = score_before + self._by_prefix[prefix], count_before + 1
-        return score, count

@@ -9,9 +9,10 @@ from sentencepiece import SentencePieceProcessor
 
 from matinee.llm import queries
 from matinee.llm.kernels.bpe import Encoder
+from matinee.llm.kernels.unigram import UNKNOWN_PENALTY
 from matinee.llm.piece_codec import decode, encode, encode_and_decode
 from matinee.llm.piece_model import DEFAULT_FILE, FOLDER_VARIABLE, load_piece_model
-from matinee.llm.token_counts import UNKNOWN_PENALTY, count_tokens, log_probabilities
+from matinee.llm.token_counts import count_tokens, log_probabilities, token_totals
 from tests.llm.support import assert_other_columns_kept, by_id, documents, prose, stored_texts, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -101,6 +102,11 @@ def test_odd_texts_count_as_by_brute_force(spark, model):
     assert_other_columns_kept(rows)
 
 
+def test_totals_by_source(spark, model):
+    docs = documents(spark, ["the the", "the", None]).selectExpr("*", "IF(doc_id < 2, 'books', 'web') AS source")
+    assert rows_of(token_totals(count_tokens(docs, model), "source")) == [("books", 2, 3, 10 / 3), ("web", 1, 0, None)]
+
+
 def test_counts_under_a_unigram_model_file_match_the_library(spark, small_dir, model, tmp_path):
     scores, path = log_probabilities(model), tmp_path / "unigram.model"
 
