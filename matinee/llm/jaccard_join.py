@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs
 from matinee.kernels.arrays import mix, offsets_of, unnest
 from matinee.llm.components import connected_components
-from matinee.llm.documents import ROW, per_text, row_key, unused_name
+from matinee.llm.documents import ROW, per_text, row_key, unused_name, with_facts
 from matinee.llm.kernels.segments import list_column, reduce_each, struct_column
 from matinee.llm.kernels.set_groups import Group, from_column, summarise_links, to_column
 from matinee.llm.kernels.words import Words, shingle_sets
@@ -64,10 +64,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The document of lowest rank of each component of `link_similar`, once even if it is listed several times."""
-    key, rank = [unused_name(docs, part) for part in ROW], unused_name(docs, "listing")
-    surplus = _linked_rows(docs, shingle_words, threshold, GROUP_SETS).where("NOT is_first").select(*ROW).toDF(*key)
-    distinct = top_per_group(docs.withColumns(dict(zip(key, row_key()))), key, key, 1, rank)
-    return distinct.join(surplus.distinct(), key, "left_anti").drop(*key, rank)
+    with temporary_tables(docs.sparkSession) as keep:
+        rows = _linked_rows(docs, shingle_words, threshold, GROUP_SETS)
+        special = keep(rows.groupBy(*ROW, "is_first").count().where("count > 1 OR NOT is_first"))
+    listed_again, rank = with_facts(docs, special.where("is_first").select(*ROW), "inner"), unused_name(docs, "listing")
+    once = top_per_group(listed_again, ["doc_id", "text"], ["doc_id"], 1, rank).drop(rank)
+    return with_facts(docs, special.select(*ROW), "left_anti").union(once)
 
 
 def _linked_rows(docs: DataFrame, width: int, similarity: float, group_sets: int) -> DataFrame:
@@ -146,8 +148,7 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, group_sets: int) -> Da
             yield pa.record_batch({"group_id": batch["group_id"], "members": to_column(members)})
 
     return (
-        docs.select(*row_key(), "text")
-        .join(placed, ROW)
+        with_facts(docs.select("doc_id", "text"), materialise(placed), "inner")
         .groupBy("group_id")
         .agg(F.expr("collect_set(struct(set_id, copies, text)) AS members"))
         .mapInArrow(build, f"group_id bigint, members {GROUP}")

@@ -95,7 +95,9 @@ def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
     ]
 
 
-def test_one_document_of_each_component_stays(spark):
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["shuffled", "broadcast"])
+def test_one_document_of_each_component_stays(spark, monkeypatch, limit):
+    monkeypatch.setattr("matinee.llm.documents.MAX_BROADCAST_BYTES", limit)
     rows = drop_near_duplicates(with_clashing_columns(documents(spark, ODD))).collect()
     assert sorted(row.doc_id for row in rows) == [1, 2, 3, 4, 5, 7, 8]
     assert_other_columns_kept(rows)
