@@ -56,11 +56,12 @@ def fit_kmeans(
         model = means.fit(features)
         return Clustering(np.array(model.clusterCenters()), model.summary.trainingCost)
 
-    def best_fit(k: int) -> Clustering:
-        fits = concurrently(points.sparkSession, *(partial(fit, k, start) for start in range(starts)))
-        return min(fits, key=lambda clustering: np.float32(clustering.inertia))
+    def fit_every_k(start: int) -> list[Clustering]:
+        return [fit(k, start) for k in ks]
 
-    return {k: best_fit(k) for k in ks}
+    by_start = concurrently(points.sparkSession, *(partial(fit_every_k, start) for start in range(starts)))
+    # Starts that differ only by summation error tie, and the first of them wins.
+    return {k: min(fits, key=lambda fitted: np.float32(fitted.inertia)) for k, fits in zip(ks, zip(*by_start))}
 
 
 def assign_to_centres(points: DataFrame, centres: np.ndarray) -> DataFrame:
