@@ -48,11 +48,11 @@ PRIOR_USES = 5.0
 MAX_WEIGHT = 6.0
 
 TOKENS_PER_TASK = (4_000_000, 64_000_000)
-TOKENS_PER_COUNT = 4_000_000
+TOKENS_PER_COUNT = 2_000_000
 BROADCAST_VOCABULARY_BYTES = 8 << 20
 # What a vocabulary entry takes besides its spelling: a count and an offset.
 ENTRY_BYTES = 12
-SCORING_BATCH_BYTES = 8 << 20
+SCORING_BATCH_BYTES = 4 << 20
 
 PARTIAL_SCORES = """struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_outputs: double,
     rare: array<binary>>"""
@@ -175,6 +175,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield counts(tokens)
                 tokens = []
     yield counts(tokens)
+    # The worker lives on for the next steps, which need their memory outside Arrow's pool.
+    del tokens
+    pa.default_memory_pool().release_unused()
 
 
 def _add_by_output(boundaries: np.ndarray, totals: np.ndarray, entries: pa.RecordBatch) -> None:
@@ -197,7 +200,7 @@ def _tallies(texts: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray
             seeds = seeds[len(part) :]
 
     try:
-        return sum_over_batches(texts.coalesce(n_tasks), add, (2, *model.weights.shape), n_tasks, np.float32)
+        return sum_over_batches(texts.coalesce(n_tasks), add, (2, *model.weights.shape), dtype=np.float32)
     finally:
         shared.destroy()
 
