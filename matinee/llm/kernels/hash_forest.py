@@ -4,9 +4,12 @@ from collections.abc import Callable
 
 import numpy as np
 
+from matinee.kernels.arrays import offsets_of
 from matinee.llm.kernels.segments import portions, ranges
 
 HASH_BITS = 32
+# Where the prefixes without these last bits begin is kept in a table, which spares most binary searches.
+UNLISTED_BITS = 17
 ROWS_PER_PRODUCT = 1 << 10
 MARKS_PER_STEP = 1 << 20
 
@@ -28,6 +31,8 @@ class Forest:
         self._rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in strings])
         strings.sort()
         self._strings = strings.ravel()
+        n_listed = n_trees << (HASH_BITS - UNLISTED_BITS)
+        self._prefix_starts = offsets_of(np.bincount(self._strings >> UNLISTED_BITS, minlength=n_listed))
 
     def candidates(self, queries: np.ndarray, needs_more: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """A mask of queries by rows.
@@ -37,22 +42,27 @@ class Forest:
         """
         scaled = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
         strings = self._hash(np.pad(scaled, ((0, 0), (0, 1))))
-        low = np.searchsorted(self._strings, strings)
-        high = low.copy()
-        mismatch = np.minimum(*(strings ^ self._strings.take(place, mode="clip") for place in (low - 1, low)))
+        place = np.searchsorted(self._strings, strings)
+        mismatch = np.minimum(*(strings ^ self._strings.take(beside, mode="clip") for beside in (place - 1, place)))
 
+        edges = np.stack([place, place])
         found, is_needy = np.zeros((len(queries), self._n_rows), bool), np.ones(len(queries), bool)
         for dropped in range(HASH_BITS + 1):
-            at = np.nonzero(is_needy[:, None] & (mismatch >> dropped == 0))
-            prefix = strings[at] >> dropped
-            wider_low, wider_high = (np.searchsorted(self._strings, edge << dropped) for edge in (prefix, prefix + 1))
-            self._mark(found, at[0], wider_low, low[at])
-            self._mark(found, at[0], high[at], wider_high)
-            low[at], high[at] = wider_low, wider_high
-            if len(prefix):
+            query, tree = np.nonzero(is_needy[:, None] & (mismatch >> dropped == 0))
+            # Giving up a 0 moves the upper edge of a range, and giving up a 1 the lower edge.
+            side = 1 - (strings[query, tree] << 1 >> dropped & 1)
+            old, new = edges[side, query, tree], self._starts_of((strings[query, tree] >> dropped) + side, dropped)
+            edges[side, query, tree] = new
+            if len(query):
+                self._mark(found, query, np.minimum(old, new), np.maximum(old, new))
                 is_needy &= needs_more(found)
         return found
 
+    def _starts_of(self, prefixes: np.ndarray, dropped: int) -> np.ndarray:
+        if dropped >= UNLISTED_BITS:
+            return self._prefix_starts[prefixes << (dropped - UNLISTED_BITS)]
+        return np.searchsorted(self._strings, prefixes << dropped)
+
     def _mark(self, found: np.ndarray, queries: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         lengths = ends - starts
         for part in portions(lengths, MARKS_PER_STEP):

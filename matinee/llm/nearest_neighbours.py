@@ -31,6 +31,8 @@ SHARD_ROWS = 1 << 15
 SHARD_CELLS = 1 << 22
 QUERIES_PER_BLOCK = (512, 16_384)
 QUERIES_PER_STEP = 64
+# Candidates are gathered in portions that stay in the processor's cache.
+ROWS_PER_GATHER = 512
 
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double, effort bigint"
 
@@ -154,8 +156,11 @@ def _efforts_for_exact(queries: Vectors, shard: Vectors, forest: Forest, k: int)
 
 def _best_rows(query_id: int, query: np.ndarray, shard: Vectors, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     rows = rows[shard.ids[rows] != query_id]
-    # Unlike a matrix product, this adds every row up in the same order, so equal vectors tie exactly.
-    scores = np.einsum("ij,j->i", shard.matrix.take(rows, axis=0), query)
+    scores = np.empty(len(rows))
+    for first in range(0, len(rows), ROWS_PER_GATHER):
+        part = slice(first, first + ROWS_PER_GATHER)
+        # Unlike a matrix product, this adds every row up in the same order, so equal vectors tie exactly.
+        np.einsum("ij,j->i", shard.matrix.take(rows[part], axis=0), query, out=scores[part])
     if len(rows) > k:
         contenders = ~(scores < np.partition(scores, -k)[-k])
         rows, scores = rows[contenders], scores[contenders]
