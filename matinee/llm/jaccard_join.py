@@ -4,6 +4,9 @@ Similar sets of shingles (tokens) are put in groups of bounded size, and each gr
 tokens. The matrix of which groups hold which tokens tells which groups have to meet. A set's overlap with a group's
 union bounds its overlap with each member, so only qualifying groups are opened (Li, Yu and Koudas, 2021). How well
 the groups are chosen decides the cost, never the result. Pairs of documents never become rows.
+
+A family of near copies can fill thousands of groups. Where only components are wanted, a tree of visits connects such
+a family first. What it connects is regrouped as one *party*, whose groups need not meet each other.
 """
 
 import math
@@ -13,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
@@ -33,12 +36,15 @@ THRESHOLD = 0.8
 
 GROUP_SETS = 512
 GROUP_BYTES = 2 << 20
+# Up to this many groups, it costs less to let all groups of a family meet than to connect it first.
+SMALL_FAMILY_GROUPS = 4
 # The share of all tokens that is counted first, as a multiple of the share that a match may lack.
 SCREEN_MARGIN = 1.5
 
 PROFILE = "struct<size: bigint, digest_high: bigint, digest_low: bigint, screened: array<bigint>>"
 GROUP = """struct<tokens: array<bigint>, set_ids: array<bigint>, copies: array<bigint>, sizes: array<bigint>,
     places: array<int>>"""
+PARTY = "struct<weight: bigint, name: bigint>"
 LINK_COLUMNS = ["set_id", "n_links", "reaches"]
 LINK_SCHEMA = "set_id bigint, n_links bigint, reaches bigint"
 
@@ -55,35 +61,76 @@ def link_similar(
     A text without words, or a null, is linked with nothing. Repeated rows are linked like any copies, and a null id is
     never the smallest. Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _linked_rows(docs, shingle_words, threshold, group_sets).select(
+    return _linked_rows(docs, shingle_words, threshold, group_sets, _all_links).select(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
 
 
+def similar_components(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, group_sets: int = GROUP_SETS
+) -> DataFrame:
+    """`link_similar` without `n_links`. Its work on a connected family of near copies grows only with their number."""
+    return _linked_rows(docs, shingle_words, threshold, group_sets, _connecting_links).select(
+        "doc_id", "n_shingles", "component_id"
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The document of lowest rank of each component of `link_similar`, once even if it is listed several times."""
     with temporary_tables(docs.sparkSession) as keep:
-        rows = _linked_rows(docs, shingle_words, threshold, GROUP_SETS)
+        rows = _linked_rows(docs, shingle_words, threshold, GROUP_SETS, _connecting_links)
         special = keep(rows.groupBy(*ROW, "is_first").count().where("count > 1 OR NOT is_first"))
     listed_again, rank = with_facts(docs, special.where("is_first").select(*ROW), "inner"), unused_name(docs, "listing")
     once = top_per_group(listed_again, ["doc_id", "text"], ["doc_id"], 1, rank).drop(rank)
     return with_facts(docs, special.select(*ROW), "left_anti").union(once)
 
 
-def _linked_rows(docs: DataFrame, width: int, similarity: float, group_sets: int) -> DataFrame:
+def _linked_rows(
+    docs: DataFrame, width: int, similarity: float, group_sets: int, find_links: Callable[..., DataFrame]
+) -> DataFrame:
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError(f"Shingles need a word, and the threshold must be in (0, 1]; got {width} and {similarity}.")
     threshold = Fraction(similarity).limit_denominator(10**6)
     with temporary_tables(docs.sparkSession) as keep:
         profiles = materialise(_profiles(docs, width, threshold))
         sets = materialise(_linkable_sets(profiles, threshold))
-        groups = materialise(_groups(docs, sets, width, group_sets))
-        links = materialise(_inner_links(groups, threshold).unionByName(_outer_links(groups, threshold)))
+        links = materialise(find_links(docs, sets, width, threshold, group_sets))
         return keep(_describe_rows(profiles, sets, links))
 
 
+def _all_links(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction, group_sets: int) -> DataFrame:
+    """`LINK_COLUMNS` for every link, except those between two groups of one party."""
+    groups = materialise(_groups(docs, materialise(_placed(sets, group_sets)), width))
+    return _links(groups, _visits(materialise(_probes(groups, threshold)), threshold), threshold)
+
+
+def _connecting_links(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction, group_sets: int) -> DataFrame:
+    """Enough links to connect the same sets as all links do."""
+    crowded = materialise(_placed(sets, group_sets).where(f"n_groups > {SMALL_FAMILY_GROUPS}"))
+    if crowded.isEmpty():
+        return _all_links(docs, sets, width, threshold, group_sets)
+    tree = crowded.where("part > 0").selectExpr("group_id AS guest_id", "xxhash64(anchor, part div 2) AS host_id")
+    along_tree = _links(materialise(_groups(docs, crowded, width)), tree.distinct(), threshold)
+    known = connected_components(along_tree.select("set_id", "reaches")).toDF("set_id", "reaches")
+    rest = _all_links(docs, materialise(_in_parties(sets, known, group_sets)), width, threshold, group_sets)
+    return rest.unionByName(known, allowMissingColumns=True)
+
+
+def _in_parties(sets: DataFrame, known: DataFrame, group_sets: int) -> DataFrame:
+    """Give each known component that fills more than one group a `party` and an `anchor` of its own."""
+    rooted = sets.drop("party").join(known, "set_id", "left").withColumn("reaches", F.coalesce("reaches", "set_id"))
+    parties = (
+        rooted.groupBy("reaches")
+        .agg(_n_groups(group_sets), F.sum("size").alias("weight"))
+        .where("n_groups > 1")
+        .selectExpr("reaches", "struct(weight, reaches AS name) AS party")
+    )
+    anchor = F.expr("nvl2(party, xxhash64(party), anchor)")
+    return lookup(rooted, parties, "reaches", "left").withColumn("anchor", anchor).drop("reaches")
+
+
 def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The size and 128-bit digest of each row's set, and those of its tokens that lie in the screened range."""
     last_screened = math.floor(min(SCREEN_MARGIN * (1 - threshold), 1) * (2**64 - 1)) - 2**63
@@ -127,31 +174,41 @@ def _linkable_sets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy(*DIGEST)
         .agg(
             *exprs("min(entry) AS set_id", "count(*) AS copies", "min(doc_id) AS lowest_id", "max(n_bytes) AS n_bytes"),
-            F.expr("coalesce(min(anchor), digest_high) AS anchor"),
+            *exprs("max(size) AS size", "coalesce(min(anchor), digest_high) AS anchor"),
             F.min(F.struct(*ROW)).alias("first_row"),
         )
+        .withColumn("party", F.lit(None).cast(PARTY))
     )
 
 
-def _groups(docs: DataFrame, sets: DataFrame, width: int, group_sets: int) -> DataFrame:
-    """(group_id, members). An anchor with too many sets or too much text for one group gets several."""
-    shares = sets.groupBy("anchor").agg(
-        F.expr(f"ceil(greatest(count(*) / {group_sets}, sum(n_bytes) / {GROUP_BYTES})) AS n_groups")
-    )
-    placed = lookup(sets, shares, "anchor").selectExpr(
-        "first_row.*", "set_id", "copies", "xxhash64(anchor, pmod(digest_low, n_groups)) AS group_id"
+def _n_groups(group_sets: int) -> Column:
+    return F.expr(f"ceil(greatest(count(*) / {group_sets}, sum(n_bytes) / {GROUP_BYTES})) AS n_groups")
+
+
+def _placed(sets: DataFrame, group_sets: int) -> DataFrame:
+    """Add each set's `group_id`. An anchor with too many sets or too much text has `n_groups`, numbered by `part`."""
+    return (
+        lookup(sets, sets.groupBy("anchor").agg(_n_groups(group_sets)), "anchor")
+        .withColumn("part", F.expr("pmod(digest_low, n_groups)"))
+        .withColumn("group_id", F.xxhash64("anchor", "part"))
+        .drop(*DIGEST, "lowest_id", "n_bytes", "size")
     )
 
+
+def _groups(docs: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """(group_id, party, members) for the stored result of `_placed`."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [_group_of(listed.values, width) for listed in batch["members"]]
-            yield pa.record_batch({"group_id": batch["group_id"], "members": to_column(members)})
+            members = to_column([_group_of(listed.values, width) for listed in batch["members"]])
+            yield batch.drop_columns("members").append_column("members", members)
 
+    facts = placed.select("first_row.*", "set_id", "copies", "group_id", "party")
     return (
-        with_facts(docs.select("doc_id", "text"), materialise(placed), "inner")
-        .groupBy("group_id")
+        with_facts(docs.select("doc_id", "text"), facts, "inner")
+        .groupBy("group_id", "party")
         .agg(F.expr("collect_set(struct(set_id, copies, text)) AS members"))
-        .mapInArrow(build, f"group_id bigint, members {GROUP}")
+        .mapInArrow(build, f"group_id bigint, party {PARTY}, members {GROUP}")
     )
 
 
@@ -167,37 +224,47 @@ def _shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_sets(words.hashes(), words.offsets, width)
 
 
-def _inner_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    def compare(group: Group) -> np.ndarray:
+def _links(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links within each group, and those between the two groups of each visit (guest_id, host_id)."""
+
+    def within(group: Group) -> np.ndarray:
         return summarise_links(group.inner_links(threshold), group, group)
 
+    def between(guest: Group, host: Group) -> np.ndarray:
+        return summarise_links(guest.links_to(host, threshold), guest, host)
+
+    for side in ("guest", "host"):
+        named = groups.selectExpr(f"group_id AS {side}_id", f"members AS {side}")
+        visits = visits.join(named.hint("merge"), f"{side}_id")
     shared = groups.where("size(members.set_ids) > 1").select("members")
-    return shared.mapInArrow(partial(_link_rows, compare), LINK_SCHEMA)
+    inner = shared.mapInArrow(partial(_link_rows, within), LINK_SCHEMA)
+    return inner.unionByName(visits.select("guest", "host").mapInArrow(partial(_link_rows, between), LINK_SCHEMA))
 
 
-def _outer_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of two groups that have a probe in common and sets of like size, the lighter travels to the heavier."""
+def _visits(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Of two groups that have a probe in common and sets of like size, that of the lighter party is the guest.
 
-    def compare(guest: Group, host: Group) -> np.ndarray:
-        return summarise_links(guest.links_to(host, threshold), guest, host)
-
-    probes = materialise(_probes(groups, threshold))
-    visits = (
-        probes.alias("guest")
+    A token's heaviest party sends no guests, so its groups are never paired with each other, not even to be filtered.
+    """
+    heaviest = probes.groupBy("token").agg(F.max("party").alias("heaviest"))
+    return (
+        lookup(probes, heaviest, "token")
+        .where("party < heaviest")
+        .alias("guest")
         .join(probes.alias("host"), "token")
-        .where("(guest.weight, guest.group_id) < (host.weight, host.group_id)")
+        .where("guest.party < host.party")
         .where(f"guest.largest * {threshold.denominator} >= host.smallest * {threshold.numerator}")
         .where(f"host.largest * {threshold.denominator} >= guest.smallest * {threshold.numerator}")
         .selectExpr("guest.group_id AS guest_id", "host.group_id AS host_id")
         .distinct()
     )
-    for side in ("guest", "host"):
-        visits = visits.join(groups.toDF(f"{side}_id", side).hint("merge"), f"{side}_id")
-    return visits.select("guest", "host").mapInArrow(partial(_link_rows, compare), LINK_SCHEMA)
 
 
 def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The cells of the token-group matrix that can lead to a match. Frequent tokens are rarely among them."""
+    """The cells of the token-group matrix that can lead to a match. Frequent tokens are rarely among them.
+
+    A group that has no party is one by itself.
+    """
 
     @F.arrow_udf("array<bigint>")
     def choose(members: pa.Array, shared_tokens: pa.Array, shared_counts: pa.Array) -> pa.Array:
@@ -213,7 +280,7 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     shared = lookup(matrix, holders, "token").groupBy("group_id").agg(F.expr("collect_list((token, count)) AS shared"))
     described = groups.join(shared, "group_id").select(
         "group_id",
-        F.size("members.places").alias("weight"),
+        F.expr("coalesce(party, struct(bigint(size(members.places)) AS weight, group_id AS name)) AS party"),
         F.array_min("members.sizes").alias("smallest"),
         F.array_max("members.sizes").alias("largest"),
         choose.asNondeterministic()("members", "shared.token", "shared.count").alias("tokens"),

@@ -3,9 +3,9 @@ from itertools import combinations
 
 import pytest
 
-from matinee.llm import queries
+from matinee.llm import jaccard_join, queries
 from matinee.llm.components import connected_components
-from matinee.llm.jaccard_join import drop_near_duplicates, link_similar
+from matinee.llm.jaccard_join import drop_near_duplicates, link_similar, similar_components
 from tests.llm.support import (
     assert_other_columns_kept,
     documents,
@@ -63,6 +63,26 @@ def test_any_grouping_matches_brute_force(spark, width, percent, group_sets):
     assert rows_of(result) == brute_force(dict(enumerate(texts)), width, percent)
 
 
+def test_components_alone_match_brute_force(spark):
+    texts = families(3)
+    result = similar_components(documents(spark, texts), 4, 0.85, group_sets=4)
+    assert rows_of(result) == [row[:3] for row in brute_force(dict(enumerate(texts)), 4, 85)]
+
+
+def test_a_large_family_is_connected_in_one_visit_per_group(spark, monkeypatch):
+    n_visits, links = [], jaccard_join._links
+
+    def counted(groups, visits, threshold):
+        n_visits.append(visits.count())
+        return links(groups, visits, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    texts = [f"{prose(60, 5)} copy{number}" for number in range(400)]
+    result = similar_components(documents(spark, texts), group_sets=20)
+    assert rows_of(result) == [(number, 57, 0) for number in range(400)]
+    assert sum(n_visits) == 400 // 20 - 1
+
+
 ODD = [
     (1, None),
     (2, " \n"),
