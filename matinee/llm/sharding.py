@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs, nested_literal
 from matinee.kernels.arrays import offsets_of
-from matinee.llm.documents import unused_name
+from matinee.llm.documents import text_bytes, unused_name
 from matinee.sources.scratch import materialise, temporary_tables
 
 TOLERANCE = 0.002
@@ -38,6 +38,11 @@ def copies_together() -> Column:
     return _packed(F.xxhash64("text"), F.col("doc_id"))
 
 
+def ordered_by(column: Column | str) -> Column:
+    """A key that follows a string column, such as a source, and then the id, so that a common value can be split."""
+    return F.concat(text_bytes(column), F.unhex(F.lit("00")), _packed(F.col("doc_id")))
+
+
 def shard_by_bytes(
     docs: DataFrame, n_shards: int, key: Column | None = None, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -45,8 +50,8 @@ def shard_by_bytes(
 
     Shards and slots follow `key`, a deterministic string or binary column that defaults to `shuffled_order()`. A cut
     misses its target by at most `tolerance` times a shard's size, or else lies at the nearest place between two keys.
-    Rows with equal keys, such as repeated rows, share a shard and take consecutive slots, so a key that many rows have,
-    like a source, should end in the id. A null key sorts first and a null text has size 1. With few or very long
+    Rows with equal keys, such as repeated rows, share a shard and take consecutive slots; `ordered_by` makes a key of
+    a column in which many rows agree. A null key sorts first and a null text has size 1. With few or very long
     documents some shards stay empty. See `matinee.llm.documents` for other odd rows.
     """
     if n_shards < 1:

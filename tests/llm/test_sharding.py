@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
-from matinee.llm.sharding import copies_together, shard_by_bytes, write_shards
+from matinee.llm.sharding import copies_together, ordered_by, shard_by_bytes, write_shards
 from tests.llm.support import assert_other_columns_kept, documents, stored_texts, with_clashing_columns
 
 
@@ -52,6 +52,14 @@ def test_shards_and_slots_follow_a_given_key(spark, tmp_path):
     assert [text for path in files for text in pq.ParquetFile(path).read()["text"].to_pylist()] == sorted(texts)
 
 
+def test_a_source_that_holds_most_rows_is_split_in_order(spark):
+    source = F.expr("CASE doc_id % 10 WHEN 0 THEN NULL WHEN 1 THEN 'web archive' WHEN 2 THEN 'books' ELSE 'web' END")
+    docs = documents(spark, ["some text"] * 800).withColumn("source", source)
+    rows = sorted(shard_by_bytes(docs, 8, ordered_by("source")).collect(), key=lambda row: (row.shard, row.slot))
+    assert_balanced(rows, 8, 0)
+    assert rows == sorted(rows, key=lambda row: (row.source or "", row.doc_id))
+
+
 def test_odd_rows(spark):
     odd = [(None, None), (1, ""), (2, "é"), (2, "é"), (-3, "x" * 2_000_000)]
     rows = shard_by_bytes(with_clashing_columns(documents(spark, odd)).withColumn("shard", F.lit("old")), 16).collect()
