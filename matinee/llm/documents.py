@@ -30,14 +30,19 @@ ARROW_BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a folder.
+    """The table `<name>.parquet` of a folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A table of texts or vectors.
 
     Spark hands Python 64 MB at a time and holds several copies of it outside the heap, so smaller batches are asked
     for here, unless the session has made its own choice.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(path)
 
 
 def row_key() -> list[Column]:
