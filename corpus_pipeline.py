@@ -5,8 +5,12 @@ the last return the columns that they were given, whatever their names. Long tex
 and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.llm.cli import add_run_options, start_run
 from matinee.llm.decontamination import mark_contamination
 from matinee.llm.documents import keeping_columns, read_table
 from matinee.llm.jaccard_join import drop_near_duplicates
@@ -76,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = materialise(stage(spark, docs, sf_dir))
         return keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """The command line: run all stages and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents, labels and benchmark tables")
+    add_run_options(parser)
+    spark, arguments = start_run(parser, argv)
+    with temporary_tables(spark):
+        run(spark, arguments.data).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
