@@ -57,9 +57,12 @@ def search_blocks(
 
 
 def merge_lists(lists: DataFrame, key: str, n: int) -> DataFrame:
-    """One list per key with the `n` best distinct movies of all its lists. Further list columns follow their movies."""
+    """One list per key with the `n` best distinct movies of all its lists. Further list columns follow their movies.
+
+    A key has at most one list from each block. The lists move once, whole, and only then become rows.
+    """
     columns = lists.drop(key).columns
-    entries = lists.selectExpr(key, f"inline(arrays_zip({', '.join(columns)}))")
+    entries = lists.repartition(key).selectExpr(key, f"inline(arrays_zip({', '.join(columns)}))")
     found = entries.groupBy(key, "movie_ids").agg(*(F.max(name).alias(name) for name in columns if name != "movie_ids"))
     return (
         top_per_group(found, [key], best_first("scores", "movie_ids"), n)

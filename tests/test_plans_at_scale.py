@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.models.recommenders import favourites
 from matinee.operators import hybrid, interactions, popularity
+from matinee.operators.blocks import merge_lists
 from matinee.operators.cards import as_cards, dress_cards
 from matinee.operators.products import Tiles
 from matinee.queries import monitoring
@@ -96,6 +97,13 @@ def test_top_n_per_user_is_cut_before_the_shuffle(skewed_ratings, final_plan):
     assert "row_number(), 5, Partial" in final_plan(interactions.best_rated(skewed_ratings, 5))
 
 
+def test_lists_are_merged_in_one_shuffle(spark):
+    lists = spark.range(6).selectExpr("id % 2 AS user_id", "array(id, 9L) AS movie_ids", "array(id, 3.5D) AS scores")
+    merged = merge_lists(lists, "user_id", 3)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {row.user_id: row.movie_ids for row in merged.collect()} == {0: [4, 9, 2], 1: [5, 9, 3]}
+
+
 def test_overall_figures_reach_their_rows_without_a_join(spark, skewed_ratings, final_plan):
     movies = spark.range(100).selectExpr("id AS movie_id", "'Title' AS title", "'Drama' AS genres")
     plan = final_plan(popularity.most_popular(skewed_ratings, movies))
