@@ -7,6 +7,8 @@
 - An empty table gives an empty result with the usual columns.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -110,6 +112,13 @@ def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[li
         yield texts[part].to_pylist()
 
 
+def release_memory() -> None:
+    """Hand what a task has freed back to the system. Its worker lives on, and counts against the executor's memory."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def per_text(
     kernel: Callable[[list[bytes]], pa.Array],
     data_type: str,
@@ -122,6 +131,7 @@ def per_text(
     def over_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
             yield from map(kernel, text_batches(texts, batch_bytes))
+        release_memory()
 
     # Otherwise the optimiser copies the call into every filter on its result, and the work is done twice.
     return over_texts.asNondeterministic()(text_bytes(text))

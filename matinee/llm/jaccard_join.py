@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs
 from matinee.kernels.arrays import mix, offsets_of, unnest
 from matinee.llm.components import connected_components
-from matinee.llm.documents import ROW, per_text, row_key, unused_name, with_facts
+from matinee.llm.documents import ROW, per_text, release_memory, row_key, unused_name, with_facts
 from matinee.llm.kernels.segments import list_column, reduce_each, struct_column
 from matinee.llm.kernels.set_groups import Group, from_column, summarise_links, to_column
 from matinee.llm.kernels.words import Words, shingle_sets
@@ -202,6 +202,7 @@ def _groups(docs: DataFrame, placed: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             members = to_column([_group_of(listed.values, width) for listed in batch["members"]])
             yield batch.drop_columns("members").append_column("members", members)
+        release_memory()
 
     facts = placed.select("first_row.*", "set_id", "copies", "group_id", "party")
     return (
@@ -292,6 +293,7 @@ def _link_rows(compare: Callable[..., np.ndarray], batches: Iterator[pa.RecordBa
     for batch in batches:
         rows = np.concatenate(list(map(compare, *map(from_column, batch.columns))))
         yield pa.record_batch(list(rows.T), LINK_COLUMNS)
+    release_memory()
 
 
 def _describe_rows(profiles: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
