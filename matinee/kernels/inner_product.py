@@ -31,12 +31,16 @@ class FactorBlock:
         self.step_of = np.argsort(order) // MOVIES_PER_STEP
 
     def best_unrated(self, users: pa.RecordBatch | pa.Table) -> pa.Table:
-        """(user_id, movie_ids, scores), best first, for (user_id, user_mean, factors, rated) rows."""
+        """(user_id, movie_ids, scores), best first, for (user_id, user_mean, factors, rated) rows.
+
+        If the rows have a `floor`, a user also skips every step that cannot score above it.
+        """
         return pa.concat_tables(map(self._best_unrated, slices(users, USERS_PER_STEP))).combine_chunks()
 
     def _best_unrated(self, users: pa.RecordBatch | pa.Table) -> pa.Table:
         means, vectors = np.asarray(users["user_mean"]), to_matrix(users["factors"])
         lengths = np.linalg.norm(vectors, axis=1)
+        floors = np.asarray(users["floor"]) if "floor" in users.column_names else EXCLUDED
         offsets, rated_ids = unnest(users["rated"])
         raters, rated = np.repeat(np.arange(len(users)), np.diff(offsets)), locate(self.ids, rated_ids)
         rated_steps = np.where(rated >= 0, self.step_of[rated], -1)
@@ -46,7 +50,7 @@ class FactorBlock:
         for number, step in enumerate(self.steps):
             ceiling = np.clip(means + lengths * self.lengths[step].max(), MIN_RATING, MAX_RATING)
             gain = ranking_keys(ceiling) - ranking_keys(best_scores[:, -1])
-            is_open = (gain > 0) | ((gain == 0) & (step[0] < best[:, -1]))
+            is_open = (ceiling > floors) & ((gain > 0) | ((gain == 0) & (step[0] < best[:, -1])))
             rows = np.flatnonzero(is_open)
             if not len(rows):
                 continue

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs, ranking_key
 from matinee.functions.ratings import clip_to_scale
 from matinee.functions.vectors import dot
+from matinee.kernels.arrays import EXCLUDED
 from matinee.kernels.inner_product import LENGTH_MARGIN, TIE_BREAKERS, FactorBlock
 from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import with_totals
@@ -22,8 +23,10 @@ from matinee.sources.scratch import materialise, scratch_broadcast
 
 MAX_BROADCAST_CELLS = 1 << 23
 MOVIES_PER_BLOCK = 1 << 15
-# The approximate search takes its candidates from the exact lists of this many users.
+# The approximate search starts from the exact lists of this many users.
 PROBE_USERS = 1024
+# At every rank, an approximate list is within this many stars of the exact one.
+SCORE_MARGIN = 0.015
 
 
 class MovieIndex:
@@ -41,9 +44,14 @@ class MovieIndex:
         self._shared = scratch_broadcast(movies.sparkSession, movies.toArrow()) if is_small else None
         self._members = movies if is_small else _blocks_by_length(movies)
 
-    def best_unrated(self, users: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-        """(user_id, movie_ids, scores) lists of clipped predictions, best first, ties to the lower movie id."""
+    def best_unrated(self, users: DataFrame, rated: DataFrame, n: int, floors: DataFrame | None = None) -> DataFrame:
+        """(user_id, movie_ids, scores) lists of clipped predictions, best first, ties to the lower movie id.
+
+        With `floors` (user_id, floor), a user's list may lack movies that score no more than their floor.
+        """
         users, rated = users.select("user_id", "user_mean", "factors"), rated.select("user_id", "movie_id")
+        if floors is not None:
+            users = users.join(floors, "user_id", "left").fillna({"floor": EXCLUDED})
         shared = self._shared
         if shared is None:
             return self._visit_blocks(users, rated, n)
@@ -92,36 +100,33 @@ class MovieIndex:
             .selectExpr("collect_list(struct(longest, lowest_id, low, high)) AS tiers")
         )
         gain = ranking_key("ceiling") - ranking_key("last_score")
+        is_open = F.isnull("last_score") | (gain > 0) | ((gain == 0) & F.expr("lowest_id < last_id"))
+        if "floor" in users.columns:
+            is_open &= F.col("ceiling") > F.col("floor")
         visitors = (
             with_totals(users.join(to_beat, "user_id").withColumn("length", F.sqrt(dot("factors", "factors"))), tiers)
             .selectExpr("* EXCEPT (tiers)", "inline(tiers)")
             .withColumn("ceiling", clip_to_scale(F.expr("user_mean + length * longest")))
-            .where(F.isnull("last_score") | (gain > 0) | ((gain == 0) & F.expr("lowest_id < last_id")))
+            .where(is_open)
             .selectExpr("explode(sequence(low, high)) AS block", "user_id")
         )
         return merge_lists(first_lists.unionByName(visit(visitors)), "user_id", n)
 
 
 def nearly_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    """Lists from a bounded set of likely movies, with exact scores, at a cost per user that no catalogue raises.
+    """Lists with exact scores, such that no movie left out beats a list's last one by more than `SCORE_MARGIN`.
 
-    A hash picks `PROBE_USERS` users, and each fills a bucket with their `2 * n` best movies. Other users' tastes come
-    from the same spread, so a movie in no bucket is rarely among their best. The few users who have rated over a
-    quarter of the likely movies get the exact search.
+    A hash picks `PROBE_USERS` users, whose `2 * n` best movies give every user a first list. Each user then searches
+    all parts of the catalogue whose bound exceeds that list's last score by the margin; a short list rules nothing out.
     """
     everything = MovieIndex(movies)
-
-    def exact_lists(chosen: DataFrame, length: int) -> DataFrame:
-        theirs = (frame.join(chosen, "user_id", "left_semi") for frame in (users, rated))
-        return everything.best_unrated(*theirs, length)
-
     probes = top_overall(users.select("user_id"), [F.xxhash64("user_id"), "user_id"], PROBE_USERS)
-    buckets = exact_lists(probes, 2 * n).selectExpr("explode(movie_ids) AS movie_id")
-    likely = materialise(movies.join(buckets, "movie_id", "left_semi"))
-    counts = rated.join(likely, "movie_id", "left_semi").groupBy("user_id").count()
-    voracious = materialise(with_totals(counts, likely.selectExpr("count(*) AS n")).where("4 * count > n"))
-    others = users.join(voracious, "user_id", "left_anti")
-    return MovieIndex(likely).best_unrated(others, rated, n).unionByName(exact_lists(voracious, n))
+    theirs = (frame.join(probes, "user_id", "left_semi") for frame in (users, rated))
+    pool = everything.best_unrated(*theirs, 2 * n).selectExpr("explode(movie_ids) AS movie_id")
+    likely = materialise(movies.join(pool, "movie_id", "left_semi"))
+    first_lists = materialise(MovieIndex(likely).best_unrated(users, rated, n))
+    floors = first_lists.select("user_id", (F.get("scores", n - 1) + SCORE_MARGIN).alias("floor"))
+    return merge_lists(first_lists.unionByName(everything.best_unrated(users, rated, n, floors)), "user_id", n)
 
 
 def _blocks_by_length(movies: DataFrame) -> DataFrame:

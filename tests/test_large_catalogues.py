@@ -142,6 +142,28 @@ def test_approximate_retrieval_scores_hardly_more_movies_in_a_twentyfold_catalog
     assert sizes[::2] == [2_000, 40_000] and sizes[3] < 1.5 * sizes[1] < 300
 
 
+@pytest.mark.parametrize("limit", [0, retrieval.MAX_BROADCAST_CELLS], ids=["blocks", "broadcast"])
+def test_approximate_retrieval_serves_tastes_that_no_probe_user_shares(spark, monkeypatch, limit):
+    monkeypatch.setattr(retrieval, "MAX_BROADCAST_CELLS", limit)
+    monkeypatch.setattr(retrieval, "MOVIES_PER_BLOCK", 300)
+    monkeypatch.setattr(retrieval, "PROBE_USERS", 2)
+    random = np.random.default_rng(6)
+    # Six tastes with no movie in common, each with shorter movie vectors than the one before.
+    tastes = np.arange(3000) % 6
+    movies = np.eye(6)[tastes] * (random.random(3000) / (1 + tastes))[:, None]
+    users = np.eye(6)[np.arange(60) % 6] * random.choice([0.01, 0.1, 1.5], size=(60, 1))
+    is_rated = random.random((60, 3000)) < 0.02
+
+    everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
+    catalogue, rated = frame(spark, MOVIE_VECTORS, enumerate(movies)), frame(spark, PAIRS, np.argwhere(is_rated))
+    lists = rows_of(retrieval.nearly_best_unrated(everybody, catalogue, rated, 10))
+    predicted = np.where(is_rated, 0, 3 + users @ movies.T)
+    assert len(lists) == len(users)
+    for user, movie_ids, scores in lists:
+        assert len(set(movie_ids)) == 10 and scores == pytest.approx(predicted[user, movie_ids])
+        assert np.all(np.sort(predicted[user])[:-11:-1] - scores <= 0.015)
+
+
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_BROADCAST_MOVIES", 0)
