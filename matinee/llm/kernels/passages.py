@@ -3,45 +3,79 @@
 import numpy as np
 import pyarrow as pa
 
-from matinee.llm.kernels.segments import list_column, owners, struct_column
+from matinee.kernels.arrays import offsets_of
+from matinee.llm.kernels.segments import list_column, owners, ranges, struct_column
 from matinee.llm.kernels.words import AT_PUNCTUATION, Words, run_hashes, windows
 
 # Of this many excerpts in a row, at least one is a unit.
 EXCERPT_CHOICES = 16
+# So a repeat goes on for at most this many words beyond the units that its copies have in common.
+REACH = EXCERPT_CHOICES - 1
 
 
 def text_units(texts: list[bytes], paragraph_words: int, passage_words: int | None) -> pa.Array:
     """The 128-bit digest and the span of bytes of each unit of each text.
 
-    A unit takes the punctuation after it along, and one of whole lines takes the last line break too.
+    The `REACH` words before and after a unit take `lead` and `trail` more bytes.
     """
     words = Words(texts, AT_PUNCTUATION)
-    hashes = words.hashes()
-    breaks = np.flatnonzero(np.frombuffer(words.joined, np.uint8) == ord("\n"))
-    line_offsets = np.searchsorted(words.starts, breaks)
+    hashes, (_, line_offsets) = words.hashes(), _lines(words)
     long_lines = np.flatnonzero(np.diff(line_offsets) >= paragraph_words)
     # A run of words is packed into one number, as its first word and the one after its last.
     runs = line_offsets[long_lines] << 32 | line_offsets[long_lines + 1]
     if passage_words is not None:
-        width = passage_words - EXCERPT_CHOICES + 1
+        width = passage_words - REACH
         picked = _excerpt_starts(hashes, words.offsets, width)
         runs = np.union1d(runs, picked << 32 | (picked + width))
     first, after = runs >> 32, runs & 0xFFFFFFFF
 
+    offsets = np.searchsorted(first, words.offsets)
+    text = owners(offsets)
+    units = _described(words, hashes, text, first, after)
+    low, high = _widened(words, text, first, after)
+    lead = np.maximum(words.text_starts[text] + units["start"] - words.starts[low], 0)
+    trail = np.maximum(words.ends[high - 1] - words.text_starts[text] - units["end"], 0)
+    return list_column(offsets, struct_column(**units, lead=lead, trail=trail))
+
+
+def excerpts_around(texts: list[bytes], spans: pa.Array, passage_words: int) -> pa.Array:
+    """The digest and span of every excerpt that lies in one of its text's `spans`, give or take `REACH` words."""
+    words, width = Words(texts, AT_PUNCTUATION), passage_words - REACH
+    span_offsets = offsets_of(np.asarray(spans.value_lengths()))
+    text = owners(span_offsets)
+    edges = (words.text_starts[text] + np.asarray(edge) for edge in spans.flatten().flatten())
+    low, high = _widened(words, text, *(np.searchsorted(words.starts, edge) for edge in edges))
+    counts = np.maximum(high - low - width + 1, 0)
+    first = ranges(low, counts)
+    units = _described(words, words.hashes(), np.repeat(text, counts), first, first + width)
+    return list_column(offsets_of(counts)[span_offsets], struct_column(**units))
+
+
+def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of each line break, and the word that follows it."""
+    breaks = np.flatnonzero(np.frombuffer(words.joined, np.uint8) == ord("\n"))
+    return breaks, np.searchsorted(words.starts, breaks)
+
+
+def _widened(words: Words, text: np.ndarray, first: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.maximum(first - REACH, words.offsets[text]), np.minimum(after + REACH, words.offsets[text + 1])
+
+
+def _described(
+    words: Words, hashes: np.ndarray, text: np.ndarray, first: np.ndarray, after: np.ndarray
+) -> dict[str, np.ndarray]:
+    """A unit takes the punctuation after it along, and one of whole lines takes the last line break too."""
+    breaks, line_offsets = _lines(words)
     top, bottom = (np.searchsorted(line_offsets, word, "right") - 1 for word in (first, after - 1))
     opens_line, closes_line = line_offsets[top] == first, line_offsets[bottom + 1] == after
     start = np.where(opens_line, breaks[top] + 1, words.starts[first])
     end = np.where(closes_line, breaks[bottom + 1] + opens_line, np.append(words.starts, 0)[after])
-
-    offsets = np.searchsorted(first, words.offsets)
-    text = owners(offsets)
-    units = struct_column(
-        digest_high=run_hashes(hashes, first, after, 0),
-        digest_low=run_hashes(hashes, first, after, 1),
-        start=start - words.text_starts[text],
-        end=np.minimum(end, words.text_starts[text + 1] - 1) - words.text_starts[text],
-    )
-    return list_column(offsets, units)
+    return {
+        "digest_high": run_hashes(hashes, first, after, 0),
+        "digest_low": run_hashes(hashes, first, after, 1),
+        "start": (start - words.text_starts[text]).astype(np.int32),
+        "end": (np.minimum(end, words.text_starts[text + 1] - 1) - words.text_starts[text]).astype(np.int32),
+    }
 
 
 def _excerpt_starts(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -59,7 +93,8 @@ def _excerpt_starts(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     is_picked[lowest[text[: len(lowest)] == text[EXCERPT_CHOICES - 1 :]] & 0xFFFFFFFF] = True
 
     # Where one word is repeated over and over all runs tie, and a few of them cover it as well as all.
-    tied = 1 + np.flatnonzero(is_picked[:-1] & (digests[:-1] == digests[1:]))
+    ties = is_picked[:-1] & is_picked[1:] & (digests[:-1] == digests[1:])
+    tied = 1 + np.flatnonzero(ties[:-1] & ties[1:])
     is_picked[tied[(tied - run_offsets[text[tied]]) % EXCERPT_CHOICES > 0]] = False
 
     has_runs = np.diff(offsets) >= width

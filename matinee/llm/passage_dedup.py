@@ -1,19 +1,24 @@
 """Removing paragraphs and passages that have occurred before, by grouping the digests of normalised units."""
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import ROW, per_text, row_key
-from matinee.llm.kernels.passages import EXCERPT_CHOICES, text_units
-from matinee.llm.spans import later_occurrences, spans_by_row, total_length, with_removed_spans, without_bytes
-from matinee.sources.scratch import temporary_tables
+from matinee.llm.documents import ROW, per_text, release_memory, row_key, text_batches, text_bytes, with_facts
+from matinee.llm.kernels.passages import EXCERPT_CHOICES, excerpts_around, text_units
+from matinee.llm.spans import DIGEST, later_occurrences, spans_by_row, total_length, with_removed_spans, without_bytes
+from matinee.operators.joins import lookup
+from matinee.sources.scratch import materialise, temporary_tables
 
 PARAGRAPH_WORDS = 20
 PASSAGE_WORDS = 51
 
-UNITS = "array<struct<digest_high: bigint, digest_low: bigint, start: int, end: int>>"
+UNIT = "digest_high: bigint, digest_low: bigint, start: int, end: int"
+UNITS = f"array<struct<{UNIT}, lead: int, trail: int>>"
+PLACE = [*ROW, "start", "end"]
 
 
 def dedup_passages(
@@ -25,8 +30,8 @@ def dedup_passages(
 
     - Paragraphs, one to a line, of `paragraph_words` or more. Shorter lines are often equal by chance or by custom.
     - Excerpts, for text that was pasted into the middle of a paragraph. They are picked by their own content, such that
-      all copies of a passage of `passage_words` or more have one in common. Up to `EXCERPT_CHOICES - 1` words may
-      remain at either end of such a passage. None leaves excerpts out.
+      all copies of a passage of `passage_words` or more have one in common. Around the ends of what matches, every
+      excerpt is then compared, so that the passage goes whole. None leaves excerpts out.
 
     The occurrence in the document of lowest rank, and there the one furthest up, is the earliest. Adds `removed_spans`,
     in UTF-8 bytes of the original text, and `n_removed_bytes`. A null or empty text stays as it is, and a document that
@@ -36,11 +41,59 @@ def dedup_passages(
         raise ValueError(f"A paragraph needs at least one word, and a passage at least {EXCERPT_CHOICES}.")
     found = per_text(partial(text_units, paragraph_words=paragraph_words, passage_words=passage_words), UNITS)
     units = docs.select(*row_key(), found.alias("units")).select(*ROW, F.inline("units"))
-    # In text that repeats itself a unit can overlap its own first occurrence, which has to stay.
-    start = F.expr("IF(first.row_id = row_id AND first.row_mark = row_mark, greatest(start, first.end), start)")
     with temporary_tables(docs.sparkSession) as keep:
-        removals = keep(spans_by_row(later_occurrences(units).withColumn("start", start).where("start < end")))
+        with temporary_tables(docs.sparkSession) as keep_matches:
+            matches = keep_matches(later_occurrences(units))
+        repeats = _removable(matches).select(*PLACE)
+        if passage_words is not None:
+            nearby = _excerpts_near(docs, materialise(spans_by_row(_loose_ends(matches))), passage_words)
+            repeats = repeats.unionByName(_removable(later_occurrences(nearby)).select(*PLACE))
+        removals = keep(spans_by_row(repeats))
     removed = F.col("removed_spans")
     return with_removed_spans(docs, removals).withColumns(
         {"text": without_bytes(F.col("text"), removed), "n_removed_bytes": total_length(removed)}
     )
+
+
+def _removable(matches: DataFrame) -> DataFrame:
+    """In text that repeats itself a unit can overlap its own first occurrence, which has to stay."""
+    start = F.expr("IF(first.row_id = row_id AND first.row_mark = row_mark, greatest(start, first.end), start)")
+    return matches.withColumn("start", start).where("start < end")
+
+
+def _loose_ends(matches: DataFrame) -> DataFrame:
+    """The `PLACE` of every occurrence of each unit that somewhere repeats within reach of a word that would stay.
+
+    Every occurrence counts, because the one that a repeat follows furthest need not be the first.
+    """
+    reaches = matches.selectExpr(*PLACE, *DIGEST, "first", "start - lead AS low", "end + trail AS high")
+    in_order = Window.partitionBy(*ROW).orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = Window.partitionBy(*ROW, "stretch")
+    loose = (
+        _removable(reaches)
+        .drop("first")
+        .distinct()
+        .withColumn("follows_gap", F.col("start") > covered_to)
+        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+        .withColumns({"gone_from": F.min("start").over(stretch), "gone_to": F.max("end").over(stretch)})
+        .where("low < gone_from OR high > gone_to")
+    )
+    later = lookup(matches, loose.select(*DIGEST).distinct(), DIGEST, "left_semi")
+    return later.select(F.inline(F.array(F.struct(*PLACE), "first")))
+
+
+def _excerpts_near(docs: DataFrame, by_row: DataFrame, passage_words: int) -> DataFrame:
+    """All excerpts within reach of the stored result of `spans_by_row`, as units."""
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_batches(batch["text"]):
+                part, batch = batch[: len(texts)], batch[len(texts) :]
+                yield part.select(ROW).append_column("units", excerpts_around(texts, part["spans"], passage_words))
+        release_memory()
+
+    marked = with_facts(docs.select("doc_id", "text"), by_row.toDF(*ROW, "spans"), "inner")
+    texts = marked.select(*row_key(), text_bytes().alias("text"), "spans")
+    found = texts.mapInArrow(excerpts, f"row_id bigint, row_mark bigint, units array<struct<{UNIT}>>")
+    return found.select(*ROW, F.inline("units"))

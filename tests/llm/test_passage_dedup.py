@@ -1,5 +1,5 @@
 from matinee.llm import queries
-from matinee.llm.passage_dedup import EXCERPT_CHOICES, PARAGRAPH_WORDS, PASSAGE_WORDS, dedup_passages
+from matinee.llm.passage_dedup import PARAGRAPH_WORDS, PASSAGE_WORDS, dedup_passages
 from tests.llm.support import (
     assert_other_columns_kept,
     by_id,
@@ -48,10 +48,24 @@ def test_passages_pasted_into_paragraphs_go_and_their_surroundings_stay(spark):
     passages = [prose(PASSAGE_WORDS, seed) for seed in range(10)]
     parts = [(prose(number, 100 + number), passages[number % 10], prose(40, 200 + number)) for number in range(1, 61)]
     rows = by_id(dedup_passages(documents(spark, map(" ".join, parts))))
-    for doc_id, (before, _, after) in enumerate(parts):
-        assert rows[doc_id].text.startswith(before) and rows[doc_id].text.endswith(after)
-        n_left = len(rows[doc_id].text[len(before) : -len(after)].split())
-        assert n_left == PASSAGE_WORDS if doc_id < 10 else n_left < EXCERPT_CHOICES
+    wanted = [*map(" ".join, parts[:10]), *(f"{before} {after}" for before, _, after in parts[10:])]
+    # Texts 31 and 51 happen to have the same word before the same passage, so that word is part of the repeat.
+    own_words, shared_word = parts[51][0].rsplit(" ", 1)
+    assert parts[31][0].split()[-1] == shared_word and parts[31][1] == parts[51][1]
+    wanted[51] = f"{own_words} {parts[51][2]}"
+    assert [rows[doc_id].text for doc_id in range(len(parts))] == wanted
+
+
+def test_a_pasted_passage_goes_to_its_last_word(spark):
+    source, texts, wanted = prose(400, 7).split(), [], []
+    # A short quote comes before its source and a copy of that, so later quotes outgrow the first occurrence.
+    earlier = [" ".join(source[100:151]), " ".join(source), " ".join(source)]
+    for number in range(1, 41):
+        before, after = prose(number, 300 + number), prose(41 - number, 400 + number)
+        texts.append(" ".join([before, *source[70 + number :][: PASSAGE_WORDS + number % 17], after]))
+        wanted.append(f"{before} {after}")
+    rows = dedup_passages(documents(spark, earlier + texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [earlier[0], " ".join(source[:100] + source[151:]), "", *wanted]
 
 
 def test_worked_example_and_odd_rows(spark):
