@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from matinee.llm.language_model import STEPS, TABLE_BITS, score_texts, train_language_model
+from matinee.llm.language_model import MAX_WEIGHT_BYTES, STEPS, score_texts, train_language_model
 from matinee.llm.piece_codec import decode, encode
 from matinee.llm.piece_model import load_piece_model
 from matinee.llm.quality import MAX_EXAMPLES, THRESHOLD, drop_low_quality, train_quality_model
@@ -16,9 +16,16 @@ def filter_by_quality(
     return drop_low_quality(docs, train_quality_model(docs, labels, max_examples), threshold)
 
 
-def score_against(docs: DataFrame, training: DataFrame, steps: int = STEPS, table_bits: int = TABLE_BITS) -> DataFrame:
+def score_against(
+    docs: DataFrame,
+    training: DataFrame,
+    steps: int = STEPS,
+    table_bits: int | None = None,
+    max_weight_bytes: int = MAX_WEIGHT_BYTES,
+) -> DataFrame:
     """Each document's probability and perplexity under a language model of the `training` documents."""
-    return score_texts(docs, train_language_model(training, steps, table_bits=table_bits))
+    model = train_language_model(training, steps, table_bits=table_bits, max_weight_bytes=max_weight_bytes)
+    return score_texts(docs, model)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:

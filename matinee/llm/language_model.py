@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.columns import exprs
 from matinee.kernels.arrays import offsets_of
-from matinee.llm.documents import BATCH_BYTES, per_text, text_batches, text_bytes
+from matinee.llm.documents import BATCH_BYTES, per_text, release_memory, text_batches, text_bytes
 from matinee.llm.kernels.maxent import (
     N_OUTPUTS,
     N_OWN_OUTPUTS,
@@ -40,7 +40,9 @@ from matinee.sources.releases import Release, publish, require_release
 from matinee.sources.scratch import materialise, temporary_tables
 
 SMOOTHING = 0.1
-TABLE_BITS = 14
+MIN_TABLE_BITS = 14
+# The weights are broadcast, and each task tallies twice as much again.
+MAX_WEIGHT_BYTES = 64 << 20
 STEPS = 5
 LEARNING_RATE = 0.45
 # A weight moves as if it had been used this much more often, without surprise.
@@ -60,7 +62,7 @@ PARTIAL_SCORES = """struct<n_tokens: bigint, n_known: bigint, log_counts: double
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` is the stored table (token, count), in which the end token is empty. The rest has a fixed size."""
+    """`vocabulary` is the stored table (token, count), in which the end token is empty. The rest is bounded in size."""
 
     vocabulary: DataFrame
     n_texts: int
@@ -92,12 +94,17 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, steps: int = STEPS, epochs: int = 1, table_bits: int = TABLE_BITS
+    docs: DataFrame,
+    steps: int = STEPS,
+    epochs: int = 1,
+    table_bits: int | None = None,
+    max_weight_bytes: int = MAX_WEIGHT_BYTES,
 ) -> LanguageModel:
     """Count all tokens, then take `steps` gradient steps per epoch, which between them learn from every document.
 
     In a step, each task measures the gradient on its documents under the broadcast weights, and Spark adds the results
-    up. Each feature template has `2 ** table_bits` rows of weights. Without documents the model knows no token.
+    up. Each feature template has `2 ** table_bits` rows of weights; by default as many as `table_bits_for` gives the
+    training tokens within `max_weight_bytes`. Without documents the model knows no token.
     """
     texts = docs.select(text_bytes().alias("text"), F.xxhash64("doc_id").alias("seed"))
     with temporary_tables(docs.sparkSession) as keep:
@@ -108,6 +115,8 @@ def train_language_model(
         by_output = sum_over_batches(vocabulary, partial(_add_by_output, boundaries), (3, N_OUTPUTS), dtype=np.int64)
         _, uses, kinds = by_output
         masses = uses + SMOOTHING * (kinds + 1)
+        if table_bits is None:
+            table_bits = table_bits_for(int(uses.sum()), max_weight_bytes)
         weights = np.zeros((len(TEMPLATES), 2**table_bits, WIDTH), np.float32)
         model = LanguageModel(vocabulary, *by_output.sum(axis=1).tolist(), boundaries, masses, weights)
 
@@ -116,14 +125,19 @@ def train_language_model(
         for epoch in range(epochs):
             shuffled = texts.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
             for step in range(steps):
-                actual, drawn = _tallies(shuffled.where(f"pmod(seed, {steps}) = {step}"), model, n_tasks)
-                # Recent uses stand for the curvature, so rare and frequent features move at a like pace.
-                evidence = (evidence + actual + drawn) / 2
-                weights += LEARNING_RATE * (actual - drawn) / (evidence + PRIOR_USES)
-                np.clip(weights, -MAX_WEIGHT, MAX_WEIGHT, out=weights)
+                _move(weights, evidence, _tallies(shuffled.where(f"pmod(seed, {steps}) = {step}"), model, n_tasks))
+                release_memory()
     return model
 
 
+def table_bits_for(n_tokens: int, max_weight_bytes: int = MAX_WEIGHT_BYTES) -> int:
+    """Enough for each table to have a weight per training token, as far as all tables fit in `max_weight_bytes`."""
+    fitting_rows = max_weight_bytes // (len(TEMPLATES) * WIDTH * np.float32().nbytes)
+    if fitting_rows <= WIDTH:
+        raise ValueError(f"{max_weight_bytes} bytes do not hold the weights of one feature per template.")
+    return min(max((max(n_tokens - 1, 0) // WIDTH).bit_length(), MIN_TABLE_BITS), fitting_rows.bit_length() - 1)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_VOCABULARY_BYTES) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score, perplexity) for every row of `docs`.
 
@@ -205,6 +219,15 @@ def _tallies(texts: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray
         shared.destroy()
 
 
+def _move(weights: np.ndarray, evidence: np.ndarray, tallies: np.ndarray) -> None:
+    """Take a gradient step in place, a table at a time so that the intermediate arrays stay small."""
+    for table, uses, actual, drawn in zip(weights, evidence, *tallies):
+        # Recent uses stand for the curvature, so rare and frequent features move at a like pace.
+        uses[:] = (uses + actual + drawn) / 2
+        table += LEARNING_RATE * (actual - drawn) / (uses + PRIOR_USES)
+        np.clip(table, -MAX_WEIGHT, MAX_WEIGHT, out=table)
+
+
 def _least_broadcast_count(vocabulary: DataFrame, limit: int) -> int:
     """The lowest power of two such that the tokens with at least that count fit in `limit` bytes."""
     by_bits = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.sum(F.length("token") + ENTRY_BYTES))

@@ -42,6 +42,14 @@ def test_query_counts_exactly_and_beats_the_counts_on_held_out_text(spark, sampl
     assert gain / sum(rows[doc_id].n_tokens for doc_id in held_out) > 0.15
 
 
+def test_tables_grow_with_the_corpus_up_to_the_memory_bound(spark):
+    def n_rows(n_texts: int, **options) -> int:
+        docs = spark.range(n_texts).selectExpr("id AS doc_id", "repeat('red pear ', 500) AS text")
+        return train_language_model(docs, steps=0, **options).weights.shape[1]
+
+    assert [n_rows(600), n_rows(1200), n_rows(1200, max_weight_bytes=30 << 20)] == [2**15, 2**16, 2**15]
+
+
 def test_skip_features_see_past_the_word_between(spark, model):
     rows = by_id(score_texts(documents(spark, ["red plum falls", "red plum hangs"]), model))
     assert rows[0].base_score == pytest.approx(rows[1].base_score) and rows[0].score > rows[1].score + 0.3
