@@ -18,6 +18,8 @@ from matinee.llm.piece_model import load_piece_model
 from matinee.llm.quality import THRESHOLD, score_quality, train_quality_model
 from matinee.llm.sharding import copies_together, shard_by_bytes
 from matinee.llm.token_counts import count_tokens
+from matinee.llm.toxicity import THRESHOLD as TOXICITY_THRESHOLD
+from matinee.llm.toxicity import score_toxicity, train_toxicity_model
 from matinee.operators.tasks import spread
 
 
@@ -120,5 +122,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_texts(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that is trained on four fifths of the labels."""
+    docs, held_out = _texts(spark, data_dir), fold(5) == 0
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
