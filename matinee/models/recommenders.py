@@ -143,7 +143,7 @@ class Recommender:
     def prepared(self) -> "Recommender":
         """A recommender for many small batches, each of which then reads only its own users' buckets of the ratings."""
         spark, ratings = self.ratings.sparkSession, self.ratings.select(*PAIR, "rating")
-        by_user = Buckets.sized_for(ratings, "user_id").write(ratings, scratch_folder(spark, "ratings"))
+        by_user = Buckets.sized_for(ratings, "user_id").store(ratings, scratch_folder(spark, "ratings"))
         ready = replace(self, ratings_by_user=by_user)
         concurrently(spark, lambda: ready.popular, lambda: ready.titles, lambda: ready.movie_index)
         return ready

@@ -72,12 +72,12 @@ def with_genome_text(catalogue: DataFrame, genome_scores: DataFrame | None, geno
     return catalogue.join(texts, "movie_id", "left").fillna({"genome_tags_clean": ""})
 
 
-def with_document(described: DataFrame, tags: DataFrame | None) -> DataFrame:
-    """Add `tags_clean`, `n_tags` and `document` to the rows of `with_genome_text`, given their `distinct_tags`."""
-    if tags is None:
+def with_document(described: DataFrame, texts: DataFrame | None) -> DataFrame:
+    """Add `tags_clean`, `n_tags` and `document` to the rows of `with_genome_text`, given their `tag_texts`."""
+    if texts is None:
         tagged = described.selectExpr("*", "'' AS tags_clean", "0L AS n_tags")
     else:
-        tagged = described.join(tag_texts(tags), "movie_id", "left").fillna({"tags_clean": "", "n_tags": 0})
+        tagged = described.join(texts, "movie_id", "left").fillna({"tags_clean": "", "n_tags": 0})
     return tagged.withColumn("document", F.trim(F.concat_ws(" ", *DOCUMENT_PIECES)))
 
 
@@ -89,4 +89,4 @@ def movie_documents(
 ) -> DataFrame:
     """The clean catalogue with all its text columns and each movie's `document`. Tags and genome are optional."""
     described = with_genome_text(clean_catalogue(movies), genome_scores, genome_tags)
-    return with_document(described, None if user_tags is None else distinct_tags(user_tags))
+    return with_document(described, None if user_tags is None else tag_texts(distinct_tags(user_tags)))

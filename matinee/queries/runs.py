@@ -13,7 +13,6 @@ from matinee.session import concurrently
 from matinee.sources.releases import Release
 from matinee.sources.scratch import scratch_folder
 from matinee.sources.tables import Tables
-from matinee.streaming.live_tables import LiveTables
 
 TRAINERS = {
     CONTENT: train_content_model,
@@ -49,8 +48,8 @@ def saved_factor_model(tables: Tables) -> FactorModel:
     return load_factors(tables, saved_models(tables, FACTORS))
 
 
-def drain(job: Callable[..., StreamingQuery], tables: Tables, *arguments: str) -> LiveTables:
-    """Run a streaming job over everything that has arrived, and return what it has stored."""
+def drain(job: Callable[..., StreamingQuery], tables: Tables, *arguments: str) -> str:
+    """Run a streaming job over everything that has arrived, and return the folder of its tables."""
     folder = scratch_folder(tables.spark, job.__name__)
     job(tables, *arguments, folder).awaitTermination()
-    return LiveTables(tables.spark, folder)
+    return folder

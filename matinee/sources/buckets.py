@@ -3,12 +3,12 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BUCKET = "key_bucket"
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 1 << 14
 
 
@@ -25,13 +25,18 @@ class Buckets(NamedTuple):
     def number(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.n)).alias(BUCKET)
 
-    def touched_by(self, keys: DataFrame) -> Column:
-        """A filter that spares Spark the folders in which none of the keys can lie."""
-        return F.col(BUCKET).isin(keys.select(F.collect_set(self.number())).first()[0])
+    def numbers_of(self, keys: DataFrame) -> set[int]:
+        """The buckets in which these keys lie."""
+        return set(keys.select(F.collect_set(self.number())).first()[0])
 
-    def write(self, rows: DataFrame, path: str) -> "BucketedTable":
+    def write(self, rows: DataFrame, path: str) -> None:
         rows.withColumn(BUCKET, self.number()).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
-        return BucketedTable(read_buckets(rows.sparkSession, rows.schema, path), self)
+
+    def store(self, rows: DataFrame, path: str) -> "BucketedTable":
+        """Write the rows and return them as stored."""
+        self.write(rows, path)
+        schema = StructType(list(rows.schema)).add(BUCKET, "integer")
+        return BucketedTable(rows.sparkSession.read.schema(schema).parquet(path), self)
 
 
 class BucketedTable(NamedTuple):
@@ -40,9 +45,4 @@ class BucketedTable(NamedTuple):
 
     def around(self, keys: DataFrame) -> DataFrame:
         """All rows with one of the keys, and whichever others share a bucket with them."""
-        return self.rows.where(self.buckets.touched_by(keys)).drop(BUCKET)
-
-
-def read_buckets(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """What `Buckets.write` has written, with its `BUCKET` column."""
-    return spark.read.schema(StructType(list(schema)).add(BUCKET, "integer")).parquet(path)
+        return self.rows.where(F.col(BUCKET).isin(self.buckets.numbers_of(keys))).drop(BUCKET)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -27,6 +27,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern matches."""
+        system, location = self._resolve(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
     def size(self, uri: str) -> int:
         """The bytes in a file as `DataFrame.inputFiles` names it."""
         system, location = self._resolve(unquote(uri))
@@ -48,14 +53,26 @@ class Files:
 
     def create_json(self, path: str, content: dict) -> None:
         """Create a new file. It is written under another name first, so a reader finds all of it or nothing."""
-        system, location = self._resolve(path)
-        unfinished = self._path_class(f"{path}.{uuid.uuid4().hex}")
-        stream = system.create(unfinished, False)
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        system, location = self._resolve(unfinished)
+        stream = system.create(location, False)
         try:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(unfinished, location):
+        self.finish(unfinished, path)
+
+    def create_folder_once(self, path: str, fill: Callable[[str], object]) -> None:
+        """Unless the folder exists, let `fill` write it under a name that Spark's readers skip, and then rename it."""
+        if not self.exists(path):
+            unfinished = f"{path.rpartition('/')[0]}/.unfinished-{uuid.uuid4().hex}"
+            fill(unfinished)
+            self.finish(unfinished, path)
+
+    def finish(self, unfinished: str, path: str) -> None:
+        """Give a file or folder that has just been written its name, which must be free."""
+        system, location = self._resolve(path)
+        if system.exists(location) or not system.rename(self._path_class(unfinished), location):
             raise FileExistsError(path)
 
     @contextmanager

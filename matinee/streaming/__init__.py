@@ -1,5 +1,5 @@
-"""Structured Streaming jobs. Each starts a query that keeps `LiveTables` in a folder up to date.
+"""Structured Streaming jobs. Each starts a query that keeps its tables in a folder up to date, exactly once.
 
-Nothing is ever too late for these jobs, so they set no watermark and their deduplication state keeps one key per
-event. `matinee.session.RECOMMENDED_SETTINGS` holds that state in RocksDB.
+What a job has to remember per key lives in Spark's state store. Nothing is ever too late for these jobs, so they set no
+watermark and that state does not expire; `matinee.session.RECOMMENDED_SETTINGS` holds it in RocksDB.
 """

@@ -1,27 +1,33 @@
 """Keeping the movie documents current as users tag movies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.operators.documents import clean_catalogue, distinct_tags, with_document, with_genome_text
+from matinee.operators.documents import clean_catalogue, distinct_tags, tag_texts, with_document, with_genome_text
 from matinee.sources.buckets import Buckets
 from matinee.sources.tables import Tables
-from matinee.streaming.live_tables import LiveTables, maintain
+from matinee.streaming.sinks import BEFORE_FIRST_BATCH, Upserts, fixed_at_first_start, for_each_batch, start
+
+# A document is stored with its pieces, so that new tags need no other table.
+DOCUMENTS = """movie_id bigint, genres_clean string, title_tokens string, year_token string, genome_tags_clean string,
+    n_tags bigint, document string"""
 
 
 def track_documents(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `documents` current. Only a tag that is new for its movie reaches a batch, and only that movie is redone."""
+    """Keep `documents` current. Each movie's tags are the query's state, and only a movie with a new tag is redone."""
+    spark, movies = tables.spark, tables["movies"]
+    n_buckets = fixed_at_first_start(spark, f"{folder}/n_buckets.json", lambda: Buckets.sized_for(movies).n)
+    stored, buckets = Upserts(spark, f"{folder}/documents", DOCUMENTS), Buckets(["movie_id"], n_buckets)
+    catalogue = with_genome_text(clean_catalogue(movies), tables.get("genome_scores"), tables.get("genome_tags"))
+    stored.upsert(with_document(catalogue, None), ["movie_id"], buckets, BEFORE_FIRST_BATCH)
 
-    def store(described: DataFrame, tags: DataFrame | None, live: LiveTables) -> None:
-        live.upsert("documents", with_document(described, tags).select("movie_id", "n_tags", "document"), ["movie_id"])
+    def update(texts: DataFrame, batch_id: int) -> None:
+        pieces = stored.read(buckets.numbers_of(texts)).drop("n_tags").join(texts, "movie_id", "left_semi")
+        stored.upsert(with_document(pieces, texts), ["movie_id"], buckets, batch_id)
 
-    def initialise(live: LiveTables) -> None:
-        genome = tables.get("genome_scores"), tables.get("genome_tags")
-        catalogue = with_genome_text(clean_catalogue(tables["movies"]), *genome)
-        store(live.replace("catalogue", catalogue, Buckets.sized_for(tables["movies"], "movie_id")), None, live)
+    tagged = tag_texts(distinct_tags(tables.stream("user_tags")))
+    return start(for_each_batch(tagged, update, "update"), folder, interval)
 
-    def update(new_tags: DataFrame, live: LiveTables) -> None:
-        live.append("tags", new_tags, live.buckets("catalogue"))
-        store(live.read("catalogue", keys=new_tags), live.read("tags", keys=new_tags), live)
 
-    return maintain(distinct_tags(tables.stream("user_tags")), folder, update, initialise, interval)
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return Upserts(spark, f"{folder}/documents", DOCUMENTS).read().select("movie_id", "n_tags", "document")

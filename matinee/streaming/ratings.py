@@ -1,36 +1,45 @@
 """Jobs on the live rating feed, which delivers every event at least once and in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions.columns import exprs
 from matinee.functions.time import month_label, month_start, utc_date
 from matinee.operators.interactions import PAIR
-from matinee.operators.joins import stack
-from matinee.operators.merges import EVENT_OK, check_events, newest_per_pair, valid_events
+from matinee.operators.merges import EVENT_OK, check_events, valid_events
 from matinee.operators.popularity import weighted_scores
-from matinee.operators.profiling import movie_totals
 from matinee.operators.routing import route
-from matinee.session import concurrently
 from matinee.sources.buckets import Buckets
-from matinee.sources.scratch import materialise
-from matinee.sources.tables import Tables
-from matinee.streaming.live_tables import LiveTables, maintain
-
-RATING_VERSION = (*PAIR, "rating", "ts", "event_id")
+from matinee.sources.tables import SCHEMAS, Tables
+from matinee.streaming.current_ratings import CHANGES, vote_changes
+from matinee.streaming.sinks import (
+    Upserts,
+    batch_folder,
+    first_batch_of,
+    fixed_at_first_start,
+    for_each_batch,
+    read_latest,
+    start,
+    write_batch,
+)
+
+FEED_LOG = f"{SCHEMAS['rating_feed']}, status string, rated_on date, destination string"
+ROUTE_CHANGES = "user_id bigint, n_before bigint, n_after bigint, route_before string, route_after string"
 
 
 def ingest_ratings(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Store each event once: in `events` if it is valid, otherwise in `quarantine` with its status."""
-    events = tables.stream("rating_feed").dropDuplicates(["event_id"])
-    checked = check_events(events).withColumn("rated_on", utc_date("ts"))
+    """Store each event once: under `events` if it is valid, otherwise under `quarantine` with its status."""
+    events = check_events(tables.stream("rating_feed").dropDuplicates(["event_id"]))
+    destination = F.expr(f"IF(status = '{EVENT_OK}', 'events', 'quarantine')")
+    routed = events.withColumns({"rated_on": utc_date("ts"), "destination": destination})
+    writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", f"{folder}/feed_log")
+    return start(writer, folder, interval)
 
-    def update(batch: DataFrame, live: LiveTables) -> None:
-        live.append("events", batch.where(f"status = '{EVENT_OK}'"))
-        live.append("quarantine", batch.where(f"status != '{EVENT_OK}'"))
 
-    return maintain(checked, folder, update, interval=interval)
+def read_feed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What `ingest_ratings` has stored. A filter on `destination` reads the events or the quarantine alone."""
+    return spark.read.schema(FEED_LOG).parquet(f"{folder}/feed_log")
 
 
 def track_monthly_activity(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -44,77 +53,66 @@ def track_monthly_activity(tables: Tables, folder: str, interval: str | None = N
         .select(month_label("month").alias("year_month"), "n_events", "mean_rating", "n_late")
     )
 
-    def update(changed: DataFrame, live: LiveTables) -> None:
-        live.upsert("months", changed, ["year_month"])
+    def update(all_months: DataFrame, batch_id: int) -> None:
+        write_batch(tables.spark, f"{folder}/months", batch_id, all_months.coalesce(1).write.parquet)
+
+    return start(for_each_batch(months, update, "complete"), folder, interval)
 
-    return maintain(months, folder, update, interval=interval, output_mode="update")
+
+def read_months(spark: SparkSession, folder: str) -> DataFrame:
+    return read_latest(spark, f"{folder}/months")
 
 
 def track_popularity(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the current `ratings`, and the popularity `scores`, up to date as ratings are added and changed.
+    """Keep the popularity `scores` current as ratings are added and changed.
 
-    The ratings are put in buckets once, at the first start. A batch reads only the buckets of its own pairs, and
-    adjusts the per-movie `totals` by the difference that it makes. All scores move with the overall mean, so they are
-    written anew from the totals.
+    The current ratings are the query's state, and each batch adds the difference that it makes to the per-movie
+    `totals`. All scores move with the overall mean, so they are written anew from those.
     """
-    feed, ratings, movies = tables.stream("rating_feed"), tables["ratings"], tables["movies"]
-
-    def publish_scores(live: LiveTables) -> None:
-        live.replace("scores", weighted_scores(live.read("totals"), movies).drop("title", "genres"))
-
-    def initialise(live: LiveTables) -> None:
-        exported = ratings.selectExpr(*PAIR, "rating", "ts", "bigint(NULL) AS event_id")
-        concurrently(
-            live.spark,
-            lambda: live.replace("ratings", exported, Buckets.sized_for(ratings, *PAIR)),
-            lambda: live.replace("totals", movie_totals(ratings)),
-        )
-        publish_scores(live)
-
-    def update(batch: DataFrame, live: LiveTables) -> None:
-        before = materialise(live.read("ratings", keys=batch))
-        after = materialise(newest_per_pair(stack([before, batch])))
-        withdrawn = before.selectExpr("movie_id", "-1L AS vote_count", "-rating AS rating_sum")
-        cast = after.selectExpr("movie_id", "1L AS vote_count", "rating AS rating_sum")
-        totals = (
-            stack([live.read("totals").join(cast, "movie_id", "left_semi"), withdrawn, cast])
-            .groupBy("movie_id")
-            .agg(*exprs("sum(vote_count) AS vote_count", "sum(rating_sum) AS rating_sum"))
-        )
-        concurrently(
-            live.spark,
-            lambda: live.upsert("ratings", after.where("event_id IS NOT NULL"), PAIR),
-            lambda: live.upsert("totals", totals, ["movie_id"]),
-        )
-        publish_scores(live)
-
-    return maintain(valid_events(feed).select(*RATING_VERSION), folder, update, initialise, interval)
+    spark, changes = tables.spark, vote_changes(tables["ratings"], tables.stream("rating_feed"), folder)
+
+    def totals_after(batch_id: int) -> DataFrame:
+        return spark.read.schema(CHANGES).parquet(batch_folder(f"{folder}/totals", batch_id))
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        votes = changed.union(totals_after(batch_id - 1)) if batch_id else changed
+        totals = votes.groupBy("movie_id").agg(*exprs("sum(vote_count) AS vote_count", "sum(rating_sum) AS rating_sum"))
+        write_batch(spark, f"{folder}/totals", batch_id, totals.write.parquet)
+        scores = weighted_scores(totals_after(batch_id), tables["movies"]).drop("title", "genres")
+        write_batch(spark, f"{folder}/scores", batch_id, scores.write.parquet)
+
+    return start(for_each_batch(changes, update, "append"), folder, interval)
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return read_latest(spark, f"{folder}/scores")
 
 
 def track_route_changes(tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep `route_changes` current: the users whose new ratings have moved them on from their route in `ratings`.
 
-    A batch reads only its own buckets of the rated `pairs` and of the users' `counts`.
+    The rated pairs and each user's two counts are the query's state, so only users with a new pair reach a batch.
     """
-    feed, ratings = tables.stream("rating_feed"), tables["ratings"]
-
-    def initialise(live: LiveTables) -> None:
-        counts = ratings.groupBy("user_id").agg(*exprs("count(*) AS n_before", "count(*) AS n_after"))
-        by_pair = Buckets.sized_for(ratings, *PAIR)
-        live.replace("pairs", ratings.select(*PAIR), by_pair)
-        live.replace("counts", counts, by_pair._replace(key=["user_id"]))
-
-    def update(batch: DataFrame, live: LiveTables) -> None:
-        new_pairs = materialise(batch.distinct().join(live.read("pairs", keys=batch), PAIR, "left_anti"))
-        added = new_pairs.groupBy("user_id").agg(F.count("*").alias("n_added"))
-        counts = materialise(
-            added.join(live.read("counts", keys=new_pairs), "user_id", "left").selectExpr(
-                "user_id", "coalesce(n_before, 0) AS n_before", "coalesce(n_after, 0) + n_added AS n_after"
-            )
-        )
-        routes = counts.withColumns({"route_before": route("n_before"), "route_after": route("n_after")})
-        live.append("pairs", new_pairs)
-        live.upsert("counts", counts, ["user_id"])
-        live.upsert("route_changes", routes.where("route_before != route_after"), ["user_id"])
-
-    return maintain(valid_events(feed).select(*PAIR), folder, update, initialise, interval)
+    spark, pairs = tables.spark, tables["ratings"].select(*PAIR)
+    exported = first_batch_of(pairs, f"{folder}/export")
+    rated = exported.union(valid_events(tables.stream("rating_feed")).select(*PAIR)).dropDuplicates()
+    changes = (
+        exported.selectExpr("user_id", "true AS is_before")
+        .union(rated.selectExpr("user_id", "false"))
+        .groupBy("user_id")
+        .agg(*exprs("count_if(is_before) AS n_before", "count_if(NOT is_before) AS n_after"))
+        .withColumns({"route_before": route("n_before"), "route_after": route("n_after")})
+        .where("route_before != route_after")
+    )
+    raters = pairs.select("user_id").distinct()
+    n_buckets = fixed_at_first_start(spark, f"{folder}/n_buckets.json", lambda: Buckets.sized_for(raters).n)
+    stored = Upserts(spark, f"{folder}/route_changes", ROUTE_CHANGES)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        stored.upsert(changed, ["user_id"], Buckets(["user_id"], n_buckets), batch_id)
+
+    return start(for_each_batch(changes, update, "update"), folder, interval)
+
+
+def read_route_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return Upserts(spark, f"{folder}/route_changes", ROUTE_CHANGES).read()
