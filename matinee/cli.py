@@ -15,7 +15,7 @@ from matinee.models.engagement import EngagementSettings
 from matinee.models.factors import EVALUATION, RANK, SERVING
 from matinee.models.observed import ObservedSettings
 from matinee.models.recommenders import ListSettings
-from matinee.models.segments import N_SEGMENTS
+from matinee.models.segments import ELBOW_RANGE, N_SEGMENTS
 from matinee.operators.explanations import PROMPT_TEMPLATE
 from matinee.operators.hybrid import CONTENT_WEIGHT
 from matinee.operators.popularity import PRIOR_QUANTILE
@@ -41,6 +41,7 @@ OPTIONS = {
     "n_movies": {"type": int, "default": training.PIVOT_MOVIES},
     "prior_quantile": {"type": float, "default": PRIOR_QUANTILE},
     "n_segments": {"type": int, "default": N_SEGMENTS},
+    "segment_counts": {"type": int, "nargs": "+", "default": ELBOW_RANGE, "metavar": "K"},
     "rank": {"type": int, "default": RANK},
     "seed": {"type": int, "default": DEFAULT_SEED},
     "template": {"type": Path, "help": "text file with a prompt template"},
@@ -83,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train-observed", training.train_observed_model, settings=ObservedSettings())
     add("train-engagement", training.train_engagement_model, "n", settings=EngagementSettings())
     add("train-segments", training.train_segment_model, "n_segments", "seed")
+    add("trace-elbow", training.trace_elbow, "segment_counts", "seed")
     add("recommend", serving.recommend_for_audience, "models", "n", "alpha", settings=ListSettings())
     add("recommend-hybrid", serving.recommend_hybrid, "models", "n", "alpha", settings=ListSettings())
     add("recommend-collaborative", serving.recommend_collaborative, "models", "n", "approximate")

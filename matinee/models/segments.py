@@ -1,5 +1,6 @@
 """The segment model: k-means centres in the space of standardised genre tastes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,14 @@ from matinee.sources.releases import Release, latest_release
 
 N_SEGMENTS = 5
 NO_SEGMENT = -1
+ELBOW_RANGE = range(2, 11)
+
+
+def elbow_curve(tastes: Tastes, segment_counts: Sequence[int] = ELBOW_RANGE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """(n_segments, n_users, inertia): the spread that is left within the segments, for each number of them."""
+    n_users, fits = tastes.points.count(), fit_kmeans(tastes.points, tastes.n_genres, segment_counts, seed=seed)
+    curve = [(k, n_users, fit.inertia) for k, fit in fits.items()]
+    return small_frame(tastes.points.sparkSession, "n_segments int, n_users bigint, inertia double", curve)
 
 
 @dataclass(frozen=True)

@@ -1,30 +1,38 @@
-"""K-means on sparse (user_id, axes, values) points: the best of several independent MLlib fits, run side by side."""
+"""K-means on sparse (user_id, axes, values) points: the best of several starts for each k, all in the same Spark passes.
 
-import math
+A few passes draw candidate centres from all points, as in k-means|| (Bahmani et al., 2012). Every start makes its own
+choice among them. From then on, one pass takes a step of Lloyd's method for all starts that have not converged yet, so
+ninety fits read the points about as often as the slowest one alone.
+"""
+
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.kernels.arrays import unnest
+from matinee.kernels.arrays import offsets_of, unnest
+from matinee.kernels.centres import least_distances, on_grid, recluster, squared_distances, tally
 from matinee.kernels.sparse import SparseRows
-from matinee.session import concurrently
-from matinee.sources.scratch import checkpoint
+from matinee.operators.tasks import sum_over_batches
+
+log = logging.getLogger(__name__)
 
 STARTS = 10
-# A start has converged when no centre moves further than this many deviations.
+# A start has converged when no centre lies further than this many deviations from the mean of its points.
 TOLERANCE = 0.003
 SEEDING_ROUNDS = 4
-NO_STEP_LIMIT = 2**31 - 1
-POINTS_PER_TASK = 100_000
+DRAWS_PER_ROUND = 256
+# With very many axes a round draws fewer points, but never fewer than twice the largest k.
+DRAWN_CELLS_PER_ROUND = 1 << 20
+# A centre that keeps its direction goes this many times as far as to its mean. Below 2, the inertia still falls.
+OVER_RELAXATION = 1.9
+# The most coordinates of centres that one pass sends to its tasks. Starts that do not fit wait for a later pass.
+MAX_CENTRE_CELLS = 1 << 22
 
 
 class Clustering(NamedTuple):
@@ -42,26 +50,31 @@ def fit_kmeans(
     tolerance: float = TOLERANCE,
     seed: int = DEFAULT_SEED,
 ) -> dict[int, Clustering]:
-    """The best clustering for each k, with fewer centres if there are fewer distinct points.
+    """The best clustering of stored points for each k, with fewer centres if there are fewer distinct points.
 
-    Every start is seeded from all points by k-means||, and carried on over all points until it has converged.
+    Every start is seeded from all points and carried on over all points until it has converged.
     """
-    n_points = points.count()
-    if not n_points:
-        return dict.fromkeys(ks, Clustering(np.zeros((0, n_axes)), 0.0))
-    features = _as_vectors(points, n_axes, math.ceil(n_points / POINTS_PER_TASK))
-
-    def fit(k: int, start: int) -> Clustering:
-        means = KMeans(k=k, initSteps=SEEDING_ROUNDS, tol=tolerance, maxIter=NO_STEP_LIMIT, seed=seed * starts + start)
-        model = means.fit(features)
-        return Clustering(np.array(model.clusterCenters()), model.summary.trainingCost)
-
-    def fit_every_k(start: int) -> list[Clustering]:
-        return [fit(k, start) for k in ks]
-
-    by_start = concurrently(points.sparkSession, *(partial(fit_every_k, start) for start in range(starts)))
-    # Starts that differ only by summation error tie, and the first of them wins.
-    return {k: min(fits, key=lambda fitted: np.float32(fitted.inertia)) for k, fits in zip(ks, zip(*by_start))}
+    if min(ks, default=0) < 1:
+        raise ValueError(f"There must be at least one k, and each must be at least 1; got {list(ks)}.")
+    n_tasks = points.rdd.getNumPartitions()
+    candidates = _draw_candidates(points, n_axes, max(ks), seed)
+    if not len(candidates):
+        return dict.fromkeys(ks, Clustering(candidates, 0.0))
+
+    pools = _tallies(points, [candidates], n_tasks)[0]
+    pools = pools[pools[:, -2] > 0]
+    means, sizes = pools[:, :-2] / pools[:, -2:-1], pools[:, -2]
+    runs = {k: [_Run(recluster(means, sizes, k, _random(seed, k, start))) for start in range(starts)] for k in ks}
+
+    n_passes = 0
+    while waiting := [run for k in runs for run in runs[k] if run.result is None]:
+        cells_before = offsets_of([run.centres.size for run in waiting])[:-1]
+        due = waiting[: np.count_nonzero(cells_before < MAX_CENTRE_CELLS)]
+        for run, totals in zip(due, _tallies(points, [run.centres for run in due], n_tasks)):
+            run.advance(totals, candidates, tolerance)
+        n_passes += 1
+    log.info("%d starts converged in %d passes over the points.", starts * len(runs), n_passes)
+    return {k: min((run.result for run in runs[k]), key=lambda fitted: fitted.inertia) for k in runs}
 
 
 def assign_to_centres(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -87,15 +100,73 @@ def per_point(points: DataFrame, compute: Callable[[SparseRows], Iterable[np.nda
     return points.mapInArrow(apply, columns)
 
 
-def point_rows(batch: pa.RecordBatch) -> SparseRows:
+def point_rows(batch: pa.RecordBatch | pa.Table) -> SparseRows:
     return SparseRows(*unnest(batch["axes"]), unnest(batch["values"])[1])
 
 
-def _as_vectors(points: DataFrame, n_axes: int, n_tasks: int) -> DataFrame:
-    """MLlib draws by partition and row order, so both are fixed here, and the last digits of each sum are cut off."""
-    values = "transform(values, z -> rint(z * 1e9) / 1e9)"
-    fields = F.expr(f"struct(struct(0 AS type, {n_axes} AS size, axes AS indices, {values} AS values) AS features)")
-    # SQL has no constructor for a sparse vector, but it can parse one.
-    parsed = F.from_json(F.to_json(fields), StructType().add("features", VectorUDT()))
-    ordered = points.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
-    return checkpoint(ordered.select(parsed["features"].alias("features")))
+class _Run:
+    """One start on its way. It has a `result` once it has converged."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres, self._last_step, self.result = centres, np.zeros_like(centres), None
+
+    def advance(self, totals: np.ndarray, candidates: np.ndarray, tolerance: float) -> None:
+        """Move on by the `tally` of the present centres. A centre without points moves to the remotest candidate."""
+        counts = totals[:, -2:-1]
+        step = (totals[:, :-2] - counts * self.centres) / np.maximum(counts, 1)
+        if not counts.all():
+            remoteness = on_grid(squared_distances(candidates, self.centres).min(axis=1))
+            remotest = candidates[remoteness.argmax(keepdims=True)] if remoteness.any() else candidates[:0]
+            self.centres = np.vstack([np.delete(self.centres, counts.argmin(), axis=0), remotest])
+            self._last_step = np.zeros_like(self.centres)
+        elif (step**2).sum(axis=1).max() <= tolerance**2:
+            self.result = Clustering(self.centres, abs(float(totals[0, -1])))
+        else:
+            keeps_direction = (step * self._last_step).sum(axis=1, keepdims=True) > 0
+            self.centres, self._last_step = self.centres + np.where(keeps_direction, OVER_RELAXATION, 1) * step, step
+
+
+def _tallies(points: DataFrame, centre_sets: list[np.ndarray], n_tasks: int) -> list[np.ndarray]:
+    """One pass over the points, which gives the `tally` of each set of centres."""
+    offsets = offsets_of(list(map(len, centre_sets)))
+    shape = int(offsets[-1]), centre_sets[0].shape[1] + 2
+    totals = sum_over_batches(points, lambda total, batch: tally(total, point_rows(batch), centre_sets), shape, n_tasks)
+    return np.split(totals, offsets[1:-1])
+
+
+def _draw_candidates(points: DataFrame, n_axes: int, largest_k: int, seed: int) -> np.ndarray:
+    """Distinct points that cover the others well: at least `largest_k` of them, or all that there are."""
+    n_draws = max(2 * largest_k, min(DRAWS_PER_ROUND, DRAWN_CELLS_PER_ROUND // max(n_axes, 1)))
+    candidates, n_rounds = np.zeros((0, n_axes)), 0
+    while n_rounds < SEEDING_ROUNDS or len(candidates) < largest_k:
+        drawn = _draw(points, candidates, n_draws, f"{seed}L, {n_rounds}")
+        if not len(drawn):
+            break
+        candidates, n_rounds = np.unique(np.vstack([candidates, drawn]), axis=0), n_rounds + 1
+    return candidates
+
+
+def _draw(points: DataFrame, candidates: np.ndarray, n: int, salt: str) -> np.ndarray:
+    """`n` points, drawn without replacement in proportion to their squared distance from the candidates.
+
+    Each point waits an exponential time over that weight, and the first to arrive are taken. This needs no total.
+    """
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = least_distances(point_rows(batch), candidates) if len(candidates) else np.ones(len(batch))
+            uncovered = np.flatnonzero(weights > 0)
+            waits = np.asarray(batch["wait"])[uncovered] / weights[uncovered]
+            first = np.argsort(waits)[:n]
+            yield batch.select(["axes", "values"]).take(uncovered[first]).append_column("wait", waits[first])
+
+    uniform = f"(shiftrightunsigned(xxhash64(user_id, {salt}), 11) + 1) / pow(2, 53)"
+    timed = points.selectExpr("axes", "values", f"-ln({uniform}) AS wait")
+    rows = point_rows(timed.mapInArrow(earliest, timed.schema).orderBy("wait").limit(n).toArrow())
+    drawn = np.zeros((len(rows.offsets) - 1, candidates.shape[1]))
+    drawn[rows.entry_rows(), rows.columns] = on_grid(rows.values)
+    return drawn
+
+
+def _random(seed: int, *stream: int) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**64, *stream])

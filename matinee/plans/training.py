@@ -1,6 +1,7 @@
 """Training jobs. Each publishes one model; a rerun replaces it, and readers keep the old one until then."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from matinee.models.content import SAVED_NEIGHBOURS, ContentModel
 from matinee.models.engagement import EngagementModel, EngagementSettings, engagements
 from matinee.models.factors import SERVING, FactorModel, FactorSettings, Split
 from matinee.models.observed import ObservedModel, ObservedSettings
-from matinee.models.segments import N_SEGMENTS, SegmentModel
+from matinee.models.segments import ELBOW_RANGE, N_SEGMENTS, SegmentModel, elbow_curve
 from matinee.operators.documents import movie_documents
 from matinee.operators.interactions import PAIR, interaction_matrix, most_active, pivot_ratings, train_test_split
 from matinee.operators.joins import with_totals
@@ -24,7 +25,7 @@ from matinee.operators.tasks import spread
 from matinee.operators.taste import Tastes, describe_segments
 from matinee.operators.tfidf import VOCABULARY_SIZE
 from matinee.session import concurrently
-from matinee.sources.releases import Release, new_release
+from matinee.sources.releases import Release, new_release, publish
 from matinee.sources.scratch import frees_scratch, materialise
 from matinee.sources.tables import Tables
 
@@ -141,6 +142,15 @@ def train_segment_model(tables: Tables, folder: str, n_segments: int = N_SEGMENT
     return release.publish(n_segments=n_segments, seed=seed)
 
 
+@frees_scratch
+def trace_elbow(
+    tables: Tables, folder: str, segment_counts: Sequence[int] = ELBOW_RANGE, seed: int = DEFAULT_SEED
+) -> Release:
+    """Publish the `elbow` curve: the spread within segments for each number of them, to choose that number."""
+    curve = elbow_curve(Tastes.measure(tables["ratings"], tables["movies"]), segment_counts, seed)
+    return publish(folder, {"elbow": curve}, seed=seed)
+
+
 @frees_scratch
 def score_popularity(tables: Tables, folder: str, prior_quantile: float = PRIOR_QUANTILE) -> Release:
     """Publish the `popularity` ranking as CSV, best first."""

@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.models.segments import SegmentModel
+from matinee.models.segments import ELBOW_RANGE, SegmentModel, elbow_curve
 from matinee.operators import taste
-from matinee.operators.kmeans import fit_kmeans
 from matinee.operators.popularity import most_popular_within
 from matinee.operators.taste import Tastes
 from matinee.plans.serving import SEGMENTS, segment_audience
 from matinee.plans.training import train_segment_model
 from matinee.queries.runs import run_job, serve
-from matinee.sources.literals import small_frame
 from matinee.sources.scratch import keeps_only_result, materialise
 from matinee.sources.tables import Tables
 
-ELBOW_RANGE = range(2, 11)
-
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean rating per genre, with gaps filled from the other users."""
@@ -54,10 +50,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 @keeps_only_result
 def segment_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread within segments for 2 to 10 segments, to choose their number."""
-    tastes = _tastes(spark, data_dir)
-    n_users = tastes.points.count()
-    curve = [(k, n_users, fit.inertia) for k, fit in fit_kmeans(tastes.points, tastes.n_genres, ELBOW_RANGE).items()]
-    return small_frame(spark, "n_segments int, n_users bigint, inertia double", curve)
+    return elbow_curve(_tastes(spark, data_dir), ELBOW_RANGE)
 
 
 @keeps_only_result

@@ -37,14 +37,6 @@ def materialise(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like `materialise`, for a frame whose partitions and row order have to stay as they are."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
-
-
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free the scratch space of a block: shuffle files after each step, and its tables and broadcasts at its end.

@@ -9,7 +9,7 @@ import pytest
 from matinee import cli
 from matinee.sources.releases import latest_release
 from matinee.sources.tables import Tables
-from matinee.streaming.live_tables import LiveTables
+from matinee.streaming.ratings import read_months
 
 COMMANDS = re.findall(r"^    ([a-z-]+)\s", cli.build_parser().format_help(), re.MULTILINE)
 
@@ -51,6 +51,7 @@ def test_train_then_serve(spark, small_dir, tmp_path, out, run):
     [
         (["check", "--strict"], ["checks", "profile"]),
         (["recommend-popular"], ["recommendations"]),
+        (["trace-elbow", "--segment-counts", "3", "12"], ["elbow"]),
         (["query", "--name", "monthly_activity"], ["result"]),
     ],
 )
@@ -60,4 +61,4 @@ def test_a_batch_job_prints_what_it_published(out, run, words, tables):
 
 def test_a_stream_catches_up_and_stops(spark, out, run):
     run("stream-months", "--out", out)
-    assert not LiveTables(spark, out).read("months").isEmpty()
+    assert not read_months(spark, out).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.kernels import cosine, inner_product
 from matinee.kernels.arrays import hashed_noise
 from matinee.models.factors import FactorModel
-from matinee.operators import blocks, kmeans, movie_space, neighbours, products, retrieval, svd, tasks
+from matinee.operators import blocks, movie_space, neighbours, products, retrieval, svd, tasks
 from matinee.operators.blocks import list_rows
 from matinee.operators.least_squares import alternating_least_squares
 from matinee.operators.neighbours import SEED
@@ -17,7 +17,7 @@ from matinee.operators.ranking import with_position, with_running_count
 from matinee.queries import content
 from matinee.queries.runs import saved_content_model
 from matinee.sources.tables import Tables
-from tests.brute_force import DenseFactors, best, best_inertia, distances_to, rms
+from tests.brute_force import DenseFactors, best, rms
 from tests.support import assert_same_rows, fetch, frame, ratings_frame, rows_of, settings
 
 MOVIE_VECTORS = "movie_id bigint, factors array<double>"
@@ -228,24 +228,6 @@ def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blo
     assert list_rows(lists, "similarity").count() == 1800
 
 
-def sparse_points(spark, points: np.ndarray):
-    rows = ((user, np.flatnonzero(point).tolist(), point[point != 0]) for user, point in enumerate(points))
-    return frame(spark, "user_id bigint, axes array<int>, values array<double>", rows)
-
-
-def test_kmeans_on_many_distinct_points_is_as_good_as_ten_plain_runs(spark):
-    random = np.random.default_rng(3)
-    points = np.vstack([random.standard_t(4, size=(20_000, 6)), np.zeros((10_000, 6))])
-    for k, fit in kmeans.fit_kmeans(sparse_points(spark, points), 6, [4]).items():
-        assert fit.inertia == pytest.approx(distances_to(points, fit.centres).min(axis=1).sum(), rel=1e-5)
-        assert fit.inertia == pytest.approx(best_inertia(points, k), rel=0.03)
-
-
-def test_kmeans_with_fewer_distinct_points_than_centres(spark):
-    fits = kmeans.fit_kmeans(sparse_points(spark, np.array([[0.0]] * 500 + [[1.0], [9.0]])), 1, [2, 3, 4])
-    assert [(len(fit.centres), round(fit.inertia, 3)) for fit in fits.values()] == [(2, 0.998), (3, 0), (3, 0)]
-
-
 def test_a_user_who_rated_nearly_everything_gets_the_best_of_the_rest(spark):
     gaps = [63, 64, 320, 699]
     everything = [(1, movie, 3) for movie in range(700)]

@@ -14,7 +14,7 @@ from matinee.operators.products import Tiles
 from matinee.queries import monitoring
 from matinee.queries.content import genome_top_tags
 from matinee.session import concurrently
-from matinee.sources.scratch import checkpoint, materialise, scratch_folder, shared_folder, temporary_tables
+from matinee.sources.scratch import materialise, scratch_folder, shared_folder, temporary_tables
 from tests.support import settings
 
 # Nothing counts as small, and a few kilobytes count as skew.
@@ -120,7 +120,6 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, final_plan):
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert shared in materialise(spark.range(1)).inputFiles()[0]
-    assert checkpoint(spark.range(1)).count() == 1 and shared in spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "work").startswith(f"{shared}/work-")
 
 
