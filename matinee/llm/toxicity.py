@@ -21,12 +21,13 @@ from matinee.llm.documents import per_text, release_memory, text_batches, text_b
 from matinee.llm.kernels.compression import THRESHOLDS, Comparison, Dictionaries, Windows, train_dictionary
 from matinee.llm.kernels.segments import distinct_each, owners, reduce_each, struct_column
 from matinee.llm.kernels.words import Words, run_hashes, windows
-from matinee.operators.joins import stack
+from matinee.operators.joins import lookup, stack
 from matinee.operators.ranking import top_per_group
 from matinee.sources.releases import Release, new_release, require_release
 from matinee.sources.scratch import materialise, temporary_tables
 
 WINDOW_WORDS = 1
+MAX_EXAMPLES = 500_000
 MAX_WORDING = 4000
 THRESHOLD = 0.5
 
@@ -55,18 +56,23 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, window_words: int = WINDOW_WORDS, max_wording: int = MAX_WORDING
+    docs: DataFrame,
+    labels: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    max_examples: int = MAX_EXAMPLES,
+    max_wording: int = MAX_WORDING,
 ) -> ToxicityModel:
     """Learn `labels` (doc_id, toxic) from the texts of the labelled documents.
 
-    Counts and calibration cover all of them; each dictionary is trained on the `max_wording` most widespread windows
-    of its kind. For calibration a text is measured by dictionaries that were trained without its fold.
+    The fit takes at most `max_examples` ids, which a hash picks, so labels reach their texts without a shuffle of the
+    corpus. Each dictionary is trained on the `max_wording` most widespread windows of its kind. For calibration a text
+    is measured by dictionaries that were trained without its fold.
 
     Labels other than 0 and 1, or without a document, are ignored; of conflicting ones the higher counts. Repeated
     rows, copies and most near copies count once. Without any example the model scores every text 0.5.
     """
     with temporary_tables(docs.sparkSession):
-        examples = materialise(_examples(docs, labels))
+        examples = materialise(_examples(docs, labels, max_examples))
         *without_fold, final = _train_dictionaries(materialise(_window_counts(examples, window_words)), max_wording)
         histogram = _hit_histogram(examples, without_fold, window_words).toArrow()
     fits = [_calibrate(histogram.filter(np.asarray(histogram["level"]) == level)) for level in range(len(THRESHOLDS))]
@@ -110,7 +116,7 @@ def _scores(model: ToxicityModel) -> Column:
     return per_text(score, "struct<score: double, n_windows: bigint, n_hits: bigint>", BATCH_BYTES)
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """(fold, toxic, text), one for each label in a family of texts that have the same lowest shingle hash."""
 
     def family(texts: list[bytes]) -> pa.Array:
@@ -118,8 +124,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         starts, ends, offsets = windows(words.offsets, FAMILY_SHINGLE_WORDS)
         return pa.array(reduce_each(run_hashes(words.hashes(), starts, ends), offsets, np.minimum))
 
-    known = materialise(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic")))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").withColumn("family", per_text(family, "bigint"))
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
+    present = lookup(docs.select("doc_id"), known, "doc_id").distinct()
+    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("family", per_text(family, "bigint"))
     firsts = top_per_group(labelled, ["family", "toxic"], ["doc_id", F.xxhash64("text")], 1)
     return firsts.select(F.pmod("family", F.lit(FOLDS)).alias("fold"), "toxic", text_bytes().alias("text"))
 
