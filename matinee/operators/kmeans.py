@@ -29,8 +29,8 @@ SEEDING_ROUNDS = 4
 DRAWS_PER_ROUND = 256
 # With very many axes a round draws fewer points, but never fewer than twice the largest k.
 DRAWN_CELLS_PER_ROUND = 1 << 20
-# A centre that keeps its direction goes this many times as far as to its mean. Below 2, the inertia still falls.
-OVER_RELAXATION = 1.9
+# Centres that keep their direction go this many times as far as to their means, plus this share of their last move.
+OVER_RELAXATION, MOMENTUM = 1.9, 0.5
 # The most coordinates of centres that one pass sends to its tasks. Starts that do not fit wait for a later pass.
 MAX_CENTRE_CELLS = 1 << 22
 
@@ -105,25 +105,36 @@ def point_rows(batch: pa.RecordBatch | pa.Table) -> SparseRows:
 
 
 class _Run:
-    """One start on its way. It has a `result` once it has converged."""
+    """One start on its way. It has a `result` once it has converged.
+
+    Lloyd's method creeps, so a run overshoots on purpose. Where that raises the inertia it takes the plain step instead.
+    """
 
     def __init__(self, centres: np.ndarray):
-        self.centres, self._last_step, self.result = centres, np.zeros_like(centres), None
+        self.result = None
+        self._rest_at(centres)
 
     def advance(self, totals: np.ndarray, candidates: np.ndarray, tolerance: float) -> None:
         """Move on by the `tally` of the present centres. A centre without points moves to the remotest candidate."""
-        counts = totals[:, -2:-1]
+        counts, inertia = totals[:, -2:-1], abs(float(totals[0, -1]))
         step = (totals[:, :-2] - counts * self.centres) / np.maximum(counts, 1)
-        if not counts.all():
+        if inertia > self._inertia_before:
+            self._rest_at(self._plain_centres)
+        elif not counts.all():
             remoteness = on_grid(squared_distances(candidates, self.centres).min(axis=1))
             remotest = candidates[remoteness.argmax(keepdims=True)] if remoteness.any() else candidates[:0]
-            self.centres = np.vstack([np.delete(self.centres, counts.argmin(), axis=0), remotest])
-            self._last_step = np.zeros_like(self.centres)
+            self._rest_at(np.vstack([np.delete(self.centres, counts.argmin(), axis=0), remotest]))
         elif (step**2).sum(axis=1).max() <= tolerance**2:
-            self.result = Clustering(self.centres, abs(float(totals[0, -1])))
+            self.result = Clustering(self.centres, inertia)
         else:
-            keeps_direction = (step * self._last_step).sum(axis=1, keepdims=True) > 0
-            self.centres, self._last_step = self.centres + np.where(keeps_direction, OVER_RELAXATION, 1) * step, step
+            keeps_direction = (counts * step * self._move).sum() > 0
+            self._move = OVER_RELAXATION * step + MOMENTUM * self._move if keeps_direction else step
+            self._inertia_before, self._plain_centres = inertia, self.centres + step
+            self.centres = self.centres + self._move
+
+    def _rest_at(self, centres: np.ndarray) -> None:
+        self.centres = self._plain_centres = centres
+        self._move, self._inertia_before = np.zeros_like(centres), np.inf
 
 
 def _tallies(points: DataFrame, centre_sets: list[np.ndarray], n_tasks: int) -> list[np.ndarray]:
