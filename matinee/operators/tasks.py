@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import Files
+from matinee.sources.scratch import materialise
 
 # Spark does not cut a file into pieces smaller than this.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
@@ -17,6 +18,8 @@ STRIP_SCHEMA = "strip bigint, cells binary"
 CELLS_PER_STRIP = 1 << 15
 # Beyond this many cells in all partial sums together, a shuffle adds them up before they are fetched.
 MAX_FETCHED_CELLS = 1 << 24
+# A sum of more cells than the first number is fetched in portions of the second, as each is copied on its way.
+LARGE_SUM_CELLS, CELLS_PER_FETCH = 1 << 23, 1 << 22
 
 
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
@@ -65,9 +68,13 @@ def sum_over_batches(
     strips = frame.mapInArrow(partial_sum, STRIP_SCHEMA)
     if n_tasks is None or n_tasks * size > MAX_FETCHED_CELLS:
         strips = strips.repartition("strip").mapInArrow(merge, STRIP_SCHEMA)
-    total = np.zeros(size, dtype)
-    for start, cells in _added(strips.toArrow().to_batches(), dtype).items():
-        total[start : start + CELLS_PER_STRIP] = cells
+    total, portions = np.zeros(size, dtype), [strips]
+    if size > LARGE_SUM_CELLS:
+        stored, firsts = materialise(strips), range(0, size, CELLS_PER_FETCH)
+        portions = [stored.where(stored.strip.between(at, at + CELLS_PER_FETCH - 1)) for at in firsts]
+    for portion in portions:
+        for start, cells in _added(portion.toArrow().to_batches(), dtype).items():
+            total[start : start + CELLS_PER_STRIP] = cells
     return total.reshape(shape)
 
 
