@@ -1,111 +1,187 @@
-"""The nearest neighbours of a batch of seeds within one block of movies."""
+"""The nearest neighbours of a batch of seeds within one block of movies.
+
+Seeds and movies are (movie_id, term_ids, weights) unit vectors. Results are (seed_movie_id, movie_ids, scores) lists:
+best first, ties to the lower id, and without the seed itself.
+"""
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import COLUMN_STEP, EXCLUDED, locate, offsets_of, ranking_keys, slices, to_lists, unnest
+from matinee.kernels.arrays import EXCLUDED, best_columns, locate, offsets_of, ranking_keys, slices, to_lists, unnest
 from matinee.kernels.sparse import SparseRows
 
+# A step takes as many seeds as make this many cells with the movies of the block.
+CELLS_PER_STEP = 1 << 20
 # A term in this share of the movies, such as a genre, is cheaper in a dense product than through its postings.
 DENSE_TERM_SHARE = 0.05
-MAX_DENSE_TERMS = 128
+MAX_DENSE_TERMS = 96
 
 # A movie's most frequent terms, mostly its genres, put it beside movies that are like it.
 LIKENESS_TERMS = 6
-MOVIES_PER_CLUSTER = 128
-SEEDS_PER_STEP = 2048
+MOVIES_PER_CLUSTER = 32
+# Bounds and cosines are compared in this many grades, so that counting takes the place of sorting.
+GRADES = 128
 # Wider than the precision of ranking, so that a movie which only ties with the last of a list is still found.
 THRESHOLD_MARGIN = 2e-9
 
 
 class TermIndex:
-    """Sparse vectors, indexed by term."""
+    """Sparse vectors in two parts: a dense matrix of the most common terms, and postings of the others."""
 
-    def __init__(self, vectors: SparseRows):
+    def __init__(self, vectors: SparseRows, dense_share: float = DENSE_TERM_SHARE):
         self.size = len(vectors.offsets) - 1
         self.terms, columns = np.unique(vectors.columns, return_inverse=True)
         self.postings = vectors._replace(columns=columns).transposed(len(self.terms))
 
         frequencies = self.postings.lengths()
         common = np.argsort(-frequencies, kind="stable")[:MAX_DENSE_TERMS]
-        self.dense_terms = np.sort(common[frequencies[common] >= DENSE_TERM_SHARE * self.size])
-        dense = self.postings.take(self.dense_terms)
-        self.dense = np.zeros((len(self.dense_terms), self.size))
-        self.dense[dense.entry_rows(), dense.columns] = dense.values
-
-    def highest_weights(self) -> np.ndarray:
-        return np.maximum.reduceat(self.postings.values, self.postings.offsets[:-1])
+        self.dense_terms = np.sort(common[frequencies[common] >= dense_share * self.size])
+        self.dense = self.postings.take(self.dense_terms).to_dense(self.size)
 
-    def products(self, seeds: SparseRows) -> np.ndarray:
-        """The dot product of each seed with each vector."""
-        rows, weights, terms = seeds.entry_rows(), seeds.values, locate(self.terms, seeds.columns)
+    def split(self, seeds: SparseRows) -> tuple[SparseRows, SparseRows]:
+        """The seeds over the rows of `dense`, and over those of `postings` for all other terms."""
+        terms = locate(self.terms, seeds.columns)
         slots = locate(self.dense_terms, terms)
-        is_dense, is_sparse = slots >= 0, (slots < 0) & (terms >= 0)
+        is_rare = (slots < 0) & (terms >= 0)
+        return seeds._replace(columns=slots).keeping(slots >= 0), seeds._replace(columns=terms).keeping(is_rare)
+
+    def rare_products(self, rare: SparseRows) -> np.ndarray:
+        """Each seed's product with each vector over the rare terms. Only pairs that share one cost anything."""
+        hits, products = self.postings.take(rare.columns), np.zeros((len(rare.offsets) - 1, self.size))
+        cells = np.repeat(rare.entry_rows() * self.size, hits.lengths()) + hits.columns
+        np.add.at(products.reshape(-1), cells, np.repeat(rare.values, hits.lengths()) * hits.values)
+        return products
+
+    def common_products(self, common: SparseRows, runs: np.ndarray, length: int) -> np.ndarray:
+        """The products over the common terms, in the given runs of `length` cells of the matrix of all products."""
+        rows, places = np.divmod(runs, self.size // length)
+        entries = common.take(rows)
+        lengths, products = entries.lengths(), np.zeros((len(runs), length))
+        weights = self.dense.reshape(-1, length)[entries.columns * (self.size // length) + np.repeat(places, lengths)]
+        weights *= entries.values[:, None]
+        products[lengths > 0] = np.add.reduceat(weights, entries.offsets[:-1][lengths > 0])
+        return products
+
+
+class SmallBlock:
+    """A few movies, with all of which every seed is compared. `n_scored` counts the pairs."""
+
+    def __init__(self, movies: pa.Table):
+        movies = movies.sort_by("movie_id")
+        self.ids, self.index, self.n_scored = np.asarray(movies["movie_id"]), TermIndex(_vectors(movies)), 0
 
-        dense_part = np.zeros((len(seeds.offsets) - 1, len(self.dense_terms)))
-        dense_part[rows[is_dense], slots[is_dense]] = weights[is_dense]
-        scores = dense_part @ self.dense
+    def nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
+        """Each seed's `n` most similar movies."""
+        steps = slices(seeds, 1 + CELLS_PER_STEP // len(self.ids))
+        return pa.concat_tables(self._nearest(step, n) for step in steps).combine_chunks()
 
-        hits = self.postings.take(terms[is_sparse])
-        entry = np.flatnonzero(is_sparse)[hits.entry_rows()]
-        np.add.at(scores.reshape(-1), rows[entry] * self.size + hits.columns, weights[entry] * hits.values)
-        return scores
+    def _nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
+        common, rare = self.index.split(_vectors(seeds))
+        cosines = self.index.rare_products(rare)
+        cosines += common.to_dense(len(self.index.dense)) @ self.index.dense
+        cosines[np.asarray(seeds["movie_id"])[:, None] == self.ids] = EXCLUDED
+        self.n_scored += cosines.size
+        best = best_columns(cosines, n)
+        scores = np.take_along_axis(cosines, best, axis=1)
+        lists = {"movie_ids": to_lists(self.ids[best], scores >= 0), "scores": to_lists(scores, scores >= 0)}
+        return pa.table({"seed_movie_id": seeds["movie_id"], **lists})
 
 
 class CosineBlock:
-    """A block of (movie_id, term_ids, weights) unit vectors, in clusters of like movies.
+    """Many movies, in small clusters of like ones, of which a bound rules most out.
+
+    The rare terms' part of a cosine comes exactly from their postings. For the common terms' part, a cluster's
+    *envelope*, which has each of them at its highest weight there, bounds all members. Rare terms would soon make an
+    envelope match any seed; without them it stays tight even at the low cosines that end a long list.
 
-    A cluster's *envelope* has each term at its highest weight there, so a seed's product with it bounds its cosine with
-    all members. A seed opens its most promising clusters first, and then only those that could improve its list.
+    `n_scored` counts the seeds' products with envelopes, and with movies even if only in part.
     """
 
     def __init__(self, movies: pa.Table):
         movies = movies.sort_by("movie_id")
-        self.ids, vectors = np.asarray(movies["movie_id"]), _vectors(movies)
+        self.ids, vectors, self.n_scored = np.asarray(movies["movie_id"]), _vectors(movies), 0
         first_entries = np.minimum(vectors.offsets[:-1] + np.arange(LIKENESS_TERMS)[:, None], vectors.offsets[1:] - 1)
-        by_likeness = np.lexsort(np.append(vectors.columns, -1)[first_entries][::-1])
-        self.members = np.split(by_likeness, range(MOVIES_PER_CLUSTER, len(self.ids), MOVIES_PER_CLUSTER))
-        self.clusters = [TermIndex(vectors.take(members)) for members in self.members]
-        terms, weights = zip(*((cluster.terms, cluster.highest_weights()) for cluster in self.clusters))
-        offsets = offsets_of(list(map(len, terms)))
-        self.envelopes = TermIndex(SparseRows(offsets, np.concatenate(terms), np.concatenate(weights)))
+        self.by_likeness = np.lexsort(np.append(vectors.columns, -1)[first_entries][::-1])
+        self.places, vectors = np.argsort(self.by_likeness), vectors.take(self.by_likeness)
+        whole_clusters = np.pad(vectors.offsets, (0, -len(self.ids) % MOVIES_PER_CLUSTER), "edge")
+        self.index = TermIndex(vectors._replace(offsets=whole_clusters), dense_share=0)
+        self.envelopes = np.maximum.reduceat(self.index.dense, np.arange(0, len(self.ids), MOVIES_PER_CLUSTER), axis=1)
 
     def nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
-        """(seed_movie_id, movie_ids, scores): each seed's `n` most similar other movies that meet its `threshold`."""
-        return pa.concat_tables(self._nearest(part, n) for part in slices(seeds, SEEDS_PER_STEP)).combine_chunks()
+        """Each seed's `n` most similar movies among those that meet its `threshold`."""
+        steps = slices(seeds, 1 + CELLS_PER_STEP // max(self.index.size, GRADES))
+        return pa.concat_tables(self._nearest(step, n) for step in steps).combine_chunks()
 
     def _nearest(self, seeds: pa.RecordBatch | pa.Table, n: int) -> pa.Table:
-        seed_ids, vectors, threshold = np.asarray(seeds["movie_id"]), _vectors(seeds), np.asarray(seeds["threshold"])
-        itself, bounds = locate(self.ids, seed_ids), self.envelopes.products(vectors) + THRESHOLD_MARGIN
-        is_promising = np.zeros(bounds.shape, bool)
-        np.put_along_axis(is_promising, np.argsort(-bounds, axis=1)[:, : 2 + n // MOVIES_PER_CLUSTER], True, axis=1)
-
-        best, scores = np.zeros((len(seeds), n), np.int64), np.full((len(seeds), n), EXCLUDED)
-        to_meet = threshold.copy()
-        for is_due in (is_promising, ~is_promising):
-            for number in np.flatnonzero((is_due & (bounds >= to_meet[:, None])).any(axis=0)):
-                rows, members = np.flatnonzero(is_due[:, number] & (bounds[:, number] >= to_meet)), self.members[number]
-                cosines = self.clusters[number].products(vectors.take(rows))
-                cosines[members == itself[rows, None]] = EXCLUDED
-                improves = cosines.max(axis=1) + THRESHOLD_MARGIN >= to_meet[rows]
-                rows, cosines = rows[improves], cosines[improves]
-                newcomers = np.broadcast_to(members, cosines.shape)
-                rivals = np.hstack([best[rows], newcomers]), np.hstack([scores[rows], cosines])
-                winners = np.argpartition(_order_keys(*rivals), n - 1, axis=1)[:, :n]
-                best[rows], scores[rows] = (np.take_along_axis(part, winners, axis=1) for part in rivals)
-                to_meet[rows] = np.maximum(to_meet[rows], scores[rows].min(axis=1))
-
-        order = np.argsort(_order_keys(best, scores), axis=1)
-        best, scores = (np.take_along_axis(part, order, axis=1) for part in (best, scores))
-        found = scores >= threshold[:, None]
-        lists = {"movie_ids": to_lists(self.ids[best], found), "scores": to_lists(scores, found)}
-        return pa.table({"seed_movie_id": seed_ids, **lists})
+        threshold, itself = np.asarray(seeds["threshold"]), locate(self.ids, np.asarray(seeds["movie_id"]))
+        rows, movies, cosines = self._contenders(_vectors(seeds), itself, _grade(threshold), n)
+        # A ranking key takes 30 bits, and seed and movie together about as many as `CELLS_PER_STEP`.
+        order = np.argsort(((rows << 31) - ranking_keys(cosines).astype(np.int64)) * len(self.ids) + movies)
+        order = order[cosines[order] >= threshold[rows[order]]]
+        counts = np.bincount(rows[order], minlength=len(seeds))
+        listed = order[np.arange(len(order)) - offsets_of(counts)[rows[order]] < n]
+        offsets = pa.array(offsets_of(np.minimum(counts, n)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (self.ids[movies[listed]], cosines[listed])]
+        return pa.table([seeds["movie_id"], *lists], ["seed_movie_id", "movie_ids", "scores"])
+
+    def _contenders(self, seeds: SparseRows, itself: np.ndarray, to_meet: np.ndarray, n: int) -> list[np.ndarray]:
+        """Seed, movie and cosine of the pairs that may be listed. Pairs are scored from the highest bounds down."""
+        width, (common, rare) = self.index.size, self.index.split(seeds)
+        rare_parts = self.index.rare_products(rare).reshape(-1)
+        ceilings = (common.to_dense(len(self.envelopes)) @ self.envelopes).reshape(-1)
+        # A pair with a rare term in common has a bound of its own. All others go by their cluster's.
+        pairs, clusters = np.flatnonzero(rare_parts > 0), np.flatnonzero(ceilings > 0)
+        self.n_scored += len(pairs) + len(ceilings)
+        pair_bounds = rare_parts[pairs] + ceilings[pairs // MOVIES_PER_CLUSTER]
+        pair_bins = pairs // width * GRADES + _grade(pair_bounds + THRESHOLD_MARGIN)
+        cluster_bins = clusters // self.envelopes.shape[1] * GRADES + _grade(ceilings[clusters] + THRESHOLD_MARGIN)
+        n_bounds = _at_or_above(pair_bins, len(itself)) + MOVIES_PER_CLUSTER * _at_or_above(cluster_bins, len(itself))
+
+        def others(cells: np.ndarray, cosines: np.ndarray) -> list[np.ndarray]:
+            rows, places = np.divmod(cells, width)
+            movies = self.by_likeness.take(places, mode="clip")
+            is_other = (places < len(self.ids)) & (movies != itself[rows])
+            return [rows[is_other], movies[is_other], cosines[is_other]]
+
+        found, n_found, reached, n_wanted = [], 0, np.full(len(itself), GRADES), 2 * n
+        while (reached > to_meet).any():
+            grade = np.maximum(_highest_grade(n_bounds, n_wanted), to_meet)
+            is_due = ((grade[:, None] <= np.arange(GRADES)) & (np.arange(GRADES) < reached[:, None])).reshape(-1)
+            singles, opened = pairs[is_due[pair_bins]], clusters[is_due[cluster_bins]]
+            found.append(others(singles, rare_parts[singles] + self.index.common_products(common, singles, 1)[:, 0]))
+
+            cosines = self.index.common_products(common, opened, MOVIES_PER_CLUSTER)
+            self.n_scored += cosines.size
+            lowest = to_meet[opened // self.envelopes.shape[1], None] / GRADES - THRESHOLD_MARGIN
+            at, members = np.nonzero((cosines >= lowest) & (rare_parts.reshape(-1, MOVIES_PER_CLUSTER)[opened] == 0))
+            found.append(others(opened[at] * MOVIES_PER_CLUSTER + members, cosines[at, members]))
+
+            for rows, _, cosines in found[-2:]:
+                n_found += _at_or_above(rows * GRADES + _grade(cosines), len(itself))
+            to_meet = np.maximum(to_meet, _highest_grade(n_found, n))
+            reached, n_wanted = np.minimum(reached, grade), 4 * n_wanted
+
+        # The lowest ids fill a short list, even if they have nothing in common with its seed.
+        fillers = np.flatnonzero(to_meet == 0)[:, None] * width + self.places[: n + 1]
+        fillers = fillers[rare_parts[fillers] + ceilings[fillers // MOVIES_PER_CLUSTER] == 0]
+        rows, movies, cosines = map(np.concatenate, zip(*found, others(fillers, np.zeros(len(fillers)))))
+        contends = _grade(cosines + THRESHOLD_MARGIN) >= to_meet[rows]
+        return [rows[contends], movies[contends], cosines[contends]]
 
 
 def _vectors(movies: pa.RecordBatch | pa.Table) -> SparseRows:
     return SparseRows(*unnest(movies["term_ids"]), unnest(movies["weights"])[1])
 
 
-def _order_keys(movies: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Ascending from the best score, with ties going to the earlier movie."""
-    return movies * COLUMN_STEP - ranking_keys(scores)
+def _grade(cosines: np.ndarray) -> np.ndarray:
+    return np.minimum((cosines * GRADES).astype(np.int64), GRADES - 1)
+
+
+def _at_or_above(bins: np.ndarray, n_seeds: int) -> np.ndarray:
+    """For each seed and grade, how many of the `seed * GRADES + grade` bins are at that grade or a higher one."""
+    counts = np.bincount(bins, minlength=n_seeds * GRADES).reshape(n_seeds, GRADES)
+    return counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+
+
+def _highest_grade(at_or_above: np.ndarray, count: int) -> np.ndarray:
+    return (at_or_above[:, 1:] >= count).sum(axis=1)

@@ -38,6 +38,15 @@ class SparseRows(NamedTuple):
         entries = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)
         return SparseRows(offsets, self.columns[entries], self.values[entries])
 
+    def keeping(self, is_kept: np.ndarray) -> "SparseRows":
+        """The same rows with only the marked entries."""
+        return SparseRows(offsets_of(is_kept)[self.offsets], self.columns[is_kept], self.values[is_kept])
+
+    def to_dense(self, n_columns: int) -> np.ndarray:
+        dense = np.zeros((len(self.offsets) - 1, n_columns))
+        dense[self.entry_rows(), self.columns] = self.values
+        return dense
+
     def times(self, dense: np.ndarray, add_to: np.ndarray | None = None) -> np.ndarray:
         """The product with a dense matrix."""
         product = np.zeros((len(self.offsets) - 1, dense.shape[1])) if add_to is None else add_to

@@ -4,6 +4,7 @@
 lists: best first, ties to the lower id, without the seed itself, and filled up with similarities of 0.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,16 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.kernels.cosine import LIKENESS_TERMS, THRESHOLD_MARGIN, CosineBlock
+from matinee.kernels.arrays import unnest
+from matinee.kernels.cosine import LIKENESS_TERMS, THRESHOLD_MARGIN, CosineBlock, SmallBlock
+from matinee.kernels.span_choice import TERM_COUNTS, choose_spans
 from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import lookup, stack, with_totals
 from matinee.operators.ranking import top_overall, top_per_group, with_position
 from matinee.operators.tasks import task_count
+from matinee.session import concurrently
 from matinee.sources.literals import arrow_table
 from matinee.sources.scratch import materialise, scratch_broadcast
 
+log = logging.getLogger(__name__)
+
 SEED = "seed_movie_id"
 VECTOR = ("movie_id", "term_ids", "weights")
+ROLE = ["movie_id", "is_seed"]
 
 MAX_BROADCAST_MOVIES = 100_000
 MAX_BROADCAST_WEIGHTS = 8_000_000
@@ -30,8 +37,13 @@ PAIRS_PER_TASK = (2_000_000, 2_000_000_000)
 BLOCK_BITS = 11
 FILLER_BLOCK = -1
 
+RECALL = 0.93
+PROBES = 512
+
+# For the first, rough lists of the partitioned exact search, which decide only how much it can skip. A span holds
+# `SPAN_EFFORT` times the cube root of the number of movies.
 STRONG_TERMS = 12
-SPAN_EFFORT = 8
+SPAN_EFFORT = 16
 MIN_SPAN = 64
 
 REACH_BANDS = 64
@@ -60,36 +72,68 @@ def exact_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFram
     return shares.mapInArrow(search, list_schema(SEED))
 
 
-def approximate_neighbours(catalogue: DataFrame, n: int, effort: float = SPAN_EFFORT) -> DataFrame:
-    """For every catalogue movie `n` others with their true cosines, nearly all of which are among its nearest.
+def approximate_neighbours(catalogue: DataFrame, n: int, recall: float = RECALL, n_probes: int = PROBES) -> DataFrame:
+    """For every catalogue movie `n` others with their true cosines, of which about `recall` are among its nearest.
 
     Movies are filed under their strongest terms, in an order that puts like next to like, and each is compared only
-    with those in the same spans of that file. A span holds `effort` times the cube root of the number of movies. This
-    takes one sort and no broadcast, whatever the size of the catalogue.
+    with those in the same spans of that file. How many terms and how long a span it takes is measured on the exact
+    lists of `n_probes` movies that a hash picks. If no span is long enough, the search is exact.
     """
-    movies = catalogue.selectExpr(*VECTOR, "true AS is_seed", "true AS is_candidate")
-    return _within_spans(movies, catalogue, n, effort)
+    catalogue = catalogue.select(*VECTOR)
+    movies = catalogue.selectExpr("*", "true AS is_seed", "true AS is_candidate")
+    entries, exact, fillers = concurrently(
+        catalogue.sparkSession,
+        lambda: _filed(movies, max(TERM_COUNTS)),
+        lambda: _probe_lists(catalogue, n_probes, 2 * n),
+        lambda: _fillers(catalogue, n),
+    )
+    listed = pa.table({"movie_id": np.union1d(exact[SEED], unnest(exact["movie_ids"])[1])})
+    theirs = entries.join(F.broadcast(catalogue.sparkSession.createDataFrame(listed)), "movie_id").toArrow()
+    choice = choose_spans(exact, theirs, np.asarray(fillers["movie_id"]), n, recall)
+    if choice is None:
+        return exact_neighbours(catalogue, catalogue, n)
+    log.info("%d terms and spans of %d find %.3f of the probes' neighbours.", choice.n_terms, choice.span, choice.recall)
+    return _within_spans(movies, entries.where(F.col("rank") < choice.n_terms), choice.span, fillers, n)
+
+
+def _probe_lists(catalogue: DataFrame, n_probes: int, n: int) -> pa.Table:
+    """The exact lists of a few movies. They go to the catalogue, which stays where it is."""
+    probes = catalogue.orderBy(F.xxhash64("movie_id"), "movie_id").limit(n_probes).selectExpr("*", "0D AS threshold")
+    shared = scratch_broadcast(catalogue.sparkSession, probes.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from CosineBlock(pa.table(batch)).nearest(shared.value, n).to_batches()
 
+    return merge_lists(catalogue.mapInArrow(search, list_schema(SEED)), SEED, n).toArrow()
 
-def _within_spans(movies: DataFrame, catalogue: DataFrame, n: int, effort: float) -> DataFrame:
-    """For each row that `is_seed`, the best of the candidates in its spans and of the lowest ids, which fill a list."""
-    span = max(MIN_SPAN, n, round(effort * catalogue.count() ** (1 / 3)))
-    fillers = catalogue.select(*VECTOR).orderBy("movie_id").limit(n + 1).toArrow()
+
+def _fillers(catalogue: DataFrame, n: int) -> pa.Table:
+    """The lowest ids, which fill a list that too few movies have a term in common with."""
+    return catalogue.orderBy("movie_id").limit(n + 1).toArrow()
+
+
+def _filed(movies: DataFrame, n_terms: int) -> DataFrame:
+    """(movie_id, is_seed, rank, place): where in the file each of a movie's strongest terms puts it, by rank from 0."""
+    strongest = f"slice(sort_array(arrays_zip(weights, term_ids), false), 1, {n_terms})"
+    entries = movies.selectExpr(
+        *ROLE, f"slice(term_ids, 1, {LIKENESS_TERMS}) AS likeness", f"posexplode_outer({strongest}) AS (rank, term)"
+    )
+    placed = with_position(entries, ["term.term_ids", "likeness", F.desc("term.weights"), *ROLE], "place")
+    return placed.selectExpr(*ROLE, "coalesce(rank, 0) AS rank", "place")
+
+
+def _within_spans(movies: DataFrame, entries: DataFrame, span: int, fillers: pa.Table, n: int) -> DataFrame:
+    """For each movie that `is_seed`, the best of the fillers and of the candidates in the spans of its entries."""
     nothing = arrow_table(list_schema(SEED))
 
     def search(rows: pa.Table) -> pa.Table:
         seeds, found = (rows.filter(rows[role]).select(VECTOR) for role in ("is_seed", "is_candidate"))
         if not len(seeds) or not len(fillers):
             return nothing
-        seeds, candidates = _each_once(seeds), _each_once(pa.concat_tables([found, fillers.cast(found.schema)]))
-        return CosineBlock(candidates).nearest(seeds.append_column("threshold", [np.zeros(len(seeds))]), n)
+        return SmallBlock(_each_once(pa.concat_tables([found, fillers.cast(found.schema)]))).nearest(_each_once(seeds), n)
 
-    strongest = f"slice(sort_array(arrays_zip(weights, term_ids), false), 1, {STRONG_TERMS})"
-    filed = movies.selectExpr(
-        "*", f"slice(term_ids, 1, {LIKENESS_TERMS}) AS likeness", f"inline_outer({strongest}) AS (weight, term_id)"
-    )
-    placed = with_position(filed, ["term_id", "likeness", F.desc("weight"), "movie_id", "is_seed"], "place")
-    spans = placed.selectExpr(*movies.columns, f"place div {span} AS span").groupBy("span")
+    spans = entries.join(movies, ROLE).selectExpr(*movies.columns, f"place div {span} AS span").groupBy("span")
     return merge_lists(spans.applyInArrow(search, list_schema(SEED)), SEED, n)
 
 
@@ -112,7 +156,9 @@ def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> D
     genres, it sees the top or nothing.
     """
     both = stack([seeds.selectExpr("*", "true AS is_seed"), catalogue.selectExpr("*", "false AS is_seed")])
-    rough = _within_spans(both.selectExpr("*", "NOT is_seed AS is_candidate"), catalogue, n, 2 * SPAN_EFFORT)
+    both = both.selectExpr("*", "NOT is_seed AS is_candidate")
+    span = max(MIN_SPAN, 2 * n, round(SPAN_EFFORT * catalogue.count() ** (1 / 3)))
+    rough = _within_spans(both, _filed(both, STRONG_TERMS), span, _fillers(catalogue, n), n)
     candidates = _without_surplus_copies(catalogue, n)
     thresholds = rough.selectExpr(
         f"{SEED} AS movie_id", f"greatest(get(scores, {n - 1}) - {THRESHOLD_MARGIN}, 0) AS threshold"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from matinee.sources.tables import SCHEMAS
@@ -72,6 +73,25 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def spoil(files) -> None:
+    """Make Parquet files unreadable on purpose, to show that nobody reads them."""
+    for path in files:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
+def count_scored(spark, monkeypatch, kernel: type, method: str) -> Accumulator:
+    """Adds up, over all tasks, what a kernel's method adds to its `n_scored`."""
+    total, uncounted = spark.sparkContext.accumulator(0), getattr(kernel, method)
+
+    def counted(self, *arguments):
+        before, result = self.n_scored, uncounted(self, *arguments)
+        total.add(self.n_scored - before)
+        return result
+
+    monkeypatch.setattr(kernel, method, counted)
+    return total
+
+
 def fetch(result: DataFrame | pd.DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas() if isinstance(result, DataFrame) else result
 
