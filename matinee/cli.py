@@ -31,9 +31,10 @@ from matinee.streaming import documents, ratings, service
 # An option has the name of the job's parameter that it sets.
 OPTIONS = {
     "models": {"required": True, "help": "folder that holds the saved content and factor models"},
+    "titles_from": {"metavar": "MODELS", "help": "search the saved content model's title index, not the catalogue"},
     "n": {"type": int, "default": LIST_LENGTH, "help": "movies per list, 1 to 100"},
     "alpha": {"type": float, "default": CONTENT_WEIGHT, "help": "weight of the content side of the hybrid"},
-    "approximate": {"action": "store_true", "help": "search a small part of the catalogue only"},
+    "approximate": {"action": "store_true", "help": "score fewer pairs, and miss a few of the best movies"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
     "strict": {"action": "store_true", "help": "stop if a rating is off the scale"},
     "vocabulary_size": {"type": int, "default": VOCABULARY_SIZE},
@@ -94,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("place-new-movies", serving.place_new_movies, "models", "n")
     add("segment-audience", serving.segment_audience, "models")
     add("answer-titles", serving.answer_title_requests, "models")
-    add("answer-searches", serving.answer_searches)
+    add("answer-searches", serving.answer_searches, "titles_from")
     add("export-responses", presentation.export_responses)
     add("export-answers", presentation.export_answers, "models")
     add("write-prompts", presentation.write_prompts, "template")

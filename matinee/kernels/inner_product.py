@@ -13,60 +13,105 @@ LENGTH_MARGIN = 1 + 1e-12
 # This many of the lowest movie ids are scored first. They settle the lists of users whose predictions all tie.
 TIE_BREAKERS = 256
 
+MOVIES_PER_CLUSTER = 64
+# Clusters are small, so it takes more users to fill a matrix product.
+USERS_PER_CLUSTER_STEP = 2048
+# Movies are grouped by direction once their lengths lie within this ratio, and by length until then.
+LIKE_LENGTHS = 2
+# A cluster's ellipsoid is the one that touches the sides of its bounding box, enlarged by this factor.
+STRETCH = 1.25
+# An approximate search opens nothing for a gain of fewer stars than this.
+SCORE_MARGIN = 0.015
+
+
+class Clusters:
+    """Vectors in small clusters of like length and direction, each described by an ellipsoid.
+
+    In a hundred dimensions the corners of a bounding box are empty, and hardly a vector points a user's way, so both
+    box and length overstate what a cluster has to offer several times over. The ellipsoid is close but no guarantee.
+    """
+
+    def __init__(self, vectors: np.ndarray):
+        lengths = np.linalg.norm(vectors, axis=1)
+        self.members = _halved(np.arange(len(vectors)), vectors, lengths)
+        lows, highs = (np.array([end(vectors[rows], axis=0) for rows in self.members]).T for end in (np.min, np.max))
+        self.centres, self.squared_axes = (lows + highs) / 2, (STRETCH * (highs - lows) / 2) ** 2
+
+    def reach(self, users: np.ndarray) -> np.ndarray:
+        """For each user and cluster, the largest inner product within the ellipsoid."""
+        return users @ self.centres + np.sqrt(users**2 @ self.squared_axes)
+
 
 class FactorBlock:
     """A block of (movie_id, factors), cut into steps from the longest vectors to the shortest.
 
     A prediction is at most the user's mean plus the product of both vectors' lengths, so a user skips every step
-    that cannot improve on the list they already have. Other columns of the movies come back as further lists.
+    that cannot improve on the list they already have. An `approximate` search also skips the `Clusters` of a step that
+    point elsewhere. Other columns of the movies come back as further lists. `n_scored` counts the inner products.
     """
 
-    def __init__(self, movies: pa.Table, n: int):
+    def __init__(self, movies: pa.Table, n: int, approximate: bool = False):
         movies = movies.sort_by("movie_id")
-        self.n, self.details = n, movies.drop_columns(["movie_id", "factors"])
+        self.n, self.approximate, self.details = n, approximate, movies.drop_columns(["movie_id", "factors"])
         self.ids, self.vectors = np.asarray(movies["movie_id"]), to_matrix(movies["factors"])
         self.lengths = np.linalg.norm(self.vectors, axis=1) * LENGTH_MARGIN
         order = np.lexsort((-self.lengths, np.arange(len(self.ids)) >= TIE_BREAKERS))
         self.steps = [np.sort(order[at : at + MOVIES_PER_STEP]) for at in range(0, len(order), MOVIES_PER_STEP)]
         self.step_of = np.argsort(order) // MOVIES_PER_STEP
+        self.n_scored, self._clusters = 0, {}
 
     def best_unrated(self, users: pa.RecordBatch | pa.Table) -> pa.Table:
-        """(user_id, movie_ids, scores), best first, for (user_id, user_mean, factors, rated) rows.
-
-        If the rows have a `floor`, a user also skips every step that cannot score above it.
-        """
-        return pa.concat_tables(map(self._best_unrated, slices(users, USERS_PER_STEP))).combine_chunks()
+        """(user_id, movie_ids, scores), best first, for (user_id, user_mean, factors, rated) rows."""
+        parts = slices(users, USERS_PER_CLUSTER_STEP if self.approximate else USERS_PER_STEP)
+        return pa.concat_tables(map(self._best_unrated, parts)).combine_chunks()
 
     def _best_unrated(self, users: pa.RecordBatch | pa.Table) -> pa.Table:
         means, vectors = np.asarray(users["user_mean"]), to_matrix(users["factors"])
         lengths = np.linalg.norm(vectors, axis=1)
-        floors = np.asarray(users["floor"]) if "floor" in users.column_names else EXCLUDED
         offsets, rated_ids = unnest(users["rated"])
         raters, rated = np.repeat(np.arange(len(users)), np.diff(offsets)), locate(self.ids, rated_ids)
         rated_steps = np.where(rated >= 0, self.step_of[rated], -1)
-
         best = np.zeros((len(users), self.n), dtype=np.int64)
         best_scores = np.full((len(users), self.n), EXCLUDED)
-        for number, step in enumerate(self.steps):
-            ceiling = np.clip(means + lengths * self.lengths[step].max(), MIN_RATING, MAX_RATING)
-            gain = ranking_keys(ceiling) - ranking_keys(best_scores[:, -1])
-            is_open = (ceiling > floors) & ((gain > 0) | ((gain == 0) & (step[0] < best[:, -1])))
-            rows = np.flatnonzero(is_open)
-            if not len(rows):
-                continue
-            scores = vectors[rows] @ self.vectors[step].T
+
+        def hopeful(rows: np.ndarray, reach: np.ndarray, movies: np.ndarray) -> np.ndarray:
+            ceiling, last = np.clip(means[rows] + reach, MIN_RATING, MAX_RATING), best_scores[rows, -1]
+            if self.approximate:
+                return rows[ceiling > last + SCORE_MARGIN]
+            gain = ranking_keys(ceiling) - ranking_keys(last)
+            return rows[(gain > 0) | ((gain == 0) & (movies[0] < best[rows, -1]))]
+
+        def visit(rows: np.ndarray, movies: np.ndarray, is_rated: np.ndarray) -> None:
+            scores = vectors[rows] @ self.vectors[movies].T
+            self.n_scored += scores.size
             scores += means[rows, None]
             np.clip(scores, MIN_RATING, MAX_RATING, out=scores)
-            seen = (rated_steps == number) & is_open[raters]
-            scores[np.searchsorted(rows, raters[seen]), np.searchsorted(step, rated[seen])] = EXCLUDED
-
+            scores[is_rated] = EXCLUDED
             improves = ranking_keys(scores.max(axis=1)) >= ranking_keys(best_scores[rows, -1])
             rows, scores = rows[improves], scores[improves]
             columns = best_columns(scores, self.n)
             best[rows], best_scores[rows] = self._merge(
-                np.hstack([best[rows], step[columns]]),
+                np.hstack([best[rows], movies[columns]]),
                 np.hstack([best_scores[rows], np.take_along_axis(scores, columns, axis=1)]),
             )
+
+        for number, step in enumerate(self.steps):
+            rows = hopeful(np.arange(len(users)), lengths * self.lengths[step].max(), step)
+            if not len(rows):
+                continue
+            is_rated, here = np.zeros((len(users), len(step)), bool), rated_steps == number
+            is_rated[raters[here], np.searchsorted(step, rated[here])] = True
+            if not self.approximate:
+                visit(rows, step, is_rated[rows])
+                continue
+            if number not in self._clusters:
+                self._clusters[number] = Clusters(self.vectors[step])
+            reaches = self._clusters[number].reach(vectors[rows])
+            self.n_scored += 2 * reaches.size
+            for members, reach in zip(self._clusters[number].members, reaches.T):
+                if len(visitors := hopeful(rows, reach, step[members])):
+                    visit(visitors, step[members], is_rated[visitors[:, None], members])
+
         found = best_scores != EXCLUDED
         lists = {"movie_ids": to_lists(self.ids[best], found), "scores": to_lists(best_scores, found)}
         for name, details in zip(self.details.column_names, self.details.columns):
@@ -77,3 +122,16 @@ class FactorBlock:
         keys = movies - ranking_keys(scores).astype(np.int64) * len(self.ids)
         order = np.argsort(keys, axis=1, kind="stable")[:, : self.n]
         return np.take_along_axis(movies, order, axis=1), np.take_along_axis(scores, order, axis=1)
+
+
+def _halved(rows: np.ndarray, vectors: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Clusters of the rows, the longer vectors first. Like lengths are split along the way in which they differ most."""
+    if len(rows) <= MOVIES_PER_CLUSTER:
+        return [np.sort(rows)]
+    if lengths[rows].max() >= LIKE_LENGTHS * lengths[rows].min():
+        keys = -lengths[rows]
+    else:
+        centred = vectors[rows] - vectors[rows].mean(axis=0)
+        keys = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1]
+    halves = np.array_split(rows[np.argsort(keys, kind="stable")], 2)
+    return [cluster for half in halves for cluster in _halved(half, vectors, lengths)]

@@ -1,19 +1,24 @@
 """The content model: a TF-IDF vector for every movie of the clean catalogue."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.documents import movie_documents
+from matinee.operators.joins import lookup
 from matinee.operators.neighbours import SEED, approximate_neighbours, exact_neighbours
-from matinee.operators.tasks import spread
+from matinee.operators.search import InvertedIndex, Titles, by_phrase
+from matinee.operators.tasks import spread, task_count
 from matinee.operators.tfidf import VOCABULARY_SIZE, fit_vocabulary, term_weights, tfidf_vectors, tokenise
+from matinee.sources.join_layout import JoinLayout
 from matinee.sources.releases import Release, require_release
 from matinee.sources.scratch import materialise
 
 SIMILARITY_DECIMALS = 4
 SAVED_NEIGHBOURS = 200
+LISTS_PER_BUCKET = (500, 5_000)
+TITLE_INDEX = "title_index"
 
 
 @dataclass(frozen=True)
@@ -22,12 +27,14 @@ class ContentModel:
 
     Neighbours come as (seed_movie_id, movie_ids, scores) lists whose similarities are rounded after ranking. Every
     movie's first `n_saved` are searched once, in training, and kept in `saved_lists`, so serving only looks them up.
+    They lie in buckets of their seed, where they stay in a join.
     """
 
     movies: DataFrame
     vocabulary: DataFrame
     saved_lists: DataFrame | None = None
     n_saved: int = 0
+    title_index: InvertedIndex | None = None
 
     @classmethod
     def fit_into(
@@ -42,20 +49,26 @@ class ContentModel:
         vocabulary = release.write("vocabulary", fit_vocabulary(tokenised, vocabulary_size))
         movies = release.write("movies", tfidf_vectors(tokenised, vocabulary))
         if n_neighbours:
-            release.write("neighbours", _rounded(exact_neighbours(movies, movies, n_neighbours)))
+            layout = JoinLayout(SEED, task_count(release.spark, movies.count(), *LISTS_PER_BUCKET))
+            release.write_for_joins("neighbours", _rounded(exact_neighbours(movies, movies, n_neighbours)), layout)
         release.facts["n_neighbours"] = n_neighbours
         return cls._read(release)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContentModel":
-        return cls._read(require_release(spark, folder, "content model"))
+        release = require_release(spark, folder, "content model")
+        return replace(cls._read(release), title_index=InvertedIndex.load(release, TITLE_INDEX))
 
     @classmethod
     def _read(cls, release: Release) -> "ContentModel":
         n_saved = release.facts.get("n_neighbours", 0)
-        lists = release.read("neighbours") if n_saved else None
+        lists = release.read_for_joins("neighbours") if n_saved else None
         return cls(release.read("movies"), release.read("vocabulary"), lists, n_saved)
 
+    def titles(self) -> Titles:
+        """The movies' titles for searches by phrase, through their saved index if there is one."""
+        return self.title_index or by_phrase(self.movies)
+
     def weights(self) -> DataFrame:
         """(movie_id, term, term_count, weight)."""
         return term_weights(self.movies, self.vocabulary)
@@ -65,7 +78,7 @@ class ContentModel:
 
         def chosen(frame: DataFrame, key: str) -> DataFrame:
             wanted = None if seeds is None else seeds.selectExpr(f"{SEED} AS {key}").distinct()
-            return frame if wanted is None else frame.join(wanted, key, "left_semi")
+            return frame if wanted is None else lookup(frame, wanted, key, "left_semi")
 
         if n > self.n_saved:
             return materialise(_rounded(exact_neighbours(chosen(self.movies, "movie_id"), self.movies, n)))

@@ -21,9 +21,11 @@ from matinee.operators.interactions import (
     user_means,
 )
 from matinee.operators.products import Tiles, unpacked
-from matinee.operators.retrieval import MovieIndex, nearly_best_unrated
+from matinee.operators.retrieval import MovieIndex
 from matinee.operators.svd import truncated_svd
-from matinee.operators.tasks import spread
+from matinee.operators.tasks import spread, task_count
+from matinee.session import concurrently
+from matinee.sources.join_layout import JoinLayout
 from matinee.sources.literals import small_frame
 from matinee.sources.releases import Release, require_release, scratch_release
 from matinee.sources.scratch import materialise
@@ -31,6 +33,7 @@ from matinee.sources.scratch import materialise
 RANK = 100
 # The prediction for a user or a movie that the model has never seen.
 FALLBACK_RATING = 3.5
+RATINGS_PER_USER_BUCKET = (10_000, 2_000_000)
 
 
 class Split(NamedTuple):
@@ -47,6 +50,10 @@ class Split(NamedTuple):
         """(user_id, movie_id, actual)."""
         return self.rows.where("split = 'test'").selectExpr(*PAIR, "rating AS actual")
 
+    def user_layout(self) -> JoinLayout:
+        """Buckets for the users of a model of these rows, for saving one that is to serve many times."""
+        return JoinLayout("user_id", task_count(self.rows.sparkSession, self.rows.count(), *RATINGS_PER_USER_BUCKET))
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -77,11 +84,14 @@ class FactorModel:
     """`users` is (user_id, n_train, user_mean, factors) and `movies` is (movie_id, n_train, factors).
 
     User vectors carry the singular values, which `spectrum` lists as (factor, sigma). Movie vectors are orthonormal.
+    A model that was saved with a `layout` also has its users as `bucketed_users`, which stay in place when it serves.
     """
 
     users: DataFrame
     movies: DataFrame
     spectrum: DataFrame
+    layout: JoinLayout | None = None
+    bucketed_users: DataFrame | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED) -> "FactorModel":
@@ -95,11 +105,16 @@ class FactorModel:
 
     @classmethod
     def _read(cls, release: Release) -> "FactorModel":
-        return cls(release.read("user_factors"), release.read("movie_factors"), release.read("spectrum"))
+        tables = map(release.read, ("user_factors", "movie_factors", "spectrum"))
+        return cls(*tables, release.layout("user_factors"), release.read_for_joins("user_factors"))
 
-    def save(self, release: Release) -> "FactorModel":
+    def save(self, release: Release, layout: JoinLayout | None = None) -> "FactorModel":
         """Write the model's tables and return the model as stored, so that Spark knows their true size in joins."""
-        release.write_all(user_factors=self.users, movie_factors=self.movies, spectrum=self.spectrum)
+        concurrently(
+            release.spark,
+            lambda: release.write_for_joins("user_factors", self.users, layout),
+            lambda: release.write_all(movie_factors=self.movies, spectrum=self.spectrum),
+        )
         return self._read(release)
 
     def stored(self) -> "FactorModel":
@@ -121,14 +136,22 @@ class FactorModel:
         return per_rank.select(*pairs.columns, "n_factors", _prediction("cells[at]", fallback))
 
     def best_unrated(
-        self, rated: DataFrame, n: int, users: DataFrame | None = None, approximate: bool = False
+        self,
+        rated: DataFrame,
+        n: int,
+        users: DataFrame | None = None,
+        approximate: bool = False,
+        index: MovieIndex | None = None,
     ) -> DataFrame:
-        """(user_id, movie_ids, scores) lists for those of `users` that the model knows; by default for all."""
-        chosen = self.users if users is None else self.users.join(users, "user_id", "left_semi")
-        movies = self.movies.select("movie_id", "factors")
-        if approximate:
-            return nearly_best_unrated(chosen, movies, rated, n)
-        return MovieIndex(movies).best_unrated(chosen, rated, n)
+        """(user_id, movie_ids, scores) lists for those of `users` that the model knows; by default for all.
+
+        An `index` of the model's movies spares a caller who asks many times from preparing one each time.
+        """
+        chosen = self.users if self.layout is None else self.bucketed_users
+        if users is not None:
+            chosen = chosen.join(users if self.layout is None else self.layout.dealt(users), "user_id", "left_semi")
+        index = index or MovieIndex(self.movies.select("movie_id", "factors"))
+        return index.best_unrated(chosen, rated, n, approximate, self.layout)
 
     def fold_in(self, ratings: DataFrame, min_ratings: int = 5) -> "FactorModel":
         """A model of the raters that this one does not know, made by projecting their rows onto its movie vectors."""

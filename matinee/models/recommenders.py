@@ -25,7 +25,7 @@ from matinee.operators.routing import (
     require_list_length,
     user_routes,
 )
-from matinee.operators.search import Searchable, by_phrase
+from matinee.operators.search import Titles
 from matinee.operators.tasks import spread
 from matinee.session import concurrently
 from matinee.sources.buckets import BucketedTable, Buckets
@@ -154,8 +154,8 @@ class Recommender:
         return materialise(most_popular(self.ratings, self.movies, MAX_LIST_LENGTH))
 
     @cached_property
-    def titles(self) -> Searchable:
-        return by_phrase(self.content.movies).stored()
+    def titles(self) -> Titles:
+        return self.content.titles()
 
     @cached_property
     def movie_index(self) -> MovieIndex:
@@ -183,8 +183,7 @@ class Recommender:
         content_side, index = concurrently(
             users.sparkSession, lambda: content_sources(theirs, self.content, n), lambda: self.movie_index
         )
-        known = self.factors.users.join(users, "user_id", "left_semi")
-        return content_side._replace(predictions=index.best_unrated(known, theirs, n))
+        return content_side._replace(predictions=self.factors.best_unrated(theirs, n, users, index=index))
 
     def recommend(self, users: DataFrame, n: int = LIST_LENGTH, alpha: float = CONTENT_WEIGHT) -> DataFrame:
         """`n` movies for every user by the route that their number of ratings allows.

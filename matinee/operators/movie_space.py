@@ -9,6 +9,7 @@ and take the same steps, so they differ only in where the numbers are kept.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,15 @@ from matinee.functions.columns import exprs
 from matinee.kernels.arrays import hashed_noise, pack, to_lists, to_matrix, unnest
 from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR, USER_MEAN, mean_centre, user_means
-from matinee.operators.products import Tiles, packed_schema, stored_vectors, unpacked
+from matinee.operators.products import Tiles, packed_schema, unpacked
 from matinee.operators.ranking import top_overall
-from matinee.operators.tasks import spread, sum_over_batches, task_count
-from matinee.sources.scratch import materialise, scratch_broadcast
+from matinee.operators.tasks import sum_over_batches, task_count
+from matinee.sources.join_layout import JoinLayout
+from matinee.sources.scratch import materialise, scratch_broadcast, scratch_folder
 
 MAX_BROADCAST_CELLS = 1 << 23
 RATINGS_PER_TASK = (10_000, 20_000_000)
+MOVIES_PER_BUCKET = (2_000, 20_000)
 PACKED_BLOCK = packed_schema("movie_id")
 
 
@@ -98,19 +101,23 @@ class BroadcastSpace(ArraySpace):
         )
 
 
-class TableBlock:
+class TableBlock(NamedTuple):
     """A block as a stored (movie_id, packed factors) table."""
 
-    def __init__(self, vectors: DataFrame, width: int):
-        self.vectors, self.width = stored_vectors(vectors), width
+    vectors: DataFrame
+    width: int
 
 
 class PartitionedSpace:
-    """The operations of `BroadcastSpace` on blocks that are tables. Only width-by-width matrices leave Spark."""
+    """The operations of `BroadcastSpace` on blocks that are tables. Only width-by-width matrices leave Spark.
+
+    All blocks lie in the same buckets, and so make up one wide basis that `inner` and `combine` read without a shuffle.
+    """
 
     def __init__(self, ratings: DataFrame, movies: DataFrame):
         self.users = materialise(user_means(ratings).withColumnRenamed("n_ratings", "n_train"))
         self.movies = materialise(movies)
+        self.layout = JoinLayout("movie_id", task_count(ratings.sparkSession, self.movies.count(), *MOVIES_PER_BUCKET))
         self.tiles = Tiles(mean_centre(ratings, self.users).selectExpr(*PAIR, "centred AS value"))
 
     def start(self, width: int, seed: int) -> TableBlock:
@@ -123,11 +130,12 @@ class PartitionedSpace:
                 yield pa.record_batch({"movie_id": ids, "factors": pack(block)})
 
         most_rated = top_overall(self.movies, [F.desc("n_train"), "movie_id"], width).drop("n_train")
-        ranked = spread(self.movies, "movie_id").join(most_rated, "movie_id", "left").fillna({"rank": width + 1})
-        return TableBlock(ranked.mapInArrow(draw, PACKED_BLOCK), width)
+        ranked = self.movies.join(most_rated, "movie_id", "left").fillna({"rank": width + 1})
+        return self._stored(self.layout.dealt(ranked).mapInArrow(draw, PACKED_BLOCK), width)
 
     def gram_product(self, block: TableBlock) -> TableBlock:
-        return TableBlock(self.tiles.weighted_sums(self._product(block), "user_id"), block.width)
+        sums = self.tiles.weighted_sums(self._product(block), "user_id", self.layout.n_buckets)
+        return self._stored(sums, block.width)
 
     def inner(self, blocks: Sequence[TableBlock]) -> np.ndarray:
         width = blocks[-1].width
@@ -144,7 +152,7 @@ class PartitionedSpace:
                 factors = pack(to_matrix(batch["factors"]) @ weights)
                 yield pa.record_batch({"movie_id": batch["movie_id"], "factors": factors})
 
-        return TableBlock(_side_by_side(blocks).mapInArrow(multiply, PACKED_BLOCK), weights.shape[1])
+        return self._stored(_side_by_side(blocks).mapInArrow(multiply, PACKED_BLOCK), weights.shape[1])
 
     def vectors(self, block: TableBlock) -> tuple[DataFrame, DataFrame]:
         users = self.users.join(unpacked(self._product(block), "user_id"), "user_id")
@@ -153,6 +161,12 @@ class PartitionedSpace:
     def _product(self, block: TableBlock) -> DataFrame:
         return self.tiles.weighted_sums(block.vectors, "movie_id")
 
+    def _stored(self, vectors: DataFrame, width: int) -> TableBlock:
+        """A block's rows are wide, so it is never broadcast."""
+        path = scratch_folder(vectors.sparkSession, "block")
+        self.layout.write(vectors, path)
+        return TableBlock(self.layout.read(vectors.sparkSession, vectors.schema, path).hint("merge"), width)
+
 
 Space = ArraySpace | PartitionedSpace
 Block = np.ndarray | TableBlock

@@ -16,7 +16,7 @@ from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import PAIR
 from matinee.operators.ranking import with_position
 from matinee.operators.tasks import task_count
-from matinee.sources.scratch import materialise, temporary_tables
+from matinee.sources.scratch import temporary_tables
 
 CELLS_PER_TILE = 100_000
 TILES_PER_TASK = (1, 100)
@@ -80,22 +80,27 @@ class Tiles:
         deliveries = self._needs[source].join(offered, source).repartition(self._n_tasks, "for_tile")
         return self._rows.groupBy("tile").cogroup(deliveries.groupBy("for_tile")).applyInArrow(meet, schema)
 
-    def weighted_sums(self, vectors: DataFrame, source: str) -> DataFrame:
-        """For each id of the other side, the sum of value times vector over its cells, as packed `factors`."""
+    def weighted_sums(self, vectors: DataFrame, source: str, n_partitions: int | None = None) -> DataFrame:
+        """For each id of the other side, the sum of value times vector over its cells, as `added_up` gives it."""
         target = OTHER_SIDE[source]
 
         def multiply(ids: np.ndarray, rows: SparseRows, matrix: np.ndarray) -> pa.Table:
             return pa.table({target: ids, "factors": pack(rows.times(matrix))})
 
-        return added_up(self.apply(multiply, vectors, source, packed_schema(target)), target)
+        return added_up(self.apply(multiply, vectors, source, packed_schema(target)), target, n_partitions=n_partitions)
 
 
 def packed_schema(key: str) -> str:
     return f"{key} bigint, factors binary"
 
 
-def added_up(parts: DataFrame, key: str, finish: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
-    """(key, packed factors) with the sum of each key's parts, or with what `finish` makes of a matrix of such sums."""
+def added_up(
+    parts: DataFrame, key: str, finish: Callable[[np.ndarray], np.ndarray] = np.asarray, n_partitions: int | None = None
+) -> DataFrame:
+    """(key, packed factors) with the sum of each key's parts, or with what `finish` makes of a matrix of such sums.
+
+    The result is in hash partitions of the key: as many as Spark likes, unless their number is given.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last id of a batch may go on in the next, so its sum is held back.
@@ -111,12 +116,8 @@ def added_up(parts: DataFrame, key: str, finish: Callable[[np.ndarray], np.ndarr
         if held_ids is not None:
             yield pa.record_batch({key: held_ids, "factors": pack(finish(held_sums))})
 
-    return parts.repartition(key).sortWithinPartitions(key).mapInArrow(add_up, packed_schema(key))
-
-
-def stored_vectors(vectors: DataFrame) -> DataFrame:
-    """`materialise` for a step of a loop. Its rows are wide, so it is never broadcast."""
-    return materialise(vectors).hint("merge")
+    dealt = parts.repartition(key) if n_partitions is None else parts.repartition(n_partitions, key)
+    return dealt.sortWithinPartitions(key).mapInArrow(add_up, packed_schema(key))
 
 
 def unpacked(vectors: DataFrame, key: str) -> DataFrame:

@@ -14,23 +14,19 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs, ranking_key
 from matinee.functions.ratings import clip_to_scale
 from matinee.functions.vectors import dot
-from matinee.kernels.arrays import EXCLUDED
-from matinee.kernels.inner_product import LENGTH_MARGIN, TIE_BREAKERS, FactorBlock
+from matinee.kernels.inner_product import LENGTH_MARGIN, SCORE_MARGIN, TIE_BREAKERS, FactorBlock
 from matinee.operators.blocks import lanes_for, list_schema, merge_lists, search_blocks
 from matinee.operators.joins import with_totals
 from matinee.operators.ranking import top_overall, with_position
+from matinee.sources.join_layout import JoinLayout
 from matinee.sources.scratch import materialise, scratch_broadcast
 
 MAX_BROADCAST_CELLS = 1 << 23
 MOVIES_PER_BLOCK = 1 << 15
-# The approximate search starts from the exact lists of this many users.
-PROBE_USERS = 1024
-# At every rank, an approximate list is within this many stars of the exact one.
-SCORE_MARGIN = 0.015
 
 
 class MovieIndex:
-    """The movie side, prepared once for any number of exact searches.
+    """The movie side, prepared once for any number of searches.
 
     It is broadcast if it is measured to be small, and stored in blocks by length otherwise; the lists are the same.
     Any columns besides `movie_id` and `factors` come back as further lists, which saves a join for each entry.
@@ -44,29 +40,32 @@ class MovieIndex:
         self._shared = scratch_broadcast(movies.sparkSession, movies.toArrow()) if is_small else None
         self._members = movies if is_small else _blocks_by_length(movies)
 
-    def best_unrated(self, users: DataFrame, rated: DataFrame, n: int, floors: DataFrame | None = None) -> DataFrame:
+    def best_unrated(
+        self, users: DataFrame, rated: DataFrame, n: int, approximate: bool = False, layout: JoinLayout | None = None
+    ) -> DataFrame:
         """(user_id, movie_ids, scores) lists of clipped predictions, best first, ties to the lower movie id.
 
-        With `floors` (user_id, floor), a user's list may lack movies that score no more than their floor.
+        An `approximate` search gives true scores too, but passes over the clusters of movies that, by their length and
+        direction, promise a user no gain of more than `SCORE_MARGIN`. If the users lie in the buckets of a `layout`,
+        their ratings go to them.
         """
         users, rated = users.select("user_id", "user_mean", "factors"), rated.select("user_id", "movie_id")
-        if floors is not None:
-            users = users.join(floors, "user_id", "left").fillna({"floor": EXCLUDED})
         shared = self._shared
         if shared is None:
-            return self._visit_blocks(users, rated, n)
+            return self._visit_blocks(users, rated, n, approximate)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = FactorBlock(shared.value, n)
+            block = FactorBlock(shared.value, n, approximate)
             for batch in batches:
                 yield from block.best_unrated(batch).to_batches()
 
         # Keeping to the model's movies bounds each user's list by the size that has been checked.
-        relevant = rated.join(self._members.select("movie_id"), "movie_id", "left_semi")
+        relevant = rated.join(F.broadcast(self._members.select("movie_id")), "movie_id", "left_semi")
+        relevant = relevant if layout is None else layout.dealt(relevant)
         rated_lists = relevant.groupBy("user_id").agg(F.collect_list("movie_id").alias("rated"))
         return users.join(rated_lists, "user_id", "left").mapInArrow(search, self._schema)
 
-    def _visit_blocks(self, users: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    def _visit_blocks(self, users: DataFrame, rated: DataFrame, n: int, approximate: bool) -> DataFrame:
         """Every user visits the block of the longest vectors, and then only the blocks that could improve the result.
 
         Blocks are judged in tiers of 1, 2, 4... so that their bounds fit in one small array.
@@ -84,7 +83,7 @@ class MovieIndex:
                 self._members.drop("length"),
                 lanes_for(visits),
                 "user_id",
-                lambda batch, block: FactorBlock(block, n).best_unrated(batch),
+                lambda batch, block: FactorBlock(block, n, approximate).best_unrated(batch),
                 self._schema,
             )
 
@@ -101,8 +100,8 @@ class MovieIndex:
         )
         gain = ranking_key("ceiling") - ranking_key("last_score")
         is_open = F.isnull("last_score") | (gain > 0) | ((gain == 0) & F.expr("lowest_id < last_id"))
-        if "floor" in users.columns:
-            is_open &= F.col("ceiling") > F.col("floor")
+        if approximate:
+            is_open = F.expr(f"last_score IS NULL OR ceiling > last_score + {SCORE_MARGIN}")
         visitors = (
             with_totals(users.join(to_beat, "user_id").withColumn("length", F.sqrt(dot("factors", "factors"))), tiers)
             .selectExpr("* EXCEPT (tiers)", "inline(tiers)")
@@ -113,22 +112,6 @@ class MovieIndex:
         return merge_lists(first_lists.unionByName(visit(visitors)), "user_id", n)
 
 
-def nearly_best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    """Lists with exact scores, such that no movie left out beats a list's last one by more than `SCORE_MARGIN`.
-
-    A hash picks `PROBE_USERS` users, whose `2 * n` best movies give every user a first list. Each user then searches
-    all parts of the catalogue whose bound exceeds that list's last score by the margin; a short list rules nothing out.
-    """
-    everything = MovieIndex(movies)
-    probes = top_overall(users.select("user_id"), [F.xxhash64("user_id"), "user_id"], PROBE_USERS)
-    theirs = (frame.join(probes, "user_id", "left_semi") for frame in (users, rated))
-    pool = everything.best_unrated(*theirs, 2 * n).selectExpr("explode(movie_ids) AS movie_id")
-    likely = materialise(movies.join(pool, "movie_id", "left_semi"))
-    first_lists = materialise(MovieIndex(likely).best_unrated(users, rated, n))
-    floors = first_lists.select("user_id", (F.get("scores", n - 1) + SCORE_MARGIN).alias("floor"))
-    return merge_lists(first_lists.unionByName(everything.best_unrated(users, rated, n, floors)), "user_id", n)
-
-
 def _blocks_by_length(movies: DataFrame) -> DataFrame:
     lowest_ids = top_overall(movies.select("movie_id"), ["movie_id"], TIE_BREAKERS)
     measured = with_totals(movies, lowest_ids.selectExpr("max(movie_id) AS last_tie_breaker")).select(

@@ -4,6 +4,7 @@ A title can only contain a query if it contains every fragment of it. So each di
 that hold its rarest fragment, and only those are compared with the whole query.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from matinee.functions.text import search_form, words_and_pairs
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.operators.tasks import spread
+from matinee.session import concurrently
+from matinee.sources.buckets import BucketedTable, Buckets
+from matinee.sources.releases import Release
 from matinee.sources.scratch import materialise
 
 # A substring query is cut into fragments of the largest of these lengths that fits it.
@@ -32,9 +36,49 @@ class Searchable(NamedTuple):
         each = F.explode(F.array_distinct(fragments)).alias("fragment")
         return cls(titles, spread(titles, "movie_id").select("movie_id", each))
 
-    def stored(self) -> "Searchable":
-        """The same with its fragments computed once, for many searches."""
-        return Searchable(self.titles, materialise(self.fragments))
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """Each `needle_key` of the (needle_key, fragment) rows beside the titles that hold its rarest fragment."""
+        offered = materialise(lookup(self.fragments, wanted.select("fragment").distinct(), "fragment", "left_semi"))
+        return _rarest(wanted, _fragment_counts(offered)).join(offered, "fragment").join(self.titles, "movie_id")
+
+    def save(self, release: Release, name: str) -> None:
+        """Write the `InvertedIndex` of these titles, for many searches."""
+        postings = materialise(self.fragments)
+
+        def write(part: str, rows: DataFrame) -> dict:
+            buckets = Buckets.sized_for(rows, "movie_id" if part == "titles" else "fragment")
+            buckets.write(rows, release.path(f"{name}/{part}"))
+            return {"schema": rows.schema.toDDL(), "buckets": list(buckets)}
+
+        parts = zip(InvertedIndex._fields, (materialise(_fragment_counts(postings)), postings, self.titles))
+        release.facts[name] = concurrently(release.spark, *(partial(write, *part) for part in parts))
+
+
+class InvertedIndex(NamedTuple):
+    """A saved `Searchable`. A search counts nothing, and reads only the buckets of its own fragments and candidates."""
+
+    counts: BucketedTable
+    postings: BucketedTable
+    titles: BucketedTable
+
+    @classmethod
+    def load(cls, release: Release, name: str) -> "InvertedIndex | None":
+        """The index that was saved under this name, if any."""
+        if name not in release.facts:
+            return None
+        return cls._make(
+            Buckets(*saved["buckets"]).read(release.spark, saved["schema"], release.path(f"{name}/{part}"))
+            for part, saved in zip(cls._fields, release.facts[name])
+        )
+
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """The same as `Searchable.candidates`."""
+        rarest = materialise(_rarest(wanted, self.counts.around(wanted)))
+        found = materialise(rarest.join(self.postings.around(rarest), "fragment"))
+        return found.join(self.titles.around(found), "movie_id")
+
+
+Titles = Searchable | InvertedIndex
 
 
 def title_index(catalogue: DataFrame) -> DataFrame:
@@ -55,31 +99,35 @@ def by_phrase(catalogue: DataFrame) -> Searchable:
     return Searchable.of(titles, words_and_pairs("split(trim(text), ' ')"))
 
 
-def search_titles(queries: DataFrame, phrases: Searchable, n: int = 5) -> DataFrame:
+def search_titles(queries: DataFrame, phrases: Titles, n: int = 5) -> DataFrame:
     """Add (rank, movie_id, title) for the `n` shortest titles that hold `query_text` as a whole-word phrase."""
     asked = queries.withColumn("needle", _padded(search_form("query_text")))
     best = top_per_group(_phrase_matches(asked, phrases), ["needle"], [F.length("text"), "first_movie_id"], n)
     return lookup(asked, best.select("needle", "rank", "movie_id", "title"), "needle").drop("needle")
 
 
-def resolve_titles(queries: DataFrame, phrases: Searchable) -> DataFrame:
+def resolve_titles(queries: DataFrame, phrases: Titles) -> DataFrame:
     """Add (movie_id, title, n_matches) for the best whole-word match of `query_text`: the shortest, so an equal one."""
     asked = queries.withColumn("needle", _padded(search_form("query_text")))
     return _with_best_match(asked, _phrase_matches(asked, phrases), "length(text), first_movie_id")
 
 
-def resolve_titles_by_substring(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
+def by_substring(catalogue: DataFrame) -> Searchable:
+    """The catalogue's titles, ready for `resolve_titles_by_substring`."""
+    overlapping = f"""flatten(transform({FRAGMENT_LENGTHS},
+        width -> regexp_extract_all(text, concat('(?s)(?=(.{{', width, '}})).'), 1)))"""
+    return Searchable.of(catalogue.select("movie_id", "title", F.lower("title").alias("text")), F.expr(overlapping))
+
+
+def resolve_titles_by_substring(queries: DataFrame, substrings: Titles) -> DataFrame:
     """Add (movie_id, title, n_matches) for the best literal, case-blind match of the non-empty `query_text`.
 
     Titles that start with the query come first, then the lower movie id.
     """
     asked = queries.withColumn("needle", F.lower("query_text"))
-    titles = catalogue.select("movie_id", "title", F.lower("title").alias("text"))
     width = f"array_max(filter({FRAGMENT_LENGTHS}, width -> width <= length(needle)))"
     side_by_side = f"regexp_extract_all(needle, concat('(?s).{{', {width}, '}}'), 0)"
-    overlapping = f"""flatten(transform({FRAGMENT_LENGTHS},
-        width -> regexp_extract_all(text, concat('(?s)(?=(.{{', width, '}})).'), 1)))"""
-    matches = _containing(asked, F.expr(side_by_side), Searchable.of(titles, F.expr(overlapping)))
+    matches = _containing(asked, F.expr(side_by_side), substrings)
     return _with_best_match(asked, matches, "NOT startswith(text, needle), movie_id")
 
 
@@ -87,28 +135,27 @@ def _padded(words: Column | str) -> Column:
     return F.concat(F.lit(" "), words, F.lit(" "))
 
 
-def _phrase_matches(asked: DataFrame, phrases: Searchable) -> DataFrame:
+def _phrase_matches(asked: DataFrame, phrases: Titles) -> DataFrame:
     return _containing(asked, words_and_pairs("split(trim(needle), ' ')"), phrases)
 
 
-def _containing(asked: DataFrame, needle_fragments: Column, searchable: Searchable) -> DataFrame:
+def _containing(asked: DataFrame, needle_fragments: Column, titles: Titles) -> DataFrame:
     """Each distinct `needle` of `asked` beside every title whose `text` contains it."""
-    titles, held = searchable
     # Fragments carry a short key instead of their text, so a long text is not shuffled once per fragment.
     needles = materialise(asked.select("needle").distinct().withColumn("needle_key", F.sha2("needle", 256)))
     wanted = needles.select("needle_key", F.explode(F.array_distinct(needle_fragments)).alias("fragment"))
-    offered = materialise(lookup(held, wanted.select("fragment").distinct(), "fragment", "left_semi"))
-
-    frequencies = offered.groupBy("fragment").agg(F.count("*").alias("n_titles"))
-    rated = lookup(wanted, frequencies, "fragment", "left")
-    rarest = top_per_group(rated, ["needle_key"], [F.asc_nulls_first("n_titles"), "fragment"], 1)
-    return (
-        rarest.join(needles, "needle_key")
-        .select("needle", "fragment")
-        .join(offered, "fragment")
-        .join(titles, "movie_id")
-        .where("contains(text, needle)")
-    )
+    return titles.candidates(wanted).join(needles, "needle_key").where("contains(text, needle)")
+
+
+def _fragment_counts(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("fragment").agg(F.count("*").alias("n_titles"))
+
+
+def _rarest(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each needle's row with the fragment that the fewest titles hold, unless it has one that no title holds."""
+    counted = lookup(wanted, counts, "fragment", "left")
+    rarest = top_per_group(counted, ["needle_key"], [F.asc_nulls_first("n_titles"), "fragment"], 1)
+    return rarest.where("n_titles > 0").select(*wanted.columns)
 
 
 def _with_best_match(asked: DataFrame, matches: DataFrame, preference: str) -> DataFrame:

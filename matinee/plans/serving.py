@@ -154,14 +154,18 @@ def answer_title_requests(tables: Tables, models: str, folder: str) -> Release:
     """Publish `answers` to the requests for similar movies, and the invalid and unmatched ones as `refused`."""
     content = load_content(tables, models)
     requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'movie'")))
-    seeded = with_seed_movie(requests.where("reason IS NULL"), by_phrase(content.movies))
+    seeded = with_seed_movie(requests.where("reason IS NULL"), content.titles())
     refused = requests.unionByName(seeded.select(*requests.columns)).where("reason IS NOT NULL")
     return publish(folder, {"answers": similar_to_seed(seeded, content), "refused": refused})
 
 
 @frees_scratch
-def answer_searches(tables: Tables, folder: str) -> Release:
-    """Publish `answers` to the title searches, and the invalid ones as `refused`."""
+def answer_searches(tables: Tables, folder: str, titles_from: str | None = None) -> Release:
+    """Publish `answers` to the title searches, and the invalid ones as `refused`.
+
+    The catalogue is searched, or the saved index of the content model in the models folder `titles_from`.
+    """
+    titles = load_content(tables, titles_from).titles() if titles_from else by_phrase(clean_catalogue(tables["movies"]))
     requests = materialise(check_requests(tables["api_requests"].where("endpoint = 'search'")))
-    answers = search_results(requests.where("reason IS NULL"), clean_catalogue(tables["movies"]))
+    answers = search_results(requests.where("reason IS NULL"), titles)
     return publish(folder, {"answers": answers, "refused": requests.where("reason IS NOT NULL")})

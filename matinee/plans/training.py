@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.models.content import SAVED_NEIGHBOURS, ContentModel
+from matinee.models.content import SAVED_NEIGHBOURS, TITLE_INDEX, ContentModel
 from matinee.models.engagement import EngagementModel, EngagementSettings, engagements
 from matinee.models.factors import SERVING, FactorModel, FactorSettings, Split
 from matinee.models.observed import ObservedModel, ObservedSettings
@@ -21,6 +21,7 @@ from matinee.operators.popularity import PRIOR_QUANTILE, most_popular_unrated, p
 from matinee.operators.profiling import activity_counts, matrix_sparsity
 from matinee.operators.ranking import with_position
 from matinee.operators.routing import LIST_LENGTH, require_list_length
+from matinee.operators.search import by_phrase
 from matinee.operators.tasks import spread
 from matinee.operators.taste import Tastes, describe_segments
 from matinee.operators.tfidf import VOCABULARY_SIZE
@@ -42,15 +43,20 @@ def catalogue_documents(tables: Tables) -> DataFrame:
 
 @frees_scratch
 def train_content_model(
-    tables: Tables, folder: str, vocabulary_size: int = VOCABULARY_SIZE, n_neighbours: int = SAVED_NEIGHBOURS
+    tables: Tables,
+    folder: str,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    n_neighbours: int = SAVED_NEIGHBOURS,
+    index_titles: bool = True,
 ) -> Release:
-    """Publish the content model with each movie's nearest neighbours, and the clean `catalogue` as CSV to inspect."""
+    """Publish the content model with each movie's nearest neighbours, a title index and the clean `catalogue` as CSV."""
     documents = materialise(catalogue_documents(tables))
     release = new_release(tables.spark, folder)
     concurrently(
         tables.spark,
         lambda: ContentModel.fit_into(release, documents, vocabulary_size, n_neighbours),
         lambda: release.write("catalogue", documents, "csv"),
+        *([lambda: by_phrase(documents).save(release, TITLE_INDEX)] if index_titles else []),
     )
     absent = [name for name in TEXT_TABLES if name not in tables]
     return release.publish(vocabulary_size=vocabulary_size, absent_tables=absent)
@@ -68,7 +74,7 @@ def train_factor_model(tables: Tables, folder: str, settings: FactorSettings = S
     release = new_release(tables.spark, folder)
 
     def fit() -> FactorModel:
-        return FactorModel.fit(split.train, settings.rank, settings.seed).save(release)
+        return FactorModel.fit(split.train, settings.rank, settings.seed).save(release, split.user_layout())
 
     if not audit:
         fit()

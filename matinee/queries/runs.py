@@ -14,12 +14,6 @@ from matinee.sources.releases import Release
 from matinee.sources.scratch import scratch_folder
 from matinee.sources.tables import Tables
 
-TRAINERS = {
-    CONTENT: train_content_model,
-    FACTORS: partial(train_factor_model, audit=False),
-    SEGMENTS: train_segment_model,
-}
-
 
 def run_job(job: Callable[[Tables, str], Release], tables: Tables) -> Release:
     return job(tables, scratch_folder(tables.spark, job.__name__))
@@ -30,17 +24,22 @@ def serve(job: Callable[[Tables, str, str], Release], tables: Tables, *models: s
     return job(tables, saved_models(tables, *models), scratch_folder(tables.spark, job.__name__))
 
 
-def saved_models(tables: Tables, *names: str) -> str:
-    """A models folder in which the named models have just been published."""
+def saved_models(tables: Tables, *names: str, index_titles: bool = False) -> str:
+    """A models folder in which the named models have just been published. A single search needs no title index."""
+    trainers = {
+        CONTENT: partial(train_content_model, index_titles=index_titles),
+        FACTORS: partial(train_factor_model, audit=False),
+        SEGMENTS: train_segment_model,
+    }
     folder = scratch_folder(tables.spark, "models")
-    concurrently(tables.spark, *(partial(TRAINERS[name], tables, f"{folder}/{name}") for name in names))
+    concurrently(tables.spark, *(partial(trainers[name], tables, f"{folder}/{name}") for name in names))
     return folder
 
 
 def saved_content_model(tables: Tables, n_neighbours: int = 0) -> ContentModel:
     """A content model with as many saved neighbours per movie as the query is going to look up."""
     folder = scratch_folder(tables.spark, CONTENT)
-    train_content_model(tables, folder, n_neighbours=n_neighbours)
+    train_content_model(tables, folder, n_neighbours=n_neighbours, index_titles=False)
     return ContentModel.load(tables.spark, folder)
 
 

@@ -62,7 +62,8 @@ FROM ({TYPED_TITLES_SQL}) LEFT JOIN (SELECT * FROM ({PHRASE_MATCHES_SQL}) WHERE
 def title_resolve_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one movie that each typed title means, by plain substring match."""
     tables = Tables(spark, data_dir)
-    return search.resolve_titles_by_substring(_typed_titles(tables), clean_catalogue(tables["movies"]))
+    substrings = search.by_substring(clean_catalogue(tables["movies"]))
+    return search.resolve_titles_by_substring(_typed_titles(tables), substrings)
 
 
 TITLE_RESOLVE_SUBSTRING_SQL = f"""

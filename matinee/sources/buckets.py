@@ -3,9 +3,8 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 BUCKET = "key_bucket"
 ROWS_PER_BUCKET = 50_000
@@ -35,8 +34,10 @@ class Buckets(NamedTuple):
     def store(self, rows: DataFrame, path: str) -> "BucketedTable":
         """Write the rows and return them as stored."""
         self.write(rows, path)
-        schema = StructType(list(rows.schema)).add(BUCKET, "integer")
-        return BucketedTable(rows.sparkSession.read.schema(schema).parquet(path), self)
+        return self.read(rows.sparkSession, rows.schema.toDDL(), path)
+
+    def read(self, spark: SparkSession, schema: str, path: str) -> "BucketedTable":
+        return BucketedTable(spark.read.schema(f"{schema}, {BUCKET} int").parquet(path), self)
 
 
 class BucketedTable(NamedTuple):
@@ -45,4 +46,5 @@ class BucketedTable(NamedTuple):
 
     def around(self, keys: DataFrame) -> DataFrame:
         """All rows with one of the keys, and whichever others share a bucket with them."""
-        return self.rows.where(F.col(BUCKET).isin(self.buckets.numbers_of(keys))).drop(BUCKET)
+        numbers = self.buckets.numbers_of(keys) if self.buckets.n > 1 else {0}
+        return self.rows.where(F.col(BUCKET).isin(numbers)).drop(BUCKET)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from matinee.session import concurrently
 from matinee.sources.files import Files
+from matinee.sources.join_layout import JoinLayout
 from matinee.sources.scratch import scratch_folder
 
 MANIFEST = "_MANIFEST.json"
@@ -62,6 +63,22 @@ class Release:
         self.tables[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
         return self.read(name)
 
+    def write_for_joins(self, name: str, frame: DataFrame, layout: JoinLayout | None) -> None:
+        """Write a Parquet table that `read_for_joins` can join without moving it; a plain one without a layout."""
+        if layout is None:
+            self.write(name, frame)
+        else:
+            layout.write(layout.dealt(frame), self.path(name))
+            self.tables[name] = {"format": "parquet", "schema": frame.schema.jsonValue(), "layout": list(layout)}
+
+    def layout(self, name: str) -> JoinLayout | None:
+        return JoinLayout(*self.tables[name]["layout"]) if "layout" in self.tables[name] else None
+
+    def read_for_joins(self, name: str) -> DataFrame:
+        """A table in its buckets. Spark cannot split a hot key against those, so such a join should use `read`."""
+        layout = self.layout(name)
+        return self.read(name) if layout is None else layout.read(self.spark, self.schema(name), self.path(name))
+
     def write_all(self, **frames: DataFrame) -> None:
         """Write independent Parquet tables as concurrent Spark jobs."""
         concurrently(self.spark, *(partial(self.write, name, frame) for name, frame in frames.items()))

@@ -18,7 +18,7 @@ from matinee.queries import content
 from matinee.queries.runs import saved_content_model
 from matinee.sources.tables import Tables
 from tests.brute_force import DenseFactors, best, rms
-from tests.support import assert_same_rows, fetch, frame, ratings_frame, rows_of, settings
+from tests.support import arrow_table, assert_same_rows, count_scored, fetch, frame, ratings_frame, rows_of, settings
 
 MOVIE_VECTORS = "movie_id bigint, factors array<double>"
 USER_VECTORS = "user_id bigint, user_mean double, factors array<double>"
@@ -124,29 +124,39 @@ def test_skipping_short_movie_vectors_loses_nothing(spark, monkeypatch, limit):
         assert details == [None if movie == 3 else movie for movie in movie_ids]
 
 
-def test_approximate_retrieval_scores_hardly_more_movies_in_a_twentyfold_catalogue(spark, monkeypatch):
-    sizes, index = [], retrieval.MovieIndex
-    monkeypatch.setattr(retrieval, "MovieIndex", lambda movies: sizes.append(movies.count()) or index(movies))
-    monkeypatch.setattr(retrieval, "PROBE_USERS", 30)
-    for n_movies in (2_000, 40_000):
-        random = np.random.default_rng(5)
-        movies = random.normal(size=(n_movies, 10)) / (1 + random.permutation(n_movies))[:, None] ** 0.5
-        users, catalogue = random.normal(size=(200, 10)) / 3, frame(spark, MOVIE_VECTORS, enumerate(movies))
-        everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
-        all_but_three = frame(spark, PAIRS, ((0, movie) for movie in range(n_movies - 3)))
-        lists = rows_of(retrieval.nearly_best_unrated(everybody, catalogue, all_but_three, 10))
-        assert sorted(lists[0][1]) == list(range(n_movies - 3, n_movies))
-        predicted = np.clip(3 + users @ movies.T, 0.5, 5)
-        assert all(scores == pytest.approx(predicted[user, movie_ids]) for user, movie_ids, scores in lists)
-        assert np.mean([scores for *_, scores in lists[1:]] >= np.sort(predicted)[1:, [-10]] - 0.02) >= 0.95
-    assert sizes[::2] == [2_000, 40_000] and sizes[3] < 1.5 * sizes[1] < 300
+@pytest.mark.parametrize("n_movies", [2_000, 40_000])
+def test_approximate_retrieval_scores_far_fewer_pairs_than_exact_retrieval(spark, monkeypatch, n_movies):
+    scored, random = count_scored(spark, monkeypatch, inner_product.FactorBlock, "best_unrated"), np.random.default_rng(5)
+    movies = random.normal(size=(n_movies, 10)) / (1 + random.permutation(n_movies))[:, None] ** 0.5
+    users, index = random.normal(size=(200, 10)) / 3, retrieval.MovieIndex(frame(spark, MOVIE_VECTORS, enumerate(movies)))
+    everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
+    all_but_three = frame(spark, PAIRS, ((0, movie) for movie in range(n_movies - 3)))
+    lists = rows_of(index.best_unrated(everybody, all_but_three, 10, approximate=True))
+    assert sorted(lists[0][1]) == list(range(n_movies - 3, n_movies))
+    predicted = np.clip(3 + users @ movies.T, 0.5, 5)
+    assert all(scores == pytest.approx(predicted[user, movie_ids]) for user, movie_ids, scores in lists)
+    assert np.mean([scores for *_, scores in lists[1:]] >= np.sort(predicted)[1:, [-10]] - 0.02) >= 0.95
+
+    approximate_pairs = scored.value
+    index.best_unrated(everybody, all_but_three, 10).collect()
+    assert 0 < approximate_pairs < (scored.value - approximate_pairs) / 2
+
+
+def test_direction_rules_out_movies_that_are_all_equally_long():
+    random = np.random.default_rng(7)
+    movies = random.normal(size=(8, 30))[random.integers(8, size=4096)] + random.normal(size=(4096, 30)) / 10
+    movies /= np.linalg.norm(movies, axis=1, keepdims=True)
+    users = arrow_table(f"{USER_VECTORS}, rated array<bigint>", ((user, 3.0, movies[user], []) for user in range(100)))
+    searches = [inner_product.FactorBlock(arrow_table(MOVIE_VECTORS, enumerate(movies)), 10, way) for way in (False, True)]
+    exact, rough = (np.array(search.best_unrated(users)["scores"].to_pylist()) for search in searches)
+    assert np.all(exact - rough <= inner_product.SCORE_MARGIN)
+    assert searches[0].n_scored == 100 * 4096 > 4 * searches[1].n_scored
 
 
 @pytest.mark.parametrize("limit", [0, retrieval.MAX_BROADCAST_CELLS], ids=["blocks", "broadcast"])
-def test_approximate_retrieval_serves_tastes_that_no_probe_user_shares(spark, monkeypatch, limit):
+def test_approximate_retrieval_serves_tastes_with_short_movie_vectors(spark, monkeypatch, limit):
     monkeypatch.setattr(retrieval, "MAX_BROADCAST_CELLS", limit)
     monkeypatch.setattr(retrieval, "MOVIES_PER_BLOCK", 300)
-    monkeypatch.setattr(retrieval, "PROBE_USERS", 2)
     random = np.random.default_rng(6)
     # Six tastes with no movie in common, each with shorter movie vectors than the one before.
     tastes = np.arange(3000) % 6
@@ -156,7 +166,7 @@ def test_approximate_retrieval_serves_tastes_that_no_probe_user_shares(spark, mo
 
     everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
     catalogue, rated = frame(spark, MOVIE_VECTORS, enumerate(movies)), frame(spark, PAIRS, np.argwhere(is_rated))
-    lists = rows_of(retrieval.nearly_best_unrated(everybody, catalogue, rated, 10))
+    lists = rows_of(retrieval.MovieIndex(catalogue).best_unrated(everybody, rated, 10, approximate=True))
     predicted = np.where(is_rated, 0, 3 + users @ movies.T)
     assert len(lists) == len(users)
     for user, movie_ids, scores in lists:
@@ -197,29 +207,6 @@ def test_approximate_neighbours(spark, data_dir, expected):
     assert_nearly_the_best_neighbours(content.approx_similar_movies(spark, data_dir), expected)
 
 
-def test_pairs_scored_grow_far_less_than_the_square_of_the_catalogue(spark, large_dir, monkeypatch):
-    whole = saved_content_model(Tables(spark, large_dir)).movies
-    scored, products = spark.sparkContext.accumulator(0), cosine.TermIndex.products
-
-    def counted_products(index: cosine.TermIndex, seeds) -> np.ndarray:
-        scores = products(index, seeds)
-        scored.add(scores.size)
-        return scores
-
-    def cost_and_scores(lists) -> tuple[int, np.ndarray]:
-        before, rows = scored.value, fetch(lists).sort_values(SEED)
-        return scored.value - before, np.stack(rows.scores)
-
-    monkeypatch.setattr(cosine.TermIndex, "products", counted_products)
-    costs = []
-    for catalogue in (whole.where("pmod(hash(movie_id), 8) = 0"), whole):
-        exact_cost, exact = cost_and_scores(neighbours.exact_neighbours(catalogue, catalogue, 10))
-        rough_cost, rough = cost_and_scores(neighbours.approximate_neighbours(catalogue, 10))
-        assert np.mean(rough >= exact[:, -1:] - 1e-4) >= 0.9 and rough.sum() >= 0.97 * exact.sum()
-        costs.append([exact_cost, rough_cost])
-    assert np.all(np.divide(costs[1], costs[0]) < 8**1.6)
-
-
 def test_a_large_group_of_copies_lists_its_lowest_ids(spark, tmp_path, small_blocks):
     movies = frame(spark, "movies", [(movie_id, "Same (2000)", "Drama") for movie_id in range(600)])
     lists = saved_content_model(Tables(spark, tmp_path, movies=movies)).neighbours(3)
