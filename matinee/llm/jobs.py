@@ -1,11 +1,13 @@
-"""Whole corpus jobs for the operators that need a model: each trains or loads it, and then applies it."""
+"""Whole corpus jobs that take several steps, such as training or loading a model and then applying it."""
 
 from pyspark.sql import DataFrame
 
-from matinee.llm.language_model import MAX_WEIGHT_BYTES, STEPS, score_texts, train_language_model
+from matinee.llm import toxicity
+from matinee.llm.language_model import STEPS, TABLE_BITS, WIDTH, score_texts, train_language_model
 from matinee.llm.piece_codec import decode, encode
 from matinee.llm.piece_model import load_piece_model
 from matinee.llm.quality import MAX_EXAMPLES, THRESHOLD, drop_low_quality, train_quality_model
+from matinee.llm.spelling import MIN_COUNT, MIN_LENGTH, MIN_RATIO, corpus_words, group_spellings
 from matinee.llm.token_counts import count_tokens
 
 
@@ -16,16 +18,23 @@ def filter_by_quality(
     return drop_low_quality(docs, train_quality_model(docs, labels, max_examples), threshold)
 
 
+def filter_by_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = toxicity.THRESHOLD) -> DataFrame:
+    """Learn toxicity from `labels` (doc_id, toxic), and keep the documents that score less than `threshold`."""
+    return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, labels), threshold)
+
+
 def score_against(
-    docs: DataFrame,
-    training: DataFrame,
-    steps: int = STEPS,
-    table_bits: int | None = None,
-    max_weight_bytes: int = MAX_WEIGHT_BYTES,
+    docs: DataFrame, training: DataFrame, steps: int = STEPS, table_bits: int = TABLE_BITS, width: int = WIDTH
 ) -> DataFrame:
     """Each document's probability and perplexity under a language model of the `training` documents."""
-    model = train_language_model(training, steps, table_bits=table_bits, max_weight_bytes=max_weight_bytes)
-    return score_texts(docs, model)
+    return score_texts(docs, train_language_model(training, steps, table_bits=table_bits, width=width))
+
+
+def find_spellings(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, min_ratio: float = MIN_RATIO
+) -> DataFrame:
+    """Each word of the documents with the far more common spelling, if any, that it is one edit from."""
+    return group_spellings(corpus_words(docs, min_length), min_length, min_count, min_ratio)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:

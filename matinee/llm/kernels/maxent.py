@@ -1,24 +1,19 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-Tokens are ordered by spelling and cut into `WIDTH ** 2` *outputs*: each very frequent token is one, and so is each
-stretch of rarer tokens between two of those. `WIDTH` outputs in a row make a *class*. One softmax picks the class of
-the next token and a second one its output, so a token costs `2 * WIDTH` scores whatever the vocabulary's size.
+Tokens are ordered by spelling and cut into `width ** 2` *outputs*: each very frequent token is one, and so is each
+stretch of rarer tokens between two of those. `width` outputs in a row make a *class*. One softmax picks the class of
+the next token and a second one its output, so a token costs `2 * width` scores whatever the vocabulary's size.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from matinee.kernels.arrays import GOLDEN, MULTIPLIERS, mix
+from matinee.kernels.arrays import GOLDEN, MULTIPLIERS, locate, mix
 from matinee.llm.kernels.segments import owners, reduce_each
 from matinee.llm.kernels.words import Words
 
-WIDTH = 32
-N_OUTPUTS = WIDTH * WIDTH
-N_OWN_OUTPUTS = N_OUTPUTS // 2 - 1
-
 # What each feature looks at, and how many tokens back: bigram, trigram and skip features of words, and the same of
 # their outputs, which still say something about a rare word.
 TEMPLATES = (
@@ -31,28 +26,33 @@ TEMPLATES = (
 )
 BEFORE_TEXT = GOLDEN
 TOKENS_PER_STEP = 1 << 12
-RUNNING_TOTAL = np.triu(np.ones((WIDTH, WIDTH), np.float32))
-
+END_OUTPUT = 0
 
-def spelling_keys(tokens: pa.Array) -> np.ndarray:
-    """The first eight bytes of each token as a number that sorts like them. The end token is empty, and sorts first."""
-    padded = pc.binary_slice(pc.binary_join_element_wise(tokens.cast(pa.binary()), bytes(8), b""), 0, 8)
-    return np.frombuffer(padded.buffers()[2] or b"", ">u8", len(tokens)).astype(np.uint64)
 
+class Outputs:
+    """Gives the `i`-th of the sorted `frequent` tokens output `2i + 2`, and the stretches around it the odd ones.
 
-def output_boundaries(frequent: pa.Array) -> np.ndarray:
-    """The keys at which outputs begin, such that the end token and each of the `frequent` tokens has its own."""
-    keys = np.append(spelling_keys(frequent), np.uint64(0))
-    return np.union1d(keys, keys + 1)[1:]
+    A frequent token is recognised by a hash of all its bytes. The first bytes only decide which stretch a rarer token
+    shares, and its own count tells it apart from the others there.
+    """
 
+    def __init__(self, frequent: list[bytes]):
+        self.frequent = sorted(frequent)
+        words = Words(self.frequent)
+        self._beginnings, self._by_hash = words.heads().byteswap(), np.argsort(words.hashes())
+        self._hashes = words.hashes()[self._by_hash]
 
-def outputs_of(keys: np.ndarray, boundaries: np.ndarray) -> np.ndarray:
-    return np.searchsorted(boundaries, keys, "right")
+    def of(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """The output of each word, given their `hashes`."""
+        found = locate(self._hashes, hashes)
+        outputs, others = 2 * np.append(self._by_hash, 0)[found] + 2, np.flatnonzero(found < 0)
+        outputs[others] = 2 * np.searchsorted(self._beginnings, words.heads()[others].byteswap(), "right") + 1
+        return outputs
 
 
 def unigram_biases(masses: np.ndarray) -> np.ndarray:
     """The scores that make the two softmaxes give each output its share of `masses`: classes first, then each class."""
-    by_class = masses.reshape(WIDTH, WIDTH)
+    by_class = masses.reshape(math.isqrt(len(masses)), -1)
     rows = np.vstack([by_class.sum(axis=1), by_class])
     return np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32)
 
@@ -60,18 +60,18 @@ def unigram_biases(masses: np.ndarray) -> np.ndarray:
 class Contexts:
     """Each token of some texts, end tokens included, with its output and its hashed features.
 
-    `weights` has a table per template. A feature's row there scores the classes, and the `WIDTH` rows after it score
+    `weights` has a table per template. A feature's row there scores the classes, and the `width` rows after it score
     the outputs of each class.
     """
 
-    def __init__(self, words: Words, boundaries: np.ndarray, biases: np.ndarray, weights: np.ndarray):
-        text_ends = words.offsets[1:]
+    def __init__(self, words: Words, outputs: Outputs, biases: np.ndarray, weights: np.ndarray):
+        text_ends, hashes, self._width = words.offsets[1:], words.hashes(), weights.shape[2]
         self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.outputs = np.insert(outputs_of(words.heads().byteswap(), boundaries), text_ends, 0)
-        self._biases, self._weights, self._n_rows = biases, weights.reshape(-1, WIDTH), weights.shape[1]
+        self.outputs = np.insert(outputs.of(words, hashes), text_ends, END_OUTPUT)
+        self._biases, self._weights, self._n_rows = biases, weights.reshape(-1, self._width), weights.shape[1]
         self._table_starts = self._n_rows * np.arange(len(TEMPLATES))[:, None]
 
-        seen = {"word": np.insert(words.hashes(), text_ends, 0), "output": self.outputs.view(np.uint64)}
+        seen = {"word": np.insert(hashes, text_ends, 0), "output": self.outputs.view(np.uint64)}
         self._features = np.empty((len(TEMPLATES), len(self.outputs)), np.int32)
         for number, (kind, distances) in enumerate(TEMPLATES):
             feature = np.zeros(len(self.outputs), np.uint64)
@@ -91,22 +91,23 @@ class Contexts:
         """Count each weight's uses by the actual tokens in `tallies[0]`, and by tokens drawn from the model in `[1]`.
 
         The difference is an unbiased estimate of the log-likelihood's gradient that touches two weights per feature
-        instead of `WIDTH`. The draws follow each text's seed, so neither partitioning nor a retry changes them.
+        instead of `width`. The draws follow each text's seed, so neither partitioning nor a retry changes them.
         """
         text = owners(self.offsets)
         noise = mix(seeds.view(np.uint64)[text] + (np.arange(len(text)) - self.offsets[text]).view(np.uint64) * GOLDEN)
         draws, flat = noise.view(np.uint32).reshape(-1, 2), tallies.reshape(2, -1)
+        running_total = np.triu(np.ones((self._width, self._width), np.float32))
         for part, level, rows, odds, actual in self._softmaxes():
-            so_far = odds @ RUNNING_TOTAL
+            so_far = odds @ running_total
             limit = so_far[:, -1] * (draws[part, level].astype(np.float32) * np.float32(2.0**-32))
             for counts, chosen in zip(flat, (actual, (so_far >= limit[:, None]).argmax(axis=1))):
-                np.add.at(counts, (rows * WIDTH + chosen).ravel(), counts.dtype.type(1))
+                np.add.at(counts, (rows * self._width + chosen).ravel(), counts.dtype.type(1))
 
     def _softmaxes(self) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray, np.ndarray]]:
         """For a few tokens at a time and each level: the rows of weights, the unnormalised odds, the actual choices."""
         for first in range(0, len(self.outputs), TOKENS_PER_STEP):
             part = slice(first, first + TOKENS_PER_STEP)
-            classes, places = np.divmod(self.outputs[part], WIDTH)
+            classes, places = np.divmod(self.outputs[part], self._width)
             for level, (softmax, actual) in enumerate([(np.zeros_like(classes), classes), (classes + 1, places)]):
                 rows = (self._features[:, part] + softmax & self._n_rows - 1) + self._table_starts
                 scores = self._biases.take(softmax, axis=0)

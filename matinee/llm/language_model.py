@@ -20,17 +20,7 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import exprs
 from matinee.kernels.arrays import offsets_of
 from matinee.llm.documents import BATCH_BYTES, per_text, release_memory, text_batches, text_bytes
-from matinee.llm.kernels.maxent import (
-    N_OUTPUTS,
-    N_OWN_OUTPUTS,
-    TEMPLATES,
-    WIDTH,
-    Contexts,
-    output_boundaries,
-    outputs_of,
-    spelling_keys,
-    unigram_biases,
-)
+from matinee.llm.kernels.maxent import END_OUTPUT, TEMPLATES, Contexts, Outputs, unigram_biases
 from matinee.llm.kernels.segments import list_column, portions, reduce_each, struct_column
 from matinee.llm.kernels.words import Words
 from matinee.operators.ranking import top_overall
@@ -40,9 +30,9 @@ from matinee.sources.releases import Release, publish, require_release
 from matinee.sources.scratch import materialise, temporary_tables
 
 SMOOTHING = 0.1
-MIN_TABLE_BITS = 14
-# The weights are broadcast, and each task tallies twice as much again.
-MAX_WEIGHT_BYTES = 64 << 20
+WIDTH = 32
+# With `WIDTH`, this makes 48 MB of weights. They are broadcast, and each task tallies twice as much again.
+TABLE_BITS = 16
 STEPS = 5
 LEARNING_RATE = 0.45
 # A weight moves as if it had been used this much more often, without surprise.
@@ -68,7 +58,7 @@ class LanguageModel:
     n_texts: int
     n_tokens: int
     n_distinct: int
-    boundaries: np.ndarray
+    outputs: Outputs
     output_masses: np.ndarray
     weights: np.ndarray
 
@@ -76,8 +66,8 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         release = require_release(spark, folder, "language model")
         facts, tables = release.facts, release.read("weights").toArrow().sort_by("template")["weights"]
-        weights = np.frombuffer(b"".join(tables.to_pylist()), np.float32).reshape(len(tables), -1, WIDTH)
-        outputs = np.array(facts["boundaries"], np.uint64), np.array(facts["output_masses"])
+        weights = np.frombuffer(b"".join(tables.to_pylist()), np.float32).reshape(len(tables), -1, facts["width"])
+        outputs = Outputs(list(map(bytes.fromhex, facts["frequent"]))), np.array(facts["output_masses"])
         return cls(release.read("vocabulary"), *facts["sizes"], *outputs, weights)
 
     def save(self, folder: str) -> Release:
@@ -88,37 +78,37 @@ class LanguageModel:
             folder,
             {"vocabulary": self.vocabulary, "weights": weights},
             sizes=[self.n_texts, self.n_tokens, self.n_distinct],
-            boundaries=self.boundaries.tolist(),
+            width=self.weights.shape[2],
+            frequent=[token.hex() for token in self.outputs.frequent],
             output_masses=self.output_masses.tolist(),
         )
 
 
 def train_language_model(
-    docs: DataFrame,
-    steps: int = STEPS,
-    epochs: int = 1,
-    table_bits: int | None = None,
-    max_weight_bytes: int = MAX_WEIGHT_BYTES,
+    docs: DataFrame, steps: int = STEPS, epochs: int = 1, table_bits: int = TABLE_BITS, width: int = WIDTH
 ) -> LanguageModel:
     """Count all tokens, then take `steps` gradient steps per epoch, which between them learn from every document.
 
     In a step, each task measures the gradient on its documents under the broadcast weights, and Spark adds the results
-    up. Each feature template has `2 ** table_bits` rows of weights; by default as many as `table_bits_for` gives the
-    training tokens within `max_weight_bytes`. Without documents the model knows no token.
+    up. There are `width` classes of `width` outputs, half of which go to the most frequent tokens, and each feature
+    template has `2 ** table_bits` rows of weights, whatever the size of the corpus.
+
+    Every row is a text, also a repeated one, and a null or empty text is one end token. Without documents the model
+    knows no token.
     """
+    if not 2 <= width < 2**table_bits:
+        raise ValueError(f"The width must be at least 2, and less than the rows of a table; got {width}.")
     texts = docs.select(text_bytes().alias("text"), F.xxhash64("doc_id").alias("seed"))
     with temporary_tables(docs.sparkSession) as keep:
         counted = texts.select("text").mapInArrow(_count_tokens, "token binary, count bigint")
         vocabulary = keep(counted.groupBy("token").agg(F.sum("count").alias("count")))
-        frequent = top_overall(vocabulary.where("length(token) > 0"), [F.desc("count"), "token"], N_OWN_OUTPUTS)
-        boundaries = output_boundaries(frequent.select("token").toArrow()["token"].combine_chunks())
-        by_output = sum_over_batches(vocabulary, partial(_add_by_output, boundaries), (3, N_OUTPUTS), dtype=np.int64)
+        frequent = top_overall(vocabulary.where("length(token) > 0"), [F.desc("count"), "token"], width**2 // 2 - 1)
+        outputs = Outputs(frequent.select("token").toArrow()["token"].to_pylist())
+        by_output = sum_over_batches(vocabulary, partial(_add_by_output, outputs), (3, width**2), dtype=np.int64)
         _, uses, kinds = by_output
         masses = uses + SMOOTHING * (kinds + 1)
-        if table_bits is None:
-            table_bits = table_bits_for(int(uses.sum()), max_weight_bytes)
-        weights = np.zeros((len(TEMPLATES), 2**table_bits, WIDTH), np.float32)
-        model = LanguageModel(vocabulary, *by_output.sum(axis=1).tolist(), boundaries, masses, weights)
+        weights = np.zeros((len(TEMPLATES), 2**table_bits, width), np.float32)
+        model = LanguageModel(vocabulary, *by_output.sum(axis=1).tolist(), outputs, masses, weights)
 
         n_tasks = task_count(docs.sparkSession, model.n_tokens // max(steps, 1), *TOKENS_PER_TASK)
         evidence = np.zeros_like(weights)
@@ -130,14 +120,6 @@ def train_language_model(
     return model
 
 
-def table_bits_for(n_tokens: int, max_weight_bytes: int = MAX_WEIGHT_BYTES) -> int:
-    """Enough for each table to have a weight per training token, as far as all tables fit in `max_weight_bytes`."""
-    fitting_rows = max_weight_bytes // (len(TEMPLATES) * WIDTH * np.float32().nbytes)
-    if fitting_rows <= WIDTH:
-        raise ValueError(f"{max_weight_bytes} bytes do not hold the weights of one feature per template.")
-    return min(max((max(n_tokens - 1, 0) // WIDTH).bit_length(), MIN_TABLE_BITS), fitting_rows.bit_length() - 1)
-
-
 def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_VOCABULARY_BYTES) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score, perplexity) for every row of `docs`.
 
@@ -149,7 +131,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BR
     least_count = _least_broadcast_count(model.vocabulary, broadcast_bytes)
     frequent = model.vocabulary.where(f"count >= {least_count}").toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (frequent, model.n_texts, model.boundaries, model.output_masses, model.weights)
+        (frequent, model.n_texts, model.outputs, model.output_masses, model.weights)
     )
     scoring = per_text(partial(_partial_scores, shared=shared), PARTIAL_SCORES, SCORING_BATCH_BYTES)
     log_total = np.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
@@ -194,17 +176,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     pa.default_memory_pool().release_unused()
 
 
-def _add_by_output(boundaries: np.ndarray, totals: np.ndarray, entries: pa.RecordBatch) -> None:
+def _add_by_output(numbering: Outputs, totals: np.ndarray, entries: pa.RecordBatch) -> None:
     """Add up end tokens, all tokens and distinct tokens."""
-    outputs, counts = outputs_of(spelling_keys(entries["token"]), boundaries), np.asarray(entries["count"])
-    is_end = np.asarray(pc.binary_length(entries["token"])) == 0
+    words, counts = Words(entries["token"].to_pylist()), np.asarray(entries["count"])
+    outputs, is_end = np.full(len(counts), END_OUTPUT), words.counts == 0
+    outputs[~is_end] = numbering.of(words, words.hashes())
     for total, amounts in zip(totals, (counts * is_end, counts, 1)):
         np.add.at(total, outputs, amounts)
 
 
 def _tallies(texts: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray:
     """The two halves of the gradient over some texts; see `Contexts.tally`."""
-    parameters = model.boundaries, unigram_biases(model.output_masses), model.weights
+    parameters = model.outputs, unigram_biases(model.output_masses), model.weights
     shared = texts.sparkSession.sparkContext.broadcast(parameters)
 
     def add(tallies: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -238,11 +221,11 @@ def _least_broadcast_count(vocabulary: DataFrame, limit: int) -> int:
 
 def _partial_scores(texts: list[bytes], shared: Broadcast) -> pa.Array:
     """Each text's sums, with the tokens that are not among the frequent ones taken as unknown and listed as `rare`."""
-    frequent, n_texts, boundaries, masses, weights = shared.value
+    frequent, n_texts, outputs, masses, weights = shared.value
     spellings, n_words, log_outputs = [], [], []
     for part in portions([len(text) + 1 for text in texts], BATCH_BYTES):
         words = Words(texts[part])
-        contexts = Contexts(words, boundaries, unigram_biases(masses), weights)
+        contexts = Contexts(words, outputs, unigram_biases(masses), weights)
         log_masses = reduce_each(np.log10(masses)[contexts.outputs], contexts.offsets)
         spellings.append(words.spellings())
         n_words.append(words.counts)

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from matinee.kernels.arrays import MULTIPLIERS
 from matinee.llm import queries
-from matinee.llm.kernels.maxent import Contexts, outputs_of, unigram_biases
+from matinee.llm.kernels.maxent import BEFORE_TEXT, END_OUTPUT, TEMPLATES, Contexts, unigram_biases
 from matinee.llm.kernels.words import Words
 from matinee.llm.language_model import LanguageModel, score_texts, train_language_model
 from tests.llm.support import by_id, documents, spaced_words, stored_texts, with_clashing_columns
@@ -42,12 +43,41 @@ def test_query_counts_exactly_and_beats_the_counts_on_held_out_text(spark, sampl
     assert gain / sum(rows[doc_id].n_tokens for doc_id in held_out) > 0.15
 
 
-def test_tables_grow_with_the_corpus_up_to_the_memory_bound(spark):
-    def n_rows(n_texts: int, **options) -> int:
+def test_sizes_are_parameters_and_do_not_follow_the_corpus(spark):
+    for n_texts in (1, 1200):
         docs = spark.range(n_texts).selectExpr("id AS doc_id", "repeat('red pear ', 500) AS text")
-        return train_language_model(docs, steps=0, **options).weights.shape[1]
+        assert train_language_model(docs, steps=0).weights.shape[1:] == (2**16, 32)
+    assert train_language_model(docs, steps=1, table_bits=7, width=4).weights.shape[1:] == (2**7, 4)
 
-    assert [n_rows(600), n_rows(1200), n_rows(1200, max_weight_bytes=30 << 20)] == [2**15, 2**16, 2**15]
+
+def test_context_separates_tokens_that_begin_alike(spark):
+    texts = ["red international", "blue internationale", "red internationale", "blue international"]
+    trained = train_language_model(documents(spark, texts[:2] * 500), steps=4, table_bits=10)
+    scores = [row.score for _, row in sorted(by_id(score_texts(documents(spark, texts), trained)).items())]
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+
+def test_training_counts_null_texts_and_repeated_rows(spark):
+    trained = train_language_model(documents(spark, [(1, None), (None, ""), (2, "a b"), (2, "a b")]), 1, table_bits=6)
+    assert (trained.n_texts, trained.n_tokens, trained.n_distinct) == (4, 8, 3)
+
+
+def test_scores_equal_two_plain_softmaxes_for_each_token(spark, model):
+    text, counts = "green plum hangs red apple zebra", Counter(token for text in PATTERNS for token in tokens(text))
+    words, biases, (_, n_rows, width) = Words([text.encode()]), unigram_biases(model.output_masses), model.weights.shape
+    seen, wanted = {"word": words.hashes().tolist(), "output": model.outputs.of(words, words.hashes()).tolist()}, 0
+    for place, (token, output) in enumerate(zip(tokens(text), [*seen["output"], END_OUTPUT])):
+        rows = []
+        for kind, distances in TEMPLATES:
+            feature = 0
+            for back in distances:
+                feature = (feature + (seen[kind][place - back] if back <= place else BEFORE_TEXT)) * MULTIPLIERS[0] % 2**64
+            rows.append(feature * n_rows // 2**64)
+        for softmax, choice in ((0, output // width), (1 + output // width, output % width)):
+            odds = np.exp(biases[softmax] + sum(table[(row + softmax) % n_rows] for table, row in zip(model.weights, rows)))
+            wanted += math.log10(odds[choice] / odds.sum())
+        wanted += math.log10((counts[token] + 0.1) / model.output_masses[output])
+    assert score_texts(documents(spark, [text]), model).first().score == pytest.approx(wanted, rel=1e-5)
 
 
 def test_skip_features_see_past_the_word_between(spark, model):
@@ -66,8 +96,8 @@ def test_probabilities_of_all_texts_do_not_exceed_one(spark, model):
 
 def test_without_weights_the_softmaxes_give_the_counted_shares(model):
     words = Words([b"red plum"])
-    contexts = Contexts(words, model.boundaries, unigram_biases(model.output_masses), np.zeros_like(model.weights))
-    outputs = [*outputs_of(words.heads().byteswap(), model.boundaries), 0]
+    contexts = Contexts(words, model.outputs, unigram_biases(model.output_masses), np.zeros_like(model.weights))
+    outputs = [*model.outputs.of(words, words.hashes()), END_OUTPUT]
     shares = model.output_masses[outputs] / model.output_masses.sum()
     assert contexts.log_probabilities() == pytest.approx([np.log(shares).sum()], 1e-5)
 
