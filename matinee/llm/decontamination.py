@@ -11,17 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import offsets_of
-from matinee.llm.documents import per_text, text_bytes, unused_name, with_fields
+from matinee.llm.documents import per_text, text_bytes, with_fields
 from matinee.llm.kernels.fm_index import END, FMIndex
-from matinee.llm.kernels.segments import list_column, owners, ranges, struct_column
+from matinee.llm.kernels.segments import list_column, owners, ranges, reduce_each, struct_column
 from matinee.llm.kernels.words import AT_PUNCTUATION, Words, windows
-from matinee.llm.spans import SPANS, merged, total_length, without_bytes
+from matinee.llm.spans import SPANS, without_bytes
 from matinee.operators.ranking import with_running_count
-from matinee.sources.scratch import materialise, scratch_broadcast
+from matinee.sources.scratch import scratch_broadcast
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -30,7 +30,7 @@ BENCHMARK_BLOCK_BYTES = 4 << 20
 # Stands for the border of a document and for any run of words that the benchmark lacks. Its own words follow.
 GAP = END + 1
 
-FINDINGS = f"struct<n_words: bigint, word_spans: {SPANS}, byte_spans: {SPANS}, item_ids: array<string>>"
+FINDINGS = f"struct<n_words: bigint, n_hit: bigint, hit_spans: {SPANS}, item_ids: array<string>>"
 
 
 def mark_contamination(
@@ -42,30 +42,15 @@ def mark_contamination(
     consecutive words of an item, or all words of a shorter one. A word inside an occurrence of a phrase is hit. Adds
     `n_words`, `n_hit`, `hit_spans` (UTF-8 bytes, overlapping occurrences merged) and `item_ids` (as sorted strings).
 
-    The benchmark is broadcast in blocks of `block_bytes`, each of which takes a pass over the documents. Null texts
-    have no words. Items that share an id count once, and one without an id hits words but is not listed. An empty
-    benchmark hits nothing. See `matinee.llm.documents` for other odd rows.
+    The documents are read and indexed once. The benchmark is broadcast in blocks of `block_bytes`, of which a task
+    holds one at a time. Null texts have no words. Items that share an id count once, and one without an id hits words
+    but is not listed. An empty benchmark hits nothing. See `matinee.llm.documents` for other odd rows.
     """
     if window_words < 1:
         raise ValueError(f"A phrase needs at least one word; got {window_words}.")
-    so_far, latest = unused_name(docs, "found_so_far"), unused_name(docs, "found_now")
-    marked = None
-    for items in _blocks(benchmark, block_bytes):
-        shared = scratch_broadcast(docs.sparkSession, _phrases(items, window_words))
-        search = per_text(partial(_search_shard, shared=shared), FINDINGS, SHARD_BYTES)
-        if marked is None:
-            marked = docs.withColumn(so_far, search)
-        else:
-            both = materialise(marked).withColumn(latest, search)
-            marked = both.withColumn(so_far, _combined(F.col(so_far), F.col(latest))).drop(latest)
-    found = F.col(so_far)
-    summary = F.struct(
-        found["n_words"].alias("n_words"),
-        total_length(found["word_spans"]).alias("n_hit"),
-        found["byte_spans"].alias("hit_spans"),
-        F.sort_array(F.array_compact(found["item_ids"])).alias("item_ids"),
-    )
-    return with_fields(marked, summary).drop(so_far)
+    phrases = (_phrases(items, window_words) for items in _blocks(benchmark, block_bytes))
+    blocks = [scratch_broadcast(docs.sparkSession, block) for block in phrases]
+    return with_fields(docs, per_text(partial(_search_shard, blocks=blocks), FINDINGS, SHARD_BYTES))
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -104,37 +89,56 @@ def _phrases(items: pa.Table, width: int) -> dict:
     }
 
 
-def _search_shard(texts: list[bytes], shared: Broadcast) -> pa.Array:
-    """Index the texts together, and return the `FINDINGS` of each."""
-    benchmark, words = shared.value, Words(texts, AT_PUNCTUATION)
-    known = pc.index_in(words.spellings(), benchmark["vocabulary"]).fill_null(-1)
-    symbols = np.insert(np.asarray(known) + GAP + 1, words.offsets[1:], GAP)
+def _search_shard(texts: list[bytes], blocks: list[Broadcast]) -> pa.Array:
+    """Index the texts together, search that index for every block, and return the `FINDINGS` of each text."""
+    words = Words(texts, AT_PUNCTUATION)
+    spellings, vocabulary = words.spellings(), pa.array([], pa.binary())
+    for block in _one_at_a_time(blocks):
+        used = pc.unique(pc.index_in(spellings, block["vocabulary"]).drop_null())
+        vocabulary = pc.unique(pa.concat_arrays([vocabulary, block["vocabulary"].take(used)]))
+    symbols = np.insert(_symbols(spellings, vocabulary), words.offsets[1:], GAP)
     indexed = np.flatnonzero((symbols != GAP) | (np.roll(symbols, 1) != GAP))
-    phrase, position = FMIndex(symbols[indexed]).occurrences(benchmark["phrases"])
+    index, text_offsets = FMIndex(symbols[indexed]), words.offsets + np.arange(len(texts) + 1)
+
+    first = after = np.zeros(0, np.int64)
+    item_ids = [set() for _ in texts]
+    for block in _one_at_a_time(blocks):
+        phrases = np.append([END, GAP], _symbols(block["vocabulary"], vocabulary))[block["phrases"]]
+        possible = np.flatnonzero((phrases != GAP).all(axis=1))
+        found, position = index.occurrences(phrases[possible])
+        text = np.searchsorted(text_offsets, indexed[position], "right") - 1
+        starts, lengths = indexed[position] - text, np.count_nonzero(phrases, axis=1)[possible[found]]
+        first, after = _merge_overlaps(np.append(first, starts), np.append(after, starts + lengths))
+        _add_items(item_ids, block, *_distinct_pairs(text, possible[found]))
 
-    every_text = np.arange(len(texts) + 1)
-    text = np.searchsorted(words.offsets + every_text, indexed[position], "right") - 1
-    first = indexed[position] - text
-    first, after = _merge_overlaps(first, first + np.count_nonzero(benchmark["phrases"][phrase], axis=1))
     span_offsets = np.searchsorted(first, words.offsets)
-    word_origin, byte_origin = (origins[owners(span_offsets)] for origins in (words.offsets, words.text_starts))
-    word_spans = struct_column(start=first - word_origin, end=after - word_origin)
-    byte_spans = struct_column(start=words.starts[first] - byte_origin, end=words.ends[after - 1] - byte_origin)
+    origin = words.text_starts[owners(span_offsets)]
+    spans = struct_column(start=words.starts[first] - origin, end=words.ends[after - 1] - origin)
     return struct_column(
         n_words=words.counts,
-        word_spans=list_column(span_offsets, word_spans),
-        byte_spans=list_column(span_offsets, byte_spans),
-        item_ids=_items_by_text(benchmark, *_distinct_pairs(text, phrase), len(texts)),
+        n_hit=reduce_each(after - first, span_offsets),
+        hit_spans=list_column(span_offsets, spans),
+        item_ids=pa.array([sorted(own - {None}) for own in item_ids], pa.list_(pa.string())),
     )
 
 
-def _items_by_text(benchmark: dict, text: np.ndarray, phrase: np.ndarray, n_texts: int) -> pa.Array:
-    low, high = benchmark["holder_offsets"][phrase], benchmark["holder_offsets"][phrase + 1]
-    offsets, items = np.searchsorted(text, np.arange(n_texts + 1)), [np.empty(0, np.int64)] * n_texts
+def _one_at_a_time(blocks: list[Broadcast]) -> Iterator[dict]:
+    """The blocks from their files on the executor. A broadcast's `value` would keep them all in memory."""
+    return (block.load_from_path(block._path) for block in blocks)
+
+
+def _symbols(spellings: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    return np.asarray(pc.index_in(spellings, vocabulary).fill_null(-1)) + GAP + 1
+
+
+def _add_items(item_ids: list[set], block: dict, text: np.ndarray, phrase: np.ndarray) -> None:
+    """Give each text the ids of the items that hold its phrases."""
+    low, high = block["holder_offsets"][phrase], block["holder_offsets"][phrase + 1]
+    offsets = np.searchsorted(text, np.arange(len(item_ids) + 1))
     for number in np.unique(text):
         own = slice(offsets[number], offsets[number + 1])
-        items[number] = np.unique(benchmark["holders"][ranges(low[own], high[own] - low[own])])
-    return list_column(offsets_of(list(map(len, items))), benchmark["item_ids"].take(np.concatenate(items)))
+        holders = np.unique(block["holders"][ranges(low[own], high[own] - low[own])])
+        item_ids[number].update(block["item_ids"].take(holders).to_pylist())
 
 
 def _merge_overlaps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,12 +151,3 @@ def _merge_overlaps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.unique(left << 32 | right)
     return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _combined(earlier: Column, later: Column) -> Column:
-    """The `FINDINGS` for two blocks of the benchmark together."""
-    return F.struct(
-        earlier["n_words"].alias("n_words"),
-        *(merged(F.concat(earlier[spans], later[spans])).alias(spans) for spans in ("word_spans", "byte_spans")),
-        F.array_union(earlier["item_ids"], later["item_ids"]).alias("item_ids"),
-    )

@@ -1,11 +1,22 @@
+from collections import defaultdict
+from hashlib import sha256
+
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from matinee.llm import queries
+from matinee.llm import decontamination, queries
 from matinee.llm.decontamination import cut_contamination, mark_contamination
 from matinee.llm.kernels.fm_index import FMIndex, suffix_array
-from tests.llm.support import assert_other_columns_kept, documents, invented_words, with_clashing_columns
+from tests.llm.support import (
+    assert_other_columns_kept,
+    documents,
+    invented_words,
+    plain_words,
+    stored_texts,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, frame, rows_of
 
 ITEMS = "item_id bigint, text string"
@@ -20,6 +31,31 @@ def test_query_matches_sql(spark, small_dir):
     assert wanted.contaminated.any()
 
 
+def test_query_matches_a_scan_of_every_window(spark, sample_dir):
+    holders, wanted = defaultdict(set), []
+    for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist():
+        words = plain_words(item["text"])
+        for start in range(max(len(words) - 9, bool(words))):
+            holders[tuple(words[start : start + 10])].add(str(item["item_id"]))
+    widths = set(map(len, holders))
+    for doc_id, text in stored_texts(sample_dir).items():
+        words = plain_words(text)
+        runs = ((start, tuple(words[start : start + width])) for width in widths for start in range(len(words)))
+        found = [(start, run) for start, run in runs if run in holders]
+        hit = {start + step for start, run in found for step in range(len(run))}
+        items = sorted({item for _, run in found for item in holders[run]})
+        wanted.append((doc_id, len(words), len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), bool(hit)))
+    assert rows_of(queries.benchmark_contamination(spark, sample_dir)) == sorted(wanted)
+
+
+def test_many_blocks_share_one_index_and_no_text_is_stored(spark, small_dir, monkeypatch):
+    docs, benchmark = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    wanted, n_builds = rows_of(mark_contamination(docs, benchmark)), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(decontamination, "FMIndex", lambda symbols: n_builds.add(1) or FMIndex(symbols))
+    marked = mark_contamination(docs, benchmark, block_bytes=benchmark.selectExpr("sum(length(text))").first()[0] // 4)
+    assert rows_of(marked) == wanted and n_builds.value == 1 and marked.inputFiles() == docs.inputFiles()
+
+
 @pytest.mark.parametrize(("size", "alphabet"), [(0, 1), (63, 2), (500, 1), (700, 3), (700, 70_000)])
 def test_index_finds_what_a_scan_finds(size, alphabet):
     draw = np.random.default_rng(size)
