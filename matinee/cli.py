@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions.hashing import DEFAULT_SEED
+from matinee.models.cold_movies import ColdSettings
 from matinee.models.content import SAVED_NEIGHBOURS
 from matinee.models.engagement import EngagementSettings
 from matinee.models.factors import EVALUATION, RANK, SERVING
@@ -18,6 +19,7 @@ from matinee.models.recommenders import ListSettings
 from matinee.models.segments import ELBOW_RANGE, N_SEGMENTS
 from matinee.operators.explanations import PROMPT_TEMPLATE
 from matinee.operators.hybrid import CONTENT_WEIGHT
+from matinee.operators.onboarding import N_PICKS
 from matinee.operators.popularity import PRIOR_QUANTILE
 from matinee.operators.routing import LIST_LENGTH
 from matinee.operators.tfidf import VOCABULARY_SIZE
@@ -26,7 +28,7 @@ from matinee.queries import all_queries
 from matinee.session import build_session
 from matinee.sources.releases import Release, publish
 from matinee.sources.tables import Tables
-from matinee.streaming import documents, ratings, service
+from matinee.streaming import documents, factors, ratings, service
 
 # An option has the name of the job's parameter that it sets.
 OPTIONS = {
@@ -40,6 +42,7 @@ OPTIONS = {
     "vocabulary_size": {"type": int, "default": VOCABULARY_SIZE},
     "n_neighbours": {"type": int, "default": SAVED_NEIGHBOURS, "help": "neighbours to save per movie"},
     "n_movies": {"type": int, "default": training.PIVOT_MOVIES},
+    "n_picks": {"type": int, "default": N_PICKS},
     "prior_quantile": {"type": float, "default": PRIOR_QUANTILE},
     "n_segments": {"type": int, "default": N_SEGMENTS},
     "segment_counts": {"type": int, "nargs": "+", "default": ELBOW_RANGE, "metavar": "K"},
@@ -80,9 +83,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("encode-ratings", training.encode_ratings)
     add("pivot-ratings", training.write_rating_pivot, "n_movies")
     add("score-popularity", training.score_popularity, "prior_quantile")
+    add("choose-onboarding", training.choose_onboarding_movies, "n_picks")
     add("train-content", training.train_content_model, "vocabulary_size", "n_neighbours")
     add("train-factors", training.train_factor_model, settings=SERVING)
     add("train-observed", training.train_observed_model, settings=ObservedSettings())
+    add("train-cold-movies", training.train_cold_movie_model, settings=ColdSettings())
     add("train-engagement", training.train_engagement_model, "n", settings=EngagementSettings())
     add("train-segments", training.train_segment_model, "n_segments", "seed")
     add("trace-elbow", training.trace_elbow, "segment_counts", "seed")
@@ -112,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream-months", ratings.track_monthly_activity, "interval")
     add("stream-popularity", ratings.track_popularity, "interval")
     add("stream-routes", ratings.track_route_changes, "interval")
+    add("stream-factors", factors.track_factor_model, "models", "interval")
     add("stream-documents", documents.track_documents, "interval")
     add("stream-requests", service.serve_requests, "models", "interval")
     add("stream-exposure", service.track_exposure, "interval")

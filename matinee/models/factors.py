@@ -94,9 +94,14 @@ class FactorModel:
     bucketed_users: DataFrame | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED) -> "FactorModel":
-        """Decompose the ratings. The vectors are computed when the model is saved, which should come next."""
-        sigma, users, movies = truncated_svd(train, rank, seed=seed)
+    def fit(
+        cls, train: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED, guess: DataFrame | None = None
+    ) -> "FactorModel":
+        """Decompose the ratings, starting from an earlier model's movies if there is such a `guess`.
+
+        The vectors are computed when the model is saved, which should come next.
+        """
+        sigma, users, movies = truncated_svd(train, rank, seed=seed, guess=guess)
         return cls(users, movies, small_frame(train.sparkSession, "factor int, sigma double", enumerate(sigma, 1)))
 
     @classmethod

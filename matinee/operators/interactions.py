@@ -74,6 +74,12 @@ def train_test_split(ratings: DataFrame, test_share: float = TEST_SHARE, seed: i
     return ratings.withColumn("split", F.when(uniform_draw(seed, *PAIR) < test_share, "test").otherwise("train"))
 
 
+def split_by_movie(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like `train_test_split`, but whole movies are held out, to test a model on movies that it has never seen."""
+    is_held_out = uniform_draw(f"{seed}:movie", "movie_id") < test_share
+    return ratings.withColumn("split", F.when(is_held_out, "test").otherwise("train"))
+
+
 def leave_n_out(
     ratings: DataFrame, n: int = 5, min_liked: int = 2, threshold: float = LIKED_RATING, seed: int = DEFAULT_SEED
 ) -> DataFrame:

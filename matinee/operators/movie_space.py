@@ -29,6 +29,7 @@ from matinee.sources.scratch import materialise, scratch_broadcast, scratch_fold
 MAX_BROADCAST_CELLS = 1 << 23
 RATINGS_PER_TASK = (10_000, 20_000_000)
 MOVIES_PER_BUCKET = (2_000, 20_000)
+GUESS_WEIGHT = 1000
 PACKED_BLOCK = packed_schema("movie_id")
 
 
@@ -52,6 +53,7 @@ class BroadcastSpace(ArraySpace):
         self.spark = ratings.sparkSession
         movies = movies.sort_by("movie_id")
         self.ids, self.counts = np.asarray(movies["movie_id"]), np.asarray(movies["n_train"])
+        self.guess = movies["guess"]
         self.rows = materialise(
             ratings.repartition(task_count(self.spark, int(self.counts.sum()), *RATINGS_PER_TASK), "user_id")
             .groupBy("user_id")
@@ -61,9 +63,9 @@ class BroadcastSpace(ArraySpace):
         self.n_tasks = self.rows.rdd.getNumPartitions()
 
     def start(self, width: int, seed: int) -> np.ndarray:
-        """A random block that leans towards the most rated movies."""
+        """A random block that leans towards the most rated movies, or much further towards a guess."""
         places = np.argsort(np.argsort(-self.counts, kind="stable"))
-        return _start_rows(self.ids, self.counts / max(self.counts.sum(), 1), places, width, seed)
+        return _start_rows(self.ids, self.counts / max(self.counts.sum(), 1), places, self.guess, width, seed)
 
     def gram_product(self, block: np.ndarray) -> np.ndarray:
         """A'A times the block."""
@@ -125,11 +127,11 @@ class PartitionedSpace:
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, counts, ranks = map(np.asarray, batch.columns)
-                block = _start_rows(ids, counts / total, ranks - 1, width, seed)
+                ids, counts, ranks = (np.asarray(batch[name]) for name in ("movie_id", "n_train", "rank"))
+                block = _start_rows(ids, counts / total, ranks - 1, batch["guess"], width, seed)
                 yield pa.record_batch({"movie_id": ids, "factors": pack(block)})
 
-        most_rated = top_overall(self.movies, [F.desc("n_train"), "movie_id"], width).drop("n_train")
+        most_rated = top_overall(self.movies, [F.desc("n_train"), "movie_id"], width).select("movie_id", "rank")
         ranked = self.movies.join(most_rated, "movie_id", "left").fillna({"rank": width + 1})
         return self._stored(self.layout.dealt(ranked).mapInArrow(draw, PACKED_BLOCK), width)
 
@@ -156,7 +158,7 @@ class PartitionedSpace:
 
     def vectors(self, block: TableBlock) -> tuple[DataFrame, DataFrame]:
         users = self.users.join(unpacked(self._product(block), "user_id"), "user_id")
-        return users, self.movies.join(unpacked(block.vectors, "movie_id"), "movie_id")
+        return users, self.movies.drop("guess").join(unpacked(block.vectors, "movie_id"), "movie_id")
 
     def _product(self, block: TableBlock) -> DataFrame:
         return self.tiles.weighted_sums(block.vectors, "movie_id")
@@ -173,9 +175,13 @@ Block = np.ndarray | TableBlock
 
 
 @contextmanager
-def movie_space(ratings: DataFrame, width: int) -> Iterator[BroadcastSpace | PartitionedSpace]:
-    """The cheaper space that can hold blocks of this width for the rated movies."""
+def movie_space(ratings: DataFrame, width: int, guess: DataFrame | None = None) -> Iterator[Space]:
+    """The cheaper space that can hold blocks of this width for the rated movies, and starts near a `guess`."""
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_train"))
+    if guess is None:
+        movies = movies.selectExpr("*", "CAST(NULL AS array<double>) AS guess")
+    else:
+        movies = movies.join(guess.select("movie_id", F.slice("factors", 1, width).alias("guess")), "movie_id", "left")
     max_movies = MAX_BROADCAST_CELLS // width
     fetched = movies.limit(max_movies + 1).toArrow()
     if len(fetched) <= max_movies:
@@ -186,9 +192,14 @@ def movie_space(ratings: DataFrame, width: int) -> Iterator[BroadcastSpace | Par
             yield space
 
 
-def _start_rows(ids: np.ndarray, shares: np.ndarray, places: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """Noise by each movie's share of the ratings, and a 1 in the column of its place among the most rated."""
-    return hashed_noise(ids, width, seed) * np.sqrt(shares)[:, None] / 4 + (places[:, None] == np.arange(width))
+def _start_rows(
+    ids: np.ndarray, shares: np.ndarray, places: np.ndarray, guess: pa.Array, width: int, seed: int
+) -> np.ndarray:
+    """Noise by each movie's share of the ratings, a 1 in the column of its place among the most rated, and its guess."""
+    rows = hashed_noise(ids, width, seed) * np.sqrt(shares)[:, None] / 4 + (places[:, None] == np.arange(width))
+    offsets, guessed = unnest(guess)
+    rows[np.arange(width) < np.diff(offsets)[:, None]] += GUESS_WEIGHT * guessed
+    return rows
 
 
 def _centred_rows(batch: pa.RecordBatch, ids: np.ndarray) -> SparseRows:

@@ -20,6 +20,8 @@ TOLERANCE = 1e-3
 EXTRA_COLUMNS = 28
 MAX_BASIS_BLOCKS = 8
 MAX_PASSES = 300
+# A good guess looks converged at once. It takes the extra columns this many passes to find a factor that it lacks.
+PASSES_AFTER_GUESS = 3
 # Working on A'A halves the digits: below these shares of the largest value, rounding noise is all there is.
 NEGLIGIBLE_SIGMA = 1e-6
 NEGLIGIBLE_LENGTH = 2e-7
@@ -34,15 +36,24 @@ class Decomposition(NamedTuple):
 
 
 def truncated_svd(
-    ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    rank: int,
+    tolerance: float = TOLERANCE,
+    seed: int = DEFAULT_SEED,
+    guess: DataFrame | None = None,
 ) -> Decomposition:
-    """Decompose the centred ratings. There are fewer than `rank` factors only if A's own rank is lower."""
-    with movie_space(ratings, rank + EXTRA_COLUMNS) as space:
-        values, factors = leading_eigenvectors(space, rank, tolerance, seed)
+    """Decompose the centred ratings. There are fewer than `rank` factors only if A's own rank is lower.
+
+    A `guess`, the (movie_id, factors) of like ratings, saves passes. The result meets the same tolerance.
+    """
+    with movie_space(ratings, rank + EXTRA_COLUMNS, guess) as space:
+        values, factors = leading_eigenvectors(space, rank, tolerance, seed, 1 if guess is None else PASSES_AFTER_GUESS)
         return Decomposition(np.sqrt(values).tolist(), *space.vectors(factors))
 
 
-def leading_eigenvectors(space: Space, rank: int, tolerance: float, seed: int) -> tuple[np.ndarray, Block]:
+def leading_eigenvectors(
+    space: Space, rank: int, tolerance: float, seed: int, min_passes: int = 1
+) -> tuple[np.ndarray, Block]:
     """The `rank` largest eigenvalues of the space's `gram_product`, less any that are 0, and a block of their vectors.
 
     It stops once every vector v with eigenvalue e has |A'Av - ev| within `tolerance` times e.
@@ -65,7 +76,7 @@ def leading_eigenvectors(space: Space, rank: int, tolerance: float, seed: int) -
         newest = rotation[len(projected) - len(rest) :, :rank]
         residuals = np.sqrt(np.maximum(((rest @ newest) * newest).sum(axis=0), 0))
         allowed = tolerance * values[:rank] + min(tolerance, 2 * NEGLIGIBLE_LENGTH) * largest
-        if np.all(residuals <= allowed) or not _orthonormalising_weights(products).size:
+        if (n_passes >= min_passes and np.all(residuals <= allowed)) or not _orthonormalising_weights(products).size:
             kept = np.count_nonzero(values[:rank] > NEGLIGIBLE_SIGMA**2 * largest)
             log.info("Found %d factors in %d passes over the data.", kept, n_passes)
             return values[:kept], space.combine(basis, rotation[:, :kept])

@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import DEFAULT_SEED
+from matinee.models.cold_movies import ColdMovieModel, ColdSettings
 from matinee.models.content import SAVED_NEIGHBOURS, TITLE_INDEX, ContentModel
 from matinee.models.engagement import EngagementModel, EngagementSettings, engagements
-from matinee.models.factors import SERVING, FactorModel, FactorSettings, Split
+from matinee.models.factors import FALLBACK_RATING, SERVING, FactorModel, FactorSettings, Split
 from matinee.models.observed import ObservedModel, ObservedSettings
 from matinee.models.segments import ELBOW_RANGE, N_SEGMENTS, SegmentModel, elbow_curve
-from matinee.operators.documents import movie_documents
-from matinee.operators.interactions import PAIR, interaction_matrix, most_active, pivot_ratings, train_test_split
-from matinee.operators.joins import with_totals
+from matinee.operators.documents import clean_catalogue, movie_documents
+from matinee.operators.interactions import (
+    MIN_USER_RATINGS,
+    PAIR,
+    interaction_matrix,
+    most_active,
+    pivot_ratings,
+    split_by_movie,
+    train_test_split,
+    user_means,
+)
+from matinee.operators.joins import lookup, with_totals
 from matinee.operators.metrics import errors_against_baseline, overall_mean
+from matinee.operators.onboarding import N_PICKS, widest_reach
 from matinee.operators.popularity import PRIOR_QUANTILE, most_popular_unrated, popularity_ranking
 from matinee.operators.profiling import activity_counts, matrix_sparsity
 from matinee.operators.ranking import with_position
@@ -101,6 +112,33 @@ def train_observed_model(
     return release.publish(settings=asdict(settings), data=asdict(data))
 
 
+@frees_scratch
+def train_cold_movie_model(tables: Tables, folder: str, settings: ColdSettings = ColdSettings()) -> Release:
+    """Publish a model for movies without ratings, its `predictions` for held-out movies, and a `report` on them.
+
+    The report sets the model's error beside that of each user's train mean, for regular raters and for the others.
+    """
+    documents = materialise(catalogue_documents(tables))
+    ratings = tables["ratings"].select(*PAIR, "rating").join(documents, "movie_id", "left_semi")
+    split, release = Split(materialise(split_by_movie(ratings, seed=settings.seed))), new_release(tables.spark, folder)
+    model = ColdMovieModel.fit(split.train, documents, settings).save(release)
+    predictions = model.predict(split.test, documents)
+    compared = lookup(release.write("predictions", predictions), user_means(split.train), "user_id", "left")
+    report = compared.groupBy((F.zeroifnull("n_ratings") >= MIN_USER_RATINGS).alias("is_regular")).agg(
+        F.count("*").alias("n_test"),
+        F.expr("sqrt(avg(pow(actual - predicted, 2))) AS rmse"),
+        F.expr(f"sqrt(avg(pow(actual - coalesce(user_mean, {FALLBACK_RATING}), 2))) AS user_mean_rmse"),
+    )
+    release.write("report", report, "json")
+    return release.publish(settings=asdict(settings))
+
+
+@frees_scratch
+def choose_onboarding_movies(tables: Tables, folder: str, n_picks: int = N_PICKS) -> Release:
+    """Publish the `movies` to ask new users about at signup, chosen so that most people know at least one."""
+    return publish(folder, {"movies": widest_reach(tables["ratings"], clean_catalogue(tables["movies"]), n_picks)})
+
+
 @frees_scratch
 def train_engagement_model(
     tables: Tables, folder: str, settings: EngagementSettings = EngagementSettings(), n: int = LIST_LENGTH

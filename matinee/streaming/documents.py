@@ -19,11 +19,11 @@ def track_documents(tables: Tables, folder: str, interval: str | None = None) ->
     n_buckets = fixed_at_first_start(spark, f"{folder}/n_buckets.json", lambda: Buckets.sized_for(movies).n)
     stored, buckets = Upserts(spark, f"{folder}/documents", DOCUMENTS), Buckets(["movie_id"], n_buckets)
     catalogue = with_genome_text(clean_catalogue(movies), tables.get("genome_scores"), tables.get("genome_tags"))
-    stored.upsert(with_document(catalogue, None), ["movie_id"], buckets, BEFORE_FIRST_BATCH)
+    stored.upsert(with_document(catalogue, None), buckets, BEFORE_FIRST_BATCH)
 
     def update(texts: DataFrame, batch_id: int) -> None:
         pieces = stored.read(buckets.numbers_of(texts)).drop("n_tags").join(texts, "movie_id", "left_semi")
-        stored.upsert(with_document(pieces, texts), ["movie_id"], buckets, batch_id)
+        stored.upsert(with_document(pieces, texts), buckets, batch_id)
 
     tagged = tag_texts(distinct_tags(tables.stream("user_tags")))
     return start(for_each_batch(tagged, update, "update"), folder, interval)

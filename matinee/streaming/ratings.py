@@ -109,7 +109,7 @@ def track_route_changes(tables: Tables, folder: str, interval: str | None = None
     stored = Upserts(spark, f"{folder}/route_changes", ROUTE_CHANGES)
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        stored.upsert(changed, ["user_id"], Buckets(["user_id"], n_buckets), batch_id)
+        stored.upsert(changed, Buckets(["user_id"], n_buckets), batch_id)
 
     return start(for_each_batch(changes, update, "update"), folder, interval)
 

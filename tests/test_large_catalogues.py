@@ -36,10 +36,10 @@ def planted_ratings(n_users: int, n_movies: int) -> pd.DataFrame:
     return pd.DataFrame({"user_id": users * 2**33, "movie_id": movies * 7 - 50, "rating": ratings})
 
 
-def assert_matches_dense_decomposition(spark, ratings: pd.DataFrame, rank: int) -> np.ndarray:
+def assert_matches_dense_decomposition(spark, ratings: pd.DataFrame, rank: int, guess=None) -> np.ndarray:
     """Returns the fitted model's cells."""
     exact = DenseFactors(ratings, rank)
-    model = FactorModel.fit(ratings_frame(spark, ratings.itertuples(index=False)), rank)
+    model = FactorModel.fit(ratings_frame(spark, ratings.itertuples(index=False)), rank, guess=guess)
     users, movies = fetch(model.users).sort_values("user_id"), fetch(model.movies).sort_values("movie_id")
     right = np.stack(movies.factors)
     np.testing.assert_allclose(fetch(model.spectrum).sigma, exact.sigma, rtol=1e-4)
@@ -60,6 +60,20 @@ def test_decomposition_with_restarts_and_shuffled_sums(spark, monkeypatch):
     assert_matches_dense_decomposition(spark, planted_ratings(600, 700), 12)
 
 
+def test_a_guess_saves_passes_and_does_not_hide_a_new_factor(spark, caplog):
+    ratings = planted_ratings(600, 700)
+    with caplog.at_level("INFO", svd.__name__):
+        guess = FactorModel.fit(ratings_frame(spark, ratings.itertuples(index=False)), 12).movies
+        assert_matches_dense_decomposition(spark, ratings[:-1], 12, guess)
+    fresh, guessed = (record.args[1] for record in caplog.records if record.name == svd.__name__)
+    assert guessed < fresh
+
+    # These users and movies have nothing to do with the others, so the guess is still made of true factors.
+    newcomers = [(-user, -99 * movie, 1.0 + 4 * ((user + movie) % 2)) for user in range(1, 15) for movie in range(1, 15)]
+    grown = pd.concat([ratings, pd.DataFrame(newcomers, columns=ratings.columns)])
+    assert_matches_dense_decomposition(spark, grown, 12, guess)
+
+
 def test_decomposition_is_the_same_with_movie_vectors_in_tables(spark, monkeypatch):
     ratings = planted_ratings(300, 250)
     broadcast = assert_matches_dense_decomposition(spark, ratings, 4)
