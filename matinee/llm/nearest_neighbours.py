@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, from hash-prefix forests.
 
-All rows are dealt by id into shards of bounded size, and each shard has its own forest. Queries visit the shards in
-blocks and take only their best rows away, so candidate pairs never become rows, and equal vectors make no hot key.
+All rows are dealt by id into shards of bounded size, and each shard has its own forest. Queries stream through the
+shards and take only their best rows away, so candidate pairs never become rows, and equal vectors make no hot key.
 """
 
 import logging
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import slices, unnest
 from matinee.llm.kernels.hash_forest import Forest
+from matinee.llm.shard_search import Index, search_shards
 from matinee.operators.ranking import top_overall, top_per_group
 from matinee.sources.literals import arrow_table
 from matinee.sources.scratch import materialise, temporary_tables
@@ -29,7 +30,7 @@ PROBE_QUERIES = 256
 
 SHARD_ROWS = 1 << 15
 SHARD_CELLS = 1 << 22
-QUERIES_PER_BLOCK = (512, 16_384)
+MIN_QUERIES_PER_LANE = 512
 QUERIES_PER_STEP = 64
 # Candidates are gathered in portions that stay in the processor's cache.
 ROWS_PER_GATHER = 512
@@ -101,31 +102,30 @@ def _visit_shards(
     n_queries: int,
     search: Callable[[Vectors, Vectors, Forest], Iterator[tuple]],
 ) -> DataFrame:
-    """Each query's `k` best of all rows that `search` yields for it. A task is a shard and a block of queries."""
+    """Each query's `k` best of all rows that `search` yields for it.
+
+    A task plants one shard's forest, and all queries pass through it. Only where there are fewer shards than cores do
+    several lanes share a shard's queries.
+    """
     n_cores = vectors.sparkSession.sparkContext.defaultParallelism
-    fewest, most = QUERIES_PER_BLOCK[0], min(QUERIES_PER_BLOCK[1], math.ceil(SHARD_CELLS / width))
-    n_blocks = max(1, math.ceil(n_queries / most), min(n_cores // n_shards, n_queries // fewest))
-    nothing = arrow_table(FOUND_SCHEMA)
-
-    def meet(rows: pa.Table) -> pa.Table:
-        is_query = np.asarray(rows["is_query"])
-        if is_query.all() or not is_query.any():
-            return nothing
-        shard = _as_vectors(rows.filter(~is_query).sort_by("vec_id"), width)
+    n_lanes = max(1, min(n_cores // n_shards, n_queries // MIN_QUERIES_PER_LANE))
+    schema = arrow_table(FOUND_SCHEMA).schema
+
+    def build(rows: pa.Table) -> Index:
+        shard = _as_vectors(rows.sort_by("vec_id"), width)
         forest = plant(shard.matrix)
-        steps = (_as_vectors(step, width) for step in slices(rows.filter(is_query), QUERIES_PER_STEP))
-        found = [np.broadcast_arrays(*best) for step in steps for best in search(step, shard, forest)]
-        return pa.table(list(map(np.concatenate, zip(*found))), nothing.schema)
 
-    shard, block = f"pmod(xxhash64(vec_id), {n_shards})", f"pmod(xxhash64(vec_id), {n_blocks})"
-    hosts = vectors.selectExpr(
-        "*", "false AS is_query", f"explode(sequence({shard} * {n_blocks}, ({shard} + 1) * {n_blocks} - 1)) AS task"
-    )
-    guests = queries.selectExpr(
-        "*", "true AS is_query", f"explode(sequence({block}, {n_shards * n_blocks - 1}, {n_blocks})) AS task"
-    )
-    tasks = hosts.unionByName(guests).withColumn("task", F.col("task").cast("int"))
-    found = tasks.repartitionById(n_shards * n_blocks, "task").groupBy("task").applyInArrow(meet, FOUND_SCHEMA)
+        def answer(batch: pa.RecordBatch) -> pa.RecordBatch:
+            steps = (_as_vectors(step, width) for step in slices(batch, QUERIES_PER_STEP))
+            found = [np.broadcast_arrays(*best) for step in steps for best in search(step, shard, forest)]
+            return pa.record_batch(list(map(np.concatenate, zip(*found))), schema)
+
+        return answer
+
+    shard, lane = f"pmod(xxhash64(vec_id), {n_shards})", f"pmod(xxhash64(vec_id), {n_lanes})"
+    hosts = vectors.selectExpr("*", f"explode(sequence({shard} * {n_lanes}, ({shard} + 1) * {n_lanes} - 1)) AS shard")
+    guests = queries.selectExpr("*", f"explode(sequence({lane}, {n_shards * n_lanes - 1}, {n_lanes})) AS shard")
+    found = search_shards(hosts, guests, n_shards * n_lanes, build, FOUND_SCHEMA)
     return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
@@ -172,7 +172,7 @@ def _row_counts(mask: np.ndarray) -> np.ndarray:
     return np.fromiter(map(np.count_nonzero, mask), np.int64)
 
 
-def _as_vectors(rows: pa.Table, width: int) -> Vectors:
+def _as_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> Vectors:
     offsets, values = unnest(rows["embedding"])
     matrix = np.zeros((len(rows), width))
     matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
