@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from matinee.llm import jobs
 from matinee.llm.decontamination import cut_contamination
 from matinee.llm.documents import read_parquet
+from matinee.llm.hard_negatives import mine_hard_negatives
 from matinee.llm.jaccard_join import drop_near_duplicates, link_similar, similar_components
 from matinee.llm.line_dedup import dedup_lines
 from matinee.llm.nearest_neighbours import nearest_neighbours
@@ -25,6 +26,7 @@ from matinee.sources.scratch import temporary_tables
 
 JOBS = {
     "filter-quality": jobs.filter_by_quality,
+    "filter-toxic": jobs.filter_by_toxicity,
     "dedup-lines": dedup_lines,
     "dedup-passages": dedup_passages,
     "link-similar": link_similar,
@@ -37,6 +39,8 @@ JOBS = {
     "count-tokens": jobs.count_text_tokens,
     "shard": shard_by_bytes,
     "nearest-neighbours": nearest_neighbours,
+    "hard-negatives": mine_hard_negatives,
+    "group-spellings": jobs.find_spellings,
 }
 PLACEHOLDERS = {DataFrame: "PARQUET", Column: "COLUMN"}
 

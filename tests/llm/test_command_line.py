@@ -60,6 +60,19 @@ def test_filtering_by_quality(run, tmp_path):
     assert [row["doc_id"] for row in kept] == list(range(1, 80, 2))
 
 
+def test_spellings_and_hard_negatives(spark, tmp_path):
+    pq.write_table(arrow_table("doc_id bigint, text string", [(1, "Colour colour color")]), tmp_path / "docs")
+    options = ["--min-length=5", "--min-count=1", "--min-ratio=2"]
+    cli.main(["group-spellings", f"--docs={tmp_path}/docs", *options, f"--out={tmp_path}/words"])
+    assert pq.read_table(tmp_path / "words")["root"].to_pylist() == ["colour", "colour"]
+
+    rows = [(1, [1.0], 0), (2, [1.0], 0), (3, [0.75], 1)]
+    pq.write_table(arrow_table("vec_id bigint, embedding array<double>, label int", rows), tmp_path / "vectors")
+    inputs = [f"--{side}={tmp_path}/vectors" for side in ("anchors", "embeddings")]
+    cli.main(["hard-negatives", *inputs, f"--out={tmp_path}/mined"])
+    assert pq.read_table(tmp_path / "mined")["negative_id"].to_pylist() == [3, 3]
+
+
 def test_an_existing_folder_is_refused_before_any_work(run, capsys):
     with pytest.raises(SystemExit):
         run("dedup-lines", docs="absent", out="raw")
