@@ -34,7 +34,10 @@ def shuffled_order(seed: int = 0) -> Column:
 
 
 def copies_together() -> Column:
-    """A key that puts texts in a random order, with equal texts side by side in the order of their ids."""
+    """A key that puts texts in a random order, with equal texts side by side in the order of their ids.
+
+    Balance comes first: where a cut's target lies deep inside a group of equal texts, that group is split.
+    """
     return _packed(F.xxhash64("text"), F.col("doc_id"))
 
 

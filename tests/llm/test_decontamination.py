@@ -44,7 +44,8 @@ def test_query_matches_a_scan_of_every_window(spark, sample_dir):
         found = [(start, run) for start, run in runs if run in holders]
         hit = {start + step for start, run in found for step in range(len(run))}
         items = sorted({item for _, run in found for item in holders[run]})
-        wanted.append((doc_id, len(words), len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), bool(hit)))
+        digest = sha256(",".join(items).encode()).hexdigest()
+        wanted.append((doc_id, len(words), len(hit), len(items), digest, bool(hit)))
     assert rows_of(queries.benchmark_contamination(spark, sample_dir)) == sorted(wanted)
 
 

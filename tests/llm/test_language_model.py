@@ -71,10 +71,12 @@ def test_scores_equal_two_plain_softmaxes_for_each_token(spark, model):
         for kind, distances in TEMPLATES:
             feature = 0
             for back in distances:
-                feature = (feature + (seen[kind][place - back] if back <= place else BEFORE_TEXT)) * MULTIPLIERS[0] % 2**64
+                earlier = seen[kind][place - back] if back <= place else BEFORE_TEXT
+                feature = (feature + earlier) * MULTIPLIERS[0] % 2**64
             rows.append(feature * n_rows // 2**64)
         for softmax, choice in ((0, output // width), (1 + output // width, output % width)):
-            odds = np.exp(biases[softmax] + sum(table[(row + softmax) % n_rows] for table, row in zip(model.weights, rows)))
+            weights = [table[(row + softmax) % n_rows] for table, row in zip(model.weights, rows)]
+            odds = np.exp(biases[softmax] + sum(weights))
             wanted += math.log10(odds[choice] / odds.sum())
         wanted += math.log10((counts[token] + 0.1) / model.output_masses[output])
     assert score_texts(documents(spark, [text]), model).first().score == pytest.approx(wanted, rel=1e-5)

@@ -1,12 +1,13 @@
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
-from matinee.llm.sharding import copies_together, ordered_by, shard_by_bytes, write_shards
+from matinee.llm.sharding import TOLERANCE, copies_together, ordered_by, shard_by_bytes, write_shards
 from tests.llm.support import assert_other_columns_kept, documents, stored_texts, with_clashing_columns
 
 
@@ -32,6 +33,16 @@ def test_query_places_every_text_once_without_python(spark, sample_dir):
     assert_balanced(rows, 16, max(row.size for row in rows))
 
 
+def test_query_cuts_where_a_sort_and_a_running_sum_would(spark, sample_dir):
+    keys = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", copies_together()).collect())
+    rows = sorted(queries.document_shards(spark, sample_dir).collect(), key=lambda row: keys[row.doc_id])
+    assert rows == sorted(rows, key=lambda row: (row.shard, row.slot))
+    bytes_before = np.cumsum([0, *(row.size for row in rows)])
+    for shard in range(1, 16):
+        misses = np.abs(bytes_before - bytes_before[-1] * shard / 16)
+        assert misses[sum(row.shard < shard for row in rows)] <= max(misses.min(), TOLERANCE * bytes_before[-1] / 16)
+
+
 def test_a_third_of_the_rows_as_copies_is_split_but_small_groups_are_not(spark):
     texts = ["the same" if number % 3 == 0 else f"no. {number // 6}" for number in range(30_000)]
     rows = shard_by_bytes(documents(spark, texts), 7, copies_together()).collect()
