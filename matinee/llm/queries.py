@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.decontamination import mark_contamination
 from matinee.llm.documents import fold, read_table, text_bytes
-from matinee.llm.jaccard_join import link_similar
+from matinee.llm.jaccard_join import similar_components
 from matinee.llm.language_model import score_texts, train_language_model
 from matinee.llm.line_dedup import dedup_lines
 from matinee.llm.nearest_neighbours import nearest_neighbours
@@ -47,8 +47,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and number of links, where a link is 85% of four-word shingles in common."""
-    return link_similar(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
+    """Each document's component of near copies, where a link is 85% of four-word shingles in common."""
+    return similar_components(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

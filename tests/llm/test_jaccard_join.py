@@ -53,7 +53,8 @@ def families(seed: int) -> list[str]:
 
 def test_query_matches_brute_force(spark, small_dir):
     wanted = brute_force(stored_texts(small_dir), 4, 85)
-    assert rows_of(queries.near_duplicate_components(spark, small_dir)) == wanted
+    assert rows_of(queries.near_duplicate_components(spark, small_dir)) == [row[:3] for row in wanted]
+    assert rows_of(link_similar(documents(spark, stored_texts(small_dir).items()), 4, 0.85)) == wanted
 
 
 @pytest.mark.parametrize(("width", "percent", "group_sets"), [(4, 85, 7), (2, 60, 512)])
@@ -69,7 +70,7 @@ def test_components_alone_match_brute_force(spark):
     assert rows_of(result) == [row[:3] for row in brute_force(dict(enumerate(texts)), 4, 85)]
 
 
-def test_a_large_family_is_connected_in_one_visit_per_group(spark, monkeypatch):
+def test_a_large_family_is_connected_in_one_visit_per_group(spark, monkeypatch, out):
     n_visits, links = [], jaccard_join._links
 
     def counted(groups, visits, threshold):
@@ -82,6 +83,12 @@ def test_a_large_family_is_connected_in_one_visit_per_group(spark, monkeypatch):
     assert rows_of(result) == [(number, 57, 0) for number in range(400)]
     assert sum(n_visits) == 400 // 20 - 1
 
+    n_visits.clear()
+    family = documents(spark, [f"{prose(60, 5)} copy{number}" for number in range(10 * jaccard_join.GROUP_SETS)])
+    family.write.parquet(f"{out}/documents.parquet")
+    assert rows_of(queries.near_duplicate_components(spark, out).select("component_id").distinct()) == [(0,)]
+    assert sum(n_visits) == 10 - 1
+
 
 ODD = [
     (1, None),
