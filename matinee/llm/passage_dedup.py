@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import ROW, per_text, release_memory, row_key, text_batches, text_bytes, with_facts
+from matinee.llm.documents import ROW, per_text, release_memory, row_key, text_batches, text_bytes
 from matinee.llm.kernels.passages import EXCERPT_CHOICES, excerpts_around, text_units
 from matinee.llm.spans import DIGEST, later_occurrences, spans_by_row, total_length, with_removed_spans, without_bytes
 from matinee.operators.joins import lookup
@@ -93,7 +93,7 @@ def _excerpts_near(docs: DataFrame, by_row: DataFrame, passage_words: int) -> Da
                 yield part.select(ROW).append_column("units", excerpts_around(texts, part["spans"], passage_words))
         release_memory()
 
-    marked = with_facts(docs.select("doc_id", "text"), by_row.toDF(*ROW, "spans"), "inner")
-    texts = marked.select(*row_key(), text_bytes().alias("text"), "spans")
+    marked = with_removed_spans(docs.select("doc_id", "text"), by_row, "inner")
+    texts = marked.select(*row_key(), text_bytes().alias("text"), F.col("removed_spans").alias("spans"))
     found = texts.mapInArrow(excerpts, f"row_id bigint, row_mark bigint, units array<struct<{UNIT}>>")
     return found.select(*ROW, F.inline("units"))

@@ -79,7 +79,7 @@ def spans_by_row(units: DataFrame) -> DataFrame:
     return covered.select(*ROW, merged(F.col("spans")).alias("removed_spans"))
 
 
-def with_removed_spans(docs: DataFrame, by_row: DataFrame) -> DataFrame:
+def with_removed_spans(docs: DataFrame, by_row: DataFrame, how: str = "left") -> DataFrame:
     """Add the stored result of `spans_by_row`; an empty array for a document that it does not name."""
-    marked = with_facts(docs, by_row, extra_bytes=f"{SPAN_BYTES}L * size(removed_spans)")
+    marked = with_facts(docs, by_row, how, extra_bytes=f"{SPAN_BYTES}L * size(removed_spans)")
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
