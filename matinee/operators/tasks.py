@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import Files
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import materialise, temporary_tables
 
 # Spark does not cut a file into pieces smaller than this.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 STRIP_SCHEMA = "strip bigint, cells binary"
 CELLS_PER_STRIP = 1 << 15
+STRIPS_PER_BATCH = 16
 # Beyond this many cells in all partial sums together, a shuffle adds them up before they are fetched.
 MAX_FETCHED_CELLS = 1 << 24
 # A sum of more cells than the first number is fetched in portions of the second, as each is copied on its way.
@@ -60,21 +61,27 @@ def sum_over_batches(
         total = np.zeros(size, dtype)
         for batch in batches:
             add(total.reshape(shape), batch)
-        yield _strips({start: total[start : start + CELLS_PER_STRIP] for start in starts})
+        yield from _strips({start: total[start : start + CELLS_PER_STRIP] for start in starts})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _strips(_added(batches, dtype))
+        yield from _strips(_added(batches, dtype))
 
     strips = frame.mapInArrow(partial_sum, STRIP_SCHEMA)
     if n_tasks is None or n_tasks * size > MAX_FETCHED_CELLS:
         strips = strips.repartition("strip").mapInArrow(merge, STRIP_SCHEMA)
-    total, portions = np.zeros(size, dtype), [strips]
-    if size > LARGE_SUM_CELLS:
-        stored, firsts = materialise(strips), range(0, size, CELLS_PER_FETCH)
-        portions = [stored.where(stored.strip.between(at, at + CELLS_PER_FETCH - 1)) for at in firsts]
-    for portion in portions:
+    total = np.zeros(size, dtype)
+
+    def fetch(portion: DataFrame) -> None:
         for start, cells in _added(portion.toArrow().to_batches(), dtype).items():
             total[start : start + CELLS_PER_STRIP] = cells
+
+    if size <= LARGE_SUM_CELLS:
+        fetch(strips)
+    else:
+        with temporary_tables(frame.sparkSession):
+            stored = materialise(strips)
+            for first in range(0, size, CELLS_PER_FETCH):
+                fetch(stored.where(stored.strip.between(first, first + CELLS_PER_FETCH - 1)))
     return total.reshape(shape)
 
 
@@ -86,6 +93,9 @@ def _added(batches: Iterator[pa.RecordBatch], dtype: type) -> dict[int, np.ndarr
     return sums
 
 
-def _strips(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-    cells = pa.array([strip.tobytes() for strip in sums.values()], pa.binary())
-    return pa.record_batch({"strip": pa.array(list(sums), pa.int64()), "cells": cells})
+def _strips(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A few strips at a time, since a batch is copied several times on its way out of the task."""
+    starts = list(sums)
+    for first in range(0, len(starts), STRIPS_PER_BATCH):
+        some = starts[first : first + STRIPS_PER_BATCH]
+        yield pa.record_batch({"strip": some, "cells": [sums[start].tobytes() for start in some]})
