@@ -66,11 +66,8 @@ class FactorSettings:
     seed: int = DEFAULT_SEED
 
     def split(self, ratings: DataFrame) -> Split:
-        """Filter the ratings by support, then split them. The split is a hash, so only a filter's result is stored."""
-        ratings = ratings.select(*PAIR, "rating")
-        if max(self.min_user_ratings, self.min_movie_ratings) <= 1:
-            return Split(train_test_split(ratings, self.test_share, self.seed))
-        kept = min_support_filter(ratings, self.min_user_ratings, self.min_movie_ratings)
+        """Filter the ratings by support, then split them. The result is stored, as hashing costs more than a scan."""
+        kept = min_support_filter(ratings.select(*PAIR, "rating"), self.min_user_ratings, self.min_movie_ratings)
         return Split(materialise(train_test_split(spread(kept, *PAIR), self.test_share, self.seed)))
 
 

@@ -20,6 +20,11 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system and, if it is relative, the working folder."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if the folder is absent."""
         system, location = self._resolve(folder)

@@ -12,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matinee.sources.files import Files
+
 
 class JoinLayout(NamedTuple):
-    """Parquet files in `n_buckets` by `key`. A join on that key leaves them in place, and has a task for each bucket."""
+    """Parquet files in `n_buckets` by `key`. A join on that key leaves them in place, with a task for each bucket."""
 
     key: str
     n_buckets: int
@@ -25,12 +27,14 @@ class JoinLayout(NamedTuple):
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write without a shuffle. Rows that have been `dealt`, however many steps ago, make one file per bucket."""
+        # The catalog would take a relative path to start in the warehouse.
+        location = Files(rows.sparkSession).qualified(path)
         with _passing_name(rows.sparkSession) as name:
-            rows.write.bucketBy(self.n_buckets, self.key).saveAsTable(name, "parquet", path=path)
+            rows.write.bucketBy(self.n_buckets, self.key).saveAsTable(name, "parquet", path=location)
 
     def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
         columns, buckets = schema.toNullable().toDDL(), f"CLUSTERED BY ({self.key}) INTO {self.n_buckets} BUCKETS"
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        location = Files(spark).qualified(path).replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
             spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {buckets} LOCATION '{location}'")
             return spark.table(name)

@@ -1,5 +1,6 @@
 """What is saved for many uses stays where it is, and is read only where it is needed."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -38,10 +39,11 @@ def models(spark, sample_dir) -> str:
 
 
 def test_a_layout_survives_publishing_and_leaves_nothing_in_the_catalog(spark, tmp_path):
-    release = new_release(spark, str(tmp_path / "it's a folder"))
+    folder = os.path.relpath(tmp_path / "it's a relative folder")
+    release = new_release(spark, folder)
     release.write_for_joins("numbers", spark.range(100), JoinLayout("id", 3))
     release.publish()
-    saved = latest_release(spark, str(tmp_path / "it's a folder"))
+    saved = latest_release(spark, folder)
     joined = saved.read_for_joins("numbers").join(saved.read_for_joins("numbers").hint("merge"), "id")
     assert shuffles(joined) == [] and rows_of(joined) == rows_of(saved.read("numbers")) == rows_of(spark.range(100))
     assert spark.catalog.listTables() == []
@@ -84,7 +86,7 @@ def test_the_saved_title_index_answers_all_searches(spark, sample_dir, models, o
     ("prepare", "resolve"),
     [(search.by_phrase, search.resolve_titles), (search.by_substring, search.resolve_titles_by_substring)],
 )
-def test_a_search_reads_only_the_buckets_of_its_fragments_and_titles(spark, small_dir, out, monkeypatch, prepare, resolve):
+def test_a_search_reads_only_its_own_fragments_and_titles(spark, small_dir, out, monkeypatch, prepare, resolve):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 5)
     monkeypatch.setattr(buckets, "MAX_BUCKETS", 6)
     movies = Tables(spark, small_dir)["movies"].union(frame(spark, "movies", [(-7, "The Zzzz (1999)", "Drama")]))
@@ -99,4 +101,5 @@ def test_a_search_reads_only_the_buckets_of_its_fragments_and_titles(spark, smal
         others = list(Path(release.path(f"index/{part}")).glob(f"{buckets.BUCKET}=[!{needed}]/*.parquet"))
         assert len(others) == 5
         spoil(others)
-    assert rows_of(resolve(frame(spark, "query_text string", [("ZZZZ",)]), index)) == [("ZZZZ", -7, "The Zzzz (1999)", 1)]
+    typed = frame(spark, "query_text string", [("ZZZZ",)])
+    assert rows_of(resolve(typed, index)) == [("ZZZZ", -7, "The Zzzz (1999)", 1)]
