@@ -5,13 +5,13 @@ into shards, the top tiles of an R-tree. Each task packs one shard's tree and st
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.columns import exprs
 from matinee.kernels.arrays import unnest
 from matinee.llm.kernels.r_tree import HIGHEST, LOWEST, Queries, RTree
 from matinee.llm.shard_search import Index, search_shards
@@ -26,6 +26,9 @@ SHARD_CELLS = (1 << 18, 1 << 22)
 # The inner product of two vectors within this squared length fits a bigint.
 MAX_SQUARED_LENGTH = 9e18
 
+FOUND = ["anchor_id", "positive_id", "positive_score", "found_id", "score"]
+FOUND_SCHEMA = ", ".join(f"{name} bigint" for name in FOUND)
+
 
 def mine_hard_negatives(
     anchors: DataFrame,
@@ -47,6 +50,8 @@ def mine_hard_negatives(
     take no part. Of rows with the same id the one with the lowest label and vector counts. A short or empty vector is
     filled with zeros. Other columns are ignored, and an empty table gives an empty result.
     """
+    if min(n_positives, n_negatives) < 1:
+        raise ValueError(f"At least one positive and one negative are needed; got {n_positives} and {n_negatives}.")
     anchors, rows = materialise(_integer_rows(anchors, scale)), materialise(_integer_rows(embeddings, scale))
     n_rows, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
     n_shards = task_count(rows.sparkSession, n_rows * width, *SHARD_CELLS)
@@ -54,42 +59,38 @@ def mine_hard_negatives(
         f"position div {max(math.ceil(n_rows / n_shards), 1)} AS shard", *rows.columns
     )
 
-    def best(visits: DataFrame, key: list[str], k: int, same_label: bool) -> DataFrame:
-        def build(shard: pa.Table) -> Index:
-            tree = RTree(*_columns(shard, width))
+    def best(visits: DataFrame, k: int, same_label: bool) -> DataFrame:
+        found = search_shards(members, visits, n_shards, partial(_tree_search, width, k, same_label), FOUND_SCHEMA)
+        return top_per_group(found, ["anchor_id", "positive_id"], [F.desc("score"), "found_id"], k)
+
+    homes = members.groupBy("label").agg(F.expr("sequence(min(shard), max(shard)) AS shards"))
+    any_score = f"array(struct({LOWEST} AS low, {HIGHEST} AS high, 0L AS positive_id, 0L AS positive_score)) AS windows"
+    at_home = lookup(anchors, homes, "label").selectExpr("explode(shards) AS shard", *rows.columns, any_score)
+    hundredth = "CAST(score AS decimal(19, 0)) * 0.01"
+    window = f"""struct(
+        bigint(ceil({hundredth} * {min_percent})) AS low, bigint(floor({hundredth} * {max_percent})) AS high,
+        found_id AS positive_id, score AS positive_score)"""
+    positives = best(at_home, n_positives, same_label=True).groupBy(F.col("anchor_id").alias("vec_id"))
+    searches = materialise(positives.agg(F.expr(f"collect_list({window}) AS windows")).join(anchors, "vec_id"))
+    everywhere = searches.selectExpr(f"explode(sequence(0L, {n_shards - 1})) AS shard", "*")
+    return best(everywhere, n_negatives, same_label=False).selectExpr(
+        "anchor_id", "positive_id", "rank", "found_id AS negative_id", "positive_score", "score AS negative_score"
+    )
 
-            def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-                window = np.asarray(batch["low"]), np.asarray(batch["high"])
-                found = tree.best(Queries(*_columns(batch, width), *window), k, same_label)
-                askers = batch.select(key).take(found.queries)
-                return askers.append_column("found_id", found.ids).append_column("score", found.scores)
 
-            return search
+def _tree_search(width: int, k: int, same_label: bool, shard: pa.Table) -> Index:
+    """Pack a shard's tree. An anchor comes once, with all its `windows`, and gets the best `k` rows in each."""
+    tree = RTree(*_columns(shard, width))
 
-        schema = ", ".join(f"{name} bigint" for name in (*key, "found_id", "score"))
-        found = search_shards(members, visits, n_shards, build, schema)
-        return top_per_group(found, key, [F.desc("score"), "found_id"], k)
+    def search(anchors: pa.RecordBatch) -> pa.RecordBatch:
+        windows, owners = anchors["windows"].flatten(), np.asarray(anchors["windows"].value_parent_indices())
+        low, high, positive_ids, positive_scores = map(np.asarray, windows.flatten())
+        queries = Queries(*(column[owners] for column in _columns(anchors, width)), low, high)
+        found = tree.best(queries, k, same_label)
+        asked = [column[found.queries] for column in (queries.ids, positive_ids, positive_scores)]
+        return pa.record_batch([*asked, found.ids, found.scores], FOUND)
 
-    homes = members.groupBy("label").agg(*exprs("min(shard) AS first_shard", "max(shard) AS last_shard"))
-    at_home = lookup(anchors, homes, "label").selectExpr(
-        "explode(sequence(first_shard, last_shard)) AS shard", *rows.columns, f"{LOWEST} AS low", f"{HIGHEST} AS high"
-    )
-    pair = ["vec_id", "positive_id", "positive_score"]
-    positives = best(at_home, ["vec_id"], n_positives, same_label=True).drop("rank").toDF(*pair)
-    hundredth = "CAST(positive_score AS decimal(19, 0)) * 0.01"
-    windows = positives.join(anchors, "vec_id").selectExpr(
-        "*", f"bigint(ceil({hundredth} * {min_percent})) AS low", f"bigint(floor({hundredth} * {max_percent})) AS high"
-    )
-    every_shard = f"explode(sequence(0L, {n_shards - 1})) AS shard"
-    everywhere = materialise(windows.where("low <= high")).selectExpr(every_shard, "*")
-    return best(everywhere, pair, n_negatives, same_label=False).selectExpr(
-        "vec_id AS anchor_id",
-        "positive_id",
-        "rank",
-        "found_id AS negative_id",
-        "positive_score",
-        "score AS negative_score",
-    )
+    return search
 
 
 def _integer_rows(embeddings: DataFrame, scale: int) -> DataFrame:

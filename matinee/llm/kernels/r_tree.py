@@ -63,7 +63,7 @@ class RTree:
 
 
 class _Search:
-    """Best-first search for many queries at once. Row `q` of `queue` has the upper bounds of the nodes that wait for it.
+    """Best-first search for many queries at once. A query's row of `queue` has the upper bounds of its waiting nodes.
 
     Each turn takes twice as many nodes off every queue as the one before, so that a query whose bounds prune little
     still ends in a few turns, and the queries that open the same node share one matrix product.

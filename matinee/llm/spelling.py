@@ -94,7 +94,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 for askers, reached in tree.within_reach(points, int(target == length)):
                     # The words of an earlier shard come here, so nobody has to go there.
                     onward = shards[reached] >= homes[askers]
-                    yield rows.select(["word", "n"]).take(askers[onward]).append_column("shard", shards[reached[onward]])
+                    visitors = rows.select(["word", "n"]).take(askers[onward])
+                    yield visitors.append_column("shard", shards[reached[onward]])
 
     def build(shard: pa.Table) -> Index:
         hosts, home = shard.combine_chunks().to_batches()[0], shard["word"]

@@ -68,7 +68,8 @@ def test_boxes_spare_most_rows_and_lose_none(same_label):
     draw = np.random.default_rng(1)
     ids, labels, vectors = draw.permutation(40_000), draw.integers(0, 3, 40_000), draw.integers(-99, 99, (40_000, 3))
     window = (LOWEST, HIGHEST) if same_label else (5000, 9500)
-    tree, queries = RTree(ids, labels, vectors), Queries(ids[:50], labels[:50], vectors[:50], *np.tile(window, (50, 1)).T)
+    tree = RTree(ids, labels, vectors)
+    queries = Queries(ids[:50], labels[:50], vectors[:50], *np.tile(window, (50, 1)).T)
     found = tree.best(queries, 4, same_label)
     for query in range(50):
         scores = vectors @ vectors[query]
