@@ -49,16 +49,14 @@ def least_distances(points: SparseRows, centres: np.ndarray) -> np.ndarray:
 
 
 def recluster(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """At most `k` centres for a few distinct, weighted points: greedy k-means++, then Lloyd's steps while they help."""
+    """At most `k` centres for a few distinct, weighted points: k-means++, then Lloyd's steps while they help."""
     if len(points) <= k:
         return points
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    costs = weights * squared_distances(points[chosen], points)[0]
+    chosen, costs, least = [], weights, np.inf
     while len(chosen) < k and costs.any():
-        trials = random.choice(len(points), 2 + int(np.log(k)), p=costs / costs.sum())
-        outcomes = np.minimum(costs, weights * squared_distances(points[trials], points))
-        winner = outcomes.sum(axis=1).argmin()
-        chosen, costs = [*chosen, trials[winner]], outcomes[winner]
+        chosen.append(random.choice(len(points), p=costs / costs.sum()))
+        least = np.minimum(least, squared_distances(points[chosen[-1:]], points)[0])
+        costs = weights * least
 
     centres, cost = points[chosen], np.inf
     while True:
