@@ -125,7 +125,7 @@ class FactorBlock:
 
 
 def _halved(rows: np.ndarray, vectors: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Clusters of the rows, the longer vectors first. Like lengths are split along the way in which they differ most."""
+    """Clusters of the rows, the longer vectors first. Like lengths are split along their principal direction."""
     if len(rows) <= MOVIES_PER_CLUSTER:
         return [np.sort(rows)]
     if lengths[rows].max() >= LIKE_LENGTHS * lengths[rows].min():

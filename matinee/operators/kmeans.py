@@ -1,4 +1,4 @@
-"""K-means on sparse (user_id, axes, values) points: the best of several starts for each k, all in the same Spark passes.
+"""K-means on sparse (user_id, axes, values) points: the best of several starts for each k, in shared Spark passes.
 
 A few passes draw candidate centres from all points, as in k-means|| (Bahmani et al., 2012). Every start makes its own
 choice among them. From then on, one pass takes a step of Lloyd's method for all starts that have not converged yet, so
@@ -107,7 +107,7 @@ def point_rows(batch: pa.RecordBatch | pa.Table) -> SparseRows:
 class _Run:
     """One start on its way. It has a `result` once it has converged.
 
-    Lloyd's method creeps, so a run overshoots on purpose. Where that raises the inertia it takes the plain step instead.
+    Lloyd's method creeps, so a run overshoots on purpose. Where that raises the inertia it takes the plain step.
     """
 
     def __init__(self, centres: np.ndarray):

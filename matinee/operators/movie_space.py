@@ -195,7 +195,7 @@ def movie_space(ratings: DataFrame, width: int, guess: DataFrame | None = None)
 def _start_rows(
     ids: np.ndarray, shares: np.ndarray, places: np.ndarray, guess: pa.Array, width: int, seed: int
 ) -> np.ndarray:
-    """Noise by each movie's share of the ratings, a 1 in the column of its place among the most rated, and its guess."""
+    """Noise by a movie's share of the ratings, a 1 in the column of its place among the most rated, and its guess."""
     rows = hashed_noise(ids, width, seed) * np.sqrt(shares)[:, None] / 4 + (places[:, None] == np.arange(width))
     offsets, guessed = unnest(guess)
     rows[np.arange(width) < np.diff(offsets)[:, None]] += GUESS_WEIGHT * guessed

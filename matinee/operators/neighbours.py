@@ -92,7 +92,7 @@ def approximate_neighbours(catalogue: DataFrame, n: int, recall: float = RECALL,
     choice = choose_spans(exact, theirs, np.asarray(fillers["movie_id"]), n, recall)
     if choice is None:
         return exact_neighbours(catalogue, catalogue, n)
-    log.info("%d terms and spans of %d find %.3f of the probes' neighbours.", choice.n_terms, choice.span, choice.recall)
+    log.info("%d terms and spans of %d give the probes a recall of %.3f.", choice.n_terms, choice.span, choice.recall)
     return _within_spans(movies, entries.where(F.col("rank") < choice.n_terms), choice.span, fillers, n)
 
 
@@ -131,7 +131,8 @@ def _within_spans(movies: DataFrame, entries: DataFrame, span: int, fillers: pa.
         seeds, found = (rows.filter(rows[role]).select(VECTOR) for role in ("is_seed", "is_candidate"))
         if not len(seeds) or not len(fillers):
             return nothing
-        return SmallBlock(_each_once(pa.concat_tables([found, fillers.cast(found.schema)]))).nearest(_each_once(seeds), n)
+        candidates = _each_once(pa.concat_tables([found, fillers.cast(found.schema)]))
+        return SmallBlock(candidates).nearest(_each_once(seeds), n)
 
     spans = entries.join(movies, ROLE).selectExpr(*movies.columns, f"place div {span} AS span").groupBy("span")
     return merge_lists(spans.applyInArrow(search, list_schema(SEED)), SEED, n)

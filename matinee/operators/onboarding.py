@@ -16,7 +16,7 @@ def widest_reach(ratings: DataFrame, catalogue: DataFrame, n_picks: int = N_PICK
     """The rated catalogue movies that between them reach the most users, a movie reaching everybody who rated it.
 
     Each pick is the movie that adds the most users to those reached so far, the lower id on a tie. That greedy choice
-    reaches at least 63% as many users as the best set would. Each round reads only the ratings of users still unreached.
+    reaches at least 63% as many users as the best set would. A pick reads only the ratings of unreached users.
     """
     unreached, picks, n_reached = ratings.select(*PAIR), [], 0
     n_users = unreached.select("user_id").distinct().count()

@@ -60,7 +60,7 @@ def train_content_model(
     n_neighbours: int = SAVED_NEIGHBOURS,
     index_titles: bool = True,
 ) -> Release:
-    """Publish the content model with each movie's nearest neighbours, a title index and the clean `catalogue` as CSV."""
+    """Publish the content model with each movie's neighbours, a title index and the clean `catalogue` as CSV."""
     documents = materialise(catalogue_documents(tables))
     release = new_release(tables.spark, folder)
     concurrently(

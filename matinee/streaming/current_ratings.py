@@ -27,8 +27,8 @@ EXPORTED = -(2**63)
 def vote_changes(ratings: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """A stream of (movie_id, vote_count, rating_sum) that adds up to the totals of the current ratings.
 
-    Its first batch holds all of `ratings`. A pair's rating is the one with the latest `ts`, then the highest `event_id`,
-    so an event that is redelivered, or that comes after a newer one, changes nothing.
+    Its first batch holds all of `ratings`. A pair's rating is the one with the latest `ts`, then the highest
+    `event_id`, so an event that is redelivered, or that comes after a newer one, changes nothing.
     """
     n_groups = fixed_at_first_start(
         feed.sparkSession, f"{folder}/n_groups.json", lambda: math.ceil((ratings.count() + 1) / PAIRS_PER_GROUP)

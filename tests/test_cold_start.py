@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, fetch, frame, ratings_frame, rows_of
 def test_held_out_movies_are_predicted_better_than_by_user_means(spark, sample_dir, out):
     release = train_cold_movie_model(Tables(spark, sample_dir), out)
     ratings = Expected(sample_dir).sql(f"FROM ratings SEMI JOIN ({CLEAN_CATALOGUE_SQL}) USING (movie_id)")
-    is_test = ratings.movie_id.map(lambda movie: int(md5(f"42:movie:{movie}".encode()).hexdigest()[:8], 16) < 0.2 * 2**32)
+    draws = ratings.movie_id.map(lambda movie: int(md5(f"42:movie:{movie}".encode()).hexdigest()[:8], 16) / 2**32)
+    is_test = draws < 0.2
     users = ratings[~is_test].groupby("user_id").rating.agg(n_train="size", user_mean="mean")
     wanted = ratings[is_test].rename(columns={"rating": "actual"}).drop(columns="ts")
     found = fetch(release.read("predictions"))

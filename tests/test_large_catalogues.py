@@ -69,7 +69,7 @@ def test_a_guess_saves_passes_and_does_not_hide_a_new_factor(spark, caplog):
     assert guessed < fresh
 
     # These users and movies have nothing to do with the others, so the guess is still made of true factors.
-    newcomers = [(-user, -99 * movie, 1.0 + 4 * ((user + movie) % 2)) for user in range(1, 15) for movie in range(1, 15)]
+    newcomers = [(-1 - user, -99 - movie, 1.0 + 4 * ((user + movie) % 2)) for user, movie in np.ndindex(14, 14)]
     grown = pd.concat([ratings, pd.DataFrame(newcomers, columns=ratings.columns)])
     assert_matches_dense_decomposition(spark, grown, 12, guess)
 
@@ -140,9 +140,11 @@ def test_skipping_short_movie_vectors_loses_nothing(spark, monkeypatch, limit):
 
 @pytest.mark.parametrize("n_movies", [2_000, 40_000])
 def test_approximate_retrieval_scores_far_fewer_pairs_than_exact_retrieval(spark, monkeypatch, n_movies):
-    scored, random = count_scored(spark, monkeypatch, inner_product.FactorBlock, "best_unrated"), np.random.default_rng(5)
+    scored = count_scored(spark, monkeypatch, inner_product.FactorBlock, "best_unrated")
+    random = np.random.default_rng(5)
     movies = random.normal(size=(n_movies, 10)) / (1 + random.permutation(n_movies))[:, None] ** 0.5
-    users, index = random.normal(size=(200, 10)) / 3, retrieval.MovieIndex(frame(spark, MOVIE_VECTORS, enumerate(movies)))
+    users = random.normal(size=(200, 10)) / 3
+    index = retrieval.MovieIndex(frame(spark, MOVIE_VECTORS, enumerate(movies)))
     everybody = frame(spark, USER_VECTORS, ((user, 3.0, factors) for user, factors in enumerate(users)))
     all_but_three = frame(spark, PAIRS, ((0, movie) for movie in range(n_movies - 3)))
     lists = rows_of(index.best_unrated(everybody, all_but_three, 10, approximate=True))
@@ -161,7 +163,8 @@ def test_direction_rules_out_movies_that_are_all_equally_long():
     movies = random.normal(size=(8, 30))[random.integers(8, size=4096)] + random.normal(size=(4096, 30)) / 10
     movies /= np.linalg.norm(movies, axis=1, keepdims=True)
     users = arrow_table(f"{USER_VECTORS}, rated array<bigint>", ((user, 3.0, movies[user], []) for user in range(100)))
-    searches = [inner_product.FactorBlock(arrow_table(MOVIE_VECTORS, enumerate(movies)), 10, way) for way in (False, True)]
+    catalogue = arrow_table(MOVIE_VECTORS, enumerate(movies))
+    searches = [inner_product.FactorBlock(catalogue, 10, approximate) for approximate in (False, True)]
     exact, rough = (np.array(search.best_unrated(users)["scores"].to_pylist()) for search in searches)
     assert np.all(exact - rough <= inner_product.SCORE_MARGIN)
     assert searches[0].n_scored == 100 * 4096 > 4 * searches[1].n_scored
