@@ -14,7 +14,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.arrays import offsets_of
 from matinee.llm.documents import per_text, text_bytes, with_fields
 from matinee.llm.kernels.fm_index import END, FMIndex
 from matinee.llm.kernels.segments import list_column, owners, ranges, reduce_each, struct_column
