@@ -105,7 +105,9 @@ def _probe_lists(catalogue: DataFrame, n_probes: int, n: int) -> pa.Table:
         for batch in batches:
             yield from CosineBlock(pa.table(batch)).nearest(shared.value, n).to_batches()
 
-    return merge_lists(catalogue.mapInArrow(search, list_schema(SEED)), SEED, n).toArrow()
+    # Every block has to fill a list for every probe, so small blocks would skip next to nothing.
+    n_tasks = task_count(catalogue.sparkSession, n_probes * catalogue.count(), *PAIRS_PER_TASK)
+    return merge_lists(catalogue.coalesce(n_tasks).mapInArrow(search, list_schema(SEED)), SEED, n).toArrow()
 
 
 def _fillers(catalogue: DataFrame, n: int) -> pa.Table:
