@@ -83,11 +83,14 @@ def _tree_search(width: int, k: int, same_label: bool, shard: pa.Table) -> Index
     tree = RTree(*_columns(shard, width))
 
     def search(anchors: pa.RecordBatch) -> pa.RecordBatch:
-        windows, owners = anchors["windows"].flatten(), np.asarray(anchors["windows"].value_parent_indices())
-        low, high, positive_ids, positive_scores = map(np.asarray, windows.flatten())
-        queries = Queries(*(column[owners] for column in _columns(anchors, width)), low, high)
+        counts = np.asarray(anchors["windows"].value_lengths())
+        is_given = np.arange(counts.max()) < counts[:, None]
+        low, high, positive_ids, positive_scores = fields = np.zeros((4, *is_given.shape), np.int64)
+        fields[:, is_given], low[~is_given] = list(map(np.asarray, anchors["windows"].flatten().flatten())), HIGHEST
+        queries = Queries(*_columns(anchors, width), low, high)
         found = tree.best(queries, k, same_label)
-        asked = [column[found.queries] for column in (queries.ids, positive_ids, positive_scores)]
+        window = found.queries, found.windows
+        asked = [queries.ids[found.queries], positive_ids[window], positive_scores[window]]
         return pa.record_batch([*asked, found.ids, found.scores], FOUND)
 
     return search

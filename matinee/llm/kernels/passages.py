@@ -38,17 +38,21 @@ def text_units(texts: list[bytes], paragraph_words: int, passage_words: int | No
     return list_column(offsets, struct_column(**units, lead=lead, trail=trail))
 
 
-def excerpts_around(texts: list[bytes], spans: pa.Array, passage_words: int) -> pa.Array:
-    """The digest and span of every excerpt that lies in one of its text's `spans`, give or take `REACH` words."""
+def excerpts_across(texts: list[bytes], edges: pa.Array, passage_words: int) -> pa.Array:
+    """The digest and span of every excerpt that juts out over one of its text's `edges` by up to `REACH` words.
+
+    An edge is the byte `at` which a span starts, or ends if `is_end`. An excerpt `asks` if one of its edges does.
+    """
     words, width = Words(texts, AT_PUNCTUATION), passage_words - REACH
-    span_offsets = offsets_of(np.asarray(spans.value_lengths()))
-    text = owners(span_offsets)
-    edges = (words.text_starts[text] + np.asarray(edge) for edge in spans.flatten().flatten())
-    low, high = _widened(words, text, *(np.searchsorted(words.starts, edge) for edge in edges))
-    counts = np.maximum(high - low - width + 1, 0)
-    first = ranges(low, counts)
-    units = _described(words, words.hashes(), np.repeat(text, counts), first, first + width)
-    return list_column(offsets_of(counts)[span_offsets], struct_column(**units))
+    text = owners(offsets_of(np.asarray(edges.value_lengths())))
+    at, is_end, asks = (field.to_numpy(zero_copy_only=False) for field in edges.flatten().flatten())
+    leftmost = np.searchsorted(words.starts, words.text_starts[text] + at) - np.where(is_end, width - 1, REACH)
+    low = np.maximum(leftmost, words.offsets[text])
+    counts = np.maximum(np.minimum(leftmost + REACH, words.offsets[text + 1] - width + 1) - low, 0)
+    first = np.unique(ranges(low, counts))
+    offsets = np.searchsorted(first, words.offsets)
+    units = _described(words, words.hashes(), owners(offsets), first, first + width)
+    return list_column(offsets, struct_column(**units, asks=np.isin(first, ranges(low[asks], counts[asks]))))
 
 
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""An R-tree over labelled integer vectors, for exact top-k inner products within a window of scores."""
+"""An R-tree over labelled integer vectors, for exact top-k inner products within windows of scores."""
 
 from typing import NamedTuple
 
@@ -16,7 +16,10 @@ BOUND_SLACK = 1e-9
 
 
 class Queries(NamedTuple):
-    """Each looks for rows with a score from `low` to `high`, other than the one with its own id."""
+    """Each looks for rows with a score from `low` to `high`, other than the one with its own id.
+
+    These two can have several columns, one for each window, all of which one descent of the tree serves.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
@@ -27,6 +30,7 @@ class Queries(NamedTuple):
 
 class Matches(NamedTuple):
     queries: np.ndarray
+    windows: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
 
@@ -53,7 +57,7 @@ class RTree:
         self.lows, self.highs = map(np.concatenate, zip(*boxes[1:]))
 
     def best(self, queries: Queries, k: int, same_label: bool) -> Matches:
-        """Each query's first `k` rows of its own label, or of all others: highest score first, then lowest id."""
+        """Each window's first `k` rows of the query's label, or of all others: highest score first, then lowest id."""
         found = []
         for first in range(0, len(queries.ids), QUERIES_PER_STEP):
             step = Queries(*(column[first : first + QUERIES_PER_STEP] for column in queries))
@@ -66,7 +70,8 @@ class _Search:
     """Best-first search for many queries at once. A query's row of `queue` has the upper bounds of its waiting nodes.
 
     Each turn takes twice as many nodes off every queue as the one before, so that a query whose bounds prune little
-    still ends in a few turns, and the queries that open the same node share one matrix product.
+    still ends in a few turns, and the queries that open the same node share one matrix product. A row or node
+    is of no use to a window below its `to_meet`: the lower end at first, and the k-th score once there is one.
     """
 
     def __init__(self, tree: RTree, queries: Queries, k: int, same_label: bool):
@@ -77,52 +82,64 @@ class _Search:
         self.slack = 0 if largest < EXACT_IN_DOUBLE else largest * BOUND_SLACK
         self.factors = queries.vectors if self.slack else self.doubles
         self.queue = np.full((len(queries.ids), len(tree.contents)), -np.inf)
-        self.ids, self.scores = np.full((len(queries.ids), k), HIGHEST), np.full((len(queries.ids), k), LOWEST)
+        low, self.high = (side.reshape(len(queries.ids), -1) for side in (queries.low, queries.high))
+        self.to_meet = np.where(low <= self.high, low, HIGHEST)
+        self.ids, self.scores = np.full((low.size, k), HIGHEST), np.full((low.size, k), LOWEST)
 
     def run(self) -> Matches:
         n_nodes, width = self.queue.shape[1], 1
         self._enqueue(np.arange(len(self.queue)), slice(n_nodes - 1, n_nodes))
-        while len(waiting := np.flatnonzero(self.queue.max(axis=1) >= self.scores[:, -1])):
+        while len(waiting := np.flatnonzero(self.queue.max(axis=1) >= (lowest := self.to_meet.min(axis=1)))):
             nodes = np.argpartition(-self.queue[waiting], width - 1, axis=1)[:, :width]
             is_due = np.zeros(self.queue.shape, bool)
             is_due[waiting[:, None], nodes] = True
-            is_due &= self.queue >= self.scores[:, -1:]
+            is_due &= self.queue >= lowest[:, None]
             for node in np.flatnonzero(is_due.any(axis=0)):
-                asking = np.flatnonzero(is_due[:, node] & (self.queue[:, node] >= self.scores[:, -1]))
+                asking = np.flatnonzero(is_due[:, node])
+                asking = asking[self.queue[asking, node] >= self.to_meet[asking].min(axis=1)]
                 self.queue[asking, node] = -np.inf
                 (self._score if node < self.tree.n_leaves else self._enqueue)(asking, self.tree.contents[node])
             width = min(2 * width, n_nodes)
         found = self.scores > LOWEST
-        return Matches(np.nonzero(found)[0], self.ids[found], self.scores[found])
+        return Matches(*np.divmod(np.nonzero(found)[0], self.high.shape[1]), self.ids[found], self.scores[found])
 
     def _enqueue(self, asking: np.ndarray, nodes: slice) -> None:
-        """Queue the nodes whose labels can serve and whose interval of scores meets the query's window."""
+        """Queue the nodes whose labels can serve and whose interval of scores meets one of the query's windows."""
         lows, highs, vectors = self.tree.lows[nodes].T, self.tree.highs[nodes].T, self.doubles[asking]
         gains, losses = np.maximum(vectors, 0), np.minimum(vectors, 0)
         upper = gains @ highs[1:] + losses @ lows[1:] + self.slack
         lower = gains @ lows[1:] + losses @ highs[1:] - self.slack
-        label, low, high = (side[asking, None] for side in (self.queries.labels, self.queries.low, self.queries.high))
+        label = self.queries.labels[asking, None]
         if self.same_label:
             serves = (lows[0] <= label) & (label <= highs[0])
         else:
             serves = (lows[0] != label) | (label != highs[0])
-        self.queue[asking, nodes] = np.where(serves & (upper >= low) & (lower <= high), upper, -np.inf)
-
-    def _score(self, asking: np.ndarray, rows: slice) -> None:
-        tree, queries = self.tree, self.queries
-        scores = (self.factors[asking] @ tree.vectors[rows].T.astype(self.factors.dtype)).astype(np.int64)
-        tree.n_scored += scores.size
-        to_meet = np.maximum(queries.low[asking], self.scores[asking, -1])
-        fits = (scores >= to_meet[:, None]) & (scores <= queries.high[asking, None])
-        hopeful = fits.any(axis=1)
-        asking, scores, fits = asking[hopeful], scores[hopeful], fits[hopeful]
-        fits &= (tree.labels[rows] == queries.labels[asking, None]) == self.same_label
-        fits &= tree.ids[rows] != queries.ids[asking, None]
-
-        ids = np.hstack([self.ids[asking], np.where(fits, tree.ids[rows], HIGHEST)])
-        scores = np.hstack([self.scores[asking], np.where(fits, scores, LOWEST)])
-        first = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
-        self.ids[asking], self.scores[asking] = (np.take_along_axis(part, first, axis=1) for part in (ids, scores))
+        meets = (upper[:, None] >= self.to_meet[asking, :, None]) & (lower[:, None] <= self.high[asking, :, None])
+        self.queue[asking, nodes] = np.where(serves & meets.any(axis=1), upper, -np.inf)
+
+    def _score(self, asking: np.ndarray, leaf: slice) -> None:
+        """Score a leaf once for each query. Only the few rows within the span of its windows are held against each."""
+        tree, queries, to_meet, high = self.tree, self.queries, self.to_meet[asking], self.high[asking]
+        products = self.factors[asking] @ tree.vectors[leaf].T.astype(self.factors.dtype)
+        tree.n_scored += products.size
+        bottom, top = (side.astype(products.dtype)[:, None] for side in (to_meet.min(axis=1), high.max(axis=1)))
+        askers, rows = np.divmod(np.flatnonzero((products >= bottom) & (products <= top)), products.shape[1])
+        scores, ids, owners = products[askers, rows].astype(np.int64), tree.ids[leaf][rows], asking[askers]
+        serves = ((tree.labels[leaf][rows] == queries.labels[owners]) == self.same_label) & (ids != queries.ids[owners])
+        fits = serves[:, None] & (scores[:, None] >= to_meet[askers]) & (scores[:, None] <= high[askers])
+        pairs, windows = np.nonzero(fits)
+        self._merge(owners[pairs] * high.shape[1] + windows, ids[pairs], scores[pairs])
+
+    def _merge(self, lists: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Enter rows in the `lists` of their windows. A row that only ties with the k-th needs a lower id."""
+        k, enters = self.ids.shape[1], (scores > self.scores[lists, -1]) | (ids < self.ids[lists, -1])
+        changed = np.unique(lists[enters])
+        lists = np.append(lists[enters], np.repeat(changed, k))
+        ids, scores = np.append(ids[enters], self.ids[changed]), np.append(scores[enters], self.scores[changed])
+        order = np.lexsort((ids, -scores, lists))
+        first = order[np.searchsorted(lists[order], changed)[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[first], scores[first]
+        self.to_meet.flat[changed] = np.maximum(self.to_meet.flat[changed], self.scores[changed, -1])
 
 
 def _tiled(rows: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> np.ndarray:

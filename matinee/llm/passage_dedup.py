@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import ROW, per_text, release_memory, row_key, text_batches, text_bytes
-from matinee.llm.kernels.passages import EXCERPT_CHOICES, excerpts_around, text_units
+from matinee.llm.documents import ROW, per_text, release_memory, row_key, text_batches, text_bytes, with_facts
+from matinee.llm.kernels.passages import EXCERPT_CHOICES, excerpts_across, text_units
 from matinee.llm.spans import DIGEST, later_occurrences, spans_by_row, total_length, with_removed_spans, without_bytes
 from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialise, temporary_tables
@@ -19,6 +19,7 @@ PASSAGE_WORDS = 51
 UNIT = "digest_high: bigint, digest_low: bigint, start: int, end: int"
 UNITS = f"array<struct<{UNIT}, lead: int, trail: int>>"
 PLACE = [*ROW, "start", "end"]
+EDGE_BYTES = 40
 
 
 def dedup_passages(
@@ -30,8 +31,8 @@ def dedup_passages(
 
     - Paragraphs, one to a line, of `paragraph_words` or more. Shorter lines are often equal by chance or by custom.
     - Excerpts, for text that was pasted into the middle of a paragraph. They are picked by their own content, such that
-      all copies of a passage of `passage_words` or more have one in common. Around the ends of what matches, every
-      excerpt is then compared, so that the passage goes whole. None leaves excerpts out.
+      all copies of a passage of `passage_words` or more have one in common. Every excerpt across an end of what
+      matches is then compared, so that the passage goes whole. None leaves excerpts out.
 
     The occurrence in the document of lowest rank, and there the one furthest up, is the earliest. Adds `removed_spans`,
     in UTF-8 bytes of the original text, and `n_removed_bytes`. A null or empty text stays as it is, and a document that
@@ -46,8 +47,8 @@ def dedup_passages(
             matches = keep_matches(later_occurrences(units))
         repeats = _removable(matches).select(*PLACE)
         if passage_words is not None:
-            nearby = _excerpts_near(docs, materialise(spans_by_row(_loose_ends(matches))), passage_words)
-            repeats = repeats.unionByName(_removable(later_occurrences(nearby)).select(*PLACE))
+            excerpts = materialise(_excerpts_across(docs, materialise(_edges(matches)), passage_words))
+            repeats = repeats.unionByName(_removable(_extensions(excerpts)).select(*PLACE))
         removals = keep(spans_by_row(repeats))
     removed = F.col("removed_spans")
     return with_removed_spans(docs, removals).withColumns(
@@ -62,38 +63,61 @@ def _removable(matches: DataFrame) -> DataFrame:
 
 
 def _loose_ends(matches: DataFrame) -> DataFrame:
-    """The `PLACE` of every occurrence of each unit that somewhere repeats within reach of a word that would stay.
-
-    Every occurrence counts, because the one that a repeat follows furthest need not be the first.
-    """
+    """(`ROW`, `DIGEST`, at, is_end): each end of a removed stretch, with the units whose repeat may go on beyond it."""
     reaches = matches.selectExpr(*PLACE, *DIGEST, "first", "start - lead AS low", "end + trail AS high")
     in_order = Window.partitionBy(*ROW).orderBy("start", "end")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretch = Window.partitionBy(*ROW, "stretch")
-    loose = (
+    both_ends = "stack(2, gone_from, false, low < gone_from, gone_to, true, high > gone_to) AS (at, is_end, is_loose)"
+    return (
         _removable(reaches)
         .drop("first")
         .distinct()
         .withColumn("follows_gap", F.col("start") > covered_to)
         .withColumn("stretch", F.count_if("follows_gap").over(in_order))
         .withColumns({"gone_from": F.min("start").over(stretch), "gone_to": F.max("end").over(stretch)})
-        .where("low < gone_from OR high > gone_to")
+        .selectExpr(*ROW, *DIGEST, both_ends)
+        .where("is_loose")
+        .drop("is_loose")
     )
-    later = lookup(matches, loose.select(*DIGEST).distinct(), DIGEST, "left_semi")
-    return later.select(F.inline(F.array(F.struct(*PLACE), "first")))
 
 
-def _excerpts_near(docs: DataFrame, by_row: DataFrame, passage_words: int) -> DataFrame:
-    """All excerpts within reach of the stored result of `spans_by_row`, as units."""
+def _edges(matches: DataFrame) -> DataFrame:
+    """(`ROW`, edges): the loose ends, which ask for a match, and the same end of every occurrence of their units.
+
+    Every occurrence counts, because the one that a repeat follows furthest need not be the first.
+    """
+    loose = materialise(_loose_ends(matches))
+    sides = loose.groupBy(*DIGEST).agg(F.collect_set("is_end").alias("sides"))
+    occurrences = lookup(matches, sides, DIGEST).select("sides", F.inline(F.array(F.struct(*PLACE), "first")))
+    answering = occurrences.selectExpr(*PLACE, "explode(sides) AS is_end").selectExpr(
+        *ROW, "IF(is_end, end, start) AS at", "is_end", "false AS asks"
+    )
+    edges = answering.unionByName(loose.selectExpr(*ROW, "at", "is_end", "true AS asks"))
+    return edges.groupBy(*ROW).agg(F.collect_set(F.struct("at", "is_end", "asks")).alias("edges"))
+
+
+def _excerpts_across(docs: DataFrame, edges: DataFrame, passage_words: int) -> DataFrame:
+    """The excerpts that jut out over the stored result of `_edges`, as units with the column `asks`."""
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_batches(batch["text"]):
                 part, batch = batch[: len(texts)], batch[len(texts) :]
-                yield part.select(ROW).append_column("units", excerpts_around(texts, part["spans"], passage_words))
+                yield part.select(ROW).append_column("units", excerpts_across(texts, part["edges"], passage_words))
         release_memory()
 
-    marked = with_removed_spans(docs.select("doc_id", "text"), by_row, "inner")
-    texts = marked.select(*row_key(), text_bytes().alias("text"), F.col("removed_spans").alias("spans"))
-    found = texts.mapInArrow(excerpts, f"row_id bigint, row_mark bigint, units array<struct<{UNIT}>>")
+    marked = with_facts(docs.select("doc_id", "text"), edges, "inner", extra_bytes=f"{EDGE_BYTES}L * size(edges)")
+    texts = marked.select(*row_key(), text_bytes().alias("text"), "edges")
+    found = texts.mapInArrow(excerpts, f"row_id bigint, row_mark bigint, units array<struct<{UNIT}, asks: boolean>>")
     return found.select(*ROW, F.inline("units"))
+
+
+def _extensions(excerpts: DataFrame) -> DataFrame:
+    """The asking excerpts that have occurred before, each with that `first` occurrence.
+
+    The others only compete for first place, so a task sends on just one of them for each digest.
+    """
+    place = F.struct(*PLACE)
+    firsts = excerpts.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    return lookup(excerpts.where("asks"), firsts.where("count > 1").drop("count"), DIGEST).where(place > F.col("first"))

@@ -13,6 +13,8 @@ Order = Sequence[Column | str]
 
 # `monotonically_increasing_id` keeps a row's number within its partition in the low 33 bits.
 ROW_NUMBER_MASK = (1 << 33) - 1
+# The grades that occur in a group are the bits of one positive bigint.
+TOP_GRADE = 62
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
@@ -25,6 +27,21 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int, r
     return frame.withColumn(rank, position).where(f"{rank} <= {n}")
 
 
+def contenders(frame: DataFrame, keys: Sequence[str], grades: Sequence[Column], n: int) -> DataFrame:
+    """The rows that can be among the first `n` of their group, in any of the orders that `grades` sketch.
+
+    A grade is a whole number that never falls as a row's standing rises, and is cut off at 0 and `TOP_GRADE`. A row
+    goes only if `n` higher grades occur in its group, so none is lost. This spares bounded groups that already lie
+    together most of the sort in `top_per_group`.
+    """
+    group, names = Window.partitionBy(*keys), [f"_grade{number}" for number in range(len(grades))]
+    cut_off = (F.least(F.greatest(grade, F.lit(0)), F.lit(TOP_GRADE)).cast("int") for grade in grades)
+    occurring = {f"{name}s": F.expr(f"bit_or(1L << {name})").over(group) for name in names}
+    graded = frame.withColumns(dict(zip(names, cut_off))).withColumns(occurring)
+    contends = " OR ".join(f"bit_count({name}s >> ({name} + 1)) < {n}" for name in names)
+    return graded.where(contends or "false").select(*frame.columns)
+
+
 def top_overall(frame: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
     """The first `n` rows of a table, ranked from 1. Each partition contributes at most `n` rows to the final sort."""
     return frame.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))

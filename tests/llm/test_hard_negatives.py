@@ -77,3 +77,18 @@ def test_boxes_spare_most_rows_and_lose_none(same_label):
         fits[query] = False
         assert list(found.ids[found.queries == query]) == list(ids[fits][np.lexsort((ids[fits], -scores[fits]))][:4])
     assert tree.n_scored < 0.2 * 50 * len(ids)
+
+
+def test_one_descent_serves_all_windows_of_a_query():
+    draw = np.random.default_rng(2)
+    ids, labels, vectors = draw.permutation(3000), draw.integers(0, 4, 3000), draw.integers(-3, 4, (3000, 32))
+    windows = [(20, 40), (10, 19), (-30, -5), (7, 3), (20, 40), (500, 900)]
+    low, high = (np.tile(side, (30, 1)) for side in zip(*windows))
+    tree = RTree(ids, labels, vectors)
+    found = tree.best(Queries(ids[:30], labels[:30], vectors[:30], low, high), 3, same_label=False)
+    for query, window in np.ndindex(low.shape):
+        scores = vectors @ vectors[query]
+        fits = (labels != labels[query]) & (low[query, window] <= scores) & (scores <= high[query, window])
+        wanted = ids[fits][np.lexsort((ids[fits], -scores[fits]))][:3]
+        assert list(found.ids[(found.queries == query) & (found.windows == window)]) == list(wanted)
+    assert tree.n_scored <= 30 * len(ids)

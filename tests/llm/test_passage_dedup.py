@@ -1,4 +1,7 @@
+import random
+
 from matinee.llm import queries
+from matinee.llm.kernels.passages import REACH
 from matinee.llm.passage_dedup import PARAGRAPH_WORDS, PASSAGE_WORDS, dedup_passages
 from tests.llm.support import (
     assert_other_columns_kept,
@@ -68,6 +71,32 @@ def test_a_pasted_passage_goes_to_its_last_word(spark):
     assert [row.text for row in rows] == [earlier[0], " ".join(source[:100] + source[151:]), "", *wanted]
 
 
+def test_edited_copies_and_quotes_lose_what_brute_force_finds(spark):
+    """Long repeats go to their last word, and nothing goes that lies in no repeated excerpt."""
+    # Texts that are made up for the test, as edited pieces of each other.
+    draw, texts = random.Random(3), [prose(300, seed) for seed in range(3)]
+    for number in range(120):
+        pieces = [draw.choice(texts).split()[draw.randrange(40) :][: draw.randrange(60, 300)] for _ in range(2)]
+        words = [*pieces[0], *pieces[1], *prose(40, 500 + number).split()]
+        for edit, place in enumerate(draw.sample(range(len(words)), number % 5)):
+            words[place] = f"edit{number}x{edit}"
+        texts.append(" ".join(words))
+
+    def repeated_words(width: int) -> list[set[int]]:
+        seen, found = set(), [set() for _ in texts]
+        for text, words in zip(texts, found):
+            for start, run in enumerate(runs(text, width)):
+                words.update(range(start, start + width) if run in seen else ())
+                seen.add(run)
+        return found
+
+    rows = by_id(dedup_passages(documents(spark, texts)))
+    must_go, may_go = repeated_words(PASSAGE_WORDS), repeated_words(PASSAGE_WORDS - REACH)
+    for doc_id, text in enumerate(texts):
+        edges = [[len(text.encode()[:edge].split()) for edge in span] for span in rows[doc_id].removed_spans]
+        assert must_go[doc_id] <= {word for start, end in edges for word in range(start, end)} <= may_go[doc_id]
+
+
 def test_worked_example_and_odd_rows(spark):
     paragraph, long = "word " * 19 + "café", prose(60_000, 1)
     odd = [
