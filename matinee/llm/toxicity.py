@@ -44,6 +44,7 @@ BATCH_BYTES = 2 << 20
 BINS_PER_UNIT = 8
 RIDGE = 0.1
 NEWTON_STEPS = 50
+STEP_SHARES = 0.5 ** np.arange(20)
 
 
 class ToxicityModel(NamedTuple):
@@ -197,14 +198,22 @@ def _hit_histogram(examples: DataFrame, without_fold: list[Dictionaries], window
 
 
 def _calibrate(histogram: pa.Table) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a logistic regression on one threshold's bins, by Newton's method."""
+    """The loss and the weights of a logistic regression on one threshold's bins, by Newton's method.
+
+    Where the hits all but separate the labels a whole step can overshoot, so the best of `STEP_SHARES` is taken.
+    """
     evidence = _evidence(np.asarray(histogram["log_windows"]), np.asarray(histogram["log_hits"]))
     labels, counts, weights = np.asarray(histogram["toxic"]), np.asarray(histogram["count"]), np.zeros(3)
+
+    def loss(trial: np.ndarray) -> float:
+        return counts @ np.logaddexp(0, (1 - 2 * labels) * (evidence @ trial))
+
     for _ in range(NEWTON_STEPS):
         chances = _sigmoid(evidence @ weights)
         curvature = (evidence.T * counts * chances * (1 - chances)) @ evidence + RIDGE * np.eye(3)
-        weights -= np.linalg.solve(curvature, evidence.T @ (counts * (chances - labels)) + RIDGE * weights)
-    return counts @ np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)), weights
+        step = np.linalg.solve(curvature, evidence.T @ (counts * (chances - labels)) + RIDGE * weights)
+        weights = min(weights - np.outer(STEP_SHARES, step), key=lambda trial: loss(trial) + RIDGE / 2 * trial @ trial)
+    return loss(weights), weights
 
 
 def _evidence(log_windows: np.ndarray, log_hits: np.ndarray) -> np.ndarray:

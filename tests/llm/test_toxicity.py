@@ -102,6 +102,20 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert toxicity.score_toxicity(documents(spark, [prose(60, 0)]), model).first().score < 0.5
 
 
+def test_one_wrong_label_among_many_does_not_upset_the_calibration():
+    bins = {
+        "log_windows": [2.125, 8.875, 1.5, 5.125, 7.625],
+        "log_hits": [2.0, 5.0, 0.125, 2.125, 0.0],
+        "toxic": [1, 1, 0, 1, 1],
+        "count": [34, 32745, 32380, 664, 1],
+    }
+    loss, weights = toxicity._calibrate(pa.table(bins))
+    evidence = np.column_stack([np.ones(5), bins["log_windows"], bins["log_hits"]])
+    errors = 1 / (1 + np.exp(-evidence @ weights)) - bins["toxic"]
+    assert loss < 10 and np.abs(errors).max() < 0.5
+    assert evidence.T @ (errors * bins["count"]) + toxicity.RIDGE * weights == pytest.approx([0, 0, 0], abs=1e-5)
+
+
 def test_odd_rows(spark, model):
     long_texts = [(5, prose(200_000, 1)), (6, prose(100_000, 1) + " " + insulting(100_000, 2))]
     rows = [(1, None), (2, ""), (3, " ?! "), (None, "é" * 300_000), *long_texts, *[(7, insulting(50, 3))] * 2]
