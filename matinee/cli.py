@@ -23,7 +23,7 @@ from matinee.operators.onboarding import N_PICKS
 from matinee.operators.popularity import PRIOR_QUANTILE
 from matinee.operators.routing import LIST_LENGTH
 from matinee.operators.tfidf import VOCABULARY_SIZE
-from matinee.plans import dashboard, evaluation, exploration, ingest, presentation, refresh, serving, training
+from matinee.plans import dashboard, evaluation, exploration, ingest, presentation, refresh, serving, training, tuning
 from matinee.queries import all_queries
 from matinee.session import build_session
 from matinee.sources.releases import Release, publish
@@ -46,6 +46,10 @@ OPTIONS = {
     "prior_quantile": {"type": float, "default": PRIOR_QUANTILE},
     "n_segments": {"type": int, "default": N_SEGMENTS},
     "segment_counts": {"type": int, "nargs": "+", "default": ELBOW_RANGE, "metavar": "K"},
+    "regularisations": {"type": float, "nargs": "+", "default": tuning.REGULARISATIONS, "metavar": "X"},
+    "gap_ratios": {"type": float, "nargs": "+", "default": tuning.GAP_RATIOS, "metavar": "X"},
+    "factor_ridges": {"type": float, "nargs": "+", "default": tuning.FACTOR_RIDGES, "metavar": "X"},
+    "user_ridges": {"type": float, "nargs": "+", "default": tuning.USER_RIDGES, "metavar": "X"},
     "rank": {"type": int, "default": RANK},
     "seed": {"type": int, "default": DEFAULT_SEED},
     "template": {"type": Path, "help": "text file with a prompt template"},
@@ -89,6 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("train-observed", training.train_observed_model, settings=ObservedSettings())
     add("train-cold-movies", training.train_cold_movie_model, settings=ColdSettings())
     add("train-engagement", training.train_engagement_model, "n", settings=EngagementSettings())
+    add("tune-cold-movies", tuning.tune_cold_movie_model, "factor_ridges", "user_ridges")
+    add("tune-engagement", tuning.tune_engagement_model, "regularisations", "gap_ratios", "n")
     add("train-segments", training.train_segment_model, "n_segments", "seed")
     add("trace-elbow", training.trace_elbow, "segment_counts", "seed")
     add("recommend", serving.recommend_for_audience, "models", "n", "alpha", settings=ListSettings())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.hashing import DEFAULT_SEED
 from matinee.models.cold_movies import ColdMovieModel, ColdSettings
 from matinee.models.content import SAVED_NEIGHBOURS, TITLE_INDEX, ContentModel
-from matinee.models.engagement import EngagementModel, EngagementSettings, engagements
+from matinee.models.engagement import EngagementModel, EngagementSettings, common_lists, engagements
 from matinee.models.factors import FALLBACK_RATING, SERVING, FactorModel, FactorSettings, Split
 from matinee.models.observed import ObservedModel, ObservedSettings
 from matinee.models.segments import ELBOW_RANGE, N_SEGMENTS, SegmentModel, elbow_curve
@@ -28,9 +28,8 @@ from matinee.operators.interactions import (
 from matinee.operators.joins import lookup, with_totals
 from matinee.operators.metrics import errors_against_baseline, overall_mean
 from matinee.operators.onboarding import N_PICKS, widest_reach
-from matinee.operators.popularity import PRIOR_QUANTILE, most_popular_unrated, popularity_ranking
+from matinee.operators.popularity import PRIOR_QUANTILE, popularity_ranking
 from matinee.operators.profiling import activity_counts, matrix_sparsity
-from matinee.operators.ranking import with_position
 from matinee.operators.routing import LIST_LENGTH, require_list_length
 from matinee.operators.search import by_phrase
 from matinee.operators.tasks import spread
@@ -52,6 +51,17 @@ def catalogue_documents(tables: Tables) -> DataFrame:
     return movie_documents(tables["movies"], *(tables.get(name) for name in TEXT_TABLES))
 
 
+def engagement_split(tables: Tables) -> Split:
+    """The stored split of all pairs that have a rating or a tag."""
+    return Split(materialise(train_test_split(engagements(tables["ratings"], tables.get("user_tags")))))
+
+
+def cold_movie_split(tables: Tables, documents: DataFrame, seed: int) -> Split:
+    """The stored split, by whole movies, of the ratings of those that have a document."""
+    ratings = tables["ratings"].select(*PAIR, "rating").join(documents, "movie_id", "left_semi")
+    return Split(materialise(split_by_movie(ratings, seed=seed)))
+
+
 @frees_scratch
 def train_content_model(
     tables: Tables,
@@ -119,8 +129,7 @@ def train_cold_movie_model(tables: Tables, folder: str, settings: ColdSettings =
     The report sets the model's error beside that of each user's train mean, for regular raters and for the others.
     """
     documents = materialise(catalogue_documents(tables))
-    ratings = tables["ratings"].select(*PAIR, "rating").join(documents, "movie_id", "left_semi")
-    split, release = Split(materialise(split_by_movie(ratings, seed=settings.seed))), new_release(tables.spark, folder)
+    split, release = cold_movie_split(tables, documents, settings.seed), new_release(tables.spark, folder)
     model = ColdMovieModel.fit(split.train, documents, settings).save(release)
     predictions = model.predict(split.test, documents)
     compared = lookup(release.write("predictions", predictions), user_means(split.train), "user_id", "left")
@@ -149,7 +158,7 @@ def train_engagement_model(
     have not met.
     """
     require_list_length(n)
-    pairs = Split(materialise(train_test_split(engagements(tables["ratings"], tables.get("user_tags")))))
+    pairs = engagement_split(tables)
     train, test = pairs.train, pairs.rows.where("split = 'test'").selectExpr(*PAIR, "true AS hit")
     release = new_release(tables.spark, folder)
 
@@ -159,8 +168,7 @@ def train_engagement_model(
         return release.write("recommendations", tested.select(*ranked.columns, "hit"))
 
     def baseline() -> DataFrame:
-        ranking = with_position(train.groupBy("movie_id").count(), [F.desc("count"), "movie_id"], "rank", first=1)
-        return materialise(most_popular_unrated(train.select("user_id").distinct(), train, ranking, n).select(*PAIR))
+        return materialise(common_lists(train.select("user_id").distinct(), train, n))
 
     lists, common = concurrently(tables.spark, personal, baseline)
     report = with_totals(
