@@ -42,10 +42,12 @@ def excerpts_across(texts: list[bytes], edges: pa.Array, passage_words: int) ->
     """The digest and span of every excerpt that juts out over one of its text's `edges` by up to `REACH` words.
 
     An edge is the byte `at` which a span starts, or ends if `is_end`. An excerpt `asks` if one of its edges does.
+    The three are packed into one number, with `asks` as the lowest bit and `is_end` as the next.
     """
     words, width = Words(texts, AT_PUNCTUATION), passage_words - REACH
     text = owners(offsets_of(np.asarray(edges.value_lengths())))
-    at, is_end, asks = (field.to_numpy(zero_copy_only=False) for field in edges.flatten().flatten())
+    packed = np.asarray(edges.flatten())
+    at, is_end, asks = packed >> 2, (packed & 2) > 0, (packed & 1) > 0
     leftmost = np.searchsorted(words.starts, words.text_starts[text] + at) - np.where(is_end, width - 1, REACH)
     low = np.maximum(leftmost, words.offsets[text])
     counts = np.maximum(np.minimum(leftmost + REACH, words.offsets[text + 1] - width + 1) - low, 0)

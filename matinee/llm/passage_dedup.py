@@ -19,7 +19,7 @@ PASSAGE_WORDS = 51
 UNIT = "digest_high: bigint, digest_low: bigint, start: int, end: int"
 UNITS = f"array<struct<{UNIT}, lead: int, trail: int>>"
 PLACE = [*ROW, "start", "end"]
-EDGE_BYTES = 40
+EDGE_BYTES = 8
 
 
 def dedup_passages(
@@ -94,7 +94,7 @@ def _edges(matches: DataFrame) -> DataFrame:
         *ROW, "IF(is_end, end, start) AS at", "is_end", "false AS asks"
     )
     edges = answering.unionByName(loose.selectExpr(*ROW, "at", "is_end", "true AS asks"))
-    return edges.groupBy(*ROW).agg(F.collect_set(F.struct("at", "is_end", "asks")).alias("edges"))
+    return edges.groupBy(*ROW).agg(F.expr("collect_set(4L * at + 2 * int(is_end) + int(asks)) AS edges"))
 
 
 def _excerpts_across(docs: DataFrame, edges: DataFrame, passage_words: int) -> DataFrame:
