@@ -13,6 +13,7 @@ from matinee.functions.ratings import LIKED_RATING, is_liked
 from matinee.operators.joins import lookup, with_totals
 from matinee.operators.profiling import activity_counts
 from matinee.operators.ranking import top_overall, top_per_group, with_position
+from matinee.operators.tasks import NARROW_ROWS_PER_TASK, task_count
 from matinee.session import concurrently
 from matinee.sources.scratch import materialise
 
@@ -143,11 +144,18 @@ def dense_core_cells(ratings: DataFrame, n_users: int = 100, n_movies: int = 500
 
 def pivot_ratings(ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
     """Every user with `n_rated` of the given movies, and a column per movie that is named by its id; 0 in gaps."""
-    names = list(map(str, movie_ids))
     chosen = ratings.withColumn("movie_id", F.when(F.col("movie_id").isin(list(movie_ids)), F.col("movie_id")))
-    wide = chosen.groupBy("user_id").pivot("movie_id", list(movie_ids)).avg("rating")
-    n_rated = f"size(array_compact(array({', '.join(f'`{name}`' for name in names)}))) AS n_rated"
-    return wide.selectExpr("user_id", n_rated, *(f"coalesce(`{name}`, 0) AS `{name}`" for name in names))
+    # A row becomes wide only after the last aggregate, which would otherwise hold every column for every user.
+    filled = "collect_list(struct(movie_id, rating)) FILTER (WHERE movie_id IS NOT NULL AND rating IS NOT NULL)"
+    columns = (f"coalesce(cells[{movie_id}L], 0) AS `{movie_id}`" for movie_id in movie_ids)
+    return (
+        chosen.repartition(task_count(ratings.sparkSession, ratings.count(), *NARROW_ROWS_PER_TASK), "user_id")
+        .groupBy(*PAIR)
+        .agg(F.avg("rating").alias("rating"))
+        .groupBy("user_id")
+        .agg(F.expr(f"map_from_entries({filled}) AS cells"))
+        .selectExpr("user_id", "size(cells) AS n_rated", *columns)
+    )
 
 
 def most_active(ratings: DataFrame, key: str, n: int) -> DataFrame:

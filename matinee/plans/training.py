@@ -32,7 +32,6 @@ from matinee.operators.popularity import PRIOR_QUANTILE, popularity_ranking
 from matinee.operators.profiling import activity_counts, matrix_sparsity
 from matinee.operators.routing import LIST_LENGTH, require_list_length
 from matinee.operators.search import by_phrase
-from matinee.operators.tasks import spread
 from matinee.operators.taste import Tastes, describe_segments
 from matinee.operators.tfidf import VOCABULARY_SIZE
 from matinee.session import concurrently
@@ -226,7 +225,7 @@ def write_rating_pivot(tables: Tables, folder: str, n_movies: int = PIVOT_MOVIES
     """Publish every user's ratings of the most rated movies as a wide `pivot`; the facts hold its shape and density."""
     ratings, release = tables["ratings"], new_release(tables.spark, folder)
     movie_ids = sorted(movie_id for movie_id, in most_active(ratings, "movie_id", n_movies).collect())
-    wide = release.write("pivot", pivot_ratings(spread(ratings, "user_id"), movie_ids))
+    wide = release.write("pivot", pivot_ratings(ratings, movie_ids))
     n_users, n_filled = wide.selectExpr("count(*)", "coalesce(sum(n_rated), 0)").first()
     density = n_filled / max(n_users * len(movie_ids), 1)
     return release.publish(n_users=n_users, n_movies=len(movie_ids), n_filled=n_filled, density=density)
