@@ -118,7 +118,11 @@ def interaction_matrix(ratings: DataFrame) -> InteractionMatrix:
 
 def occupancy_tiles(matrix: InteractionMatrix, size: int = 200) -> DataFrame:
     """How full each `size` by `size` tile of the matrix is. Empty tiles have no row."""
-    filled = matrix.entries.groupBy(*exprs(f"user_index div {size} AS tile_row", f"movie_index div {size} AS tile_col"))
+    tiles = f"user_index div {size} AS tile_row", f"movie_index div {size} AS tile_col"
+    cells = materialise(matrix.entries.selectExpr(*tiles))
+    # A large matrix has nearly a tile for every entry, so counting before the shuffle would only fill memory.
+    n_tasks = task_count(cells.sparkSession, cells.count(), *NARROW_ROWS_PER_TASK)
+    filled = cells.repartition(n_tasks, *cells.columns).groupBy(*cells.columns)
     shape = matrix.user_index.selectExpr("count(*) AS n_users"), matrix.movie_index.selectExpr("count(*) AS n_movies")
     n_cells = f"least({size}, n_users - tile_row * {size}) * least({size}, n_movies - tile_col * {size})"
     return with_totals(filled.agg(F.count("*").alias("n_filled")), *shape).selectExpr(
