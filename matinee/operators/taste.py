@@ -21,7 +21,7 @@ from matinee.operators.kmeans import per_point, point_rows
 from matinee.operators.movie_space import ArraySpace
 from matinee.operators.ranking import with_position
 from matinee.operators.svd import leading_eigenvectors
-from matinee.operators.tasks import spread, sum_over_batches
+from matinee.operators.tasks import NARROW_ROWS_PER_TASK, sum_over_batches, task_count
 from matinee.sources.scratch import materialise
 
 # Means and deviations closer than this are equal; the gap is summation error.
@@ -43,14 +43,19 @@ class Tastes:
     scale: DataFrame
 
     @classmethod
-    def measure(cls, ratings: DataFrame, movies: DataFrame) -> "Tastes":
-        """The tastes of all users who rated a movie with genres. A rating counts once for each of its genres."""
+    def measure(cls, ratings: DataFrame, movies: DataFrame, n_ratings: int | None = None) -> "Tastes":
+        """The tastes of all users who rated a movie with genres. A rating counts once for each of its genres.
+
+        `n_ratings` sizes the tasks, and may be rough. Giving it spares computing the ratings just to count them.
+        """
+        n_tasks = task_count(ratings.sparkSession, n_ratings or ratings.count(), *NARROW_ROWS_PER_TASK)
         genres = movies.where(F.col("genres") != NO_GENRES).select(
             "movie_id", F.explode(split_genres("genres")).alias("genre")
         )
         rated = materialise(
-            spread(ratings.select(*PAIR, "rating"), *PAIR, in_ranges=True)
+            ratings.select(*PAIR, "rating")
             .join(genres, "movie_id")
+            .repartition(n_tasks, "user_id", "genre")
             .groupBy("user_id", "genre")
             .agg(*exprs("count(*) AS n_ratings", "avg(rating) AS mean_rating"))
         )

@@ -145,7 +145,8 @@ def segment_audience(tables: Tables, models: str, folder: str) -> Release:
     model = SegmentModel.load(tables.spark, f"{models}/{SEGMENTS}")
     if model is None:
         raise NotPublishedError(f"No segment model has been published under {models}/{SEGMENTS}.")
-    tastes = Tastes.measure(merge_rating_feed(tables["ratings"], tables["rating_feed"]), tables["movies"])
+    ratings, feed = tables["ratings"], tables["rating_feed"]
+    tastes = Tastes.measure(merge_rating_feed(ratings, feed), tables["movies"], ratings.count() + feed.count())
     return publish(folder, {"segments": model.assign_users(tables["audience"], tastes)})
 
 
