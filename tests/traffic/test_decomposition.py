@@ -1,9 +1,11 @@
 """The products of the decomposition, for a catalogue that is too large to broadcast."""
 
+from pathlib import Path
+
 import numpy as np
 
 from matinee.kernels.arrays import to_matrix
-from matinee.operators import movie_space
+from matinee.operators import movie_space, svd
 from matinee.sources.join_layout import JoinLayout
 from tests.support import ratings_frame
 from tests.traffic.support import shuffles_of
@@ -29,3 +31,22 @@ def test_a_pass_moves_a_few_copies_of_the_movie_vectors_however_many_users_there
         np.testing.assert_allclose(matrix(image.vectors), centred.T @ users, atol=1e-9)
         np.testing.assert_allclose(matrix(space.vectors(block)[0], "user_id"), users, atol=1e-9)
         assert sum(each.n_bytes for each in shuffles_of(written[-1])) < 4 * 100 * 65 * 8
+
+
+def test_the_blocks_on_disk_do_not_grow_with_the_passes(spark, monkeypatch):
+    monkeypatch.setattr(movie_space, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(svd, "MAX_BASIS_BLOCKS", 2)
+    stars = np.random.default_rng(5).integers(1, 11, (90, 80)) / 2
+    paths, n_stored, write = [], [], JoinLayout.write
+
+    def counted(layout, rows, path) -> None:
+        write(layout, rows, path)
+        paths.append(Path(path))
+        n_stored.append(sum(each.exists() for each in paths))
+
+    monkeypatch.setattr(JoinLayout, "write", counted)
+    fitted = svd.truncated_svd(ratings_frame(spark, ((*at, star) for at, star in np.ndenumerate(stars))), 2)
+    assert max(n_stored) == svd.MAX_BASIS_BLOCKS + 2 < len(paths)
+    assert [each for each in paths if each.exists()] == paths[-1:] and fitted.movies.count() == 80
+    exact = np.linalg.svd(stars - stars.mean(axis=1, keepdims=True), compute_uv=False)
+    np.testing.assert_allclose(fitted.sigma, exact[:2], rtol=1e-4)
