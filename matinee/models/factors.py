@@ -84,6 +84,7 @@ class FactorModel:
 
     User vectors carry the singular values, which `spectrum` lists as (factor, sigma). Movie vectors are orthonormal.
     A model that was saved with a `layout` also has its users as `bucketed_users`, which stay in place when it serves.
+    The fit of a large catalogue leaves its users in the buckets of a `fitted_layout`, which saving keeps.
     """
 
     users: DataFrame
@@ -91,6 +92,7 @@ class FactorModel:
     spectrum: DataFrame
     layout: JoinLayout | None = None
     bucketed_users: DataFrame | None = None
+    fitted_layout: JoinLayout | None = None
 
     @classmethod
     def fit(
@@ -100,8 +102,9 @@ class FactorModel:
 
         The vectors are computed when the model is saved, which should come next.
         """
-        sigma, users, movies = truncated_svd(train, rank, seed=seed, guess=guess)
-        return cls(users, movies, small_frame(train.sparkSession, "factor int, sigma double", enumerate(sigma, 1)))
+        sigma, users, movies, layout = truncated_svd(train, rank, seed=seed, guess=guess)
+        spectrum = small_frame(train.sparkSession, "factor int, sigma double", enumerate(sigma, 1))
+        return cls(users, movies, spectrum, fitted_layout=layout)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
@@ -114,9 +117,10 @@ class FactorModel:
 
     def save(self, release: Release, layout: JoinLayout | None = None) -> "FactorModel":
         """Write the model's tables and return the model as stored, so that Spark knows their true size in joins."""
+        is_dealt = self.fitted_layout is not None
         concurrently(
             release.spark,
-            lambda: release.write_for_joins("user_factors", self.users, layout),
+            lambda: release.write_for_joins("user_factors", self.users, self.fitted_layout or layout, is_dealt),
             lambda: release.write_all(movie_factors=self.movies, spectrum=self.spectrum),
         )
         return self._read(release)
@@ -176,7 +180,7 @@ class FactorModel:
 
     def _with_cells(self, pairs: DataFrame, ranks: Sequence[int | None]) -> DataFrame:
         """Pairs meet their user in the last shuffle, so only those of a rarely rated movie carry a vector there."""
-        users = self.users.selectExpr("user_id", "user_mean", "factors AS user_factors")
+        users = self.users if self.layout is None else self.bucketed_users
         most_rated = self.movies.orderBy(F.desc("n_train"), "movie_id").limit(BROADCAST_MOVIES).select("movie_id")
         popular, rare = (
             self.movies.join(F.broadcast(most_rated), "movie_id", how).selectExpr(
@@ -185,9 +189,10 @@ class FactorModel:
             for kind, how in (("popular", "left_semi"), ("rare", "left_anti"))
         )
         either = {f"movie_{name}": F.coalesce(f"popular_{name}", f"rare_{name}") for name in ("ratings", "factors")}
+        asked = pairs.join(rare, "movie_id", "left")
         return (
-            pairs.join(rare, "movie_id", "left")
-            .join(users, "user_id", "left")
+            (asked if self.layout is None else self.layout.dealt(asked))
+            .join(users.selectExpr("user_id", "user_mean", "factors AS user_factors"), "user_id", "left")
             .join(F.broadcast(popular), "movie_id", "left")
             .withColumns(either)
             .selectExpr("*", "user_mean IS NOT NULL AND movie_ratings IS NOT NULL AS known")

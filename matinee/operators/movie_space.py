@@ -64,6 +64,8 @@ class ArraySpace:
 class BroadcastSpace(ArraySpace):
     """Blocks are arrays. A user's row of A is gathered into one record, which the size of the catalogue bounds."""
 
+    user_layout = None
+
     def __init__(self, ratings: DataFrame, movies: pa.Table):
         self.spark = ratings.sparkSession
         movies = movies.sort_by("movie_id")
@@ -141,6 +143,7 @@ class PartitionedSpace:
         n_movies, self.n_ratings = self.movies.selectExpr("count(*)", "sum(n_train)").first()
         self.layout = JoinLayout("movie_id", task_count(ratings.sparkSession, n_movies, *MOVIES_PER_BUCKET))
         self.panels = Panels(ratings, self.n_ratings, n_movies, self.layout)
+        self.user_layout = self.panels.user_layout
         self._folders: ExitStack | None = None
 
     def start(self, width: int, seed: int) -> TableBlock:

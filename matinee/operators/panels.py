@@ -24,14 +24,14 @@ from matinee.operators.tasks import task_count
 from matinee.sources.join_layout import JoinLayout
 from matinee.sources.scratch import materialise
 
-RATINGS_PER_PANEL = (10_000, 4_000_000)
+# A panel's users also make up a bucket of user vectors, which one task sorts in a join.
+RATINGS_PER_PANEL = (10_000, 1_000_000)
 # A strip has about this many cells at most, but never less than one column.
 CELLS_PER_STRIP = 1 << 23
 # Ratings times columns: a task with less to multiply is not worth starting.
 MIN_WORK_PER_TASK = 1_000_000
 MIN_SHARES = 2
 USERS_PER_PIECE = 10_000
-USERS_PER_TASK = (10_000, 100_000)
 
 PANEL_SCHEMA = "user_ids binary, counts binary, means binary, movie_ids binary, columns binary, ratings binary"
 PIECE_SCHEMA = "movie_id bigint, strip bigint, ids binary, cells binary"
@@ -47,8 +47,9 @@ class Panels:
 
     def __init__(self, ratings: DataFrame, n_ratings: int, n_movies: int, layout: JoinLayout):
         self._spark, self._n_ratings, self._n_movies, self._layout = ratings.sparkSession, n_ratings, n_movies, layout
-        n_panels = task_count(self._spark, n_ratings, *RATINGS_PER_PANEL)
-        dealt = ratings.select(*PAIR, "rating").dropna(subset=PAIR).repartition(n_panels, "user_id")
+        self.user_layout = JoinLayout("user_id", task_count(self._spark, n_ratings, *RATINGS_PER_PANEL))
+        cells = ratings.selectExpr("bigint(user_id) AS user_id", "movie_id", "rating")
+        dealt = self.user_layout.dealt(cells.dropna(subset=PAIR))
         self._panels = materialise(dealt.mapInArrow(_panel, PANEL_SCHEMA))
 
     def gram_product(self, vectors: DataFrame, width: int) -> DataFrame:
@@ -57,11 +58,9 @@ class Panels:
         return self._layout.dealt(pieces).groupBy("movie_id").applyInArrow(_movie_rows, packed_schema("movie_id"))
 
     def product(self, vectors: DataFrame, width: int) -> DataFrame:
-        """A times the vectors, as (user_id, n_train, user_mean, factors)."""
-        n_users = self._panels.selectExpr("coalesce(sum(length(user_ids)), 0) div 8").first()[0]
+        """A times the vectors, as (user_id, n_train, user_mean, factors) with the partitions of `user_layout`."""
         pieces = self._meetings(vectors, width).mapInArrow(_user_pieces, USER_PIECE_SCHEMA)
-        dealt = pieces.repartition(task_count(self._spark, n_users, *USERS_PER_TASK), "user_id")
-        return dealt.groupBy("user_id").applyInArrow(_user_rows, USER_SCHEMA)
+        return self.user_layout.dealt(pieces).groupBy("user_id").applyInArrow(_user_rows, USER_SCHEMA)
 
     def _meetings(self, vectors: DataFrame, width: int) -> DataFrame:
         """Every panel beside every strip. Cores get strips before they get shares, as only shares add traffic."""

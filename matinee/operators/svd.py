@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from matinee.functions.hashing import DEFAULT_SEED
 from matinee.operators.movie_space import Block, Space, movie_space
+from matinee.sources.join_layout import JoinLayout
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +29,15 @@ NEGLIGIBLE_LENGTH = 2e-7
 
 
 class Decomposition(NamedTuple):
-    """`sigma` descends. The `factors` of `users` are the rows of U times sigma, those of `movies` the rows of V."""
+    """`sigma` descends. The `factors` of `users` are the rows of U times sigma, those of `movies` the rows of V.
+
+    If there is a `user_layout`, the users come dealt into its buckets.
+    """
 
     sigma: list[float]
     users: DataFrame
     movies: DataFrame
+    user_layout: JoinLayout | None = None
 
 
 def truncated_svd(
@@ -48,7 +53,7 @@ def truncated_svd(
     """
     with movie_space(ratings, rank + EXTRA_COLUMNS, guess) as space:
         values, factors = leading_eigenvectors(space, rank, tolerance, seed, 1 if guess is None else PASSES_AFTER_GUESS)
-        return Decomposition(np.sqrt(values).tolist(), *space.vectors(factors))
+        return Decomposition(np.sqrt(values).tolist(), *space.vectors(factors), space.user_layout)
 
 
 def leading_eigenvectors(

@@ -1,7 +1,10 @@
 """Predictions for many pairs of each user."""
 
+import numpy as np
+
 from matinee.models import factors
-from tests.support import frame, rows_of, settings
+from matinee.operators import movie_space, panels
+from tests.support import frame, ratings_frame, rows_of, settings
 from tests.traffic.support import NOTHING_IS_SMALL, shuffles_of
 
 
@@ -25,3 +28,16 @@ def test_popular_and_rare_movies_are_predicted_alike(spark, monkeypatch):
         for user in range(21)
         for movie in range(31)
     ]
+
+
+def test_the_user_vectors_of_a_large_fit_stay_in_the_buckets_that_they_were_made_in(spark, monkeypatch):
+    monkeypatch.setattr(movie_space, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(panels, "RATINGS_PER_PANEL", (100, 100))
+    stars = np.random.default_rng(6).integers(1, 11, (50, 6)) / 2
+    ratings = ratings_frame(spark, ((*at, star) for at, star in np.ndenumerate(stars)))
+    model = factors.FactorModel.fit(ratings).stored()
+    with settings(spark, NOTHING_IS_SMALL):
+        predicted = model.predict(ratings)
+        assert not any("user_factors" in each.columns for each in shuffles_of(predicted))
+    assert len(model.users.inputFiles()) == model.layout.n_buckets == 3
+    np.testing.assert_allclose([row[-1] for row in rows_of(predicted)], stars.ravel(), atol=1e-9)
