@@ -1,7 +1,8 @@
 """The highest predictions, for a catalogue that is too large to broadcast."""
 
+from matinee.kernels import inner_product
 from matinee.operators import retrieval
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 from tests.traffic.support import shuffles_of
 
 
@@ -15,3 +16,19 @@ def test_only_users_whom_short_vectors_may_suit_travel_to_them(spark, monkeypatc
     wanted = [(0, [899, 897]), (1, [1, 2]), *((user, [0, 1]) for user in range(2, 200))]
     assert rows_of(lists, "user_id", "movie_ids") == wanted
     assert sum(each.n_rows for each in shuffles_of(lists) if "scores" in each.columns) == 2
+
+
+def test_a_settled_list_costs_nothing_for_the_rest_of_the_catalogue(monkeypatch):
+    monkeypatch.setattr(inner_product, "MOVIES_PER_STEP", 10)
+    comparisons, keys = [], inner_product.ranking_keys
+    monkeypatch.setattr(inner_product, "ranking_keys", lambda scores: comparisons.append(1) or keys(scores))
+    columns = "user_id bigint, user_mean double, factors array<double>, rated array<bigint>"
+    users = arrow_table(columns, [(1, 3.0, [1.0], [0])])
+
+    def effort(n_movies: int) -> int:
+        comparisons.clear()
+        movies = arrow_table("movie_id bigint, factors array<double>", ((at, [1 / (at + 1)]) for at in range(n_movies)))
+        assert inner_product.FactorBlock(movies, 2).best_unrated(users)["movie_ids"].to_pylist() == [[1, 2]]
+        return len(comparisons)
+
+    assert effort(5000) == effort(500)
