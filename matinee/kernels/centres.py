@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 
+from matinee.kernels.arrays import offsets_of
 from matinee.kernels.sparse import SparseRows
 
 POINTS_PER_STEP = 512
@@ -19,25 +20,24 @@ def tally(totals: np.ndarray, points: SparseRows, centre_sets: Sequence[np.ndarr
     `totals` has a row for each centre, set after set, which gains the coordinates of its points and then their number.
     The last column gains a set's squared distances, in the row of its first centre.
     """
-    groups, first = [], 0
-    for k, alike in groupby(centre_sets, len):
-        centres = np.vstack(list(alike))
-        # With a 1 behind each point, a product gives the squared distance less the point's own squared length.
-        groups.append((k, first, np.column_stack([-2 * centres, (centres**2).sum(axis=1)])))
-        first += len(centres)
+    centres, groups, firsts = np.vstack(centre_sets), [], offsets_of(list(map(len, centre_sets)))
+    # With a 1 behind each point, a product gives the squared distance less the point's own squared length.
+    weights = np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
+    for k, alike in groupby(range(len(centre_sets)), lambda number: len(centre_sets[number])):
+        numbers = list(alike)
+        groups.append((k, slice(numbers[0], numbers[-1] + 1), slice(firsts[numbers[0]], firsts[numbers[-1] + 1])))
 
     for columns, dense in _dense_steps(points, totals.shape[1] - 2):
-        own_squares = (dense[:, :-1] ** 2).sum(axis=1)
-        for k, first, weights in groups:
-            distances = (weights[:, columns] @ dense.T).reshape(-1, k, len(dense))
-            least = distances.min(axis=1)
-            is_free = np.ones(least.shape, bool)
-            for shares in distances.swapaxes(0, 1):
-                shares[:] = is_taken = (shares == least) & is_free
-                is_free ^= is_taken
-            own_totals = totals[first : first + len(weights)]
-            own_totals[:, columns] += distances.reshape(len(weights), -1) @ dense
-            own_totals[::k, -1] += on_grid(least + own_squares).sum(axis=1)
+        used, by_axis = weights.take(columns, axis=1), np.ascontiguousarray(dense.T)
+        least, sums = np.empty((len(centre_sets), len(dense))), np.empty(used.shape)
+        for k, sets, rows in groups:
+            distances = (used[rows] @ by_axis).reshape(-1, k, len(dense))
+            is_nearest = distances == distances.min(axis=1, out=least[sets])[:, None]
+            distances[:] = is_nearest if np.count_nonzero(is_nearest) == least[sets].size else _first_only(is_nearest)
+            np.matmul(distances.reshape(-1, len(dense)), dense, out=sums[rows])
+        least += (dense[:, :-1] ** 2).sum(axis=1)
+        totals[:, columns] += sums
+        totals[firsts[:-1], -1] += on_grid(least).sum(axis=1)
 
 
 def least_distances(points: SparseRows, centres: np.ndarray) -> np.ndarray:
@@ -76,6 +76,15 @@ def on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values * GRID) / GRID
 
 
+def _first_only(is_nearest: np.ndarray) -> np.ndarray:
+    """Of the marks by set, centre and point, each point's first in every set."""
+    is_free = np.ones_like(is_nearest[:, 0])
+    for marks in is_nearest.swapaxes(0, 1):
+        marks &= is_free
+        is_free ^= marks
+    return is_nearest
+
+
 def _dense_steps(points: SparseRows, n_axes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some points at a time as a matrix over just the axes that they use, and axis `n_axes` for a column of ones."""
     n_points, rows = len(points.offsets) - 1, points.entry_rows()
