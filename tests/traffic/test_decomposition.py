@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 
 from matinee.kernels.arrays import to_matrix
-from matinee.operators import movie_space, svd
+from matinee.operators import movie_space, panels, svd
 from matinee.sources.join_layout import JoinLayout
 from tests.support import ratings_frame
 from tests.traffic.support import shuffles_of
@@ -50,3 +50,17 @@ def test_the_blocks_on_disk_do_not_grow_with_the_passes(spark, monkeypatch):
     assert [each for each in paths if each.exists()] == paths[-1:] and fitted.movies.count() == 80
     exact = np.linalg.svd(stars - stars.mean(axis=1, keepdims=True), compute_uv=False)
     np.testing.assert_allclose(fitted.sigma, exact[:2], rtol=1e-4)
+
+
+def test_a_task_is_handed_its_movie_vectors_once_however_many_panels_it_reads(spark, monkeypatch):
+    monkeypatch.setattr(movie_space, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(panels, "RATINGS_PER_PANEL", (100, 100))
+    monkeypatch.setattr(panels, "CELLS_PER_STRIP", 10)
+    stars = np.random.default_rng(7).integers(1, 11, (120, 10)) / 2
+    centred = stars - stars.mean(axis=1, keepdims=True)
+    with movie_space.movie_space(ratings_frame(spark, ((*at, star) for at, star in np.ndenumerate(stars))), 3) as space:
+        block = space.start(3, 0)
+        meetings, blocks = space.panels._meetings(block.vectors, 3).toArrow(), (block, space.gram_product(block))
+    assert len(meetings) == 3 * 12 and len(meetings["pieces"].drop_null()) == 3 * panels.MIN_SHARES
+    vectors, image = (to_matrix(each.vectors.toArrow().sort_by("movie_id")["factors"]) for each in blocks)
+    np.testing.assert_allclose(image, centred.T @ centred @ vectors, atol=1e-9)
