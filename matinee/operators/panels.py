@@ -9,6 +9,7 @@ A strip travels in *pieces*, each for some ids and named by the first of them. A
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby
 
 import numpy as np
@@ -53,17 +54,21 @@ class Panels:
         dealt = self.user_layout.dealt(cells.dropna(subset=PAIR))
         self._panels = materialise(dealt.mapInArrow(_panel, PANEL_SCHEMA))
 
-    def gram_product(self, vectors: DataFrame, width: int) -> DataFrame:
-        """A'A times the vectors, as (movie_id, packed factors) with a partition for each bucket of the layout."""
-        pieces = self._meetings(vectors, width).drop("user_ids").mapInArrow(_gram_pieces, PIECE_SCHEMA)
-        return self._layout.dealt(pieces).groupBy("movie_id").applyInArrow(_movie_rows, packed_schema("movie_id"))
+    def gram_product(self, vectors: DataFrame, width: int, dtype: type = np.float64) -> DataFrame:
+        """A'A times the vectors, as (movie_id, packed factors) with a partition for each bucket of the layout.
+
+        Numbers travel, and are returned, as `dtype`. All arithmetic is done in double precision.
+        """
+        meetings = self._meetings(vectors, width, dtype).drop("user_ids")
+        pieces = self._layout.dealt(meetings.mapInArrow(partial(_gram_pieces, dtype), PIECE_SCHEMA))
+        return pieces.groupBy("movie_id").applyInArrow(lambda like: _movie_rows(like, dtype), packed_schema("movie_id"))
 
     def product(self, vectors: DataFrame, width: int) -> DataFrame:
         """A times the vectors, as (user_id, n_train, user_mean, factors) with the partitions of `user_layout`."""
         pieces = self._meetings(vectors, width).mapInArrow(_user_pieces, USER_PIECE_SCHEMA)
         return self.user_layout.dealt(pieces).groupBy("user_id").applyInArrow(_user_rows, USER_SCHEMA)
 
-    def _meetings(self, vectors: DataFrame, width: int) -> DataFrame:
+    def _meetings(self, vectors: DataFrame, width: int, dtype: type = np.float64) -> DataFrame:
         """Every panel beside every strip. Cores get strips before they get shares, as only shares add traffic.
 
         A task has one strip, which is larger than a panel, so only its first row hands the `pieces` over.
@@ -75,7 +80,7 @@ class Panels:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, buckets = np.asarray(batch["movie_id"]), np.asarray(batch["bucket"])
-                for strip, cells in enumerate(np.array_split(to_matrix(batch["factors"]).T, n_strips)):
+                for strip, cells in enumerate(np.array_split(to_matrix(batch["factors"]).astype(dtype).T, n_strips)):
                     # A piece keeps to one bucket, so that its first id leads all of it back there.
                     for here in buckets == np.unique(buckets)[:, None]:
                         yield _record(movie_id=ids[here][0], strip=strip, ids=ids[here], cells=cells[:, here])
@@ -106,21 +111,22 @@ def _panel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _record(**users, movie_ids=movie_ids, columns=columns.astype(np.int32), ratings=ratings)
 
 
-def _gram_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for strip, panels in _by_strip(batches):
+def _gram_pieces(dtype: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for strip, panels in _by_strip(batches, dtype):
         totals = np.zeros_like(strip.columns)
         for panel in panels:
             steps = strip.centred_rows(panel).steps()
             for column, total in zip(strip.columns, totals):
                 for rows in steps:
                     rows.add_weighted(rows.times_column(column), total)
+        totals = totals.astype(dtype, copy=False)
         for ids in strip.pieces:
             yield _record(movie_id=ids[0], strip=strip.number, ids=ids, cells=totals[:, strip.ids.searchsorted(ids)])
 
 
-def _movie_rows(pieces: pa.Table) -> pa.Table:
+def _movie_rows(pieces: pa.Table, dtype: type) -> pa.Table:
     ids = _array(pieces["ids"][0], np.int64)
-    return pa.table({"movie_id": ids, "factors": pack(_joined(pieces, len(ids)))})
+    return pa.table({"movie_id": ids, "factors": pack(_joined(pieces, len(ids), dtype).astype(dtype, copy=False))})
 
 
 def _user_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +154,13 @@ def _user_rows(pieces: pa.Table) -> pa.Table:
 class _Strip:
     """Some `columns` over the ordered `ids` of all movies, and the ids of the `pieces` that they came in."""
 
-    def __init__(self, meeting: Row):
+    def __init__(self, meeting: Row, dtype: type):
         self.number = meeting["strip"].as_py()
         self.pieces = [_array(piece["ids"], np.int64) for piece in meeting["pieces"]]
-        cells = [_array(piece["cells"]).reshape(-1, len(ids)) for piece, ids in zip(meeting["pieces"], self.pieces)]
+        flat = (_array(piece["cells"], dtype) for piece in meeting["pieces"])
+        cells = [values.reshape(-1, len(ids)) for values, ids in zip(flat, self.pieces)]
         self.ids, order = np.unique(np.concatenate(self.pieces), return_index=True)
-        self.columns = np.hstack(cells).take(order, axis=1)
+        self.columns = np.hstack(cells).take(order, axis=1).astype(np.float64, copy=False)
 
     def centred_rows(self, panel: Row) -> SparseRows:
         counts, places = _array(panel["counts"], np.int64), self.ids.searchsorted(_array(panel["movie_ids"], np.int64))
@@ -161,18 +168,18 @@ class _Strip:
         return SparseRows(offsets_of(counts), places[_array(panel["columns"], np.int32)], centred)
 
 
-def _by_strip(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Strip, Iterator[Row]]]:
+def _by_strip(batches: Iterator[pa.RecordBatch], dtype: type = np.float64) -> Iterator[tuple[_Strip, Iterator[Row]]]:
     rows = (dict(zip(batch.column_names, values)) for batch in batches for values in zip(*batch.columns))
     for _, meetings in groupby(rows, lambda row: row["strip"].as_py()):
         first = next(meetings)
-        yield _Strip(first), chain([first], meetings)
+        yield _Strip(first, dtype), chain([first], meetings)
 
 
-def _joined(pieces: pa.Table, n_ids: int) -> np.ndarray:
+def _joined(pieces: pa.Table, n_ids: int, dtype: type = np.float64) -> np.ndarray:
     """A row for each id of like pieces: those of one strip are added up, and the strips are set side by side."""
     sums = {}
     for strip, cells in zip(pieces["strip"].to_pylist(), pieces["cells"]):
-        sums[strip] = sums.get(strip, 0) + _array(cells).reshape(-1, n_ids)
+        sums[strip] = np.add(sums.get(strip, 0), _array(cells, dtype).reshape(-1, n_ids), dtype=np.float64)
     return np.ascontiguousarray(np.vstack([sums[strip] for strip in sorted(sums)]).T)
 
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from matinee.functions.hashing import DEFAULT_SEED
-from matinee.operators.movie_space import Block, Space, movie_space
+from matinee.operators.movie_space import ROUNDING_ERROR, Block, Space, movie_space
 from matinee.sources.join_layout import JoinLayout
 
 log = logging.getLogger(__name__)
@@ -76,16 +76,18 @@ def _converged_basis(
     start = space.start(width, seed)
     basis = [_orthonormal_rest(space, [], start, space.inner([start]))]
     space.discard([start])
-    projected = np.zeros((0, 0))
+    projected, may_round = np.zeros((0, 0)), False
 
     for n_passes in range(1, MAX_PASSES + 1):
-        image = space.gram_product(basis[-1])
+        image = space.rounded_gram_product(basis[-1]) if may_round else space.gram_product(basis[-1])
         products = space.inner([*basis, image])
         overlap, rest = _split(products)
         projected = _bordered(projected, overlap)
         values, rotation = np.linalg.eigh(projected)
         values, rotation = values[::-1], rotation[:, ::-1]
         largest = values.max(initial=0.0)
+        # These values only rise. Once the last wanted one is well clear of rounding, noise cannot pass for a factor.
+        may_round = np.count_nonzero(tolerance * values > ROUNDING_ERROR * largest) >= rank
 
         # Only the newest block's image reaches outside the basis, so its share of a factor gives the residual.
         newest = rotation[len(projected) - len(rest) :, :rank]

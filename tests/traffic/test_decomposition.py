@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from matinee.kernels.arrays import to_matrix
 from matinee.operators import movie_space, panels, svd
@@ -64,3 +65,23 @@ def test_a_task_is_handed_its_movie_vectors_once_however_many_panels_it_reads(sp
     assert len(meetings) == 3 * 12 and len(meetings["pieces"].drop_null()) == 3 * panels.MIN_SHARES
     vectors, image = (to_matrix(each.vectors.toArrow().sort_by("movie_id")["factors"]) for each in blocks)
     np.testing.assert_allclose(image, centred.T @ centred @ vectors, atol=1e-9)
+
+
+@pytest.mark.parametrize("n_users", [90, 3], ids=["truncated", "rank-deficient"])
+def test_large_blocks_travel_at_half_size_unless_noise_could_pass_for_a_factor(spark, monkeypatch, n_users):
+    monkeypatch.setattr(movie_space, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(movie_space, "MAX_UNROUNDED_CELLS", 0)
+    stars = np.random.default_rng(6).integers(1, 11, (n_users, 200)) / 2
+    sizes, multiply = [], panels.Panels.gram_product
+
+    def measured(self, vectors, width, *rest):
+        sizes.append(sum(each.n_bytes for each in shuffles_of(multiply(self, vectors, width, *rest))) / width)
+        return multiply(self, vectors, width, *rest)
+
+    monkeypatch.setattr(panels.Panels, "gram_product", measured)
+    fitted = svd.truncated_svd(ratings_frame(spark, ((*at, star) for at, star in np.ndenumerate(stars))), 12)
+    assert (sizes[1] < 0.55 * sizes[0]) == (n_users >= 12)
+    exact = np.linalg.svd(stars - stars.mean(axis=1, keepdims=True), compute_uv=False)[:12]
+    np.testing.assert_allclose(fitted.sigma, exact, rtol=1e-6)
+    vectors = to_matrix(fitted.movies.toArrow()["factors"])
+    np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(exact)), atol=1e-9)
