@@ -23,7 +23,7 @@ from matinee.kernels.arrays import hashed_noise, pack, to_lists, to_matrix, unne
 from matinee.kernels.sparse import SparseRows
 from matinee.operators.interactions import USER_MEAN
 from matinee.operators.panels import USER_SCHEMA, Panels
-from matinee.operators.products import packed_schema, unpacked
+from matinee.operators.products import packed_schema
 from matinee.operators.ranking import top_overall
 from matinee.operators.tasks import sum_over_batches, task_count
 from matinee.sources.files import Files
@@ -37,6 +37,7 @@ ROUNDING_ERROR = float(np.finfo(np.float32).eps)
 RATINGS_PER_TASK = (10_000, 20_000_000)
 MOVIES_PER_BUCKET = (2_000, 20_000)
 GUESS_WEIGHT = 1000
+MOVIE_SCHEMA = "movie_id bigint, n_train bigint, factors array<double>"
 PACKED_BLOCK = packed_schema("movie_id")
 
 
@@ -125,7 +126,7 @@ class BroadcastSpace(ArraySpace):
         rows = self.rows if for_users is None else self.rows.join(for_users, "user_id", "left_semi")
         return (
             rows.mapInArrow(of_users, USER_SCHEMA),
-            positions.mapInArrow(of_movies, "movie_id bigint, n_train bigint, factors array<double>"),
+            positions.mapInArrow(of_movies, MOVIE_SCHEMA),
         )
 
 
@@ -213,9 +214,14 @@ class PartitionedSpace:
             block.folder.close()
 
     def vectors(self, block: TableBlock, for_users: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.drop_columns("factors").append_column("factors", to_lists(to_matrix(batch["factors"])))
+
+        counts = self.movies.selectExpr("bigint(movie_id) AS movie_id", "n_train")
+        movies = self.layout.dealt(counts).join(block.vectors, "movie_id")
         panels = self.panels if for_users is None else self.panels.of_users(for_users)
-        users = panels.product(block.vectors, block.width)
-        return users, self.movies.drop("guess").join(unpacked(block.vectors, "movie_id"), "movie_id")
+        return panels.product(block.vectors, block.width), movies.mapInArrow(unpack, MOVIE_SCHEMA)
 
     def _stored(self, vectors: DataFrame, width: int) -> TableBlock:
         """A block's rows are wide, so it is never broadcast."""

@@ -85,3 +85,12 @@ def test_large_blocks_travel_at_half_size_unless_noise_could_pass_for_a_factor(s
     np.testing.assert_allclose(fitted.sigma, exact, rtol=1e-6)
     vectors = to_matrix(fitted.movies.toArrow()["factors"])
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(exact)), atol=1e-9)
+
+
+def test_the_finished_movie_vectors_get_their_counts_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(movie_space, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(movie_space, "MOVIES_PER_BUCKET", (5, 5))
+    rated = ((user, movie, 1 + user * movie % 5) for movie in range(12) for user in range(movie))
+    movies = svd.truncated_svd(ratings_frame(spark, rated), 2).movies
+    assert not any("factors" in each.columns for each in shuffles_of(movies))
+    assert {row.movie_id: row.n_train for row in movies.collect()} == {movie: movie for movie in range(1, 12)}
