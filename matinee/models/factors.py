@@ -195,7 +195,12 @@ class FactorModel:
             for kind, how in (("popular", "left_semi"), ("rare", "left_anti"))
         )
         either = {f"movie_{name}": F.coalesce(f"popular_{name}", f"rare_{name}") for name in ("ratings", "factors")}
-        asked = pairs.join(rare, "movie_id", "left")
+        # A pair whose user is unknown gets the fallback, and has no use for its movie's vector.
+        asked = (
+            pairs.join(self.users.selectExpr("user_id", "true AS has_user"), "user_id", "left")
+            .join(rare, "movie_id", "left")
+            .withColumn("rare_factors", F.expr("IF(has_user, rare_factors, NULL)"))
+        )
         return (
             (asked if self.layout is None else self.layout.dealt(asked))
             .join(users.selectExpr("user_id", "user_mean", "factors AS user_factors"), "user_id", "left")
