@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import unnest
 from matinee.kernels.cosine import LIKENESS_TERMS, THRESHOLD_MARGIN, CosineBlock, SmallBlock
+from matinee.kernels.prefixes import PrefixBlock
 from matinee.kernels.span_choice import TERM_COUNTS, choose_spans
 from matinee.operators.blocks import list_schema, merge_disjoint_lists, merge_lists
 from matinee.operators.joins import stack, with_totals
@@ -177,7 +178,7 @@ def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int, n_se
         for batch in batches:
             for run, movies, visitors in zip(batch["run"].to_pylist(), batch["movies"], batch["seeds"]):
                 if run != indexed:
-                    indexed, block = run, CosineBlock(pa.Table.from_struct_array(movies.values))
+                    indexed, block = run, PrefixBlock(pa.Table.from_struct_array(movies.values))
                 yield from block.nearest(pa.Table.from_struct_array(visitors.values), n).to_batches()
 
     candidates = _without_surplus_copies(placed.where("NOT is_seed"), n)
