@@ -60,12 +60,14 @@ class Panels:
         some._panels = self._stored(self._cells.join(users, "user_id", "left_semi"))
         return some
 
-    def gram_product(self, vectors: DataFrame, width: int, dtype: type = np.float64) -> DataFrame:
+    def gram_product(
+        self, vectors: DataFrame, width: int, dtype: type = np.float64, packed_as: type = np.float64
+    ) -> DataFrame:
         """A'A times the vectors, as (movie_id, packed factors) with a partition for each bucket of the layout.
 
         Numbers travel, and are returned, as `dtype`. All arithmetic is done in double precision.
         """
-        meetings = self._meetings(vectors, width, dtype).drop("user_ids")
+        meetings = self._meetings(vectors, width, dtype, packed_as).drop("user_ids")
         pieces = self._layout.dealt(meetings.mapInArrow(partial(_gram_pieces, dtype), PIECE_SCHEMA))
         return pieces.groupBy("movie_id").applyInArrow(lambda like: _movie_rows(like, dtype), packed_schema("movie_id"))
 
@@ -77,7 +79,9 @@ class Panels:
     def _stored(self, cells: DataFrame) -> DataFrame:
         return materialise(self.user_layout.dealt(cells).mapInArrow(_panel, PANEL_SCHEMA))
 
-    def _meetings(self, vectors: DataFrame, width: int, dtype: type = np.float64) -> DataFrame:
+    def _meetings(
+        self, vectors: DataFrame, width: int, dtype: type = np.float64, packed_as: type = np.float64
+    ) -> DataFrame:
         """Every panel beside every strip. Cores get strips before they get shares, as only shares add traffic.
 
         A task has one strip, which is larger than a panel, so only its first row hands the `pieces` over.
@@ -89,7 +93,8 @@ class Panels:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, buckets = np.asarray(batch["movie_id"]), np.asarray(batch["bucket"])
-                for strip, cells in enumerate(np.array_split(to_matrix(batch["factors"]).astype(dtype).T, n_strips)):
+                columns = to_matrix(batch["factors"], packed_as).astype(dtype).T
+                for strip, cells in enumerate(np.array_split(columns, n_strips)):
                     # A piece keeps to one bucket, so that its first id leads all of it back there.
                     for here in buckets == np.unique(buckets)[:, None]:
                         yield _record(movie_id=ids[here][0], strip=strip, ids=ids[here], cells=cells[:, here])

@@ -125,7 +125,14 @@ def _bordered(symmetric: np.ndarray, new_columns: np.ndarray) -> np.ndarray:
 def _orthonormal_rest(space: Space, basis: list[Block], block: Block, products: np.ndarray) -> Block:
     """Orthonormal columns for what the block adds to the basis. The second sweep removes the error of the first."""
     rough = space.draft([*basis, block], _orthonormalising_weights(products))
-    return space.combine([*basis, rough], _orthonormalising_weights(space.inner([*basis, rough])))
+    weights = _orthonormalising_weights(space.inner([*basis, rough]))
+    # The first block's product may need every digit. A correction needs its basis, and a full one is about to go.
+    if not (space.is_rounded(block) and 0 < len(basis) < MAX_BASIS_BLOCKS):
+        return space.combine([*basis, rough], weights)
+    rounded = space.combine([*basis, rough], weights, np.float32)
+    overlap, rest = _split(space.inner([*basis, rounded]))
+    # One Newton step leaves only the square of the rounding error, and turns no column.
+    return space.corrected([*basis, rounded], np.vstack([-overlap, (3 * np.eye(len(rest)) - rest) / 2]))
 
 
 def _orthonormalising_weights(products: np.ndarray) -> np.ndarray:
