@@ -1,7 +1,7 @@
 """The collaborative model: a truncated singular value decomposition of the ratings, centred on each user's mean."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -136,8 +136,13 @@ class FactorModel:
         return self.save(scratch_release(self.users.sparkSession, "factors"))
 
     def reconstruct(self, pairs: DataFrame) -> DataFrame:
-        """The (user_id, movie_id) pairs that the model knows, with the user's mean plus their cell, unclipped."""
-        known = self._with_cells(pairs, [None]).where("known")
+        """The (user_id, movie_id) pairs that the model knows, with the user's mean plus their cell, unclipped.
+
+        A block of the matrix has few movies, so their vectors are picked out before any vector moves.
+        """
+        pairs = materialise(pairs)
+        theirs = self.movies.join(materialise(pairs.select("movie_id").distinct()), "movie_id", "left_semi")
+        known = replace(self, movies=materialise(theirs))._with_cells(pairs, [None]).where("known")
         return known.selectExpr(*pairs.columns, "user_mean + cells[0] AS reconstructed")
 
     def predict(self, pairs: DataFrame, fallback: float = FALLBACK_RATING) -> DataFrame:
