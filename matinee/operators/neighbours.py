@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matinee.kernels.arrays import unnest
+from matinee.kernels.arrays import slices, unnest
 from matinee.kernels.cosine import LIKENESS_TERMS, THRESHOLD_MARGIN, CosineBlock, SmallBlock
 from matinee.kernels.prefixes import PrefixBlock
 from matinee.kernels.span_choice import TERM_COUNTS, choose_spans
+from matinee.kernels.visitors import Visitors
 from matinee.operators.blocks import list_schema, merge_disjoint_lists, merge_lists
 from matinee.operators.joins import stack, with_totals
 from matinee.operators.ranking import top_per_group, with_position
@@ -45,6 +46,9 @@ PROBES = 512
 # `SPAN_EFFORT` times the cube root of the number of movies.
 SPAN_EFFORT = 500
 MIN_SPAN = 64
+# The blocks are read in this many shares, each of which gives a seed one list.
+N_SHARES = 2
+VISITORS_PER_STEP = 2048
 
 
 def exact_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
@@ -152,18 +156,21 @@ def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int, n_se
 
     Seeds and movies are put in an order that has like next to like. The seeds of a span of it form a *party*, and the
     span's movies give each of them a threshold that its true neighbours meet. Parties and blocks of movies are stored
-    once, as one row each, and every party is read beside every block. So no vector is shuffled for a visit, and only
-    the movies that meet a threshold come back from one.
+    as one row each. A task holds one party while a share of the blocks streams past it and raises its thresholds. So
+    no vector is shuffled for a visit, and a seed has `N_SHARES` lists to merge however many blocks there are.
     """
     both = stack([seeds.selectExpr("*", "true AS is_seed"), catalogue.selectExpr("*", "false AS is_seed")])
     placed = with_position(both, [F.slice("term_ids", 1, LIKENESS_TERMS), *ROLE], "place")
     span = max(MIN_SPAN, 2 * n, round(SPAN_EFFORT * n_movies ** (1 / 3)))
-    party_schema = f"seeds array<{placed.selectExpr(*VECTOR, '0D AS threshold').schema.simpleString()}>"
+    party_schema = f"party int, seeds array<{placed.selectExpr(*VECTOR, '0D AS threshold').schema.simpleString()}>"
     nobody = arrow_table(party_schema)
 
+    def n_runs(length: int) -> int:
+        return max(1, math.ceil((n_seeds + n_movies) / length))
+
     def in_runs(rows: DataFrame, length: int) -> GroupedData:
-        n_runs = max(1, math.ceil((n_seeds + n_movies) / length))
-        return rows.selectExpr("*", f"int(place div {length}) AS run").repartitionById(n_runs, "run").groupBy("run")
+        numbered = rows.selectExpr("*", f"int(place div {length}) AS run")
+        return numbered.repartitionById(n_runs(length), "run").groupBy("run")
 
     def party(rows: pa.Table) -> pa.Table:
         is_seed = np.asarray(rows["is_seed"])
@@ -171,15 +178,20 @@ def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int, n_se
             return nobody
         own, movies = (rows.filter(chosen).select(VECTOR) for chosen in (is_seed, ~is_seed))
         members = own.append_column("threshold", [_thresholds(own, movies, n)]).to_struct_array().combine_chunks()
-        return pa.table({"seeds": pa.ListArray.from_arrays([0, len(members)], members)}).cast(nobody.schema)
+        together = pa.ListArray.from_arrays([0, len(members)], members)
+        return pa.table({"party": rows["run"][:1], "seeds": together}).cast(nobody.schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexed = None
+        groups = []
         for batch in batches:
-            for run, movies, visitors in zip(batch["run"].to_pylist(), batch["movies"], batch["seeds"]):
-                if run != indexed:
-                    indexed, block = run, PrefixBlock(pa.Table.from_struct_array(movies.values))
-                yield from block.nearest(pa.Table.from_struct_array(visitors.values), n).to_batches()
+            for movies, members in zip(batch["movies"], batch["seeds"]):
+                if not groups:
+                    own = pa.Table.from_struct_array(members.values)
+                    groups = [Visitors(some, n) for some in slices(own, VISITORS_PER_STEP)]
+                block = PrefixBlock(pa.Table.from_struct_array(movies.values))
+                for visitors in groups:
+                    visitors.visit(block)
+        yield from (visitors.lists() for visitors in groups)
 
     candidates = _without_surplus_copies(placed.where("NOT is_seed"), n)
     parties, blocks = concurrently(
@@ -187,7 +199,8 @@ def _partitioned_neighbours(seeds: DataFrame, catalogue: DataFrame, n: int, n_se
         lambda: materialise(in_runs(placed, span).applyInArrow(party, party_schema)),
         lambda: materialise(in_runs(candidates, 2**BLOCK_BITS).agg(F.collect_list(F.struct(*VECTOR)).alias("movies"))),
     )
-    lists = blocks.crossJoin(parties.hint("shuffle_replicate_nl")).mapInArrow(search, list_schema(SEED))
+    one_per_task = parties.repartitionById(n_runs(span), "party").hint("shuffle_replicate_nl")
+    lists = blocks.coalesce(N_SHARES).crossJoin(one_per_task).mapInArrow(search, list_schema(SEED))
     return merge_disjoint_lists(lists, SEED, n, n_seeds)
 
 
