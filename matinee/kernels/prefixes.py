@@ -72,7 +72,8 @@ class PrefixBlock:
         is_served = (threshold > 0) & (np.bincount(owners, counts, len(seeds)) <= MAX_HITS_PER_MOVIE * len(self.ids))
         counts *= is_served[owners]
 
-        (sketches, lengths), found = _sketches(vectors), []
+        # A seed's reach leaves out the terms that the block lacks, so its sketch has to as well.
+        (sketches, lengths), found = _sketches(vectors.keeping(terms >= 0)), []
         dense[owners, shared.columns] = shared.values
         for first, last in _steps(offsets_of(counts)[shared.offsets]):
             at = slice(shared.offsets[first], shared.offsets[last])

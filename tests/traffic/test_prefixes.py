@@ -37,3 +37,10 @@ def test_the_unread_postings_hide_no_neighbour_and_no_tie(monkeypatch, threshold
 def test_a_high_threshold_leaves_most_postings_unread():
     block, n_postings = searched(0.8, 10, np.arange(300))
     assert 0 < block.n_scored < block.n_hits < n_postings / 3
+
+
+def test_a_frequent_term_that_the_block_lacks_does_not_lower_the_bound():
+    weights = [[0.8, 0.2, 0.32**0.5]]
+    block = prefixes.PrefixBlock(pa.table([[1], [[1, 200, 300]], weights], VECTOR))
+    seeds = pa.table([[2], [[0, 200, 300]], weights, [0.35]], [*VECTOR, "threshold"])
+    assert block.nearest(seeds, 1)["movie_ids"].to_pylist() == [[1]]
